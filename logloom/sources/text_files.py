@@ -60,6 +60,13 @@ def _writer(
     )
 
 
+def _unmarked_writer(
+    df: DataFrame, line: Column, partitions: Sequence[str], compression: bool | str, replace: bool
+) -> DataFrameWriter:
+    """A writer whose output does not count as finished yet."""
+    return _writer(df, line, partitions, compression, replace).option(_MARK_SUCCESS, False)
+
+
 def _visible_name(name: str) -> str:
     if not re.fullmatch(r"[^_./][^/]*", name):
         raise ValueError(f"{name!r} is not the name of a file that Spark would read")
@@ -75,6 +82,10 @@ def _parts_in_order(folder: Folder, subfolder: str = "") -> list[str]:
     return sorted(folder.names(subfolder), key=numbers)
 
 
+def _join_parts(folder: Folder, subfolder: str, name: str) -> None:
+    folder.join_files([f"{subfolder}/{part}" for part in _parts_in_order(folder, subfolder)], name)
+
+
 def write_lines(
     df: DataFrame,
     line: Column,
@@ -108,13 +119,17 @@ def write_ordered_lines(
     With ``single_file`` the tasks still write in parallel, and their files are then joined
     into one called ``base_name``.
     """
-    _visible_name(base_name)
-    _writer(df, line, [], compression, replace).option(_MARK_SUCCESS, False).text(path)
     folder, extension = Folder(df.sparkSession, path), CODEC_EXTENSIONS[codec_name(compression)]
-    parts = _parts_in_order(folder)
+    _visible_name(base_name)
     if single_file:
-        folder.join_files(parts, base_name + extension)
+        with folder.work_column() as column:
+            no_rows, subfolder = df.limit(0).withColumn(column, F.lit(0)), f"{column}=0"
+            _unmarked_writer(no_rows, line, [column], compression, replace).text(path)
+            _unmarked_writer(df, line, [], compression, False).text(f"{path}/{subfolder}")
+            _join_parts(folder, subfolder, base_name + extension)
     else:
+        _unmarked_writer(df, line, [], compression, replace).text(path)
+        parts = _parts_in_order(folder)
         digits = max(5, len(str(len(parts))))
         for part_no, part in enumerate(parts):
             folder.rename(part, f"{base_name}-{part_no:0{digits}d}{extension}")
@@ -141,12 +156,10 @@ def write_named_files(
     folder, extension = Folder(df.sparkSession, path), CODEC_EXTENSIONS[codec_name(compression)]
     with folder.work_column() as column:
         pieces = df.withColumn(column, file_name).sortWithinPartitions(column, *order)
-        writer = _writer(pieces, line, [column], compression, replace)
-        writer.option(_MARK_SUCCESS, False).text(path, lineSep=line_end)
+        _unmarked_writer(pieces, line, [column], compression, replace).text(path, lineSep=line_end)
         for subfolder in folder.names():
             name = _visible_name(unquote(subfolder.removeprefix(f"{column}=")))
-            parts = [f"{subfolder}/{part}" for part in _parts_in_order(folder, subfolder)]
-            folder.join_files(parts, name + extension)
+            _join_parts(folder, subfolder, name + extension)
     for name in {_visible_name(name) + extension for name in required} - set(folder.names()):
         folder.write_text(name)
     folder.write_text(SUCCESS_MARKER)

@@ -14,9 +14,13 @@ _ATTRIBUTES = r"""(?:[^"'/>]++|"[^"]*+"|'[^']*+')*+"""
 _DOCUMENT_END = rf"(?:{_PADDING})*+\z"
 
 
+def _without_byte_order_mark(text: Column | str) -> Column:
+    return F.regexp_replace(text, r"\A\x{FEFF}", "")
+
+
 def root_name(text: Column) -> Column:
     """The name of a document's root element."""
-    return F.regexp_extract(text, _ROOT_START, 1)
+    return F.regexp_extract(_without_byte_order_mark(text), _ROOT_START, 1)
 
 
 def with_document(df: DataFrame, text: str, fields: str) -> DataFrame:
@@ -27,7 +31,7 @@ def with_document(df: DataFrame, text: str, fields: str) -> DataFrame:
     closes the root.
     """
     empty_root = rf"({_ROOT_START}{_ATTRIBUTES})/>(?={_DOCUMENT_END})"
-    with_closing_tag = F.regexp_replace(text, empty_root, "$1></$2>")
+    with_closing_tag = F.regexp_replace(_without_byte_order_mark(text), empty_root, "$1></$2>")
     marked = F.regexp_replace(with_closing_tag, rf"</[^<>]++>{_DOCUMENT_END}", "<last_child/>$0")
     parsed = F.from_xml(marked, f"{fields}, last_child string, _malformed string", XML_OPTIONS)
     document = F.col("document")

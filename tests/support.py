@@ -3,28 +3,21 @@
 from __future__ import annotations
 
 import math
-import os
 from collections import Counter
-from collections.abc import Hashable, Iterable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Mapping
 from datetime import UTC, datetime
 from functools import cache
 from pathlib import Path
+from xml.sax.saxutils import escape
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-SPACE_AND_CONTROLS = "".join(map(chr, range(0x21)))
-
-
-def data_folder(name: str) -> str:
-    """One of the folders of test tables."""
-    folder = Path(os.environ["TEST_DATA_DIR"], name)
-    if name == "odd" and not folder.is_dir():
-        pytest.skip("there is no copy of the tables with odd rows")
-    return str(folder)
+from logloom.sources.tables import small_table
 
 
 @cache
@@ -47,6 +40,17 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return _tuples(df.toArrow())
 
 
+def results(
+    spark: SparkSession,
+    function: Callable[[Column], Column],
+    inputs: Iterable,
+    data_type: str = "string",
+) -> dict:
+    """What a column function gives for each input."""
+    given = small_table(spark, zip(inputs), f"given {data_type}")
+    return dict(rows_of(given.select("given", function(F.col("given")))))
+
+
 def assert_same_rows(df: DataFrame, expected: Iterable[tuple]) -> None:
     """Equal as multisets, allowing for the last digits of floating-point numbers."""
     actual, expected = rows_of(df), [tuple(map(_plain, row)) for row in expected]
@@ -112,3 +116,11 @@ def visible_files(folder: Path) -> dict[str, bytes]:
         for path in paths
         if not any(part.startswith(("_", ".")) for part in path.parts)
     }
+
+
+def settings_xml(**values: object) -> str:
+    properties = "".join(
+        f"<property><name>{name}</name><value>{escape(str(value))}</value></property>"
+        for name, value in values.items()
+    )
+    return f"<configuration>{properties}</configuration>"

@@ -1,0 +1,49 @@
+"""Intermediate results go to the shared folder that the cluster names."""
+
+from types import SimpleNamespace
+
+import pytest
+
+from logloom import scratch
+from logloom.sources.filesystem import Folder
+from logloom.sources.tables import small_table
+from logloom.sources.versions import UpsertTable, Versions
+from tests.support import assert_same_rows
+
+
+def test_scratch_tables_lie_in_the_shared_folder(spark):
+    shared = Folder(spark, scratch.shared_root(spark))
+    assert all(map(shared.holds, scratch.materialize(spark.range(3)).inputFiles()))
+    assert scratch.scratch_path(spark, "a") != scratch.scratch_path(spark, "a")
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(
+        conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    )
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_root(cluster)
+
+
+def test_a_failed_commit_leaves_the_earlier_version_and_can_be_repeated(spark, tmp_path):
+    versions = Versions(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        versions.latest("first")
+    versions.commit(0, first=spark.range(1), second=spark.range(1))
+    failing = spark.range(1).selectExpr("if(id = 0, raise_error('stopped'), id) AS id")
+    with pytest.raises(Exception, match="stopped"):
+        versions.commit(1, first=spark.range(5), second=failing)
+    assert versions.latest("first").count() == 1
+    versions.commit(versions.upcoming(), first=spark.range(2), second=spark.range(2))
+    assert versions.latest("first").count() == 2
+    with pytest.raises(FileExistsError):
+        versions.commit(1, first=spark.range(9))
+
+
+def test_upsert_table_keeps_the_newest_row_and_stops_reading_old_versions(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["key"])
+    changes = {14: [("a", 1), (None, 1), ("c", 1)], 15: [(None, 2)], 16: [("a", 3)], 17: [("b", None)]}
+    for version, rows in changes.items():
+        table.upsert(small_table(spark, rows, "key string, value int"), version)
+    assert_same_rows(table.read(), [("a", 3), (None, 2), ("b", None), ("c", 1)])
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"v00000016", "v00000017"}
