@@ -62,8 +62,10 @@ class IntegerRange(Domain):
         return (uniform_index(seed, self.size) * self.step + self.lower).cast(self.data_type)
 
     def contains(self, value: Column) -> Column:
-        on_a_step = F.pmod(value, self.step) == self.lower % self.step
-        return value.between(self.lower, self.upper) & on_a_step
+        within = value.between(self.lower, self.upper)
+        if self.step == 1:
+            return within
+        return within & (F.pmod(value, self.step) == self.lower % self.step)
 
 
 class AddressRange(Domain):
@@ -76,8 +78,8 @@ class AddressRange(Domain):
         return address_text(self._numbers.draw(seed, words))
 
     def contains(self, value: Column) -> Column:
-        number = parse_address(value)
-        return self._numbers.contains(number) & (address_text(number) == value)
+        has_leading_zero = value.rlike(r"\b0[0-9]")
+        return self._numbers.contains(parse_address(value)) & ~has_leading_zero
 
 
 class Choice(Domain):

@@ -75,22 +75,24 @@ def _slot(token: Column) -> Column:
     form = F.get(F.array_intersect(candidates, F.split(F.lit(" ".join(FORMS)), " ")), 0)
     field = F.struct(
         form.alias("form"),
+        F.find_in_set(form, F.lit(",".join(FORMS))).alias("form_no"),
         argument.alias("argument"),
         token_wrapper(token).alias("wrapper"),
         F.when(directive == "C", F.concat(argument, F.lit("="))).otherwise("").alias("prefix"),
         F.when(directive == "T", argument).otherwise("").alias("suffix"),
     )
     suppressed = F.expr(
-        "struct(string(NULL) AS form, '' AS argument, '' AS wrapper, '' AS prefix, '' AS suffix)"
+        "struct(NULL AS form, NULL AS form_no, '' AS argument, '' AS wrapper, '' AS prefix, '' AS suffix)"
     )
     return F.when(token.contains("%-"), suppressed).when(form.isNotNull(), field)
 
 
 def template_slots(log_format: Column) -> Column:
-    """The layout of a line, as ``array<struct<form, argument, wrapper, prefix, suffix>>``.
+    """A line's layout, as ``array<struct<form, form_no, argument, wrapper, prefix, suffix>>``.
 
-    ``form`` is a key of ``FORMS``, or null in a suppressed slot. Unknown tokens have no slot.
-    A template with a doubled space or an unclosed brace has no layout, which gives null.
+    ``form`` is a key of ``FORMS`` and ``form_no`` its place there, from 1; both are null in a
+    suppressed slot. Unknown tokens have no slot. A template with a doubled space or an unclosed
+    brace has no layout, which gives null.
     """
     tokens = template_tokens(log_format)
     broken = F.exists(tokens, lambda token: (token == "") | has_unclosed_brace(token))

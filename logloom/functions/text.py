@@ -26,7 +26,10 @@ def space_tokens(text: Column) -> Column:
 
 def strip_controls(text: Column) -> Column:
     """Trim every character up to U+0020 from both ends, where ``trim`` takes only spaces."""
-    return F.btrim(text, F.lit(_SPACE_AND_CONTROLS))
+    # Looking at the two outer bytes is far cheaper than btrim, which decodes the whole text.
+    utf8 = text.cast("binary")
+    is_trim = F.least(F.substring(utf8, 1, 1), F.substring(utf8, -1, 1)) > b" "
+    return F.when(is_trim, text).otherwise(F.btrim(text, F.lit(_SPACE_AND_CONTROLS)))
 
 
 def escape_quotes(text: Column) -> Column:

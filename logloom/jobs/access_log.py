@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from logloom.functions.clock import DEFAULT_START
 from logloom.functions.draws import DEFAULT_SEED
 from logloom.operators.log_generation import LogGenerator
+from logloom.operators.ordering import number_in_order
 from logloom.operators.shards import Remainder, shard_rows
 from logloom.operators.sketches import fingerprint
+from logloom.scratch import checkpoint
 from logloom.sources.filesystem import SUCCESS_MARKER, Folder
 from logloom.sources.settings import DEFAULT_FILE_NAME, RunSettings
 from logloom.sources.text_files import key_value_line, write_lines, write_ordered_lines
@@ -63,12 +65,12 @@ class LogRun:
     ) -> DataFrame:
         """Write the log in time order, and return its ``line_no, log_key, log_value``.
 
-        Rows are born in time order. Catalyst drops the sort unless a dictionary is so large that
-        its words had to be fetched by a shuffle.
+        Each task is given a stretch of time, so there is nothing to merge. Catalyst even drops
+        the sort within the tasks, unless a large dictionary's words were fetched by a shuffle.
         """
         records = self._generator(spark, words).generate(self._ticks(spark), ["row_no"])
         write_ordered_lines(
-            records.orderBy("row_no"),
+            records.sortWithinPartitions("row_no"),
             key_value_line("log_key", "log_value"),
             self.settings.output_path,
             self.settings.file_name or DEFAULT_FILE_NAME,
@@ -119,6 +121,16 @@ class LogRun:
         return len(due)
 
 
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """``line_no, log_key, log_value`` for each line of a log that ``LogRun.write`` has written."""
+    split = ["file_name", "file_block_start"]
+    lines = spark.read.text(path).select("value", *(f"_metadata.{name}" for name in split))
+    key = F.substring_index("value", "\t", 1)
+    return number_in_order(checkpoint(lines), "line_no", split).select(
+        "line_no", key.alias("log_key"), F.substr("value", F.length(key) + 2).alias("log_value")
+    )
+
+
 def _claim(folder: Folder, description: Mapping[str, object]) -> None:
     """Note which run a new folder is for, or make sure that an old one is for the same run."""
     record = json.dumps(description, default=str, sort_keys=True, indent=2)

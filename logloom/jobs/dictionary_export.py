@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from logloom.operators.ordering import sort_evenly
 from logloom.scratch import checkpoint
 from logloom.sources.dictionary_store import Dictionaries
 from logloom.sources.manifests import MANIFEST_END, MANIFEST_FILE, MANIFEST_START, entry_element
@@ -39,7 +38,7 @@ def export_dictionaries(dictionaries: Dictionaries, path: str) -> str:
     ).union(words.join(catalog, "dict_name").select("file_name", "word", list_line(F.col("word"))))
     empty_lists = entries.where(F.col("num_values") == 0).select("file_name").collect()
     write_named_files(
-        sort_evenly(lines, ["file_name", "sort_key"]),
+        lines,
         F.col("line"),
         path,
         F.col("file_name"),

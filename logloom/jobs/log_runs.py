@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 
 from logloom.functions.draws import DEFAULT_SEED
 from logloom.functions.log_fields import FIELD_DOMAINS
+from logloom.functions.numbers import ceiling_quotient, quotient
 from logloom.functions.templates import runnable_slots
 from logloom.operators.generation import dictionary_names
 from logloom.operators.log_generation import forms_without_words, generate_by_layout
 from logloom.operators.shards import Remainder, expand_runs
 from logloom.operators.word_pool import WordPool
 from logloom.scratch import checkpoint
+from logloom.session import task_count
 from logloom.sources.settings import DEFAULT_FILE_NAME, with_settings
 from logloom.sources.text_files import codec_name, key_value_line, write_lines
 
 _MAX_ESCAPED_NAME_LENGTH = 200
+_LEAST_FILE_LINES = 8192
 
 
 def _problem(pool: WordPool) -> Column:
@@ -32,6 +35,18 @@ def _problem(pool: WordPool) -> Column:
     )
 
 
+def _writer_no(tasks: int) -> Column:
+    """The task that writes a line.
+
+    Short logs are dealt out evenly, because it is their files that cost the time. A long log
+    takes consecutive tasks, so the order of its file names is the order of its lines.
+    """
+    task_lines = F.greatest(ceiling_quotient(F.col("total_lines"), tasks), F.lit(_LEAST_FILE_LINES))
+    span = ceiling_quotient(F.col("total_lines"), task_lines)
+    first = F.pmod(F.xxhash64("run_id"), tasks - span + 1)
+    return (first + quotient(F.col("row_no"), task_lines)).cast("int")
+
+
 def carry_out_runs(
     runs: DataFrame,
     words: DataFrame,
@@ -54,13 +69,18 @@ def carry_out_runs(
         .withColumns({"problem": _problem(pool), "log": log_name})
     )
     accepted = F.isnull("problem")
+    tasks = task_count(runs.sparkSession)
     ticks = expand_runs(
         orders.where(accepted), "total_lines", "maps_num", "started_at", Remainder.LAST
-    ).select("is_compress", "log", "row_no", "ts", "slots")
-    records = generate_by_layout(ticks, ["log", "row_no"], pool, env=env, seed=seed)
+    ).select("is_compress", "log", "row_no", "ts", "slots", _writer_no(tasks).alias("writer_no"))
+    records = (
+        generate_by_layout(ticks, ["log", "row_no"], pool, env=env, seed=seed)
+        .repartitionById(tasks, "writer_no")
+        .sortWithinPartitions("log", "row_no")
+    )
     for compressed in (False, True):
         write_lines(
-            records.where(F.col("is_compress") == compressed).orderBy("log", "row_no"),
+            records.where(F.col("is_compress") == compressed),
             key_value_line("log_key", "log_value"),
             f"{output}/codec={codec_name(compressed)}",
             compression=compressed,

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.text import whitespace_tokens
-from logloom.jobs.sorted_output import write_merged, write_partitioned
+from logloom.jobs.sorted_output import write_partitioned
 from logloom.operators.word_counts import Tokenizer, count_words
 from logloom.scratch import checkpoint
 from logloom.sources.filesystem import Folder
 from logloom.sources.tables import small_table
-from logloom.sources.text_files import read_lines
+from logloom.sources.text_files import key_value_line, read_lines, write_ordered_lines
 from logloom.sources.versions import Versions
 
 
@@ -35,7 +35,8 @@ def count_folder(
         raise ValueError(f"The output folder {output} holds the input")
     counts = count_words(read_lines(spark, source), "line", tokenizer)
     if files is None:
-        write_merged(counts, "word", "cnt", output, replace=replace)
+        line = key_value_line("word", "cnt")
+        write_ordered_lines(counts.orderBy("word"), line, output, "part", replace=replace)
     else:
         write_partitioned(counts, "word", "cnt", output, files, replace=replace)
 

@@ -27,10 +27,10 @@ _OUTSIDE_BIN = -1
 
 def with_twins(records: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add to each record a twin with uniformly drawn features; ``is_synthetic`` marks it."""
-    twin_domains = {f"twin_{field}": FIELD_DOMAINS[field] for field in FEATURES}
-    pair = F.stack(F.lit(2), F.lit(False), *FEATURES, F.lit(True), *twin_domains)
-    return draw_columns(records, ["record_id"], twin_domains, seed=seed).select(
-        *records.drop(*FEATURES).columns, pair.alias("is_synthetic", *FEATURES)
+    domains = {field: FIELD_DOMAINS[field] for field in FEATURES}
+    twins = draw_columns(records.drop(*FEATURES), ["record_id"], domains, seed=seed)
+    return records.withColumn("is_synthetic", F.lit(False)).unionByName(
+        twins.withColumn("is_synthetic", F.lit(True))
     )
 
 

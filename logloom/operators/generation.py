@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions.domains import Domain, Joined, Letters
 from logloom.functions.draws import DEFAULT_SEED, row_seed, substream, uniform_index
+from logloom.functions.evaluation import kept_compilable
 from logloom.functions.numbers import quotient
 from logloom.functions.patterns import pattern_atoms
 from logloom.operators.joins import LookupTable
@@ -64,9 +65,10 @@ def draw_columns(
             for word_no, names in enumerate(domain.word_sources)
         }
         picks.update(words)
-        values.append(domain.draw(column_seed, map(F.col, words)).alias(column))
+        values.append(domain.draw(column_seed, map(F.col, words)))
     seeded = rows.withColumn("_seed", row_seed(seed, *keys))
-    return (pool.attach(seeded, picks) if picks else seeded).select(*rows.columns, *values)
+    named = (value.alias(column) for value, column in zip(kept_compilable(values), domains))
+    return (pool.attach(seeded, picks) if picks else seeded).select(*rows.columns, *named)
 
 
 def with_shuffled_cell(

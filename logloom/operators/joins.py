@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
+from pyspark.sql import types as T
 
 from logloom.operators.sketches import heavy_hitters
 from logloom.scratch import checkpoint
@@ -27,10 +27,10 @@ def row_salt(df: DataFrame) -> Column:
     return F.xxhash64(F.spark_partition_id(), *hashable)
 
 
-def _variable_bytes(field: StructField) -> Column | None:
-    if isinstance(field.dataType, (StringType, BinaryType)):
+def _variable_bytes(field: T.StructField) -> Column | None:
+    if isinstance(field.dataType, (T.StringType, T.BinaryType)):
         return F.octet_length(field.name)
-    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+    if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
         return F.octet_length(F.to_json(field.name)).cast("bigint") * _FIELD_BYTES
     return None
 
@@ -42,6 +42,20 @@ def row_bytes(df: DataFrame) -> Column:
     return sum((F.coalesce(size, F.lit(0)) for size in sizes if size is not None), fixed)
 
 
+def _key_hash(df: DataFrame, keys: Iterable[str]) -> Column:
+    """A hash that is the same for equal keys, also where their integer types differ."""
+    integers = {field.name for field in df.schema if isinstance(field.dataType, T.IntegralType)}
+    return F.xxhash64(*(F.col(key).cast("bigint") if key in integers else key for key in keys))
+
+
+def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
+    """The hash of each hot key, with a number of salts in proportion to its rows."""
+    salts = task_count(rows.sparkSession) * _SALTS_PER_TASK
+    salt_count = F.ceil(F.col("estimate") / F.col("total") * salts).alias("_salt_count")
+    hot = heavy_hitters(rows, key_hash, _HOT_SHARE)
+    return checkpoint(hot.select(F.col("item").alias("_hot"), salt_count))
+
+
 class LookupTable:
     """A table that many rows look up by key.
 
@@ -69,12 +83,10 @@ class LookupTable:
         if self.fits_broadcast:
             return rows.join(F.broadcast(entries), equal, how).drop(*aliases.values())
 
-        hot_keys = F.broadcast(self._hot_keys(rows))
+        row_hash, entry_hash = _key_hash(rows, self._keys), _key_hash(entries, aliases.values())
+        hot_keys = F.broadcast(_hot_keys(rows, row_hash))
         salt_count = F.coalesce("_salt_count", F.lit(1))
-        entry_hash = F.xxhash64(
-            *(F.col(alias).try_cast(rows.schema[key].dataType) for key, alias in aliases.items())
-        )
-        salted_rows = rows.join(hot_keys, F.xxhash64(*self._keys) == F.col("_hot"), "left").select(
+        salted_rows = rows.join(hot_keys, row_hash == F.col("_hot"), "left").select(
             *rows.columns, F.pmod(row_salt(rows), salt_count).alias("_salt")
         )
         salted_entries = entries.join(hot_keys, entry_hash == F.col("_hot"), "left").select(
@@ -83,10 +95,3 @@ class LookupTable:
         return salted_rows.join(
             salted_entries.hint("merge"), [*equal, F.col("_salt") == F.col("_copy")], how
         ).drop(*aliases.values(), "_salt", "_copy")
-
-    def _hot_keys(self, rows: DataFrame) -> DataFrame:
-        """The hash of each hot key, with a number of salts in proportion to its rows."""
-        salts = task_count(rows.sparkSession) * _SALTS_PER_TASK
-        hot = heavy_hitters(rows, F.xxhash64(*self._keys), _HOT_SHARE)
-        salt_count = F.ceil(F.col("estimate") / F.col("total") * salts)
-        return checkpoint(hot.select(F.col("item").alias("_hot"), salt_count.alias("_salt_count")))

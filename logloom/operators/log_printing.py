@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -26,31 +27,37 @@ def line_layout(spark: SparkSession, log_format: str | None) -> list[Row]:
     return slots
 
 
-def _glue(*parts: Column | str) -> Column:
-    columns = [F.lit(part) for part in parts if isinstance(part, Column) or part]
-    return F.concat(*columns) if len(columns) > 1 else columns[0]
+def _glue(parts: Iterable[Column | str]) -> Column:
+    """One flat concatenation with neighbouring literals merged, which copies each byte once."""
+    columns = []
+    for is_literal, run in groupby(parts, key=lambda part: isinstance(part, str)):
+        if not is_literal:
+            columns += run
+        elif text := "".join(run):
+            columns.append(F.lit(text))
+    return columns[0] if len(columns) == 1 else F.concat(*columns)
 
 
-def _fill(slot: Row | Column, text: Column) -> Column:
+def _fill(slot: Row | Column, text: Column) -> list[Column | str]:
     """Put a text in its slot. A missing one is a dash, wrapped but without prefix or suffix."""
-    shown = F.coalesce(_glue(slot["prefix"], text, slot["suffix"]), F.lit("-"))
-    return _glue(slot["wrapper"], shown, slot["wrapper"])
+    shown = F.coalesce(_glue([slot["prefix"], text, slot["suffix"]]), F.lit("-"))
+    return [slot["wrapper"], shown, slot["wrapper"]]
 
 
 def print_line(layout: Sequence[Row], value_at: Callable[[int, str], Column]) -> Column:
     """A line of a fixed layout; ``value_at(slot_no, field)`` supplies each typed value."""
-    pieces = []
+    parts = []
     for slot_no, slot in enumerate(layout):
         form = FORMS.get(slot.form)
-        pieces.append(_fill(slot, form.text(value_at(slot_no, form.field))) if form else F.lit("-"))
-    return strip_controls(F.concat_ws(" ", *pieces))
+        parts += [" ", *(_fill(slot, form.text(value_at(slot_no, form.field))) if form else "-")]
+    return strip_controls(_glue(parts[1:]))
 
 
 def print_slot(slot: Column, value_of: Callable[[str], Column]) -> Column:
     """One piece of a line whose layout is data; only the form that the slot names is evaluated."""
     values = {field: value_of(field) for field in {form.field for form in FORMS.values()}}
-    form_no = F.find_in_set(slot["form"], F.lit(",".join(FORMS)))
-    return _fill(slot, F.elt(form_no, *(form.text(values[form.field]) for form in FORMS.values())))
+    texts = (form.text(values[form.field]) for form in FORMS.values())
+    return _glue(_fill(slot, F.elt(slot["form_no"], *texts)))
 
 
 def print_records(spark: SparkSession, log_format: str | None) -> Column:
@@ -82,7 +89,8 @@ def print_by_template(records: DataFrame, log_templates: DataFrame) -> DataFrame
     return (
         LookupTable(layouts, ["template_id"])
         .attach(records)
-        .withColumn("log_value", strip_controls(F.array_join(pieces, " ")))
+        .withColumn("log_value", F.array_join(pieces, " "))
+        .withColumn("log_value", strip_controls(F.col("log_value")))
         .drop("_slots")
     )
 

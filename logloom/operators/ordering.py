@@ -41,7 +41,7 @@ def number_rows(
 ) -> DataFrame:
     """Add each row's place in its group, from 0 without gaps, and on request the group's size."""
     ordered = checkpoint(sort_evenly(df, [*by, *order]))
-    return number_in_groups(ordered, name, by, size_name) if by else number_in_order(ordered, name)
+    return _number_in_groups(ordered, name, by, size_name) if by else number_in_order(ordered, name)
 
 
 def _with_local_places(ordered: DataFrame) -> DataFrame:
@@ -56,20 +56,26 @@ def _range_shares(placed: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def number_in_order(ordered: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a checkpoint as they lie, from one count per partition."""
+def number_in_order(ordered: DataFrame, name: str, stretches: Sequence[str] = ()) -> DataFrame:
+    """Number the rows of a checkpoint as they lie, from one count per partition.
+
+    Where partitions hold stretches of rows out of order, such as the splits of a file scan,
+    ``stretches`` names the columns that put those in order.
+    """
     placed = _with_local_places(ordered)
+    shares = _range_shares(placed, stretches)
     shifts, rows_before = [], 0
-    for range_no, first, row_count in sorted(_range_shares(placed, []).collect()):
-        shifts.append((range_no, rows_before - first))
+    for *stretch, first, row_count in sorted(shares.collect()):
+        shifts.append((*stretch, rows_before - first))
         rows_before += row_count
-    per_range = small_table(ordered.sparkSession, shifts, "_range int, _shift bigint")
-    return placed.join(F.broadcast(per_range), "_range").select(
+    schema = f"{shares.drop('_first', '_rows').schema.toDDL()}, _shift bigint"
+    per_stretch = F.broadcast(small_table(ordered.sparkSession, shifts, schema))
+    return placed.join(per_stretch, [*stretches, "_range"]).select(
         *ordered.columns, (F.col("_place") + F.col("_shift")).alias(name)
     )
 
 
-def number_in_groups(
+def _number_in_groups(
     ordered: DataFrame, name: str, by: Sequence[str], size_name: str | None = None
 ) -> DataFrame:
     """Number the rows of a checkpoint within each group; it must be sorted by group first.

@@ -36,13 +36,19 @@ def _numbers_and_texts(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple
     return pairs
 
 
+def _for_every_column(stats: DataFrame, columns: Sequence[str], *counts: str) -> DataFrame:
+    """Give each column its row, with counts of zero, even if there was nothing to aggregate."""
+    names = small_table(stats.sparkSession, zip(columns), "column_name string")
+    return names.join(stats, "column_name", "left").fillna(0, ["row_count", "null_count", *counts])
+
+
 def column_stats(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Exact counts, extremes and text lengths, from one scan.
 
     Equal values are counted first, in a shuffle by value that no large group can skew.
     """
     pairs = _numbers_and_texts(df, columns)
-    cells = [part for column_no, pair in enumerate(pairs.values()) for part in (F.lit(column_no), *pair)]
+    cells = [part for place, pair in enumerate(pairs.values()) for part in (F.lit(place), *pair)]
     values = (
         df.select(*by, F.stack(F.lit(len(pairs)), *cells).alias("_column", "_number", "_text"))
         .groupBy(*by, "_column", "_number", "_text")
@@ -63,11 +69,8 @@ def column_stats(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
         F.try_divide(F.sum(length * copies), present_count).alias("avg_length"),
         F.max(length).alias("max_length"),
     )
-    if by:
-        return stats.drop("_column")
-    names = small_table(df.sparkSession, zip(pairs), "column_name string")
-    counts = ["row_count", "null_count", "distinct_count"]
-    return names.join(stats.drop("_column"), "column_name", "left").fillna(0, counts)
+    stats = stats.drop("_column")
+    return stats if by else _for_every_column(stats, columns, "distinct_count")
 
 
 def _per_column(
@@ -115,10 +118,10 @@ def mergeable_stats(df: DataFrame, columns: Sequence[str], by: Sequence[str]) ->
     return _per_column(df, columns, by, measures)
 
 
-def merge_stats(stats: DataFrame) -> DataFrame:
+def merge_stats(stats: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Combine rows of ``mergeable_stats`` per column; all but the distinct count stay exact."""
     present_count = F.sum("row_count") - F.sum("null_count")
-    return stats.groupBy("column_name").agg(
+    merged = stats.groupBy("column_name").agg(
         F.count("*").alias("partition_count"),
         F.sum("row_count").alias("row_count"),
         F.sum("null_count").alias("null_count"),
@@ -128,6 +131,7 @@ def merge_stats(stats: DataFrame) -> DataFrame:
         F.max("max_length").alias("max_length"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
     )
+    return _for_every_column(merged, columns, "partition_count", "distinct_estimate")
 
 
 def column_quantiles(

@@ -85,7 +85,11 @@ class WordPool:
         return Pick(positions[0], frozenset(names & self._spans.keys()))
 
     def attach(self, rows: DataFrame, picks: Mapping[str, Pick]) -> DataFrame:
-        """Add one column of words per pick. ``rows`` may be shuffled, so keep it narrow."""
+        """Add one column of words per pick.
+
+        Every row ends up in the partition that it came in. It travels along with its picks from
+        large dictionaries, so it is best kept narrow.
+        """
         shuffled = {
             column: pick.position
             for column, pick in picks.items()
@@ -102,19 +106,23 @@ class WordPool:
         return rows
 
     def _attach_by_shuffle(self, rows: DataFrame, positions: Mapping[str, Column]) -> DataFrame:
-        """Look each pick up as a row of its own, then put the rows and their copies together."""
-        wanted = rows.withColumn("_source", F.spark_partition_id()).select(
+        """Look each pick up as a row of its own, and send the words home to their row's partition."""
+        at_home = rows.withColumn("_home", F.spark_partition_id())
+        last_home = at_home.agg(F.zeroifnull(F.max("_home"))).first()[0]
+        wanted = at_home.select(
             "*", F.posexplode(F.array(*positions.values())).alias("_pick", "_position")
         )
         words = self.words.select("position", "word").toDF("_position", "_word")
-        found = LookupTable(words, ["_position"]).attach(wanted)
         side_by_side = (
             F.max(F.when(F.col("_pick") == pick_no, F.col("_word"))).alias(column)
             for pick_no, column in enumerate(positions)
         )
         return (
-            found.groupBy(*rows.columns, "_source")
+            LookupTable(words, ["_position"])
+            .attach(wanted)
+            .repartitionById(last_home + 1, "_home")
+            .groupBy("_home", *rows.columns)
             .agg(F.count_if(F.col("_pick") == 0).alias("_copies"), *side_by_side)
             .withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies")))
-            .drop("_source", "_copies")
+            .drop("_home", "_copies")
         )

@@ -9,11 +9,17 @@ from logloom.functions.clock import key_date_text
 from logloom.jobs.log_load import LoadedLog
 from logloom.jobs.sorted_output import write_merged, write_partitioned
 from logloom.operators.log_quality import audit_shard_clocks
-from logloom.operators.ordering import number_in_groups, number_in_order
+from logloom.operators.ordering import number_in_order, number_rows
 from logloom.operators.shards import restamp
 from logloom.scratch import scratch_path
 from logloom.sources.tables import read_table
-from logloom.sources.text_files import codec_name, key_value_line, read_lines, write_lines
+from logloom.sources.text_files import (
+    codec_name,
+    key_value_line,
+    read_lines,
+    read_routed_lines,
+    write_lines,
+)
 
 
 def _records(spark: SparkSession, data_dir: str, *, spread: bool = False) -> DataFrame:
@@ -40,7 +46,7 @@ def kv_routed_write(spark: SparkSession, data_dir: str, output: str | None = Non
     by_day = {"route": F.coalesce(key_date_text(F.col("log_key")), F.lit("other"))}
     line = key_value_line("log_key", "log_value")
     write_lines(_records(spark, data_dir), line, output, routes=by_day)
-    return _line_copies(read_lines(spark, output, ["route"]), "route")
+    return _line_copies(read_routed_lines(spark, output, "route"), "route")
 
 
 def kv_compressed_write(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -77,7 +83,7 @@ def kv_partition_sorted_write(
     records = _records(spark, data_dir).select("log_key", "log_value")
     output = output or scratch_path(spark, "partitioned")
     written = write_partitioned(records, "log_key", "log_value", output, outputs)
-    numbered = number_in_groups(written, "record_no", ["output_no"])
+    numbered = number_rows(written, records.columns, "record_no", by=["output_no"])
     return numbered.select("output_no", "record_no", *records.columns)
 
 

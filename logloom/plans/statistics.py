@@ -52,7 +52,8 @@ def partition_stats_merge(
 ) -> DataFrame:
     """Store statistics per day, then combine those of some days without reading the data again."""
     daily = mergeable_stats(read_requests(spark, data_dir), PROFILED_COLUMNS, ["day"])
-    return merge_stats(_store(daily, ["day"], output).where(F.col("day").between(*days)))
+    chosen = _store(daily, ["day"], output).where(F.col("day").between(*days))
+    return merge_stats(chosen, PROFILED_COLUMNS)
 
 
 def approx_column_quantiles(

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.operators.joins import LookupTable
 from logloom.sources.tables import read_table, small_table
 from logloom.sources.versions import Versions
 
@@ -69,12 +70,11 @@ class DictionaryStore:
             .join(fresh, "dict_name", "left")
             .withColumn("words_version", F.coalesce("fresh_version", "words_version"))
         )
+        fresh_words = LookupTable(fresh, ["dict_name"]).attach(words.select("dict_name", "word"), "inner")
         self._versions.commit(
             version,
             catalog=located.select(*CATALOG_COLUMNS, "words_version"),
-            words=words.join(fresh, "dict_name").select(
-                "dict_name", "word", F.col("fresh_version").alias("words_version")
-            ),
+            words=fresh_words.withColumnRenamed("fresh_version", "words_version"),
         )
 
     def _catalog(self) -> DataFrame:

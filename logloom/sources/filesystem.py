@@ -9,7 +9,6 @@ from contextlib import closing, contextmanager
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
-_COPY_BUFFER_BYTES = 1 << 20
 
 
 class Folder:
@@ -35,6 +34,13 @@ class Folder:
         """The bytes in a file, or in everything below a subfolder."""
         return self._fs.getContentSummary(self._at(name)).getLength()
 
+    def row_groups(self, uri: str) -> int:
+        """How many row groups a Parquet file has, by its URI."""
+        path = self._new_path(self._java("java.net.URI")(uri))
+        open_parquet = self._java("org.apache.parquet.hadoop.ParquetFileReader").open
+        with closing(open_parquet(self._fs.getConf(), path)) as reader:
+            return len(reader.getRowGroups())
+
     def holds(self, path: str) -> bool:
         """Whether ``path`` is this folder or lies below it."""
         return f"{Folder(self._spark, path).path}/".startswith(f"{self.path}/")
@@ -60,26 +66,21 @@ class Folder:
         if self.exists(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):
             raise OSError(f"Cannot rename {name} to {new_name} in {self.path}")
 
-    def join_files(self, pieces: Sequence[str], name: str) -> None:
-        """Make the file ``name`` out of ``pieces``, in their order.
-
-        HDFS relinks the blocks and moves no data. Elsewhere the bytes are streamed through a
-        fixed buffer, which is the only way to get one file there.
-        """
-        first, *others = (self._at(piece) for piece in pieces)
-        if not others:
-            self.rename(pieces[0], name)
-        elif self._fs.hasPathCapability(first, "fs.capability.paths.concat"):
-            appended = self._spark.sparkContext._gateway.new_array(self._new_path, len(others))
-            appended[:] = others
-            self._fs.concat(first, appended)
-            self.rename(pieces[0], name)
-        else:
-            copy_bytes = self._java("org.apache.hadoop.io.IOUtils").copyBytes
-            with closing(self._fs.create(self._at(name), False)) as target:
-                for piece in (first, *others):
-                    with closing(self._fs.open(piece)) as source:
-                        copy_bytes(source, target, _COPY_BUFFER_BYTES)
+    def can_link_files(self) -> bool:
+        """Whether files can be joined without moving their data, as they can on HDFS."""
+        return self._fs.hasPathCapability(self._at(""), "fs.capability.paths.concat")
+
+    def link_files(self, pieces: Sequence[str], name: str) -> None:
+        """Make the file ``name`` out of sibling files; more than one needs ``can_link_files``."""
+        whole = pieces[0]
+        if len(pieces) > 1:
+            # File systems differ in whether they keep the target's content, so it starts empty.
+            whole += ".linked"
+            self.write_text(whole)
+            sources = self._spark.sparkContext._gateway.new_array(self._new_path, len(pieces))
+            sources[:] = [self._at(piece) for piece in pieces]
+            self._fs.concat(self._at(whole), sources)
+        self.rename(whole, name)
 
     def make_temporary_child(self, prefix: str) -> Folder:
         """Make a subfolder with a unique name, to be removed when the application ends."""

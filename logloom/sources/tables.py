@@ -9,27 +9,28 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from logloom.session import size_setting
 from logloom.sources.filesystem import Folder
 
 _LEAST_BYTES_PER_TASK = 32 << 10
+_LEAST_BYTES_PER_SPLIT = 4 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``.
 
-    A table smaller than one input split is usually one row group, which only one task can read.
-    ``spread`` deals such a table out to all cores, for work that is heavy per row; larger
-    tables are never shuffled for it.
+    Only one task can read a row group, so a table with few of them leaves most cores idle.
+    ``spread`` deals such a table out to all cores, for work that is heavy per row. Tables that
+    keep the cluster busy by themselves are never shuffled for it.
     """
     table = spark.read.parquet(f"{data_dir}/{name}.parquet")
     cores = spark.sparkContext.defaultParallelism
-    if not spread or len(table.inputFiles()) >= cores:
+    if not spread or len(files := table.inputFiles()) * 2 > cores:
         return table
-    size = Folder(spark, data_dir).size(f"{name}.parquet")
+    folder = Folder(spark, data_dir)
+    size = folder.size(f"{name}.parquet")
+    readers = min(sum(map(folder.row_groups, files)), len(files) + size // _LEAST_BYTES_PER_SPLIT)
     tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-    fits_one_split = size < size_setting(spark, "spark.sql.files.maxPartitionBytes")
-    return table.repartition(tasks) if tasks > 1 and fits_one_split else table
+    return table.repartition(tasks) if 0 < readers * 2 <= tasks else table
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

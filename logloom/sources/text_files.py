@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.text import percent_decode
+from logloom.operators.ordering import sort_evenly
 from logloom.sources.filesystem import SUCCESS_MARKER, Folder
+from logloom.sources.tables import small_table
 
 # The codecs whose files stay valid when joined end to end, and their file name endings.
 CODEC_EXTENSIONS = {"none": "", "gzip": ".gz", "bzip2": ".bz2", "deflate": ".deflate"}
@@ -35,17 +37,18 @@ def key_value_line(key: Column | str, value: Column | str, separator: str = "\t"
     return F.when(F.isnotnull(key) | F.isnotnull(value), F.concat_ws(separator, key, value))
 
 
-def read_lines(
-    spark: SparkSession, paths: str | Sequence[str], partitions: Sequence[str] = ()
-) -> DataFrame:
-    """``file_name, line`` for every line, ended by LF, CR or CRLF, of plain or compressed files.
-
-    ``partitions`` names the levels of ``name=value`` subfolders, which become text columns.
-    """
-    schema = ", ".join(f"{column} string" for column in ("value", *partitions))
-    files = spark.read.schema(schema).text(paths if isinstance(paths, str) else list(paths))
+def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """``file_name, line`` for every line, ended by LF, CR or CRLF, of plain or compressed files."""
     file_name = percent_decode(F.col("_metadata.file_name")).alias("file_name")
-    return files.select(*partitions, file_name, F.col("value").alias("line"))
+    return spark.read.text(paths).select(file_name, F.col("value").alias("line"))
+
+
+def read_routed_lines(spark: SparkSession, path: str, *routes: str) -> DataFrame:
+    """Every ``line`` below ``<route>=<value>`` subfolders, with each route as a text column."""
+    schema = ", ".join(f"{column} string" for column in (*routes, "line"))
+    if not Folder(spark, path).names():
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).text(path).select(*routes, "line")
 
 
 def _writer(
@@ -82,10 +85,6 @@ def _parts_in_order(folder: Folder, subfolder: str = "") -> list[str]:
     return sorted(folder.names(subfolder), key=numbers)
 
 
-def _join_parts(folder: Folder, subfolder: str, name: str) -> None:
-    folder.join_files([f"{subfolder}/{part}" for part in _parts_in_order(folder, subfolder)], name)
-
-
 def write_lines(
     df: DataFrame,
     line: Column,
@@ -104,62 +103,72 @@ def write_lines(
     _writer(routed, line, list(routes or {}), compression, replace).text(path)
 
 
-def write_ordered_lines(
+def write_named_files(
     df: DataFrame,
     line: Column,
     path: str,
-    base_name: str,
+    file_name: Column,
+    order: Sequence[str],
     *,
-    single_file: bool = False,
+    required: Iterable[str] = (),
     compression: bool | str = False,
     replace: bool = False,
+    line_end: str = "\n",
 ) -> None:
-    """Write sorted rows as ``<base_name>-00000``, ``-00001`` and so on, in that order.
+    """Write each row to the file that it names, in ``order``. ``required`` files exist even if empty.
 
-    With ``single_file`` the tasks still write in parallel, and their files are then joined
-    into one called ``base_name``.
+    Where the file system can link files, many tasks sort and write pieces of a large one.
+    Anywhere else a file can have only one writer, so each file is the work of one task.
     """
     folder, extension = Folder(df.sparkSession, path), CODEC_EXTENSIONS[codec_name(compression)]
-    _visible_name(base_name)
-    if single_file:
-        with folder.work_column() as column:
-            no_rows, subfolder = df.limit(0).withColumn(column, F.lit(0)), f"{column}=0"
-            _unmarked_writer(no_rows, line, [column], compression, replace).text(path)
-            _unmarked_writer(df, line, [], compression, False).text(f"{path}/{subfolder}")
-            _join_parts(folder, subfolder, base_name + extension)
-    else:
-        _unmarked_writer(df, line, [], compression, replace).text(path)
-        parts = _parts_in_order(folder)
-        digits = max(5, len(str(len(parts))))
-        for part_no, part in enumerate(parts):
-            folder.rename(part, f"{base_name}-{part_no:0{digits}d}{extension}")
+    required_files = {_visible_name(name) + extension for name in required}
+    with folder.work_column() as column:
+        named = df.withColumn(column, file_name)
+        if folder.can_link_files():
+            pieces = sort_evenly(named, [column, *order])
+        else:
+            pieces = named.repartitionByRange(column).sortWithinPartitions(column, *order)
+        _unmarked_writer(pieces, line, [column], compression, replace).text(path, lineSep=line_end)
+        for subfolder in folder.names():
+            name = _visible_name(unquote(subfolder.removeprefix(f"{column}="))) + extension
+            folder.link_files([f"{subfolder}/{part}" for part in _parts_in_order(folder, subfolder)], name)
+            required_files.discard(name)
+    for name in required_files:
+        folder.write_text(name)
     folder.write_text(SUCCESS_MARKER)
 
 
-def write_named_files(
+def write_ordered_lines(
     df: DataFrame,
     line: Column,
     path: str,
-    file_name: Column,
-    order: Sequence[str],
+    base_name: str,
     *,
-    required: Iterable[str] = (),
+    single_file: bool = False,
     compression: bool | str = False,
     replace: bool = False,
-    line_end: str = "\n",
 ) -> None:
-    """Write each row to the file that it names; ``df`` must be sorted by file, then ``order``.
+    """Write rows as they lie, to ``<base_name>-00000``, ``-00001`` and so on, without a shuffle.
 
-    A large file is written in pieces by many tasks and joined afterwards. A ``required`` file
-    that gets no line is created empty.
+    With ``single_file`` they go to one file called ``base_name`` instead.
     """
+    _visible_name(base_name)
+    if single_file:
+        write_named_files(
+            df.withColumn("_place", F.monotonically_increasing_id()),
+            line,
+            path,
+            F.lit(base_name),
+            ["_place"],
+            required=[base_name],
+            compression=compression,
+            replace=replace,
+        )
+        return
+    _unmarked_writer(df, line, [], compression, replace).text(path)
     folder, extension = Folder(df.sparkSession, path), CODEC_EXTENSIONS[codec_name(compression)]
-    with folder.work_column() as column:
-        pieces = df.withColumn(column, file_name).sortWithinPartitions(column, *order)
-        _unmarked_writer(pieces, line, [column], compression, replace).text(path, lineSep=line_end)
-        for subfolder in folder.names():
-            name = _visible_name(unquote(subfolder.removeprefix(f"{column}=")))
-            _join_parts(folder, subfolder, name + extension)
-    for name in {_visible_name(name) + extension for name in required} - set(folder.names()):
-        folder.write_text(name)
+    parts = _parts_in_order(folder)
+    digits = max(5, len(str(len(parts))))
+    for part_no, part in enumerate(parts):
+        folder.rename(part, f"{base_name}-{part_no:0{digits}d}{extension}")
     folder.write_text(SUCCESS_MARKER)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.text import percent_decode
@@ -64,9 +65,12 @@ class CatalogTable:
         return self._spark.sql(statement, {"table": self.name, **values})
 
     @cached_property
+    def _description(self) -> dict:
+        return json.loads(self._command("DESCRIBE EXTENDED IDENTIFIER(:table) AS JSON").first()[0])
+
+    @property
     def partition_keys(self) -> list[str]:
-        columns = self._spark.catalog.listColumns(self.name)
-        return [column.name for column in columns if column.isPartition]
+        return self._description.get("partition_columns", [])
 
     def definition(self) -> str:
         """The ``CREATE TABLE`` statement, with columns, partition keys, buckets and sort order."""
@@ -146,6 +150,9 @@ class CatalogTable:
 
     def replace_partitions(self, delivery: DataFrame) -> None:
         """Make each partition that the delivery has rows for hold exactly those rows."""
+        options = self._description.get("storage_properties", {}).items()
+        if any(f"{key}={value}".lower() == "partitionoverwritemode=static" for key, value in options):
+            raise ValueError(f"{self.name} is set to lose all its partitions when overwritten")
         with session_setting(self._spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
             self._insert(delivery, overwrite=True)
 
@@ -180,4 +187,7 @@ class CatalogTable:
             return
         delivered = F.xxhash64(F.struct(*self.partition_keys)).isin(partition_hashes)
         stored = self.scan(delivered).select(key).where(F.col(key).between(lowest, highest))
-        self._insert(delivery.dropDuplicates([key]).join(stored, key, "left_anti"))
+        # Spark drops copies before this window's shuffle too, faster than dropDuplicates does.
+        copy_no = F.row_number().over(Window.partitionBy(key).orderBy(key))
+        once_each = delivery.withColumn("_copy_no", copy_no).where(F.col("_copy_no") == 1)
+        self._insert(once_each.join(stored, key, "left_anti"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logloom.functions.evaluation import computed_once
+
 XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "_malformed"}
 
 # White space, comments and processing instructions: all that may stand around the root element.
@@ -36,6 +38,5 @@ def with_document(df: DataFrame, text: str, fields: str) -> DataFrame:
     parsed = F.from_xml(marked, f"{fields}, last_child string, _malformed string", XML_OPTIONS)
     document = F.col("document")
     well_formed = document["last_child"].isNotNull() & document["_malformed"].isNull()
-    # Exploding a single value keeps Catalyst from repeating the parse in every later filter.
-    parsed_once = df.withColumn("document", F.explode(F.array(parsed)))
+    parsed_once = df.withColumn("document", computed_once(parsed))
     return parsed_once.withColumn("document", F.when(well_formed, document))

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logloom.functions.clock import log_key, utc_day
 from logloom.operators.log_generation import LogGenerator
 from logloom.operators.log_printing import print_records
-from logloom.sources.text_files import key_value_line, read_lines
+from logloom.sources.text_files import key_value_line, read_routed_lines
 from logloom.sources.versions import Versions
 from logloom.sources.warehouse import CatalogTable
 from logloom.streaming.batches import once_per_batch, start
@@ -61,7 +61,7 @@ class DailyLogFiles:
 
     def read(self) -> DataFrame:
         """``route, line`` for the lines of all finished batches."""
-        return read_lines(self._spark, f"{self._folder}/logs", ["route"]).select("route", "line")
+        return read_routed_lines(self._spark, f"{self._folder}/logs", "route")
 
 
 class RecordIngest:

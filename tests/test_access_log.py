@@ -10,12 +10,13 @@ from pyspark.errors import AnalysisException
 
 from logloom.functions.domains import Choice
 from logloom.functions.log_fields import DIRECTIVES, FULL_FORMAT
-from logloom.jobs.access_log import LogRun
+from logloom.jobs.access_log import LogRun, read_log
 from logloom.jobs.log_runs import carry_out_runs
 from logloom.operators.log_generation import LogGenerator
 from logloom.operators.log_parsing import SITE_FORMAT, parse_records
 from logloom.operators.shards import Remainder, shard_rows
 from logloom.plans.runs import access_log_runs_any_template, shard_row_source
+from logloom.session import session_setting
 from logloom.sources.settings import RunSettings
 from logloom.sources.tables import small_table
 from tests import expected
@@ -93,11 +94,13 @@ def test_the_full_log_is_written_in_time_order(spark, words, tmp_path, either_sc
     assert all(re.fullmatch(r"web\.log-\d{5}", name) for name in files)
     assert b"".join(files.values()).decode() == "".join(f"{key}\t{value}\n" for _, key, value in records)
     assert (tmp_path / "out/_SUCCESS").exists()
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "3000"):
+        assert_same_rows(read_log(spark, str(tmp_path / "out")), records)
 
 
 def test_generating_with_small_dictionaries_neither_shuffles_nor_sorts(spark, words):
     records = LogGenerator(spark, FULL_FORMAT, words).generate(shard_rows(spark, 10**12, 4), ["row_no"])
-    plan = physical_plan(records.orderBy("row_no"))
+    plan = physical_plan(records.sortWithinPartitions("row_no"))
     assert not re.search(r"Sort |Exchange \w+artition|Python", plan)
 
 

@@ -38,10 +38,12 @@ def test_an_unknown_column_is_an_error(sample):
 
 
 def test_a_value_of_several_partitions_is_merged_into_one(sample):
-    merged = merge_stats(mergeable_stats(sample, ["text", "nothing"], ["part"]))
+    stats = mergeable_stats(sample, ["text", "nothing"], ["part"])
     assert_same_rows(
-        merged, [("text", 2, 4, 1, None, None, 2 / 3, 2, 2), ("nothing", 2, 4, 4, *[None] * 4, 0)]
+        merge_stats(stats, ["text", "nothing"]),
+        [("text", 2, 4, 1, None, None, 2 / 3, 2, 2), ("nothing", 2, 4, 4, *[None] * 4, 0)],
     )
+    assert_same_rows(merge_stats(stats.where("part = 3"), ["text"]), [("text", 0, 0, 0, *[None] * 4, 0)])
 
 
 def test_quantiles_are_exact_values_and_absent_without_any(sample):

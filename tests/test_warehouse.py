@@ -88,6 +88,13 @@ def test_replacing_partitions_leaves_the_others_untouched(spark, table, folder):
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == "STATIC"
 
 
+def test_replacing_is_refused_where_it_would_empty_the_table(spark):
+    name = f"{scratch_database(spark)}.t"
+    rows(spark, STORED).write.partitionBy("day").saveAsTable(name, partitionOverwriteMode="STATIC")
+    with pytest.raises(ValueError, match="lose all its partitions"):
+        CatalogTable(spark, name).replace_partitions(rows(spark, STORED[:1]))
+
+
 def test_dropping_partitions_removes_their_files_and_entries(table, folder):
     before = visible_files(folder)
     assert table.drop_partitions(F.col("day") < MONDAY) == 0
