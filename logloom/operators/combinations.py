@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logloom.functions.evaluation import computed_once
 from logloom.functions.numbers import ceiling_quotient
 from logloom.functions.text import whitespace_tokens
 from logloom.operators.joins import LookupTable
@@ -92,9 +93,10 @@ def word_pair_counts(df: DataFrame, text: str, min_count: int) -> DataFrame:
     """
     pair = ["word_a", "word_b"]
     word_set = F.sort_array(F.array_distinct(whitespace_tokens(F.col(text))))
-    word_sets = checkpoint(df.select(word_set.alias("words")))
-    is_short = F.size("words") <= BLOCK_ITEMS
-    short_pairs = _subsets_in_row(word_sets.where(is_short), F.col("words"), pair)
+    word_sets = df.select(text, computed_once(word_set).alias("words"))
+    # A text of few bytes has few words, which spares the search for long ones most tokenizing.
+    is_long = (F.octet_length(text) > 2 * BLOCK_ITEMS) & (F.size("words") > BLOCK_ITEMS)
+    short_pairs = _subsets_in_row(word_sets.where(~is_long), F.col("words"), pair)
 
     frequent = (
         word_sets.select(F.explode("words").alias("word"))
@@ -102,7 +104,7 @@ def word_pair_counts(df: DataFrame, text: str, min_count: int) -> DataFrame:
         .count()
         .where(F.col("count") >= min_count)
     )
-    long_sets = word_sets.where(~is_short).groupBy("words").agg(F.count("*").alias("copies"))
+    long_sets = word_sets.where(is_long).groupBy("words").agg(F.count("*").alias("copies"))
     long_words = checkpoint(long_sets.withColumn("set_id", F.monotonically_increasing_id())).select(
         "set_id", "copies", F.explode("words").alias("word")
     )

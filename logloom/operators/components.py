@@ -20,10 +20,14 @@ def _proper(edges: DataFrame) -> DataFrame:
 
 
 def _elect_leaders(edges: DataFrame, pass_no: int) -> LookupTable:
-    """Each node follows whichever of itself and its neighbours has the least hash."""
-    node, other = F.col("node"), F.col("other")
-    ranked = (F.struct(row_seed(pass_no, end).alias("hash"), end.alias("id")) for end in (node, other))
-    offers = edges.select(F.least(*ranked).alias("best"), F.explode(F.array(node, other)).alias("node"))
+    """Each node follows whichever of itself and its neighbours has the least hash.
+
+    A hash serves two passes. In the first a hub takes the name of its least neighbour, and so in
+    the second all its other neighbours follow it at once.
+    """
+    ends = F.col("node"), F.col("other")
+    ranked = (F.struct(row_seed(pass_no // 2, end).alias("hash"), end.alias("id")) for end in ends)
+    offers = edges.select(F.least(*ranked).alias("best"), F.explode(F.array(*ends)).alias("node"))
     leaders = offers.groupBy("node").agg(F.min("best")["id"].alias("leader"))
     return LookupTable(materialize(leaders), ["node"])
 

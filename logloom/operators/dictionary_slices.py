@@ -34,16 +34,17 @@ class DictionarySlices:
             .when(_key("lower_bound") > _key("upper_bound"), "reversed bounds")
             .when(F.col("stride") < 1, "stride below 1")
         )
-        self._domains = (
+        self._domains = checkpoint(
             value_domains.where(F.col("kind") == "dictionary")
             .join(dictionaries.catalog.select("dict_name", "dict_id"), "dict_name", "left")
             .withColumn("problem", problem)
         )
         key = _key("word")
-        within_bounds = key.between(*(F.coalesce(_key(f"{end}_bound"), key) for end in ("lower", "upper")))
+        lower, upper = (F.coalesce(_key(bound), key) for bound in ("lower_bound", "upper_bound"))
         self._matches = (
-            dictionaries.words.join(self._domains.where(F.isnull("problem")), "dict_name")
-            .where((F.length("word") <= F.col("max_length")) & within_bounds)
+            LookupTable(self._domains.where(F.isnull("problem")), ["dict_name"])
+            .attach(dictionaries.words, "inner")
+            .where((F.length("word") <= F.col("max_length")) & key.between(lower, upper))
             .select("domain_id", "stride", key.alias("sort_key"), "word")
         )
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions import templates
+from logloom.functions.evaluation import kept_compilable
 from logloom.functions.log_fields import FORMS
 from logloom.functions.text import strip_controls
 from logloom.operators.joins import LookupTable
@@ -56,8 +57,10 @@ def print_line(layout: Sequence[Row], value_at: Callable[[int, str], Column]) ->
 def print_slot(slot: Column, value_of: Callable[[str], Column]) -> Column:
     """One piece of a line whose layout is data; only the form that the slot names is evaluated."""
     values = {field: value_of(field) for field in {form.field for form in FORMS.values()}}
-    texts = (form.text(values[form.field]) for form in FORMS.values())
-    return _glue(_fill(slot, F.elt(slot["form_no"], *texts)))
+    texts = kept_compilable([form.text(values[form.field]) for form in FORMS.values()])
+    # The condition keeps Spark from computing the forms' shared parts up front for every slot.
+    chosen = F.when(slot["form_no"] > 0, F.elt(slot["form_no"], *texts))
+    return _glue(_fill(slot, chosen))
 
 
 def print_records(spark: SparkSession, log_format: str | None) -> Column:

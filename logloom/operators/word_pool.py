@@ -34,9 +34,10 @@ class WordPool:
     def __init__(self, words: DataFrame, names: Iterable[str], max_length: int = MAX_WORD_LENGTH):
         wanted = F.col("dict_name").isin(list(names)) & (F.length("word") <= max_length)
         words = words.where(wanted).select("dict_name", "word")
+        entry_bytes = row_bytes(words.select(F.lit(0).alias("position"), "word"))
         measured = (
             words.groupBy("dict_name")
-            .agg(F.count("*").alias("word_count"), F.sum(row_bytes(words)).alias("size"))
+            .agg(F.count("*").alias("word_count"), F.sum(entry_bytes).alias("size"))
             .collect()
         )
         self._spans: dict[str, range] = {}

@@ -26,6 +26,13 @@ class Dictionaries(NamedTuple):
     catalog: DataFrame
     words: DataFrame
 
+    def words_of(self, name: str) -> DataFrame:
+        """The words of one dictionary. A name that the catalog lacks is an error."""
+        is_wanted = F.col("dict_name") == name
+        if self.catalog.where(is_wanted).isEmpty():
+            raise ValueError(f"There is no dictionary {name!r}")
+        return self.words.where(is_wanted)
+
 
 def read_dictionaries(spark: SparkSession, data_dir: str) -> Dictionaries:
     """Join ``dictionary_catalog`` and ``dictionary_words``; uncatalogued words are ignored."""

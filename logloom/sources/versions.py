@@ -24,13 +24,17 @@ class Versions:
         """The numbers of the finished versions, in ascending order."""
         return sorted(map(int, self._folder.names("commits")))
 
+    def has(self, version: int) -> bool:
+        """Whether a version is finished."""
+        return self._folder.exists(f"commits/{version}")
+
     def upcoming(self) -> int:
         """The number that the next version gets."""
         return max(self.committed(), default=-1) + 1
 
     def commit(self, version: int, **tables: DataFrame) -> None:
         """Write a version, over whatever an interrupted attempt at it left behind."""
-        if self._folder.exists(f"commits/{version}"):
+        if self.has(version):
             raise FileExistsError(f"Version {version} of {self._folder.path} is already committed")
         for name, table in tables.items():
             table.write.parquet(self._path(name, version), mode="overwrite")
@@ -65,23 +69,26 @@ class UpsertTable:
         self._keys = list(keys)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Store rows with distinct keys in place of earlier ones with the same keys."""
+        """Store rows with distinct keys in place of earlier ones with the same keys.
+
+        A caller that numbers its own versions, as a stream does, must not skip any.
+        """
         version = self.versions.upcoming() if version is None else version
         changed = rows.withColumn("_version", F.lit(version).cast("bigint"))
-        if version % self._FULL_VERSION_EVERY == 0 and (earlier := self._live_versions()):
-            changed = self._newest(self.versions.read("rows", earlier).unionByName(changed))
+        if version > 0 and version % self._FULL_VERSION_EVERY == 0:
+            earlier = self.versions.read("rows", self._since_full_version(version - 1))
+            changed = self._newest(earlier.unionByName(changed))
         self.versions.commit(version, rows=changed)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        live = self._live_versions()
+        live = self._since_full_version(self.versions.upcoming() - 1)
         rows = self.versions.read("rows", live)
         return (self._newest(rows) if len(live) > 1 else rows).drop("_version")
 
-    def _live_versions(self) -> list[int]:
-        committed = self.versions.committed()
-        full = [version for version in committed if version % self._FULL_VERSION_EVERY == 0]
-        return [version for version in committed if version >= max(full, default=0)]
+    def _since_full_version(self, newest: int) -> list[int]:
+        full = newest - newest % self._FULL_VERSION_EVERY
+        return list(filter(self.versions.has, range(full, newest + 1)))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*rows.columns), "_version").alias("row")

@@ -18,7 +18,7 @@ from logloom.session import session_setting
 ANY = ...
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_DROPS_PER_STATEMENT = 200
+_PARTITIONS_PER_STATEMENT = 200
 
 
 @dataclass(frozen=True)
@@ -118,6 +118,18 @@ class CatalogTable:
         in_table_order = rows.select(*self.read().columns)
         _balanced(in_table_order, self.partition_keys).write.insertInto(self.name, overwrite)
 
+    def _alter(self, action: str, separator: str, partitions: Sequence[Sequence]) -> None:
+        """Add or drop partitions, given by the texts of their key values."""
+        for start in range(0, len(partitions), _PARTITIONS_PER_STATEMENT):
+            clauses, values = [], {}
+            for texts in partitions[start : start + _PARTITIONS_PER_STATEMENT]:
+                markers = [f"value_{len(values) + place}" for place in range(len(texts))]
+                values.update(zip(markers, texts))
+                pairs = (f"`{key}` = :{marker}" for key, marker in zip(self.partition_keys, markers))
+                clauses.append(f"PARTITION ({', '.join(pairs)})")
+            statement = f"ALTER TABLE IDENTIFIER(:table) {action} {separator.join(clauses)}"
+            self._command(statement, **values)
+
     def _partition_of(self, rows: DataFrame) -> Column:
         """Each row's key values as one comparable value. Spark stores an empty text as null."""
         types = dict(rows.dtypes)
@@ -145,7 +157,8 @@ class CatalogTable:
         if not skip_existing and (taken := report.where("existed").first()):
             values = {key: taken[key] for key in self.partition_keys}
             raise ValueError(f"{self.name} already has the partition {values}")
-        self._insert(delivery.join(existing, partition == F.col("_existing"), "left_anti"))
+        # Replacing, unlike appending, clears what a write that stopped halfway has left there.
+        self.replace_partitions(delivery.join(existing, partition == F.col("_existing"), "left_anti"))
         return report
 
     def replace_partitions(self, delivery: DataFrame) -> None:
@@ -158,18 +171,9 @@ class CatalogTable:
 
     def drop_partitions(self, condition: Column) -> int:
         """Drop the partitions whose keys satisfy a condition, and say how many there were."""
-        keys = self.partition_keys
-        as_texts = (F.col(key).cast("string") for key in keys)
+        as_texts = (F.col(key).cast("string") for key in self.partition_keys)
         doomed = self.partitions().where(condition).select(*as_texts).collect()
-        for start in range(0, len(doomed), _DROPS_PER_STATEMENT):
-            clauses, values = [], {}
-            for row_no, row in enumerate(doomed[start : start + _DROPS_PER_STATEMENT]):
-                markers = [f"value_{row_no}_{key_no}" for key_no in range(len(keys))]
-                values.update(zip(markers, row))
-                spec = ", ".join(f"`{key}` = :{marker}" for key, marker in zip(keys, markers))
-                clauses.append(f"PARTITION ({spec})")
-            statement = f"ALTER TABLE IDENTIFIER(:table) DROP IF EXISTS {', '.join(clauses)}"
-            self._command(statement, **values)
+        self._alter("DROP IF EXISTS", ", ", doomed)
         return len(doomed)
 
     def merge_new(self, delivery: DataFrame, key: str) -> None:
@@ -179,14 +183,15 @@ class CatalogTable:
         the delivered partitions are read. No stored file is rewritten. Merging again, also
         after a failure, adds just what is still missing.
         """
-        reach = delivery.agg(
-            F.min(key), F.max(key), F.collect_set(F.xxhash64(self._partition_of(delivery)))
-        )
-        lowest, highest, partition_hashes = reach.first()
-        if not partition_hashes:
+        texts = F.array(*(F.nullif(F.col(name).cast("string"), F.lit("")) for name in self.partition_keys))
+        partition = F.to_json(texts.cast("array<string>"))
+        lowest, highest, delivered = delivery.agg(F.min(key), F.max(key), F.collect_set(partition)).first()
+        if not delivered:
             return
-        delivered = F.xxhash64(F.struct(*self.partition_keys)).isin(partition_hashes)
-        stored = self.scan(delivered).select(key).where(F.col(key).between(lowest, highest))
+        if self.partition_keys:
+            # Registering comes first, so that files of a write that stopped halfway are seen too.
+            self._alter("ADD IF NOT EXISTS", " ", list(map(json.loads, delivered)))
+        stored = self.scan(partition.isin(delivered) & F.col(key).between(lowest, highest)).select(key)
         # Spark drops copies before this window's shuffle too, faster than dropDuplicates does.
         copy_no = F.row_number().over(Window.partitionBy(key).orderBy(key))
         once_each = delivery.withColumn("_copy_no", copy_no).where(F.col("_copy_no") == 1)

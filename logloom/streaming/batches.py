@@ -35,7 +35,7 @@ def once_per_batch(
     """Have ``commit`` store each batch as the version of its id, unless that is already done."""
 
     def commit_if_new(batch: DataFrame, batch_id: int) -> None:
-        if batch_id >= versions.upcoming():
+        if not versions.has(batch_id):
             commit(batch, batch_id)
         else:
             # A replayed batch must still be computed, for Spark to save the state behind it.

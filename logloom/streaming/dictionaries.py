@@ -33,7 +33,8 @@ class RunningCatalog:
         return start(writer, self._folder, interval)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        entries, catalog = checkpoint(batch), self.read()
+        catalog = self._versions.read("catalog", [batch_id - 1]) if batch_id else self._initial
+        entries = checkpoint(batch)
         latest = checkpoint(latest_entries(entries))
         history = (
             catalog.unionByName(latest, allowMissingColumns=True)

@@ -45,10 +45,16 @@ def contents(store: DictionaryStore) -> dict[str, list[str]]:
     [(True, "Apple Kiwi date fig o'hia pear"), (False, "Apple date fig Kiwi o'hia pear")],
 )
 def test_opening_drops_long_words_and_orders_the_rest(spark, case_sensitive, order):
-    opened = open_dictionaries(dictionaries_of(spark, {"fruit": FRUIT}).words, 5, case_sensitive)
+    fruit = dictionaries_of(spark, {"fruit": FRUIT, "other": ["a"]}).words_of("fruit")
+    opened = open_dictionaries(fruit, 5, case_sensitive)
     assert_same_rows(opened, [("fruit", word, n, 6) for n, word in enumerate(order.split())])
 
 
+def test_an_unknown_dictionary_cannot_be_opened(spark):
+    with pytest.raises(ValueError, match="no dictionary 'Fruit'"):
+        dictionaries_of(spark, {"fruit": FRUIT}).words_of("Fruit")
+
+
 def test_slices_follow_bounds_stride_and_case_mode(spark, either_scale):
     definitions = [
         (1, "fruit", "b", "PEAR", 2, False),

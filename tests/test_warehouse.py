@@ -1,6 +1,7 @@
 """Catalog tables and their partitions."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -21,6 +22,12 @@ def rows(spark, records):
     return small_table(spark, records, "id int, day date, protocol string")
 
 
+def damage(partition: Path) -> None:
+    """Make any read of a partition fail."""
+    for path in partition.rglob("*.parquet"):
+        path.write_text("damaged for the test")
+
+
 @pytest.fixture
 def table(spark) -> CatalogTable:
     return CatalogTable.create(rows(spark, STORED), f"{scratch_database(spark)}.t", ["day", "protocol"])
@@ -54,8 +61,7 @@ def test_an_unknown_table_is_an_error(spark):
 
 
 def test_scans_read_no_other_partition(table, folder):
-    for path in (folder / "day=2024-01-02").rglob("*.parquet"):
-        path.write_text("damaged for the test")
+    damage(folder / "day=2024-01-02")
     assert_same_rows(table.scan_by_values(MONDAY), STORED[:3])
     assert_same_rows(table.scan_by_values(MONDAY, None), [STORED[2]])
     assert_same_rows(table.scan_by_values(ANY, "http"), [STORED[0], STORED[3]])
@@ -116,3 +122,21 @@ def test_merging_stores_each_record_once_and_rewrites_nothing(spark, table, fold
     table.merge_new(delivery.limit(0), "id")
     assert_same_rows(table.read(), STORED + late)
     assert before.items() <= merged.items() == visible_files(folder).items()
+
+
+@pytest.mark.parametrize(
+    "deliver",
+    [CatalogTable.add_partitions, CatalogTable.replace_partitions, partial(CatalogTable.merge_new, key="id")],
+)
+def test_a_delivery_that_stopped_halfway_can_be_repeated(spark, table, folder, deliver):
+    delivery = [(6, TUESDAY, None), (7, TUESDAY, None)]
+    never_registered = rows(spark, delivery[:1]).write.partitionBy("day", "protocol")
+    never_registered.parquet(str(folder), mode="append")
+    deliver(table, rows(spark, delivery))
+    assert_same_rows(table.read(), STORED + delivery)
+
+
+def test_merging_reads_only_the_delivered_partitions(spark, table, folder):
+    damage(folder / "day=2024-01-02")
+    table.merge_new(rows(spark, [(1, MONDAY, "http"), (9, MONDAY, "http")]), "id")
+    assert table.scan_by_values(MONDAY, "http").count() == 2
