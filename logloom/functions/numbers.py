@@ -22,7 +22,9 @@ def parse_integer(text: Column, signs: str = "") -> Column:
 
 def parse_address(text: Column) -> Column:
     """A dotted IPv4 address as an unsigned 32-bit number, or null if it is not one."""
-    octets = (F.substring_index(F.substring_index(text, ".", place), ".", -1) for place in (1, 2, 3, 4))
+    octets = (
+        F.substring_index(F.substring_index(text, ".", place), ".", -1) for place in (1, 2, 3, 4)
+    )
     number = sum(
         F.shiftleft(octet.try_cast("bigint"), shift) for octet, shift in zip(octets, _OCTET_SHIFTS)
     )

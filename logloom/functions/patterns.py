@@ -41,7 +41,9 @@ def _alphabet(atom: Column) -> Column:
 
 
 def _describe(repeated_atom: Column) -> Column:
-    atom, least, most = (F.regexp_extract(repeated_atom, _REPEATED_ATOM, part) for part in (1, 2, 3))
+    atom, least, most = (
+        F.regexp_extract(repeated_atom, _REPEATED_ATOM, part) for part in (1, 2, 3)
+    )
     shortest = F.coalesce(least.try_cast("int"), F.lit(1))
     return F.struct(
         _alphabet(atom).alias("alphabet"),
@@ -70,6 +72,8 @@ def string_matching(seed: Column, atoms: Column) -> Column:
             index = uniform_index(substream(atom_seed, place), F.length(atom.alphabet))
             return F.substring(atom.alphabet, index.cast("int") + 1, 1)
 
-        return F.array_join(F.transform(F.array_repeat(F.lit(0), repeats.cast("int")), character), "")
+        return F.array_join(
+            F.transform(F.array_repeat(F.lit(0), repeats.cast("int")), character), ""
+        )
 
     return F.array_join(F.transform(atoms, spell), "")

@@ -82,7 +82,8 @@ def _slot(token: Column) -> Column:
         F.when(directive == "T", argument).otherwise("").alias("suffix"),
     )
     suppressed = F.expr(
-        "struct(NULL AS form, NULL AS form_no, '' AS argument, '' AS wrapper, '' AS prefix, '' AS suffix)"
+        "struct(NULL AS form, NULL AS form_no, "
+        "'' AS argument, '' AS wrapper, '' AS prefix, '' AS suffix)"
     )
     return F.when(token.contains("%-"), suppressed).when(form.isNotNull(), field)
 

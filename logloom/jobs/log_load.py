@@ -46,7 +46,7 @@ class LoadedLog:
         writer.parquet(self._path, mode="overwrite", partitionBy=list(_PARTITION_KEYS))
 
     def records(self) -> DataFrame:
-        """Every loaded record with its ``outcome``: the fields of good ones, the text of bad ones."""
+        """Every record with its ``outcome``: the fields of good ones, the text of bad ones."""
         return self._spark.read.schema(_SCHEMA).parquet(self._path)
 
     def table(self) -> DataFrame:

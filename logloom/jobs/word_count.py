@@ -70,7 +70,9 @@ class WordCountStore:
         listing = self._spark.read.format("binaryFile").load(folder)
         delivered = listing.select("path", "_metadata.file_name")
         new_files = checkpoint(delivered.join(covered, "file_name", "left_anti"))
-        literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", new.path) for new in new_files.collect()]
+        literal_paths = [
+            re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", new.path) for new in new_files.collect()
+        ]
         if literal_paths:
             added = count_words(read_lines(self._spark, literal_paths), "line")
             self._versions.commit(

@@ -79,7 +79,9 @@ class SyntheticDetector:
         """The chance that a row is synthetic. A bin that training never saw counts for neither."""
         evidence = F.lit(0.0)
         for field in FEATURES:
-            known = {bin_no: odds for (name, bin_no), odds in self.log_odds.items() if name == field}
+            known = {
+                bin_no: odds for (name, bin_no), odds in self.log_odds.items() if name == field
+            }
             if known:
                 weights = F.map_from_arrays(F.lit(list(known)), F.lit(list(known.values())))
                 evidence += F.zeroifnull(weights[_bin(field)])

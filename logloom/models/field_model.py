@@ -39,7 +39,9 @@ class FieldModel:
         weight = F.sum("weight").alias("weight")
         counts = checkpoint(records.groupBy(*categories, measure).agg(F.count("*").alias("weight")))
         own_profile = F.struct(F.lit(False).alias("borrowed"), given)
-        shared_profile = F.struct(F.lit(True).alias("borrowed"), F.nullif(given, given).alias(given))
+        shared_profile = F.struct(
+            F.lit(True).alias("borrowed"), F.nullif(given, given).alias(given)
+        )
         measured = counts.where(F.isnotnull(measure))
         measures = (
             measured.withColumn("profile", F.explode(F.array(own_profile, shared_profile)))

@@ -52,7 +52,9 @@ class PairWalk:
         ranks = ranks - (by_length.cumsum() - by_length)[lengths].astype(np.int64)
 
         def step(symbols: np.ndarray, walkers: np.ndarray, left: int) -> np.ndarray:
-            chosen, ranks[walkers] = self._follow(symbols, endings[left][self._second], ranks[walkers])
+            chosen, ranks[walkers] = self._follow(
+                symbols, endings[left][self._second], ranks[walkers]
+            )
             return chosen
 
         return self._spell(lengths, step)

@@ -75,7 +75,10 @@ def invent_words(words: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     for tries_per_word in _TRIES_PER_WORD:
         tries = range(tries_per_word * wanted)
         sampled = _new_words(
-            source, tries, row_seed(seed, "attempt"), lambda seeds: walk.sample(seeds, length_counts)
+            source,
+            tries,
+            row_seed(seed, "attempt"),
+            lambda seeds: walk.sample(seeds, length_counts),
         )
         found = checkpoint(sampled)
         if found.count() >= wanted:

@@ -30,7 +30,8 @@ def _trace_to_entry(steps: DataFrame, visit_count: int) -> DataFrame:
     traced, traced_before = 0, -1
     while traced > traced_before:
         earlier = steps.select(
-            F.col("step").alias("origin"), F.struct("origin", "request_no", "wait_ms").alias("before")
+            F.col("step").alias("origin"),
+            F.struct("origin", "request_no", "wait_ms").alias("before"),
         )
         jumped = (
             steps.where(~at_entry)

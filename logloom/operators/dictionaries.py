@@ -60,7 +60,9 @@ def sql_literals(dictionaries: Dictionaries, max_length: int) -> DataFrame:
 
 def audit_declarations(dictionaries: Dictionaries, latest_entries: DataFrame) -> DataFrame:
     """Hold each dictionary's real size and range against what its manifest entry declares."""
-    declared = checkpoint(latest_entries.select("dict_name", "num_values", "min_value", "max_value"))
+    declared = checkpoint(
+        latest_entries.select("dict_name", "num_values", "min_value", "max_value")
+    )
     word = F.col("word")
     outside = (word < F.col("min_value")) | (word > F.nullif("max_value", F.lit("")))
     found = (

@@ -59,7 +59,9 @@ class DictionarySlices:
         return self._domains.join(
             self._matches.groupBy("domain_id").agg(size), "domain_id", "left"
         ).select(
-            "domain_id", valid.alias("valid"), F.when(valid, F.zeroifnull("size")).alias("value_count")
+            "domain_id",
+            valid.alias("valid"),
+            F.when(valid, F.zeroifnull("size")).alias("value_count"),
         )
 
     @cached_property
@@ -74,13 +76,13 @@ class DictionarySlices:
     def preview(self, length: int) -> DataFrame:
         """``sizes`` with the ``first_values`` of each valid domain."""
         in_order = F.sort_array(F.collect_list(F.struct("value_index", "word")))["word"]
-        heads = self.entries.where(F.col("value_index") < length)
-        first_values = F.when(F.col("valid"), F.coalesce("first_values", F.array()))
-        return (
-            self.sizes()
-            .join(heads.groupBy("domain_id").agg(in_order.alias("first_values")), "domain_id", "left")
-            .withColumn("first_values", first_values)
+        heads = (
+            self.entries.where(F.col("value_index") < length)
+            .groupBy("domain_id")
+            .agg(in_order.alias("first_values"))
         )
+        shown = F.when(F.col("valid"), F.coalesce("first_values", F.array()))
+        return self.sizes().join(heads, "domain_id", "left").withColumn("first_values", shown)
 
     @cached_property
     def _tables(self) -> tuple[LookupTable, LookupTable]:
@@ -100,7 +102,7 @@ class DictionarySlices:
         return answered.select("request_id", "domain_id", outcome.alias("outcome"), "word")
 
     def look_up(self, requests: DataFrame) -> DataFrame:
-        """The ``word`` at each request's ``value_index``: ``ok``, ``out_of_range`` or ``invalid``."""
+        """The ``word`` at each ``value_index``: ``ok``, ``out_of_range`` or ``invalid``."""
         return self._answer(requests, F.col("value_index"), "out_of_range")
 
     def draw(self, requests: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -29,7 +29,9 @@ PHONE_KEYPAD = {
 def _spellings(letter_sets: Column) -> Column:
     def extend(prefixes: Column, letters: Column) -> Column:
         return F.flatten(
-            F.transform(prefixes, lambda start: F.transform(letters, lambda end: F.concat(start, end)))
+            F.transform(
+                prefixes, lambda start: F.transform(letters, lambda end: F.concat(start, end))
+            )
         )
 
     return F.aggregate(letter_sets, F.array(F.lit("")), extend)

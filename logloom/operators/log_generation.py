@@ -58,7 +58,8 @@ class LogGenerator:
         Every slot has a draw of its own, so a directive that appears twice gets two values.
         """
         line = print_line(
-            self._layout, lambda slot_no, field: F.col("ts" if field == "ts" else f"_slot_{slot_no}")
+            self._layout,
+            lambda slot_no, field: F.col("ts" if field == "ts" else f"_slot_{slot_no}"),
         )
         return draw_columns(ticks, keys, self._slot_domains, self.pool, self._seed).select(
             *ticks.columns, log_key(F.col("ts")).alias("log_key"), line.alias("log_value")
@@ -120,7 +121,9 @@ def generate_by_layout(
     slots = ticks.select(*kept, F.posexplode_outer("slots").alias("_slot_no", "_slot"))
     seeded = slots.withColumn("_seed", row_seed(seed, *keys, "_slot_no"))
     piece = F.struct("_slot_no", print_slot(slot, value_of).alias("text"))
-    pieces = pool.attach(seeded, picks).select(*kept, F.when(slot.isNotNull(), piece).alias("_piece"))
+    pieces = pool.attach(seeded, picks).select(
+        *kept, F.when(slot.isNotNull(), piece).alias("_piece")
+    )
     line = F.array_join(F.sort_array(F.collect_list("_piece"))["text"], " ")
     return pieces.groupBy(*kept).agg(
         log_key(F.col("ts")).alias("log_key"), strip_controls(line).alias("log_value")

@@ -137,7 +137,7 @@ def merge_stats(stats: DataFrame, columns: Sequence[str]) -> DataFrame:
 def column_quantiles(
     df: DataFrame, columns: Sequence[str], percents: Sequence[int], by: Sequence[str] = ()
 ) -> DataFrame:
-    """``pct, n, estimate`` for integer columns; each estimate is one of the ``n`` non-null values."""
+    """``pct, n, estimate`` for integer columns; an estimate is one of ``n`` non-null values."""
     sketched = _per_column(
         df,
         columns,

@@ -33,7 +33,8 @@ def traffic_rollup(records: DataFrame) -> DataFrame:
         )
     )
     requests, errors, bytes_sent = (
-        F.zeroifnull(F.sum(measure)).alias(measure) for measure in ("requests", "errors", "bytes_sent")
+        F.zeroifnull(F.sum(measure)).alias(measure)
+        for measure in ("requests", "errors", "bytes_sent")
     )
     clients = F.count_distinct("remote_ip").alias("clients")
     hourly, by_server, overall = (

@@ -75,7 +75,9 @@ def draw_strings(requests: DataFrame, domains: DataFrame, seed: int = DEFAULT_SE
 def draw_choices(requests: DataFrame, domains: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """A random entry of its ``choices`` for each request to a ``choice`` domain."""
     choices = F.when(F.size("choices") > 0, F.col("choices"))
-    return _answer_with_draws(_with_definition(requests, domains, ["choice"], choices), one_of, seed)
+    return _answer_with_draws(
+        _with_definition(requests, domains, ["choice"], choices), one_of, seed
+    )
 
 
 def look_up_ranges(requests: DataFrame, domains: DataFrame) -> DataFrame:

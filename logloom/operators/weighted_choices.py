@@ -50,7 +50,11 @@ class WeightedChoices:
         runs = runs.withColumn("_last", F.col("_first") + F.col("weight") - 1)
         first_cell, last_cell = (self._cell(F.col(end)) for end in ("_first", "_last"))
         guide = repeat_rows(runs, last_cell - first_cell + 1, "_offset").select(
-            "_group", (first_cell + F.col("_offset")).alias("_cell"), "_first", "_last", *self._values
+            "_group",
+            (first_cell + F.col("_offset")).alias("_cell"),
+            "_first",
+            "_last",
+            *self._values,
         )
         self._guide = LookupTable(checkpoint(guide), ["_group", "_cell"])
         sizes = lanes.where(F.col("_lane_end") == F.col("_tickets"))
@@ -71,4 +75,5 @@ class WeightedChoices:
             sized.withColumns({"_ticket": ticket, "_cell": self._cell(ticket)})
         )
         owns_ticket = F.col("_ticket").between(F.col("_first"), F.col("_last"))
-        return candidates.where(F.isnull("_ticket") | owns_ticket).select(*rows.columns, *self._values)
+        chosen = candidates.where(F.isnull("_ticket") | owns_ticket)
+        return chosen.select(*rows.columns, *self._values)

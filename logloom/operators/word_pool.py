@@ -107,7 +107,7 @@ class WordPool:
         return rows
 
     def _attach_by_shuffle(self, rows: DataFrame, positions: Mapping[str, Column]) -> DataFrame:
-        """Look each pick up as a row of its own, and send the words home to their row's partition."""
+        """Look each pick up as a row of its own, and send the word back to its row's partition."""
         at_home = rows.withColumn("_home", F.spark_partition_id())
         last_home = at_home.agg(F.zeroifnull(F.max("_home"))).first()[0]
         wanted = at_home.select(

@@ -30,7 +30,9 @@ def top_words_per_language(spark: SparkSession, data_dir: str, limit: int = 100)
     return top_words(_counts_per_language(spark, data_dir), "lang", limit)
 
 
-def vocabulary_to_dictionaries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def vocabulary_to_dictionaries(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store each language's vocabulary as the dictionary ``vocab_<lang>``, and list its words."""
     counts = _counts_per_language(spark, data_dir).where(F.isnotnull("lang"))
     named = counts.withColumn("dict_name", F.concat(F.lit("vocab_"), "lang"))

@@ -44,7 +44,9 @@ def dictionary_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dictionary_ordinals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dictionary in code point order, with each word's place and the dictionary's size."""
-    opened = dictionaries.open_dictionaries(read_dictionaries(spark, data_dir).words, MAX_WORD_LENGTH)
+    opened = dictionaries.open_dictionaries(
+        read_dictionaries(spark, data_dir).words, MAX_WORD_LENGTH
+    )
     return opened.select("dict_name", "ordinal", "word", "value_count")
 
 
@@ -58,7 +60,8 @@ def dictionary_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dictionary_slice(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
     """The words of every dictionary domain. Invalid domains go to ``rejects``, with the reason."""
-    slices, rejects = open_slices(spark, data_dir), rejects or scratch_path(spark, "invalid-domains")
+    rejects = rejects or scratch_path(spark, "invalid-domains")
+    slices = open_slices(spark, data_dir)
     slices.invalid_domains().write.json(rejects)
     _log.info("Invalid dictionary domains are listed in %s", rejects)
     return slices.entries
@@ -88,7 +91,9 @@ def dictionary_sql_literals(spark: SparkSession, data_dir: str) -> DataFrame:
 def manifest_scan(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """Every manifest entry as typed columns. The text of invalid ones goes to ``quarantine``."""
     entries = checkpoint(_entries(spark, data_dir))
-    manifests.invalid_entries(entries).write.parquet(quarantine or scratch_path(spark, "quarantine"))
+    manifests.invalid_entries(entries).write.parquet(
+        quarantine or scratch_path(spark, "quarantine")
+    )
     return entries.select(
         *("entry_id", "valid", "dict_name", "num_values"),
         *("code", "vtype", "min_value", "max_value", "tag"),
@@ -111,10 +116,14 @@ def catalog_upsert(spark: SparkSession, data_dir: str, output: str | None = None
         catalog = read_table(spark, data_dir, "dictionary_catalog")
     merged = upsert_catalog(catalog, checkpoint(latest_entries(_entries(spark, data_dir))))
     versions.commit(versions.upcoming(), catalog=merged)
-    return versions.latest("catalog").select("dict_name", "dict_id", *CATALOG_ATTRIBUTES, "change_kind")
+    return versions.latest("catalog").select(
+        "dict_name", "dict_id", *CATALOG_ATTRIBUTES, "change_kind"
+    )
 
 
-def words_refresh_by_content(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def words_refresh_by_content(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Reload the dictionaries whose lists differ in any word, and show what counting would miss."""
     store = DictionaryStore(spark, output or scratch_path(spark, "dictionaries"))
     store.load(read_dictionaries(spark, data_dir))

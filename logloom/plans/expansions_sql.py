@@ -18,8 +18,8 @@ WITH RECURSIVE letters AS (
 codes AS (
     SELECT *, length(regexp_replace(digits, '[^79]', '', 'g')) AS wide_keys,
            CASE WHEN digits IS NULL OR NOT regexp_full_match(digits, '[2-9]*') THEN 'invalid'
-                WHEN pow(4, wide_keys) * pow(3, length(digits) - wide_keys) > 1000000 THEN 'too_many'
-                ELSE 'ok' END AS outcome
+                WHEN pow(4, wide_keys) * pow(3, length(digits) - wide_keys) > 1000000
+                THEN 'too_many' ELSE 'ok' END AS outcome
     FROM keypad_codes),
 spelled AS (
     SELECT code_id, digits AS rest, '' AS spelling FROM codes WHERE outcome = 'ok'
@@ -32,7 +32,8 @@ SELECT code_id, NULL, outcome FROM codes WHERE outcome <> 'ok'
 
 CODE_MATCHES = f"""
 WITH candidates AS (
-    SELECT DISTINCT lower(word) AS word FROM dictionary_words JOIN dictionary_catalog USING (dict_id)
+    SELECT DISTINCT lower(word) AS word
+    FROM dictionary_words JOIN dictionary_catalog USING (dict_id)
     WHERE dict_name IN ('Englishwords', 'Englishwords_lower')
       AND regexp_full_match(word, '[A-Za-z]+'))
 SELECT code_id, count(word) AS match_count,

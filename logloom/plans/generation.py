@@ -24,6 +24,7 @@ from logloom.sources.dictionary_store import read_dictionaries
 from logloom.sources.tables import read_table
 
 SHARDS = 4
+RESAMPLED_FIELDS = ("server_name", "request_method", "url", "status", "bytes_sent")
 PERSON_DICTIONARIES = {
     "honorific": "Honorifics",
     "first_name": "Firstnames",
@@ -34,7 +35,9 @@ PERSON_DICTIONARIES = {
 }
 
 
-def generate_access_fields(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def generate_access_fields(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """As many synthetic requests as were recorded, with one typed column per log directive."""
     pool = open_required_words(read_dictionaries(spark, data_dir).words, FIELD_DOMAINS.values())
     ticks = shard_rows(spark, read_table(spark, data_dir, "access_records").count(), SHARDS)
@@ -43,7 +46,8 @@ def generate_access_fields(spark: SparkSession, data_dir: str, seed: int = DEFAU
 
 
 def _requests_and_domains(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "domain_requests"), read_table(spark, data_dir, "value_domains")
+    requests = read_table(spark, data_dir, "domain_requests")
+    return requests, read_table(spark, data_dir, "value_domains")
 
 
 def generate_integers(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -51,12 +55,16 @@ def generate_integers(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
     return value_domains.draw_integers(*_requests_and_domains(spark, data_dir), seed)
 
 
-def generate_ipv4_addresses(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def generate_ipv4_addresses(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """A random address for each request to an address range with a step."""
     return value_domains.draw_addresses(*_requests_and_domains(spark, data_dir), seed)
 
 
-def generate_pattern_strings(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def generate_pattern_strings(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """A random matching string for each request to a bounded pattern."""
     return value_domains.draw_strings(*_requests_and_domains(spark, data_dir), seed)
 
@@ -79,7 +87,9 @@ def generate_person_rows(spark: SparkSession, data_dir: str, seed: int = DEFAULT
     return draw_columns(customers, ["c_custkey"], domains, pool, seed)
 
 
-def generate_unique_names(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def generate_unique_names(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """A random full name for each customer key, with no name given twice."""
     return draw_unique_pairs(
         read_table(spark, data_dir, "customer").select("c_custkey"),
@@ -94,9 +104,6 @@ def log_resample(
     spark: SparkSession, data_dir: str, factor: float = 2, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """A larger log of whole recorded requests, drawn with replacement under a fresh clock."""
-    records = distinct_records(
-        read_table(spark, data_dir, "access_records"),
-        *("server_name", "request_method", "url", "status", "bytes_sent"),
-    )
+    records = distinct_records(read_table(spark, data_dir, "access_records"), *RESAMPLED_FIELDS)
     ts = tick_time(DEFAULT_START, quotient(F.col("draw_no"), SHARDS)).alias("ts")
     return resample(records, "record_id", factor, seed).select("draw_no", ts, *records.columns)

@@ -4,7 +4,8 @@
 def _number(bound: str) -> str:
     octets = f"try_cast(string_split({bound}, '.') AS BIGINT[])"
     return rf"""
-    CASE WHEN kind = 'integer' AND regexp_full_match({bound}, '-?[0-9]{{1,18}}') THEN {bound}::BIGINT
+    CASE WHEN kind = 'integer' AND regexp_full_match({bound}, '-?[0-9]{{1,18}}')
+         THEN {bound}::BIGINT
          WHEN kind = 'ipv4' AND regexp_full_match({bound}, '[0-9]{{1,3}}(\.[0-9]{{1,3}}){{3}}')
               AND list_max({octets}) <= 255
          THEN list_reduce({octets}, lambda number, octet: number * 256 + octet) END

@@ -15,10 +15,18 @@ from logloom.sources.tables import read_table
 UNIFORM_FIELDS = ("status", "port", "duration_ms", "pid", "response_bytes")
 AUDITED_FIELDS = (
     *UNIFORM_FIELDS,
-    *("bytes_received", "bytes_sent", "keepalives", "first_status", "serve_time"),
-    *("cookie", "local_ip", "protocol", "request_method", "connection_status"),
+    "bytes_received",
+    "bytes_sent",
+    "keepalives",
+    "first_status",
+    "serve_time",
+    "cookie",
+    "local_ip",
+    "protocol",
+    "request_method",
+    "connection_status",
 )
-CATEGORICAL_FIELDS = ("connection_status", "protocol", "request_method", "server_name", "status", "url")
+PAIRED_FIELDS = ("connection_status", "protocol", "request_method", "server_name", "status", "url")
 
 
 def _records(spark: SparkSession, data_dir: str, *, spread: bool = False) -> DataFrame:
@@ -31,7 +39,9 @@ def _domains(fields: Iterable[str]) -> dict[str, Domain]:
 
 def log_domain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values of each field lie in the domain that synthetic logs draw it from."""
-    return log_quality.audit_domains(_records(spark, data_dir, spread=True), _domains(AUDITED_FIELDS))
+    return log_quality.audit_domains(
+        _records(spark, data_dir, spread=True), _domains(AUDITED_FIELDS)
+    )
 
 
 def field_uniformity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +51,7 @@ def field_uniformity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_independence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each pair of categorical fields is related, which independent draws lose."""
-    return log_quality.independence(_records(spark, data_dir, spread=True), CATEGORICAL_FIELDS)
+    return log_quality.independence(_records(spark, data_dir, spread=True), PAIRED_FIELDS)
 
 
 def bytes_sent_by_client(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,9 @@ def run_template_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_row_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered, clocked rows of each shard of each valid run, under both remainder rules."""
     valid = with_settings(_runs(spark, data_dir)).where(F.isnull("problem"))
-    runs = checkpoint(valid.select("run_id", "started_at", "total_lines", "maps_num", "parallelism"))
+    runs = checkpoint(
+        valid.select("run_id", "started_at", "total_lines", "maps_num", "parallelism")
+    )
     exact, even = (
         expand_runs(runs, "total_lines", shards, "started_at", rule).select(
             "run_id",

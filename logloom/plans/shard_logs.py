@@ -72,7 +72,9 @@ def shard_merge_by_key(
     """Merge all shards into one log in key order, and number its records."""
     records = _records(spark, data_dir).select("log_key", "shard_id", "seq", "log_value")
     output = output or scratch_path(spark, "merged")
-    merged = write_merged(records, "log_key", "log_value", output, base_name, single_file=single_file)
+    merged = write_merged(
+        records, "log_key", "log_value", output, base_name, single_file=single_file
+    )
     return number_in_order(merged, "record_no").select("record_no", *records.columns)
 
 

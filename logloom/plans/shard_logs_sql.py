@@ -63,8 +63,8 @@ checked AS (
            CASE WHEN outcome = 'ok' THEN parts END AS good
     FROM matched)
 SELECT shard_id, seq, outcome, CASE WHEN outcome = 'ok' THEN key_time END AS ts,
-       good.host AS remote_host, nullif(good.user, '-') AS remote_user, good.method AS request_method,
-       good.request AS request_line, good.status::INTEGER AS status,
+       good.host AS remote_host, nullif(good.user, '-') AS remote_user,
+       good.method AS request_method, good.request AS request_line, good.status::INTEGER AS status,
        ('0' || good.bytes)::BIGINT AS response_bytes, good.duration::BIGINT AS duration_ms,
        good.server AS server_name
 FROM checked

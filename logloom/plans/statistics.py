@@ -8,7 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.operators.statistics import column_quantiles, column_stats, merge_stats, mergeable_stats
+from logloom.operators.statistics import (
+    column_quantiles,
+    column_stats,
+    merge_stats,
+    mergeable_stats,
+)
 from logloom.plans.warehouse import PARTITION_KEYS, read_requests
 from logloom.scratch import scratch_path
 from logloom.sources.tables import read_table

@@ -61,12 +61,18 @@ def warehouse_read_job(spark: SparkSession, data_dir: str, name: str | None = No
     return CatalogTable(spark, name).column_at(0, "bigint", "first_value")
 
 
-def partition_scan_by_spec(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+def partition_scan_by_spec(
+    spark: SparkSession, data_dir: str, name: str | None = None
+) -> DataFrame:
     """Store the requests, and read just the partitions that each of ``PARTITION_SPECS`` names."""
     table = _store_requests(spark, data_dir, name)
     scans = (
         table.scan_by_values(*values).select(
-            F.lit(spec_name).alias("spec_name"), "record_id", *PARTITION_KEYS, "status", "bytes_sent"
+            F.lit(spec_name).alias("spec_name"),
+            "record_id",
+            *PARTITION_KEYS,
+            "status",
+            "bytes_sent",
         )
         for spec_name, values in PARTITION_SPECS.items()
     )
@@ -79,7 +85,7 @@ def partition_scan_by_filter(
     name: str | None = None,
     days: tuple[date, date] = (date(2024, 1, 4), date(2024, 1, 10)),
 ) -> DataFrame:
-    """Store the requests, and sum up by status the web traffic of some days and all undated rows."""
+    """Store the requests, and sum up by status some days' web traffic and all undated rows."""
     web_traffic = F.col("day").between(*days) & F.col("protocol").startswith("http")
     chosen = _store_requests(spark, data_dir, name).scan(web_traffic | F.isnull("day"))
     return request_totals(chosen, *PARTITION_KEYS, "status")
@@ -95,7 +101,7 @@ def partition_drop(
 
 
 def lower_case_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users and request lines in lower case, from a SQL statement that calls the routine by name."""
+    """Users and request lines in lower case, from SQL that calls the routine by name."""
     register_lower_case(spark)
     return spark.sql(
         """

@@ -77,7 +77,9 @@ class DictionaryStore:
             .join(fresh, "dict_name", "left")
             .withColumn("words_version", F.coalesce("fresh_version", "words_version"))
         )
-        fresh_words = LookupTable(fresh, ["dict_name"]).attach(words.select("dict_name", "word"), "inner")
+        fresh_words = LookupTable(fresh, ["dict_name"]).attach(
+            words.select("dict_name", "word"), "inner"
+        )
         self._versions.commit(
             version,
             catalog=located.select(*CATALOG_COLUMNS, "words_version"),

@@ -115,10 +115,11 @@ def write_named_files(
     replace: bool = False,
     line_end: str = "\n",
 ) -> None:
-    """Write each row to the file that it names, in ``order``. ``required`` files exist even if empty.
+    """Write each row to the file that it names, in ``order``.
 
     Where the file system can link files, many tasks sort and write pieces of a large one.
     Anywhere else a file can have only one writer, so each file is the work of one task.
+    The ``required`` files are made even if no row names them.
     """
     folder, extension = Folder(df.sparkSession, path), CODEC_EXTENSIONS[codec_name(compression)]
     required_files = {_visible_name(name) + extension for name in required}
@@ -131,7 +132,8 @@ def write_named_files(
         _unmarked_writer(pieces, line, [column], compression, replace).text(path, lineSep=line_end)
         for subfolder in folder.names():
             name = _visible_name(unquote(subfolder.removeprefix(f"{column}="))) + extension
-            folder.link_files([f"{subfolder}/{part}" for part in _parts_in_order(folder, subfolder)], name)
+            parts = [f"{subfolder}/{part}" for part in _parts_in_order(folder, subfolder)]
+            folder.link_files(parts, name)
             required_files.discard(name)
     for name in required_files:
         folder.write_text(name)

@@ -18,6 +18,7 @@ from logloom.session import session_setting
 ANY = ...
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 _PARTITIONS_PER_STATEMENT = 200
 
 
@@ -118,62 +119,58 @@ class CatalogTable:
         in_table_order = rows.select(*self.read().columns)
         _balanced(in_table_order, self.partition_keys).write.insertInto(self.name, overwrite)
 
-    def _alter(self, action: str, separator: str, partitions: Sequence[Sequence]) -> None:
-        """Add or drop partitions, given by the texts of their key values."""
-        for start in range(0, len(partitions), _PARTITIONS_PER_STATEMENT):
+    def _label(self) -> Column:
+        """A row's partition, as a JSON list of key texts. Spark stores an empty text as null."""
+        texts = (F.nullif(F.col(key).cast("string"), F.lit("")) for key in self.partition_keys)
+        return F.to_json(F.array(*texts).cast("array<string>"))
+
+    def _alter(self, action: str, separator: str, labels: Sequence[str]) -> None:
+        """Add or drop the catalog entries of some partitions."""
+        for start in range(0, len(labels), _PARTITIONS_PER_STATEMENT):
             clauses, values = [], {}
-            for texts in partitions[start : start + _PARTITIONS_PER_STATEMENT]:
-                markers = [f"value_{len(values) + place}" for place in range(len(texts))]
-                values.update(zip(markers, texts))
-                pairs = (f"`{key}` = :{marker}" for key, marker in zip(self.partition_keys, markers))
-                clauses.append(f"PARTITION ({', '.join(pairs)})")
+            for label in labels[start : start + _PARTITIONS_PER_STATEMENT]:
+                markers = {key: f"v{len(values) + n}" for n, key in enumerate(self.partition_keys)}
+                values.update(zip(markers.values(), json.loads(label)))
+                spec = ", ".join(f"`{key}` = :{marker}" for key, marker in markers.items())
+                clauses.append(f"PARTITION ({spec})")
             statement = f"ALTER TABLE IDENTIFIER(:table) {action} {separator.join(clauses)}"
             self._command(statement, **values)
 
-    def _partition_of(self, rows: DataFrame) -> Column:
-        """Each row's key values as one comparable value. Spark stores an empty text as null."""
-        types = dict(rows.dtypes)
-        return F.struct(
-            *(
-                F.nullif(key, F.lit("")).alias(key) if types[key] == "string" else key
-                for key in self.partition_keys
-            )
-        )
-
     def add_partitions(self, delivery: DataFrame, *, skip_existing: bool = False) -> DataFrame:
         """Add a delivery's new partitions, and report ``delivered_rows, existed`` for each.
 
         A partition that exists is left alone. Without ``skip_existing`` it is an error, and
         nothing is added.
         """
-        partition = self._partition_of(delivery)
-        existing = self.partitions().select(F.struct(*self.partition_keys).alias("_existing"))
+        keys = self.partition_keys
+        delivery = delivery.replace("", None, keys)
+        existing = self.partitions().select(F.struct(*keys).alias("_existing"))
+        same_partition = F.struct(*keys) == F.col("_existing")
         report = checkpoint(
-            delivery.groupBy(partition.alias("_delivered"))
+            delivery.groupBy(*keys)
             .agg(F.count("*").alias("delivered_rows"))
-            .join(existing, F.col("_delivered") == F.col("_existing"), "left")
-            .select("_delivered.*", "delivered_rows", F.isnotnull("_existing").alias("existed"))
+            .join(existing, same_partition, "left")
+            .select(*keys, "delivered_rows", F.isnotnull("_existing").alias("existed"))
         )
-        if not skip_existing and (taken := report.where("existed").first()):
-            values = {key: taken[key] for key in self.partition_keys}
-            raise ValueError(f"{self.name} already has the partition {values}")
+        if not skip_existing and (taken := report.where("existed").select(*keys).first()):
+            raise ValueError(f"{self.name} already has the partition {taken.asDict()}")
         # Replacing, unlike appending, clears what a write that stopped halfway has left there.
-        self.replace_partitions(delivery.join(existing, partition == F.col("_existing"), "left_anti"))
+        self.replace_partitions(delivery.join(existing, same_partition, "left_anti"))
         return report
 
     def replace_partitions(self, delivery: DataFrame) -> None:
         """Make each partition that the delivery has rows for hold exactly those rows."""
-        options = self._description.get("storage_properties", {}).items()
-        if any(f"{key}={value}".lower() == "partitionoverwritemode=static" for key, value in options):
-            raise ValueError(f"{self.name} is set to lose all its partitions when overwritten")
-        with session_setting(self._spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        for option, value in self._description.get("storage_properties", {}).items():
+            if (option.lower(), value.lower()) == ("partitionoverwritemode", "static"):
+                raise ValueError(f"{self.name} is set to lose all its partitions when overwritten")
+        # The write runs in the delivery's session, which inside a stream is not this table's.
+        with session_setting(delivery.sparkSession, _OVERWRITE_MODE, "dynamic"):
             self._insert(delivery, overwrite=True)
 
     def drop_partitions(self, condition: Column) -> int:
         """Drop the partitions whose keys satisfy a condition, and say how many there were."""
-        as_texts = (F.col(key).cast("string") for key in self.partition_keys)
-        doomed = self.partitions().where(condition).select(*as_texts).collect()
-        self._alter("DROP IF EXISTS", ", ", doomed)
+        doomed = self.partitions().where(condition).select(self._label()).collect()
+        self._alter("DROP IF EXISTS", ", ", [row[0] for row in doomed])
         return len(doomed)
 
     def merge_new(self, delivery: DataFrame, key: str) -> None:
@@ -183,15 +180,18 @@ class CatalogTable:
         the delivered partitions are read. No stored file is rewritten. Merging again, also
         after a failure, adds just what is still missing.
         """
-        texts = F.array(*(F.nullif(F.col(name).cast("string"), F.lit("")) for name in self.partition_keys))
-        partition = F.to_json(texts.cast("array<string>"))
-        lowest, highest, delivered = delivery.agg(F.min(key), F.max(key), F.collect_set(partition)).first()
-        if not delivered:
+        per_partition = delivery.groupBy(*self.partition_keys).agg(
+            F.min(key).alias("_lowest"), F.max(key).alias("_highest")
+        )
+        reach = per_partition.select(self._label(), "_lowest", "_highest").dropna().collect()
+        if not reach:
             return
+        labels, lowest, highest = zip(*reach)
         if self.partition_keys:
             # Registering comes first, so that files of a write that stopped halfway are seen too.
-            self._alter("ADD IF NOT EXISTS", " ", list(map(json.loads, delivered)))
-        stored = self.scan(partition.isin(delivered) & F.col(key).between(lowest, highest)).select(key)
+            self._alter("ADD IF NOT EXISTS", " ", sorted(set(labels)))
+        within_reach = self._label().isin(*labels) & F.col(key).between(min(lowest), max(highest))
+        stored = self.scan(within_reach).select(key)
         # Spark drops copies before this window's shuffle too, faster than dropDuplicates does.
         copy_no = F.row_number().over(Window.partitionBy(key).orderBy(key))
         once_each = delivery.withColumn("_copy_no", copy_no).where(F.col("_copy_no") == 1)

@@ -12,12 +12,14 @@ from logloom.sources.text_files import read_lines
 
 _EXTENSION = ".txt"
 _EMPTY_NAME = "%"
+# What URL encoding leaves alone, but Spark would take for a wildcard or for a hidden file.
+_FURTHER_ESCAPES = {r"\*": "%2A", r"\A_": "%5F", r"\A\.": "%2E", r"\A\z": _EMPTY_NAME}
 
 
 def list_file_name(dict_name: Column) -> Column:
     """The file of a dictionary. Whatever would break or hide a file name is percent-encoded."""
     stem = F.translate(F.url_encode(dict_name), "+", " ")
-    for unfit, escape in ((r"\*", "%2A"), (r"\A_", "%5F"), (r"\A\.", "%2E"), (r"\A\z", _EMPTY_NAME)):
+    for unfit, escape in _FURTHER_ESCAPES.items():
         stem = F.regexp_replace(stem, unfit, escape)
     return F.concat(stem, F.lit(_EXTENSION))
 

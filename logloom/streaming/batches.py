@@ -20,7 +20,8 @@ def read_file_stream(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int = 1000
 ) -> DataFrame:
     """The rows of Parquet files as they appear in a folder."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:

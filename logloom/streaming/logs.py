@@ -22,7 +22,9 @@ UNDATED_ROUTE = "other"
 class GeneratedLog:
     """A synthetic log that gains one record for each tick of a stream."""
 
-    def __init__(self, spark: SparkSession, folder: str, generator: LogGenerator, keys: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, folder: str, generator: LogGenerator, keys: Sequence[str]
+    ):
         self._folder = folder
         self._generator = generator
         self._keys = list(keys)

@@ -44,7 +44,9 @@ def properties(config_xml: str | None) -> dict[str, str] | None:
     root = _root(config_xml)
     if root is None:
         return None
-    given = ((entry.findtext("name"), entry.findtext("value")) for entry in root.findall("property"))
+    given = (
+        (entry.findtext("name"), entry.findtext("value")) for entry in root.findall("property")
+    )
     return {name: value for name, value in given if value}
 
 

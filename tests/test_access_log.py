@@ -49,7 +49,9 @@ def words(spark):
 
 
 def run_into(folder, log_format='"%h %>s %B"', total_lines=10, **settings) -> LogRun:
-    ordered = RunSettings(total_lines, 4, 3, log_format=log_format, output_path=str(folder), **settings)
+    ordered = RunSettings(
+        total_lines, 4, 3, log_format=log_format, output_path=str(folder), **settings
+    )
     return LogRun(ordered, env=ENV)
 
 
@@ -65,7 +67,9 @@ def values_of(spark, log_format, words=None, count=20, **options) -> list[str]:
 def test_rows_are_divided_among_shards_in_time_order(spark, total, rule):
     rows = rows_of(shard_rows(spark, total, 4, rule))
     sizes = expected.shard_sizes(total, 4, rule)
-    assert sorted(row[1:3] for row in rows) == [(s, n) for s, size in enumerate(sizes) for n in range(size)]
+    assert sorted(row[1:3] for row in rows) == [
+        (s, n) for s, size in enumerate(sizes) for n in range(size)
+    ]
     seconds = [(row[3] - expected.START).total_seconds() for row in rows]
     assert seconds == sorted(seconds) == [row[2] for row in rows]
 
@@ -84,7 +88,9 @@ def test_every_valid_run_is_expanded_under_both_rules(spark, data_dir):
 
 
 def test_the_full_log_is_written_in_time_order(spark, words, tmp_path, either_scale):
-    run = replace(run_into(tmp_path / "out", FULL_FORMAT, 200, file_name="web.log"), remainder=Remainder.DROP)
+    run = replace(
+        run_into(tmp_path / "out", FULL_FORMAT, 200, file_name="web.log"), remainder=Remainder.DROP
+    )
     records = sorted(rows_of(run.write(spark, words)))
     assert [record[:2] for record in records] == [(n, expected.key_at(n // 3)) for n in range(198)]
     for line_no, key, value in records:
@@ -92,14 +98,18 @@ def test_the_full_log_is_written_in_time_order(spark, words, tmp_path, either_sc
         assert (int(shown["seconds"]), shown["time"]) == (1704067200 + line_no // 3, key[12:-1])
     files = visible_files(tmp_path / "out")
     assert all(re.fullmatch(r"web\.log-\d{5}", name) for name in files)
-    assert b"".join(files.values()).decode() == "".join(f"{key}\t{value}\n" for _, key, value in records)
+    assert b"".join(files.values()).decode() == "".join(
+        f"{key}\t{value}\n" for _, key, value in records
+    )
     assert (tmp_path / "out/_SUCCESS").exists()
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", "3000"):
         assert_same_rows(read_log(spark, str(tmp_path / "out")), records)
 
 
 def test_generating_with_small_dictionaries_neither_shuffles_nor_sorts(spark, words):
-    records = LogGenerator(spark, FULL_FORMAT, words).generate(shard_rows(spark, 10**12, 4), ["row_no"])
+    records = LogGenerator(spark, FULL_FORMAT, words).generate(
+        shard_rows(spark, 10**12, 4), ["row_no"]
+    )
     plan = physical_plan(records.sortWithinPartitions("row_no"))
     assert not re.search(r"Sort |Exchange \w+artition|Python", plan)
 
@@ -126,17 +136,22 @@ def test_a_repeated_directive_is_drawn_anew_from_a_replaceable_domain(spark):
 
 
 def test_generated_lines_can_be_parsed_again(spark, words):
-    records = LogGenerator(spark, SITE_FORMAT, words).generate(shard_rows(spark, 100, 2), ["row_no"])
+    records = LogGenerator(spark, SITE_FORMAT, words).generate(
+        shard_rows(spark, 100, 2), ["row_no"]
+    )
     parsed = parse_records(records.select("log_key", "log_value")).select("outcome", "remote_user")
     assert_same_rows(parsed.distinct(), [("ok", "Last First")])
 
 
 @pytest.mark.parametrize(
-    ("log_format", "complaint"), [('"%h  %u"', "Malformed"), ('"%u %r"', "dictionaries: Firstnames")]
+    ("log_format", "complaint"),
+    [('"%h  %u"', "Malformed"), ('"%u %r"', "dictionaries: Firstnames")],
 )
 def test_a_run_that_cannot_work_writes_nothing(spark, words, tmp_path, log_format, complaint):
     with pytest.raises(ValueError, match=complaint):
-        run_into(tmp_path / "out", log_format).write(spark, words.where("dict_name <> 'Firstnames'"))
+        run_into(tmp_path / "out", log_format).write(
+            spark, words.where("dict_name <> 'Firstnames'")
+        )
     assert not (tmp_path / "out").exists()
 
 
@@ -149,7 +164,9 @@ def test_earlier_output_is_refused_or_replaced_by_one_compressed_file(spark, tmp
     run.write(spark, replace=True, single_file=True)
     [(name, content)] = visible_files(tmp_path).items()
     keys = [line.split("\t")[0] for line in gzip.decompress(content).decode().splitlines()]
-    assert (name, keys) == ("access.log.gz", [expected.key_at(n) for n in [0] * 4 + [1] * 4 + [2, 3]])
+    assert (name, keys) == (
+        "access.log.gz", [expected.key_at(n) for n in [0] * 4 + [1] * 4 + [2, 3]]
+    )
 
 
 def test_a_resumed_run_equals_one_that_never_stopped(spark, tmp_path):
@@ -159,7 +176,8 @@ def test_a_resumed_run_equals_one_that_never_stopped(spark, tmp_path):
             texts[int(re.search(r"shard=(\d)", path)[1])] += content
         return texts
 
-    assert run_into(tmp_path / "whole", total_lines=103).write_resumably(spark, part_lines=1000) == 1
+    never_stopped = run_into(tmp_path / "whole", total_lines=103)
+    assert never_stopped.write_resumably(spark, part_lines=1000) == 1
     folder, run = tmp_path / "resumed", run_into(tmp_path / "resumed", total_lines=103)
     assert run.write_resumably(spark, part_lines=40, max_parts=1) == 1
     finished = visible_files(folder)
@@ -235,7 +253,9 @@ def test_the_report_on_all_runs_matches_the_written_logs(spark, data_dir, tmp_pa
     ordered = {run["run_id"]: run["config_xml"] for run in table_rows(data_dir, "run_settings")}
     assert sorted(run.run_id for run in report) == sorted(ordered)
     assert {place: len(lines) for place, lines in logs_in(tmp_path).items()} == {
-        ("gzip" if run.compressed else "none", run.log_name): expected.settings(ordered[run.run_id])[0]
+        (
+            "gzip" if run.compressed else "none", run.log_name
+        ): expected.settings(ordered[run.run_id])[0]
         for run in report
         if run.outcome == "written"
     }

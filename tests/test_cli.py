@@ -27,7 +27,9 @@ def lists(tmp_path):
 
 @pytest.fixture
 def settings(tmp_path):
-    text = settings_xml(totalLines=3, logFormat='"%r %{who}e"', fileName="a.log", outputPath=tmp_path / "log")
+    text = settings_xml(
+        totalLines=3, logFormat='"%r %{who}e"', fileName="a.log", outputPath=tmp_path / "log"
+    )
     (tmp_path / "settings.xml").write_text(text)
     return tmp_path / "settings.xml"
 
@@ -83,14 +85,17 @@ def test_counting_words(lists, tmp_path):
 def test_syncing_and_exporting_dictionaries(spark, lists, tmp_path):
     entry = '<DataDictionary name="Sentence"><code>en</code><tag/></DataDictionary>'
     (lists / "all.xml").write_text(f"<DataDictionaries>{entry}</DataDictionaries>")
-    assert run("sync-dictionaries", lists / "all.xml", lists, tmp_path / "store", "--report", tmp_path / "r") == 0
+    places = (lists / "all.xml", lists, tmp_path / "store")
+    assert run("sync-dictionaries", *places, "--report", tmp_path / "r") == 0
     assert spark.read.parquet(str(tmp_path / "r/changes")).first().reloaded
     assert run("export-dictionaries", tmp_path / "store", tmp_path / "export") == 0
     assert (tmp_path / "export/Sentence.txt").read_text() == "so  so\n"
 
 
 def test_showing_and_reading_a_table(spark, tmp_path, capsys):
-    table = CatalogTable.create(spark.sql("SELECT '7' AS n, 'x' AS s"), f"{scratch_database(spark)}.t")
+    table = CatalogTable.create(
+        spark.sql("SELECT '7' AS n, 'x' AS s"), f"{scratch_database(spark)}.t"
+    )
     assert run("show-table", table.name) == 0
     assert "CREATE TABLE" in capsys.readouterr().out
     assert run("read-table", "no_such_table", tmp_path / "out") == 1

@@ -18,9 +18,18 @@ from logloom.sources.manifests import parse_entries, read_manifest
 from logloom.sources.tables import small_table
 from logloom.sources.word_lists import delivered_lists, read_word_lists
 from tests import expected
-from tests.support import assert_same_rows, assert_uniform, rows_of, run_sql, table_rows, visible_files
+from tests.support import (
+    assert_same_rows,
+    assert_uniform,
+    rows_of,
+    run_sql,
+    table_rows,
+    visible_files,
+)
 
-CATALOG = "dict_id bigint, dict_name string, code string, tag string, vtype string, case_flag string"
+CATALOG = (
+    "dict_id bigint, dict_name string, code string, tag string, vtype string, case_flag string"
+)
 FRUIT = ["pear", "Apple", "fig", "Kiwi", "date", "o'hia", "watermelon"]
 
 
@@ -28,7 +37,8 @@ def dictionaries_of(spark, words: dict[str, list[str]]) -> Dictionaries:
     catalog = [(n, name, "007", "r&d", "String", "") for n, name in enumerate(words, 1)]
     rows = [(name, word) for name, own in words.items() for word in own]
     return Dictionaries(
-        small_table(spark, catalog, CATALOG), small_table(spark, rows, "dict_name string, word string")
+        small_table(spark, catalog, CATALOG),
+        small_table(spark, rows, "dict_name string, word string"),
     )
 
 
@@ -83,7 +93,11 @@ def test_slices_follow_bounds_stride_and_case_mode(spark, either_scale):
     requests = small_table(spark, wanted, "request_id bigint, domain_id bigint, value_index bigint")
     assert_same_rows(
         slices.look_up(requests),
-        [(0, 1, "ok", "pear"), (4, 4, "invalid", None), *((n, 1, "out_of_range", None) for n in (1, 2, 3))],
+        [
+            (0, 1, "ok", "pear"),
+            (4, 4, "invalid", None),
+            *((n, 1, "out_of_range", None) for n in (1, 2, 3)),
+        ],
     )
 
 
@@ -91,7 +105,9 @@ def test_draws_are_uniform_over_each_slice(spark, data_dir):
     slices, draws = defaultdict(list), defaultdict(list)
     for row in run_sql(SLICE_WORDS, data_dir).to_pylist():
         slices[row["domain_id"]].append(row["word"])
-    lookups = {row["request_id"]: row["outcome"] for row in run_sql(LOOKED_UP_WORDS, data_dir).to_pylist()}
+    lookups = {
+        row["request_id"]: row["outcome"] for row in run_sql(LOOKED_UP_WORDS, data_dir).to_pylist()
+    }
     for request_id, domain_id, outcome, word in rows_of(plans.dictionary_draw_job(spark, data_dir)):
         valid = lookups.pop(request_id) != "invalid"
         assert outcome == ("ok" if slices[domain_id] else "empty" if valid else "invalid")
@@ -106,7 +122,9 @@ def test_word_lists_are_cut_at_any_line_end_and_trimmed(spark, tmp_path):
     (tmp_path / "Empty.txt").write_bytes(b"")
     (tmp_path / "notes.md").write_text("not a list")
     words = ["007", "Dr.", "", "de la", "o'é", "o'é"]
-    assert_same_rows(read_word_lists(spark, str(tmp_path)), [("Old tunes+", word) for word in words])
+    assert_same_rows(
+        read_word_lists(spark, str(tmp_path)), [("Old tunes+", word) for word in words]
+    )
     assert_same_rows(delivered_lists(spark, str(tmp_path)), [("Old tunes+",), ("Empty",)])
 
 
@@ -130,11 +148,15 @@ def delivery(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("by_content", "edited"), [(False, ["a", "b"]), (True, ["a", "x"])])
-def test_a_sync_reloads_what_changed_and_a_second_one_nothing(delivery, tmp_path, by_content, edited):
+def test_a_sync_reloads_what_changed_and_a_second_one_nothing(
+    delivery, tmp_path, by_content, edited
+):
     store = delivery[0]
     report = sync_from_folder(*delivery, by_content=by_content)
     unchanged = dict.fromkeys(["unnamed", "unlisted"], ["a", "b"])
-    assert contents(store) == {"longer": [*"abc"], "edited": edited, "emptied": [], "new": ["n"], **unchanged}
+    assert contents(store) == {
+        "longer": [*"abc"], "edited": edited, "emptied": [], "new": ["n"], **unchanged
+    }
     assert_same_rows(report.missing_lists, [("unlisted",)])
     assert_same_rows(report.invalid_entries, [(6, '<DataDictionary name="unnamed"/>')])
     assert_same_rows(
@@ -160,16 +182,21 @@ def test_a_stopped_update_leaves_no_half_loaded_dictionary(spark, delivery):
 
 
 def test_an_export_loads_into_another_store_unchanged(spark, tmp_path, either_scale):
-    words = {"Old tunes": ["", "007", "Z", "a&<b>", "a&<b>", "é"], "none": [], "control": ["a\x01b"]}
+    words = {
+        "Old tunes": ["", "007", "Z", "a&<b>", "a&<b>", "é"], "none": [], "control": ["a\x01b"]
+    }
     words |= {name: ["w"] for name in ("", "_hidden", "../up", "a+b%20*", "tab\tnamé")}
     source = dictionaries_of(spark, {**words, "none": ["line\nbreak"]})
     manifest = export_dictionaries(source, str(tmp_path / "export"))
 
     files = visible_files(tmp_path / "export")
     assert len(files) == len(words) + 1
-    assert (files["Old tunes.txt"], files["none.txt"]) == (" \n007\nZ\na&<b>\na&<b>\né\n".encode(), b"")
+    assert (files["Old tunes.txt"], files["none.txt"]) == (
+        " \n007\nZ\na&<b>\na&<b>\né\n".encode(), b""
+    )
     entry = ElementTree.fromstring(files["manifest.xml"]).find("DataDictionary[@name='Old tunes']")
-    assert (entry.get("numvalues"), entry.findtext("minvalue"), entry.findtext("maxvalue")) == ("6", "007", "é")
+    assert entry.get("numvalues") == "6"
+    assert (entry.findtext("minvalue"), entry.findtext("maxvalue")) == ("007", "é")
 
     store = DictionaryStore(spark, str(tmp_path / "store"))
     sync_from_folder(store, read_manifest(spark, manifest), str(tmp_path / "export"))
@@ -185,7 +212,11 @@ def test_the_newest_valid_entry_of_each_name_enters_the_catalog(spark, data_dir,
     assert_same_rows(
         merged.drop("dict_id"),
         [
-            (name, *(row[field] for field in CATALOG_ATTRIBUTES), kinds[name in stored, name in latest])
+            (
+                name,
+                *(row[field] for field in CATALOG_ATTRIBUTES),
+                kinds[name in stored, name in latest],
+            )
             for name, row in (stored | latest).items()
         ],
     )
@@ -198,7 +229,9 @@ def test_the_newest_valid_entry_of_each_name_enters_the_catalog(spark, data_dir,
 
 def test_a_refresh_by_content_finds_every_edit(spark, data_dir, tmp_path):
     stored, latest = expected.stored_words(data_dir), expected.latest_entries(data_dir)
-    listed = {name: words for name, words in expected.listed_words(data_dir).items() if name in latest}
+    listed = {
+        name: words for name, words in expected.listed_words(data_dir).items() if name in latest
+    }
     rows = []
     for name, new in listed.items():
         old = stored[name]
@@ -213,16 +246,21 @@ def test_declared_sizes_and_bounds_are_held_against_the_words(spark, data_dir):
     stored, latest, rows = expected.stored_words(data_dir), expected.latest_entries(data_dir), []
     for name in (row["dict_name"] for row in table_rows(data_dir, "dictionary_catalog")):
         words, entry = stored[name], latest.get(name, {})
-        declared, low, high = (entry.get(field) for field in ("num_values", "min_value", "max_value"))
+        declared, low, high = (
+            entry.get(field) for field in ("num_values", "min_value", "max_value")
+        )
         outside = sum(not (low or word) <= word <= (high or word) for word in words.elements())
         real = words.total(), len(words), min(words, default=None), max(words, default=None)
-        rows.append((name, *real, declared, None if declared is None else declared == real[0], outside))
+        rows.append(
+            (name, *real, declared, None if declared is None else declared == real[0], outside)
+        )
     assert_same_rows(plans.manifest_audit(spark, data_dir), rows)
 
 
 def test_a_vocabulary_is_stored_as_dictionaries_of_strings(spark, tmp_path):
     documents = [("en", "The the\tEnd"), ("en", None), (None, "lost"), ("xx", "x" * 201)]
-    small_table(spark, documents, "lang string, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    corpus = small_table(spark, documents, "lang string, text string")
+    corpus.write.parquet(f"{tmp_path}/documents.parquet")
     listed = vocabulary_to_dictionaries(spark, str(tmp_path), str(tmp_path / "store"))
     assert_same_rows(listed, [("vocab_en", 0, "end", 1), ("vocab_en", 1, "the", 2)])
     store = DictionaryStore(spark, str(tmp_path / "store"))

@@ -15,11 +15,22 @@ from tests.support import assert_same_rows
 
 @pytest.mark.parametrize("size", [1, 2, 3])
 def test_combinations_are_exact_for_small_and_large_groups(spark, either_scale, size):
-    groups = {1: [4, 3, 2, 1, 0, 0, None], 2: [7], 3: [1, 2, 3] * BLOCK_ITEMS, None: range(BLOCK_ITEMS + 9)}
-    rows = small_table(spark, [(g, item) for g, items in groups.items() for item in items], "g int, item int")
+    groups = {
+        1: [4, 3, 2, 1, 0, 0, None],
+        2: [7],
+        3: [1, 2, 3] * BLOCK_ITEMS,
+        None: range(BLOCK_ITEMS + 9),
+    }
+    rows = small_table(
+        spark, [(g, item) for g, items in groups.items() for item in items], "g int, item int"
+    )
     assert_same_rows(
         combinations(rows, "g", "item", ["a", "b", "c"][:size]),
-        [(g, *subset) for g, items in groups.items() for subset in all_subsets(sorted({*items} - {None}), size)],
+        [
+            (g, *subset)
+            for g, items in groups.items()
+            for subset in all_subsets(sorted({*items} - {None}), size)
+        ],
     )
 
 
@@ -29,7 +40,8 @@ def test_word_pairs_are_exact_over_short_long_and_copied_lines(spark, either_sca
     def line(length: int) -> str:
         return " ".join(f"w{chance.randrange(400)}" for _ in range(length))
 
-    lines = [line(chance.choice([0, 1, 8, 30])) for _ in range(60)] + [line(300), line(200)] + [line(150)] * 2
+    lines = [line(chance.choice([0, 1, 8, 30])) for _ in range(60)]
+    lines += [line(300), line(200)] + [line(150)] * 2
     counts = Counter(pair for text in lines for pair in all_subsets(sorted(set(text.split())), 2))
     assert_same_rows(
         word_pair_counts(small_table(spark, zip([*lines, None]), "line string"), "line", 3),
@@ -38,7 +50,9 @@ def test_word_pairs_are_exact_over_short_long_and_copied_lines(spark, either_sca
 
 
 def test_codes_expand_or_say_why_not(spark):
-    codes = small_table(spark, enumerate(["23", "", "21", None, "٢", "7" * 10, "9" * 600]), "id int, code string")
+    codes = small_table(
+        spark, enumerate(["23", "", "21", None, "٢", "7" * 10, "9" * 600]), "id int, code string"
+    )
     assert_same_rows(
         expand_codes(codes, "code"),
         [(0, a + b, "ok") for a, b in product("abc", "def")]

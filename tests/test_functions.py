@@ -55,9 +55,13 @@ def test_parse_integer_takes_ascii_digits_and_nothing_else(spark):
 
 
 def test_addresses_parse_strictly_and_print_without_leading_zeros(spark):
-    expected = {"0.0.0.0": "0.0.0.0", "255.255.255.255": "255.255.255.255", "010.1.002.3": "10.1.2.3"}
+    expected = {
+        "0.0.0.0": "0.0.0.0", "255.255.255.255": "255.255.255.255", "010.1.002.3": "10.1.2.3"
+    }
     expected |= dict.fromkeys(["1.2.3.256", "1.2.3", "1.2.3.4.5", "1.2.3.0004", "::1", "", None])
-    printed = results(spark, lambda given: numbers.address_text(numbers.parse_address(given)), expected)
+    printed = results(
+        spark, lambda given: numbers.address_text(numbers.parse_address(given)), expected
+    )
     assert printed == expected
 
 

@@ -125,7 +125,9 @@ def test_printing_reads_only_the_columns_it_shows(spark, data_dir):
 
 
 def test_each_record_is_printed_with_its_own_template(spark, data_dir, caplog):
-    formats = {row["template_id"]: row["log_format"] for row in table_rows(data_dir, "log_templates")}
+    formats = {
+        row["template_id"]: row["log_format"] for row in table_rows(data_dir, "log_templates")
+    }
     lines = render_by_template(spark, data_dir)
     assert "malformed templates" in caplog.text
     assert_same_rows(
@@ -137,14 +139,20 @@ def test_each_record_is_printed_with_its_own_template(spark, data_dir, caplog):
     )
 
 
-def test_jumbled_templates_print_by_the_same_rules(spark, data_dir, jumbled_templates, either_scale):
-    templates = small_table(spark, enumerate(jumbled_templates), "template_id bigint, log_format string")
+def test_jumbled_templates_print_by_the_same_rules(
+    spark, data_dir, jumbled_templates, either_scale
+):
+    templates = small_table(
+        spark, enumerate(jumbled_templates), "template_id bigint, log_format string"
+    )
     record = next(row for row in table_rows(data_dir, "access_records") if row["ts"])
     copies = (
         read_table(spark, data_dir, "access_records")
         .where(F.col("record_id") == record["record_id"])
         .limit(1)
-        .withColumn("template_id", F.explode(F.sequence(F.lit(0), F.lit(len(jumbled_templates) - 1))))
+        .withColumn(
+            "template_id", F.explode(F.sequence(F.lit(0), F.lit(len(jumbled_templates) - 1)))
+        )
     )
     lines = [(number, printed_line(text, record)) for number, text in enumerate(jumbled_templates)]
     assert_same_rows(print_by_template(copies, templates).select("template_id", "log_value"), lines)

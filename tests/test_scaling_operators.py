@@ -68,7 +68,8 @@ def test_neighbors_reach_across_blocks_but_not_across_groups(spark):
     )
     linked = with_neighbors(rows, "id", "place", by=["name"]).select("id", "prev_id", "next_id")
     assert_same_rows(
-        linked, [(n, n - 2 if n > 1 else None, n + 2 if n < 17_998 else None) for n in range(18_000)]
+        linked,
+        [(n, n - 2 if n > 1 else None, n + 2 if n < 17_998 else None) for n in range(18_000)],
     )
 
 
@@ -81,7 +82,9 @@ def test_repeat_rows_spreads_one_large_count(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, either_scale, how):
-    rows = half_on_one_key(spark, 3).union(small_table(spark, [(-1, None)], "id bigint, key bigint"))
+    rows = half_on_one_key(spark, 3).union(
+        small_table(spark, [(-1, None)], "id bigint, key bigint")
+    )
     entries = spark.range(0, 9000, 3).select(F.col("id").cast("int").alias("key"), F.hex("id"))
     expected = rows.join(entries, "key", how)
     found = LookupTable(entries, ["key"]).attach(rows, how)
@@ -90,7 +93,9 @@ def test_lookup_equals_a_plain_join(spark, either_scale, how):
 
 @pytest.mark.parametrize("hot_key", [7, None])
 def test_lookup_in_a_large_table_salts_a_hot_key(spark, no_broadcast, hot_key):
-    entries = spark.range(20_000).select(F.nullifzero("id").alias("key"), F.col("id").alias("value"))
+    entries = spark.range(20_000).select(
+        F.nullifzero("id").alias("key"), F.col("id").alias("value")
+    )
     found = LookupTable(entries, ["key"], null_safe=True).attach(half_on_one_key(spark, hot_key))
     assert found.where(F.isnull("value")).count() == 0
     assert largest_share(found) < 0.3
@@ -107,7 +112,7 @@ def test_lookup_broadcasts_by_the_uncompressed_size(spark):
 
 
 def test_heavy_hitters_are_found_among_far_more_values_than_a_sketch_holds(spark):
-    value = F.when(F.col("id") % 100 == 0, -1).when(F.col("id") % 250 == 1, -2).otherwise(F.col("id"))
+    value = F.expr("CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 ELSE id END")
     [(item, estimate, total)] = rows_of(heavy_hitters(spark.range(400_000), value, 0.01))
     assert (item, total) == (-1, 400_000)
     assert abs(estimate - 4000) <= 1000
@@ -127,7 +132,9 @@ def test_fingerprint_ignores_order_but_sees_copies_and_the_place_of_nulls(spark)
 
 def test_weighted_choices_hand_out_each_ticket_once(spark, either_scale):
     weights = [("a", "rare", 1), ("a", None, 4), ("a", "hot", 995), (None, "only", 7)]
-    choices = WeightedChoices(small_table(spark, weights, "g string, v string, weight bigint"), ["g"])
+    choices = WeightedChoices(
+        small_table(spark, weights, "g string, v string, weight bigint"), ["g"]
+    )
     rows = spark.range(1000).withColumn("g", F.explode(F.lit(["a", None, "unknown"])))
     drawn = choices.draw(rows, (F.col("id") + 0.5) / 1000).groupBy("g", "v").count()
     assert_same_rows(drawn, [*weights[:3], (None, "only", 1000), ("unknown", None, 1000)])

@@ -42,7 +42,9 @@ def test_a_failed_commit_leaves_the_earlier_version_and_can_be_repeated(spark, t
 
 def test_upsert_table_keeps_the_newest_row_and_stops_reading_old_versions(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), ["key"])
-    changes = {14: [("a", 1), (None, 1), ("c", 1)], 15: [(None, 2)], 16: [("a", 3)], 17: [("b", None)]}
+    changes = {
+        14: [("a", 1), (None, 1), ("c", 1)], 15: [(None, 2)], 16: [("a", 3)], 17: [("b", None)]
+    }
     for version, rows in changes.items():
         table.upsert(small_table(spark, rows, "key string, value int"), version)
     assert_same_rows(table.read(), [("a", 3), (None, 2), ("b", None), ("c", 1)])

@@ -7,7 +7,12 @@ import pytest
 
 from logloom.functions.domains import IntegerRange
 from logloom.operators.log_quality import audit_shard_clocks, independence, uniformity
-from logloom.operators.statistics import column_quantiles, column_stats, merge_stats, mergeable_stats
+from logloom.operators.statistics import (
+    column_quantiles,
+    column_stats,
+    merge_stats,
+    mergeable_stats,
+)
 from logloom.plans import statistics
 from logloom.sources.tables import small_table
 from tests import expected
@@ -16,7 +21,12 @@ from tests.support import assert_same_rows, rows_of, table_rows
 
 @pytest.fixture
 def sample(spark):
-    rows = [(1, "", None, 2**62 + 1), (1, "😀a", None, 2**62 + 1), (2, "", None, None), (2, None, None, None)]
+    rows = [
+        (1, "", None, 2**62 + 1),
+        (1, "😀a", None, 2**62 + 1),
+        (2, "", None, None),
+        (2, None, None, None),
+    ]
     return small_table(spark, rows, "part int, text string, nothing string, number bigint")
 
 
@@ -43,7 +53,9 @@ def test_a_value_of_several_partitions_is_merged_into_one(sample):
         merge_stats(stats, ["text", "nothing"]),
         [("text", 2, 4, 1, None, None, 2 / 3, 2, 2), ("nothing", 2, 4, 4, *[None] * 4, 0)],
     )
-    assert_same_rows(merge_stats(stats.where("part = 3"), ["text"]), [("text", 0, 0, 0, *[None] * 4, 0)])
+    assert_same_rows(
+        merge_stats(stats.where("part = 3"), ["text"]), [("text", 0, 0, 0, *[None] * 4, 0)]
+    )
 
 
 def test_quantiles_are_exact_values_and_absent_without_any(sample):
@@ -53,8 +65,12 @@ def test_quantiles_are_exact_values_and_absent_without_any(sample):
 
 def test_new_statistics_replace_only_those_of_their_columns(spark, tmp_path):
     for size, columns in ((1, ["a", "b"]), (2, ["b"])):
-        spark.range(size).selectExpr("id a", "id b").write.parquet(f"{tmp_path}/{size}/access_records.parquet")
-        stored = statistics.table_column_stats(spark, f"{tmp_path}/{size}", f"{tmp_path}/stats", columns)
+        spark.range(size).selectExpr("id a", "id b").write.parquet(
+            f"{tmp_path}/{size}/access_records.parquet"
+        )
+        stored = statistics.table_column_stats(
+            spark, f"{tmp_path}/{size}", f"{tmp_path}/stats", columns
+        )
     assert_same_rows(stored.select("column_name", "row_count"), [("a", 1), ("b", 2)])
 
 
@@ -112,5 +128,7 @@ def test_independence_ranges_from_unrelated_to_determined(spark):
 def test_clock_faults_are_counted_per_shard(spark):
     ticks = [(0, expected.key_at(0)), (0, expected.key_at(0)), (3, expected.key_at(0)), (4, None)]
     rows = [(1, *tick) for tick in ticks] + [(2, -(2**63), expected.key_at(0))]
-    audited = audit_shard_clocks(small_table(spark, rows, "shard_id int, seq bigint, log_key string"))
+    audited = audit_shard_clocks(
+        small_table(spark, rows, "shard_id int, seq bigint, log_key string")
+    )
     assert_same_rows(audited.drop("first_ts", "last_ts"), [(1, 4, 1, 2, 1, 2), (2, 1, 0, 0, 0, 1)])

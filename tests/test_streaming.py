@@ -43,7 +43,9 @@ def run_with_crash(spark, tmp_path):
 
 
 def test_word_counts(spark, folder, run_with_crash):
-    counts = run_with_crash(RunningWordCounts(spark, folder), "line string", [("A b",), ("",)], [("a\tc",)])
+    counts = run_with_crash(
+        RunningWordCounts(spark, folder), "line string", [("A b",), ("",)], [("a\tc",)]
+    )
     assert_same_rows(counts, [("a", 2), ("b", 1), ("c", 1)])
 
 
@@ -71,10 +73,16 @@ def test_traffic_counts_late_rows_in_their_own_minute(spark, folder, run_with_cr
 
 def test_daily_statistics_take_in_late_and_undated_rows(spark, folder, run_with_crash):
     job = RunningDailyStats(spark, folder, ["n"])
-    stats = run_with_crash(job, "ts timestamp, n int", [(START, 5), (NEXT_YEAR, None)], [(START, -1), (None, 2)])
+    stats = run_with_crash(
+        job, "ts timestamp, n int", [(START, 5), (NEXT_YEAR, None)], [(START, -1), (None, 2)]
+    )
     assert_same_rows(
         stats.drop("column_name"),
-        [(START.date(), 2, 0, -1, 5, 4), (NEXT_YEAR.date(), 1, 1, None, None, None), (None, 1, 0, 2, 2, 2)],
+        [
+            (START.date(), 2, 0, -1, 5, 4),
+            (NEXT_YEAR.date(), 1, 1, None, None, None),
+            (None, 1, 0, 2, 2, 2),
+        ],
     )
 
 
@@ -89,14 +97,17 @@ def test_equal_ticks_get_equal_values_in_any_batch(spark, folder, run_with_crash
 
 def test_lines_are_appended_to_the_log_of_their_day(spark, folder, run_with_crash):
     job = DailyLogFiles(spark, folder, r'"\"%U\""')
-    lines = run_with_crash(job, "ts timestamp, url string", [(START, "/a")], [(START, "/a"), (None, None)])
+    lines = run_with_crash(
+        job, "ts timestamp, url string", [(START, "/a")], [(START, "/a"), (None, None)]
+    )
     assert_same_rows(lines, [("2024-01-01", f'{key_at(0)}\t"/a"')] * 2 + [("other", '"-"')])
 
 
 def test_each_record_is_stored_once_however_late_its_copy(spark, folder, run_with_crash):
     database = scratch_database(spark)
     job = RecordIngest(spark, folder, f"{database}.records", f"{database}.quarantine")
-    first, second = [(1, START), (1, START), (2, NEXT_YEAR), (3, None)], [(1, START), (3, None), (4, START)]
+    first = [(1, START), (1, START), (2, NEXT_YEAR), (3, None)]
+    second = [(1, START), (3, None), (4, START)]
     stored = run_with_crash(job, "record_id bigint, ts timestamp", first, second)
     assert_same_rows(
         stored.drop("ts"),
@@ -107,7 +118,8 @@ def test_each_record_is_stored_once_however_late_its_copy(spark, folder, run_wit
 
 def test_an_older_entry_does_not_undo_a_newer_one(spark, folder, run_with_crash):
     def entry(entry_id: int, name: str) -> tuple:
-        return entry_id, f'<DataDictionary name="{name}"><code>{entry_id}</code><tag/></DataDictionary>'
+        children = f"<code>{entry_id}</code><tag/>"
+        return entry_id, f'<DataDictionary name="{name}">{children}</DataDictionary>'
 
     attributes = dict.fromkeys(["code", "tag", "vtype", "case_flag"], F.lit("old"))
     initial = small_table(spark, [(1, "a"), (2, "kept")], "dict_id bigint, dict_name string")

@@ -14,9 +14,16 @@ from tests.support import assert_same_rows, rows_of
 def test_exactly_half_an_hour_continues_a_session(spark):
     half_hour, moment = timedelta(minutes=30), timedelta(microseconds=1)
     later = START + 2 * half_hour + moment
-    rows = [(2, START, "/b", 1), (1, START, None, 2), (1, START, None, 2), (3, START + half_hour, "/c", 4)]
+    rows = [
+        (2, START, "/b", 1),
+        (1, START, None, 2),
+        (1, START, None, 2),
+        (3, START + half_hour, "/c", 4),
+    ]
     rows += [(4, later, "/d", None), (5, None, "/e", 8)]
-    records = small_table(spark, rows, "record_id bigint, ts timestamp, url string, bytes_sent bigint")
+    records = small_table(
+        spark, rows, "record_id bigint, ts timestamp, url string, bytes_sent bigint"
+    )
     assert_same_rows(
         traffic.client_sessions(records.selectExpr("*", "'' AS remote_ip")),
         [("", START, START + half_hour, 3, None, 7), ("", later, later, 1, "/d", 0)],
@@ -35,23 +42,32 @@ def test_page_sets_need_their_share_of_all_baskets(spark):
     rows = [(f"cookie-{n}", START, url) for n, basket in enumerate(baskets) for url in basket]
     records = small_table(spark, rows * 2, "cookie string, ts timestamp, url string")
     assert_same_rows(
-        traffic.frequent_url_sets(records, one_in=10), [(["a"], 1, 5), (["b"], 1, 4), (["a", "b"], 2, 4)]
+        traffic.frequent_url_sets(records, one_in=10),
+        [(["a"], 1, 5), (["b"], 1, 4), (["a", "b"], 2, 4)],
     )
 
 
 def test_components_cover_long_chains_and_stars(spark, either_scale):
     chain = random.Random(2).sample(range(60), 60)
-    edges = [*zip(chain, chain[1:]), *((100, leaf) for leaf in range(101, 400)), (500, 501), (600, 600)]
+    edges = [
+        *zip(chain, chain[1:]), *((100, leaf) for leaf in range(101, 400)), (500, 501), (600, 600)
+    ]
     members = defaultdict(set)
-    for member, component in rows_of(connected_components(small_table(spark, edges * 2, "a int, b int"))):
+    for member, component in rows_of(
+        connected_components(small_table(spark, edges * 2, "a int, b int"))
+    ):
         members[component].add(member)
     assert sorted(members.values(), key=min) == [set(range(60)), set(range(100, 400)), {500, 501}]
     assert all(component in own for component, own in members.items())
 
 
 def test_a_cookie_and_a_user_with_the_same_text_are_not_linked(spark):
-    links = [("b", "u"), ("c", "u"), ("c", "v"), ("a", "v"), ("u", "a"), ("x", ""), ("y", ""), ("", "u")]
+    links = [
+        ("b", "u"), ("c", "u"), ("c", "v"), ("a", "v"), ("u", "a"), ("x", ""), ("y", ""), ("", "u")
+    ]
     assert_same_rows(
         traffic.visitor_groups(small_table(spark, links, "cookie string, remote_user string")),
-        [(cookie, "a", 3, 2) for cookie in "abc"] + [("u", "u", 1, 1), ("x", "x", 1, 0), ("y", "y", 1, 0)],
+        [(cookie, "a", 3, 2) for cookie in "abc"] + [
+            ("u", "u", 1, 1), ("x", "x", 1, 0), ("y", "y", 1, 0)
+        ],
     )

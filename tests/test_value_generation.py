@@ -102,7 +102,13 @@ def test_another_seed_draws_other_values(spark):
 
 def test_integer_requests_cover_even_the_widest_range_evenly(spark):
     widest = 10**18 - 1
-    bounds = [("-10", "011", 7), (f"-{widest}", f"{widest}", 1), ("9", "10", 0), ("10", "9", 1), (None, "1", 1)]
+    bounds = [
+        ("-10", "011", 7),
+        (f"-{widest}", f"{widest}", 1),
+        ("9", "10", 0),
+        ("10", "9", 1),
+        (None, "1", 1),
+    ]
     domains = small_table(spark, [(n, "integer", *row) for n, row in enumerate(bounds)], RANGES)
     draws = draws_by_domain(value_domains.draw_integers(requests_for(spark, 5, 100_000), domains))
     assert_uniform(draws[0], [-10, -3, 4, 11])
@@ -121,12 +127,18 @@ def test_address_requests_step_across_octets(spark):
 def test_a_far_too_large_index_is_out_of_range_rather_than_an_overflow(spark):
     domains = small_table(spark, [(0, "integer", "0", "9" * 18, 1000)], RANGES)
     requests = requests_for(spark, 1, 1).withColumn("value_index", F.lit(2**63 - 1))
-    assert_same_rows(value_domains.look_up_ranges(requests, domains), [(0, "out_of_range", 10**15, None)])
+    assert_same_rows(
+        value_domains.look_up_ranges(requests, domains), [(0, "out_of_range", 10**15, None)]
+    )
 
 
 def test_only_bounded_patterns_are_valid(spark):
-    valid = ["", "a", "a b-é😀\n", r"\.\[\\", "[a-c]{0}", "[-a]", "[a-]", r"[\]\-^]", "[a^.*]{2,2}", r"\^"]
-    invalid = [None, "a+", "a|b", "(a)", ".", "^a", "[]", "[^a]", "[b-a]", "[a", "a]", r"\d", r"[\d]"]
+    valid = [
+        "", "a", "a b-é😀\n", r"\.\[\\", "[a-c]{0}", "[-a]", "[a-]", r"[\]\-^]", "[a^.*]{2,2}", r"\^"
+    ]
+    invalid = [
+        None, "a+", "a|b", "(a)", ".", "^a", "[]", "[^a]", "[b-a]", "[a", "a]", r"\d", r"[\d]"
+    ]
     invalid += ["a{2,1}", "a{,2}", "a{2,}", "{2}", "a{1}{2}", "a{", "\\"]
     verdicts = results(spark, lambda pattern: pattern_atoms(pattern).isNotNull(), valid + invalid)
     assert verdicts == dict.fromkeys(valid, True) | dict.fromkeys(invalid, False)
@@ -155,8 +167,14 @@ def test_pattern_requests_draw_the_length_first_and_then_each_character(spark):
     ],
 )
 def test_every_request_of_a_kind_gets_a_value_of_its_domain(spark, data_dir, query, kind):
-    domains = {row["domain_id"]: row for row in table_rows(data_dir, "value_domains") if row["kind"] == kind}
-    requests = [row for row in table_rows(data_dir, "domain_requests") if row["domain_id"] in domains]
+    domains = {
+        row["domain_id"]: row
+        for row in table_rows(data_dir, "value_domains")
+        if row["kind"] == kind
+    }
+    requests = [
+        row for row in table_rows(data_dir, "domain_requests") if row["domain_id"] in domains
+    ]
     answers = query(spark, data_dir)
     assert_same_rows(answers.select("request_id"), [(row["request_id"],) for row in requests])
     draws = {domain_id: drawn for domain_id, drawn in draws_by_domain(answers).items() if drawn}
@@ -188,8 +206,15 @@ def test_generated_requests_have_every_field_in_its_domain(spark, data_dir):
         cuts = min(size, 20)
         assert_uniform(((value - lower) * cuts // size for value in values), range(cuts))
 
-    ranges = dict.fromkeys(["response_bytes", "response_bytes_clf", "bytes_received", "bytes_sent"], (0, 65535))
-    ranges |= {"duration_ms": (10, 30000), "keepalives": (0, 10000), "port": (20, 5000), "pid": (1000, 65535)}
+    ranges = dict.fromkeys(
+        ["response_bytes", "response_bytes_clf", "bytes_received", "bytes_sent"], (0, 65535)
+    )
+    ranges |= {
+        "duration_ms": (10, 30000),
+        "keepalives": (0, 10000),
+        "port": (20, 5000),
+        "pid": (1000, 65535),
+    }
     ranges |= {"status": (200, 206), "first_status": (400, 417), "serve_time": (0, 600)}
     for name, bounds in ranges.items():
         assert_spread_over(fields.pop(name), *bounds)
@@ -200,7 +225,9 @@ def test_generated_requests_have_every_field_in_its_domain(spark, data_dir):
     assert_uniform(map(len, fields["cookie"]), range(1, 16))
     assert_uniform("".join(fields.pop("cookie")), ascii_uppercase)
     assert_uniform(fields.pop("protocol"), ["http", "https", "ftp"])
-    assert_uniform(fields.pop("request_method"), "OPTIONS GET HEAD POST PUT DELETE TRACE CONNECT".split())
+    assert_uniform(
+        fields.pop("request_method"), "OPTIONS GET HEAD POST PUT DELETE TRACE CONNECT".split()
+    )
     assert_uniform(fields.pop("connection_status"), "X+-")
     assert_uniform(fields.pop("env_value"), ["UTF-8"])
     host = r"www\.[a-z]{3,8}\.(com|edu\.cn|org|xyz|net)"
@@ -220,7 +247,9 @@ def test_generated_requests_have_every_field_in_its_domain(spark, data_dir):
 
 def test_people_are_drawn_from_their_dictionaries(spark, data_dir):
     people = generation.generate_person_rows(spark, data_dir).toArrow().to_pydict()
-    assert sorted(people["c_custkey"]) == sorted(row["c_custkey"] for row in table_rows(data_dir, "customer"))
+    assert sorted(people["c_custkey"]) == sorted(
+        row["c_custkey"] for row in table_rows(data_dir, "customer")
+    )
     words = expected.stored_words(data_dir, 200)
     for column, name in generation.PERSON_DICTIONARIES.items():
         assert_frequencies(people[column], words[name])
@@ -236,7 +265,9 @@ def test_every_customer_gets_a_name_of_their_own(spark, data_dir):
 
 @pytest.mark.parametrize(("lasts", "firsts"), [("aabcA", "xyz"), ("a", "xy"), ("", "x"), ("a", "")])
 def test_unique_pairs_run_out_only_when_all_are_used(spark, no_broadcast, lasts, firsts):
-    stored = [("last", ""), *(("last", word) for word in lasts), *(("first", word) for word in firsts)]
+    stored = [
+        ("last", ""), *(("last", word) for word in lasts), *(("first", word) for word in firsts)
+    ]
     named = draw_unique_pairs(
         spark.range(15), "id", small_table(spark, stored, WORDS), {"a": "last", "b": "first"}
     )
@@ -246,7 +277,10 @@ def test_unique_pairs_run_out_only_when_all_are_used(spark, no_broadcast, lasts,
 
 def test_resampling_draws_whole_records_with_replacement(spark, data_dir, either_scale):
     drawn = generation.log_resample(spark, data_dir)
-    records = {tuple(row[name] for name in drawn.columns[2:]) for row in table_rows(data_dir, "access_records")}
+    records = {
+        tuple(row[name] for name in drawn.columns[2:])
+        for row in table_rows(data_dir, "access_records")
+    }
     rows = sorted(rows_of(drawn))
     assert [(row[0], (row[1] - expected.START).total_seconds()) for row in rows] == [
         (draw_no, draw_no // 4) for draw_no in range(2 * len(records))

@@ -15,7 +15,13 @@ from tests.support import assert_same_rows, visible_files
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 ODD_TEXT = "a/b c+%41='${x}\\é"
-STORED = [(1, MONDAY, "http"), (2, MONDAY, "HTTP"), (3, MONDAY, None), (4, None, "http"), (5, TUESDAY, ODD_TEXT)]
+STORED = [
+    (1, MONDAY, "http"),
+    (2, MONDAY, "HTTP"),
+    (3, MONDAY, None),
+    (4, None, "http"),
+    (5, TUESDAY, ODD_TEXT),
+]
 
 
 def rows(spark, records):
@@ -30,7 +36,9 @@ def damage(partition: Path) -> None:
 
 @pytest.fixture
 def table(spark) -> CatalogTable:
-    return CatalogTable.create(rows(spark, STORED), f"{scratch_database(spark)}.t", ["day", "protocol"])
+    return CatalogTable.create(
+        rows(spark, STORED), f"{scratch_database(spark)}.t", ["day", "protocol"]
+    )
 
 
 @pytest.fixture
@@ -51,7 +59,9 @@ def test_creating_an_existing_table_needs_replace(spark, table):
     buckets = Buckets(4, by=["protocol"], sorted_by=["id"])
     anew = CatalogTable.create(rows(spark, STORED[:1]), table.name, ["day"], buckets, replace=True)
     assert_same_rows(anew.read().select("id"), [(1,)])
-    for clause in ("id INT", "PARTITIONED BY (day)", "CLUSTERED BY (protocol)", "SORTED BY (id)", "4 BUCKETS"):
+    for clause in (
+        "id INT", "PARTITIONED BY (day)", "CLUSTERED BY (protocol)", "SORTED BY (id)", "4 BUCKETS"
+    ):
         assert clause in anew.definition()
 
 
@@ -72,7 +82,8 @@ def test_scans_read_no_other_partition(table, folder):
 
 
 def test_adding_partitions_fails_on_or_skips_existing_ones(spark, table, folder, either_scale):
-    delivery, before = rows(spark, [(6, MONDAY, ""), (7, None, None), (8, None, None)]), visible_files(folder)
+    delivery = rows(spark, [(6, MONDAY, ""), (7, None, None), (8, None, None)])
+    before = visible_files(folder)
     with pytest.raises(ValueError, match="already has the partition"):
         table.add_partitions(delivery)
     assert visible_files(folder) == before
@@ -105,7 +116,8 @@ def test_dropping_partitions_removes_their_files_and_entries(table, folder):
     before = visible_files(folder)
     assert table.drop_partitions(F.col("day") < MONDAY) == 0
     assert visible_files(folder) == before
-    assert table.drop_partitions(F.isnull("day") | F.isnull("protocol") | (F.col("day") > MONDAY)) == 3
+    unwanted = F.isnull("day") | F.isnull("protocol") | (F.col("day") > MONDAY)
+    assert table.drop_partitions(unwanted) == 3
     assert_same_rows(table.partitions(), [record[1:] for record in STORED[:2]])
     assert_same_rows(table.read(), STORED[:2])
     assert len(visible_files(folder)) == 2
@@ -114,7 +126,8 @@ def test_dropping_partitions_removes_their_files_and_entries(table, folder):
 
 def test_merging_stores_each_record_once_and_rewrites_nothing(spark, table, folder):
     late = [(6, None, "http"), (7, TUESDAY, "ftp")]
-    delivery, before = rows(spark, [(3, MONDAY, ""), *STORED[3:], *late, *late]), visible_files(folder)
+    delivery = rows(spark, [(3, MONDAY, ""), *STORED[3:], *late, *late])
+    before = visible_files(folder)
     table.merge_new(delivery.where("id = 6"), "id")
     table.merge_new(delivery, "id")
     merged = visible_files(folder)
@@ -126,7 +139,11 @@ def test_merging_stores_each_record_once_and_rewrites_nothing(spark, table, fold
 
 @pytest.mark.parametrize(
     "deliver",
-    [CatalogTable.add_partitions, CatalogTable.replace_partitions, partial(CatalogTable.merge_new, key="id")],
+    [
+        CatalogTable.add_partitions,
+        CatalogTable.replace_partitions,
+        partial(CatalogTable.merge_new, key="id"),
+    ],
 )
 def test_a_delivery_that_stopped_halfway_can_be_repeated(spark, table, folder, deliver):
     delivery = [(6, TUESDAY, None), (7, TUESDAY, None)]

@@ -60,7 +60,9 @@ def test_counting_shuffles_once_and_reads_one_column(spark, data_dir):
 
 
 def test_top_words_are_limited_before_a_language_is_gathered(spark, data_dir):
-    assert re.search("WindowGroupLimit.*Partial", physical_plan(corpus.top_words_per_language(spark, data_dir)))
+    assert re.search(
+        "WindowGroupLimit.*Partial", physical_plan(corpus.top_words_per_language(spark, data_dir))
+    )
 
 
 def test_stored_counts_take_in_only_new_files_and_survive_a_stop(spark, texts, tmp_path):
@@ -97,7 +99,9 @@ def test_a_file_without_words_has_a_vocabulary_of_zero(spark):
 
 
 def test_dominant_words_are_all_found_with_close_counts(spark, data_dir):
-    counts, found = words_by_file(data_dir)[None], rows_of(corpus.approx_frequent_words(spark, data_dir))
+    counts, found = words_by_file(data_dir)[None], rows_of(
+        corpus.approx_frequent_words(spark, data_dir)
+    )
     total = counts.total()
     assert {word for word, n in counts.items() if n >= total / 1000} <= {row[0] for row in found}
     for word, estimate, total_words in found:

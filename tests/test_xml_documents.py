@@ -65,7 +65,9 @@ ODD_SETTINGS = [
     "<configuration/><configuration/>",
     "<configuration>only text</configuration>",
     configuration(),
-    configuration(setting("totalLines", "5"), setting("totalLines", "6"), setting("totalLines", "")),
+    configuration(
+        setting("totalLines", "5"), setting("totalLines", "6"), setting("totalLines", "")
+    ),
     configuration(setting("totalLines", "5"), setting("totalLines", " ")),
     configuration(setting("totalLines", "\t0\n"), setting("isCompress", " tRuE ")),
     configuration(setting("totalLines", "1" * 19)),
@@ -74,7 +76,9 @@ ODD_SETTINGS = [
     configuration(f"<!-- {setting('totalLines', '1')} -->", setting("fileName", " r&amp;d ")),
     configuration("<property/><property>text</property>", setting("logFormat", '"%&gt;s"')),
     configuration("<property><value>9</value><name>totalLines</name></property>"),
-    configuration("<property><name>totalLines</name></property><property><value>1</value></property>"),
+    configuration(
+        "<property><name>totalLines</name></property><property><value>1</value></property>"
+    ),
     configuration(setting("totalLines", "5"))[:-3],
 ]
 
@@ -91,7 +95,9 @@ def damaged(text: str, count: int) -> list[str]:
 
 def test_entries_are_read_like_a_strict_parser_does(spark):
     texts = ODD_ENTRIES + damaged(ENTRY, 400)
-    parsed = parse_entries(small_table(spark, enumerate(texts), "entry_id bigint, entry_xml string"))
+    parsed = parse_entries(
+        small_table(spark, enumerate(texts), "entry_id bigint, entry_xml string")
+    )
     for row in parsed.collect():
         entry = expected.manifest_entry(row.entry_xml)
         assert row.valid == (entry is not None), row.entry_xml
@@ -142,7 +148,9 @@ def test_a_manifest_file_lists_its_entries_in_order(spark, tmp_path):
     entries = f"{ENTRY}<!-- {ENTRY} -->\n{incomplete}{later}"
     (tmp_path / "manifest.xml").write_text(f"<DataDictionaries>{entries}</DataDictionaries>")
     found = read_manifest(spark, str(tmp_path / "manifest.xml")).orderBy("entry_id").collect()
-    assert [(row.valid, row.code) for row in found] == [(True, " x "), (False, None), (True, "00123")]
+    assert [(row.valid, row.code) for row in found] == [
+        (True, " x "), (False, None), (True, "00123")
+    ]
     assert 'name="c"' in found[1].entry_xml
 
 
