@@ -91,7 +91,7 @@ def kv_partition_sorted_write(
 
 def shard_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost records, retries and clock faults in each shard."""
-    return audit_shard_clocks(_records(spark, data_dir))
+    return audit_shard_clocks(_records(spark, data_dir, spread=True))
 
 
 def event_clock_restamp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,5 +103,5 @@ def event_clock_restamp(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_load_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the records into a typed table and a quarantine, and read every outcome back."""
     log = LoadedLog(spark, output or scratch_path(spark, "loaded"))
-    log.load(_records(spark, data_dir))
+    log.load(_records(spark, data_dir, spread=True))
     return log.records().drop("log_key", "log_value", "destination", "day", "load_id")

@@ -56,7 +56,7 @@ def partition_stats_merge(
     days: tuple[date, date] = (date(2024, 1, 3), date(2024, 1, 12)),
 ) -> DataFrame:
     """Store statistics per day, then combine those of some days without reading the data again."""
-    daily = mergeable_stats(read_requests(spark, data_dir), PROFILED_COLUMNS, ["day"])
+    daily = mergeable_stats(read_requests(spark, data_dir, spread=True), PROFILED_COLUMNS, ["day"])
     chosen = _store(daily, ["day"], output).where(F.col("day").between(*days))
     return merge_stats(chosen, PROFILED_COLUMNS)
 

@@ -13,6 +13,8 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting a call site for each column operation would take seconds for a wide log line.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streaming state that outgrows the executors' memory, such as a vocabulary, goes to disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

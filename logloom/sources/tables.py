@@ -7,6 +7,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logloom.sources.filesystem import Folder
@@ -30,7 +31,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
     size = folder.size(f"{name}.parquet")
     readers = min(sum(map(folder.row_groups, files)), len(files) + size // _LEAST_BYTES_PER_SPLIT)
     tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-    return table.repartition(tasks) if 0 < readers * 2 <= tasks else table
+    if not 0 < readers * 2 <= tasks:
+        return table
+    # A scan numbers its rows the same on every attempt, so this needs no sort to survive a retry.
+    return table.repartition(tasks, F.monotonically_increasing_id())
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

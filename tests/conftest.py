@@ -22,7 +22,6 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.warehouse.dir": str(root / "warehouse"),
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.log.level": "ERROR",
         },
     )
