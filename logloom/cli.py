@@ -21,6 +21,7 @@ from logloom.jobs.word_count import count_folder
 from logloom.operators.shards import Remainder
 from logloom.session import build_session
 from logloom.sources.dictionary_store import DictionaryStore
+from logloom.sources.filesystem import Folder
 from logloom.sources.manifests import read_manifest
 from logloom.sources.settings import read_settings
 from logloom.sources.warehouse import CatalogTable
@@ -51,6 +52,9 @@ def _generate(spark: SparkSession, args: Namespace) -> None:
 def _regenerate(spark: SparkSession, args: Namespace) -> None:
     """Generate exactly `totalLines` lines in `maps_num` shards, replacing the earlier output."""
     run = _log_run(spark, args, Remainder.LAST)
+    inputs = filter(None, (args.settings, args.store, args.word_lists))
+    if any(map(Folder(spark, run.settings.output_path).holds, inputs)):
+        raise ValueError(f"The output folder {run.settings.output_path} holds an input")
     run.write(spark, _stored_words(spark, args), single_file=args.single_file, replace=True)
 
 

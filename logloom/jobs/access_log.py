@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.functions.clock import DEFAULT_START
+from logloom.functions.clock import DEFAULT_START, key_time
 from logloom.functions.draws import DEFAULT_SEED
 from logloom.operators.log_generation import LogGenerator
 from logloom.operators.ordering import number_in_order
@@ -20,7 +20,12 @@ from logloom.operators.sketches import fingerprint
 from logloom.scratch import checkpoint
 from logloom.sources.filesystem import SUCCESS_MARKER, Folder
 from logloom.sources.settings import DEFAULT_FILE_NAME, RunSettings
-from logloom.sources.text_files import key_value_line, write_lines, write_ordered_lines
+from logloom.sources.text_files import (
+    key_value_line,
+    read_routed_lines,
+    write_lines,
+    write_ordered_lines,
+)
 
 _RUN_RECORD = "_run.json"
 
@@ -45,7 +50,7 @@ class LogRun:
 
     @property
     def shards(self) -> int:
-        exact = self.remainder is Remainder.LAST
+        exact = self.remainder == Remainder.LAST
         return self.settings.maps_num if exact else self.settings.parallelism
 
     def _generator(self, spark: SparkSession, words: DataFrame | None) -> LogGenerator:
@@ -120,15 +125,28 @@ class LogRun:
             folder.write_text(SUCCESS_MARKER)
         return len(due)
 
+    def read_parts(self, spark: SparkSession) -> DataFrame:
+        """``shard, seq, log_key, log_value`` for each line that ``write_resumably`` has written."""
+        lines = read_routed_lines(spark, self.settings.output_path, "part", "shard")
+        seq = F.unix_seconds(key_time(F.col("log_key"))) - F.unix_seconds(F.lit(self.start))
+        return _with_key_and_value(lines).select(
+            F.col("shard").cast("int"), seq.alias("seq"), "log_key", "log_value"
+        )
+
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """``line_no, log_key, log_value`` for each line of a log that ``LogRun.write`` has written."""
     split = ["file_name", "file_block_start"]
-    lines = spark.read.text(path).select("value", *(f"_metadata.{name}" for name in split))
-    key = F.substring_index("value", "\t", 1)
-    return number_in_order(checkpoint(lines), "line_no", split).select(
-        "line_no", key.alias("log_key"), F.substr("value", F.length(key) + 2).alias("log_value")
+    lines = spark.read.text(path).select(
+        F.col("value").alias("line"), *(f"_metadata.{name}" for name in split)
     )
+    numbered = number_in_order(checkpoint(lines), "line_no", split)
+    return _with_key_and_value(numbered).select("line_no", "log_key", "log_value")
+
+
+def _with_key_and_value(lines: DataFrame) -> DataFrame:
+    key = F.substring_index("line", "\t", 1)
+    return lines.withColumns({"log_key": key, "log_value": F.substr("line", F.length(key) + 2)})
 
 
 def _claim(folder: Folder, description: Mapping[str, object]) -> None:

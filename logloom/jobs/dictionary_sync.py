@@ -8,12 +8,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.operators.dictionaries import word_copies
 from logloom.operators.dictionary_updates import (
     compare_content,
     compare_counts,
     latest_entries,
     upsert_catalog,
 )
+from logloom.operators.joins import LookupTable
 from logloom.scratch import checkpoint
 from logloom.sources.dictionary_store import CATALOG_COLUMNS, DictionaryStore
 from logloom.sources.manifests import invalid_entries
@@ -81,6 +83,12 @@ def sync_from_folder(
     return sync_dictionaries(store, entries, words, delivered, by_content=by_content)
 
 
+def synced_words(store: DictionaryStore, report: SyncReport) -> DataFrame:
+    """The store's distinct words and their ``copies``, and whether the sync ``reloaded`` them."""
+    outcomes = LookupTable(report.changes.select("dict_name", "reloaded"), ["dict_name"])
+    return outcomes.attach(word_copies(store.read().words)).fillna(False)
+
+
 def put_dictionaries(store: DictionaryStore, names: DataFrame, words: DataFrame) -> None:
     """Make ``words`` the content of the named dictionaries, adding those that the store lacks.
 

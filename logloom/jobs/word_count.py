@@ -55,18 +55,27 @@ class WordCountStore:
         self._spark = spark
         self._versions = Versions(spark, path)
 
-    def _current(self, name: str, schema: str) -> DataFrame:
-        if self._versions.committed():
-            return self._versions.latest(name)
+    def _stored(self, name: str, schema: str, merges: int | None = None) -> DataFrame:
+        if versions := self._versions.committed()[:merges]:
+            return self._versions.read(name, versions[-1:])
         return small_table(self._spark, [], schema)
 
-    def counts(self) -> DataFrame:
-        """The ``word, cnt`` of all files added so far."""
-        return self._current("counts", "word string, cnt bigint")
+    def merge_count(self) -> int:
+        """How many deliveries have changed the counts."""
+        return len(self._versions.committed())
+
+    def counts(self, merges: int | None = None) -> DataFrame:
+        """The ``word, cnt`` of all files added so far, or by the first so many ``merges``."""
+        return self._stored("counts", "word string, cnt bigint", merges)
+
+    def growth(self, merges: int) -> DataFrame:
+        """Each word's ``cnt_before``, as of the first so many ``merges``, and its ``cnt`` now."""
+        before = self.counts(merges).withColumnRenamed("cnt", "cnt_before")
+        return before.join(self.counts(), "word", "right").fillna(0)
 
     def add_new_files(self, folder: str) -> int:
         """Count the files whose names are new, reading no others, and say how many there were."""
-        covered = self._current("files", "file_name string")
+        covered = self._stored("files", "file_name string")
         listing = self._spark.read.format("binaryFile").load(folder)
         delivered = listing.select("path", "_metadata.file_name")
         new_files = checkpoint(delivered.join(covered, "file_name", "left_anti"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.draws import DEFAULT_SEED, row_seed, uniform_index
@@ -15,11 +15,20 @@ from logloom.operators.ordering import number_rows
 from logloom.scratch import checkpoint
 from logloom.sources.dictionary_store import Dictionaries
 
+_MOST_RANKS_KEPT_PER_TASK = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def _key(column: str) -> Column:
     return collation_key(F.col(column), F.col("case_sensitive"))
 
 
+def _on_strides(numbered: DataFrame) -> DataFrame:
+    ordinal, stride = F.col("ordinal"), F.col("stride")
+    return numbered.where(ordinal % stride == 0).select(
+        "domain_id", quotient(ordinal, stride).alias("value_index"), "word"
+    )
+
+
 class DictionarySlices:
     """The slices of all domains of the kind ``dictionary``.
 
@@ -68,19 +77,22 @@ class DictionarySlices:
     def entries(self) -> DataFrame:
         """``domain_id, value_index, word`` for every word of every slice."""
         numbered = number_rows(self._matches, ["sort_key", "word"], "ordinal", by=["domain_id"])
-        ordinal, stride = F.col("ordinal"), F.col("stride")
-        return numbered.where(ordinal % stride == 0).select(
-            "domain_id", quotient(ordinal, stride).alias("value_index"), "word"
-        )
+        return _on_strides(numbered)
+
+    def _first_entries(self, length: int) -> DataFrame:
+        """The start of each slice. Up to a limit, Spark finds it without sorting all the words."""
+        reach = (length - 1) * (self._domains.agg(F.max("stride")).first()[0] or 1) + 1
+        if reach > int(self._domains.sparkSession.conf.get(_MOST_RANKS_KEPT_PER_TASK)):
+            return self.entries.where(F.col("value_index") < length)
+        rank = F.row_number().over(Window.partitionBy("domain_id").orderBy("sort_key", "word"))
+        leading = self._matches.withColumn("rank", rank).where(F.col("rank") <= reach)
+        entries = _on_strides(leading.withColumn("ordinal", F.col("rank") - 1))
+        return entries.where(F.col("value_index") < length)
 
     def preview(self, length: int) -> DataFrame:
         """``sizes`` with the ``first_values`` of each valid domain."""
         in_order = F.sort_array(F.collect_list(F.struct("value_index", "word")))["word"]
-        heads = (
-            self.entries.where(F.col("value_index") < length)
-            .groupBy("domain_id")
-            .agg(in_order.alias("first_values"))
-        )
+        heads = self._first_entries(length).groupBy("domain_id").agg(in_order.alias("first_values"))
         shown = F.when(F.col("valid"), F.coalesce("first_values", F.array()))
         return self.sizes().join(heads, "domain_id", "left").withColumn("first_values", shown)
 

@@ -57,10 +57,11 @@ class LogGenerator:
 
         Every slot has a draw of its own, so a directive that appears twice gets two values.
         """
-        line = print_line(
-            self._layout,
-            lambda slot_no, field: F.col("ts" if field == "ts" else f"_slot_{slot_no}"),
-        )
+
+        def value_at(slot_no: int, field: str) -> Column:
+            return F.col("ts" if field == "ts" else f"_slot_{slot_no}")
+
+        line = print_line(self._layout, value_at)
         return draw_columns(ticks, keys, self._slot_domains, self.pool, self._seed).select(
             *ticks.columns, log_key(F.col("ts")).alias("log_key"), line.alias("log_value")
         )

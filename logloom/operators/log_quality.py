@@ -88,6 +88,7 @@ def independence(records: DataFrame, fields: Sequence[str]) -> DataFrame:
         checkpoint(cells.groupBy("pair_no", side).agg(F.sum("observed").alias(f"{side}_count")))
         for side in "ab"
     )
+    # One row per pair of fields, however large the log.
     totals = (
         a_counts.groupBy("pair_no")
         .agg(F.sum("a_count").alias("n"), F.count("*").alias("levels_a"))

@@ -16,53 +16,69 @@ from logloom.scratch import checkpoint
 _LANES = 4096
 
 
+def _cell_of(ticket: Column) -> Column:
+    return quotient(ticket, F.col("_cell_tickets"))
+
+
+def _lanes(laned: DataFrame) -> DataFrame:
+    """Where each lane's tickets end, with the tickets of its group and of one of its cells."""
+    group = Window.partitionBy("_group")
+    tickets = F.sum("_lane_tickets").over(group)
+    return (
+        laned.groupBy("_group", "_lane")
+        .agg(F.sum("weight").alias("_lane_tickets"), F.count("*").alias("_lane_rows"))
+        .select(
+            "_group",
+            "_lane",
+            F.sum("_lane_tickets").over(group.orderBy("_lane")).alias("_lane_end"),
+            tickets.alias("_tickets"),
+            ceiling_quotient(tickets, F.sum("_lane_rows").over(group)).alias("_cell_tickets"),
+        )
+    )
+
+
+def _guide(laned: DataFrame, lanes: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Each choice with its ``_first`` and ``_last`` ticket, once for every cell that they touch."""
+    lane = Window.partitionBy("_group", "_lane").orderBy(*values)
+    runs = (
+        laned.join(lanes, ["_group", "_lane"])
+        .withColumn("_first", F.col("_lane_end") - F.sum("weight").over(lane))
+        .withColumn("_last", F.col("_first") + F.col("weight") - 1)
+    )
+    first_cell, last_cell = _cell_of(F.col("_first")), _cell_of(F.col("_last"))
+    cell = (first_cell + F.col("_offset")).alias("_cell")
+    touched = repeat_rows(runs, last_cell - first_cell + 1, "_offset")
+    return touched.select("_group", cell, "_first", "_last", *values)
+
+
 class WeightedChoices:
     """Distinct rows with a positive integer ``weight``, to be drawn within the group ``given``.
 
-    Each row owns a run of tickets as long as its weight. A guide table cuts a group's tickets
-    into as many equal cells as it has rows, so a ticket meets about two candidates in its cell,
-    and all cells are equally busy however uneven the weights are.
+    Each row owns a run of tickets as long as its weight; the runs are laid out in many lanes at
+    once. A guide table cuts a group's tickets into as many equal cells as it has rows, so a
+    ticket meets about two candidates in its cell, and all cells are equally busy however uneven
+    the weights are.
     """
 
     def __init__(self, choices: DataFrame, given: Sequence[str] = ()):
+        self._given = list(given)
         self._values = choices.drop("weight", *given).columns
-        self._group = F.struct(F.lit(0).alias("_all"), *given)
+        self._group = F.struct(*given) if given else F.lit(0)
         lane_no = F.pmod(F.xxhash64(*self._values), _LANES)
-        laned = choices.withColumns({"_group": self._group, "_lane": lane_no}).drop(*given)
-
-        group = Window.partitionBy("_group")
-        tickets = F.sum("_lane_tickets").over(group)
-        lanes = checkpoint(
-            laned.groupBy("_group", "_lane")
-            .agg(F.sum("weight").alias("_lane_tickets"), F.count("*").alias("_lane_rows"))
-            .select(
-                "_group",
-                "_lane",
-                F.sum("_lane_tickets").over(group.orderBy("_lane")).alias("_lane_end"),
-                tickets.alias("_tickets"),
-                ceiling_quotient(tickets, F.sum("_lane_rows").over(group)).alias("_cell_tickets"),
-            )
-        )
-        lane = Window.partitionBy("_group", "_lane").orderBy(*self._values)
-        runs = laned.join(lanes, ["_group", "_lane"]).withColumn(
-            "_first", F.col("_lane_end") - F.sum("weight").over(lane)
-        )
-        runs = runs.withColumn("_last", F.col("_first") + F.col("weight") - 1)
-        first_cell, last_cell = (self._cell(F.col(end)) for end in ("_first", "_last"))
-        guide = repeat_rows(runs, last_cell - first_cell + 1, "_offset").select(
-            "_group",
-            (first_cell + F.col("_offset")).alias("_cell"),
-            "_first",
-            "_last",
-            *self._values,
-        )
-        self._guide = LookupTable(checkpoint(guide), ["_group", "_cell"])
-        sizes = lanes.where(F.col("_lane_end") == F.col("_tickets"))
-        self._sizes = LookupTable(sizes.select("_group", "_tickets", "_cell_tickets"), ["_group"])
+        laned = checkpoint(choices.withColumns({"_group": self._group, "_lane": lane_no}))
+        lanes = checkpoint(_lanes(laned))
+        guide = checkpoint(_guide(laned, lanes, self._values))
+        self._guide = LookupTable(guide, ["_group", "_cell"])
+        last_lanes = lanes.where(F.col("_lane_end") == F.col("_tickets"))
+        self._sizes = last_lanes.select("_group", "_tickets", "_cell_tickets")
 
-    @staticmethod
-    def _cell(ticket: Column) -> Column:
-        return quotient(ticket, F.col("_cell_tickets"))
+    def _with_sizes(self, rows: DataFrame) -> DataFrame:
+        grouped = rows.withColumn("_group", self._group)
+        if self._given:
+            return LookupTable(self._sizes, ["_group"]).attach(grouped)
+        _, tickets, cell_tickets = self._sizes.first() or (0, None, None)
+        sizes = {"_tickets": tickets, "_cell_tickets": cell_tickets}
+        return grouped.withColumns({name: F.lit(n).cast("bigint") for name, n in sizes.items()})
 
     def draw(self, rows: DataFrame, fraction: Column) -> DataFrame:
         """Add the columns of the choice that ``fraction``, in ``[0, 1)``, of the way falls on.
@@ -70,10 +86,7 @@ class WeightedChoices:
         They are null for rows whose group has no choices.
         """
         ticket = F.least(F.floor(fraction * F.col("_tickets")), F.col("_tickets") - 1)
-        sized = self._sizes.attach(rows.withColumn("_group", self._group))
-        candidates = self._guide.attach(
-            sized.withColumns({"_ticket": ticket, "_cell": self._cell(ticket)})
-        )
+        holders = self._with_sizes(rows).withColumns({"_ticket": ticket, "_cell": _cell_of(ticket)})
         owns_ticket = F.col("_ticket").between(F.col("_first"), F.col("_last"))
-        chosen = candidates.where(F.isnull("_ticket") | owns_ticket)
+        chosen = self._guide.attach(holders).where(F.isnull("_ticket") | owns_ticket)
         return chosen.select(*rows.columns, *self._values)

@@ -89,3 +89,8 @@ def profile_files(lines: DataFrame) -> DataFrame:
         F.sum(length).alias("char_count"),
         F.max(length).alias("longest_line"),
     )
+
+
+def line_copies(lines: DataFrame, *by: str) -> DataFrame:
+    """How many ``copies`` there are of each ``line``, within each group if ``by`` names any."""
+    return lines.groupBy(*by, "line").agg(F.count("*").alias("copies"))

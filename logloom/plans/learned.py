@@ -14,7 +14,7 @@ from logloom.models.field_model import FieldModel
 from logloom.models.spelling import invent_words
 from logloom.models.visit_model import VisitModel
 from logloom.operators.traffic import distinct_records
-from logloom.scratch import scratch_path
+from logloom.scratch import checkpoint, scratch_path
 from logloom.sources.dictionary_store import DictionaryStore, read_dictionaries
 from logloom.sources.tables import read_table, small_table
 
@@ -55,7 +55,7 @@ def learned_dictionary_words(
     put_dictionaries(
         DictionaryStore(spark, output or scratch_path(spark, "dictionaries")),
         small_table(spark, [(new_name,)], "dict_name string"),
-        invented.withColumn("dict_name", F.lit(new_name)),
+        checkpoint(invented.withColumn("dict_name", F.lit(new_name))),
     )
     return invented
 

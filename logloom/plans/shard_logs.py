@@ -11,6 +11,7 @@ from logloom.jobs.sorted_output import write_merged, write_partitioned
 from logloom.operators.log_quality import audit_shard_clocks
 from logloom.operators.ordering import number_in_order, number_rows
 from logloom.operators.shards import restamp
+from logloom.operators.word_counts import line_copies
 from logloom.scratch import scratch_path
 from logloom.sources.tables import read_table
 from logloom.sources.text_files import (
@@ -26,10 +27,6 @@ def _records(spark: SparkSession, data_dir: str, *, spread: bool = False) -> Dat
     return read_table(spark, data_dir, "shard_records", spread=spread)
 
 
-def _line_copies(lines: DataFrame, *by: str) -> DataFrame:
-    return lines.groupBy(*by, "line").agg(F.count("*").alias("copies"))
-
-
 def kv_text_write(
     spark: SparkSession, data_dir: str, output: str | None = None, separator: str = "\t"
 ) -> DataFrame:
@@ -37,7 +34,7 @@ def kv_text_write(
     output = output or scratch_path(spark, "text")
     line = key_value_line("log_key", "log_value", separator)
     write_lines(_records(spark, data_dir), line, output, replace=True)
-    return _line_copies(read_lines(spark, output))
+    return line_copies(read_lines(spark, output))
 
 
 def kv_routed_write(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -46,7 +43,7 @@ def kv_routed_write(spark: SparkSession, data_dir: str, output: str | None = Non
     by_day = {"route": F.coalesce(key_date_text(F.col("log_key")), F.lit("other"))}
     line = key_value_line("log_key", "log_value")
     write_lines(_records(spark, data_dir), line, output, routes=by_day)
-    return _line_copies(read_routed_lines(spark, output, "route"), "route")
+    return line_copies(read_routed_lines(spark, output, "route"), "route")
 
 
 def kv_compressed_write(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -58,7 +55,7 @@ def kv_compressed_write(spark: SparkSession, data_dir: str, output: str | None =
         write_lines(records, line, folder, compression=compression)
     extension = F.concat(F.lit("."), F.substring_index("file_name", ".", -1))
     lines = read_lines(spark, list(folders)).withColumn("extension", extension)
-    return _line_copies(lines, "extension")
+    return line_copies(lines, "extension")
 
 
 def shard_merge_by_key(

@@ -6,11 +6,12 @@ import logging
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.clock import utc_day
 from logloom.functions.text import register_lower_case
+from logloom.operators.traffic import request_totals
 from logloom.scratch import scratch_database
 from logloom.sources.tables import read_table
 from logloom.sources.warehouse import ANY, Buckets, CatalogTable
@@ -32,13 +33,6 @@ def read_requests(spark: SparkSession, data_dir: str, *, spread: bool = False) -
     )
 
 
-def request_totals(requests: DataFrame, *by: str, extra: tuple[Column, ...] = ()) -> DataFrame:
-    """``row_count``, any ``extra`` aggregates and ``bytes_sent`` per group."""
-    return requests.groupBy(*by).agg(
-        F.count("*").alias("row_count"), *extra, F.sum("bytes_sent").alias("bytes_sent")
-    )
-
-
 def _store_requests(
     spark: SparkSession, data_dir: str, name: str | None, buckets: Buckets | None = None
 ) -> CatalogTable:

@@ -1,7 +1,7 @@
 """Dictionary manifests: XML with one ``DataDictionary`` element for each dictionary.
 
-Both readers give ``entry_id, entry_xml, valid`` and the entry's fields, which are null unless it
-is valid. A valid entry has a ``name`` attribute and ``code`` and ``tag`` children.
+Both readers give ``entry_id`` and ``valid``, with the fields of a valid entry or the ``entry_xml``
+of an invalid one. A valid entry has a ``name`` attribute and ``code`` and ``tag`` children.
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ def _typed(entries: DataFrame, is_entry: Column) -> DataFrame:
     values["num_values"] = parse_integer(entry["_numvalues"])
     return entries.withColumn("valid", valid).select(
         "entry_id",
-        "entry_xml",
+        F.when(~F.col("valid"), F.col("entry_xml")).alias("entry_xml"),
         "valid",
         *(F.when(F.col("valid"), value).alias(column) for column, value in values.items()),
     )

@@ -61,6 +61,7 @@ def test_generating_fails_without_words_and_never_overwrites(settings, lists, tm
     assert run("generate", settings, *options) == 1
     assert text_of(tmp_path / "log") == "[2030-05-06 07:08:09]\tso  so me\n" * 2
 
+    assert run("regenerate", settings, *options, "--word-lists", tmp_path / "log") == 1
     assert run("regenerate", settings, "--single-file", *options) == 0
     assert visible_files(tmp_path / "log") == {"a.log": b"[2030-05-06 07:08:09]\tso  so me\n" * 3}
 

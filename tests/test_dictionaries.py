@@ -85,6 +85,8 @@ def test_slices_follow_bounds_stride_and_case_mode(spark, either_scale):
         [(1, True, 3, ["date", "Kiwi"]), (2, True, 2, ["date", "o'hia"]), (3, True, 0, [])]
         + [(domain_id, False, None, None) for domain_id in (4, 5, 6)],
     )
+    whole = slices.preview(5000).where("domain_id = 1")
+    assert_same_rows(whole, [(1, True, 3, ["date", "Kiwi", "pear"])])
     assert_same_rows(
         slices.invalid_domains(),
         [(4, "reversed bounds"), (5, "stride below 1"), (6, "unknown dictionary")],

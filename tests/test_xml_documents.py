@@ -99,8 +99,8 @@ def test_entries_are_read_like_a_strict_parser_does(spark):
         small_table(spark, enumerate(texts), "entry_id bigint, entry_xml string")
     )
     for row in parsed.collect():
-        entry = expected.manifest_entry(row.entry_xml)
-        assert row.valid == (entry is not None), row.entry_xml
+        entry = expected.manifest_entry(texts[row.entry_id])
+        assert row.valid == (entry is not None), texts[row.entry_id]
         assert all(row[field] == value for field, value in (entry or {}).items()), row
 
 
