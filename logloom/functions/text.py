@@ -44,7 +44,8 @@ def matches_whole(text: Column, pattern: str) -> Column:
 
 def percent_decode(text: Column) -> Column:
     """Undo ``%XX`` escapes. Plus signs stay, and so does a text with a stray percent sign."""
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+    decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.when(text.contains("%"), decoded), text)
 
 
 def register_lower_case(spark: SparkSession, name: str = "to_lower_case") -> None:

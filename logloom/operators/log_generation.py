@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ _FORMS_WITH_WORDS = {
     for name, form in FORMS.items()
     if form.field in FIELD_DOMAINS and FIELD_DOMAINS[form.field].word_sources
 }
+_MOST_WORDS_PER_SLOT = max(len(domain.word_sources) for domain in _FORMS_WITH_WORDS.values())
+_WORD_COLUMNS = [f"_word_{word_no}" for word_no in range(_MOST_WORDS_PER_SLOT)]
 
 
 class LogGenerator:
@@ -76,24 +79,36 @@ def forms_without_words(pool: WordPool) -> list[str]:
     ]
 
 
-def _slot_words(pool: WordPool, form: Column, seed: Column) -> dict[str, Pick]:
-    """The first, second and any further word of whichever form a row's slot names."""
-    forms_by_source: dict[int, dict[tuple[str, ...], list[str]]] = {}
-    for name, domain in _FORMS_WITH_WORDS.items():
-        for word_no, source in enumerate(domain.word_sources):
-            forms_by_source.setdefault(word_no, {}).setdefault(source, []).append(name)
-
+def _slot_picks(pool: WordPool, forms: Iterable[str]) -> dict[str, Pick]:
+    """The first and any further word of each slot row that has one of the given forms."""
     picks = {}
-    for word_no, sources in forms_by_source.items():
-        word_seed = substream(seed, f"word {word_no}")
-        options = [(forms, pool.draw(source, word_seed)) for source, forms in sources.items()]
-        picks[f"_word_{word_no}"] = Pick(
-            F.coalesce(*(F.when(form.isin(forms), pick.position) for forms, pick in options)),
-            frozenset().union(*(pick.dictionaries for _, pick in options)),
-        )
+    for word_no, column in enumerate(_WORD_COLUMNS):
+        forms_by_source = defaultdict(list)
+        for name in forms:
+            for source in _FORMS_WITH_WORDS[name].word_sources[word_no : word_no + 1]:
+                forms_by_source[source].append(name)
+        position, dictionaries = F.lit(None).cast("bigint"), frozenset()
+        for source, names in forms_by_source.items():
+            pick = pool.draw(source, substream(F.col("_seed"), column))
+            position = F.when(F.col("_slot.form").isin(names), pick.position).otherwise(position)
+            dictionaries |= pick.dictionaries
+        picks[column] = Pick(position, dictionaries)
     return picks
 
 
+def _with_slot_words(slots: DataFrame, pool: WordPool) -> DataFrame:
+    """Add each slot's words. Only the slots that need a large dictionary are shuffled for it."""
+    near_forms, far_forms = [], []
+    for name, domain in _FORMS_WITH_WORDS.items():
+        is_near = pool.broadcast_names.issuperset(filter(pool.size, dictionary_names([domain])))
+        (near_forms if is_near else far_forms).append(name)
+    is_far = F.coalesce(F.col("_slot.form").isin(far_forms), F.lit(False))
+    near = pool.attach(slots.where(~is_far), _slot_picks(pool, near_forms))
+    if not far_forms:
+        return near
+    return near.unionByName(pool.attach(slots.where(is_far), _slot_picks(pool, far_forms)))
+
+
 def generate_by_layout(
     ticks: DataFrame,
     keys: Sequence[str],
@@ -109,7 +124,6 @@ def generate_by_layout(
     """
     kept = ticks.drop("slots").columns
     slot, slot_seed = F.col("_slot"), F.col("_seed")
-    picks = _slot_words(pool, slot["form"], slot_seed)
     settings = F.create_map(*(F.lit(text) for entry in (env or {}).items() for text in entry))
 
     def value_of(field: str) -> Column:
@@ -117,12 +131,12 @@ def generate_by_layout(
             return F.col("ts")
         if field == "env_value":
             return settings.cast("map<string,string>")[slot["argument"]]
-        return FIELD_DOMAINS[field].draw(slot_seed, map(F.col, picks))
+        return FIELD_DOMAINS[field].draw(slot_seed, map(F.col, _WORD_COLUMNS))
 
     slots = ticks.select(*kept, F.posexplode_outer("slots").alias("_slot_no", "_slot"))
     seeded = slots.withColumn("_seed", row_seed(seed, *keys, "_slot_no"))
     piece = F.struct("_slot_no", print_slot(slot, value_of).alias("text"))
-    pieces = pool.attach(seeded, picks).select(
+    pieces = _with_slot_words(seeded, pool).select(
         *kept, F.when(slot.isNotNull(), piece).alias("_piece")
     )
     line = F.array_join(F.sort_array(F.collect_list("_piece"))["text"], " ")

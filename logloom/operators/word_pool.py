@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +25,20 @@ class Pick(NamedTuple):
     dictionaries: frozenset[str]
 
 
+def _end_to_end(word_counts: Mapping[str, int]) -> dict[str, range]:
+    """The positions of each dictionary when all are laid out in name order."""
+    names = sorted(word_counts)
+    ends = accumulate(word_counts[name] for name in names)
+    return {name: range(end - word_counts[name], end) for name, end in zip(names, ends)}
+
+
+def _smallest_within(sizes: Mapping[str, int], room: int) -> set[str]:
+    """As many of the smallest dictionaries as fit into ``room`` bytes together."""
+    names = sorted(sizes, key=sizes.get)
+    totals = accumulate(sizes[name] for name in names)
+    return {name for name, total in zip(names, totals) if total <= room}
+
+
 class WordPool:
     """The words of a few named dictionaries, laid out in one order and found by position.
 
@@ -40,23 +55,15 @@ class WordPool:
             .agg(F.count("*").alias("word_count"), F.sum(entry_bytes).alias("size"))
             .collect()
         )
-        self._spans: dict[str, range] = {}
-        start = 0
-        for name, word_count, _ in sorted(measured):
-            self._spans[name] = range(start, start + word_count)
-            start += word_count
-
-        self._broadcast_names: set[str] = set()
+        self._spans = _end_to_end({row.dict_name: row.word_count for row in measured})
         room = broadcast_limit(words.sparkSession)
-        for name, _, size in sorted(measured, key=lambda dictionary: dictionary.size):
-            room -= size
-            if room >= 0:
-                self._broadcast_names.add(name)
+        self.broadcast_names = _smallest_within({row.dict_name: row.size for row in measured}, room)
         self.words = self._with_positions(words)
 
     def _with_positions(self, words: DataFrame) -> DataFrame:
-        if not self._spans or self._spans.keys() - self._broadcast_names:
+        if not self._spans or self._spans.keys() - self.broadcast_names:
             return number_rows(words, ["dict_name", "word"], "position")
+        # Every dictionary has been measured as small, so each may be sorted by a single task.
         starts = F.map_from_arrays(
             F.lit(list(self._spans)), F.lit([span.start for span in self._spans.values()])
         )
@@ -94,11 +101,11 @@ class WordPool:
         shuffled = {
             column: pick.position
             for column, pick in picks.items()
-            if not pick.dictionaries <= self._broadcast_names
+            if not pick.dictionaries <= self.broadcast_names
         }
         if shuffled:
             rows = self._attach_by_shuffle(rows, shuffled)
-        copied = self.words.where(F.col("dict_name").isin(sorted(self._broadcast_names)))
+        copied = self.words.where(F.col("dict_name").isin(sorted(self.broadcast_names)))
         copied = F.broadcast(copied.select("position", "word"))
         for column, pick in picks.items():
             if column not in shuffled:

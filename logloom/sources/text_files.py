@@ -22,6 +22,8 @@ from logloom.sources.tables import small_table
 CODEC_EXTENSIONS = {"none": "", "gzip": ".gz", "bzip2": ".bz2", "deflate": ".deflate"}
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# With more tasks than cores, two large files rarely end up with the same one.
+_TASKS_PER_CORE = 4
 
 
 def codec_name(compression: bool | str) -> str:
@@ -128,8 +130,10 @@ def write_named_files(
         if folder.can_link_files():
             pieces = sort_evenly(named, [column, *order])
         else:
-            pieces = named.repartitionByRange(column).sortWithinPartitions(column, *order)
-        _unmarked_writer(pieces, line, [column], compression, replace).text(path, lineSep=line_end)
+            tasks = _TASKS_PER_CORE * df.sparkSession.sparkContext.defaultParallelism
+            pieces = named.repartition(tasks, column).sortWithinPartitions(column, *order)
+        writer = _unmarked_writer(pieces, line, [column], compression, replace)
+        writer.option("maxRecordsPerFile", 0).text(path, lineSep=line_end)
         for subfolder in folder.names():
             name = _visible_name(unquote(subfolder.removeprefix(f"{column}="))) + extension
             parts = [f"{subfolder}/{part}" for part in _parts_in_order(folder, subfolder)]

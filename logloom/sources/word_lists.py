@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.functions.text import percent_decode, strip_controls
+from logloom.functions.text import matches_whole, percent_decode, strip_controls
 from logloom.sources.filesystem import Folder
 from logloom.sources.tables import small_table
 from logloom.sources.text_files import read_lines
@@ -21,7 +21,8 @@ def list_file_name(dict_name: Column) -> Column:
     stem = F.translate(F.url_encode(dict_name), "+", " ")
     for unfit, escape in _FURTHER_ESCAPES.items():
         stem = F.regexp_replace(stem, unfit, escape)
-    return F.concat(stem, F.lit(_EXTENSION))
+    is_plain = matches_whole(dict_name, r"[A-Za-z0-9][\w -]*")
+    return F.concat(F.when(is_plain, dict_name).otherwise(stem), F.lit(_EXTENSION))
 
 
 def list_line(word: Column) -> Column:

@@ -259,3 +259,17 @@ def test_the_report_on_all_runs_matches_the_written_logs(spark, data_dir, tmp_pa
         for run in report
         if run.outcome == "written"
     }
+
+
+def test_runs_get_the_same_lines_however_their_dictionaries_reach_them(spark, words, tmp_path):
+    names = spark.range(200).selectExpr("'Lastnames'", "concat('Last', id)")
+    order = (1, expected.START, settings_xml(totalLines=50, logFormat='"%u %-h %r %D %f %l"'))
+    runs = small_table(spark, [order], "run_id bigint, started_at timestamp, config_xml string")
+    logs = []
+    for limit in ("10MB", "1KB"):
+        with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", limit):
+            carry_out_runs(runs, words.union(names), str(tmp_path / limit))
+        logs.append(logs_in(tmp_path / limit)["none", "1-access.log"])
+    assert logs[0] == logs[1]
+    line = rf".*\tLast\d* First - {SENTENCE} \d+ms [Ww]ord\.\w+ Last\d* First"
+    assert all(re.fullmatch(line, text) for text in logs[0])
