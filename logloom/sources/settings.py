@@ -32,13 +32,20 @@ class RunSettings:
 SETTING_COLUMNS = [field.name for field in fields(RunSettings)]
 
 
+def _given_last_first() -> Column:
+    """The document's properties that have a value, as ``struct<key, text>`` in reverse order."""
+
+    def first_children(given: Column) -> Column:
+        name, value = F.get(given["name"], 0), F.get(given["value"], 0)
+        return F.struct(name.alias("key"), value.alias("text"))
+
+    properties = F.transform("document.property", first_children)
+    return F.reverse(F.filter(properties, lambda given: given["text"] != ""))
+
+
 def _setting(name: str) -> Column:
     """The last non-empty value that the document gives to a name."""
-    values = F.transform(
-        "document.property",
-        lambda given: F.when(F.get(given["name"], 0) == name, F.get(given["value"], 0)),
-    )
-    return F.try_element_at(F.filter(values, lambda value: value != ""), F.lit(-1))
+    return F.get("_given.text", F.array_position("_given.key", name) - 1)
 
 
 def _number(name: str, default: int) -> Column:
@@ -47,7 +54,8 @@ def _number(name: str, default: int) -> Column:
 
 def with_settings(runs: DataFrame, config_xml: str = "config_xml") -> DataFrame:
     """Replace a column of XML by the typed settings and ``problem``, null if a run can start."""
-    typed = with_document(runs, config_xml, _FIELDS).withColumns(
+    parsed = with_document(runs, config_xml, _FIELDS).withColumn("_given", _given_last_first())
+    typed = parsed.withColumns(
         {
             "total_lines": _number("totalLines", RunSettings.total_lines),
             "maps_num": _number("maps_num", RunSettings.maps_num),
@@ -66,7 +74,7 @@ def with_settings(runs: DataFrame, config_xml: str = "config_xml") -> DataFrame:
         .when(F.zeroifnull("maps_num") == 0, "maps_num is not a positive number")
         .when(F.zeroifnull("parallelism") == 0, "parallelism is not a positive number")
     )
-    return typed.withColumn("problem", problem).drop(config_xml, "document")
+    return typed.withColumn("problem", problem).drop(config_xml, "document", "_given")
 
 
 def read_settings(spark: SparkSession, path: str) -> RunSettings:

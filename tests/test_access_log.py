@@ -74,6 +74,11 @@ def test_rows_are_divided_among_shards_in_time_order(spark, total, rule):
     assert seconds == sorted(seconds) == [row[2] for row in rows]
 
 
+def test_a_run_needs_a_shard(spark):
+    with pytest.raises(ValueError, match="among 0 shards"):
+        shard_rows(spark, 10, 0)
+
+
 def test_every_valid_run_is_expanded_under_both_rules(spark, data_dir):
     rows = []
     for run in table_rows(data_dir, "run_settings"):

@@ -1,4 +1,4 @@
-"""Intermediate results go to the shared folder that the cluster names."""
+"""Stored tables: scratch results in the shared folder, atomic versions, and reading by name."""
 
 from types import SimpleNamespace
 
@@ -6,9 +6,9 @@ import pytest
 
 from logloom import scratch
 from logloom.sources.filesystem import Folder
-from logloom.sources.tables import small_table
+from logloom.sources.tables import read_table, small_table
 from logloom.sources.versions import UpsertTable, Versions
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
@@ -49,3 +49,14 @@ def test_upsert_table_keeps_the_newest_row_and_stops_reading_old_versions(spark,
         table.upsert(small_table(spark, rows, "key string, value int"), version)
     assert_same_rows(table.read(), [("a", 3), (None, 2), ("b", None), ("c", 1)])
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"v00000016", "v00000017"}
+
+
+@pytest.mark.parametrize(("files", "is_shuffled"), [(1, True), (64, False)])
+def test_only_a_table_that_leaves_cores_idle_is_spread(spark, tmp_path, files, is_shuffled):
+    rows = spark.range(50_000, numPartitions=files).selectExpr("id", "xxhash64(id) AS payload")
+    rows.write.parquet(f"{tmp_path}/my rows.parquet")
+    ids = read_table(spark, str(tmp_path), "my rows", spread=True).select("id")
+    has_idle_cores = spark.sparkContext.defaultParallelism > 1
+    assert ("Exchange" in physical_plan(ids)) == (is_shuffled and has_idle_cores)
+    assert "ReadSchema: struct<id:bigint>" in physical_plan(ids)
+    assert_same_rows(ids, zip(range(50_000)))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from logloom.jobs.deliveries import add_missing_partitions, apply_correction, merge_late_records
 from logloom.scratch import scratch_database
 from logloom.sources.tables import small_table
 from logloom.sources.warehouse import ANY, Buckets, CatalogTable
@@ -157,3 +158,23 @@ def test_merging_reads_only_the_delivered_partitions(spark, table, folder):
     damage(folder / "day=2024-01-02")
     table.merge_new(rows(spark, [(1, MONDAY, "http"), (9, MONDAY, "http")]), "id")
     assert table.scan_by_values(MONDAY, "http").count() == 2
+
+
+def test_deliveries_are_reported_for_every_partition(spark):
+    def requests(*records):
+        return small_table(spark, records, "record_id bigint, bytes_sent bigint, day date")
+
+    name = f"{scratch_database(spark)}.requests"
+    table = CatalogTable.create(requests((1, 10, MONDAY), (2, None, None)), name, ["day"])
+    assert_same_rows(
+        add_missing_partitions(table, requests((3, 1, None), (4, 40, TUESDAY))),
+        [(MONDAY, "kept", 1, 0), (None, "skipped", 1, 1), (TUESDAY, "added", 1, 0)],
+    )
+    assert_same_rows(
+        apply_correction(table, requests((5, 50, TUESDAY), (5, 50, TUESDAY))),
+        [(MONDAY, False, 1, 10), (None, False, 1, None), (TUESDAY, True, 1, 50)],
+    )
+    assert_same_rows(
+        merge_late_records(table, requests((1, 10, MONDAY), (3, 1, None))),
+        [(MONDAY, 1, 0, 1, 10), (None, 1, 1, 2, 1), (TUESDAY, 1, 0, 1, 50)],
+    )

@@ -76,7 +76,8 @@ def test_stored_counts_take_in_only_new_files_and_survive_a_stop(spark, texts, t
 
     (texts / "three.gz").rename(texts / "three.txt")
     assert [store.add_new_files(str(texts)) for _ in range(2)] == [1, 0]
-    assert_same_rows(store.counts(), {"A": 1, "a": 4, "b": 2, "c": 1}.items())
+    assert store.merge_count() == 2
+    assert_same_rows(store.growth(1), [("A", 1, 1), ("a", 3, 4), ("b", 2, 2), ("c", 0, 1)])
 
 
 def test_sums_survive_an_overflow_on_the_way(spark):
