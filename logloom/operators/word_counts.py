@@ -49,8 +49,8 @@ def count_words(
 def top_words(counts: DataFrame, by: str, limit: int) -> DataFrame:
     """Each group's most frequent words, with ``word_rank`` from 1 and their ``share`` of it.
 
-    Spark keeps only each task's own leaders before the window's shuffle, so the vocabulary of
-    a large group never gathers in one task.
+    For limits of up to a thousand, Spark keeps only each task's own leaders before the window's
+    shuffle, so the vocabulary of a large group never gathers in one task.
     """
     by_frequency = Window.partitionBy(by).orderBy(F.desc("cnt"), "word")
     leaders = counts.withColumn("word_rank", F.row_number().over(by_frequency)).where(

@@ -1,4 +1,4 @@
-"""The first steps in the README work as they are written."""
+"""The examples in the README work as they are written."""
 
 import re
 import shutil
@@ -9,20 +9,22 @@ from logloom.cli import main
 REPOSITORY = Path(__file__).parent.parent
 
 
-def test_first_steps(spark, tmp_path):
+def test_examples(spark, tmp_path):
     def relocated(text: str) -> str:
         return re.sub(r"\b(out|examples)/", rf"{tmp_path}/\1/", text)
 
     settings = shutil.copytree(REPOSITORY / "examples", tmp_path / "examples") / "settings.xml"
     settings.write_text(relocated(settings.read_text()))
     readme = relocated((REPOSITORY / "README.md").read_text())
-    commands, script = re.findall(r"```(?:sh|python)\n(.*?)```", readme, re.DOTALL)[:2]
+    commands, *scripts = re.findall(r"```(?:sh|python)\n(.*?)```", readme, re.DOTALL)[:3]
 
     for command in commands.splitlines():
         assert main(command.removeprefix("python -m logloom ").split()) == 0
     assert len((tmp_path / "out/log/shop.log").read_text().splitlines()) == 1000
 
+    spark.sql("SELECT 'A a' AS line").write.parquet(str(tmp_path / "out/inbox"))
     names = {"session_in_use": spark}
-    exec(script.replace("build_session()", "session_in_use"), names)
+    exec("".join(scripts).replace("build_session()", "session_in_use"), names)
     assert names["log"].first().log_key == "[2024-01-01 00:00:00]"
     assert re.fullmatch("[A-Z]{2}-[0-9]{4}", names["people"].first().plate)
+    assert names["counts"].read().collect() == [("a", 2)]
