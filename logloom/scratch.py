@@ -5,11 +5,16 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logloom.session import session_setting
 from logloom.sources.filesystem import Folder
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _application_folders: dict[tuple[str, str], str] = {}
 
 
@@ -42,15 +47,42 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store_table(df: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Write ``df`` as Parquet and read it back. The table replaces the shuffles that led to it."""
+    spark = df.sparkSession
+    with session_setting(spark, _RELEASE_SHUFFLES, "true"):
+        df.write.options(**(options or {})).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a Parquet table.
 
     Unlike a checkpoint, the result has a true size and prunable columns. Loops use it because
     the size estimates of checkpointed joins multiply from one pass to the next.
     """
-    path = scratch_path(df.sparkSession, "table")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return store_table(df, scratch_path(df.sparkSession, "table"))
+
+
+class Workspace:
+    """A place for the tables that one job needs only while it runs; see ``workspace``."""
+
+    def __init__(self, folder: Folder):
+        self._folder = folder
+
+    def new_path(self) -> str:
+        return f"{self._folder.path}/{uuid.uuid4().hex}"
+
+    def table(self, df: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+        """Compute ``df`` once. The result can be read until the workspace is closed."""
+        return store_table(df, self.new_path(), options)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Workspace]:
+    """Make a new folder in the shared one, and remove it at the end of the ``with`` block."""
+    with Folder(spark, shared_root(spark)).temporary_child("logloom-work") as folder:
+        yield Workspace(folder)
 
 
 def scratch_database(spark: SparkSession) -> str:

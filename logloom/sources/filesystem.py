@@ -52,10 +52,13 @@ class Folder:
         listed = (entry.getPath().getName() for entry in self._fs.listStatus(self._at(subfolder)))
         return sorted(name for name in listed if not name.startswith(("_", ".")))
 
-    def write_text(self, name: str, text: str = "") -> None:
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file; an existing one is an error."""
         with closing(self._fs.create(self._at(name), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
+
+    def write_text(self, name: str, text: str = "") -> None:
+        self.write_bytes(name, text.encode())
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -89,6 +92,15 @@ class Folder:
         self._fs.deleteOnExit(self._at(name))
         return Folder(self._spark, f"{self.path}/{name}")
 
+    @contextmanager
+    def temporary_child(self, prefix: str) -> Iterator[Folder]:
+        """Make a subfolder with a unique name, and remove it at the end of the ``with`` block."""
+        child = self.make_temporary_child(prefix)
+        try:
+            yield child
+        finally:
+            self._fs.delete(child._at(""), True)
+
     @contextmanager
     def work_column(self) -> Iterator[str]:
         """Yield a unique partition column name, and remove its subfolders afterwards."""
