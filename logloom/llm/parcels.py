@@ -1,0 +1,87 @@
+"""Shuffling very many small records as compressed arrays.
+
+An operator that handles a record for every word or suffix of a corpus would spend nearly all its
+time and disk on the overhead of rows. Instead, all the records that one block sends to one bucket
+travel as a single row, a parcel.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+from numpy.typing import DTypeLike
+
+from logloom.llm.tasks import Columns, as_columns
+
+PARCEL_SCHEMA = "bucket bigint, records binary"
+
+# Parquet settings for tables whose rows are megabytes of compressed arrays.
+BLOCK_TABLE = {
+    "compression": "uncompressed",
+    "parquet.block.size": str(4 << 20),
+    "parquet.enable.dictionary": "false",
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+}
+
+# An odd constant, 2**64 divided by the golden ratio, whose multiples scatter well.
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+
+_compressor = zstandard.ZstdCompressor(level=1)
+_decompressor = zstandard.ZstdDecompressor()
+
+
+def pack(records: np.ndarray) -> bytes:
+    """Compress an array. Its records' first bytes come first, and so on, since those are alike."""
+    planes = np.ascontiguousarray(records).view(np.uint8).reshape(-1, records.itemsize).T
+    return _compressor.compress(np.ascontiguousarray(planes).ravel())
+
+
+def unpack(packed: bytes, dtype: DTypeLike) -> np.ndarray:
+    planes = np.frombuffer(_decompressor.decompress(packed), np.uint8)
+    return planes.reshape(np.dtype(dtype).itemsize, -1).T.copy().ravel().view(dtype)
+
+
+def unpack_each(column: pa.ChunkedArray, dtype: DTypeLike) -> list[np.ndarray]:
+    return [unpack(packed.as_py(), dtype) for packed in column]
+
+
+def unpack_all(column: pa.ChunkedArray, dtype: DTypeLike) -> np.ndarray:
+    return np.concatenate([np.empty(0, dtype), *unpack_each(column, dtype)], dtype=dtype)
+
+
+def parcels(records: np.ndarray, buckets: np.ndarray) -> Columns:
+    """``PARCEL_SCHEMA`` for each bucket in rising order. Records keep their order within it."""
+    return as_columns((bucket, pack(records[rows])) for bucket, rows in rows_by_value(buckets))
+
+
+def rows_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct value in rising order, with the places that hold it."""
+    order = np.argsort(values, kind="stable")
+    distinct, starts = np.unique(values[order], return_index=True)
+    return zip(distinct.tolist(), np.split(order, starts[1:]))
+
+
+def distinct_records(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct record first occurs, and for each record which of those it equals."""
+    raw = pa.py_buffer(np.ascontiguousarray(records).view(np.uint8))
+    values = pa.Array.from_buffers(pa.binary(records.itemsize), len(records), [None, raw])
+    # Arrow numbers distinct values in the order in which it meets them.
+    numbers = values.dictionary_encode().indices.to_numpy()
+    return np.flatnonzero(np.diff(np.maximum.accumulate(numbers), prepend=-1)), numbers
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """Map unsigned 64-bit integers one to one onto others that look random."""
+    mixed = values * _GOLDEN
+    mixed ^= mixed >> np.uint64(32)
+    mixed *= _GOLDEN
+    return mixed
+
+
+def hash_bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """Deal 64-bit hashes evenly into buckets, so that sorted hashes have sorted buckets."""
+    return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
