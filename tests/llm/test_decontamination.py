@@ -3,7 +3,6 @@
 import re
 from itertools import combinations
 
-import numpy as np
 import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 

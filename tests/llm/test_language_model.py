@@ -13,7 +13,8 @@ from tests.support import rows_of
 
 
 def words_of(text):
-    return [*filter(None, (word.strip(string.punctuation) for word in (text or "").lower().split()))]
+    stripped = (word.strip(string.punctuation) for word in (text or "").lower().split())
+    return [word for word in stripped if word]
 
 
 def ngram_counts(texts, order):
