@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.scratch import checkpoint
@@ -12,6 +13,17 @@ from logloom.sources.text_files import write_named_files
 from logloom.sources.word_lists import list_file_name, list_line
 
 
+def manifest_lines(entries: DataFrame) -> DataFrame:
+    """``file_name, sort_key, line`` of a manifest: its entries by name, between its two ends."""
+    ends = small_table(
+        entries.sparkSession,
+        [(MANIFEST_FILE, "0", MANIFEST_START), (MANIFEST_FILE, "2", MANIFEST_END)],
+        "file_name string, sort_key string, line string",
+    )
+    sort_key = F.concat(F.lit("1"), "dict_name")
+    return ends.union(entries.select(F.lit(MANIFEST_FILE), sort_key, entry_element()))
+
+
 def export_dictionaries(dictionaries: Dictionaries, path: str) -> str:
     """Write one sorted ``NAME.txt`` per dictionary and a manifest, and return the latter's path.
 
@@ -26,23 +38,8 @@ def export_dictionaries(dictionaries: Dictionaries, path: str) -> str:
     )
     catalog = dictionaries.catalog.withColumn("file_name", list_file_name(F.col("dict_name")))
     entries = checkpoint(catalog.join(figures, "dict_name", "left").fillna(0, ["num_values"]))
-
-    # The manifest's sort keys put its entries, in name order, between its first and last line.
-    manifest_ends = small_table(
-        words.sparkSession,
-        [(MANIFEST_FILE, "0", MANIFEST_START), (MANIFEST_FILE, "2", MANIFEST_END)],
-        "file_name string, sort_key string, line string",
-    )
-    lines = manifest_ends.union(
-        entries.select(F.lit(MANIFEST_FILE), F.concat(F.lit("1"), "dict_name"), entry_element())
-    ).union(words.join(catalog, "dict_name").select("file_name", "word", list_line(F.col("word"))))
-    empty_lists = entries.where(F.col("num_values") == 0).select("file_name").collect()
-    write_named_files(
-        lines,
-        F.col("line"),
-        path,
-        F.col("file_name"),
-        ["sort_key"],
-        required=[empty.file_name for empty in empty_lists],
-    )
+    listed = words.join(catalog, "dict_name").select("file_name", "word", list_line(F.col("word")))
+    lines = manifest_lines(entries).union(listed)
+    lists = entries.select("file_name")
+    write_named_files(lines, F.col("line"), path, F.col("file_name"), ["sort_key"], required=lists)
     return f"{path}/{MANIFEST_FILE}"

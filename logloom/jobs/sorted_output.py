@@ -32,11 +32,11 @@ def write_partitioned(
 ) -> DataFrame:
     """Write one sorted file ``part-<output_no>`` per non-empty output, each key in exactly one.
 
-    Records with equal keys are in the order of their values. Returns the records with their
-    ``output_no``.
+    Records with equal keys are in the order of their values. Returns the records as they were
+    written, with their ``output_no``.
     """
     assigned = records.withColumn("output_no", output_number(F.col(key), outputs))
+    ordered = checkpoint(sort_evenly(assigned, ["output_no", key, value]))
     file_name = F.concat(F.lit("part-"), F.lpad("output_no", max(5, len(str(outputs))), "0"))
-    line = key_value_line(key, value)
-    write_named_files(assigned, line, path, file_name, [key, value], replace=replace)
-    return assigned
+    write_named_files(ordered, key_value_line(key, value), path, file_name, None, replace=replace)
+    return ordered

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from logloom.functions.numbers import quotient
 from logloom.operators.joins import LookupTable, row_salt
 from logloom.scratch import checkpoint
-from logloom.sources.tables import small_table
 
-_NEIGHBOR_BLOCK_ROWS = 4096
+_BLOCK_ROWS = 4096
 
 
 def sort_evenly(df: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -41,60 +40,36 @@ def number_rows(
 ) -> DataFrame:
     """Add each row's place in its group, from 0 without gaps, and on request the group's size."""
     ordered = checkpoint(sort_evenly(df, [*by, *order]))
-    return _number_in_groups(ordered, name, by, size_name) if by else number_in_order(ordered, name)
+    return number_in_order(ordered, name, by=by, size_name=size_name)
 
 
-def _with_local_places(ordered: DataFrame) -> DataFrame:
-    return ordered.withColumns(
-        {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    )
-
-
-def _range_shares(placed: DataFrame, by: Sequence[str]) -> DataFrame:
-    return placed.groupBy(*by, "_range").agg(
-        F.min("_place").alias("_first"), F.count("*").alias("_rows")
-    )
-
-
-def number_in_order(ordered: DataFrame, name: str, stretches: Sequence[str] = ()) -> DataFrame:
-    """Number the rows of a checkpoint as they lie, from one count per partition.
-
-    Where partitions hold stretches of rows out of order, such as the splits of a file scan,
-    ``stretches`` names the columns that put those in order.
-    """
-    placed = _with_local_places(ordered)
-    shares = _range_shares(placed, stretches)
-    shifts, rows_before = [], 0
-    for *stretch, first, row_count in sorted(shares.collect()):
-        shifts.append((*stretch, rows_before - first))
-        rows_before += row_count
-    schema = f"{shares.drop('_first', '_rows').schema.toDDL()}, _shift bigint"
-    per_stretch = F.broadcast(small_table(ordered.sparkSession, shifts, schema))
-    return placed.join(per_stretch, [*stretches, "_range"]).select(
-        *ordered.columns, (F.col("_place") + F.col("_shift")).alias(name)
-    )
-
-
-def _number_in_groups(
-    ordered: DataFrame, name: str, by: Sequence[str], size_name: str | None = None
+def number_in_order(
+    ordered: DataFrame,
+    name: str,
+    *,
+    by: Sequence[str] = (),
+    stretches: Sequence[str] = (),
+    size_name: str | None = None,
 ) -> DataFrame:
-    """Number the rows of a checkpoint within each group; it must be sorted by group first.
+    """Number rows as they lie in fixed partitions, such as a checkpoint's, within each group.
 
-    Each partition's share of each group is counted, and the running sum of a group's few
-    counts turns local places into places in the whole group.
+    A partition's share of each group must be contiguous. The shares are counted, and the running
+    sum of a group's counts turns local places into places in the whole group. Where shares lie
+    out of order, as the splits of a file scan do, ``stretches`` names columns that order them.
     """
-    placed = _with_local_places(ordered)
-    group = Window.partitionBy(*by)
-    rows_before = F.sum("_rows").over(group.orderBy("_range")) - F.col("_rows")
-    shifts = _range_shares(placed, by).select(
-        *by,
-        "_range",
-        (rows_before - F.col("_first")).alias("_shift"),
-        F.sum("_rows").over(group).alias("_size"),
+    placed = ordered.withColumns(
+        {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     )
-    shifted = LookupTable(checkpoint(shifts), [*by, "_range"], null_safe=True).attach(placed)
-    size = [F.col("_size").alias(size_name)] if size_name else []
-    return shifted.select(*ordered.columns, (F.col("_place") + F.col("_shift")).alias(name), *size)
+    share, group = [*by, *stretches, "_range"], Window.partitionBy(*by)
+    rows_before = F.sum("_rows").over(group.orderBy(*stretches, "_range")) - F.col("_rows")
+    size = [F.sum("_rows").over(group).alias(size_name)] if size_name else []
+    shifts = (
+        placed.groupBy(*share)
+        .agg(F.min("_place").alias("_first"), F.count("*").alias("_rows"))
+        .select(*share, (rows_before - F.col("_first")).alias(name), *size)
+    )
+    shifted = LookupTable(checkpoint(shifts), share, null_safe=True).attach(placed)
+    return shifted.withColumn(name, F.col(name) + F.col("_place")).drop("_range", "_place")
 
 
 def with_neighbors(df: DataFrame, column: str, place: str, *, by: Sequence[str]) -> DataFrame:
@@ -103,9 +78,7 @@ def with_neighbors(df: DataFrame, column: str, place: str, *, by: Sequence[str])
     The window covers blocks of consecutive places. Rows at the edge of a block also visit the
     adjoining block, so that every row meets both its neighbours.
     """
-    before, home, after = (
-        quotient(F.col(place) + step, _NEIGHBOR_BLOCK_ROWS) for step in (-1, 0, 1)
-    )
+    before, home, after = (quotient(F.col(place) + step, _BLOCK_ROWS) for step in (-1, 0, 1))
     block = Window.partitionBy(*by, "_block").orderBy(place)
     neighbors = {
         f"prev_{column}": F.lag(column).over(block),

@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.clock import key_date_text
 from logloom.jobs.log_load import LoadedLog
 from logloom.jobs.sorted_output import write_merged, write_partitioned
 from logloom.operators.log_quality import audit_shard_clocks
-from logloom.operators.ordering import number_in_order, number_rows
+from logloom.operators.ordering import number_in_order
 from logloom.operators.shards import restamp
 from logloom.operators.word_counts import line_copies
 from logloom.scratch import scratch_path
 from logloom.sources.tables import read_table
 from logloom.sources.text_files import (
-    codec_name,
     key_value_line,
     read_lines,
+    read_numbered_lines,
     read_routed_lines,
     write_lines,
+    write_named_files,
 )
 
 
@@ -27,6 +28,10 @@ def _records(spark: SparkSession, data_dir: str, *, spread: bool = False) -> Dat
     return read_table(spark, data_dir, "shard_records", spread=spread)
 
 
+def _day_of_key() -> Column:
+    return F.coalesce(key_date_text(F.col("log_key")), F.lit("other"))
+
+
 def kv_text_write(
     spark: SparkSession, data_dir: str, output: str | None = None, separator: str = "\t"
 ) -> DataFrame:
@@ -40,9 +45,8 @@ def kv_text_write(
 def kv_routed_write(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write one text output per day of the key, and count each output's lines read back."""
     output = output or scratch_path(spark, "routed")
-    by_day = {"route": F.coalesce(key_date_text(F.col("log_key")), F.lit("other"))}
     line = key_value_line("log_key", "log_value")
-    write_lines(_records(spark, data_dir), line, output, routes=by_day)
+    write_lines(_records(spark, data_dir), line, output, routes={"route": _day_of_key()})
     return line_copies(read_routed_lines(spark, output, "route"), "route")
 
 
@@ -50,7 +54,7 @@ def kv_compressed_write(spark: SparkSession, data_dir: str, output: str | None =
     """Write the records with the fallback codec and with bzip2, and count the lines read back."""
     output = output or scratch_path(spark, "compressed")
     records, line = _records(spark, data_dir, spread=True), key_value_line("log_key", "log_value")
-    folders = {f"{output}/{codec_name(choice)}": choice for choice in (True, "bzip2")}
+    folders = {f"{output}/gzip": True, f"{output}/bzip2": "bzip2"}
     for folder, compression in folders.items():
         write_lines(records, line, folder, compression=compression)
     extension = F.concat(F.lit("."), F.substring_index("file_name", ".", -1))
@@ -82,10 +86,29 @@ def kv_partition_sorted_write(
     records = _records(spark, data_dir).select("log_key", "log_value")
     output = output or scratch_path(spark, "partitioned")
     written = write_partitioned(records, "log_key", "log_value", output, outputs)
-    numbered = number_rows(written, records.columns, "record_no", by=["output_no"])
+    numbered = number_in_order(written, "record_no", by=["output_no"])
     return numbered.select("output_no", "record_no", *records.columns)
 
 
+def log_archive_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, codec: str | None = "lz4"
+) -> DataFrame:
+    """Archive the records as one sorted ``<day>.log`` each, and number the lines read back.
+
+    Any installed ``codec`` will do, and None means gzip.
+    """
+    output = output or scratch_path(spark, "archive")
+    write_named_files(
+        _records(spark, data_dir).select("log_key", "log_value"),
+        key_value_line("log_key", "log_value"),
+        output,
+        F.concat(_day_of_key(), F.lit(".log")),
+        ["log_key", "log_value"],
+        compression=codec or True,
+    )
+    return read_numbered_lines(spark, output, per_file=True)
+
+
 def shard_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost records, retries and clock faults in each shard."""
     return audit_shard_clocks(_records(spark, data_dir, spread=True))

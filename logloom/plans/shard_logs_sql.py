@@ -33,6 +33,18 @@ COMPRESSED_LINES = lines_read_back(
     "SELECT *, unnest(['.gz', '.bz2']) AS extension FROM shard_records", "extension"
 )
 
+ARCHIVED_LINES = r"""
+SELECT day || '.log.lz4' AS file_name, generate_subscripts(lines, 1) - 1 AS line_no,
+       unnest(lines) AS line
+FROM (SELECT CASE WHEN regexp_full_match(log_key, '\[\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\]')
+                  THEN log_key[2:11] ELSE 'other' END AS day,
+             regexp_extract_all(
+                 string_agg(concat_ws(chr(9), log_key, log_value) || chr(10), ''
+                            ORDER BY log_key NULLS FIRST, log_value NULLS FIRST),
+                 '([^\r\n]*)(\r\n|\r|\n)', 1) AS lines
+      FROM shard_records WHERE log_key IS NOT NULL OR log_value IS NOT NULL GROUP BY day)
+"""
+
 CLOCK_AUDIT = f"""
 SELECT shard_id, count(*) AS row_count, count(*) - count(DISTINCT seq) AS repeated_seqs,
        max(seq) - min(seq) + 1 - count(DISTINCT seq) AS missing_seqs,

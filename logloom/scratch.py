@@ -47,6 +47,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def pin_partitions(scan: DataFrame) -> DataFrame:
+    """Fix how a file scan is split, which otherwise follows the executors alive at each read."""
+    spark = scan.sparkSession
+    pinned = spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema())
+    return DataFrame(pinned, spark)
+
+
 def store_table(df: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet and read it back. The table replaces the shuffles that led to it."""
     spark = df.sparkSession

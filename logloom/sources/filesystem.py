@@ -2,14 +2,32 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
+from itertools import islice
 
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+_THREADS = 32
+
+
+def literal_path(path: str) -> str:
+    """Escape the characters that Spark's readers would take for wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def in_parallel(operation: Callable[..., None], arguments: Iterable[Sequence]) -> None:
+    """Make many file system calls at once, since each mostly waits for a server."""
+    pending = iter(arguments)
+    with ThreadPoolExecutor(_THREADS) as threads:
+        while some := list(islice(pending, _THREADS * _THREADS)):
+            list(threads.map(operation, *zip(*some)))
+
 
 class Folder:
     """A folder on HDFS, an object store or a local disk. Names are relative to it."""
@@ -73,8 +91,12 @@ class Folder:
         """Whether files can be joined without moving their data, as they can on HDFS."""
         return self._fs.hasPathCapability(self._at(""), "fs.capability.paths.concat")
 
-    def link_files(self, pieces: Sequence[str], name: str) -> None:
-        """Make the file ``name`` out of sibling files; more than one needs ``can_link_files``."""
+    def link_files(self, piece_paths: Sequence[str], name: str) -> None:
+        """Make the file ``name`` out of sibling files below this folder, given by full paths."""
+        pieces = [path.removeprefix(f"{self.path}/") for path in piece_paths]
+        if not pieces:
+            self.write_text(name)
+            return
         whole = pieces[0]
         if len(pieces) > 1:
             # File systems differ in whether they keep the target's content, so it starts empty.
@@ -83,6 +105,7 @@ class Folder:
             sources = self._spark.sparkContext._gateway.new_array(self._new_path, len(pieces))
             sources[:] = [self._at(piece) for piece in pieces]
             self._fs.concat(self._at(whole), sources)
+        self._fs.mkdirs(self._at(name).getParent())
         self.rename(whole, name)
 
     def make_temporary_child(self, prefix: str) -> Folder:
@@ -100,14 +123,3 @@ class Folder:
             yield child
         finally:
             self._fs.delete(child._at(""), True)
-
-    @contextmanager
-    def work_column(self) -> Iterator[str]:
-        """Yield a unique partition column name, and remove its subfolders afterwards."""
-        column = f"pieces_{uuid.uuid4().hex[:16]}"
-        try:
-            yield column
-        finally:
-            for name in self.names():
-                if name.startswith(f"{column}="):
-                    self._fs.delete(self._at(name), True)

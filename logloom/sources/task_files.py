@@ -5,13 +5,14 @@ They go through Arrow's file systems: a mounted disk, HDFS, S3, Google Cloud Sto
 
 from __future__ import annotations
 
+import shutil
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
+from pyarrow import fs, parquet
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -28,6 +29,12 @@ def open_file(path: str) -> pa.NativeFile:
     return file_system.open_input_file(inner_path)
 
 
+def read_parquet(path: str) -> pa.Table:
+    """A whole table that Spark has written."""
+    file_system, inner_path = _locate(path)
+    return parquet.read_table(inner_path, filesystem=file_system)
+
+
 @contextmanager
 def publish_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
     """Write a file that gets its name only when it is complete.
@@ -41,3 +48,19 @@ def publish_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
     with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
         yield stream
     file_system.move(draft, f"{inner_path}/{name}")
+
+
+def concatenate_files(pieces: Sequence[str], path: str) -> None:
+    """Stream files into one. A single piece is moved instead, unless an earlier attempt did."""
+    folder, _, name = path.rpartition("/")
+    if len(pieces) != 1:
+        with publish_file(folder, name) as whole:
+            for piece in pieces:
+                with open_file(piece) as source:
+                    shutil.copyfileobj(source, whole, 8 << 20)
+        return
+    (file_system, inner_folder), (_, piece) = _locate(folder), _locate(pieces[0])
+    source, target = file_system.get_file_info([piece, f"{inner_folder}/{name}"])
+    if source.is_file or not target.is_file:
+        file_system.create_dir(inner_folder)
+        file_system.move(source.path, target.path)

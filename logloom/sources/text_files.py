@@ -7,31 +7,21 @@ with ``_SUCCESS`` as its very last step.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
-from urllib.parse import unquote
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.functions.text import percent_decode
-from logloom.operators.ordering import sort_evenly
-from logloom.sources.filesystem import SUCCESS_MARKER, Folder
+from logloom.functions.text import matches_whole, percent_decode
+from logloom.operators.ordering import number_in_order, sort_evenly
+from logloom.scratch import pin_partitions
+from logloom.sources.codecs import find_codec
+from logloom.sources.filesystem import SUCCESS_MARKER, Folder, in_parallel, literal_path
+from logloom.sources.pieces import MARK_SUCCESS, assembled_folder, join_pieces, list_pieces
 from logloom.sources.tables import small_table
 
-# The codecs whose files stay valid when joined end to end, and their file name endings.
-CODEC_EXTENSIONS = {"none": "", "gzip": ".gz", "bzip2": ".bz2", "deflate": ".deflate"}
-
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-# With more tasks than cores, two large files rarely end up with the same one.
-_TASKS_PER_CORE = 4
-
-
-def codec_name(compression: bool | str) -> str:
-    """The codec that a flag or a name asks for; compression without a name means gzip."""
-    codec = {False: "none", True: "gzip"}.get(compression, compression)
-    if codec not in CODEC_EXTENSIONS:
-        raise ValueError(f"Unknown codec {codec!r}; choose from {', '.join(CODEC_EXTENSIONS)}")
-    return codec
+_VISIBLE_NAME = r"[^_./][^/]*"
+_UNFIT_NAME = " is not the name of a file that Spark would read"
 
 
 def key_value_line(key: Column | str, value: Column | str, separator: str = "\t") -> Column:
@@ -39,10 +29,29 @@ def key_value_line(key: Column | str, value: Column | str, separator: str = "\t"
     return F.when(F.isnotnull(key) | F.isnotnull(value), F.concat_ws(separator, key, value))
 
 
+def _file_name() -> Column:
+    return percent_decode(F.col("_metadata.file_name")).alias("file_name")
+
+
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """``file_name, line`` for every line, ended by LF, CR or CRLF, of plain or compressed files."""
-    file_name = percent_decode(F.col("_metadata.file_name")).alias("file_name")
-    return spark.read.text(paths).select(file_name, F.col("value").alias("line"))
+    return spark.read.text(paths).select(_file_name(), F.col("value").alias("line"))
+
+
+def read_numbered_lines(
+    spark: SparkSession, path: str, *, per_file: bool, separator: str | None = None
+) -> DataFrame:
+    """``read_lines`` with ``line_no``, from 0 in each file or through all files in name order.
+
+    One scan counts the lines of each split and another numbers them, so none is copied or moved.
+    """
+    scan = spark.read.text(path, lineSep=separator)
+    lines = scan.select(_file_name(), "_metadata.file_block_start", F.col("value").alias("line"))
+    by, stretches = (["file_name"], []) if per_file else ([], ["file_name"])
+    numbered = number_in_order(
+        pin_partitions(lines), "line_no", by=by, stretches=[*stretches, "file_block_start"]
+    )
+    return numbered.select("file_name", "line_no", "line")
 
 
 def read_routed_lines(spark: SparkSession, path: str, *routes: str) -> DataFrame:
@@ -59,32 +68,19 @@ def _writer(
     lines = df.select(*partitions, line.alias("_line")).where(F.col("_line").isNotNull())
     return (
         lines.write.mode("overwrite" if replace else "errorifexists")
-        .option("compression", codec_name(compression))
+        .option("compression", find_codec(df.sparkSession, compression).option)
         .option("partitionOverwriteMode", "static")
         .partitionBy(*partitions)
     )
 
 
-def _unmarked_writer(
-    df: DataFrame, line: Column, partitions: Sequence[str], compression: bool | str, replace: bool
-) -> DataFrameWriter:
-    """A writer whose output does not count as finished yet."""
-    return _writer(df, line, partitions, compression, replace).option(_MARK_SUCCESS, False)
-
-
-def _visible_name(name: str) -> str:
-    if not re.fullmatch(r"[^_./][^/]*", name):
-        raise ValueError(f"{name!r} is not the name of a file that Spark would read")
-    return name
-
-
-def _parts_in_order(folder: Folder, subfolder: str = "") -> list[str]:
+def _parts_in_order(folder: Folder) -> list[str]:
     """Spark's part files by task and by file within the task; their names sort only to 99999."""
 
     def numbers(part: str) -> list[int]:
         return [int(number) for number in re.match(r"part-(\d+)-.*c(\d+)\.txt", part).groups()]
 
-    return sorted(folder.names(subfolder), key=numbers)
+    return sorted(folder.names(), key=numbers)
 
 
 def write_lines(
@@ -110,38 +106,37 @@ def write_named_files(
     line: Column,
     path: str,
     file_name: Column,
-    order: Sequence[str],
+    order: Sequence[str] | None,
     *,
-    required: Iterable[str] = (),
+    required: DataFrame | None = None,
     compression: bool | str = False,
     replace: bool = False,
     line_end: str = "\n",
 ) -> None:
-    """Write each row to the file that it names, in ``order``.
+    """Write each row to the file that it names, in ``order`` or, with None, as the rows lie.
 
-    Where the file system can link files, many tasks sort and write pieces of a large one.
-    Anywhere else a file can have only one writer, so each file is the work of one task.
-    The ``required`` files are made even if no row names them.
+    All tasks share in sorting and writing, however large one file is. The one column of
+    ``required`` names files that are made even if no row goes to them.
     """
-    folder, extension = Folder(df.sparkSession, path), CODEC_EXTENSIONS[codec_name(compression)]
-    required_files = {_visible_name(name) + extension for name in required}
-    with folder.work_column() as column:
-        named = df.withColumn(column, file_name)
-        if folder.can_link_files():
-            pieces = sort_evenly(named, [column, *order])
-        else:
-            tasks = _TASKS_PER_CORE * df.sparkSession.sparkContext.defaultParallelism
-            pieces = named.repartition(tasks, column).sortWithinPartitions(column, *order)
-        writer = _unmarked_writer(pieces, line, [column], compression, replace)
-        writer.option("maxRecordsPerFile", 0).text(path, lineSep=line_end)
-        for subfolder in folder.names():
-            name = _visible_name(unquote(subfolder.removeprefix(f"{column}="))) + extension
-            parts = [f"{subfolder}/{part}" for part in _parts_in_order(folder, subfolder)]
-            folder.link_files(parts, name)
-            required_files.discard(name)
-    for name in required_files:
-        folder.write_text(name)
-    folder.write_text(SUCCESS_MARKER)
+    spark, named = df.sparkSession, df.withColumn("_file", F.concat(F.lit("-"), file_name))
+    extension = find_codec(spark, compression).extension
+    if order is None:
+        # Spark groups each task's rows by file before it writes them, and must keep their order.
+        placed = named.withColumn("_place", F.monotonically_increasing_id())
+        ordered = placed.sortWithinPartitions("_file", "_place")
+    else:
+        ordered = sort_evenly(named, ["_file", *order])
+    with assembled_folder(spark, path, replace=replace) as (folder, pieces):
+        _writer(ordered, line, ["_file"], compression, False).text(pieces, lineSep=line_end)
+        name = percent_decode(F.regexp_extract("path", "/_file=-([^/]*)/[^/]*$", 1))
+        files = list_pieces(spark, pieces, name.alias("name"))
+        if required is not None:
+            files = files.join(required.toDF("name"), "name", "full")
+        checked_name = F.when(
+            matches_whole(F.col("name"), _VISIBLE_NAME), F.concat("name", F.lit(extension))
+        ).otherwise(F.raise_error(F.concat(F.quote("name"), F.lit(_UNFIT_NAME))))
+        whole_files = {"name": checked_name, "pieces": F.coalesce("pieces", F.array())}
+        join_pieces(files.withColumns(whole_files), folder)
 
 
 def write_ordered_lines(
@@ -154,27 +149,29 @@ def write_ordered_lines(
     compression: bool | str = False,
     replace: bool = False,
 ) -> None:
-    """Write rows as they lie, to ``<base_name>-00000``, ``-00001`` and so on, without a shuffle.
+    """Write rows as they lie, to ``<base_name>-00000``, ``-00001`` and so on.
 
-    With ``single_file`` they go to one file called ``base_name`` instead.
+    With ``single_file`` these parts become one file called ``base_name``. Either way, no row is
+    shuffled or sorted.
     """
-    _visible_name(base_name)
+    if not re.fullmatch(_VISIBLE_NAME, base_name):
+        raise ValueError(repr(base_name) + _UNFIT_NAME)
+    spark = df.sparkSession
+    extension = find_codec(spark, compression).extension
     if single_file:
-        write_named_files(
-            df.withColumn("_place", F.monotonically_increasing_id()),
-            line,
-            path,
-            F.lit(base_name),
-            ["_place"],
-            required=[base_name],
-            compression=compression,
-            replace=replace,
-        )
+        with assembled_folder(spark, path, replace=replace) as (folder, pieces):
+            _writer(df, line, [], compression, False).text(pieces)
+            parts = [f"{pieces}/{part}" for part in _parts_in_order(Folder(spark, pieces))]
+            # The first task writes a part even without rows, which lz4 would read as the end.
+            if parts[1:] and read_lines(spark, literal_path(parts[0])).isEmpty():
+                del parts[0]
+            whole = [(base_name + extension, parts)]
+            join_pieces(small_table(spark, whole, "name string, pieces array<string>"), folder)
         return
-    _unmarked_writer(df, line, [], compression, replace).text(path)
-    folder, extension = Folder(df.sparkSession, path), CODEC_EXTENSIONS[codec_name(compression)]
+    _writer(df, line, [], compression, replace).option(MARK_SUCCESS, False).text(path)
+    folder = Folder(spark, path)
     parts = _parts_in_order(folder)
     digits = max(5, len(str(len(parts))))
-    for part_no, part in enumerate(parts):
-        folder.rename(part, f"{base_name}-{part_no:0{digits}d}{extension}")
+    names = (f"{base_name}-{part_no:0{digits}d}{extension}" for part_no in range(len(parts)))
+    in_parallel(folder.rename, zip(parts, names))
     folder.write_text(SUCCESS_MARKER)

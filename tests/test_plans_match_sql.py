@@ -55,6 +55,7 @@ SQL_OF = {
     shard_logs.kv_text_write: shard_logs_sql.TEXT_LINES,
     shard_logs.kv_routed_write: shard_logs_sql.ROUTED_LINES,
     shard_logs.kv_compressed_write: shard_logs_sql.COMPRESSED_LINES,
+    shard_logs.log_archive_job: shard_logs_sql.ARCHIVED_LINES,
     shard_logs.shard_clock_audit: shard_logs_sql.CLOCK_AUDIT,
     shard_logs.event_clock_restamp: shard_logs_sql.RESTAMPED_RECORDS,
     shard_logs.log_load_job: shard_logs_sql.PARSED_RECORDS,
