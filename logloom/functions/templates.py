@@ -49,19 +49,36 @@ def has_unclosed_brace(token: Column) -> Column:
     return matches_whole(token, r"[^{]*\{[^}]*")
 
 
+def _token_fault(token: Column) -> Column:
+    """Why a token cannot be printed unless it is suppressed; null if it can."""
+    takes_argument = token_directive(token).isin(*DIRECTIVES_WITH_ARGUMENT)
+    return (
+        F.when(token == "", "is empty")
+        .when(matches_whole(token, r"(?s)(?:\\.)*+\\?"), "has nothing but escapes")
+        .when(has_unclosed_brace(token) & takes_argument, "has an unclosed brace")
+    )
+
+
 def token_verdict(token: Column) -> Column:
     """``suppressed``, ``malformed``, ``field`` or ``ignored``, whichever applies first."""
-    directive = token_directive(token)
-    nothing_but_escapes = matches_whole(token, r"(?s)(?:\\.)*+\\?")
-    loses_argument = has_unclosed_brace(token) & directive.isin(*DIRECTIVES_WITH_ARGUMENT)
     return (
         F.when(token_modifier(token) == "-", "suppressed")
-        .when(nothing_but_escapes | loses_argument, "malformed")
-        .when(directive.isin(*DIRECTIVES), "field")
+        .when(_token_fault(token).isNotNull(), "malformed")
+        .when(token_directive(token).isin(*DIRECTIVES), "field")
         .otherwise("ignored")
     )
 
 
+def template_problem(log_format: Column) -> Column:
+    """Why no line can be printed with a template, such as ``token 2 is empty``; else null."""
+
+    def complaint(token: Column, token_no: Column) -> Column:
+        fault = F.when(~token.contains("%-"), _token_fault(token))
+        return F.concat(F.format_string("token %d ", token_no), fault)
+
+    return F.get(F.array_compact(F.transform(template_tokens(log_format), complaint)), 0)
+
+
 def _slot(token: Column) -> Column:
     """How one token prints; null if it prints nothing at all."""
     directive, argument = token_directive(token), token_argument(token)
@@ -92,17 +109,8 @@ def template_slots(log_format: Column) -> Column:
     """A line's layout, as ``array<struct<form, form_no, argument, wrapper, prefix, suffix>>``.
 
     ``form`` is a key of ``FORMS`` and ``form_no`` its place there, from 1; both are null in a
-    suppressed slot. Unknown tokens have no slot. A template with a doubled space or an unclosed
-    brace has no layout, which gives null.
+    suppressed slot. Unknown tokens have no slot. A template with a ``template_problem`` has no
+    layout, which gives null.
     """
-    tokens = template_tokens(log_format)
-    broken = F.exists(tokens, lambda token: (token == "") | has_unclosed_brace(token))
-    return F.when(~broken, F.filter(F.transform(tokens, _slot), lambda slot: slot.isNotNull()))
-
-
-def runnable_slots(log_format: Column) -> Column:
-    """The layout of a template that a run may start with: null if any token is malformed."""
-    malformed = F.exists(
-        template_tokens(log_format), lambda token: token_verdict(token) == "malformed"
-    )
-    return F.when(~malformed, template_slots(log_format))
+    slots = F.filter(F.transform(template_tokens(log_format), _slot), lambda slot: slot.isNotNull())
+    return F.when(template_problem(log_format).isNull(), slots)

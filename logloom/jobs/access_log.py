@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 from logloom.functions.clock import DEFAULT_START, key_time
 from logloom.functions.draws import DEFAULT_SEED
 from logloom.operators.log_generation import LogGenerator
-from logloom.operators.ordering import number_in_order
 from logloom.operators.shards import Remainder, shard_rows
 from logloom.operators.sketches import fingerprint
-from logloom.scratch import checkpoint
 from logloom.sources.filesystem import SUCCESS_MARKER, Folder
 from logloom.sources.settings import DEFAULT_FILE_NAME, RunSettings
 from logloom.sources.text_files import (
     key_value_line,
+    read_numbered_lines,
     read_routed_lines,
     write_lines,
     write_ordered_lines,
@@ -135,13 +134,16 @@ class LogRun:
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """``line_no, log_key, log_value`` for each line of a log that ``LogRun.write`` has written."""
-    split = ["file_name", "file_block_start"]
-    lines = spark.read.text(path).select(
-        F.col("value").alias("line"), *(f"_metadata.{name}" for name in split)
-    )
-    numbered = number_in_order(checkpoint(lines), "line_no", split)
-    return _with_key_and_value(numbered).select("line_no", "log_key", "log_value")
+    """``line_no, log_key, log_value`` for each record that ``LogRun.write`` has written.
+
+    A record ends where the next key opens a line, so line breaks within its words survive.
+    """
+    records = read_numbered_lines(spark, path, per_file=False, separator="\n[")
+    line = F.col("line")
+    opened = F.when(line.startswith("["), line).otherwise(F.concat(F.lit("["), line))
+    whole = F.when(line.endswith("\n"), F.rtrim(opened, F.lit("\n"))).otherwise(opened)
+    parted = _with_key_and_value(records.withColumn("line", whole))
+    return parted.select("line_no", "log_key", "log_value")
 
 
 def _with_key_and_value(lines: DataFrame) -> DataFrame:

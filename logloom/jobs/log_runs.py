@@ -9,42 +9,73 @@ from pyspark.sql import functions as F
 
 from logloom.functions.draws import DEFAULT_SEED
 from logloom.functions.log_fields import FIELD_DOMAINS
-from logloom.functions.numbers import ceiling_quotient, quotient
-from logloom.functions.templates import runnable_slots
+from logloom.functions.numbers import ceiling_quotient
+from logloom.functions.templates import template_slots
+from logloom.operators.expansion import count_in_place
 from logloom.operators.generation import dictionary_names
 from logloom.operators.log_generation import forms_without_words, generate_by_layout
-from logloom.operators.shards import Remainder, expand_runs
+from logloom.operators.shards import with_shard_clock
 from logloom.operators.word_pool import WordPool
 from logloom.scratch import checkpoint
 from logloom.session import task_count
+from logloom.sources.pieces import assembled_folder, join_pieces, list_pieces
 from logloom.sources.settings import DEFAULT_FILE_NAME, with_settings
-from logloom.sources.text_files import codec_name, key_value_line, write_lines
+from logloom.sources.text_files import key_value_line, write_lines
 
-_MAX_ESCAPED_NAME_LENGTH = 200
-_LEAST_FILE_LINES = 8192
+# Neither HDFS nor a local disk can store a longer name.
+_FILE_SYSTEM_NAME_BYTES = 255
+# What would lead out of a run's folder, or cannot be part of a name in Hadoop.
+_NAME_ESCAPES = {"/": "%2F", ":": "%3A", r"\A\.(?=\.?\z)": "%2E"}
+_LEAST_SHARE_LINES = 8192
+
+
+def _log_file() -> Column:
+    name = F.coalesce("file_name", F.lit(DEFAULT_FILE_NAME))
+    for unfit, escape in _NAME_ESCAPES.items():
+        name = F.regexp_replace(name, unfit, escape)
+    return F.concat(name, F.when(F.col("is_compress"), ".gz").otherwise(""))
 
 
 def _problem(pool: WordPool) -> Column:
     lacks_words = F.exists("slots", lambda slot: slot["form"].isin(forms_without_words(pool)))
-    name_too_long = F.length(F.url_encode("file_name")) > _MAX_ESCAPED_NAME_LENGTH
+    cannot_exist = F.octet_length(_log_file()) > _FILE_SYSTEM_NAME_BYTES
     return (
         F.when(F.isnotnull("problem"), F.col("problem"))
         .when(F.isnull("slots"), "logFormat is malformed")
         .when(lacks_words, "logFormat needs an unknown or empty dictionary")
-        .when(name_too_long, "fileName is too long")
+        .when(cannot_exist, "fileName is longer than file systems allow")
     )
 
 
-def _writer_no(tasks: int) -> Column:
-    """The task that writes a line.
+def _placed_ticks(orders: DataFrame, tasks: int) -> DataFrame:
+    """The rows of all runs, each born in the task ``task_no`` that will write it.
 
-    Short logs are dealt out evenly, because it is their files that cost the time. A long log
-    takes consecutive tasks, so the order of its file names is the order of its lines.
+    Short logs are dealt out evenly, because it is their files that cost the time. A long log is
+    shared among consecutive tasks, so the order of its pieces is the order of its lines.
     """
-    task_lines = F.greatest(ceiling_quotient(F.col("total_lines"), tasks), F.lit(_LEAST_FILE_LINES))
-    span = ceiling_quotient(F.col("total_lines"), task_lines)
-    first = F.pmod(F.xxhash64("run_id"), tasks - span + 1)
-    return (first + quotient(F.col("row_no"), task_lines)).cast("int")
+    total = F.col("total_lines")
+    share_lines = F.greatest(ceiling_quotient(total, tasks), F.lit(_LEAST_SHARE_LINES))
+    share_count = ceiling_quotient(total, share_lines)
+    first_task = F.pmod(F.xxhash64("run_id"), tasks - share_count + 1)
+    shares = (
+        orders.withColumn("share", F.explode(F.sequence(F.lit(0), share_count - 1)))
+        .withColumn("task_no", (first_task + F.col("share")).cast("int"))
+        .repartitionById(tasks, "task_no")
+    )
+    start = F.col("share") * share_lines
+    rows = count_in_place(shares, start, F.least(start + share_lines, total), "row_no")
+    ticks = with_shard_clock(rows, total, F.col("maps_num"), F.col("started_at"))
+    return ticks.select("task_no", "run_id", "row_no", "ts", "slots")
+
+
+def run_records(
+    orders: DataFrame, pool: WordPool, env: Mapping[str, str] | None, seed: int
+) -> DataFrame:
+    """The records of runs with lines, given by their settings and ``slots``, ready for writing."""
+    tasks = task_count(orders.sparkSession)
+    ticks, keys = _placed_ticks(orders, tasks), ["run_id", "row_no"]
+    records = generate_by_layout(ticks, keys, tasks, pool, env=env, seed=seed)
+    return records.sortWithinPartitions(*keys)
 
 
 def carry_out_runs(
@@ -57,41 +88,41 @@ def carry_out_runs(
 ) -> DataFrame:
     """Write a log for each row of ``run_id, started_at, config_xml``, and report on every run.
 
-    A log is the folder ``<output>/codec=<codec>/log=<run_id>-<fileName>``, whose files are in
-    time order. Each run's own ``outputPath`` is ignored, so no order can write anywhere else.
-    Runs with bad settings are reported with their ``problem`` and hold up no others.
+    A log is the file ``<run_id>/<fileName>`` in the new folder ``output``, with ``.gz`` if it is
+    compressed. Each run's own ``outputPath`` is ignored, so no order can write anywhere else.
+    Runs with bad settings are reported with their ``problem`` and hold up no others, and a
+    ``remark`` points out a log whose template prints nothing.
     """
+    spark = runs.sparkSession
     pool = WordPool(words, dictionary_names(FIELD_DOMAINS.values()))
-    log_name = F.concat_ws("-", "run_id", F.coalesce("file_name", F.lit(DEFAULT_FILE_NAME)))
     orders = checkpoint(
         with_settings(runs)
-        .withColumn("slots", runnable_slots(F.col("log_format")))
-        .withColumns({"problem": _problem(pool), "log": log_name})
+        .withColumn("slots", template_slots(F.col("log_format")))
+        .withColumns({"problem": _problem(pool), "name": F.concat_ws("/", "run_id", _log_file())})
     )
     accepted = F.isnull("problem")
-    tasks = task_count(runs.sparkSession)
-    ticks = expand_runs(
-        orders.where(accepted), "total_lines", "maps_num", "started_at", Remainder.LAST
-    ).select("is_compress", "log", "row_no", "ts", "slots", _writer_no(tasks).alias("writer_no"))
-    records = (
-        generate_by_layout(ticks, ["log", "row_no"], pool, env=env, seed=seed)
-        .repartitionById(tasks, "writer_no")
-        .sortWithinPartitions("log", "row_no")
-    )
-    for compressed in (False, True):
-        write_lines(
-            records.where(F.col("is_compress") == compressed),
-            key_value_line("log_key", "log_value"),
-            f"{output}/codec={codec_name(compressed)}",
-            compression=compressed,
-            routes={"log": F.col("log")},
-        )
     written = accepted & (F.col("total_lines") > 0)
+    with assembled_folder(spark, output) as (folder, pieces):
+        for compressed in (False, True):
+            chosen = orders.where(written & (F.col("is_compress") == compressed))
+            write_lines(
+                run_records(chosen, pool, env, seed),
+                key_value_line("log_key", "log_value"),
+                f"{pieces}/{compressed}",
+                compression=compressed,
+                routes={"run_id": F.col("run_id")},
+            )
+        run_id = F.regexp_extract("path", "/run_id=([^/]+)/[^/]*$", 1).cast("bigint")
+        logs = list_pieces(spark, pieces, run_id.alias("run_id")).join(orders, "run_id")
+        join_pieces(logs.select("name", "pieces"), folder)
+
+    prints_nothing = written & (F.size("slots") == 0)
     return orders.select(
         "run_id",
         F.when(written, "written").when(accepted, "empty").otherwise("rejected").alias("outcome"),
         "problem",
-        F.when(written, F.col("log")).alias("log_name"),
+        F.when(prints_nothing, "logFormat has no directive between quotes").alias("remark"),
+        F.when(written, F.col("name")).alias("log_name"),
         F.when(accepted, F.col("is_compress")).alias("compressed"),
         F.when(accepted, F.col("maps_num")).alias("shard_count"),
         F.when(accepted, F.col("total_lines")).otherwise(0).alias("line_count"),

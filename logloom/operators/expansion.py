@@ -11,24 +11,36 @@ _CHUNK_ROWS = 8192
 
 
 def _starts(first: Column, span: int, step: int) -> Column:
-    last = F.least(first + span, F.col("_count")) - 1
+    last = F.least(first + span, F.col("_stop")) - 1
     return F.explode(F.sequence(first, last, F.lit(step).cast("bigint")))
 
 
-def repeat_rows(df: DataFrame, count: Column, index: str) -> DataFrame:
-    """Repeat each row ``count`` times, numbering its copies from 0 in the column ``index``.
-
-    A count is cut into blocks and those into chunks. Only the chunks are shuffled; their rows
-    come into being afterwards, so no task builds a large array or works through a large count.
-    """
+def _chunks(df: DataFrame, start: Column, stop: Column) -> DataFrame:
+    """A range is cut into blocks and those into chunks, so that no large array is ever built."""
     block_rows = _CHUNK_ROWS * _CHUNK_ROWS
-    every_block = F.expr(f"explode(sequence(0L, _count - 1, {block_rows}L))")
+    every_block = F.explode(F.sequence(start, F.col("_stop") - 1, F.lit(block_rows)))
     return (
-        df.withColumn("_count", count.cast("bigint"))
-        .where(F.col("_count") > 0)
+        df.withColumn("_stop", stop.cast("bigint"))
+        .where(F.col("_stop") > start)
         .withColumn("_block", every_block)
         .withColumn("_chunk", _starts(F.col("_block"), block_rows, _CHUNK_ROWS))
-        .repartition(task_count(df.sparkSession))
-        .withColumn(index, _starts(F.col("_chunk"), _CHUNK_ROWS, 1))
-        .drop("_count", "_block", "_chunk")
     )
+
+
+def _rows_of(chunks: DataFrame, index: str) -> DataFrame:
+    rows = chunks.withColumn(index, _starts(F.col("_chunk"), _CHUNK_ROWS, 1))
+    return rows.drop("_stop", "_block", "_chunk")
+
+
+def count_in_place(df: DataFrame, start: Column, stop: Column, index: str) -> DataFrame:
+    """Repeat each row within its task, for every ``index`` from ``start`` up to ``stop``."""
+    return _rows_of(_chunks(df, start, stop), index)
+
+
+def repeat_rows(df: DataFrame, count: Column, index: str) -> DataFrame:
+    """Repeat each row ``count`` times, numbering its copies from 0 in the column ``index``.
+
+    Only chunks of a count are shuffled; their rows come into being afterwards, so no task works
+    through a large count.
+    """
+    return _rows_of(_chunks(df, F.lit(0), count).repartition(task_count(df.sparkSession)), index)

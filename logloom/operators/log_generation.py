@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +13,9 @@ from logloom.functions.clock import log_key
 from logloom.functions.domains import Constant, Domain
 from logloom.functions.draws import DEFAULT_SEED, row_seed, substream
 from logloom.functions.log_fields import FIELD_DOMAINS, FORMS
-from logloom.functions.text import strip_controls
 from logloom.operators.generation import dictionary_names, draw_columns, open_required_words
-from logloom.operators.log_printing import line_layout, print_line, print_slot
-from logloom.operators.word_pool import Pick, WordPool
+from logloom.operators.log_printing import line_layout, print_line, with_printed_line
+from logloom.operators.word_pool import WordPool
 
 _FORMS_WITH_WORDS = {
     name: FIELD_DOMAINS[form.field]
@@ -23,7 +23,6 @@ _FORMS_WITH_WORDS = {
     if form.field in FIELD_DOMAINS and FIELD_DOMAINS[form.field].word_sources
 }
 _MOST_WORDS_PER_SLOT = max(len(domain.word_sources) for domain in _FORMS_WITH_WORDS.values())
-_WORD_COLUMNS = [f"_word_{word_no}" for word_no in range(_MOST_WORDS_PER_SLOT)]
 
 
 class LogGenerator:
@@ -79,67 +78,53 @@ def forms_without_words(pool: WordPool) -> list[str]:
     ]
 
 
-def _slot_picks(pool: WordPool, forms: Iterable[str]) -> dict[str, Pick]:
-    """The first and any further word of each slot row that has one of the given forms."""
-    picks = {}
-    for word_no, column in enumerate(_WORD_COLUMNS):
+def _word_positions(pool: WordPool, slot: Column, slot_seed: Column) -> Column:
+    """Where in the pool each word of a slot is; null for those that its form does not need."""
+    positions = []
+    for word_no in range(_MOST_WORDS_PER_SLOT):
         forms_by_source = defaultdict(list)
-        for name in forms:
-            for source in _FORMS_WITH_WORDS[name].word_sources[word_no : word_no + 1]:
+        for name, domain in _FORMS_WITH_WORDS.items():
+            for source in domain.word_sources[word_no : word_no + 1]:
                 forms_by_source[source].append(name)
-        position, dictionaries = F.lit(None).cast("bigint"), frozenset()
-        for source, names in forms_by_source.items():
-            pick = pool.draw(source, substream(F.col("_seed"), column))
-            position = F.when(F.col("_slot.form").isin(names), pick.position).otherwise(position)
-            dictionaries |= pick.dictionaries
-        picks[column] = Pick(position, dictionaries)
-    return picks
-
-
-def _with_slot_words(slots: DataFrame, pool: WordPool) -> DataFrame:
-    """Add each slot's words. Only the slots that need a large dictionary are shuffled for it."""
-    near_forms, far_forms = [], []
-    for name, domain in _FORMS_WITH_WORDS.items():
-        is_near = pool.broadcast_names.issuperset(filter(pool.size, dictionary_names([domain])))
-        (near_forms if is_near else far_forms).append(name)
-    is_far = F.coalesce(F.col("_slot.form").isin(far_forms), F.lit(False))
-    near = pool.attach(slots.where(~is_far), _slot_picks(pool, near_forms))
-    if not far_forms:
-        return near
-    return near.unionByName(pool.attach(slots.where(is_far), _slot_picks(pool, far_forms)))
+        word_seed = substream(slot_seed, f"word {word_no}")
+        choices = (
+            F.when(slot["form"].isin(names), pool.draw(source, word_seed).position)
+            for source, names in forms_by_source.items()
+        )
+        positions.append(F.coalesce(*choices))
+    return F.array(*positions)
 
 
 def generate_by_layout(
     ticks: DataFrame,
     keys: Sequence[str],
+    tasks: int,
     pool: WordPool,
     *,
     env: Mapping[str, str] | None = None,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Replace the ``slots`` column of distinct rows with a time ``ts`` by a drawn log record.
+    """Replace the ``slots`` column of rows with a time ``ts`` by a drawn log record.
 
-    One plan serves any number of templates: each slot becomes a row, draws the value of its
-    form, and the pieces of a line are put together again.
+    One plan serves any number of templates. The rows have distinct ``keys``, and lie in the
+    partition ``task_no`` of ``tasks``. Each line is built there, so no line is ever shuffled.
     """
-    kept = ticks.drop("slots").columns
-    slot, slot_seed = F.col("_slot"), F.col("_seed")
     settings = F.create_map(*(F.lit(text) for entry in (env or {}).items() for text in entry))
 
-    def value_of(field: str) -> Column:
+    def slot_seed(slot_no: Column) -> Column:
+        return substream(F.col("_seed"), slot_no)
+
+    def value_in(slot: Column, slot_no: Column, field: str) -> Column:
         if field == "ts":
             return F.col("ts")
         if field == "env_value":
             return settings.cast("map<string,string>")[slot["argument"]]
-        return FIELD_DOMAINS[field].draw(slot_seed, map(F.col, _WORD_COLUMNS))
-
-    slots = ticks.select(*kept, F.posexplode_outer("slots").alias("_slot_no", "_slot"))
-    seeded = slots.withColumn("_seed", row_seed(seed, *keys, "_slot_no"))
-    piece = F.struct("_slot_no", print_slot(slot, value_of).alias("text"))
-    pieces = _with_slot_words(seeded, pool).select(
-        *kept, F.when(slot.isNotNull(), piece).alias("_piece")
-    )
-    line = F.array_join(F.sort_array(F.collect_list("_piece"))["text"], " ")
-    return pieces.groupBy(*kept).agg(
-        log_key(F.col("ts")).alias("log_key"), strip_controls(line).alias("log_value")
+        words = (F.col("_words")[slot_no * _MOST_WORDS_PER_SLOT + word_no] for word_no in count())
+        return FIELD_DOMAINS[field].draw(slot_seed(slot_no), words)
+
+    positions = F.transform("slots", lambda slot, n: _word_positions(pool, slot, slot_seed(n)))
+    seeded = ticks.withColumn("_seed", row_seed(seed, *keys))
+    worded = pool.attach_many(seeded, ["task_no", *keys], tasks, F.flatten(positions), "_words")
+    return with_printed_line(worded, "log_value", "slots", value_in).select(
+        *ticks.drop("slots").columns, log_key(F.col("ts")).alias("log_key"), "log_value"
     )

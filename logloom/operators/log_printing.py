@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -17,12 +17,10 @@ from logloom.operators.joins import LookupTable
 from logloom.scratch import checkpoint
 from logloom.sources.tables import evaluate
 
-_log = logging.getLogger(__name__)
-
 
 def line_layout(spark: SparkSession, log_format: str | None) -> list[Row]:
     """The slots of one template, read once so that its lines compile to plain expressions."""
-    slots = evaluate(spark, templates.runnable_slots(F.lit(log_format).cast("string")))
+    slots = evaluate(spark, templates.template_slots(F.lit(log_format).cast("string")))
     if slots is None:
         raise ValueError(f"Malformed log template: {log_format!r}")
     return slots
@@ -54,7 +52,7 @@ def print_line(layout: Sequence[Row], value_at: Callable[[int, str], Column]) ->
     return strip_controls(_glue(parts[1:]))
 
 
-def print_slot(slot: Column, value_of: Callable[[str], Column]) -> Column:
+def _print_slot(slot: Column, value_of: Callable[[str], Column]) -> Column:
     """One piece of a line whose layout is data; only the form that the slot names is evaluated."""
     values = {field: value_of(field) for field in {form.field for form in FORMS.values()}}
     texts = kept_compilable([form.text(values[form.field]) for form in FORMS.values()])
@@ -63,39 +61,45 @@ def print_slot(slot: Column, value_of: Callable[[str], Column]) -> Column:
     return _glue(_fill(slot, chosen))
 
 
+def _own_column(_slot: Column, _slot_no: Column, field: str) -> Column:
+    return F.col(field)
+
+
+def with_printed_line(
+    df: DataFrame,
+    name: str,
+    slots: str,
+    value_in: Callable[[Column, Column, str], Column] = _own_column,
+) -> DataFrame:
+    """Add the line that each row's own ``slots`` lay out.
+
+    ``value_in(slot, slot_no, field)`` supplies each typed value; by default, the field's column.
+    """
+    pieces = F.transform(slots, lambda slot, n: _print_slot(slot, partial(value_in, slot, n)))
+    joined = df.withColumn(name, F.array_join(pieces, " "))
+    return joined.withColumn(name, strip_controls(F.col(name)))
+
+
 def print_records(spark: SparkSession, log_format: str | None) -> Column:
     """The line of each record, whose columns are named after the fields that it prints."""
     return print_line(line_layout(spark, log_format), lambda _, field: F.col(field))
 
 
 def malformed_templates(log_templates: DataFrame) -> DataFrame:
-    """The rows of a ``template_id, log_format`` table that no line can be printed with."""
-    return log_templates.where(templates.template_slots(F.col("log_format")).isNull())
+    """The rows whose ``log_format`` no line can be printed with, each with its ``problem``."""
+    problem = templates.template_problem(F.col("log_format"))
+    return log_templates.withColumn("problem", problem).where(F.isnotnull("problem"))
 
 
 def print_by_template(records: DataFrame, log_templates: DataFrame) -> DataFrame:
     """Add ``log_value``, printed with the template that each record's ``template_id`` names.
 
     Each template is read once and joined to its records, so there may be any number of them.
-    Malformed templates are logged first. Their lines, and those of unknown templates, are null.
+    The lines of malformed and of unknown templates are null.
     """
     slots = templates.template_slots(F.col("log_format")).alias("_slots")
-    layouts = checkpoint(log_templates.select("template_id", slots))
-    malformed = layouts.where(F.col("_slots").isNull())
-    count, lowest, highest = malformed.agg(
-        F.count("*"), F.min("template_id"), F.max("template_id")
-    ).first()
-    if count:
-        _log.warning("%d malformed templates, with ids from %s to %s", count, lowest, highest)
-
-    pieces = F.transform("_slots", lambda slot: print_slot(slot, F.col))
-    return (
-        LookupTable(layouts, ["template_id"])
-        .attach(records)
-        .withColumn("log_value", F.array_join(pieces, " "))
-        .withColumn("log_value", strip_controls(F.col("log_value")))
-        .drop("_slots")
-    )
+    layouts = LookupTable(checkpoint(log_templates.select("template_id", slots)), ["template_id"])
+    return with_printed_line(layouts.attach(records), "log_value", "_slots").drop("_slots")
 
 
 def check_templates(df: DataFrame, log_format: str) -> DataFrame:

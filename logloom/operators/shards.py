@@ -37,7 +37,8 @@ def numbered_rows(spark: SparkSession, rows: range, name: str) -> DataFrame:
     return spark.range(rows.start, rows.stop, numPartitions=tasks).toDF(name)
 
 
-def _with_shard_clock(rows: DataFrame, total: Column, shards: Column, start: Column) -> DataFrame:
+def with_shard_clock(rows: DataFrame, total: Column, shards: Column, start: Column) -> DataFrame:
+    """Add the ``shard, seq, ts`` of each ``row_no`` of a run."""
     row_no = F.col("row_no")
     in_use = F.when(total < shards, 1).otherwise(shards)
     even_share = quotient(total, in_use)
@@ -66,7 +67,7 @@ def shard_rows(
         raise ValueError(f"Cannot divide {total} rows among {shards} shards")
     wanted = range(Remainder(remainder).row_count(total, shards))[part]
     rows = numbered_rows(spark, wanted, "row_no")
-    return _with_shard_clock(rows, F.lit(total), F.lit(shards), F.lit(start))
+    return with_shard_clock(rows, F.lit(total), F.lit(shards), F.lit(start))
 
 
 def expand_runs(
@@ -75,7 +76,7 @@ def expand_runs(
     """``shard_rows`` for a table of runs, whose named columns give each run's figures."""
     row_count = Remainder(remainder).row_count(F.col(total), F.col(shards))
     rows = repeat_rows(runs, row_count, "row_no")
-    return _with_shard_clock(rows, F.col(total), F.col(shards), F.col(start))
+    return with_shard_clock(rows, F.col(total), F.col(shards), F.col(start))
 
 
 def restamp(records: DataFrame, start: datetime = DEFAULT_START) -> DataFrame:

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import cached_property, reduce
 from itertools import accumulate
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.draws import one_of, substream, uniform_index
-from logloom.operators.joins import LookupTable, row_bytes
+from logloom.operators.joins import row_bytes, row_salt
 from logloom.operators.ordering import number_rows
 from logloom.scratch import checkpoint
 from logloom.session import broadcast_limit
@@ -92,6 +94,37 @@ class WordPool:
             positions = [one_of(substream(seed, "dictionary"), F.array(*positions))]
         return Pick(positions[0], frozenset(names & self._spans.keys()))
 
+    def _is_far(self, position: Column) -> Column:
+        """Whether a position lies in a dictionary that is too large to be broadcast."""
+        far = (span for name, span in self._spans.items() if name not in self.broadcast_names)
+        within = (position.between(span.start, span.stop - 1) for span in far)
+        return position.isNotNull() & reduce(or_, within, F.lit(False))
+
+    @cached_property
+    def _near_words(self) -> DataFrame:
+        near = self.words.where(F.col("dict_name").isin(sorted(self.broadcast_names)))
+        return F.broadcast(near.select("position", "word"))
+
+    def _with_near_word(self, rows: DataFrame, position: Column, column: str) -> DataFrame:
+        """Add the word from a broadcast dictionary, or fill it in where ``column`` has none."""
+        if column in rows.columns:
+            both = self._with_near_word(rows, position, "_near_word")
+            return both.withColumn(column, F.coalesce(column, "_near_word")).drop("_near_word")
+        copied = self._near_words.toDF("_near", column)
+        return rows.join(copied, position == F.col("_near"), "left").drop("_near")
+
+    def _with_far_word(self, picks: DataFrame) -> DataFrame:
+        """Add the ``_word`` of each ``_position`` in a large dictionary, by a shuffle join.
+
+        Picks fall evenly on such a dictionary, so no key is hot. The other rows get a negative
+        key of their own, which finds nothing.
+        """
+        position = F.col("_position")
+        nowhere = -1 - F.shiftrightunsigned(row_salt(picks), 1)
+        key = F.when(self._is_far(position), position).otherwise(nowhere)
+        words = self.words.select("position", "word").toDF("_far", "_word").hint("merge")
+        return picks.withColumn("_far", key).join(words, "_far", "left").drop("_far")
+
     def attach(self, rows: DataFrame, picks: Mapping[str, Pick]) -> DataFrame:
         """Add one column of words per pick.
 
@@ -105,32 +138,50 @@ class WordPool:
         }
         if shuffled:
             rows = self._attach_by_shuffle(rows, shuffled)
-        copied = self.words.where(F.col("dict_name").isin(sorted(self.broadcast_names)))
-        copied = F.broadcast(copied.select("position", "word"))
         for column, pick in picks.items():
-            if column not in shuffled:
-                found = pick.position == F.col("_position")
-                rows = rows.join(copied.toDF("_position", column), found, "left").drop("_position")
+            if column not in shuffled or pick.dictionaries & self.broadcast_names:
+                rows = self._with_near_word(rows, pick.position, column)
         return rows
 
     def _attach_by_shuffle(self, rows: DataFrame, positions: Mapping[str, Column]) -> DataFrame:
         """Look each pick up as a row of its own, and send the word back to its row's partition."""
-        at_home = rows.withColumn("_home", F.spark_partition_id())
-        last_home = at_home.agg(F.zeroifnull(F.max("_home"))).first()[0]
-        wanted = at_home.select(
+        wanted = rows.withColumn("_home", F.spark_partition_id()).select(
             "*", F.posexplode(F.array(*positions.values())).alias("_pick", "_position")
         )
-        words = self.words.select("position", "word").toDF("_position", "_word")
         side_by_side = (
             F.max(F.when(F.col("_pick") == pick_no, F.col("_word"))).alias(column)
             for pick_no, column in enumerate(positions)
         )
         return (
-            LookupTable(words, ["_position"])
-            .attach(wanted)
-            .repartitionById(last_home + 1, "_home")
+            self._with_far_word(wanted)
+            .repartitionById(max(rows.rdd.getNumPartitions(), 1), "_home")
             .groupBy("_home", *rows.columns)
             .agg(F.count_if(F.col("_pick") == 0).alias("_copies"), *side_by_side)
             .withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies")))
             .drop("_home", "_copies")
         )
+
+    def attach_many(
+        self, rows: DataFrame, keys: Sequence[str], tasks: int, positions: Column, name: str
+    ) -> DataFrame:
+        """Add a map from each index of the array ``positions`` that is not null to its word.
+
+        ``keys`` identify a row, and the first of them is the number of its partition among
+        ``tasks``. Nothing is shuffled unless a dictionary is large, and rows end where they began.
+        """
+        numbered = F.transform(positions, lambda at, n: F.struct(n.alias("_pick"), at.alias("at")))
+        listed = rows.withColumn("_picks", F.filter(numbered, lambda pick: pick["at"].isNotNull()))
+        # What else a row holds goes along only once, with an extra pick that finds no word.
+        rest = F.when(F.isnull("_pick"), F.struct(*rows.drop(*keys).columns)).alias("_rest")
+        picks = listed.select(
+            "*", F.inline(F.array_append("_picks", F.lit(None))).alias("_pick", "_position")
+        ).select(*keys, "_pick", "_position", rest)
+        if self._spans.keys() - self.broadcast_names:
+            picks = self._with_far_word(picks).repartitionById(tasks, keys[0])
+        entry = F.when(F.isnotnull("_pick"), F.struct("_pick", "_word"))
+        return (
+            self._with_near_word(picks, F.col("_position"), "_word")
+            .groupBy(*keys)
+            .agg(F.any_value("_rest", True).alias("_rest"), F.collect_list(entry).alias(name))
+            .select(*keys, "_rest.*", F.map_from_entries(name).alias(name))
+        )

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.clock import log_key
 from logloom.functions.log_fields import COMBINED_FORMAT, FULL_FORMAT
-from logloom.operators.log_printing import print_by_template, print_records
+from logloom.operators.log_printing import malformed_templates, print_by_template, print_records
+from logloom.scratch import scratch_path, store_table
 from logloom.sources.tables import read_table
 
+_log = logging.getLogger(__name__)
+
 
 def render_combined_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request as a keyed line in the combined format."""
@@ -26,8 +31,11 @@ def render_all_directives(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "access_records").select("record_id", line)
 
 
-def render_by_template(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request as a line in the format of the server that handled it."""
+def render_by_template(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
+    """Each request as a line in its server's format. Malformed templates go to ``report`` first."""
+    report = report or scratch_path(spark, "malformed-templates")
+    log_templates = read_table(spark, data_dir, "log_templates")
+    if count := store_table(malformed_templates(log_templates), report).count():
+        _log.warning("%d malformed templates are listed, with their problems, in %s", count, report)
     records = read_table(spark, data_dir, "access_records", spread=True)
-    printed = print_by_template(records, read_table(spark, data_dir, "log_templates"))
-    return printed.select("record_id", "log_value")
+    return print_by_template(records, log_templates).select("record_id", "log_value")

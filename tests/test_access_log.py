@@ -3,18 +3,20 @@
 import gzip
 import re
 from dataclasses import replace
-from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from logloom.functions.domains import Choice
 from logloom.functions.log_fields import DIRECTIVES, FULL_FORMAT
+from logloom.functions.templates import template_slots
 from logloom.jobs.access_log import LogRun, read_log
-from logloom.jobs.log_runs import carry_out_runs
+from logloom.jobs.log_runs import carry_out_runs, run_records
 from logloom.operators.log_generation import LogGenerator
 from logloom.operators.log_parsing import SITE_FORMAT, parse_records
 from logloom.operators.shards import Remainder, shard_rows
+from logloom.operators.word_pool import WordPool
 from logloom.plans.runs import access_log_runs_any_template, shard_row_source
 from logloom.session import session_setting
 from logloom.sources.settings import RunSettings
@@ -111,6 +113,22 @@ def test_the_full_log_is_written_in_time_order(spark, words, tmp_path, either_sc
         assert_same_rows(read_log(spark, str(tmp_path / "out")), records)
 
 
+def test_records_with_line_breaks_in_their_words_read_back_whole(spark, words, tmp_path):
+    run = run_into(tmp_path / "out", '"%r %>s"', 50)
+    records = run.write(spark, words.replace("No.", "one\ntwo\r\nthree\r"))
+    assert_same_rows(read_log(spark, str(tmp_path / "out")), rows_of(records))
+
+
+@pytest.mark.parametrize("limit", ["-1", "1KB"])
+def test_large_dictionaries_change_no_line_and_cost_no_extra_scan(spark, words, limit):
+    more = words.union(spark.range(200).selectExpr("'Englishwords'", "concat('Word', id)"))
+    lines = values_of(spark, '"%f %u %r"', more, count=200)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", limit):
+        assert sorted(values_of(spark, '"%f %u %r"', more, count=200)) == sorted(lines)
+        unreadable = shard_rows(spark, 9, 1).where("assert_true(row_no < 0) IS NULL")
+        LogGenerator(spark, '"%f"', more).generate(unreadable, ["row_no"])
+
+
 def test_generating_with_small_dictionaries_neither_shuffles_nor_sorts(spark, words):
     records = LogGenerator(spark, FULL_FORMAT, words).generate(
         shard_rows(spark, 10**12, 4), ["row_no"]
@@ -213,28 +231,29 @@ def test_a_run_is_not_resumed_with_anything_changed(spark, words, tmp_path):
         run_into(tmp_path).write_resumably(spark, part_lines=5)
 
 
-def logs_in(folder) -> dict[tuple[str, str], list[str]]:
-    """The lines of each log, by codec and log name."""
-    logs = {}
-    for path, content in visible_files(folder).items():
-        codec, name = re.fullmatch(r"codec=(\w+)/log=([^/]+)/part-.*", path).groups()
-        text = gzip.decompress(content) if codec == "gzip" else content
-        logs.setdefault((codec, unquote(name)), []).extend(text.decode().split("\n")[:-1])
-    return logs
+def logs_in(folder) -> dict[str, list[str]]:
+    """The lines of each log, by its path."""
+    return {
+        path: (gzip.decompress(data) if path.endswith(".gz") else data).decode().split("\n")[:-1]
+        for path, data in visible_files(folder).items()
+    }
 
 
 def test_each_ordered_run_follows_its_own_settings(spark, words, tmp_path, either_scale):
     orders = [
         settings_xml(totalLines=9000, maps_num=2, logFormat=FULL_FORMAT.replace("%f", "")),
         settings_xml(totalLines=9001, maps_num=2, logFormat=FULL_FORMAT.replace("%f ", "")),
-        settings_xml(totalLines=2, logFormat='"%Z"', isCompress="true", fileName="../a b.log"),
+        settings_xml(totalLines=2, logFormat='"%Z"', isCompress="true", fileName="x/../a b.log"),
         settings_xml(totalLines=0),
         settings_xml(totalLines="many"),
         settings_xml(logFormat='"%f"'),
+        settings_xml(totalLines=1, logFormat='"%-{xi %{u"', fileName="語" * 83 + ".log"),
+        settings_xml(fileName="語" * 84 + ".log"),
+        settings_xml(totalLines=1, logFormat="%h %u", fileName=".."),
     ]
     rows = [(run_id, expected.START, text) for run_id, text in enumerate(orders)]
     runs = small_table(spark, rows, "run_id bigint, started_at timestamp, config_xml string")
-    report = carry_out_runs(runs, words.where("word <> 'word'"), str(tmp_path), env=ENV)
+    report = carry_out_runs(runs, words.where("word <> 'word'"), str(tmp_path / "out"), env=ENV)
     assert_same_rows(
         report.select("run_id", "outcome", "problem", "line_count"),
         [
@@ -244,23 +263,40 @@ def test_each_ordered_run_follows_its_own_settings(spark, words, tmp_path, eithe
             (3, "empty", None, 0),
             (4, "rejected", "totalLines is not a number", 0),
             (5, "rejected", "logFormat needs an unknown or empty dictionary", 0),
+            (6, "written", None, 1),
+            (7, "rejected", "fileName is longer than file systems allow", 0),
+            (8, "written", None, 1),
         ],
     )
-    logs = logs_in(tmp_path)
-    keys, values = zip(*(line.split("\t") for line in logs.pop(("none", "1-access.log"))))
+    assert_same_rows(report.where("remark IS NOT NULL").select("run_id"), [(2,), (8,)])
+    logs = logs_in(tmp_path / "out")
+    keys, values = zip(*(line.split("\t") for line in logs.pop("1/access.log")))
     assert list(keys) == [expected.key_at(n // 2) for n in range(9001)]
     assert all(re.fullmatch(FULL_LINE.replace(r"[Ww]ord\.[a-z]+ ", ""), value) for value in values)
-    assert logs == {("gzip", "2-../a b.log"): [f"{expected.key_at(n)}\t" for n in range(2)]}
+    assert logs == {
+        "2/x%2F..%2Fa b.log.gz": [f"{expected.key_at(n)}\t" for n in range(2)],
+        f"6/{'語' * 83}.log": [f"{expected.key_at(0)}\t- Last First"],
+        "8/%2E.": [f"{expected.key_at(0)}\t"],
+    }
+
+
+def test_lines_of_many_runs_are_built_where_they_are_written(spark, words):
+    orders = small_table(
+        spark,
+        [(1, 10**9, 4, expected.START)],
+        "run_id bigint, total_lines bigint, maps_num bigint, started_at timestamp",
+    ).withColumn("slots", template_slots(F.lit(FULL_FORMAT)))
+    plan = physical_plan(run_records(orders, WordPool(words, ["Sentence"]), None, 1))
+    [shuffle] = re.finditer(r"\bExchange ", plan)
+    assert "row_no" not in plan[shuffle.start() :]
 
 
 def test_the_report_on_all_runs_matches_the_written_logs(spark, data_dir, tmp_path):
-    report = access_log_runs_any_template(spark, data_dir, str(tmp_path)).collect()
+    report = access_log_runs_any_template(spark, data_dir, str(tmp_path / "out")).collect()
     ordered = {run["run_id"]: run["config_xml"] for run in table_rows(data_dir, "run_settings")}
     assert sorted(run.run_id for run in report) == sorted(ordered)
-    assert {place: len(lines) for place, lines in logs_in(tmp_path).items()} == {
-        (
-            "gzip" if run.compressed else "none", run.log_name
-        ): expected.settings(ordered[run.run_id])[0]
+    assert {place: len(lines) for place, lines in logs_in(tmp_path / "out").items()} == {
+        run.log_name: expected.settings(ordered[run.run_id])[0]
         for run in report
         if run.outcome == "written"
     }
@@ -274,7 +310,7 @@ def test_runs_get_the_same_lines_however_their_dictionaries_reach_them(spark, wo
     for limit in ("10MB", "1KB"):
         with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", limit):
             carry_out_runs(runs, words.union(names), str(tmp_path / limit))
-        logs.append(logs_in(tmp_path / limit)["none", "1-access.log"])
+        logs.append(logs_in(tmp_path / limit)["1/access.log"])
     assert logs[0] == logs[1]
     line = rf".*\tLast\d* First - {SENTENCE} \d+ms [Ww]ord\.\w+ Last\d* First"
     assert all(re.fullmatch(line, text) for text in logs[0])

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logloom.functions.log_fields import COMBINED_FORMAT, DIRECTIVES, FORMS, FULL_FORMAT
+from logloom.functions.templates import template_slots
 from logloom.jobs.log_load import LoadedLog
 from logloom.operators.log_printing import (
     check_templates,
@@ -19,7 +20,7 @@ from logloom.plans.printing import render_by_template
 from logloom.plans.runs import run_template_check
 from logloom.sources.tables import read_table, small_table
 from tests import expected
-from tests.support import assert_same_rows, physical_plan, table_rows
+from tests.support import assert_same_rows, physical_plan, results, table_rows
 
 UNITS = {"B": "Bytes", "b": "Bytes", "I": "Bytes", "O": "Bytes", "D": "ms", "k": "(alives)"}
 
@@ -47,13 +48,16 @@ def printed_token(token: str, record: dict) -> str | None:
     return f"{wrapper}{text}{wrapper}"
 
 
-def is_unclosed(token: str) -> bool:
-    return "{" in token and "}" not in token.partition("{")[2]
+def is_malformed(token: str) -> bool:
+    directive, _, wrapper, _ = expected.token_parts(token)
+    is_unclosed = "{" in token and "}" not in token.partition("{")[2]
+    loses_argument = is_unclosed and directive in ("ti", "to", *"CeinopPtT")
+    return loses_argument or token[2 * len(wrapper) :] in ("", "\\")
 
 
 def printed_line(log_format: str | None, record: dict) -> str | None:
     tokens = expected.template_tokens(log_format)
-    if any(not token or is_unclosed(token) for token in tokens):
+    if any(is_malformed(token) for token in tokens if "%-" not in token):
         return None
     pieces = (printed_token(token, record) for token in tokens)
     return expected.trimmed(" ".join(piece for piece in pieces if piece is not None))
@@ -65,9 +69,7 @@ def checked_tokens(owner: int, log_format: str | None) -> list[tuple]:
         directive, modifier, wrapper, argument = expected.token_parts(token)
         if modifier == "-":
             verdict = "suppressed"
-        elif token[2 * len(wrapper) :] in ("", "\\"):
-            verdict = "malformed"
-        elif is_unclosed(token) and directive in ("ti", "to", *"CeinopPtT"):
+        elif is_malformed(token):
             verdict = "malformed"
         elif directive in ("ti", "to", *"aABbCDefhHiklmnopPqrRstTuUvVXIO"):
             verdict = "field"
@@ -124,16 +126,20 @@ def test_printing_reads_only_the_columns_it_shows(spark, data_dir):
     assert "ReadSchema: struct<remote_host:string,status:int>" in physical_plan(lines)
 
 
-def test_each_record_is_printed_with_its_own_template(spark, data_dir, caplog):
+def test_each_record_is_printed_with_its_own_template(spark, data_dir, tmp_path, caplog):
     formats = {
         row["template_id"]: row["log_format"] for row in table_rows(data_dir, "log_templates")
     }
-    lines = render_by_template(spark, data_dir)
+    lines = render_by_template(spark, data_dir, str(tmp_path / "report"))
     assert "malformed templates" in caplog.text
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "report")).select("template_id", "problem"),
+        [(11, "token 1 is empty"), (12, "token 1 has an unclosed brace")],
+    )
     assert_same_rows(
         lines,
         [
-            (record["record_id"], printed_line(formats.get(record["template_id"], '"{"'), record))
+            (record["record_id"], printed_line(formats.get(record["template_id"], '"{C"'), record))
             for record in table_rows(data_dir, "access_records")
         ],
     )
@@ -162,6 +168,13 @@ def test_jumbled_templates_print_by_the_same_rules(
     )
 
 
+def test_a_template_runs_if_it_passes_the_check(spark, jumbled_templates):
+    texts = [*jumbled_templates, '"%{h %u"', '"%-{xi %u"']
+    passed = [text for text in texts if all(t[-1] != "malformed" for t in checked_tokens(0, text))]
+    assert passed[-2:] == texts[-2:]
+    assert None not in results(spark, template_slots, passed).values()
+
+
 def test_jumbled_templates_get_the_right_verdicts(spark, jumbled_templates):
     templates = small_table(spark, enumerate(jumbled_templates), "id int, log_format string")
     assert_same_rows(
