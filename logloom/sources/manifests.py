@@ -6,12 +6,14 @@ of an invalid one. A valid entry has a ``name`` attribute and ``code`` and ``tag
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.numbers import parse_integer
 from logloom.functions.text import matches_whole
-from logloom.sources.xml import XML_OPTIONS, root_name, with_document
+from logloom.sources.xml import XML_OPTIONS, elements_named, root_name, with_document
 
 MANIFEST_FILE = "manifest.xml"
 MANIFEST_START = '<?xml version="1.0" encoding="UTF-8"?>\n<DataDictionaries>'
@@ -27,46 +29,50 @@ _CHILDREN = {
     "tag": "tag",
     "case": "case_flag",
 }
-_FIELDS = "_name string, _numvalues string, _escaping string, " + ", ".join(
+# The attribute by which an exported entry says that its texts are URL-encoded.
+_ESCAPING = "@logloom-escaping"
+_FIELDS = f"`@name` string, `@numvalues` string, `{_ESCAPING}` string, " + ", ".join(
     f"`{child}` array<string>" for child in _CHILDREN
 )
 # Characters that XML forbids, or that a parser would turn into others.
 _UNSAFE_IN_XML = r"[\x00-\x1F\x{FFFE}\x{FFFF}]"
 
 
-def _typed(entries: DataFrame, is_entry: Column) -> DataFrame:
+def _typed(entries: DataFrame, decode: Callable[[Column], Column]) -> DataFrame:
     entry = F.col("document")
-    texts = {"dict_name": entry["_name"]}
+    texts = {"dict_name": entry["@name"]}
     texts.update({column: F.get(entry[child], 0) for child, column in _CHILDREN.items()})
-    valid = F.concat(texts["dict_name"], texts["code"], texts["tag"]).isNotNull() & is_entry
-    escaped = entry["_escaping"] == "url"
-    values = {
-        column: F.when(escaped, F.try_url_decode(text)).otherwise(text)
-        for column, text in texts.items()
-    }
-    values["num_values"] = parse_integer(entry["_numvalues"])
-    return entries.withColumn("valid", valid).select(
-        "entry_id",
-        F.when(~F.col("valid"), F.col("entry_xml")).alias("entry_xml"),
-        "valid",
-        *(F.when(F.col("valid"), value).alias(column) for column, value in values.items()),
+    is_complete = F.concat(texts["dict_name"], texts["code"], texts["tag"]).isNotNull()
+    values = {column: decode(text) for column, text in texts.items()}
+    values["num_values"] = parse_integer(entry["@numvalues"])
+    return (
+        with_document(entries, "entry_xml", _FIELDS)
+        .withColumn("valid", is_complete & (root_name(F.col("entry_xml")) == _ENTRY))
+        .select(
+            "entry_id",
+            F.when(~F.col("valid"), F.col("entry_xml")).alias("entry_xml"),
+            "valid",
+            *(F.when(F.col("valid"), value).alias(column) for column, value in values.items()),
+        )
     )
 
 
 def parse_entries(entries: DataFrame) -> DataFrame:
     """Read a table of ``entry_id, entry_xml``, in which any text may be null or broken."""
-    return _typed(
-        with_document(entries, "entry_xml", _FIELDS), root_name(F.col("entry_xml")) == _ENTRY
-    )
+    return _typed(entries, lambda text: text)
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     """Read a manifest file; later entries get higher ids. An ill-formed file is an error."""
-    elements = spark.read.options(**XML_OPTIONS).xml(path, _ENTRY, _FIELDS, mode="FAILFAST")
-    entries = elements.select(
-        F.monotonically_increasing_id().alias("entry_id"), F.struct("*").alias("document")
+    whole = with_document(spark.read.text(path, wholetext=True), "value", _FIELDS)
+    elements = F.when(F.isnotnull("document"), elements_named(F.col("value"), _ENTRY))
+    checked = elements.otherwise(F.raise_error(f"The manifest {path} is malformed"))
+    entries = whole.select(F.explode(checked).alias("entry_xml"))
+    escaped = F.col("document")[_ESCAPING] == "url"
+    return _typed(
+        entries.withColumn("entry_id", F.monotonically_increasing_id()),
+        lambda text: F.when(escaped, F.try_url_decode(text)).otherwise(text),
     )
-    return _typed(entries.withColumn("entry_xml", _element(F.col("document"))), F.lit(True))
 
 
 def case_sensitive(case_flag: Column) -> Column:
@@ -74,24 +80,21 @@ def case_sensitive(case_flag: Column) -> Column:
     return F.when(matches_whole(case_flag, "(?i)true|false"), case_flag.try_cast("boolean"))
 
 
-def _element(fields: Column) -> Column:
-    return F.rtrim(F.to_xml(fields, {"rowTag": _ENTRY, "indent": ""}), F.lit("\n"))
-
-
 def entry_element() -> Column:
     """The manifest element for a row of entry fields; a null field leaves its child out.
 
     An entry with characters that XML cannot carry has all its texts URL-encoded, and says so
-    in an attribute that the readers honour.
+    in an attribute that ``read_manifest`` honours.
     """
-    columns = {"_name": "dict_name", **_CHILDREN}
+    columns = {"@name": "dict_name", **_CHILDREN}
     unsafe = F.concat_ws("", *columns.values()).rlike(_UNSAFE_IN_XML)
     name, *children = (
         F.when(unsafe, F.url_encode(column)).otherwise(F.col(column)).alias(field)
         for field, column in columns.items()
     )
-    attributes = F.col("num_values").alias("_numvalues"), F.when(unsafe, "url").alias("_escaping")
-    return _element(F.struct(name, *attributes, *children))
+    attributes = F.col("num_values").alias("@numvalues"), F.when(unsafe, "url").alias(_ESCAPING)
+    options = {"rowTag": _ENTRY, "indent": "", "attributePrefix": XML_OPTIONS["attributePrefix"]}
+    return F.rtrim(F.to_xml(F.struct(name, *attributes, *children), options), F.lit("\n"))
 
 
 def invalid_entries(entries: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from logloom.sources.xml import with_document
 
 DEFAULT_FILE_NAME = "access.log"
 
-_FIELDS = "property array<struct<name: array<string>, value: array<string>>>"
+_FIELDS = "`property` array<struct<`name`: array<string>, `value`: array<string>>>"
 
 
 @dataclass(frozen=True)

@@ -2,18 +2,32 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.evaluation import computed_once
 
-XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "_malformed"}
+# No element's name can start with "@" or "#", so none is mistaken for one of these fields.
+XML_OPTIONS = {
+    "attributePrefix": "@",
+    "valueTag": "#text",
+    "columnNameOfCorruptRecord": "#malformed",
+    "ignoreSurroundingSpaces": "false",
+}
 
-# White space, comments and processing instructions: all that may stand around the root element.
-_PADDING = r"[ \t\r\n]++|<!--(?:[^-]++|-(?!-))*+-->|<\?(?:[^?]++|\?(?!>))*+\?>"
+_COMMENT = r"<!--(?:[^-]++|-(?!-))*+-->"
+_INSTRUCTION = r"<\?(?:[^?]++|\?(?!>))*+\?>"
+# Wherever something can look like a tag without being one.
+_UNPARSED = rf"{_COMMENT}|{_INSTRUCTION}|<!\[CDATA\[(?:[^\]]++|\](?!\]>))*+\]\]>"
+# All that may stand around the root element.
+_PADDING = rf"[ \t\r\n]++|{_COMMENT}|{_INSTRUCTION}"
 _ROOT_START = rf"\A(?:{_PADDING}|<!DOCTYPE[^>]*+>)*+<([^\s/>]++)"
-_ATTRIBUTES = r"""(?:[^"'/>]++|"[^"]*+"|'[^']*+')*+"""
+_QUOTED = "\"[^\"]*+\"|'[^']*+'"
+_ATTRIBUTES = f"(?:[^\"'/>]++|{_QUOTED})*+"
 _DOCUMENT_END = rf"(?:{_PADDING})*+\z"
+_END_MARK = "logloom-last-child"
 
 
 def _without_byte_order_mark(text: Column | str) -> Column:
@@ -25,18 +39,39 @@ def root_name(text: Column) -> Column:
     return F.regexp_extract(_without_byte_order_mark(text), _ROOT_START, 1)
 
 
+def elements_named(text: Column, name: str) -> Column:
+    """The texts of a well-formed document's elements of one name, which must not be nested."""
+    end_tag = rf"</{name}\s*+>"
+    content = rf"(?:[^<]++|{_UNPARSED}|(?!{end_tag})<)*+"
+    element = rf"<{name}(?=[\s/>]){_ATTRIBUTES}(?:/>|>{content}{end_tag})"
+    return F.array_remove(F.regexp_extract_all(text, F.lit(f"{_UNPARSED}|({element})"), 1), "")
+
+
+def _without_lookalikes(text: Column, names: list[str]) -> Column:
+    """Rename the elements and attributes whose names equal one of ``names`` but for letter case.
+
+    ``from_xml`` would take them for the real ones. Everything that is no name is matched first,
+    and put back as it is; a lookalike is written twice.
+    """
+    any_name = rf"(?:{'|'.join(names)})(?=[\s/>=])"
+    no_name = rf"(?:{_UNPARSED}|>)[^<]*+|{_QUOTED}"
+    return F.regexp_replace(text, rf"({no_name})|(?<=[</\s])(?!{any_name})((?i){any_name})", "$0$2")
+
+
 def with_document(df: DataFrame, text: str, fields: str) -> DataFrame:
     """Add ``document``: the root's ``fields``, untrimmed, or null unless ``text`` is well-formed.
 
-    ``from_xml`` stops at the end of the first element and overlooks whatever follows. So an extra
-    child goes in before the text's last closing tag; the parser meets it only if that tag really
-    closes the root.
+    ``fields`` is a schema whose names, all in backquotes, must match exactly; those of attributes
+    start with ``@``. ``from_xml`` stops at the end of the first element and overlooks whatever
+    follows. So an extra child goes in before the text's last closing tag; the parser meets it
+    only if that tag really closes the root.
     """
+    exact = _without_lookalikes(_without_byte_order_mark(text), re.findall(r"`@?(\w+)`", fields))
     empty_root = rf"({_ROOT_START}{_ATTRIBUTES})/>(?={_DOCUMENT_END})"
-    with_closing_tag = F.regexp_replace(_without_byte_order_mark(text), empty_root, "$1></$2>")
-    marked = F.regexp_replace(with_closing_tag, rf"</[^<>]++>{_DOCUMENT_END}", "<last_child/>$0")
-    parsed = F.from_xml(marked, f"{fields}, last_child string, _malformed string", XML_OPTIONS)
+    with_closing_tag = F.regexp_replace(exact, empty_root, "$1></$2>")
+    marked = F.regexp_replace(with_closing_tag, rf"</[^<>]++>{_DOCUMENT_END}", f"<{_END_MARK}/>$0")
+    parsed = F.from_xml(marked, f"{fields}, `{_END_MARK}` string, `#malformed` string", XML_OPTIONS)
     document = F.col("document")
-    well_formed = document["last_child"].isNotNull() & document["_malformed"].isNull()
+    well_formed = document[_END_MARK].isNotNull() & document["#malformed"].isNull()
     parsed_once = df.withColumn("document", computed_once(parsed))
     return parsed_once.withColumn("document", F.when(well_formed, document))

@@ -46,6 +46,16 @@ ODD_ENTRIES = [
     ENTRY.replace("<tag/>", "<tag/><extra><deep></extra>"),
     ENTRY.replace(' name="a&amp;b"', ""),
     '<DataDictionary name="a"/>',
+    ENTRY.replace(" name=", " NAME="),
+    ENTRY.replace(" name=", " Name='other' name="),
+    ENTRY.replace("code>", "CODE>"),
+    ENTRY.replace("<tag/>", "<Tag>other</Tag><tag>t</tag><TAG/><Case>true</Case>"),
+    ENTRY.replace("<tag/>", "<Tag></tag>"),
+    ENTRY.replace("<tag/>", """<tag> NAME="a" <![CDATA[<CODE>]]> CODE <!-- <TAG/> --></tag>"""),
+    ENTRY.replace("a&amp;b", "a > CODE = TAG /"),
+    ENTRY.replace(' name="a&amp;b"', "").replace("<tag/>", "<tag/><_name>a</_name>"),
+    ENTRY.replace("<tag/>", "<tag/><_malformed>no</_malformed>"),
+    '<DataDictionary name="a+b" escaping="url"><code>50%</code><tag/></DataDictionary>',
 ]
 
 
@@ -80,6 +90,9 @@ ODD_SETTINGS = [
         "<property><name>totalLines</name></property><property><value>1</value></property>"
     ),
     configuration(setting("totalLines", "5"))[:-3],
+    configuration("<PROPERTY><NAME>totalLines</NAME><VALUE>7</VALUE></PROPERTY>"),
+    configuration("<property><name>totalLines</name><Value>x</Value><value>7</value></property>"),
+    configuration(setting("fileName", "a NAME b VALUE=c")),
 ]
 
 
@@ -154,6 +167,17 @@ def test_a_manifest_file_lists_its_entries_in_order(spark, tmp_path):
     assert 'name="c"' in found[1].entry_xml
 
 
+def test_a_manifest_file_is_read_like_a_strict_parser_does(spark, tmp_path):
+    texts = [text for text in ODD_ENTRIES if expected.properties(text) is not None]
+    texts = [text for text in texts if text.startswith("<DataDictionary ")]
+    (tmp_path / "manifest.xml").write_text(f"<all>{''.join(texts)}</all>", newline="")
+    found = read_manifest(spark, str(tmp_path / "manifest.xml")).orderBy("entry_id").collect()
+    for row, text in zip(found, texts, strict=True):
+        entry = expected.manifest_entry(text)
+        assert row.valid == (entry is not None), text
+        assert all(row[field] == value for field, value in (entry or {}).items()), row
+
+
 def test_a_cut_off_manifest_file_is_an_error(spark, tmp_path):
     (tmp_path / "manifest.xml").write_text(f"<DataDictionaries>{ENTRY}{ENTRY[:-9]}")
     with pytest.raises(Exception, match="(?i)malformed|FAILED_READ_FILE"):
