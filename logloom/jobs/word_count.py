@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.functions.numbers import widened
 from logloom.functions.text import whitespace_tokens
 from logloom.jobs.sorted_output import write_partitioned
 from logloom.operators.word_counts import Tokenizer, count_words
 from logloom.scratch import checkpoint
-from logloom.sources.filesystem import Folder
+from logloom.sources.filesystem import Folder, literal_path
 from logloom.sources.tables import small_table
 from logloom.sources.text_files import key_value_line, read_lines, write_ordered_lines
 from logloom.sources.versions import Versions
 
+_FILES_SCHEMA = "uri string, size bigint, modified timestamp, checksum decimal(29,0)"
+
 
 def count_folder(
     spark: SparkSession,
@@ -49,7 +50,7 @@ def read_counts(spark: SparkSession, path: str) -> DataFrame:
 
 
 class WordCountStore:
-    """Word counts together with the names of the files they cover, updated atomically."""
+    """Word counts together with the paths of the files they cover, updated atomically."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -73,20 +74,41 @@ class WordCountStore:
         before = self.counts(merges).withColumnRenamed("cnt", "cnt_before")
         return before.join(self.counts(), "word", "right").fillna(0)
 
+    def _with_checksums(self, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The listed files, each with a ``checksum`` of its lines, and all those lines."""
+        paths = [literal_path(file.path) for file in files.select("path").collect()]
+        lines = self._spark.read.text(paths).select("_metadata.file_path", "value")
+        lines = lines.toDF("uri", "line")
+        checksums = lines.groupBy("uri").agg(F.sum(widened(F.xxhash64("line"))).alias("checksum"))
+        return files.join(checksums, "uri", "left"), lines
+
+    def _refuse_changed(self, delivered: DataFrame, covered: DataFrame) -> None:
+        """A covered file is read only if it was touched, to see whether it is still the same."""
+        known = delivered.join(covered, "uri", "left_semi")
+        touched = known.join(covered, ["uri", "size", "modified"], "left_anti")
+        if touched.isEmpty():
+            return
+        now = self._with_checksums(touched)[0].select("uri", "checksum")
+        if changed := now.subtract(covered.select("uri", "checksum")).first():
+            raise ValueError(f"{changed.uri} has changed since its words were counted")
+
     def add_new_files(self, folder: str) -> int:
-        """Count the files whose names are new, reading no others, and say how many there were."""
-        covered = self._stored("files", "file_name string")
+        """Count the files whose full paths are new, and say how many there were.
+
+        A file that is delivered again changes nothing. If its lines differ, that is an error.
+        """
+        covered = self._stored("files", _FILES_SCHEMA)
         listing = self._spark.read.format("binaryFile").load(folder)
-        delivered = listing.select("path", "_metadata.file_name")
-        new_files = checkpoint(delivered.join(covered, "file_name", "left_anti"))
-        literal_paths = [
-            re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", new.path) for new in new_files.collect()
-        ]
-        if literal_paths:
-            added = count_words(read_lines(self._spark, literal_paths), "line")
+        described = listing.select("path", "_metadata.file_path", "length", "modificationTime")
+        delivered = checkpoint(described.toDF("path", "uri", "size", "modified"))
+        self._refuse_changed(delivered, covered)
+        new_files = checkpoint(delivered.join(covered, "uri", "left_anti"))
+        if count := new_files.count():
+            files, lines = self._with_checksums(new_files)
+            totals = self.counts().union(count_words(lines, "line")).groupBy("word")
             self._versions.commit(
                 self._versions.upcoming(),
-                counts=self.counts().union(added).groupBy("word").agg(F.sum("cnt").alias("cnt")),
-                files=covered.union(new_files.select("file_name")),
+                counts=totals.agg(F.sum("cnt").alias("cnt")),
+                files=covered.union(files.select(covered.columns)),
             )
-        return len(literal_paths)
+        return count

@@ -1,5 +1,6 @@
 """Counting words: from folder to folder, incrementally, in pairs and approximately."""
 
+import os
 import re
 from collections import Counter, defaultdict
 
@@ -68,7 +69,9 @@ def test_top_words_are_limited_before_a_language_is_gathered(spark, data_dir):
 def test_stored_counts_take_in_only_new_files_and_survive_a_stop(spark, texts, tmp_path):
     store = WordCountStore(spark, str(tmp_path / "store"))
     assert store.add_new_files(str(texts)) == 2
-    (texts / "one [1].txt").write_text("never read again")
+    counted, before = texts / "one [1].txt", (texts / "one [1].txt").stat()
+    counted.write_text("not read")
+    os.utime(counted, ns=(before.st_atime_ns, before.st_mtime_ns))
     (texts / "three.gz").write_text("a c")
     with pytest.raises(Exception, match="three.gz"):
         store.add_new_files(str(texts))
@@ -80,6 +83,22 @@ def test_stored_counts_take_in_only_new_files_and_survive_a_stop(spark, texts, t
     assert_same_rows(store.growth(1), [("A", 1, 1), ("a", 3, 4), ("b", 2, 2), ("c", 0, 1)])
 
 
+def test_files_are_known_by_their_path_and_may_not_change(spark, tmp_path):
+    store = WordCountStore(spark, str(tmp_path / "store"))
+
+    def deliver(day: str, text: str, at: int) -> int:
+        (tmp_path / day).mkdir(exist_ok=True)
+        (tmp_path / day / "part 0").write_text(text)
+        os.utime(tmp_path / day / "part 0", (at, at))
+        return store.add_new_files(str(tmp_path / day))
+
+    assert [deliver("mon", "a b", 1), deliver("tue", "a c", 1)] == [1, 1]
+    assert deliver("tue", "a c", 2) == 0
+    with pytest.raises(ValueError, match="has changed"):
+        deliver("tue", "a d", 3)
+    assert_same_rows(store.counts(), {"a": 2, "b": 1, "c": 1}.items())
+
+
 def test_sums_survive_an_overflow_on_the_way(spark):
     rows = [("", 2**63 - 1), ("", 5), ("", -10), (None, None)]
     sums = sum_by_key(small_table(spark, rows, "key string, n bigint").coalesce(1), "key", "n")
