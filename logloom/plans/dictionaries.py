@@ -17,7 +17,12 @@ from logloom.operators.ordering import with_neighbors
 from logloom.operators.word_pool import MAX_WORD_LENGTH
 from logloom.scratch import checkpoint, scratch_path
 from logloom.sources import manifests
-from logloom.sources.dictionary_store import CATALOG_ATTRIBUTES, DictionaryStore, read_dictionaries
+from logloom.sources.dictionary_store import (
+    CATALOG_ATTRIBUTES,
+    CATALOG_COLUMNS,
+    DictionaryStore,
+    read_dictionaries,
+)
 from logloom.sources.tables import read_table
 from logloom.sources.versions import Versions
 from logloom.sources.word_lists import words_of_raw_lines
@@ -108,17 +113,18 @@ def manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the manifest entries into the catalog, and store the result as its next version."""
+    """Merge the manifest entries into the catalog, and store a new version if any row changed."""
     versions = Versions(spark, output or scratch_path(spark, "catalog"))
     if versions.committed():
         catalog = versions.latest("catalog")
     else:
         catalog = read_table(spark, data_dir, "dictionary_catalog")
-    merged = upsert_catalog(catalog, checkpoint(latest_entries(_entries(spark, data_dir))))
-    versions.commit(versions.upcoming(), catalog=merged)
-    return versions.latest("catalog").select(
-        "dict_name", "dict_id", *CATALOG_ATTRIBUTES, "change_kind"
-    )
+    changes = checkpoint(latest_entries(_entries(spark, data_dir)))
+    merged = checkpoint(upsert_catalog(catalog, changes))
+    rows = merged.select(CATALOG_COLUMNS)
+    if not (versions.committed() and rows.subtract(catalog).isEmpty()):
+        versions.commit(versions.upcoming(), catalog=rows)
+    return merged.select("dict_name", "dict_id", *CATALOG_ATTRIBUTES, "change_kind")
 
 
 def words_refresh_by_content(

@@ -225,7 +225,11 @@ def test_the_newest_valid_entry_of_each_name_enters_the_catalog(spark, data_dir,
     ids = dict(rows_of(merged.select("dict_name", "dict_id")))
     assert len(set(ids.values()) - {None}) == len(ids)
     assert all(ids[name] == row["dict_id"] for name, row in stored.items())
+    files = visible_files(tmp_path)
     again = plans.catalog_upsert(spark, data_dir, str(tmp_path))
+    assert visible_files(tmp_path) == files
+    catalog = spark.read.parquet(str(tmp_path / "catalog/*"))
+    assert_same_rows(catalog, rows_of(merged.select("dict_id", "dict_name", *CATALOG_ATTRIBUTES)))
     assert_same_rows(again.drop("change_kind"), rows_of(merged.drop("change_kind")))
 
 
