@@ -15,11 +15,6 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Noting a call site for each column operation would take seconds for a wide log line.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Streaming state that outgrows the executors' memory, such as a vocabulary, goes to disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _SIZE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
 
@@ -48,9 +43,12 @@ def broadcast_limit(spark: SparkSession) -> int:
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change one SQL setting for the length of a ``with`` block."""
-    previous = spark.conf.get(key)
+    previous = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, previous)
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)

@@ -8,13 +8,23 @@ has arrived and ends, and starting it again carries on from there.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from logloom.session import session_setting
 from logloom.sources.versions import UpsertTable, Versions
 
+# State that outgrows the executors' memory, such as a vocabulary, has to go to disk.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_file_stream(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int = 1000
@@ -48,6 +58,12 @@ def once_per_batch(
 def keep_current(
     aggregates: DataFrame, table: UpsertTable, folder: str, interval: str | None
 ) -> StreamingQuery:
-    """Upsert the groups that each batch changes, so the table is always readable and current."""
+    """Upsert the groups that each batch changes, so the table is always readable and current.
+
+    The query keeps its state in RocksDB, whatever the session's other queries use.
+    """
     writer = once_per_batch(aggregates, table.versions, table.upsert).outputMode("update")
-    return start(writer, folder, interval)
+    with ExitStack() as settings:
+        for key, value in _STATE_ON_DISK.items():
+            settings.enter_context(session_setting(aggregates.sparkSession, key, value))
+        return start(writer, folder, interval)

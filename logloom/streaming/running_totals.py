@@ -1,8 +1,7 @@
 """Figures that stay current as a stream arrives.
 
 There is no watermark: a row counts however late it is, so the figures never depend on the order
-of arrival. State is kept per group, never per row, and sessions from ``build_session`` keep it
-in RocksDB rather than in memory.
+of arrival. State is kept per group, never per row, and in RocksDB rather than in memory.
 """
 
 from __future__ import annotations

@@ -32,6 +32,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The copy of the tables with extra nulls and repeats, or the plain one of the same size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     root = Path(os.environ["TEST_DATA_DIR"])
     return str(root / "odd" if (root / "odd").is_dir() else root / "sf0.01")
 

@@ -1,6 +1,7 @@
 """Streaming jobs neither lose nor repeat input when they are stopped and started again."""
 
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,6 +48,8 @@ def test_word_counts(spark, folder, run_with_crash):
         RunningWordCounts(spark, folder), "line string", [("A b",), ("",)], [("a\tc",)]
     )
     assert_same_rows(counts, [("a", 2), ("b", 1), ("c", 1)])
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    assert "RocksDBStateStoreProvider" in Path(folder, "checkpoint/offsets/0").read_text()
 
 
 def test_a_job_with_an_interval_keeps_running(spark, folder, tmp_path):
