@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 BOUNDARY = -1
 
 _TICKETS_PER_SYMBOL = 1 << 30
+_SLACK_THAT_HALVES_BIAS = 16
 
 
 def _random_bits(seeds: np.ndarray, step: int) -> np.ndarray:
@@ -22,20 +24,27 @@ def _random_bits(seeds: np.ndarray, step: int) -> np.ndarray:
 class PairWalk:
     """Words as walks from ``BOUNDARY`` back to it over pairs of ``(first, second, count)``."""
 
-    def __init__(self, pairs: Iterable[tuple[int, int, int]], max_length: int):
-        table = np.array(sorted(pairs)).T
+    def __init__(self, pairs: ArrayLike, max_length: int):
+        table = np.unique(pairs, axis=0).T
         self._code_points, symbols = np.unique(table[:2], return_inverse=True)
         self._first, self._second = symbols.reshape(2, -1)
         self._counts = table[2]
         self._max_length = max_length
 
-    def sample(self, seeds: np.ndarray, length_counts: Mapping[int, int]) -> list[str]:
-        """One word per seed: a length by its count, then a likely walk of exactly that length."""
-        odds = self._shares(self._counts)
-        endings, _ = self._endings(odds, lambda weights: weights / (weights.max() or 1))
+    def sample(self, seeds: np.ndarray, length_counts: Mapping[int, int], slack: int) -> list[str]:
+        """One word per seed: a length by its count, then a likely walk of exactly that length.
+
+        With ``slack``, a length may be up to that many possible lengths away, and rare pairs are
+        a little less rare. In the limit every word has its chance.
+        """
+        odds = self._shares(self._counts) ** (1 / (1 + (slack / _SLACK_THAT_HALVES_BIAS) ** 2))
+        endings, by_length = self._endings(odds, lambda weights: weights / (weights.max() or 1))
         known_lengths, counts = np.array(sorted(length_counts.items())).T
-        tickets = _random_bits(seeds, 0) % counts.sum()
-        lengths = known_lengths[np.searchsorted(counts.cumsum(), tickets, "right")]
+        drawn = np.searchsorted(counts.cumsum(), _random_bits(seeds, 0) % counts.sum(), "right")
+        possible = np.flatnonzero(by_length)
+        usual = np.searchsorted(possible, known_lengths)[drawn]
+        lowest, beyond = np.maximum(usual - slack, 0), np.minimum(usual + slack + 1, len(possible))
+        lengths = possible[lowest + _random_bits(seeds, self._max_length + 1) % (beyond - lowest)]
 
         def step(symbols: np.ndarray, walkers: np.ndarray, left: int) -> np.ndarray:
             shares = self._shares(odds * endings[left][self._second])

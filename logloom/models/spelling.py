@@ -3,31 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.draws import DEFAULT_SEED, row_seed
-from logloom.models import pair_walk
+from logloom.models.pair_walk import BOUNDARY, PairWalk
 from logloom.operators.ordering import number_rows
 from logloom.operators.shards import numbered_rows
 from logloom.operators.word_pool import MAX_WORD_LENGTH
-from logloom.scratch import checkpoint
+from logloom.scratch import checkpoint, materialize, scratch_path
+from logloom.shipping import ship_library
+from logloom.sources.task_files import read_parquet
 
-# The pair table goes to every task. It grows with the alphabet, not with the number of words.
-_MAX_PAIRS = 2_000_000
-_TRIES_PER_WORD = (2, 16)
-
-# Executors get the walking code along with the task, so they need not have the library installed.
-cloudpickle.register_pickle_by_value(pair_walk)
+_TRIES_PER_WORD = 3
 
 
 def pair_counts(words: DataFrame) -> DataFrame:
     """``first, second, count`` for neighbouring code points, with a boundary mark at both ends."""
-    mark = F.array(F.lit(pair_walk.BOUNDARY))
+    mark = F.array(F.lit(BOUNDARY))
     letters = F.transform(F.split("word", ""), F.ascii)
     pairs = F.arrays_zip(
         F.concat(mark, letters).alias("first"), F.concat(letters, mark).alias("second")
@@ -35,31 +33,42 @@ def pair_counts(words: DataFrame) -> DataFrame:
     return words.select(F.inline(pairs)).groupBy("first", "second").count()
 
 
-def _new_words(
-    source: DataFrame, tries: range, argument: Column, spell: Callable[[np.ndarray], list[str]]
-) -> DataFrame:
-    """Spell one word per try, and keep the first ``attempt`` at each that the source lacks."""
+def _first_attempts(words: DataFrame) -> DataFrame:
+    return words.groupBy("word").agg(F.min("attempt").alias("attempt"))
 
-    def spell_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = pa.array(spell(batch["argument"].to_numpy()), pa.string())
-            yield pa.record_batch({"word": words, "attempt": batch["attempt"][: len(words)]})
 
-    return (
-        numbered_rows(source.sparkSession, tries, "attempt")
-        .withColumn("argument", argument)
-        .mapInArrow(spell_batches, "word string, attempt bigint")
-        .groupBy("word")
-        .agg(F.min("attempt").alias("attempt"))
-        .join(source, "word", "left_anti")
-    )
+class _Speller:
+    """Spells words from the letter pairs of a source, which each task reads from shared storage."""
+
+    def __init__(self, source: DataFrame):
+        self._source = source
+        self._pairs_path = scratch_path(source.sparkSession, "letter-pairs")
+        pair_counts(source).write.parquet(self._pairs_path)
+
+    def new_words(
+        self, tries: range, argument: Column, spell: Callable[[PairWalk, np.ndarray], list[str]]
+    ) -> DataFrame:
+        """Spell one word per try, and keep the first ``attempt`` at each that the source lacks."""
+        spark, pairs_path = self._source.sparkSession, self._pairs_path
+
+        def spell_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            walk = PairWalk(np.column_stack(read_parquet(pairs_path).columns), MAX_WORD_LENGTH)
+            for batch in batches:
+                words = pa.array(spell(walk, batch["argument"].to_numpy()), pa.string())
+                yield pa.record_batch({"word": words, "attempt": batch["attempt"][: len(words)]})
+
+        ship_library(spark)
+        attempts = numbered_rows(spark, tries, "attempt").withColumn("argument", argument)
+        spelled = attempts.mapInArrow(spell_batches, "word string, attempt bigint")
+        return _first_attempts(spelled).join(self._source, "word", "left_anti")
 
 
 def invent_words(words: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """As many new, distinct words as the column ``word`` has, made only of its letter pairs.
 
-    Words are sampled with the source's lengths and pair frequencies. If that finds too few, the
-    shortest remaining words fill the gap, so the result is short only if no more words exist.
+    Words are sampled with the source's lengths and pair frequencies. As those lengths fill up,
+    each further pass strays more from them. Only if the pairs allow no more new words than are
+    wanted are they all listed instead.
     """
     usable = F.length("word").between(1, MAX_WORD_LENGTH)
     source = checkpoint(words.select("word").where(usable).distinct())
@@ -67,30 +76,23 @@ def invent_words(words: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     wanted = sum(length_counts.values())
     if not wanted:
         return source
-    pairs = pair_counts(source).take(_MAX_PAIRS + 1)
-    if len(pairs) > _MAX_PAIRS:
-        raise ValueError(f"The words have more than {_MAX_PAIRS} different pairs of characters")
-    walk = pair_walk.PairWalk(pairs, MAX_WORD_LENGTH)
-
-    for tries_per_word in _TRIES_PER_WORD:
-        tries = range(tries_per_word * wanted)
-        sampled = _new_words(
-            source,
-            tries,
-            row_seed(seed, "attempt"),
-            lambda seeds: walk.sample(seeds, length_counts),
-        )
-        found = checkpoint(sampled)
-        if found.count() >= wanted:
-            break
-    else:
-        # Among any 2n different words, at least n are not in the source.
-        limit = 2 * wanted
-        shortest = _new_words(
-            source.union(found.select("word")),
-            range(tries.stop, tries.stop + limit),
-            F.col("attempt") - tries.stop,
-            lambda ranks: walk.unrank(ranks, limit),
-        )
-        found = found.unionByName(shortest)
+    speller = _Speller(source)
+
+    def sampled(pass_no: int) -> DataFrame:
+        first, stop = (_TRIES_PER_WORD * wanted * n * n for n in (pass_no, pass_no + 1))
+        slack = pass_no * (pass_no + 3) // 4
+        sample = partial(PairWalk.sample, length_counts=length_counts, slack=slack)
+        return speller.new_words(range(first, stop), row_seed(seed, "attempt"), sample)
+
+    found = materialize(sampled(0))
+    if found.count() < wanted:
+        # The source's own n words are among those that its pairs allow.
+        enough = 2 * wanted + 1
+        by_rank = partial(PairWalk.unrank, limit=enough)
+        possible = materialize(speller.new_words(range(enough), F.col("attempt"), by_rank))
+        if possible.count() <= wanted:
+            return possible.select("word")
+    passes = count(1)
+    while found.count() < wanted:
+        found = materialize(_first_attempts(found.union(sampled(next(passes)))))
     return number_rows(found, ["attempt"], "place").where(F.col("place") < wanted).select("word")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions.clock import DAY, DEFAULT_START
 from logloom.functions.draws import DEFAULT_SEED, row_seed, substream, uniform_fraction
+from logloom.operators.chains import thread_chains
 from logloom.operators.expansion import repeat_rows
 from logloom.operators.ordering import number_rows, with_neighbors
 from logloom.operators.traffic import SESSION_GAP_SECONDS, distinct_records
@@ -19,36 +20,6 @@ from logloom.scratch import materialize
 _WAIT_RESOLUTION_MS = 100
 
 
-def _trace_to_entry(steps: DataFrame, visit_count: int) -> DataFrame:
-    """Follow each step's ``origin`` back to its visit, summing ``request_no`` and ``wait_ms``.
-
-    An origin below ``visit_count`` is a visit, and any other is the step before. Every pass
-    doubles how far a step has looked back, so the longest visit costs only its logarithm.
-    Steps that merely form a loop belong to no visit.
-    """
-    at_entry = F.col("origin") < visit_count
-    traced, traced_before = 0, -1
-    while traced > traced_before:
-        earlier = steps.select(
-            F.col("step").alias("origin"),
-            F.struct("origin", "request_no", "wait_ms").alias("before"),
-        )
-        jumped = (
-            steps.where(~at_entry)
-            .join(earlier, "origin")
-            .select(
-                "step",
-                "url",
-                "before.origin",
-                (F.col("request_no") + F.col("before.request_no")).alias("request_no"),
-                (F.col("wait_ms") + F.col("before.wait_ms")).alias("wait_ms"),
-            )
-        )
-        steps = materialize(steps.where(at_entry).unionByName(jumped))
-        traced, traced_before = steps.where(at_entry).count(), traced
-    return steps.where(at_entry)
-
-
 @dataclass(frozen=True)
 class VisitModel:
     """A Markov chain over pages, with the waits along it.
@@ -111,25 +82,28 @@ class VisitModel:
         Walking the chain would take one join per page of the longest visit. Instead every move
         is laid out as often as it was seen, and at each page the moves that leave are matched at
         random with those that arrive. There are equally many of both, so numbering all moves
-        once by where they arrive and once by where they leave pairs them up.
+        once by where they arrive and once by where they leave pairs them up. Moves that happen to
+        form a loop, as reloads do, are spliced into a visit, so every move is used.
         """
-        entry_count = self.moves.where(F.isnull("previous_url")).agg(F.sum("weight")).first()[0]
         copies = repeat_rows(self.moves, F.col("weight") * scale, "copy").drop("weight")
         arrivals = number_rows(copies, ["url", "previous_url", "copy"], "step")
         shuffled = arrivals.withColumn("lot", row_seed(seed, "step"))
-        requests = (
-            number_rows(shuffled, ["previous_url", "lot", "step"], "origin")
-            .where(F.isnotnull("url"))
-            .withColumn("is_entry", F.isnull("previous_url"))
-        )
+        moves = number_rows(shuffled, ["previous_url", "lot", "step"], "origin")
         timed = WeightedChoices(self.waits, ["is_entry"]).draw(
-            requests, uniform_fraction(substream(F.col("lot"), "wait"))
+            moves.withColumn("is_entry", F.isnull("previous_url")),
+            uniform_fraction(substream(F.col("lot"), "wait")),
+        )
+        links = timed.select(
+            "step",
+            "url",
+            F.when(~F.col("is_entry"), F.col("origin")).alias("origin"),
+            F.col("previous_url").alias("junction"),
+            F.col("wait_ms").alias("amount"),
         )
-        one_request = F.lit(1).cast("bigint").alias("request_no")
-        steps = materialize(timed.select("step", "url", "origin", one_request, "wait_ms"))
-        return _trace_to_entry(steps, (entry_count or 0) * scale).select(
-            F.col("origin").alias("visit_no"),
-            "request_no",
-            F.timestamp_millis(F.unix_millis(F.lit(day)) + F.col("wait_ms")).alias("ts"),
+        requests = thread_chains(links).where(F.isnotnull("url"))
+        return requests.select(
+            F.col("chain").alias("visit_no"),
+            F.col("place").alias("request_no"),
+            F.timestamp_millis(F.unix_millis(F.lit(day)) + F.col("total")).alias("ts"),
             "url",
         )

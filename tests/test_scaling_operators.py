@@ -2,11 +2,12 @@
 
 import random
 from collections import Counter
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
+from logloom.operators.chains import thread_chains
 from logloom.operators.expansion import repeat_rows
 from logloom.operators.joins import LookupTable
 from logloom.operators.ordering import number_rows, sort_evenly, with_neighbors
@@ -73,6 +74,19 @@ def test_neighbors_reach_across_blocks_but_not_across_groups(spark):
     )
 
 
+def test_loops_are_spliced_into_a_chain_even_through_other_loops(spark):
+    # Each link's origin, and the junctions that it leaves and reaches. Only 6 and 7 are a chain.
+    links = [(1, "cd"), (0, "dc"), (3, "bc"), (2, "cb"), (5, "ab"), (4, "ba")]
+    links += [(None, "-a"), (6, "a-"), (8, "aa"), (9, "aa")]
+    rows = [(step, origin, *way, 10) for step, (origin, way) in enumerate(links)]
+    table = small_table(spark, rows, "step int, origin int, junction string, to string, amount int")
+    chain = thread_chains(table).orderBy("place").collect()
+    assert [(row.chain, row.place, row.total) for row in chain] == [
+        (6, n, 10 * n) for n in range(1, 11)
+    ]
+    assert all((a.step, a.to) == (b.origin, b.junction) for a, b in pairwise(chain))
+
+
 def test_repeat_rows_spreads_one_large_count(spark):
     counts = small_table(spark, [(1, 200_001), (2, 1), (3, 0), (4, -1), (5, None)], "id int, n int")
     repeated = repeat_rows(counts, F.col("n"), "copy").drop("n")
