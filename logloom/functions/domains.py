@@ -22,6 +22,11 @@ class Domain(ABC):
         """For each dictionary word in a value, the dictionaries it may come from."""
         return ()
 
+    @property
+    def word_ranges(self) -> tuple[WordRange, ...]:
+        """The ranges of stored dictionaries that ``word_sources`` names besides whole ones."""
+        return ()
+
     @abstractmethod
     def draw(self, seed: Column, words: Iterator[Column]) -> Column:
         """One value. ``words`` yields a drawn word for each entry of ``word_sources``."""
@@ -133,6 +138,39 @@ class Word(Domain):
         return next(words)
 
 
+@dataclass(frozen=True)
+class WordRange(Domain):
+    """Every ``stride``-th of a dictionary's sorted words that are short enough and within bounds.
+
+    Bounds are inclusive, and None is open. Unless ``case_sensitive``, words and bounds compare in
+    lower case, with ties going by the word itself. Words are drawn as they are stored.
+    """
+
+    dictionary: str
+    lower: str | None = None
+    upper: str | None = None
+    stride: int = 1
+    max_length: int = 200
+    case_sensitive: bool = True
+
+    def __post_init__(self) -> None:
+        given = (bound for bound in (self.lower, self.upper) if bound is not None)
+        bounds = [bound if self.case_sensitive else bound.lower() for bound in given]
+        if bounds != sorted(bounds) or self.stride < 1:
+            raise ValueError(f"A range needs ascending bounds and a positive stride: {self}")
+
+    @property
+    def word_sources(self) -> tuple[tuple[str, ...], ...]:
+        return ((str(self),),)
+
+    @property
+    def word_ranges(self) -> tuple[WordRange, ...]:
+        return (self,)
+
+    def draw(self, seed: Column, words: Iterator[Column]) -> Column:
+        return next(words)
+
+
 class Joined(Domain):
     """Independent draws and literal texts, written one after the other."""
 
@@ -143,6 +181,10 @@ class Joined(Domain):
     def word_sources(self) -> tuple[tuple[str, ...], ...]:
         return tuple(source for part in self._parts for source in part.word_sources)
 
+    @property
+    def word_ranges(self) -> tuple[WordRange, ...]:
+        return tuple(each for part in self._parts for each in part.word_ranges)
+
     def draw(self, seed: Column, words: Iterator[Column]) -> Column:
         parts = enumerate(self._parts)
         return F.concat(*(part.draw(substream(seed, place), words) for place, part in parts))

@@ -15,7 +15,7 @@ from logloom.functions.text import matches_whole
 _ESCAPED = r"\\[^\p{L}\p{N}]"
 _MEMBER = rf"(?:{_ESCAPED}|[^\\\[\]])"
 _ATOM = rf"\[(?!\^){_MEMBER}++\]|{_ESCAPED}|[^\\\[\]{{}}()|*+?.^$]"
-_REPEATED_ATOM = rf"({_ATOM})(?:\{{([0-9]{{1,9}})(?:,([0-9]{{1,9}}))?\}})?"
+_REPEATED_ATOM = rf"({_ATOM})(?:\{{([0-9]++)(?:,([0-9]++))?\}})?"
 _SURROGATES = (0xD800, 0xDFFF)
 
 
@@ -44,11 +44,11 @@ def _describe(repeated_atom: Column) -> Column:
     atom, least, most = (
         F.regexp_extract(repeated_atom, _REPEATED_ATOM, part) for part in (1, 2, 3)
     )
-    shortest = F.coalesce(least.try_cast("int"), F.lit(1))
+    shortest = F.when(least == "", 1).otherwise(least.try_cast("bigint"))
     return F.struct(
         _alphabet(atom).alias("alphabet"),
         shortest.alias("shortest"),
-        F.coalesce(most.try_cast("int"), shortest).alias("longest"),
+        F.when(most == "", shortest).otherwise(most.try_cast("bigint")).alias("longest"),
     )
 
 

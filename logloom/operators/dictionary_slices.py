@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from dataclasses import astuple
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logloom.functions.domains import WordRange
 from logloom.functions.draws import DEFAULT_SEED, row_seed, uniform_index
 from logloom.functions.numbers import ceiling_quotient, quotient
 from logloom.operators.dictionaries import collation_key
@@ -14,6 +17,7 @@ from logloom.operators.joins import LookupTable
 from logloom.operators.ordering import number_rows
 from logloom.scratch import checkpoint
 from logloom.sources.dictionary_store import Dictionaries
+from logloom.sources.tables import small_table
 
 _MOST_RANKS_KEPT_PER_TASK = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -29,6 +33,34 @@ def _on_strides(numbered: DataFrame) -> DataFrame:
     )
 
 
+def _matching_words(domains: DataFrame, words: DataFrame) -> DataFrame:
+    """Each domain's words of the right length within its bounds, with their ``sort_key``."""
+    key = _key("word")
+    lower, upper = (F.coalesce(_key(bound), key) for bound in ("lower_bound", "upper_bound"))
+    return (
+        LookupTable(domains, ["dict_name"])
+        .attach(words, "inner")
+        .where((F.length("word") <= F.col("max_length")) & key.between(lower, upper))
+        .select("domain_id", "stride", key.alias("sort_key"), "word")
+    )
+
+
+def _sliced(matches: DataFrame) -> DataFrame:
+    return _on_strides(number_rows(matches, ["sort_key", "word"], "ordinal", by=["domain_id"]))
+
+
+def range_words(words: DataFrame, ranges: Iterable[WordRange]) -> DataFrame:
+    """``dict_name, word`` for ranges declared in code, each as a dictionary named after itself."""
+    domains = small_table(
+        words.sparkSession,
+        [(str(each), *astuple(each)) for each in set(ranges)],
+        "domain_id string, dict_name string, lower_bound string, upper_bound string,"
+        " stride int, max_length int, case_sensitive boolean",
+    )
+    entries = _sliced(_matching_words(domains, words))
+    return entries.select(F.col("domain_id").alias("dict_name"), "word")
+
+
 class DictionarySlices:
     """The slices of all domains of the kind ``dictionary``.
 
@@ -48,13 +80,8 @@ class DictionarySlices:
             .join(dictionaries.catalog.select("dict_name", "dict_id"), "dict_name", "left")
             .withColumn("problem", problem)
         )
-        key = _key("word")
-        lower, upper = (F.coalesce(_key(bound), key) for bound in ("lower_bound", "upper_bound"))
-        self._matches = (
-            LookupTable(self._domains.where(F.isnull("problem")), ["dict_name"])
-            .attach(dictionaries.words, "inner")
-            .where((F.length("word") <= F.col("max_length")) & key.between(lower, upper))
-            .select("domain_id", "stride", key.alias("sort_key"), "word")
+        self._matches = _matching_words(
+            self._domains.where(F.isnull("problem")), dictionaries.words
         )
 
     def invalid_domains(self) -> DataFrame:
@@ -76,8 +103,7 @@ class DictionarySlices:
     @cached_property
     def entries(self) -> DataFrame:
         """``domain_id, value_index, word`` for every word of every slice."""
-        numbered = number_rows(self._matches, ["sort_key", "word"], "ordinal", by=["domain_id"])
-        return _on_strides(numbered)
+        return _sliced(self._matches)
 
     def _first_entries(self, length: int) -> DataFrame:
         """The start of each slice. Up to a limit, Spark finds it without sorting all the words."""

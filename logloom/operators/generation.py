@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +12,11 @@ from logloom.functions.draws import DEFAULT_SEED, row_seed, substream, uniform_i
 from logloom.functions.evaluation import kept_compilable
 from logloom.functions.numbers import quotient
 from logloom.functions.patterns import pattern_atoms
+from logloom.operators.dictionary_slices import range_words
 from logloom.operators.joins import LookupTable
 from logloom.operators.ordering import number_rows
 from logloom.operators.shards import numbered_rows
-from logloom.operators.word_pool import WordPool
+from logloom.operators.word_pool import MAX_WORD_LENGTH, WordPool
 from logloom.sources.tables import evaluate
 
 _SHUFFLE_PASSES = 6
@@ -34,10 +35,20 @@ def dictionary_names(domains: Iterable[Domain]) -> list[str]:
     return sorted({name for domain in domains for names in domain.word_sources for name in names})
 
 
-def open_required_words(words: DataFrame | None, domains: Iterable[Domain]) -> WordPool | None:
-    """The pool that the domains need, if any. An unknown or empty dictionary is an error."""
+def _open_pool(words: DataFrame, domains: Collection[Domain]) -> WordPool:
     names = dictionary_names(domains)
-    pool = WordPool(words, names) if names and words is not None else None
+    ranges = [each for domain in domains for each in domain.word_ranges]
+    if not ranges:
+        return WordPool(words, names)
+    whole = words.where(F.length("word") <= MAX_WORD_LENGTH).select("dict_name", "word")
+    longest = max(MAX_WORD_LENGTH, *(each.max_length for each in ranges))
+    return WordPool(whole.union(range_words(words, ranges)), names, longest)
+
+
+def open_required_words(words: DataFrame | None, domains: Collection[Domain]) -> WordPool | None:
+    """The pool that the domains need, if any. A dictionary or range without words is an error."""
+    names = dictionary_names(domains)
+    pool = _open_pool(words, domains) if names and words is not None else None
     missing = [name for name in names if pool is None or not pool.size(name)]
     if missing:
         raise ValueError(f"Unknown or empty dictionaries: {', '.join(missing)}")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.clock import DEFAULT_START, tick_time
-from logloom.functions.domains import Word
+from logloom.functions.domains import Domain, IntegerRange, Word, WordRange
 from logloom.functions.draws import DEFAULT_SEED
 from logloom.functions.log_fields import FIELD_DOMAINS
 from logloom.functions.numbers import quotient
@@ -33,6 +35,13 @@ PERSON_DICTIONARIES = {
     "township": "Townships",
     "postcode": "Postcodes",
 }
+ORDER_COLUMNS = {
+    "quantity": IntegerRange(100, 1000, step=7, data_type="int"),
+    "last_name": WordRange("Lastnames", "D", "T", stride=3),
+    "first_name": WordRange("Firstnames", "c", "VUZ", max_length=20, case_sensitive=False),
+    "ware": WordRange("Wares", "Dr", "m", stride=2, max_length=12, case_sensitive=False),
+    "postcode": WordRange("Postcodes", "0100000", "2999999", stride=2, max_length=7),
+}
 
 
 def generate_access_fields(
@@ -87,6 +96,18 @@ def generate_person_rows(spark: SparkSession, data_dir: str, seed: int = DEFAULT
     return draw_columns(customers, ["c_custkey"], domains, pool, seed)
 
 
+def generate_table_from_ranges(
+    spark: SparkSession,
+    data_dir: str,
+    columns: Mapping[str, Domain] = ORDER_COLUMNS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Test columns for each order key, each drawn from a range of numbers or of a dictionary."""
+    pool = open_required_words(read_dictionaries(spark, data_dir).words, columns.values())
+    orders = read_table(spark, data_dir, "orders").select("o_orderkey")
+    return draw_columns(orders, ["o_orderkey"], columns, pool, seed)
+
+
 def generate_unique_names(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
