@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logloom.functions.clock import utc_day
 from logloom.operators.log_parsing import PARSED_SCHEMA, parse_records
 from logloom.operators.sketches import fingerprint
+from logloom.operators.template_parsing import parse_by_template
 
 _RAW_COLUMNS = ("log_key", "log_value")
 _PARTITION_KEYS = ("destination", "day", "load_id")
@@ -58,3 +59,14 @@ class LoadedLog:
         """The bad records."""
         bad = self.records().where(F.col("destination") == "quarantine")
         return bad.select("shard_id", "seq", "outcome", *_RAW_COLUMNS, "load_id")
+
+
+def load_by_template(lines: DataFrame, log_templates: DataFrame, path: str) -> DataFrame:
+    """Store what ``parse_by_template`` makes of lines as a new table, and return that table.
+
+    It is partitioned by ``outcome``. Only quarantined rows keep their raw text and template.
+    """
+    raw = {name: F.when(F.isnotnull("reason"), F.col(name)) for name in ("log_value", "log_format")}
+    parsed = parse_by_template(lines, log_templates).withColumns(raw)
+    parsed.write.partitionBy("outcome").parquet(path)
+    return lines.sparkSession.read.schema(parsed.schema).parquet(path)
