@@ -16,7 +16,7 @@ from logloom.functions.draws import DEFAULT_SEED
 from logloom.functions.text import space_tokens
 from logloom.jobs.access_log import LogRun
 from logloom.jobs.dictionary_export import export_dictionaries
-from logloom.jobs.dictionary_sync import load_word_lists, sync_from_folder
+from logloom.jobs.dictionary_sync import current_words, sync_from_folder
 from logloom.jobs.word_count import count_folder
 from logloom.operators.shards import Remainder
 from logloom.session import build_session
@@ -37,10 +37,7 @@ def _log_run(spark: SparkSession, args: Namespace, remainder: Remainder) -> LogR
 def _stored_words(spark: SparkSession, args: Namespace) -> DataFrame | None:
     if not args.store:
         return None
-    store = DictionaryStore(spark, args.store)
-    if args.word_lists:
-        load_word_lists(spark, store, args.word_lists)
-    return store.read().words
+    return current_words(spark, DictionaryStore(spark, args.store), args.word_lists, args.manifest)
 
 
 def _generate(spark: SparkSession, args: Namespace) -> None:
@@ -52,7 +49,7 @@ def _generate(spark: SparkSession, args: Namespace) -> None:
 def _regenerate(spark: SparkSession, args: Namespace) -> None:
     """Generate exactly `totalLines` lines in `maps_num` shards, replacing the earlier output."""
     run = _log_run(spark, args, Remainder.LAST)
-    inputs = filter(None, (args.settings, args.store, args.word_lists))
+    inputs = filter(None, (args.settings, args.store, args.word_lists, args.manifest))
     if any(map(Folder(spark, run.settings.output_path).holds, inputs)):
         raise ValueError(f"The output folder {run.settings.output_path} holds an input")
     run.write(spark, _stored_words(spark, args), single_file=args.single_file, replace=True)
@@ -130,6 +127,7 @@ def _plan(name: str) -> Callable[[SparkSession, str], DataFrame]:
 def _add_run_options(command: ArgumentParser) -> ArgumentParser:
     command.add_argument("--store", help="the dictionary store to draw words from")
     command.add_argument("--word-lists", help="a folder of NAME.txt files to load into it first")
+    command.add_argument("--manifest", help="load only the lists that it declares and that changed")
     command.add_argument("--seed", type=int, default=DEFAULT_SEED)
     command.add_argument("--start", type=_instant, default=DEFAULT_START, help="ISO time or 'now'")
     command.add_argument(
@@ -144,7 +142,7 @@ def _parser() -> ArgumentParser:
 
     def add(name: str, run: Callable, *positionals: str) -> ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run, store=None, word_lists=None)
+        command.set_defaults(run=run, store=None, word_lists=None, manifest=None)
         for positional in positionals:
             command.add_argument(positional)
         return command
@@ -180,6 +178,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if args.word_lists and not args.store:
         parser.error("--word-lists needs --store")
+    if args.manifest and not args.word_lists:
+        parser.error("--manifest needs --word-lists")
     logging.basicConfig(format="%(levelname)s %(message)s")
     _log.setLevel(logging.INFO)
     try:

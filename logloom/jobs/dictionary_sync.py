@@ -18,7 +18,7 @@ from logloom.operators.dictionary_updates import (
 from logloom.operators.joins import LookupTable
 from logloom.scratch import checkpoint
 from logloom.sources.dictionary_store import CATALOG_COLUMNS, DictionaryStore
-from logloom.sources.manifests import invalid_entries
+from logloom.sources.manifests import invalid_entries, read_manifest
 from logloom.sources.word_lists import delivered_lists, read_word_lists
 
 _log = logging.getLogger(__name__)
@@ -105,3 +105,17 @@ def put_dictionaries(store: DictionaryStore, names: DataFrame, words: DataFrame)
 def load_word_lists(spark: SparkSession, store: DictionaryStore, lists: str) -> None:
     """Load every ``NAME.txt`` file of a folder, with or without a manifest."""
     put_dictionaries(store, delivered_lists(spark, lists), read_word_lists(spark, lists))
+
+
+def current_words(
+    spark: SparkSession, store: DictionaryStore, lists: str | None, manifest: str | None = None
+) -> DataFrame:
+    """The words for a run to draw from, after the store has taken in a folder of ``lists``.
+
+    With a ``manifest``, only the declared lists whose size has changed are loaded; else all are.
+    """
+    if manifest:
+        sync_from_folder(store, read_manifest(spark, manifest), lists)
+    elif lists:
+        load_word_lists(spark, store, lists)
+    return store.read().words

@@ -107,3 +107,18 @@ def test_showing_and_reading_a_table(spark, tmp_path, capsys):
 def test_running_a_ready_made_query(spark, data_dir, tmp_path):
     assert run("query", "dictionaries.dictionary_sizes", data_dir, tmp_path / "out") == 0
     assert spark.read.parquet(str(tmp_path / "out")).columns == ["dict_name", "word_count"]
+
+
+def test_generating_with_a_manifest_reloads_only_changed_lists(settings, lists, tmp_path):
+    manifest, store = tmp_path / "manifest.xml", tmp_path / "store"
+    manifest.write_text('<all><DataDictionary name="Sentence"><code/><tag/></DataDictionary></all>')
+    options = ("--store", store, "--word-lists", lists, "--manifest", manifest)
+    assert run("generate", settings, *options) == 0
+    stored = visible_files(store)
+
+    (lists / "Sentence.txt").write_text("same count\n")
+    assert run("regenerate", settings, *options) == 0
+    assert visible_files(store) == stored and "so  so" in text_of(tmp_path / "log")
+    (lists / "Sentence.txt").write_text("longer\nlonger\n")
+    assert run("regenerate", settings, *options) == 0
+    assert text_of(tmp_path / "log").count("longer") == 3
