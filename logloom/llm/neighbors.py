@@ -22,10 +22,14 @@ from pyspark.sql import functions as F
 
 from logloom.llm.tasks import Columns, as_matrix, map_cogroups
 from logloom.scratch import materialize, workspace
+from logloom.sources.tables import small_table
 
 _QUERIES_PER_BLOCK = 1024
+_WAVE_GROWTH = 8
 # Unit vectors are at most this far apart.
 _DIAMETER = 2.0
+_CELL = ["shard", "block", "dimensions"]
+_FOUND_SCHEMA = "id bigint, hash bigint, vec_id bigint, score double"
 
 
 @dataclass(frozen=True)
@@ -76,6 +80,7 @@ class _Best:
 
     def __init__(self, shard: _Vectors, queries: _Vectors, query: int, count: int):
         self._shard, self._queries, self._query, self._count = shard, queries, query, count
+        self._score_to_beat = queries.rows["score_to_beat"][query].as_py()
         self.rows, self.scores = np.empty(0, np.int64), np.empty(0)
 
     def verify(self, rows: np.ndarray) -> None:
@@ -89,10 +94,9 @@ class _Best:
         self.rows, self.scores = rows[kept], scores[kept]
 
     def radius(self) -> float:
-        """The distance within which a vector would still be among the best."""
-        if len(self.rows) < self._count:
-            return math.inf
-        return math.sqrt(max(2 - 2 * self.scores[-1], 0))
+        """The distance within which a vector would still be among the best of all shards."""
+        least = self.scores[-1] if len(self.rows) == self._count else -math.inf
+        return math.sqrt(max(2 - 2 * max(least, self._score_to_beat), 0))
 
 
 _Search = Callable[[_Vectors, _Vectors, list[_Best]], None]
@@ -138,28 +142,41 @@ def _verify_all(shard: _Vectors, _queries: _Vectors, best: list[_Best]) -> None:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    """``id, vector, hash`` of the distinct rows that have an id and a direction."""
+    """``id, vector, hash, dimensions`` of the distinct rows that have an id and a direction."""
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     has_length = F.exists("embedding", lambda value: value != 0)
     usable = vectors.where(F.isnotnull("vec_id") & is_finite & has_length)
     rows = usable.select(F.col("vec_id").cast("bigint"), "embedding").toDF("id", "vector")
-    return rows.distinct().withColumn("hash", F.xxhash64("id", "vector"))
+    described = {"hash": F.xxhash64("id", "vector"), "dimensions": F.size("vector")}
+    return rows.distinct().withColumns(described)
 
 
-def _in_grid(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-    """Give each row one place along its own axis of the grid, and every place along the other."""
-    cell: dict[str, Column] = {
-        own: F.pmod("hash", F.lit(own_count)).cast("int"),
-        other: F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))),
-        "dimensions": F.size("vector"),
-    }
-    return rows.withColumns(cell)
+def _waves(shards: int) -> Iterator[range]:
+    """All shard numbers, in runs that grow geometrically."""
+    start = 0
+    while start < shards:
+        stop = min(max(start, 1) * _WAVE_GROWTH, shards)
+        yield range(start, stop)
+        start = stop
+
+
+def _every(numbers: range) -> Column:
+    return F.explode(F.sequence(F.lit(numbers[0]).cast("bigint"), F.lit(numbers[-1])))
+
+
+def _ranked(found: DataFrame, count: int) -> DataFrame:
+    nearest = Window.partitionBy("id", "hash").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= count)
 
 
 def _search(
     vectors: DataFrame, queries: DataFrame, count: int, shard_rows: int, search: _Search
 ) -> DataFrame:
-    """Let every block of queries search every shard of vectors, and merge the shards' best."""
+    """Let every block of queries search every shard of vectors, and merge the shards' best.
+
+    Shards are searched in waves. What earlier waves have found bounds the radius in later ones,
+    so the windows narrow as the table grows.
+    """
     if count < 1:
         raise ValueError(f"The number of neighbours must be positive, not {count}")
 
@@ -180,19 +197,23 @@ def _search(
     with workspace(spark) as work:
         vectors, queries = work.table(_usable(vectors)), work.table(_usable(queries))
         shards = vectors.count() // shard_rows + 1
-        busy_blocks = spark.sparkContext.defaultParallelism // shards
-        blocks = max(queries.count() // _QUERIES_PER_BLOCK, busy_blocks) + 1
-        found = map_cogroups(
-            _in_grid(vectors, "shard", shards, "block", blocks),
-            _in_grid(queries, "block", blocks, "shard", shards),
-            ["shard", "block", "dimensions"],
-            search_cell,
-            "query_id bigint, query_hash bigint, vec_id bigint, score double",
-        )
-        nearest = Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id")
-        ranked = found.withColumn("rank", F.row_number().over(nearest))
-        kept = ranked.where(F.col("rank") <= count)
-        return materialize(kept.select("query_id", "rank", "vec_id", "score"))
+        full_blocks = queries.count() // _QUERIES_PER_BLOCK
+        sharded = vectors.withColumn("shard", F.pmod("hash", shards))
+        best = _ranked(small_table(spark, [], _FOUND_SCHEMA), count)
+        for wave in _waves(shards):
+            blocks = max(full_blocks, spark.sparkContext.defaultParallelism // len(wave)) + 1
+            last = best.where(F.col("rank") == count).select("id", "hash", "score")
+            asking = queries.join(last, ["id", "hash"], "left").select(
+                *queries.columns,
+                F.coalesce("score", F.lit(-math.inf)).alias("score_to_beat"),
+                F.pmod("hash", blocks).alias("block"),
+                _every(wave).alias("shard"),
+            )
+            searched = sharded.where(F.col("shard").between(wave[0], wave[-1]))
+            searched = searched.withColumn("block", _every(range(blocks)))
+            found = map_cogroups(searched, asking, _CELL, search_cell, _FOUND_SCHEMA)
+            best = work.table(_ranked(found.unionByName(best.drop("rank")), count))
+        return materialize(best.select(F.col("id").alias("query_id"), "rank", "vec_id", "score"))
 
 
 def nearest_neighbors(

@@ -42,7 +42,7 @@ def test_shards_merge_and_the_measured_recall_is_the_true_one(spark):
     random = np.random.default_rng(1)
     rows = list(enumerate((random.normal(size=(3000, 32)) * random.random((3000, 1))).tolist()))
     table, asked = vectors(spark, rows), vectors(spark, rows[::30])
-    found = nearest_neighbors(table, asked, shard_rows=700)
+    found = nearest_neighbors(table, asked, shard_rows=150)
     assert recall_by_brute_force(rows_of(found), rows, range(0, 3000, 30)) >= 0.95
 
     hasty = nearest_neighbors(table, asked, rule=CollisionRule(projections=16, miss_chance=0.9))
