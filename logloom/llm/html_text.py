@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from logloom.llm.html_tree import BLOCKS, CONTAINERS, Node, parse_page
 from logloom.llm.tasks import map_values
 
-# An element that calls itself the content wins against others with up to this many times its sum.
-_DECLARED_CONTENT_WEIGHT = 2.0
+# How many times its density sum counts for an ``article``, and for the holder of a headline. This
+# lets a short article win against a long thread of comments that nothing labels as such.
+_ARTICLE_WEIGHT, _HEADLINE_WEIGHT = 2.0, 4.0
 _LINK_HOLDERS = (CONTAINERS - {"td", "th"}) | {"ul", "ol", "table"}
 
 
@@ -87,8 +88,11 @@ class _Page:
         self._threshold = min(map(self._density.get, self._path))
 
     def _density_sum(self, node: Node) -> float:
-        weight = _DECLARED_CONTENT_WEIGHT if node.tag in ("article", "main") else 1.0
-        return weight * sum(map(self._density.get, node.children))
+        total = sum(map(self._density.get, node.children))
+        titles = (each for each in node.children if each.tag in ("h1", "header", "hgroup"))
+        if any(self._counts[each].has_headline and self._density[each] for each in titles):
+            total *= _HEADLINE_WEIGHT if any(each.tag == "p" for each in node.children) else 1
+        return total * _ARTICLE_WEIGHT if node.tag == "article" else total
 
     def _content(self) -> list[Node]:
         """The core's subtree, widened to its article, or else by siblings that continue it."""

@@ -31,6 +31,7 @@ LAYOUTS = {
     ),
     "layout table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>All rights reserved</table>",
     "longer comments": f"<div class='post'>{STORY}</div><div id='userComments'>{REMARKS}</div>",
+    "unlabelled comments": f"<main><div>{STORY}</div><div><h2>Views</h2>{REMARKS}</div></main>",
     "furniture within": (
         f"<article><header><h1>Title</h1></header><p>{ONE}<div class='ad-slot'>{THREE}</div>"
         f"<script>let end = '</p>'</script><p>Short.<form><label>{THREE}</label></form>{LINKS}"
