@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from logloom.llm.parcels import scramble
+from logloom.llm.arrays import scramble
 
 LEAST_WINDOW = 16
 

@@ -1,9 +1,4 @@
-"""Shuffling very many small records as compressed arrays.
-
-An operator that handles a record for every word or suffix of a corpus would spend nearly all its
-time and disk on the overhead of rows. Instead, all the records that one block sends to one bucket
-travel as a single row, a parcel.
-"""
+"""Compressing, grouping and hashing NumPy arrays of records."""
 
 from __future__ import annotations
 
@@ -14,10 +9,6 @@ import pyarrow as pa
 import zstandard
 from numpy.typing import DTypeLike
 
-from logloom.llm.tasks import Columns, as_columns
-
-PARCEL_SCHEMA = "bucket bigint, records binary"
-
 # Parquet settings for tables whose rows are megabytes of compressed arrays.
 BLOCK_TABLE = {
     "compression": "uncompressed",
@@ -45,24 +36,18 @@ def unpack(packed: bytes, dtype: DTypeLike) -> np.ndarray:
     return planes.reshape(np.dtype(dtype).itemsize, -1).T.copy().ravel().view(dtype)
 
 
-def unpack_each(column: pa.ChunkedArray, dtype: DTypeLike) -> list[np.ndarray]:
-    return [unpack(packed.as_py(), dtype) for packed in column]
-
-
 def unpack_all(column: pa.ChunkedArray, dtype: DTypeLike) -> np.ndarray:
-    return np.concatenate([np.empty(0, dtype), *unpack_each(column, dtype)], dtype=dtype)
-
-
-def parcels(records: np.ndarray, buckets: np.ndarray) -> Columns:
-    """``PARCEL_SCHEMA`` for each bucket in rising order. Records keep their order within it."""
-    return as_columns((bucket, pack(records[rows])) for bucket, rows in rows_by_value(buckets))
+    """The records of all packed arrays in a column."""
+    parts = (unpack(packed.as_py(), dtype).view(np.uint8) for packed in column)
+    return np.concatenate([np.empty(0, np.uint8), *parts]).view(dtype)
 
 
 def rows_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each distinct value in rising order, with the places that hold it."""
+    """Each distinct value, none being negative, in rising order with the places that hold it."""
     order = np.argsort(values, kind="stable")
-    distinct, starts = np.unique(values[order], return_index=True)
-    return zip(distinct.tolist(), np.split(order, starts[1:]))
+    in_order = values[order]
+    starts = np.flatnonzero(np.diff(in_order, prepend=-1))
+    return zip(in_order[starts].tolist(), np.split(order, starts[1:]))
 
 
 def distinct_records(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

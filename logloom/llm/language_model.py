@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import json
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,35 +25,20 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.llm.arrays import BLOCK_TABLE, hash_bucket, pack, scramble, unpack, unpack_all
 from logloom.llm.documents import document_id, whole_text
-from logloom.llm.parcels import (
-    BLOCK_TABLE,
-    PARCEL_SCHEMA,
-    hash_bucket,
-    pack,
-    parcels,
-    scramble,
-    unpack,
-    unpack_all,
-    unpack_each,
-)
-from logloom.llm.tasks import (
-    Columns,
-    bounds_of,
-    map_batches,
-    map_cogroups,
-    map_groups,
-    map_rows,
-    text_batches,
-)
+from logloom.llm.exchange import PARCEL_SCHEMA, Blocks, Exchange, RoundTrip, answers_in
+from logloom.llm.tasks import Columns, bounds_of, map_batches, map_cogroups, map_rows, text_batches
 from logloom.scratch import Workspace, materialize, store_table, workspace
 from logloom.session import task_count
 from logloom.sources.filesystem import Folder
 
 _COUNT = np.dtype([("gram", "u8"), ("count", "i8")])
+_AFTER_ALL_GRAMS = np.array((2**64 - 1, 0), _COUNT)
 _BLOCK_BYTES = 6 << 20
 _WORDS_PER_PARTITION = 1 << 20
 _MODEL_FILE = "_model.json"
+_TABLE_SCHEMA = "bucket bigint, counts binary"
 _SCORE_SCHEMA = "doc_id bigint, n_words bigint, n_backoffs bigint, log_score double"
 
 
@@ -87,7 +73,7 @@ def _split_words(batch: pa.RecordBatch) -> Columns:
     return *packed, [batch["doc_id"].to_pylist()], [int(lengths.sum())]
 
 
-def _word_blocks(docs: DataFrame, work: Workspace) -> DataFrame:
+def _word_blocks(docs: DataFrame, work: Workspace) -> Blocks:
     """Split all texts once, and keep them in blocks that every later step can come back to."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -95,45 +81,54 @@ def _word_blocks(docs: DataFrame, work: Workspace) -> DataFrame:
 
     texts = docs.select(document_id(), F.make_valid_utf8(whole_text()).alias("text"))
     schema = "vocabulary binary, words binary, lengths binary, doc_ids array<bigint>, size bigint"
-    blocks = map_batches(texts, split, schema).withColumn("block", F.monotonically_increasing_id())
-    return work.table(blocks, BLOCK_TABLE)
+    return Blocks.store(map_batches(texts, split, schema), work)
 
 
-def _exploded(blocks: DataFrame, order: int, partitions: int, *, counted: bool) -> DataFrame:
-    """Parcels of each block's distinct n-grams in rising order, on request with their counts."""
+def _exploded(
+    blocks: Blocks, order: int, send: Callable[[int, np.ndarray, np.ndarray], Columns]
+) -> DataFrame:
+    """Have ``send`` make parcels of each block's number, its distinct n-grams and their counts."""
 
     def explode(block: int, *packed: bytes) -> Iterator[Columns]:
-        grams, counts = np.unique(_Words(*packed).ngrams(order)[1], return_counts=True)
-        records = np.rec.fromarrays([grams, counts], _COUNT) if counted else grams
-        if sent := parcels(np.asarray(records), hash_bucket(grams, partitions)):
-            yield *sent, [block] * len(sent[0])
+        yield send(block, *np.unique(_Words(*packed).ngrams(order)[1], return_counts=True))
 
-    words = blocks.select("block", "vocabulary", "words", "lengths")
-    return map_rows(words, explode, f"{PARCEL_SCHEMA}, block bigint")
+    words = blocks.rows.select("block", "vocabulary", "words", "lengths")
+    return map_rows(words, explode, PARCEL_SCHEMA)
 
 
-def _count_table(blocks: DataFrame, order: int, partitions: int, least_count: int) -> DataFrame:
-    """A parcel for each partition, with its n-grams in rising order and their total counts."""
+def _count_table(blocks: Blocks, order: int, partitions: int, least_count: int) -> DataFrame:
+    """A row for each partition, with its n-grams in rising order and their total counts."""
+    exchange = Exchange(_COUNT, partitions)
 
-    def add_up(partition: pa.Table) -> Iterator[Columns]:
-        shares = unpack_all(partition["records"], _COUNT)
+    def send(block: int, grams: np.ndarray, counts: np.ndarray) -> Columns:
+        shares = np.asarray(np.rec.fromarrays([grams, counts], _COUNT))
+        return exchange.send(block, shares, hash_bucket(grams, partitions))
+
+    def add_up(partition: int, shares: np.ndarray) -> Iterator[Columns]:
         grams, numbers = np.unique(shares["gram"], return_inverse=True)
         totals = np.rec.fromarrays([grams, np.bincount(numbers, shares["count"])], _COUNT)
-        yield [partition["bucket"][0].as_py()], [pack(totals[totals["count"] >= least_count])]
+        yield [partition], [pack(totals[totals["count"] >= least_count])]
+
+    return exchange.receive(_exploded(blocks, order, send), add_up, _TABLE_SCHEMA)
+
+
+def _joined_counts(blocks: Blocks, order: int, partitions: int, table: DataFrame) -> DataFrame:
+    """A left join of each block's n-grams with their count table; a miss counts 0."""
+    trip = RoundTrip(np.uint64, partitions, blocks)
 
-    shares = _exploded(blocks, order, partitions, counted=True).drop("block")
-    return map_groups(shares, "bucket", add_up, PARCEL_SCHEMA)
+    def ask(block: int, grams: np.ndarray, _counts: np.ndarray) -> Columns:
+        return trip.ask(block, grams, hash_bucket(grams, partitions))
 
+    def join(asked: pa.Table, stored: pa.Table) -> Iterator[Columns]:
+        if len(asked):
+            questions = trip.questions.open(asked)
+            known = np.append(unpack_all(stored["counts"], _COUNT), _AFTER_ALL_GRAMS)
+            nearest = known.take(np.searchsorted(known["gram"].copy(), questions["subject"]))
+            counts = np.where(nearest["gram"] == questions["subject"], nearest["count"], 0)
+            yield trip.reply(asked["bucket"][0].as_py(), questions, counts)
 
-def _join_partition(asked: pa.Table, stored: pa.Table) -> Iterator[Columns]:
-    """A left join of sorted n-grams with a partition of a count table; a miss counts 0."""
-    table = np.append(unpack_all(stored["records"], _COUNT), np.array((2**64 - 1, 0), _COUNT))
-    known, counts = table["gram"].copy(), table["count"].copy()
-    found = []
-    for grams in unpack_each(asked["records"], np.uint64):
-        rows = np.searchsorted(known, grams)
-        found.append(pack(np.where(known[rows] == grams, counts[rows], 0)))
-    yield asked["block"].to_pylist(), asked["bucket"].to_pylist(), found
+    questions = trip.questions.deliver(_exploded(blocks, order, ask))
+    return trip.bring_back(map_cogroups(questions, table, ["bucket"], join, PARCEL_SCHEMA))
 
 
 def _repeats_within_documents(grams: np.ndarray, owners: np.ndarray) -> np.ndarray:
@@ -165,11 +160,10 @@ class NgramModel:
         return cls(path, *json.loads(Folder(spark, path).read_text(_MODEL_FILE)))
 
     @classmethod
-    def _count(cls, blocks: DataFrame, path: str, order: int, least_count: int) -> NgramModel:
+    def _count(cls, blocks: Blocks, path: str, order: int, least_count: int) -> NgramModel:
         if order < 1:
             raise ValueError(f"The order must be positive, not {order}")
-        spark = blocks.sparkSession
-        n_words = blocks.agg(F.sum("size")).first()[0] or 0
+        spark, n_words = blocks.rows.sparkSession, blocks.size
         partitions = max(n_words // _WORDS_PER_PARTITION + 1, task_count(spark))
         # The largest shuffle comes first, while the other tables do not yet take up room.
         for n in range(order, 0, -1):
@@ -189,20 +183,18 @@ class NgramModel:
         with workspace(docs.sparkSession) as work:
             return self._score(_word_blocks(docs, work), work, backoff, leave_out=False)
 
-    def _counts_of(self, blocks: DataFrame, order: int) -> DataFrame:
-        """For each block and partition, the counts of the block's n-grams there."""
-        table = blocks.sparkSession.read.schema(PARCEL_SCHEMA).parquet(f"{self.path}/order-{order}")
-        asked = _exploded(blocks, order, self.partitions, counted=False)
-        schema = "block bigint, bucket bigint, counts binary"
-        found = map_cogroups(asked, table, ["bucket"], _join_partition, schema)
+    def _counts_of(self, blocks: Blocks, order: int, work: Workspace) -> DataFrame:
+        reader = blocks.rows.sparkSession.read.schema(_TABLE_SCHEMA)
+        table = reader.parquet(f"{self.path}/order-{order}")
+        found = work.table(_joined_counts(blocks, order, self.partitions, table), BLOCK_TABLE)
         return found.withColumn("order", F.lit(order))
 
     def _score(
-        self, blocks: DataFrame, work: Workspace, backoff: float, *, leave_out: bool
+        self, blocks: Blocks, work: Workspace, backoff: float, *, leave_out: bool
     ) -> DataFrame:
         def sum_up(block: pa.Table, found: pa.Table) -> Iterator[Columns]:
             words = _Words(*(block[name][0].as_py() for name in ("vocabulary", "words", "lengths")))
-            scores, backoffs = self._word_scores(words, found.sort_by("bucket"), backoff, leave_out)
+            scores, backoffs = self._word_scores(words, found, backoff, leave_out)
             yield (
                 block["doc_ids"][0].values,
                 words.lengths,
@@ -210,10 +202,9 @@ class NgramModel:
                 np.bincount(words.owners, np.log(scores), len(words.lengths)),
             )
 
-        found = work.table(self._counts_of(blocks, self.order), BLOCK_TABLE)
-        for order in range(self.order - 1, 0, -1):
-            found = found.union(work.table(self._counts_of(blocks, order), BLOCK_TABLE))
-        scored = map_cogroups(blocks, found, ["block"], sum_up, _SCORE_SCHEMA)
+        by_order = [self._counts_of(blocks, order, work) for order in range(self.order, 0, -1)]
+        found = reduce(DataFrame.union, by_order)
+        scored = map_cogroups(blocks.rows, found, ["block"], sum_up, _SCORE_SCHEMA)
         perplexity = F.exp(-F.try_divide("log_score", "n_words"))
         return materialize(scored.withColumn("perplexity", perplexity))
 
@@ -226,7 +217,7 @@ class NgramModel:
         for order in range(1, self.order + 1):
             ends, grams = words.ngrams(order)
             numbers = np.unique(grams, return_inverse=True)[1]
-            seen = unpack_all(found.filter(pc.field("order") == order)["counts"], np.int64)[numbers]
+            seen = answers_in(found.filter(pc.field("order") == order))[numbers]
             if leave_out:
                 seen = np.maximum(seen - _repeats_within_documents(numbers, words.owners[ends]), 0)
             if order == 1:

@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logloom.llm.arrays import scramble
 from logloom.llm.documents import document_id, whole_text
-from logloom.llm.parcels import scramble
 from logloom.llm.tasks import Columns, as_columns, bounds_of, even_runs, map_batches, map_groups
 from logloom.llm.token_files import ids_crc32
 from logloom.llm.tokens import DocumentEncoder

@@ -15,17 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.llm.anchors import AnchoredTexts, longest_gap
+from logloom.llm.arrays import distinct_records, hash_bucket, pack, unpack
 from logloom.llm.documents import KEY
-from logloom.llm.parcels import (
-    BLOCK_TABLE,
-    PARCEL_SCHEMA,
-    distinct_records,
-    hash_bucket,
-    pack,
-    parcels,
-    unpack,
-    unpack_all,
-)
+from logloom.llm.exchange import PARCEL_SCHEMA, Blocks, Exchange
 from logloom.llm.spans import (
     SPAN,
     SPAN_SCHEMA,
@@ -34,14 +26,7 @@ from logloom.llm.spans import (
     spans_per_document,
     spans_within,
 )
-from logloom.llm.tasks import (
-    Columns,
-    bounds_of,
-    joined_bytes,
-    map_batches,
-    map_groups,
-    text_batches,
-)
+from logloom.llm.tasks import Columns, bounds_of, joined_bytes, map_batches, text_batches
 from logloom.scratch import Workspace
 from logloom.session import task_count
 
@@ -49,10 +34,10 @@ from logloom.session import task_count
 _SIGHTING = np.dtype([("mark", "u8"), ("span", SPAN)])
 _SIGHTINGS_PER_BUCKET = 1 << 20
 _BATCH_BYTES = 8 << 20
-_BLOCK_SCHEMA = "data binary, stretches binary, anchors bigint"
+_BLOCK_SCHEMA = "data binary, stretches binary, size bigint"
 
 
-def _sightings(batch: pa.RecordBatch, window: int, buckets: int) -> Columns:
+def _sightings(batch: pa.RecordBatch, window: int, exchange: Exchange) -> Columns:
     """Parcels with each distinct mark of a batch once, and the spans known to be repeated."""
     texts = AnchoredTexts(*joined_bytes(batch["text"]), window)
     documents = np.zeros(len(batch), SPAN)
@@ -67,11 +52,11 @@ def _sightings(batch: pa.RecordBatch, window: int, buckets: int) -> Columns:
     sightings["mark"][: len(firsts)] = marks[firsts]
     sightings["span"] = spans_within(documents[owners], starts, ends)
     routes = np.append(marks[firsts], documents["text_hash"][known[0]].view(np.uint64))
-    return parcels(sightings, hash_bucket(routes, buckets))
+    sender = batch["text_hash"][0].as_py()
+    return exchange.send(sender, sightings, hash_bucket(routes, exchange.buckets))
 
 
-def _repeated_sightings(bucket: pa.Table) -> Iterator[Columns]:
-    sightings = unpack_all(bucket["records"], _SIGHTING)
+def _repeated_sightings(_bucket: int, sightings: np.ndarray) -> Iterator[Columns]:
     _, numbers = distinct_records(sightings["mark"])
     is_repeated = (np.bincount(numbers)[numbers] > 1) | (sightings["mark"] == 0)
     yield span_columns(sightings["span"][is_repeated])
@@ -81,12 +66,14 @@ def _suspect_spans(texts: DataFrame, window: int) -> DataFrame:
     total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     expected_marks = 2 * total_bytes // longest_gap(window)
     buckets = max(expected_marks // _SIGHTINGS_PER_BUCKET + 1, task_count(texts.sparkSession))
+    exchange = Exchange(_SIGHTING, buckets)
 
     def sight(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return (_sightings(batch, window, buckets) for batch in text_batches(batches, _BATCH_BYTES))
+        return (_sightings(each, window, exchange) for each in text_batches(batches, _BATCH_BYTES))
 
-    sightings = map_batches(texts, sight, PARCEL_SCHEMA)
-    return spans_per_document(map_groups(sightings, "bucket", _repeated_sightings, SPAN_SCHEMA))
+    # What a task sends depends on its batches, so a retry must meet the rows in the same order.
+    sightings = map_batches(texts.sortWithinPartitions(*KEY), sight, PARCEL_SCHEMA)
+    return spans_per_document(exchange.receive(sightings, _repeated_sightings, SPAN_SCHEMA))
 
 
 def _stretches(
@@ -115,13 +102,11 @@ def _as_blocks(stretches: list[tuple], window: int, most_anchors: int) -> Iterat
         yield from _as_blocks(stretches[len(stretches) // 2 :], window, most_anchors)
 
 
-def candidate_blocks(
-    texts: DataFrame, window: int, block_anchors: int, work: Workspace
-) -> DataFrame:
+def candidate_blocks(texts: DataFrame, window: int, block_anchors: int, work: Workspace) -> Blocks:
     """Every window of ``texts`` (key, binary text) that may occur twice, in blocks.
 
-    The columns are ``block``, the ``data`` and ``stretches`` for ``open_block``, and the number of
-    ``anchors``, which is about ``block_anchors`` at most.
+    A block has the ``data`` and ``stretches`` for ``open_block``. Its size is the number of its
+    anchors, which is about ``block_anchors`` at most.
     """
     block_bytes = block_anchors * longest_gap(window) // 3
 
@@ -137,9 +122,7 @@ def candidate_blocks(
             yield from _as_blocks(sorted(stretches), window, block_anchors)
 
     suspects = texts.dropDuplicates(KEY).join(work.table(_suspect_spans(texts, window)), KEY)
-    blocks = map_batches(suspects, cut, _BLOCK_SCHEMA)
-    numbered = blocks.select(F.monotonically_increasing_id().alias("block"), "*")
-    return work.table(numbered, BLOCK_TABLE)
+    return Blocks.store(map_batches(suspects, cut, _BLOCK_SCHEMA), work)
 
 
 def open_block(data: bytes, stretches: bytes, window: int) -> tuple[AnchoredTexts, np.ndarray]:

@@ -22,16 +22,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.llm.anchors import LEAST_WINDOW, longest_gap, mark_bytes
+from logloom.llm.arrays import distinct_records, scramble, unpack
 from logloom.llm.documents import KEY, boxed, document_id, document_key, unboxed, whole_text
-from logloom.llm.parcels import (
-    PARCEL_SCHEMA,
-    distinct_records,
-    pack,
-    parcels,
-    scramble,
-    unpack,
-    unpack_all,
-)
+from logloom.llm.exchange import PARCEL_SCHEMA, Exchange
 from logloom.llm.repeat_candidates import candidate_blocks, open_block
 from logloom.llm.sample_sort import RecordOrder, SampleSort, sort_keys
 from logloom.llm.spans import (
@@ -44,7 +37,7 @@ from logloom.llm.spans import (
     spans_within,
 )
 from logloom.llm.suffix_array import suffix_ranks
-from logloom.llm.tasks import Columns, map_groups, map_rows, map_values
+from logloom.llm.tasks import Columns, map_rows, map_values
 from logloom.scratch import materialize, workspace
 
 
@@ -70,16 +63,22 @@ def _array_places(block: int, packed_ranks: bytes) -> np.ndarray:
 
 
 def _entries(
-    window: int, splitters: np.ndarray, block: int, data: bytes, stretches: bytes, ranks: bytes
+    window: int,
+    exchange: Exchange,
+    splitters: np.ndarray,
+    block: int,
+    data: bytes,
+    stretches: bytes,
+    ranks: bytes,
 ) -> Iterator[Columns]:
     """Send a block's entries to their sections of the suffix array.
 
-    Of entries with the same context only the first is sent. The others are repeats, and their
-    spans go to a negative bucket.
+    Of entries with the same context only the first is sent. The others are repeats, and just
+    their spans go on, as entries whose span is not empty.
     """
     texts, spans = open_block(data, stretches, window)
     group = texts.windows
-    entries = np.empty(len(group.anchor), _entry_type(window))
+    entries = np.empty(len(group.anchor), exchange.dtype)
     entries["rank"] = unpack(ranks, np.int64)[group.anchor]
     entries["anchor"] = spans_within(spans[group.text], group.place, group.place)
     context = entries["context"]
@@ -88,10 +87,12 @@ def _entries(
 
     firsts, _ = distinct_records(context)
     places = _array_places(block, ranks)[group.anchor[firsts]]
-    yield parcels(entries[firsts], np.searchsorted(splitters, places))
+    yield exchange.send(block, entries.take(firsts), np.searchsorted(splitters, places))
     ranges = (np.delete(column, firsts) for column in (group.text, *texts.covered_bytes()))
     owners, starts, ends = merge_ranges(*ranges)
-    yield [-1 - block], [pack(spans_within(spans[owners], starts, ends))]
+    repeats = np.zeros(len(owners), exchange.dtype)
+    repeats["anchor"] = spans_within(spans[owners], starts, ends)
+    yield exchange.send(block, repeats, np.full(len(repeats), block % exchange.buckets))
 
 
 def _prefix_classes(rows: np.ndarray, order: np.ndarray) -> Callable[[int], np.ndarray]:
@@ -106,19 +107,15 @@ def _prefix_classes(rows: np.ndarray, order: np.ndarray) -> Callable[[int], np.n
     return lambda length: np.cumsum(common < length)[places]
 
 
-def _repeats_in_section(window: int, section: pa.Table) -> Iterator[Columns]:
+def _repeats_in_section(window: int, _section: int, entries: np.ndarray) -> Iterator[Columns]:
     """The repeated spans in one section of the suffix array.
 
     A window that is first here, but whose run of equal prefixes touches an end of the section,
     may have an earlier copy in the next section. Its span comes with its ``contested`` bytes.
     """
-    if section["bucket"][0].as_py() < 0:
-        spans = unpack_all(section["records"], SPAN)
-        yield *span_columns(spans), pa.nulls(len(spans), pa.binary())
-        return
-
-    entries = unpack_all(section["records"], _entry_type(window))
-    entries = entries[np.lexsort([entries["anchor"][name] for name in ("start", *KEY[::-1])])]
+    is_known = entries["anchor"]["length"] > 0
+    known, entries = entries["anchor"][is_known], entries.compress(~is_known)
+    entries = entries.take(np.lexsort([entries["anchor"][name] for name in ("start", *KEY[::-1])]))
     anchors, context = entries["anchor"], entries["context"]
     least_lead, most_lead, before = (context[name].copy() for name in context.dtype.names[:3])
     classes_after = _prefix_classes(context["after"], np.argsort(entries["rank"]))
@@ -132,12 +129,12 @@ def _repeats_in_section(window: int, section: pa.Table) -> Iterator[Columns]:
         firsts, _ = distinct_records(runs[rows] << 32 | classes_before(lead)[rows])
         repeats, originals = np.delete(rows, firsts), rows[firsts]
         starts[repeats], ends[repeats] = -lead, np.maximum(ends[repeats], window - lead)
-        edge = originals[(runs[originals] == 0) | (runs[originals] == runs.max())]
+        edge = originals[(runs[originals] == 0) | (runs[originals] == runs.max(initial=0))]
         if len(edge):
             spelled = np.hstack([before[edge, :lead][:, ::-1], context["after"][edge]])[:, :window]
             contested = spans_within(anchors[edge], -lead, window - lead)
             yield *span_columns(contested), list(map(bytes, spelled))
-    spans = spans_within(anchors, starts, ends)[ends > 0]
+    spans = np.append(known, spans_within(anchors, starts, ends)[ends > 0])
     yield *span_columns(spans), pa.nulls(len(spans), pa.binary())
 
 
@@ -163,19 +160,16 @@ def find_repeats(docs: DataFrame, window: int = 100, *, task_records: int = 1 <<
     with workspace(docs.sparkSession) as work:
         sorter = SampleSort(work, task_records)
         blocks = candidate_blocks(texts, window, task_records, work)
-        total = blocks.agg(F.sum("anchors")).first()[0] or 0
-        blocks = blocks.drop("anchors")
-
-        names = sorter.rank(blocks, partial(_phrases, window), RecordOrder.of_bytes(window), total)
+        names = sorter.rank(blocks, partial(_phrases, window), RecordOrder.of_bytes(window))
         # Each phrase adds at least one byte to the first mark, so this many fill a window.
-        depth = window - mark_bytes(window)
-        ranks = suffix_ranks(names.toDF("block", "symbols"), total, depth, sorter)
+        ranks = suffix_ranks(names, window - mark_bytes(window), sorter)
 
-        splitters = sorter.splitters(ranks, _array_places, RecordOrder.of_bytes(16), total)
-        ranked = blocks.join(ranks.hint("merge"), "block")
-        entries = map_rows(ranked, partial(_entries, window, splitters), PARCEL_SCHEMA)
+        splitters = sorter.splitters(ranks, _array_places, RecordOrder.of_bytes(16))
+        sections = Exchange(_entry_type(window), len(splitters) + 1)
+        ranked = blocks.rows.join(ranks.rows.hint("merge"), "block")
+        entries = map_rows(ranked, partial(_entries, window, sections, splitters), PARCEL_SCHEMA)
         compare = partial(_repeats_in_section, window)
-        spans = map_groups(entries, "bucket", compare, f"{SPAN_SCHEMA}, contested binary")
+        spans = sections.receive(entries, compare, f"{SPAN_SCHEMA}, contested binary")
         return materialize(spans_per_document(_settle_contests(work.table(spans))))
 
 

@@ -1,36 +1,27 @@
 """A sample sort over blocks of records, which tells every block the ranks of its own records.
 
-A table of blocks has the unique number ``block`` as its first column. A ``RecordMaker`` is called
-with the values of a row and gives that block's records.
+A ``RecordMaker`` is called with the values of a block's row and gives that block's records.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from logloom.llm.parcels import (
-    BLOCK_TABLE,
-    PARCEL_SCHEMA,
-    distinct_records,
-    pack,
-    parcels,
-    unpack,
-    unpack_all,
-    unpack_each,
-)
-from logloom.llm.tasks import Columns, bounds_of, map_groups, map_rows
+
+from logloom.llm.arrays import BLOCK_TABLE, distinct_records, pack, unpack_all
+from logloom.llm.exchange import PARCEL_SCHEMA, Blocks, RoundTrip, answers_in
+from logloom.llm.tasks import Columns, map_cogroups, map_rows
 from logloom.scratch import Workspace
 
 RecordMaker = Callable[..., np.ndarray]
+Counter = Callable[[np.ndarray], np.ndarray]
 
 _SAMPLES_PER_BUCKET = 32
 _USUAL_MOST_SAMPLES = 1_000_000
-_MESSAGE_SCHEMA = f"{PARCEL_SCHEMA}, block bigint"
 
 
 def sort_keys(*columns: np.ndarray) -> np.ndarray:
@@ -38,20 +29,23 @@ def sort_keys(*columns: np.ndarray) -> np.ndarray:
     return np.stack(columns, 1, dtype=">u8", casting="unsafe").view(f"S{8 * len(columns)}").ravel()
 
 
-def count_smaller_keys(keys: np.ndarray, among: np.ndarray) -> np.ndarray:
-    return np.searchsorted(np.sort(among), keys)
+def counter_of_smaller_keys(among: np.ndarray) -> Counter:
+    return partial(np.searchsorted, np.sort(among))
 
 
 @dataclass(frozen=True)
 class RecordOrder:
-    """A type of record, and how to count for each of some records the smaller ones among others."""
+    """A type of record. ``counter(among)`` counts, for any record, the smaller ones among those."""
 
     dtype: np.dtype
-    count_smaller: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    counter: Callable[[np.ndarray], Counter]
 
     @classmethod
     def of_bytes(cls, width: int) -> RecordOrder:
-        return cls(np.dtype(f"S{width}"), count_smaller_keys)
+        return cls(np.dtype(f"S{width}"), counter_of_smaller_keys)
+
+    def local_ranks(self, records: np.ndarray) -> np.ndarray:
+        return self.counter(records)(records)
 
 
 @dataclass(frozen=True)
@@ -61,59 +55,48 @@ class SampleSort:
     work: Workspace
     bucket_records: int
 
-    def splitters(
-        self, blocks: DataFrame, make_records: RecordMaker, order: RecordOrder, total: int
-    ) -> np.ndarray:
-        """Records that cut all of them, about ``total`` in number, into even buckets."""
-        buckets = -(-total // self.bucket_records)
+    def splitters(self, blocks: Blocks, make: RecordMaker, order: RecordOrder) -> np.ndarray:
+        """Records that cut those of all blocks into even buckets."""
+        buckets = -(-blocks.size // self.bucket_records)
         if buckets <= 1:
             return np.empty(0, order.dtype)
         stride = min(max(_USUAL_MOST_SAMPLES // buckets, 1), _SAMPLES_PER_BUCKET)
+        chance = buckets * stride / blocks.size
 
         def draw(block: int, *columns: object) -> Iterator[Columns]:
-            records = make_records(block, *columns)
-            chosen = np.random.default_rng(block).random(len(records)) < buckets * stride / total
+            records = make(block, *columns)
+            chosen = np.random.default_rng(block).random(len(records)) < chance
             if chosen.any():
                 yield [[pack(records[chosen])]]
 
-        sample = unpack_all(map_rows(blocks, draw, "sample binary").toArrow()[0], order.dtype)
-        return sample[np.argsort(order.count_smaller(sample, sample))][stride::stride]
+        sample = unpack_all(map_rows(blocks.rows, draw, "sample binary").toArrow()[0], order.dtype)
+        return sample[np.argsort(order.local_ranks(sample))][stride::stride]
 
-    def rank(
-        self, blocks: DataFrame, make_records: RecordMaker, order: RecordOrder, total: int
-    ) -> DataFrame:
-        """``block, ranks``: positive 64-bit numbers, with gaps, that order all records.
+    def rank(self, blocks: Blocks, make: RecordMaker, order: RecordOrder) -> Blocks:
+        """The packed ``ranks`` of each block: positive 64-bit numbers, with gaps, for its records.
 
         Equal records get equal ranks. A block sends each distinct record once, so even the most
         frequent one adds no more than one record per block to its bucket.
         """
-        splitters = self.splitters(blocks, make_records, order, total)
+        splitters = self.splitters(blocks, make, order)
+        bucket_of = order.counter(splitters)
+        trip = RoundTrip(order.dtype, len(splitters) + 1, blocks)
 
         def ask(block: int, *columns: object) -> Iterator[Columns]:
-            records = make_records(block, *columns)
-            firsts, numbers = distinct_records(records)
-            buckets = order.count_smaller(records[firsts], splitters)
-            if questions := parcels(records[firsts], buckets):
-                yield *questions, [block] * len(questions[0])
-            # A note to itself, in a bucket of its own, says which answer each record will need.
-            answer_numbers = np.argsort(np.argsort(buckets, kind="stable")).astype(np.int32)
-            yield [-1 - block], [pack(answer_numbers[numbers])], [block]
-
-        def answer(questions: pa.Table) -> Iterator[Columns]:
-            buckets, contents, senders = (column.combine_chunks() for column in questions.columns)
-            if (bucket := buckets[0].as_py()) >= 0:
-                parts = unpack_each(contents, order.dtype)
-                records = np.concatenate(parts)
-                ranks = (bucket << 32) + 1 + order.count_smaller(records, records)
-                contents = list(map(pack, np.split(ranks, bounds_of(list(map(len, parts)))[1:-1])))
-            yield buckets, contents, senders
-
-        def gather(answers: pa.Table) -> Iterator[Columns]:
-            contents = answers.sort_by("bucket")["records"]
-            ranks = unpack_all(contents[1:], np.int64)[unpack(contents[0].as_py(), np.int32)]
-            yield [answers["block"][0].as_py()], [pack(ranks)]
-
-        questions = map_rows(blocks, ask, _MESSAGE_SCHEMA)
-        answers = map_groups(questions, "bucket", answer, _MESSAGE_SCHEMA)
-        ranked = map_groups(answers, "block", gather, "block bigint, ranks binary")
-        return self.work.table(ranked, BLOCK_TABLE)
+            records = make(block, *columns)
+            distinct = records.take(distinct_records(records)[0])
+            yield trip.ask(block, distinct, bucket_of(distinct))
+
+        def answer(bucket: int, questions: np.ndarray) -> Iterator[Columns]:
+            smaller = order.local_ranks(questions["subject"])
+            yield trip.reply(bucket, questions, (bucket << 32) + smaller + 1)
+
+        def gather(row: pa.Table, replies: pa.Table) -> Iterator[Columns]:
+            block, *columns = (column[0].as_py() for column in row.columns)
+            _, numbers = distinct_records(make(block, *columns))
+            yield [block], [pack(answers_in(replies)[numbers])]
+
+        questions = map_rows(blocks.rows, ask, PARCEL_SCHEMA)
+        replies = trip.bring_back(trip.questions.receive(questions, answer, PARCEL_SCHEMA))
+        ranked = map_cogroups(blocks.rows, replies, ["block"], gather, "block bigint, ranks binary")
+        return blocks._replace(rows=self.work.table(ranked, BLOCK_TABLE))

@@ -19,8 +19,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logloom.llm.arrays import rows_by_value
 from logloom.llm.documents import KEY, boxed, document_id, document_key, unboxed, whole_text
-from logloom.llm.parcels import rows_by_value
 from logloom.llm.tasks import Columns, map_groups, map_values
 from logloom.operators.components import connected_components
 from logloom.operators.joins import LookupTable

@@ -10,10 +10,16 @@ and Sanders, "Scalable parallel suffix array construction", 2007.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
 
-from logloom.llm.parcels import unpack
-from logloom.llm.sample_sort import RecordOrder, SampleSort, count_smaller_keys, sort_keys
+from logloom.llm.arrays import unpack
+from logloom.llm.exchange import Blocks
+from logloom.llm.sample_sort import (
+    Counter,
+    RecordOrder,
+    SampleSort,
+    counter_of_smaller_keys,
+    sort_keys,
+)
 
 # What the merge knows of a suffix: its position modulo 3, its first two symbols, and the ranks of
 # the suffixes 0, 1 and 2 symbols further on. What no comparison needs is 0.
@@ -65,37 +71,49 @@ def _suffixes(_block: int, packed_symbols: bytes, sample_ranks: bytes) -> np.nda
     return suffixes
 
 
-def _merge_keys(suffixes: np.ndarray, chosen: np.ndarray, steps: int) -> np.ndarray:
-    leading = (suffixes["symbols"][chosen, step] for step in range(steps))
-    return sort_keys(*leading, suffixes["ranks"][chosen, steps])
+def _merge_keys(
+    suffixes: np.ndarray, residues: tuple[int, ...], steps: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of these residues, and as their keys ``steps`` symbols and the rank after them."""
+    rows = np.flatnonzero(np.isin(suffixes["residue"], residues))
+    leading = (suffixes["symbols"][rows, step] for step in range(steps))
+    return rows, sort_keys(*leading, suffixes["ranks"][rows, steps])
+
+
+def _counter_of_smaller_suffixes(among: np.ndarray) -> Counter:
+    """Merging is counting: a suffix's place is the sum of its places in the sorted classes."""
+    counters = [
+        (residues, steps, counter_of_smaller_keys(_merge_keys(among, other_residues, steps)[1]))
+        for residues, other_residues, steps in _STEPS_TO_SAMPLE
+    ]
 
+    def count(suffixes: np.ndarray) -> np.ndarray:
+        counts = np.zeros(len(suffixes), np.int64)
+        for residues, steps, count_smaller in counters:
+            rows, keys = _merge_keys(suffixes, residues, steps)
+            counts[rows] += count_smaller(keys)
+        return counts
 
-def _count_smaller_suffixes(suffixes: np.ndarray, among: np.ndarray) -> np.ndarray:
-    counts = np.zeros(len(suffixes), np.int64)
-    for residues, other_residues, steps in _STEPS_TO_SAMPLE:
-        these = np.flatnonzero(np.isin(suffixes["residue"], residues))
-        those = np.flatnonzero(np.isin(among["residue"], other_residues))
-        keys = _merge_keys(suffixes, these, steps)
-        counts[these] += count_smaller_keys(keys, _merge_keys(among, those, steps))
-    return counts
+    return count
 
 
 _BY_TRIPLE = RecordOrder.of_bytes(24)
-_BY_SUFFIX = RecordOrder(_SUFFIX, _count_smaller_suffixes)
+_BY_SUFFIX = RecordOrder(_SUFFIX, _counter_of_smaller_suffixes)
 
 
-def suffix_ranks(strings: DataFrame, total: int, depth: int, sorter: SampleSort) -> DataFrame:
-    """``block, ranks``: for each position of each string, the rank of the suffix that starts there.
+def suffix_ranks(strings: Blocks, depth: int, sorter: SampleSort) -> Blocks:
+    """For each position of each string, the rank of the suffix that starts there.
 
-    ``strings`` has a ``block`` number and a packed array of positive 64-bit symbols, about
-    ``total`` in all. Ranks have gaps, and compare across strings as the suffixes do. Suffixes that
-    agree in their first ``depth`` symbols come in any order, which lets the recursion end after
-    log3(depth) levels; the length of the longest string gives the full suffix array.
+    Each block of ``strings`` is one packed array of positive 64-bit symbols. Ranks have gaps, and
+    compare across strings as the suffixes do. Suffixes that agree in their first ``depth`` symbols
+    come in any order, which lets the recursion end after log3(depth) levels; the length of the
+    longest string gives the full suffix array.
     """
     if depth <= 3:
-        return sorter.rank(strings, _all_triples, _BY_TRIPLE, total)
-    sampled = total * 2 // 3
-    names = sorter.rank(strings, _sampled_triples, _BY_TRIPLE, sampled)
-    sample_ranks = suffix_ranks(names.toDF("block", "symbols"), sampled, -(-depth // 3), sorter)
-    merged = strings.join(sample_ranks.hint("merge"), "block")
-    return sorter.rank(merged, _suffixes, _BY_SUFFIX, total)
+        return sorter.rank(strings, _all_triples, _BY_TRIPLE)
+    sample = strings._replace(size=strings.size * 2 // 3)
+    names = sorter.rank(sample, _sampled_triples, _BY_TRIPLE)
+    sample_ranks = suffix_ranks(names, -(-depth // 3), sorter)
+    symbols = strings.rows.toDF("block", "symbols")
+    ranked_sample = strings._replace(rows=symbols.join(sample_ranks.rows.hint("merge"), "block"))
+    return sorter.rank(ranked_sample, _suffixes, _BY_SUFFIX)

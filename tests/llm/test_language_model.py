@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from logloom.llm import queries
+from logloom.llm import exchange, queries
 from logloom.llm.language_model import NgramModel
 from tests.llm.corpora import ODD_ROWS, corpus, prose, stored_documents
 from tests.support import rows_of
@@ -64,7 +64,8 @@ def test_odd_corpora(spark, rows):
     assert_scores(NgramModel.score_against_rest(corpus(spark, rows), order=2), expected)
 
 
-def test_a_stored_model_scores_new_documents(spark, tmp_path):
+def test_a_stored_model_scores_new_documents(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exchange, "MOST_PARCELS_PER_SENDER", 2)
     known = [prose(n, 300) for n in range(10)] + ["The cat sat. The cat ran!"]
     NgramModel.train(corpus(spark, enumerate(known)), path := str(tmp_path / "model"), order=4)
     rows = [(1, prose(3, 100)), (2, prose(77, 100)), (3, "the CAT sat, the unknown cat"), (4, "")]

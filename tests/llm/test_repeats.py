@@ -10,9 +10,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from logloom.llm import queries
+from logloom.llm import exchange, queries
 from logloom.llm.anchors import AnchoredTexts, longest_gap
-from logloom.llm.parcels import pack, unpack
+from logloom.llm.arrays import pack, unpack
+from logloom.llm.exchange import Blocks
 from logloom.llm.repeats import find_repeats, remove_repeats, repeat_report
 from logloom.llm.sample_sort import SampleSort
 from logloom.llm.suffix_array import suffix_ranks
@@ -53,9 +54,10 @@ def test_ranks_order_the_suffixes_of_all_strings(spark, depth):
     strings = [b"mississippi", b"a" * 80, b"a" * 79, b"ab" * 39, b"a", b"", b"mississippi"]
     strings += [bytes(pick.choices(b"ab", k=length)) for length in range(2, 40)]
     packed = (pack(np.array(list(string), np.int64)) for string in strings)
-    blocks = small_table(spark, enumerate(packed), "block bigint, symbols binary")
+    rows = small_table(spark, enumerate(packed), "block bigint, symbols binary")
+    blocks = Blocks(rows, len(strings), sum(map(len, strings)))
     with workspace(spark) as work:
-        ranked = rows_of(suffix_ranks(blocks, sum(map(len, strings)), depth, SampleSort(work, 150)))
+        ranked = rows_of(suffix_ranks(blocks, depth, SampleSort(work, 150)).rows)
     entries = sorted(
         (rank, strings[block][start : start + depth])
         for block, ranks in ranked
@@ -80,8 +82,11 @@ def test_every_window_belongs_to_exactly_one_anchor(texts, window):
     assert starts == [(n, at) for n, t in enumerate(texts) for at in range(len(t) - window + 1)]
 
 
-@pytest.mark.parametrize("window", [17, 100])
-def test_repeats_are_exact_across_many_blocks_and_sections(spark, window):
+@pytest.mark.parametrize(("window", "most_parcels"), [(17, 8), (100, 512)])
+def test_repeats_are_exact_across_many_blocks_and_sections(
+    spark, monkeypatch, window, most_parcels
+):
+    monkeypatch.setattr(exchange, "MOST_PARCELS_PER_SENDER", most_parcels)
     pick = random.Random(window)
     source = "".join(pick.choices("ab", k=600))
 
