@@ -5,6 +5,8 @@ A stage takes the session, the documents that the stage before it kept, and the
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from logloom.llm.queries import packing_encoder, training_labels
 from logloom.llm.repeats import find_repeats, remove_repeats
 from logloom.llm.simhash import drop_near_duplicates
 from logloom.scratch import scratch_path, store_table
+from logloom.session import build_session
+from logloom.sources.filesystem import Folder
 from logloom.sources.tables import read_table
 
 
@@ -57,9 +61,29 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, storing each one's result under its name in ``output``."""
-    output = output or scratch_path(spark, "corpus")
+    """Apply the stages to ``documents``, storing each one's result under its name in ``output``.
+
+    A stage whose result is complete there is not run again. Null, empty, repeated and very long
+    rows are treated as ``logloom.llm.documents`` says; texts without words go in the first stage.
+    """
+    folder = Folder(spark, output or scratch_path(spark, "corpus"))
     docs = read_table(spark, sf_dir, "documents", spread=True)
     for name, stage in STAGES:
-        docs = store_table(stage(spark, docs, sf_dir), f"{output}/{name}")
+        if not folder.exists(name):
+            with folder.temporary_child("_unfinished") as draft:
+                store_table(stage(spark, docs, sf_dir), f"{draft.path}/{name}")
+                draft.rename(name, f"../{name}")
+        docs = spark.read.parquet(f"{folder.path}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="the folder for the result of each stage")
+    args = parser.parse_args()
+    run(build_session(), args.tables, args.output)
+
+
+if __name__ == "__main__":
+    main()
