@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from logloom.sources.tables import small_table
 from tests.llm.corpora import ODD_ROWS, corpus, prose
-from tests.support import rows_of
+from tests.support import rows_of, visible_files
 
 CLEAN = {n: prose(n, 100 + 10 * n) for n in range(50)}
 ITEM = prose(900, 30)
@@ -46,6 +46,10 @@ def test_every_stage_takes_effect(spark, tables, tmp_path):
     assert kept_by("decontamination") == CLEAN | unquoted
     assert {doc_id for (doc_id,) in rows_of(pieces.select("doc_id"))} == {*CLEAN, 300}
 
+    files = visible_files(tmp_path)
+    assert corpus_pipeline.run(spark, tables, str(tmp_path)).count() == pieces.count()
+    assert visible_files(tmp_path) == files
+
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
