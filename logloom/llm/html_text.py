@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from logloom.llm.html_tree import BLOCKS, CONTAINERS, Node, parse_page
 from logloom.llm.tasks import map_values
 
-# How many times its density sum counts for an ``article``, and for the holder of a headline. This
-# lets a short article win against a long thread of comments that nothing labels as such.
-_ARTICLE_WEIGHT, _HEADLINE_WEIGHT = 2.0, 4.0
+# How many times its density sum counts for an ``article``, and for a container of the lead, the
+# first real text after the headline. This lets a short article win against a long thread of
+# comments that nothing labels as such.
+_ARTICLE_WEIGHT, _LEAD_WEIGHT = 2.0, 4.0
+_LEAST_LEAD_CHARACTERS = 40
 _LINK_HOLDERS = (CONTAINERS - {"td", "th"}) | {"ul", "ol", "table"}
 
 
@@ -71,7 +73,31 @@ def _mark_furniture(nodes: list[Node]) -> None:
         node.is_furniture |= node.parent.is_furniture
 
 
+def _path_to_body(node: Node | None) -> list[Node]:
+    path = []
+    while node:
+        path.append(node)
+        node = node.parent
+    return path
+
+
+def _around_the_lead(nodes: list[Node]) -> list[Node]:
+    """The lead and its ancestors, up to the one that also holds the headline, but not the body."""
+    headlines = [n for n, node in enumerate(nodes) if node.tag == "h1" and not node.is_furniture]
+    if not headlines:
+        return []
+    above_headline = set(_path_to_body(nodes[headlines[-1]]))
+    for node in nodes[headlines[-1] :]:
+        is_long = len(node.text.strip()) >= _LEAST_LEAD_CHARACTERS
+        if is_long and not node.is_furniture and node.parent.tag not in ("a", "h1"):
+            path = _path_to_body(node)[:-1]
+            return path[: sum(each not in above_headline for each in path) + 1]
+    return []
+
+
 class _Page:
+    """A page's densities, and the path from the core of its article up to the body."""
+
     def __init__(self, html: str):
         nodes = parse_page(html)
         _mark_furniture(nodes)
@@ -82,17 +108,38 @@ class _Page:
             for node, counts in self._counts.items()
         }
         containers = [node for node in nodes if node.tag in CONTAINERS and not node.is_furniture]
-        self._path = [max(reversed(containers), key=self._density_sum)]
-        while self._path[-1].parent:
-            self._path.append(self._path[-1].parent)
+        self._lead_path = _around_the_lead(nodes)
+        self._weights = dict.fromkeys(self._lead_path, _LEAD_WEIGHT)
+        self._path = _path_to_body(max(reversed(containers), key=self._density_sum))
         self._threshold = min(map(self._density.get, self._path))
 
     def _density_sum(self, node: Node) -> float:
-        total = sum(map(self._density.get, node.children))
-        titles = (each for each in node.children if each.tag in ("h1", "header", "hgroup"))
-        if any(self._counts[each].has_headline and self._density[each] for each in titles):
-            total *= _HEADLINE_WEIGHT if any(each.tag == "p" for each in node.children) else 1
-        return total * _ARTICLE_WEIGHT if node.tag == "article" else total
+        weight = self._weights.get(node, 1.0) * (_ARTICLE_WEIGHT if node.tag == "article" else 1.0)
+        return weight * sum(map(self._density.get, node.children))
+
+    def _kin(self, node: Node) -> set[Node]:
+        """The siblings that may continue a node's text.
+
+        Those are loose paragraphs, containers just like it, and under a common headline any
+        container of paragraphs.
+        """
+        parent = node.parent
+        is_story = parent.tag != "main" and parent in self._lead_path[-1:]
+
+        def is_akin(sibling: Node) -> bool:
+            if sibling.tag not in CONTAINERS:
+                return parent.tag in CONTAINERS
+            is_twin = (sibling.tag, sibling.style_class) == (node.tag, node.style_class)
+            is_telling = node.tag == "section" or bool(node.style_class)
+            has_paragraphs = any(child.tag == "p" for child in sibling.children)
+            return (is_twin and is_telling) or (is_story and has_paragraphs)
+
+        return set(filter(is_akin, parent.children)) - {node}
+
+    def _is_title(self, node: Node) -> bool:
+        """Whether a node is the headline, or the box around it that stands beside the lead's."""
+        is_beside_lead = node.parent in self._lead_path[-1:] and node not in self._weights
+        return node.tag == "h1" or (is_beside_lead and self._counts[node].has_headline)
 
     def _content(self) -> list[Node]:
         """The core's subtree, widened to its article, or else by siblings that continue it."""
@@ -102,9 +149,10 @@ class _Page:
         for node, parent in zip(self._path, self._path[1:]):
             if node.tag == "main":
                 break
-            akin = {each for each in parent.children if _is_akin(each, node, parent)} - {node}
+            akin = self._kin(node)
             if not any(self._density[each] >= self._threshold > 0 for each in akin):
-                akin = {each for each in akin if each.tag == "h1"}
+                akin.clear()
+            akin.update(each for each in parent.children if self._is_title(each))
             chosen = [
                 kept
                 for each in parent.children
@@ -135,14 +183,6 @@ class _Page:
             stack.extend(reversed(node.children))
 
 
-def _is_akin(sibling: Node, node: Node, parent: Node) -> bool:
-    """Whether a sibling may continue the text: a container like this one, or loose paragraphs."""
-    if sibling.tag in CONTAINERS:
-        is_twin = (sibling.tag, sibling.style_class) == (node.tag, node.style_class)
-        return is_twin and (node.tag == "section" or bool(node.style_class))
-    return parent.tag in CONTAINERS
-
-
 def main_text_of(html: str) -> str:
     """The blocks of a page's article, each on a line with its white space collapsed."""
     return "\n".join(filter(None, (" ".join(block.split()) for block in _Page(html).blocks())))

@@ -42,6 +42,15 @@ LAYOUTS = {
         f"<div>{LINKS}</div><div><h1>Title</h1><section><p>{ONE}<p>Short.</section>"
         f"<section><p>{TWO}</section></div>"
     ),
+    "parts under a headline": (
+        f"<div>{LINKS}</div><div><h1>Title</h1><div class='a'><p>{ONE}<p>Short.</div>"
+        f"<div class='b'><a href='/'>Offer</a></div><div class='c'><p>{TWO}</div></div>"
+    ),
+    "boxes as paragraphs": f"<div>{LINKS}</div><div>{STORY.replace('p>', 'div>')}</div>",
+    "boxed headline": (
+        f"<div><div><h1>Title</h1></div><div><p>{ONE}<p>Short.<p>{TWO}</div></div>"
+        f"<div>{f'<p>{THREE}' * 6}</div>"
+    ),
     "unclosed tags": f"<title>Tab</title><div><h1>Title</h2><p><b>{ONE}<br><p>Short.</i><p>{TWO}",
     "line breaks": f"<div>{LINKS}</div><div>Title<br>{ONE}<br><br>Short.<br/>{TWO}</div>",
 }
