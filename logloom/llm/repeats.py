@@ -111,7 +111,7 @@ def _repeats_in_section(window: int, _section: int, entries: np.ndarray) -> Iter
     """The repeated spans in one section of the suffix array.
 
     A window that is first here, but whose run of equal prefixes touches an end of the section,
-    may have an earlier copy in the next section. Its span comes with its ``contested`` bytes.
+    may have an earlier copy in another section. Its span comes with its ``contested`` bytes.
     """
     is_known = entries["anchor"]["length"] > 0
     known, entries = entries["anchor"][is_known], entries.compress(~is_known)
@@ -209,6 +209,6 @@ def remove_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     A character that a span cuts through goes as a whole. Null and empty texts stay as they are.
     """
     rows = boxed(docs).join(repeats, KEY, "left")
+    only_repeats = F.equal_null(F.get("spans", 0)["length"], F.octet_length("row.text"))
     kept = _without_spans(F.col("row.text"), whole_characters=True).cast("string")
-    cut = rows.select(F.col("row").withField("text", kept).alias("row"), "spans")
-    return unboxed(cut.where(F.isnull("spans") | (F.col("row.text") != "")))
+    return unboxed(rows.where(~only_repeats).withColumn("row", rows["row"].withField("text", kept)))

@@ -64,14 +64,14 @@ def _page_record(
     block = _HTTP_HEAD % len(payload)
     if not revisits:
         return warc_records.compress_record(headers, block + payload)
-    reference = {
+    pointer = {
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(original["page_id"], original["url"], digest),
         "WARC-Refers-To-Target-URI": _target(original["url"]),
         "WARC-Refers-To-Date": date,
         "Refers-To-Page-ID": original["page_id"],
     }
-    return warc_records.compress_record(headers | reference, block)
+    return warc_records.compress_record(headers | pointer, block)
 
 
 def write_archives(
