@@ -183,9 +183,21 @@ class NgramModel:
         with workspace(docs.sparkSession) as work:
             return self._score(_word_blocks(docs, work), work, backoff, leave_out=False)
 
+    def counts(self, spark: SparkSession, order: int) -> DataFrame:
+        """One count table as plain rows: the ``partition``, ``gram`` hash and ``count``."""
+
+        def spell_out(partition: int, packed: bytes) -> Iterator[Columns]:
+            rows = unpack(packed, _COUNT)
+            yield np.full(len(rows), partition), rows["gram"].astype(np.int64), rows["count"].copy()
+
+        schema = "partition bigint, gram bigint, count bigint"
+        return map_rows(self._table(spark, order), spell_out, schema)
+
+    def _table(self, spark: SparkSession, order: int) -> DataFrame:
+        return spark.read.schema(_TABLE_SCHEMA).parquet(f"{self.path}/order-{order}")
+
     def _counts_of(self, blocks: Blocks, order: int, work: Workspace) -> DataFrame:
-        reader = blocks.rows.sparkSession.read.schema(_TABLE_SCHEMA)
-        table = reader.parquet(f"{self.path}/order-{order}")
+        table = self._table(blocks.rows.sparkSession, order)
         found = work.table(_joined_counts(blocks, order, self.partitions, table), BLOCK_TABLE)
         return found.withColumn("order", F.lit(order))
 

@@ -9,7 +9,7 @@ import pytest
 from logloom.llm import exchange, queries
 from logloom.llm.language_model import NgramModel
 from tests.llm.corpora import ODD_ROWS, corpus, prose, stored_documents
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 
 def words_of(text):
@@ -69,5 +69,7 @@ def test_a_stored_model_scores_new_documents(spark, tmp_path, monkeypatch):
     known = [prose(n, 300) for n in range(10)] + ["The cat sat. The cat ran!"]
     NgramModel.train(corpus(spark, enumerate(known)), path := str(tmp_path / "model"), order=4)
     rows = [(1, prose(3, 100)), (2, prose(77, 100)), (3, "the CAT sat, the unknown cat"), (4, "")]
-    found = NgramModel.load(spark, path).score(corpus(spark, rows))
-    assert_scores(found, plain_scores(rows, ngram_counts(known, 4), 4))
+    model, counts = NgramModel.load(spark, path), ngram_counts(known, 4)
+    assert_scores(model.score(corpus(spark, rows)), plain_scores(rows, counts, 4))
+    pairs = [(count,) for gram, count in counts.items() if len(gram) == 2]
+    assert_same_rows(model.counts(spark, 2).select("count"), pairs)
