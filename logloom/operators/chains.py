@@ -53,7 +53,7 @@ def _splices(traced: DataFrame) -> DataFrame:
     """``step, chain, new_origin`` for swaps that join each loop to a chain or to a lesser loop.
 
     At each junction one link is the host, in a chain if any passes there. A loop picks one
-    junction with a lesser host, and there the host and all its guests pass their origins round.
+    junction with a lesser host, and there the host and all its guests rotate their origins.
     """
     link = F.struct("loop", F.xxhash64("step"), "step", "origin", "chain", "junction")
     hosts = materialize(traced.groupBy("junction").agg(F.min(link).alias("host")))

@@ -57,6 +57,8 @@ def number_in_order(
     sum of a group's counts turns local places into places in the whole group. Where shares lie
     out of order, as the splits of a file scan do, ``stretches`` names columns that order them.
     """
+    if not (by or stretches or size_name) and ordered.rdd.getNumPartitions() <= 1:
+        return ordered.withColumn(name, F.monotonically_increasing_id())
     placed = ordered.withColumns(
         {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     )

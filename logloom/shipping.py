@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from pathlib import Path
 
@@ -15,19 +16,25 @@ _PACKAGE = Path(__file__).parent
 _ARCHIVE = f"{_PACKAGE.name}-sources.zip"
 
 _supplied_applications: set[str] = set()
+_one_at_a_time = threading.Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send the package's sources to all present and future executors, once per application."""
-    context = spark.sparkContext
-    # A package that is not a folder came in an archive, which spark-submit has sent on already.
-    if context.applicationId in _supplied_applications or not _PACKAGE.is_dir():
-        return
+def _zipped_sources() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for source in sorted(_PACKAGE.rglob("*.py")):
             archive.write(source, source.relative_to(_PACKAGE.parent))
-    folder = Folder(spark, scratch_path(spark, "code"))
-    folder.write_bytes(_ARCHIVE, content.getvalue())
-    context.addPyFile(f"{folder.path}/{_ARCHIVE}")
-    _supplied_applications.add(context.applicationId)
+    return content.getvalue()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send the package's sources to all present and future executors, once per application."""
+    context = spark.sparkContext
+    with _one_at_a_time:
+        # A package that is no folder came in an archive, which spark-submit has sent on already.
+        if context.applicationId in _supplied_applications or not _PACKAGE.is_dir():
+            return
+        folder = Folder(spark, scratch_path(spark, "code"))
+        folder.write_bytes(_ARCHIVE, _zipped_sources())
+        context.addPyFile(f"{folder.path}/{_ARCHIVE}")
+        _supplied_applications.add(context.applicationId)

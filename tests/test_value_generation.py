@@ -191,6 +191,14 @@ def test_every_request_of_a_kind_gets_a_value_of_its_domain(spark, data_dir, que
             assert all(number(value) in steps[:: domain["stride"]] for value in drawn)
 
 
+def test_fewer_requests_than_shards_are_all_made_by_the_first(spark, data_dir, tmp_path):
+    for table in ("dictionary_catalog.parquet", "dictionary_words.parquet"):
+        (tmp_path / table).symlink_to(f"{data_dir}/{table}")
+    spark.range(3).write.parquet(str(tmp_path / "access_records.parquet"))
+    requests = generation.generate_access_fields(spark, str(tmp_path))
+    assert_same_rows(requests.select("shard", "seq"), [(0, 0), (0, 1), (0, 2)])
+
+
 def test_generated_requests_have_every_field_in_its_domain(spark, data_dir):
     fields = generation.generate_access_fields(spark, data_dir).toArrow().to_pydict()
     sizes = expected.shard_sizes(len(table_rows(data_dir, "access_records")), 4, "last")
