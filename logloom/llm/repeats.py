@@ -209,6 +209,7 @@ def remove_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     A character that a span cuts through goes as a whole. Null and empty texts stay as they are.
     """
     rows = boxed(docs).join(repeats, KEY, "left")
-    only_repeats = F.equal_null(F.get("spans", 0)["length"], F.octet_length("row.text"))
+    covers_all = F.get("spans", 0)["length"] == F.octet_length("row.text")
+    only_repeats = F.isnotnull("spans") & covers_all
     kept = _without_spans(F.col("row.text"), whole_characters=True).cast("string")
     return unboxed(rows.where(~only_repeats).withColumn("row", rows["row"].withField("text", kept)))
