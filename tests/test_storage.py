@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from logloom import scratch
+from logloom.session import session_setting
 from logloom.sources.filesystem import Folder
 from logloom.sources.tables import read_table, small_table
 from logloom.sources.versions import UpsertTable, Versions
@@ -17,6 +18,23 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert scratch.scratch_path(spark, "a") != scratch.scratch_path(spark, "a")
 
 
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    shared, kept = Folder(spark, scratch.shared_root(spark)), scratch.materialize(spark.range(3))
+    before = shared.names()
+    with pytest.raises(KeyError), scratch.workspace(spark) as work:
+        assert work.table(kept).count() == 3
+        [own] = set(shared.names()) - set(before)
+        raise KeyError
+    assert not shared.exists(own) and kept.count() == 3
+
+
+def test_a_pinned_scan_keeps_its_splits(spark, tmp_path):
+    (tmp_path / "lines").write_text("line\n" * 1000)
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
+        pinned = scratch.pin_partitions(spark.read.text(str(tmp_path)))
+    assert pinned.selectExpr("spark_partition_id()").distinct().count() == 5
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
