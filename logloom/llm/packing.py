@@ -23,7 +23,7 @@ from logloom.llm.documents import document_id, whole_text
 from logloom.llm.tasks import Columns, as_columns, bounds_of, even_runs, map_batches, map_groups
 from logloom.llm.token_files import ids_crc32
 from logloom.llm.tokens import DocumentEncoder
-from logloom.scratch import materialize, workspace
+from logloom.scratch import materialize, scratch_path, store_table
 from logloom.sources.tables import small_table
 
 # The usual BM25 constants: how fast repeats of a term saturate, and how much length counts.
@@ -214,6 +214,9 @@ def pack_documents(
     if min(window, shard_tokens, query_terms) < 1:
         raise ValueError("window, shard_tokens and query_terms must be positive")
     id_limit = encoder.id_limit()
+    encoded = _segments(docs, encoder, id_limit, window * _SEGMENT_WINDOWS)
+    segments = store_table(encoded, scratch_path(docs.sparkSession, "segments"), _SEGMENT_TABLE)
+    weights, topic_tokens = _corpus_statistics(segments, id_limit)
 
     def pack(shard: pa.Table) -> Iterator[Columns]:
         shard = shard.sort_by([(name, "ascending") for name in ("doc_id", "start", "ids")])
@@ -233,13 +236,8 @@ def pack_documents(
             *([[each.astype(np.int32) for each in ids]] if with_ids else []),
         )
 
-    with workspace(docs.sparkSession) as work:
-        encoded = _segments(docs, encoder, id_limit, window * _SEGMENT_WINDOWS)
-        segments = work.table(encoded, _SEGMENT_TABLE)
-        weights, topic_tokens = _corpus_statistics(segments, id_limit)
-        sharded = _with_shards(segments, topic_tokens, shard_tokens)
-        schema = f"{_PIECE_SCHEMA}, ids array<int>" if with_ids else _PIECE_SCHEMA
-        return materialize(map_groups(sharded, "shard", pack, schema))
+    schema = f"{_PIECE_SCHEMA}, ids array<int>" if with_ids else _PIECE_SCHEMA
+    return map_groups(_with_shards(segments, topic_tokens, shard_tokens), "shard", pack, schema)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:

@@ -49,7 +49,14 @@ def map_batches(
 ) -> DataFrame:
     """Call ``work`` once for each partition, with its batches."""
     fields = _prepare(df.sparkSession, schema)
-    return df.mapInArrow(lambda batches: _batches(work(batches), fields), schema)
+
+    def each_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _batches(work(batches), fields)
+        # A worker lives on, and would keep what both Arrow's allocator and NumPy's have freed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return df.mapInArrow(each_partition, schema)
 
 
 def map_rows(df: DataFrame, work: Callable[..., Iterable[Columns]], schema: str) -> DataFrame:

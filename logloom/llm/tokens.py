@@ -14,8 +14,8 @@ from tokenizers import Tokenizer
 
 from logloom.llm.tasks import bounds_of, joined_bytes, text_batches
 
-_BATCH_BYTES = 6 << 20
-_CACHE_BYTES = 40 << 20
+_BATCH_BYTES = 4 << 20
+_CACHE_BYTES = 32 << 20
 _WORDS_PER_CALL = 64
 
 # First bytes of characters that are surely not white space. The others of UTF-8 are the ASCII
