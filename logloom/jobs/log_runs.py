@@ -18,7 +18,7 @@ from logloom.operators.shards import with_shard_clock
 from logloom.operators.word_pool import WordPool
 from logloom.scratch import checkpoint
 from logloom.session import task_count
-from logloom.sources.pieces import assembled_folder, join_pieces, list_pieces
+from logloom.sources.pieces import assembled_folder, join_pieces_in_bulk, list_pieces
 from logloom.sources.settings import DEFAULT_FILE_NAME, with_settings
 from logloom.sources.text_files import key_value_line, write_lines
 
@@ -114,7 +114,7 @@ def carry_out_runs(
             )
         run_id = F.regexp_extract("path", "/run_id=([^/]+)/[^/]*$", 1).cast("bigint")
         logs = list_pieces(spark, pieces, run_id.alias("run_id")).join(orders, "run_id")
-        join_pieces(logs.select("name", "pieces"), folder)
+        join_pieces_in_bulk(logs.select("name", "pieces"), folder)
 
     prints_nothing = written & (F.size("slots") == 0)
     return orders.select(

@@ -105,7 +105,8 @@ class Folder:
             sources = self._spark.sparkContext._gateway.new_array(self._new_path, len(pieces))
             sources[:] = [self._at(piece) for piece in pieces]
             self._fs.concat(self._at(whole), sources)
-        self._fs.mkdirs(self._at(name).getParent())
+        if "/" in name:
+            self._fs.mkdirs(self._at(name).getParent())
         self.rename(whole, name)
 
     def make_temporary_child(self, prefix: str) -> Folder:

@@ -6,15 +6,14 @@ to copy the finished pieces end to end, which every Hadoop codec allows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.scratch import checkpoint
-from logloom.session import task_count
+from logloom.session import session_setting, task_count
 from logloom.shipping import ship_library
 from logloom.sources.filesystem import SUCCESS_MARKER, Folder, in_parallel, literal_path
 from logloom.sources.tables import small_table
@@ -22,7 +21,8 @@ from logloom.sources.task_files import concatenate_files
 
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
-_WRITERS_PER_TASK = 4
+_FEW_FILES = 1024
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @contextmanager
@@ -46,31 +46,46 @@ def list_pieces(spark: SparkSession, path: str, group: Column) -> DataFrame:
         for n in (1, 2)
     )
     ordered = F.sort_array(F.collect_list(F.struct(task, file, "path")))["path"]
-    listing = spark.read.load(literal_path(path), "binaryFile", recursiveFileLookup=True)
+    with session_setting(spark, _LISTING_TASKS, str(task_count(spark))):
+        listing = spark.read.load(literal_path(path), "binaryFile", recursiveFileLookup=True)
     return listing.groupBy(group).agg(ordered.alias("pieces"))
 
 
-def deal_to_writers(files: DataFrame) -> DataFrame:
-    """A task for each file; of very many files, each task gets equally many."""
-    listed = checkpoint(files.coalesce(1).withColumn("_file_no", F.monotonically_increasing_id()))
-    writers = min(max(listed.count(), 1), _WRITERS_PER_TASK * task_count(files.sparkSession))
-    dealt = listed.repartitionById(writers, (F.col("_file_no") % writers).cast("int"))
-    return dealt.drop("_file_no")
+def deal_to_writers(spark: SparkSession, files: Sequence[Row]) -> DataFrame:
+    """Rows of ``pieces, name`` with a task for each."""
+    numbered = ((writer, *file) for writer, file in enumerate(files))
+    listed = small_table(spark, numbered, "writer int, pieces array<string>, name string")
+    return listed.repartitionById(len(files), "writer")
 
 
-def join_pieces(files: DataFrame, folder: Folder) -> None:
-    """Make a file in ``folder`` of each row's ``pieces``, under its relative ``name``."""
-    if folder.can_link_files():
-        in_parallel(folder.link_files, files.select("pieces", "name").toLocalIterator())
-        return
-    target = folder.path
-
+def _join_on_executors(files: DataFrame, folder: str) -> None:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file in batch.to_pylist():
-                concatenate_files(file["pieces"], f"{target}/{file['name']}")
+                concatenate_files(file["pieces"], f"{folder}/{file['name']}")
             yield batch.select(["name"])
 
     ship_library(files.sparkSession)
-    written = deal_to_writers(files).mapInArrow(write, "name string")
-    written.write.format("noop").mode("append").save()
+    files.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+
+
+def join_pieces_in_bulk(files: DataFrame, folder: Folder) -> None:
+    """``join_pieces`` for any number of files, of which each task makes equally many."""
+    if folder.can_link_files():
+        in_parallel(folder.link_files, files.select("pieces", "name").toLocalIterator())
+    else:
+        _join_on_executors(files.repartition(task_count(files.sparkSession)), folder.path)
+
+
+def join_pieces(files: DataFrame, folder: Folder) -> None:
+    """Make a file in ``folder`` of each row's ``pieces``, under its relative ``name``.
+
+    A single piece is just renamed. Any other file gets a task of its own, unless they are many.
+    """
+    few = files.select("pieces", "name").take(_FEW_FILES + 1)
+    if len(few) > _FEW_FILES or folder.can_link_files():
+        join_pieces_in_bulk(files, folder)
+        return
+    in_parallel(folder.link_files, (file for file in few if len(file.pieces) <= 1))
+    if to_copy := [file for file in few if len(file.pieces) > 1]:
+        _join_on_executors(deal_to_writers(files.sparkSession, to_copy), folder.path)

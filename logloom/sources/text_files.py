@@ -46,12 +46,12 @@ def read_numbered_lines(
     One scan counts the lines of each split and another numbers them, so none is copied or moved.
     """
     scan = spark.read.text(path, lineSep=separator)
-    lines = scan.select(_file_name(), "_metadata.file_block_start", F.col("value").alias("line"))
+    lines = scan.select(_file_name(), "_metadata.file_block_start", F.col("value").cast("binary"))
     by, stretches = (["file_name"], []) if per_file else ([], ["file_name"])
     numbered = number_in_order(
         pin_partitions(lines), "line_no", by=by, stretches=[*stretches, "file_block_start"]
     )
-    return numbered.select("file_name", "line_no", "line")
+    return numbered.select("file_name", "line_no", F.col("value").cast("string").alias("line"))
 
 
 def read_routed_lines(spark: SparkSession, path: str, *routes: str) -> DataFrame:
