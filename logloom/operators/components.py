@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 
 from logloom.functions.draws import row_seed
 from logloom.operators.joins import LookupTable
-from logloom.scratch import materialize
+from logloom.scratch import fit_tasks, materialize
 
 
 def _proper(edges: DataFrame) -> DataFrame:
     """Each edge once, without loops."""
     ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
-    return materialize(edges.where(F.col("node") != F.col("other")).select(*ends).distinct())
+    return edges.where(F.col("node") != F.col("other")).select(*ends).distinct()
 
 
-def _elect_leaders(edges: DataFrame, pass_no: int) -> LookupTable:
+def _elect_leaders(edges: DataFrame, pass_no: int) -> DataFrame:
     """Each node follows whichever of itself and its neighbours has the least hash.
 
     A hash serves two passes. In the first a hub takes the name of its least neighbour, and so in
@@ -28,8 +28,7 @@ def _elect_leaders(edges: DataFrame, pass_no: int) -> LookupTable:
     ends = F.col("node"), F.col("other")
     ranked = (F.struct(row_seed(pass_no // 2, end).alias("hash"), end.alias("id")) for end in ends)
     offers = edges.select(F.least(*ranked).alias("best"), F.explode(F.array(*ends)).alias("node"))
-    leaders = offers.groupBy("node").agg(F.min("best")["id"].alias("leader"))
-    return LookupTable(materialize(leaders), ["node"])
+    return offers.groupBy("node").agg(F.min("best")["id"].alias("leader"))
 
 
 def _follow(rows: DataFrame, leaders: LookupTable) -> DataFrame:
@@ -43,16 +42,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shrinks the graph by a constant factor, so even a chain takes only a logarithmic number of
     passes. No node's neighbours are ever gathered in one place.
     """
-    edges = _proper(edges.toDF("node", "other"))
+    edges = materialize(_proper(edges.toDF("node", "other")))
     ends = edges.select(F.explode(F.array("node", "other")).alias("member")).distinct()
     members = ends.withColumn("node", F.col("member"))
     pass_no = 0
-    while not edges.isEmpty():
-        leaders = _elect_leaders(edges, pass_no)
+    left = first_count = edges.count()
+    while left:
+        elected = fit_tasks(_elect_leaders(edges, pass_no), left)
+        leaders = LookupTable(materialize(elected), ["node"])
         members = _follow(members, leaders)
         if not leaders.fits_broadcast:
-            members = materialize(members)
+            members = materialize(fit_tasks(members, first_count))
         half_moved = _follow(edges, leaders).select("other", "node").toDF("node", "other")
-        edges = _proper(_follow(half_moved, leaders))
-        pass_no += 1
+        edges = materialize(fit_tasks(_proper(_follow(half_moved, leaders)), left))
+        pass_no, left = pass_no + 1, edges.count()
     return members.withColumnRenamed("node", "component")

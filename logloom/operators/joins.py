@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logloom.operators.sketches import heavy_hitters
-from logloom.scratch import checkpoint
+from logloom.scratch import checkpoint, fit_tasks
 from logloom.session import broadcast_limit, task_count
 
-# A key with this share of the rows is salted, so there are at most 2,000 salted keys.
+# A key with this share of the rows is salted, and none with less than half of it.
 _HOT_SHARE = 0.001
+_MOST_HOT_KEYS = int(2 / _HOT_SHARE)
 _SALTS_PER_TASK = 4
 _FIELD_BYTES = 8
 
@@ -53,7 +54,8 @@ def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
     salts = task_count(rows.sparkSession) * _SALTS_PER_TASK
     salt_count = F.ceil(F.col("estimate") / F.col("total") * salts).alias("_salt_count")
     hot = heavy_hitters(rows, key_hash, _HOT_SHARE)
-    return checkpoint(hot.select(F.col("item").alias("_hot"), salt_count))
+    salted = hot.select(F.col("item").alias("_hot"), salt_count)
+    return checkpoint(fit_tasks(salted, _MOST_HOT_KEYS))
 
 
 class LookupTable:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logloom.session import session_setting
 from logloom.sources.filesystem import Folder
 
+_ROWS_PER_TASK = 100_000
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[tuple[str, str], str] = {}
@@ -47,6 +48,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def fit_tasks(df: DataFrame, size: int, size_per_task: int = _ROWS_PER_TASK) -> DataFrame:
+    """Use no more tasks than ``size`` rows call for, or than there are cores, whichever is more.
+
+    Every task of a stored table makes a file, which costs far more than a few rows do.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.coalesce(max(size // size_per_task + 1, cores))
+
+
 def pin_partitions(scan: DataFrame) -> DataFrame:
     """Fix how a file scan is split, which otherwise follows the executors alive at each read."""
     spark = scan.sparkSession
