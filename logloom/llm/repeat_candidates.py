@@ -12,7 +12,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from logloom.llm.anchors import AnchoredTexts, longest_gap
 from logloom.llm.arrays import distinct_records, hash_bucket, pack, unpack
@@ -21,18 +20,19 @@ from logloom.llm.exchange import PARCEL_SCHEMA, Blocks, Exchange
 from logloom.llm.spans import (
     SPAN,
     SPAN_SCHEMA,
+    TEXT_BYTES_PER_TASK,
     merge_ranges,
     span_columns,
     spans_per_document,
     spans_within,
 )
 from logloom.llm.tasks import Columns, bounds_of, joined_bytes, map_batches, text_batches
-from logloom.scratch import Workspace
-from logloom.session import task_count
+from logloom.scratch import Workspace, fit_tasks
 
 # The hash of a mark and the span of its windows; the hash 0 means "known to be repeated".
 _SIGHTING = np.dtype([("mark", "u8"), ("span", SPAN)])
-_SIGHTINGS_PER_BUCKET = 1 << 20
+_SIGHTINGS_PER_BUCKET = 1 << 19
+_BUCKETS_PER_CORE = 2
 _BATCH_BYTES = 8 << 20
 _BLOCK_SCHEMA = "data binary, stretches binary, size bigint"
 
@@ -62,10 +62,10 @@ def _repeated_sightings(_bucket: int, sightings: np.ndarray) -> Iterator[Columns
     yield span_columns(sightings["span"][is_repeated])
 
 
-def _suspect_spans(texts: DataFrame, window: int) -> DataFrame:
-    total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+def _suspect_spans(texts: DataFrame, total_bytes: int, window: int) -> DataFrame:
     expected_marks = 2 * total_bytes // longest_gap(window)
-    buckets = max(expected_marks // _SIGHTINGS_PER_BUCKET + 1, task_count(texts.sparkSession))
+    least_buckets = _BUCKETS_PER_CORE * texts.sparkSession.sparkContext.defaultParallelism
+    buckets = max(expected_marks // _SIGHTINGS_PER_BUCKET, least_buckets)
     exchange = Exchange(_SIGHTING, buckets)
 
     def sight(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -73,7 +73,8 @@ def _suspect_spans(texts: DataFrame, window: int) -> DataFrame:
 
     # What a task sends depends on its batches, so a retry must meet the rows in the same order.
     sightings = map_batches(texts.sortWithinPartitions(*KEY), sight, PARCEL_SCHEMA)
-    return spans_per_document(exchange.receive(sightings, _repeated_sightings, SPAN_SCHEMA))
+    repeated = exchange.receive(sightings, _repeated_sightings, SPAN_SCHEMA)
+    return spans_per_document(repeated, total_bytes)
 
 
 def _stretches(
@@ -102,7 +103,9 @@ def _as_blocks(stretches: list[tuple], window: int, most_anchors: int) -> Iterat
         yield from _as_blocks(stretches[len(stretches) // 2 :], window, most_anchors)
 
 
-def candidate_blocks(texts: DataFrame, window: int, block_anchors: int, work: Workspace) -> Blocks:
+def candidate_blocks(
+    texts: DataFrame, total_bytes: int, window: int, block_anchors: int, work: Workspace
+) -> Blocks:
     """Every window of ``texts`` (key, binary text) that may occur twice, in blocks.
 
     A block has the ``data`` and ``stretches`` for ``open_block``. Its size is the number of its
@@ -121,7 +124,9 @@ def candidate_blocks(texts: DataFrame, window: int, block_anchors: int, work: Wo
         if stretches:
             yield from _as_blocks(sorted(stretches), window, block_anchors)
 
-    suspects = texts.dropDuplicates(KEY).join(work.table(_suspect_spans(texts, window)), KEY)
+    spans = work.table(_suspect_spans(texts, total_bytes, window))
+    suspects = texts.dropDuplicates(KEY).join(spans, KEY)
+    suspects = fit_tasks(suspects, total_bytes, TEXT_BYTES_PER_TASK)
     return Blocks.store(map_batches(suspects, cut, _BLOCK_SCHEMA), work)
 
 

@@ -157,9 +157,10 @@ def find_repeats(docs: DataFrame, window: int = 100, *, task_records: int = 1 <<
     if window < LEAST_WINDOW:
         raise ValueError(f"The window must have at least {LEAST_WINDOW} bytes, not {window}")
     texts = docs.select(*document_key(), whole_text().cast("binary").alias("text"))
+    total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     with workspace(docs.sparkSession) as work:
         sorter = SampleSort(work, task_records)
-        blocks = candidate_blocks(texts, window, task_records, work)
+        blocks = candidate_blocks(texts, total_bytes, window, task_records, work)
         names = sorter.rank(blocks, partial(_phrases, window), RecordOrder.of_bytes(window))
         # Each phrase adds at least one byte to the first mark, so this many fill a window.
         ranks = suffix_ranks(names, window - mark_bytes(window), sorter)
@@ -170,7 +171,7 @@ def find_repeats(docs: DataFrame, window: int = 100, *, task_records: int = 1 <<
         entries = map_rows(ranked, partial(_entries, window, sections, splitters), PARCEL_SCHEMA)
         compare = partial(_repeats_in_section, window)
         spans = sections.receive(entries, compare, f"{SPAN_SCHEMA}, contested binary")
-        return materialize(spans_per_document(_settle_contests(work.table(spans))))
+        return materialize(spans_per_document(_settle_contests(work.table(spans)), total_bytes))
 
 
 def _without_spans(text: Column, *, whole_characters: bool) -> Column:

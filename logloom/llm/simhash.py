@@ -24,7 +24,7 @@ from logloom.llm.documents import KEY, boxed, document_id, document_key, unboxed
 from logloom.llm.tasks import Columns, map_groups, map_values
 from logloom.operators.components import connected_components
 from logloom.operators.joins import LookupTable
-from logloom.scratch import materialize
+from logloom.scratch import fit_tasks, materialize
 from logloom.session import task_count
 
 _BITS = 64
@@ -138,17 +138,22 @@ def _with_group_leaders(docs: DataFrame, shingle_words: int, max_distance: int)
     """Each row's key, ``doc_id`` and ``fingerprint``, and the first document of its group."""
     hashed = fingerprint(whole_text(), shingle_words).alias("fingerprint")
     rows = materialize(docs.select(*document_key(), document_id(), hashed))
+    row_count = rows.count()
+
+    def stored(df: DataFrame) -> DataFrame:
+        return materialize(fit_tasks(df, row_count))
+
     first = F.min(F.struct(*KEY, "doc_id")).alias("first")
-    distinct = materialize(rows.groupBy("fingerprint").agg(first))
+    distinct = stored(rows.groupBy("fingerprint").agg(first))
     components = connected_components(fingerprint_links(distinct, max_distance))
-    grouped = materialize(
+    grouped = stored(
         distinct.join(components, F.col("fingerprint") == F.col("member"), "left").select(
             "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
         )
     )
-    leaders = materialize(grouped.groupBy("component").agg(F.min("first").alias("leader")))
+    leaders = stored(grouped.groupBy("component").agg(F.min("first").alias("leader")))
     led = LookupTable(leaders, ["component"]).attach(grouped).select("fingerprint", "leader")
-    return LookupTable(materialize(led), ["fingerprint"]).attach(rows)
+    return fit_tasks(LookupTable(stored(led), ["fingerprint"]).attach(rows), row_count)
 
 
 def near_duplicate_groups(

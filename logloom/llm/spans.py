@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from logloom.llm.documents import KEY
 from logloom.llm.tasks import Columns, map_values
+from logloom.scratch import fit_tasks
 
 SPAN = np.dtype([("doc_no", "i8"), ("text_hash", "i8"), ("start", "i4"), ("length", "i4")])
 SPAN_SCHEMA = "doc_no bigint, text_hash bigint, start int, length int"
 SPAN_LIST_TYPE = "array<struct<start: int, length: int>>"
+TEXT_BYTES_PER_TASK = 16 << 20
 
 
 def span_columns(spans: np.ndarray) -> Columns:
@@ -49,7 +51,8 @@ def _merge_lists(lists: pa.ListArray) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, ["start", "length"]))
 
 
-def spans_per_document(spans: DataFrame) -> DataFrame:
+def spans_per_document(spans: DataFrame, corpus_bytes: int) -> DataFrame:
     """Each document's key with ``spans``, the maximal runs that its rows cover, in order."""
     listed = spans.groupBy(*KEY).agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+    listed = fit_tasks(listed, corpus_bytes, TEXT_BYTES_PER_TASK)
     return listed.withColumn("spans", map_values(F.col("spans"), _merge_lists, SPAN_LIST_TYPE))
