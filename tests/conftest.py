@@ -23,6 +23,8 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.warehouse.dir": str(root / "warehouse"),
             "spark.log.level": "ERROR",
+            # The status tracker then knows of each finished task at once.
+            "spark.ui.liveUpdate.period": "0",
         },
     )
     yield session
