@@ -16,11 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.llm.documents import KEY, boxed, document_id, document_key, unboxed, whole_text
+from logloom.operators.joins import LookupTable
 from logloom.scratch import materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _PIECE_WORDS = 256
 _BROADCAST_WORDS = 1_000_000
+_CROWDED_ABOVE = 64
 
 
 @dataclass(frozen=True)
@@ -56,6 +58,14 @@ class OverlapRule:
         in_proportion = range(self.substitutions * length // self.window + 1)
         return max((n for n in in_proportion if self._is_lossless(length, n)), default=-1)
 
+    def hole_patterns(self, length: int) -> list[int]:
+        """Every set of places, as bits, at which ``length`` words are allowed to differ."""
+        return [
+            sum(1 << place for place in places)
+            for count in range(self.tolerance(length) + 1)
+            for places in combinations(range(length), count)
+        ]
+
 
 def _offsets(mask: str) -> list[int]:
     return [offset for offset, flag in enumerate(mask) if flag == "1"]
@@ -120,30 +130,95 @@ def _broadcast_blocks(pieces: DataFrame, most_words: int) -> Iterator[DataFrame]
         blocks = blocks * largest // most_words + 1
 
 
-def _verified_windows(docs: DataFrame, pieces: DataFrame, rule: OverlapRule) -> DataFrame:
-    """The windows around seed hits that pass the rule, merged where they are aligned alike."""
-    index = _with_seeds(pieces, "item_words", "item_place", rule)
-    texts = docs.select(*document_key(), document_id(), _words().alias("words"))
+def _starts_around_hit(rule: OverlapRule) -> tuple[Column, Column]:
+    """Where in ``words`` the first and the last ``window`` start that can hold a hit's seed."""
+    place, window = F.col("place"), F.col("window")
+    earliest = F.greatest(place - window + min(map(len, rule.masks)), F.lit(0))
+    return earliest, F.least(place, F.size("words") - window)
+
+
+def _alignments_by_seed(
+    texts: DataFrame, pieces: DataFrame, index: DataFrame, rule: OverlapRule
+) -> DataFrame:
+    """Each window around a hit, against every place where the benchmark has the same seed."""
     hits = (
         _with_seeds(texts, "words", "place", rule)
         .join(F.broadcast(index.select("seed", "piece", "item_place")), "seed")
         .join(F.broadcast(pieces), "piece")
     )
-
-    window, start = F.col("window"), F.col("start")
     shift = F.col("place") - F.col("item_place")
-    lead = window - min(map(len, rule.masks))
-    earliest = F.greatest(F.col("place") - lead, shift, F.lit(0))
-    latest = F.least("place", F.size("words") - window, F.size("item_words") + shift - window)
+    earliest, latest = _starts_around_hit(rule)
+    latest = F.least(latest, F.size("item_words") + shift - F.col("window"))
+    aligned = hits.withColumn("start", _each_of(F.greatest(earliest, shift), latest))
+    return _verified(aligned.withColumn("item_start", F.col("start") - shift), F.col("start"), rule)
+
+
+def _passages(texts: DataFrame, seeds: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Each window around a hit on ``seeds`` once, with its ``start``, ``words`` and their hash."""
+    seeded = _with_seeds(texts, "words", "place", rule)
+    on = [name for name in seeds.columns if name in seeded.columns]
+    return (
+        seeded.join(F.broadcast(seeds), on)
+        .withColumn("start", _each_of(*_starts_around_hit(rule)))
+        .withColumn("words", F.slice("words", F.col("start") + 1, "window"))
+        .drop("seed", "place")
+        .distinct()
+        .withColumn("passage", F.xxhash64("words"))
+    )
+
+
+def _with_variants(passages: DataFrame, rule: OverlapRule) -> DataFrame:
+    """A row for each way to ignore as many ``words`` as may differ, with a hash of the others."""
+    ways = F.lit([rule.hole_patterns(length) for length in range(rule.window + 1)])
+    kept = (
+        F.when(F.bit_get("holes", F.lit(n)) == 0, F.get("words", n)) for n in range(rule.window)
+    )
+    holed = passages.withColumn("holes", F.explode(F.get(ways, "window")))
+    return holed.withColumn("variant", F.xxhash64("holes", *kept))
+
+
+def _alignments_by_variant(
+    texts: DataFrame, pieces: DataFrame, crowded: DataFrame, rule: OverlapRule
+) -> DataFrame:
+    """Each window around a hit on a crowded seed, against just the closest benchmark window.
+
+    Windows are close exactly if they have a variant in common, so the many documents and the
+    many items that share a seed never meet in pairs.
+    """
+    items = _passages(pieces.withColumnRenamed("item_words", "words"), crowded, rule)
+    match = F.struct(
+        F.bit_count("holes").alias("holes"),
+        "item_id",
+        (F.col("piece_start") + F.col("start")).alias("piece_start"),
+        F.col("words").alias("item_words"),
+        "tolerance",
+    )
+    known = _with_variants(items, rule).groupBy("variant").agg(F.min(match).alias("match"))
+    passages = materialize(_passages(texts, crowded, rule))
+    asked = _with_variants(passages.select("passage", "words", "window").distinct(), rule)
+    closest = (
+        LookupTable(materialize(known), ["variant"])
+        .attach(asked.select("passage", "variant"), "inner")
+        .groupBy("passage")
+        .agg(F.min("match").alias("match"))
+        .select("passage", "match.*")
+    )
+    aligned = LookupTable(materialize(closest), ["passage"]).attach(passages, "inner")
+    return _verified(aligned.withColumn("item_start", F.lit(0)), F.lit(0), rule)
+
+
+def _verified(aligned: DataFrame, first: Column, rule: OverlapRule) -> DataFrame:
+    """Compare ``words`` from ``first`` on with the item's, and merge the windows that pass."""
+    window, start, item_start = F.col("window"), F.col("start"), F.col("item_start")
     differences = (
-        (window > n) & (F.get("words", start + n) != F.get("item_words", start - shift + n))
+        (window > n) & (F.get("words", first + n) != F.get("item_words", item_start + n))
         for n in range(rule.window)
     )
+    alignment = start - item_start - F.col("piece_start")
     return (
-        hits.withColumn("start", _each_of(earliest, latest))
-        .withColumn("substitutions", sum(differs.cast("int") for differs in differences))
+        aligned.withColumn("substitutions", sum(differs.cast("int") for differs in differences))
         .where(F.col("substitutions") <= F.col("tolerance"))
-        .groupBy(*KEY, "doc_id", "item_id", (shift - F.col("piece_start")).alias("alignment"))
+        .groupBy(*KEY, "doc_id", "item_id", alignment.alias("alignment"))
         .agg(
             F.min(start).alias("first_word"),
             F.max(start + window).alias("end_word"),
@@ -152,12 +227,30 @@ def _verified_windows(docs: DataFrame, pieces: DataFrame, rule: OverlapRule) ->
     )
 
 
+def _overlaps_with_block(
+    docs: DataFrame, pieces: DataFrame, rule: OverlapRule, crowded_above: int
+) -> DataFrame:
+    texts = docs.select(*document_key(), document_id(), _words().alias("words"))
+    index = _with_seeds(pieces, "item_words", "item_place", rule).dropna(subset="seed")
+    crowded = materialize(
+        index.groupBy("seed")
+        .agg(F.count("*").alias("places"), F.collect_set("window").alias("windows"))
+        .where(F.col("places") > crowded_above)
+        .select("seed", F.explode("windows").alias("window"))
+    )
+    if crowded.isEmpty():
+        return _alignments_by_seed(texts, pieces, index, rule)
+    by_seed = _alignments_by_seed(texts, pieces, index.join(crowded, "seed", "left_anti"), rule)
+    return by_seed.unionByName(_alignments_by_variant(texts, pieces, crowded, rule))
+
+
 def find_overlaps(
     docs: DataFrame,
     benchmark: DataFrame,
     rule: OverlapRule = OverlapRule(),
     *,
     broadcast_words: int = _BROADCAST_WORDS,
+    crowded_above: int = _CROWDED_ABOVE,
 ) -> DataFrame:
     """A row for each place where a document overlaps an item of ``benchmark`` (item_id, text).
 
@@ -169,11 +262,13 @@ def find_overlaps(
     every mask, null and empty ones included, is no evidence and matches nothing. Items with the
     same words count once, under their least id. Odd documents: see ``logloom.llm.documents``.
 
-    The corpus is scanned but never shuffled, so no seed can be too frequent. A benchmark of more
-    than ``broadcast_words`` words is matched in blocks of that size, with one scan for each.
+    The corpus is scanned but never shuffled. A benchmark of more than ``broadcast_words`` words
+    is matched in blocks of that size, each with scans of its own. A seed that a block has at more
+    than ``crowded_above`` places, as in a preamble of many items, finds the same windows, but
+    credits each only to its closest item, and among those to the least id.
     """
     blocks = _broadcast_blocks(_benchmark_pieces(benchmark, rule), broadcast_words)
-    found = [materialize(_verified_windows(docs, block, rule)) for block in blocks]
+    found = [materialize(_overlaps_with_block(docs, each, rule, crowded_above)) for each in blocks]
     return (
         reduce(DataFrame.unionByName, found)
         .groupBy(*KEY, "doc_id", "item_id", "alignment")

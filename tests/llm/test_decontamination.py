@@ -41,18 +41,20 @@ def overlaps_by_brute_force(text, item):
     )
 
 
-def test_every_placing_of_two_substitutions_is_caught_and_none_of_three(spark):
+@pytest.mark.parametrize("crowded_above", [64, 0])
+def test_every_placing_of_two_substitutions_is_caught_and_none_of_three(spark, crowded_above):
     placings = [places for count in range(4) for places in combinations(range(13), count)]
     texts = (f"{prose(50, 5)} {replaced(ITEMS[0][1], each)} {prose(51, 5)}" for each in placings)
-    found = find_overlaps(corpus(spark, enumerate(texts)), benchmark(spark))
+    docs = corpus(spark, enumerate(texts))
+    found = find_overlaps(docs, benchmark(spark), crowded_above=crowded_above)
     assert_same_rows(
         found.select("doc_id", "item_id", "first_word", "end_word", "substitutions"),
         [(n, 1, 5, 18, len(places)) for n, places in enumerate(placings) if len(places) <= 2],
     )
 
 
-@pytest.mark.parametrize("broadcast_words", [1_000_000, 500])
-def test_odd_rows_and_partial_items_match_brute_force(spark, broadcast_words):
+@pytest.mark.parametrize("limits", [{}, {"broadcast_words": 500}, {"crowded_above": 0}])
+def test_odd_rows_and_partial_items_match_brute_force(spark, limits):
     long_item = ITEMS[1][1].split()
     rows = [
         *ODD_ROWS,
@@ -66,7 +68,7 @@ def test_odd_rows_and_partial_items_match_brute_force(spark, broadcast_words):
     ]
     docs = corpus(spark, rows)
     items = benchmark(spark, [*ITEMS, (6, ITEMS[0][1])])
-    found = find_overlaps(docs, items, broadcast_words=broadcast_words)
+    found = find_overlaps(docs, items, **limits)
     counts = [sum(overlaps_by_brute_force(text, item) for _, item in ITEMS) for _, text in rows]
     assert sum(counts) == 5
 
@@ -79,6 +81,26 @@ def test_odd_rows_and_partial_items_match_brute_force(spark, broadcast_words):
     assert_same_rows(kept.select("doc_id", "text"), [r for r, n in zip(rows, counts) if not n])
 
 
+def test_a_preamble_of_many_items_is_found_without_pairing_them_all(spark, either_scale):
+    preamble = prose(60, 10)
+    items = [(n, f"{preamble} {prose(100 + n, 12)}") for n in range(200)] + [(200, "0 " * 250)]
+    rows = [(n, f"{preamble} {prose(500 + n, 12)}") for n in range(100)]
+    # With these places replaced, only seeds within the preamble are left to find item 7.
+    rows += [(100, replaced(items[7][1], {10, 11, *range(13, 22)})), (101, items[9][1])]
+    rows += [(102, "0 " * 3000)]
+    found = find_overlaps(corpus(spark, rows), benchmark(spark, items)).collect()
+    expected = {n for n, text in rows if any(overlaps_by_brute_force(text, i) for _, i in items)}
+    assert {row.doc_id for row in found} == expected and {100, 101, 102} < expected < {*range(103)}
+    assert (101, 9, 0, 22) in {(r.doc_id, r.item_id, r.first_word, r.end_word) for r in found}
+    assert max(row.end_word for row in found) == 3000
+
+
+def test_a_passage_that_many_items_share_is_credited_to_the_least_id(spark):
+    items = [(n, f"{prose(60, 20)} a{n} b{n} c{n}") for n in range(5, 300)]
+    found = find_overlaps(corpus(spark, [(1, prose(60, 20))]), benchmark(spark, items))
+    assert rows_of(found.select("doc_id", "item_id", "first_word", "end_word")) == [(1, 5, 0, 20)]
+
+
 def test_an_item_without_an_id_still_contaminates(spark):
     docs = corpus(spark, [(1, ITEMS[0][1])])
     found = find_overlaps(docs, benchmark(spark, [(None, ITEMS[0][1])]))
