@@ -29,6 +29,8 @@ from logloom.sources.tables import small_table
 # The usual BM25 constants: how fast repeats of a term saturate, and how much length counts.
 _K1, _B = 1.2, 0.75
 _SEGMENT_WINDOWS = 32
+# However short, a segment takes the room of this many tokens in a shard, which bounds its rows.
+_LEAST_LOAD = 128
 _TOKENS_AT_ONCE = 1 << 20
 _SEGMENT_TABLE = {"compression": "zstd", "parquet.block.size": str(8 << 20)}
 _SEGMENT_SCHEMA = "doc_id bigint, doc_tokens bigint, start bigint, topic bigint, ids binary"
@@ -142,53 +144,56 @@ def _id_arrays(packed: pa.Array | pa.ChunkedArray, id_limit: int) -> list[np.nda
 
 
 def _corpus_statistics(segments: DataFrame, id_limit: int) -> tuple[CorpusWeights, np.ndarray]:
-    """The BM25 weights, and the number of tokens under each topic."""
+    """The BM25 weights, and the load, in tokens, that each topic puts on the shards."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        holders, topic_tokens = np.zeros((2, id_limit), np.int64)
+        holders, topic_tokens, topic_loads = np.zeros((3, id_limit), np.int64)
         for batch in batches:
             documents = _id_arrays(batch["ids"], id_limit)
             sizes = np.array(list(map(len, documents)))
             np.add.at(topic_tokens, batch["topic"].to_numpy(), sizes)
+            np.add.at(topic_loads, batch["topic"].to_numpy(), np.maximum(sizes, _LEAST_LOAD))
             for run in even_runs(sizes, _TOKENS_AT_ONCE):
                 holders += np.bincount(_postings(documents[run])[0], minlength=id_limit)
         seen = np.flatnonzero(holders + topic_tokens)
-        yield seen, holders[seen], topic_tokens[seen]
+        yield seen, holders[seen], topic_tokens[seen], topic_loads[seen]
 
-    schema = "id bigint, holders bigint, tokens bigint"
+    schema = "id bigint, holders bigint, tokens bigint, load bigint"
     shares = map_batches(segments.select("topic", "ids"), count, schema)
-    seen, *sums = map(np.asarray, shares.groupBy("id").sum("holders", "tokens").toArrow().columns)
-    holders, topic_tokens = totals = np.zeros((2, id_limit), np.int64)
+    summed = shares.groupBy("id").sum("holders", "tokens", "load")
+    seen, *sums = map(np.asarray, summed.toArrow().columns)
+    holders, topic_tokens, topic_loads = totals = np.zeros((3, id_limit), np.int64)
     totals[:, seen] = sums
-    return CorpusWeights.of(holders, segments.count(), int(topic_tokens.sum())), topic_tokens
+    return CorpusWeights.of(holders, segments.count(), int(topic_tokens.sum())), topic_loads
 
 
-def _with_shards(segments: DataFrame, topic_tokens: np.ndarray, shard_tokens: int) -> DataFrame:
+def _with_shards(segments: DataFrame, topic_loads: np.ndarray, shard_tokens: int) -> DataFrame:
     """Lay the topics end to end and cut them into equal shards; a large topic fills many.
 
     A hash of the segment places it within its topic. Copies of a row that are too many for one
     shard are told apart by their place in the stored table.
     """
-    bounds = bounds_of(topic_tokens)
+    bounds = bounds_of(topic_loads)
     shard_size = int(bounds[-1] // (bounds[-1] // shard_tokens + 1) + 1)
-    used = np.flatnonzero(topic_tokens)
+    used = np.flatnonzero(topic_loads)
     topics = small_table(
         segments.sparkSession,
-        zip(used, bounds[used], topic_tokens[used]),
-        "topic bigint, topic_start bigint, topic_tokens bigint",
+        zip(used, bounds[used], topic_loads[used]),
+        "topic bigint, topic_start bigint, topic_load bigint",
     )
     identity = F.xxhash64("doc_id", "doc_tokens", "start", "topic")
+    load = F.greatest("doc_tokens", F.lit(_LEAST_LOAD))
     crowded = (
         segments.groupBy(identity.alias("crowded"))
-        .agg(F.count("*").alias("copies"), F.sum("doc_tokens").alias("tokens"))
-        .where((F.col("copies") > 1) & (F.col("tokens") > shard_tokens // 4))
+        .agg(F.count("*").alias("copies"), F.sum(load).alias("load"))
+        .where((F.col("copies") > 1) & (F.col("load") > shard_tokens // 4))
         .select("crowded")
     )
     place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
     placed = segments.withColumn("place", place)
     placed = placed.join(materialize(crowded), identity == F.col("crowded"), "left")
     draw = F.when(F.isnull("crowded"), identity).otherwise(F.col("place"))
-    shard = F.floor((F.col("topic_start") + F.pmod(draw, "topic_tokens")) / shard_size)
+    shard = F.floor((F.col("topic_start") + F.pmod(draw, "topic_load")) / shard_size)
     return placed.join(F.broadcast(topics), "topic").select(*segments.columns, shard.alias("shard"))
 
 
@@ -216,7 +221,7 @@ def pack_documents(
     id_limit = encoder.id_limit()
     encoded = _segments(docs, encoder, id_limit, window * _SEGMENT_WINDOWS)
     segments = store_table(encoded, scratch_path(docs.sparkSession, "segments"), _SEGMENT_TABLE)
-    weights, topic_tokens = _corpus_statistics(segments, id_limit)
+    weights, topic_loads = _corpus_statistics(segments, id_limit)
 
     def pack(shard: pa.Table) -> Iterator[Columns]:
         shard = shard.sort_by([(name, "ascending") for name in ("doc_id", "start", "ids")])
@@ -237,7 +242,7 @@ def pack_documents(
         )
 
     schema = f"{_PIECE_SCHEMA}, ids array<int>" if with_ids else _PIECE_SCHEMA
-    return map_groups(_with_shards(segments, topic_tokens, shard_tokens), "shard", pack, schema)
+    return map_groups(_with_shards(segments, topic_loads, shard_tokens), "shard", pack, schema)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:

@@ -59,6 +59,14 @@ def test_odd_rows_and_a_crowd_of_copies_are_spread_over_shards(spark):
         assert len(ids) == (size if size.bit_count() == 1 else 100)
 
 
+@pytest.mark.parametrize("doc_id", ["id", "NULL"])
+def test_a_crowd_of_empty_texts_never_fills_one_shard(spark, doc_id):
+    docs = spark.range(60_000).selectExpr(f"{doc_id} AS doc_id", "'' AS text")
+    pieces = pack_documents(docs, queries.packing_encoder(), with_ids=False).collect()
+    assert sequence_lengths(pieces).total() == len(pieces) == 60_000
+    assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < 20_000
+
+
 def test_windows_are_filled_from_one_subject_whatever_the_partitioning(spark):
     pick = random.Random(0)
     subjects = ["cat dog horse mouse goat", "red blue green pink grey", "rain snow wind fog sun"]
