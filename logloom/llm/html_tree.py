@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -72,7 +73,9 @@ class _TreeBuilder(HTMLParser):
         super().__init__()
         self.nodes = [Node("body", None)]
         self._current = self.nodes[0]
-        self._open: Counter[str] = Counter()
+        self._depth = 0
+        # For each tag, the depths of its open elements.
+        self._open: defaultdict[str, list[int]] = defaultdict(list)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "head", "body"):
@@ -86,7 +89,8 @@ class _TreeBuilder(HTMLParser):
         self._add(node)
         if tag not in _VOID:
             self._current = node
-            self._open[tag] += 1
+            self._depth += 1
+            self._open[tag].append(self._depth)
 
     def handle_endtag(self, tag: str) -> None:
         if not self._close(HEADINGS if tag in HEADINGS else {tag}) and tag == "p":
@@ -104,18 +108,20 @@ class _TreeBuilder(HTMLParser):
         self._current.children.append(node)
         self.nodes.append(node)
 
+    def _innermost(self, tags: Iterable[str]) -> int:
+        """The depth of the innermost open element with one of the tags; 0 if there is none."""
+        return max((depths[-1] for depths in map(self._open.get, tags) if depths), default=0)
+
     def _close(self, tags: frozenset[str], limits: frozenset[str] = frozenset()) -> bool:
         """End the innermost open element with one of the tags, and all that are open within it."""
         if not any(map(self._open.get, tags)):
             return False
-        ending = [self._current]
-        while ending[-1].tag not in tags:
-            if ending[-1].tag in limits:
-                return False
-            ending.append(ending[-1].parent)
-        for node in ending:
-            self._open[node.tag] -= 1
-        self._current = ending[-1].parent
+        depth = self._depth if self._current.tag in tags else self._innermost(tags)
+        if depth < self._depth and depth < self._innermost(limits):
+            return False
+        while self._depth >= depth:
+            self._open[self._current.tag].pop()
+            self._current, self._depth = self._current.parent, self._depth - 1
         return True
 
     def _is_furniture(self, tag: str, attributes: dict[str, str]) -> bool:

@@ -3,6 +3,7 @@
 import html
 import math
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -78,6 +79,16 @@ def test_no_markup_is_an_error(pieces):
     assert isinstance(main_text_of("".join(pieces)), str)
 
 
+@pytest.mark.parametrize("opening", ["<p><object>", "<ul><li><table>"])
+def test_deep_nesting_costs_no_more_than_flat_markup(opening):
+    def seconds(markup):
+        started = time.process_time()
+        main_text_of(opening + markup * 20_000)
+        return time.process_time() - started
+
+    assert seconds("<div><li>x</li>") < 10 * seconds("<div><li>x</li></div>")
+
+
 def test_odd_pages_each_get_a_text_without_a_shuffle(spark):
     cases = [
         (1, None, ""),
