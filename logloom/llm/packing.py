@@ -31,7 +31,7 @@ _K1, _B = 1.2, 0.75
 _SEGMENT_WINDOWS = 32
 # However short, a segment takes the room of this many tokens in a shard, which bounds its rows.
 _LEAST_LOAD = 128
-_TOKENS_AT_ONCE = 1 << 20
+_TOKENS_AT_ONCE = 1 << 17
 _SEGMENT_TABLE = {"compression": "zstd", "parquet.block.size": str(8 << 20)}
 _SEGMENT_SCHEMA = "doc_id bigint, doc_tokens bigint, start bigint, topic bigint, ids binary"
 _PIECE_SCHEMA = (
@@ -55,10 +55,13 @@ class CorpusWeights:
 
 def _postings(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Term, document and count of each term in each document that has it, sorted by term."""
-    keys = np.concatenate(documents, dtype=np.int64) << 32
-    keys |= np.arange(len(documents)).repeat(list(map(len, documents)))
+    terms, bits = np.concatenate(documents), len(documents).bit_length()
+    # Keys as narrow as they can be sort about twice as fast.
+    keys = terms.astype(np.min_scalar_type((int(terms.max()) + 1) << bits)) << bits
+    keys |= np.arange(len(documents), dtype=keys.dtype).repeat(list(map(len, documents)))
     keys, counts = np.unique(keys, return_counts=True)
-    return keys >> 32, keys & 0xFFFFFFFF, counts
+    keys = keys.astype(np.int64)
+    return keys >> bits, keys & ((1 << bits) - 1), counts
 
 
 class InvertedIndex:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -15,8 +16,9 @@ from tokenizers import Tokenizer
 from logloom.llm.tasks import bounds_of, joined_bytes, text_batches
 
 _BATCH_BYTES = 4 << 20
-_CACHE_BYTES = 32 << 20
+_CACHE_BYTES = 48 << 20
 _WORDS_PER_CALL = 64
+_LEAST_CHUNK_WORDS = 1 << 14
 
 # First bytes of characters that are surely not white space. The others of UTF-8 are the ASCII
 # controls and the leads of U+0085, U+00A0, U+1680, U+2000 to U+205F and U+3000.
@@ -24,27 +26,63 @@ _OPENS_WORD = np.array(
     [byte > 0x20 and byte not in (0x7F, 0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)]
 )
 _TRIAL_TEXT = "It's one of the  best,\n \n in New York: 1 000 . ' s\t é 語 ́ (a)  "
+_TRIAL_TEXT += "Ends.\nNext, e.g. a.com...\n\nOr,\r\nso \n1"
+
+# The characters that a word can start at: blanks, and marks that follow an ASCII letter.
+_BLANKS, _MARKS = b" \n", b".,"
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 class _WordCache:
     """Encodes each distinct word once, which is several times faster than encoding every text.
 
-    A word starts at a space that is followed by something else than white space. Tokenizers
-    that give other ids when they are fed such words are given whole texts instead.
+    A word starts at a space that is followed by something else than white space. Where the
+    tokenizer allows, line feeds, full stops and commas start one too, which leaves far fewer
+    distinct words. Tokenizers that give other ids when fed words are given whole texts instead.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        self._splits_at_words = not any(
-            " " in token.content or token.lstrip or token.rstrip for token in added
-        ) and np.array_equal(
-            self._encode_by_word(pa.array([_TRIAL_TEXT]))[0], self._encode_whole([_TRIAL_TEXT])[0]
-        )
+        self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+        # The cache grows by a chunk for each batch, so what it holds is never copied.
+        self._words: list[pa.Array] = []
+        self._ids: list[pa.ListArray] = []
+        self._added = self._tokenizer.get_added_tokens_decoder().values()
+        # Blanks before an added token are encoded as if the text ended there.
+        self._opens_word = _OPENS_WORD.copy()
+        self._opens_word[[token.content.encode()[0] for token in self._added]] = False
+        self._cuts_finely = self._can_cut(finely=True)
+        self._splits_at_words = self._cuts_finely or self._can_cut(finely=False)
+
+    def _word_bounds(self, data: np.ndarray, text_bounds: np.ndarray, finely: bool) -> np.ndarray:
+        """Where words start and the last ends. Unless cut ``finely``, only spaces part them."""
+        is_cut = np.zeros(len(data) + 1, bool)
+        for blank in _BLANKS if finely else b" ":
+            places = np.flatnonzero(data[:-1] == blank)
+            is_cut[places] = self._opens_word[data[places + 1]]
+        # What follows a text's last byte belongs to another text.
+        is_cut[text_bounds - 1] = False
+        for mark in _MARKS if finely else b"":
+            before = np.flatnonzero(data[1:] == mark)
+            is_cut[before + 1] = _IS_LETTER[data[before]]
+        is_cut[text_bounds] = True
+        return np.flatnonzero(is_cut).astype(np.int32)
+
+    def _can_cut(self, *, finely: bool) -> bool:
+        """Whether the tokenizer parts texts where words start, judged by its parts and a trial."""
+        starters = set((_BLANKS + _MARKS).decode() if finely else " ")
+        for token in self._added:
+            if starters & set(token.content) or token.lstrip or token.rstrip:
+                return False
+        splitter = self._tokenizer.pre_tokenizer
+        if finely and (splitter is None or len(splitter.pre_tokenize_str("a.b,c")) < 5):
+            return False
+        data, bounds = joined_bytes(pa.array([_TRIAL_TEXT]))
+        words = np.split(data, self._word_bounds(data, bounds, finely)[1:-1])
+        by_word = self._encode_words(list(map(bytes, words)), finely).values
+        return np.array_equal(by_word, self._encode_whole([_TRIAL_TEXT])[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text's ids."""
@@ -59,47 +97,54 @@ class _WordCache:
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = joined_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces] = _OPENS_WORD[data[spaces + 1]]
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        cuts = self._word_bounds(data, text_bounds, self._cuts_finely)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers).dictionary_encode()
         ids = self._look_up(words.dictionary).take(words.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
+        bounds = ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds.astype(np.int32))]
+        return ids.values.to_numpy().astype(np.uint32), bounds
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. Frequent words come early, so a full cache stays as it is."""
-        wanted_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        hits = np.flatnonzero(wanted_as >= 0)
-        missing = np.delete(np.arange(len(words)), wanted_as[hits])
+        cached = pa.chunked_array(self._words, pa.binary())
+        wanted_as = pc.index_in(cached, words).fill_null(-1).to_numpy()
+        is_hit = wanted_as >= 0
+        chunks = pairwise(bounds_of(list(map(len, self._ids))) if self._ids else [])
+        found = [ids.take(np.flatnonzero(is_hit[a:b])) for ids, (a, b) in zip(self._ids, chunks)]
+        missing = np.delete(np.arange(len(words)), hits := wanted_as[is_hit])
         new_words = words.take(missing)
-        new_ids = self._encode_words(new_words.to_pylist())
-        found = pa.concat_arrays([self._ids.take(hits), new_ids])
-        if self._words.nbytes + self._ids.nbytes < _CACHE_BYTES:
-            self._words = pa.concat_arrays([self._words, new_words])
-            self._ids = pa.concat_arrays([self._ids, new_ids])
-        return found.take(np.argsort(np.concatenate([wanted_as[hits], missing])))
-
-    def _encode_words(self, raw_words: list[bytes]) -> pa.ListArray:
+        new_ids = self._encode_words(new_words.to_numpy(False).tolist(), self._cuts_finely)
+        if len(missing) and sum(chunk.nbytes for chunk in self._words + self._ids) < _CACHE_BYTES:
+            self._remember(new_words, new_ids)
+        return pa.concat_arrays([*found, new_ids]).take(np.argsort(np.append(hits, missing)))
+
+    def _remember(self, words: pa.Array, ids: pa.ListArray) -> None:
+        """Add a chunk to the cache. A small last chunk is joined to it, to keep chunks few."""
+        if self._words and len(self._words[-1]) < _LEAST_CHUNK_WORDS:
+            words = pa.concat_arrays([self._words.pop(), words])
+            ids = pa.concat_arrays([self._ids.pop(), ids])
+        self._words.append(words)
+        self._ids.append(ids)
+
+    def _encode_words(self, raw_words: list[bytes], finely: bool) -> pa.ListArray:
         """Encode runs of words in one call each, and part the ids by the characters they cover."""
         words = [word.decode(errors="replace") for word in raw_words]
         word_bounds = bounds_of(list(map(len, words)))
-        run_starts = [
-            n
-            for n, word in enumerate(raw_words)
-            if n % _WORDS_PER_CALL == 0 or word[:1] != b" " or not _OPENS_WORD[word[:2][-1]]
-        ]
+        data, byte_bounds = joined_bytes(pa.array(raw_words, pa.binary()))
+        # Words share a call only if the text that they make together would be cut between them.
+        cuts = self._word_bounds(data, byte_bounds[:1], finely)
+        is_joined = np.isin(byte_bounds[:-1], cuts, kind="table") & (np.diff(byte_bounds) > 1)
+        is_joined[::_WORDS_PER_CALL] = False
+        run_starts = np.flatnonzero(~is_joined).tolist()
         ids, ends, run_sizes = [], [], []
         for start, stop in pairwise([*run_starts, len(words)]):
             encoding = self._tokenizer.encode("".join(words[start:stop]), add_special_tokens=False)
             ids += encoding.ids
-            ends += [end for _, end in encoding.offsets]
+            ends += map(itemgetter(1), encoding.offsets)
             run_sizes.append(len(encoding))
         token_ends = np.maximum(ends, 1) + np.repeat(word_bounds[run_starts], run_sizes)
         bounds = np.searchsorted(token_ends, word_bounds, "right").astype(np.int32)
-        return pa.ListArray.from_arrays(bounds, pa.array(ids, pa.uint32()))
+        return pa.ListArray.from_arrays(bounds, np.array(ids, self._id_type))
 
 
 # A Python worker serves many tasks and keeps its words from one to the next.

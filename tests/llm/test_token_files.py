@@ -7,7 +7,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -19,6 +19,7 @@ from tests.llm.corpora import ODD_ROWS, corpus, prose, stored_documents, tokeniz
 from tests.support import assert_same_rows, rows_of
 
 AWKWARD = [*" \n\t\r\x1c\x85\xa0 　aZé7.'Σ語🙂́\0", " ", "  ", "'s", "<|endoftext|>"]
+AWKWARD += [",", "end.", "so,", "\nNext", "\n\n"]
 
 
 @cache
@@ -48,15 +49,17 @@ def reader_of(code, reads=None):
 @pytest.mark.parametrize("name", ["byte_bpe_50k", "word_bpe_49k"])
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(AWKWARD), max_size=30).map("".join), min_size=1))
+@example(["\n\n", "a", "b\n", "\n", "c", "\n\n<|endoftext|>"])
 def test_encoding_word_by_word_changes_no_id(name, texts):
     assert_encodes_like_the_tokenizer(tokenizer_file(name), texts)
 
 
-def test_a_tokenizer_with_tokens_across_words_gets_whole_texts(tmp_path):
+@pytest.mark.parametrize("token", ["ice cream", "ice.cream", "ice\ncream"])
+def test_words_are_never_cut_within_an_added_token(tmp_path, token):
     extended = Tokenizer.from_file(tokenizer_file("byte_bpe_50k"))
-    extended.add_tokens(["ice cream"])
+    extended.add_tokens([token])
     extended.save(path := str(tmp_path / "extended.json"))
-    assert_encodes_like_the_tokenizer(path, ["some ice cream", ""])
+    assert_encodes_like_the_tokenizer(path, [f"some {token}", ""])
 
 
 @settings(deadline=None, database=None)
