@@ -1,16 +1,16 @@
 """Packing related documents into training sequences, by BM25 retrieval.
 
-Documents are dealt into shards, alike ones together, and each shard gets an inverted index over
-token ids, weighted by statistics of the whole corpus. A seed document opens a window, and its
-best unused neighbours fill it. The one that overflows is cut and seeds the next window, so only
-the last window of a shard is not full. See Staniszewski et al., "Structured packing in LLM
-training improves long context utilization", 2023.
+A seed document opens a window, and its best unused neighbours in the whole corpus fill it. The
+one that overflows is cut and seeds the next window of the same chain. Many chains grow side by
+side, so that one pass over all shards of the index serves all their seeds. See Staniszewski et
+al., "Structured packing in LLM training improves long context utilization", 2023.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -18,127 +18,105 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.llm.arrays import scramble
+from logloom.llm.arrays import BLOCK_TABLE
 from logloom.llm.documents import document_id, whole_text
-from logloom.llm.tasks import Columns, as_columns, bounds_of, even_runs, map_batches, map_groups
+from logloom.llm.retrieval import SHARD_SCHEMA, CorpusWeights, postings, search, shard_row
+from logloom.llm.tasks import Columns, even_runs, map_batches
 from logloom.llm.token_files import ids_crc32
 from logloom.llm.tokens import DocumentEncoder
-from logloom.scratch import materialize, scratch_path, store_table
-from logloom.sources.tables import small_table
+from logloom.scratch import scratch_path, store_table, workspace
 
-# The usual BM25 constants: how fast repeats of a term saturate, and how much length counts.
-_K1, _B = 1.2, 0.75
 _SEGMENT_WINDOWS = 32
 # However short, a segment takes the room of this many tokens in a shard, which bounds its rows.
 _LEAST_LOAD = 128
 _TOKENS_AT_ONCE = 1 << 17
+_PIECES_AT_ONCE = 1 << 17
+_MOST_CHAINS = 1024
+_LEAST_CHAIN_WINDOWS = 8
+# Shared among the seeds of a pass. A seed that runs out of neighbours asks again in the next.
+_NEIGHBORS_PER_PASS = 1 << 20
 _SEGMENT_TABLE = {"compression": "zstd", "parquet.block.size": str(8 << 20)}
-_SEGMENT_SCHEMA = "doc_id bigint, doc_tokens bigint, start bigint, topic bigint, ids binary"
+_SEGMENT_SCHEMA = "doc_id bigint, doc_tokens bigint, start bigint, size int, ids binary"
+_LAYOUT_SCHEMA = "key bigint, skipped bigint, length bigint, sequence_id bigint, offset bigint"
 _PIECE_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint,"
     " sequence_id bigint, offset bigint"
 )
 
 
-@dataclass(frozen=True)
-class CorpusWeights:
-    """What BM25 needs to know of the whole corpus. Its size is that of the vocabulary."""
-
-    rarity: np.ndarray
-    mean_length: float
-
-    @classmethod
-    def of(cls, documents_with_term: np.ndarray, documents: int, tokens: int) -> CorpusWeights:
-        odds = (documents - documents_with_term + 0.5) / (documents_with_term + 0.5)
-        return cls(np.log1p(odds), tokens / max(documents, 1))
-
-
-def _postings(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Term, document and count of each term in each document that has it, sorted by term."""
-    terms, bits = np.concatenate(documents), len(documents).bit_length()
-    # Keys as narrow as they can be sort about twice as fast.
-    keys = terms.astype(np.min_scalar_type((int(terms.max()) + 1) << bits)) << bits
-    keys |= np.arange(len(documents), dtype=keys.dtype).repeat(list(map(len, documents)))
-    keys, counts = np.unique(keys, return_counts=True)
-    keys = keys.astype(np.int64)
-    return keys >> bits, keys & ((1 << bits) - 1), counts
-
-
-class InvertedIndex:
-    """The BM25 weight of every term in every document of one shard."""
-
-    def __init__(self, documents: list[np.ndarray], weights: CorpusWeights):
-        self._documents = documents
-        self._rarity = weights.rarity
-        terms, self._holders, counts = _postings(documents)
-        self._bounds = np.searchsorted(terms, np.arange(len(weights.rarity) + 1))
-        damping = _K1 * (1 - _B + _B * np.array(list(map(len, documents))) / weights.mean_length)
-        saturation = counts * (_K1 + 1) / (counts + damping[self._holders])
-        self._weights = weights.rarity[terms] * saturation
-
-    def key_terms(self, document: int, count: int) -> np.ndarray:
-        """The terms of a whole document that say most about it: frequent in it, rare elsewhere."""
-        terms, repeats = np.unique(self._documents[document], return_counts=True)
-        telling = self._rarity[terms] * repeats / (repeats + _K1)
-        return terms[np.argsort(-telling, kind="stable")[:count]].astype(np.int64)
-
-    def scores(self, terms: np.ndarray) -> np.ndarray:
-        """Each document's BM25 score for a query."""
-        lists = list(map(slice, self._bounds[terms].tolist(), self._bounds[terms + 1].tolist()))
-        holders = np.concatenate([self._holders[postings] for postings in lists])
-        weights = np.concatenate([self._weights[postings] for postings in lists])
-        return np.bincount(holders, weights, len(self._documents))
-
-
 class _Piece(NamedTuple):
-    document: int
-    start: int
+    segment: int
+    skipped: int
     length: int
-    sequence: int
+    sequence_id: int
     offset: int
 
 
+@dataclass
+class _Chain:
+    """The window that a chain is at; while none of it is ``filled``, it is not yet open."""
+
+    sequence_id: int
+    filled: int = 0
+    seed: int = 0
+
+
 def _fill_windows(
-    index: InvertedIndex, lengths: list[int], window: int, query_terms: int
+    sizes: np.ndarray, window: int, neighbors: Callable[[list[int], np.ndarray], np.ndarray]
 ) -> Iterator[_Piece]:
-    """Lay all documents of a shard end to end, each the best unused one for its window's seed."""
-    barred = np.zeros(len(lengths))
-    document = position = 0
-    for _ in lengths:
-        barred[document] = np.inf
-        start = 0
-        while start < lengths[document]:
-            sequence, offset = divmod(position, window)
-            length = min(lengths[document] - start, window - offset)
-            yield _Piece(document, start, length, sequence, offset)
-            start, position = start + length, position + length
-        if offset == 0:
-            seed_scores = index.scores(index.key_terms(document, query_terms))
-        document = int((seed_scores - barred).argmax())
+    """Place all segments, each at its turn the best unused one for its window's seed.
+
+    ``neighbors`` gives the top of each seed's ranking of the segments marked as unused. No more
+    windows are opened than the tokens need; what overflows after that is unused again.
+    """
+    left = sizes.copy()
+    unopened = -(-int(sizes.sum()) // window)
+    count = min(unopened // _LEAST_CHAIN_WINDOWS + 1, _MOST_CHAINS)
+    chains = [_Chain(number << 32) for number in range(count)]
+
+    def place(chain: _Chain, segment: int) -> Iterator[_Piece]:
+        nonlocal unopened
+        while (rest := int(left[segment])) and (chain.filled or unopened):
+            if not chain.filled:
+                chain.seed, unopened = segment, unopened - 1
+            skipped, length = int(sizes[segment]) - rest, min(rest, window - chain.filled)
+            yield _Piece(segment, skipped, length, chain.sequence_id, chain.filled)
+            left[segment] -= length
+            closed, chain.filled = divmod(chain.filled + length, window)
+            chain.sequence_id += closed
+
+    while len(unused := np.flatnonzero(left)):
+        starting = [chain for chain in chains if not chain.filled][: min(unopened, len(unused))]
+        for number, chain in enumerate(starting):
+            chain.seed = int(unused[number * len(unused) // len(starting)])
+        asking = [chain for chain in chains if chain.filled] + starting
+        for chain, ranked in zip(asking, neighbors([chain.seed for chain in asking], left > 0)):
+            if not chain.filled:
+                yield from place(chain, chain.seed)
+            sequence_id = chain.sequence_id
+            for segment in ranked[left[ranked] > 0]:
+                if not chain.filled or chain.sequence_id != sequence_id:
+                    break
+                yield from place(chain, int(segment))
 
 
 def _segments(
     docs: DataFrame, encoder: DocumentEncoder, id_limit: int, most_tokens: int
 ) -> DataFrame:
-    """The ids of each document, very long ones in several rows.
-
-    A segment's ``topic`` is its MinHash over a shuffled vocabulary: two segments have the same
-    one with a chance equal to the share of terms that they have in common.
-    """
+    """The ids of each document, very long ones in several rows, each with a unique ``key``."""
     id_type = np.min_scalar_type(id_limit)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        shuffled = np.argsort(scramble(np.arange(1, id_limit + 1, dtype=np.uint64))).astype(id_type)
         for batch, ids, bounds in encoder.encode(batches):
             sizes = np.diff(bounds)
             rows = np.arange(len(sizes)).repeat(-(-sizes // most_tokens))
             starts = (np.arange(len(rows)) - np.searchsorted(rows, rows)) * most_tokens
-            cuts = bounds[rows] + starts
-            topics = np.minimum.reduceat(shuffled[ids], cuts)
-            packed = [part.tobytes() for part in np.split(ids.astype(id_type), cuts[1:])]
-            yield batch["doc_id"].take(rows), sizes[rows], starts, topics, packed
+            parts = np.split(ids.astype(id_type), (bounds[rows] + starts)[1:])
+            packed = [part.tobytes() for part in parts]
+            yield batch["doc_id"].take(rows), sizes[rows], starts, list(map(len, parts)), packed
 
-    return map_batches(docs.select(document_id(), whole_text()), encode, _SEGMENT_SCHEMA)
+    encoded = map_batches(docs.select(document_id(), whole_text()), encode, _SEGMENT_SCHEMA)
+    return encoded.withColumn("key", F.monotonically_increasing_id())
 
 
 def _id_arrays(packed: pa.Array | pa.ChunkedArray, id_limit: int) -> list[np.ndarray]:
@@ -146,58 +124,78 @@ def _id_arrays(packed: pa.Array | pa.ChunkedArray, id_limit: int) -> list[np.nda
     return [np.frombuffer(ids.as_buffer(), id_type) for ids in packed]
 
 
-def _corpus_statistics(segments: DataFrame, id_limit: int) -> tuple[CorpusWeights, np.ndarray]:
-    """The BM25 weights, and the load, in tokens, that each topic puts on the shards."""
-
+def _corpus_weights(segments: DataFrame, sizes: np.ndarray, id_limit: int) -> CorpusWeights:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        holders, topic_tokens, topic_loads = np.zeros((3, id_limit), np.int64)
+        holders = np.zeros(id_limit, np.int64)
         for batch in batches:
             documents = _id_arrays(batch["ids"], id_limit)
-            sizes = np.array(list(map(len, documents)))
-            np.add.at(topic_tokens, batch["topic"].to_numpy(), sizes)
-            np.add.at(topic_loads, batch["topic"].to_numpy(), np.maximum(sizes, _LEAST_LOAD))
-            for run in even_runs(sizes, _TOKENS_AT_ONCE):
-                holders += np.bincount(_postings(documents[run])[0], minlength=id_limit)
-        seen = np.flatnonzero(holders + topic_tokens)
-        yield seen, holders[seen], topic_tokens[seen], topic_loads[seen]
-
-    schema = "id bigint, holders bigint, tokens bigint, load bigint"
-    shares = map_batches(segments.select("topic", "ids"), count, schema)
-    summed = shares.groupBy("id").sum("holders", "tokens", "load")
-    seen, *sums = map(np.asarray, summed.toArrow().columns)
-    holders, topic_tokens, topic_loads = totals = np.zeros((3, id_limit), np.int64)
-    totals[:, seen] = sums
-    return CorpusWeights.of(holders, segments.count(), int(topic_tokens.sum())), topic_loads
-
-
-def _with_shards(segments: DataFrame, topic_loads: np.ndarray, shard_tokens: int) -> DataFrame:
-    """Lay the topics end to end and cut them into equal shards; a large topic fills many.
-
-    A hash of the segment places it within its topic. Copies of a row that are too many for one
-    shard are told apart by their place in the stored table.
-    """
-    bounds = bounds_of(topic_loads)
-    shard_size = int(bounds[-1] // (bounds[-1] // shard_tokens + 1) + 1)
-    used = np.flatnonzero(topic_loads)
-    topics = small_table(
-        segments.sparkSession,
-        zip(used, bounds[used], topic_loads[used]),
-        "topic bigint, topic_start bigint, topic_load bigint",
-    )
-    identity = F.xxhash64("doc_id", "doc_tokens", "start", "topic")
-    load = F.greatest("doc_tokens", F.lit(_LEAST_LOAD))
-    crowded = (
-        segments.groupBy(identity.alias("crowded"))
-        .agg(F.count("*").alias("copies"), F.sum(load).alias("load"))
-        .where((F.col("copies") > 1) & (F.col("load") > shard_tokens // 4))
-        .select("crowded")
-    )
-    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    placed = segments.withColumn("place", place)
-    placed = placed.join(materialize(crowded), identity == F.col("crowded"), "left")
-    draw = F.when(F.isnull("crowded"), identity).otherwise(F.col("place"))
-    shard = F.floor((F.col("topic_start") + F.pmod(draw, "topic_load")) / shard_size)
-    return placed.join(F.broadcast(topics), "topic").select(*segments.columns, shard.alias("shard"))
+            for run in even_runs(batch["size"].to_numpy(), _TOKENS_AT_ONCE):
+                holders += np.bincount(postings(documents[run])[0], minlength=id_limit)
+        seen = np.flatnonzero(holders)
+        yield seen, holders[seen]
+
+    shares = map_batches(segments.select("size", "ids"), count, "id bigint, holders bigint")
+    seen, sums = map(np.asarray, shares.groupBy("id").sum("holders").toArrow().columns)
+    holders = np.zeros(id_limit, np.int64)
+    holders[seen] = sums
+    return CorpusWeights.of(holders, len(sizes), int(sizes.sum()))
+
+
+def _shards(segments: DataFrame, keys: np.ndarray, id_limit: int, shard_tokens: int) -> DataFrame:
+    """The index, in which the number of a segment is the place of its key in ``keys``."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        by_key = np.argsort(keys)
+        for batch in batches:
+            numbers = by_key[np.searchsorted(keys, batch["key"].to_numpy(), sorter=by_key)]
+            documents = _id_arrays(batch["ids"], id_limit)
+            for run in even_runs(np.maximum(batch["size"].to_numpy(), _LEAST_LOAD), shard_tokens):
+                yield shard_row(numbers[run], documents[run])
+
+    return map_batches(segments.select("key", "size", "ids"), build, SHARD_SCHEMA)
+
+
+def _ids_of(segments: DataFrame, keys: list[int], id_limit: int) -> list[np.ndarray]:
+    found = segments.where(f"key IN ({', '.join(map(str, keys))})").select("key", "ids").toArrow()
+    ids = dict(zip(found["key"].to_pylist(), _id_arrays(found["ids"], id_limit)))
+    return [ids[key] for key in keys]
+
+
+def key_terms(ids: np.ndarray, weights: CorpusWeights, count: int) -> np.ndarray:
+    """The terms of a whole document that say most about it: frequent in it, rare elsewhere."""
+    terms, repeats = np.unique(ids, return_counts=True)
+    telling = weights.rarity[terms] * repeats / (repeats + 1.2)
+    return terms[np.argsort(-telling, kind="stable")[:count]]
+
+
+def _layout(
+    segments: DataFrame, id_limit: int, window: int, shard_tokens: int, query_terms: int
+) -> DataFrame:
+    """Where each stretch of each segment goes, as a stored table of ``_LAYOUT_SCHEMA``."""
+    spark = segments.sparkSession
+    order = [F.asc_nulls_last("doc_id"), "start", "hash", "doc_tokens"]
+    listed = segments.withColumn("hash", F.xxhash64("ids")).orderBy(*order).select("key", "size")
+    keys, sizes = map(np.asarray, listed.toArrow().columns)
+    if not len(keys):
+        return spark.createDataFrame([], _LAYOUT_SCHEMA)
+    weights = _corpus_weights(segments, sizes, id_limit)
+    path = scratch_path(spark, "layout")
+    with workspace(spark) as work:
+        shards = work.table(_shards(segments, keys, id_limit, shard_tokens), BLOCK_TABLE)
+
+        def neighbors(seeds: list[int], is_unused: np.ndarray) -> np.ndarray:
+            cores = spark.sparkContext.defaultParallelism
+            texts = _ids_of(segments.coalesce(cores), keys[seeds].tolist(), id_limit)
+            queries = [key_terms(ids, weights, query_terms) for ids in texts]
+            count = -(-_NEIGHBORS_PER_PASS // len(seeds))
+            return search(shards.coalesce(cores), weights, queries, is_unused, count)
+
+        pieces = _fill_windows(sizes, window, neighbors)
+        while some := list(islice(pieces, _PIECES_AT_ONCE)):
+            numbers, *places = np.array(some, np.int64).T
+            table = pa.table([keys[numbers], *places], ["key", *_Piece._fields[1:]])
+            spark.createDataFrame(table).write.mode("append").parquet(path)
+    return spark.read.schema(_LAYOUT_SCHEMA).parquet(path)
 
 
 def pack_documents(
@@ -213,9 +211,13 @@ def pack_documents(
 
     ``doc_id`` and ``doc_tokens`` describe the document, ``start`` and ``length`` the piece within
     it, and ``sequence_id`` and ``offset`` its place; then come ``ids_crc32`` and on request the
-    ``ids``. Every token lies in exactly one piece, and sequence ids have gaps between shards.
+    ``ids``. Every token lies in exactly one piece, and sequence ids have gaps between chains.
     All terms are indexed; a seed asks for the ``query_terms`` that describe it best.
 
+    Every seed is scored against all unused documents, so the work grows with the square of the
+    corpus, and the submitting process holds a few numbers for each document. ``shard_tokens``
+    bounds how much of the index a task holds at once and has no effect on the result.
+
     Every row is packed, also a repeated one or one without an id. A null or empty text is just
     the end id. Among neighbours with equal scores the least id wins, and other columns are ignored.
     """
@@ -224,28 +226,25 @@ def pack_documents(
     id_limit = encoder.id_limit()
     encoded = _segments(docs, encoder, id_limit, window * _SEGMENT_WINDOWS)
     segments = store_table(encoded, scratch_path(docs.sparkSession, "segments"), _SEGMENT_TABLE)
-    weights, topic_loads = _corpus_statistics(segments, id_limit)
-
-    def pack(shard: pa.Table) -> Iterator[Columns]:
-        shard = shard.sort_by([(name, "ascending") for name in ("doc_id", "start", "ids")])
-        documents = _id_arrays(shard["ids"], id_limit)
-        index = InvertedIndex(documents, weights)
-        pieces = list(_fill_windows(index, list(map(len, documents)), window, query_terms))
-        ids = [documents[each.document][each.start : each.start + each.length] for each in pieces]
-        rows, starts, lengths, sequences, offsets = map(np.array, as_columns(pieces))
-        yield (
-            shard["doc_id"].take(rows).combine_chunks(),
-            shard["start"].to_numpy()[rows] + starts,
-            lengths,
-            list(map(ids_crc32, ids)),
-            shard["doc_tokens"].to_numpy()[rows],
-            (shard["shard"][0].as_py() << 32) + sequences,
-            offsets,
-            *([[each.astype(np.int32) for each in ids]] if with_ids else []),
-        )
+    layout = _layout(segments, id_limit, window, shard_tokens, query_terms)
 
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            ids = _id_arrays(batch["ids"], id_limit)
+            yield (
+                *batch.select(["doc_id", "start", "length"]).columns,
+                list(map(ids_crc32, ids)),
+                *batch.select(["doc_tokens", "sequence_id", "offset"]).columns,
+                *([[each.astype(np.int32) for each in ids]] if with_ids else []),
+            )
+
+    width, skipped = np.min_scalar_type(id_limit).itemsize, F.col("skipped")
+    stretch = F.col("ids").substr(skipped * width + 1, F.col("length") * width)
+    pieces = segments.join(layout, "key").withColumns(
+        {"start": F.col("start") + skipped, "ids": stretch}
+    )
     schema = f"{_PIECE_SCHEMA}, ids array<int>" if with_ids else _PIECE_SCHEMA
-    return map_groups(_with_shards(segments, topic_loads, shard_tokens), "shard", pack, schema)
+    return map_batches(pieces, describe, schema)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:

@@ -10,8 +10,9 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from logloom.llm import queries
-from logloom.llm.packing import CorpusWeights, InvertedIndex, assemble_sequences, pack_documents
+from logloom.llm import packing, queries
+from logloom.llm.packing import assemble_sequences, pack_documents
+from logloom.llm.retrieval import CorpusWeights, InvertedIndex
 from tests.llm.corpora import ODD_ROWS, corpus, prose, stored_documents, tokenizer_file
 from tests.support import assert_same_rows, rows_of
 
@@ -81,6 +82,18 @@ def test_windows_are_filled_from_one_subject_whatever_the_partitioning(spark):
     assert_same_rows(again, rows_of(packed))
 
 
+def test_a_seed_finds_its_twin_in_any_shard(spark):
+    words = "cat dog horse mouse goat red blue green pink grey rain snow wind fog sun".split()
+    rows = [(n, f"{words[n % 15]} " * 14 + ("the" if n < 15 else "and")) for n in range(30)]
+    docs, encoder = corpus(spark, rows), queries.packing_encoder()
+    packed = pack_documents(docs, encoder, window=32, shard_tokens=400)
+    members = defaultdict(set)
+    for piece in packed.collect():
+        members[piece.sequence_id].add(piece.doc_id)
+    assert sorted(map(sorted, members.values())) == [[n, n + 15] for n in range(15)]
+    assert_same_rows(pack_documents(docs, encoder, window=32), rows_of(packed))
+
+
 def test_the_index_gives_bm25_scores():
     documents = [[0, 1, 1], [1, 2], [2, 2, 2, 3, 0]]
     holders = np.array([2, 2, 2, 1])
@@ -93,7 +106,7 @@ def test_the_index_gives_bm25_scores():
 
     expected = [bm25(1, document) + bm25(3, document) for document in documents]
     assert index.scores(np.array([1, 3])) == pytest.approx(expected)
-    assert index.key_terms(2, 2).tolist() == [3, 2]
+    assert packing.key_terms(documents[2], CorpusWeights.of(holders, 3, 10), 2).tolist() == [3, 2]
 
 
 def test_an_empty_corpus_has_no_pieces(spark):
