@@ -10,7 +10,7 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.llm.decontamination import drop_contaminated, find_overlaps
+from logloom.llm.decontamination import drop_contaminated, match_benchmark
 from logloom.llm.packing import pack_documents
 from logloom.llm.quality import document_statistics, train_quality_model
 from logloom.llm.queries import packing_encoder, training_labels
@@ -43,7 +43,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark."""
-    return drop_contaminated(docs, find_overlaps(docs, read_table(spark, sf_dir, "benchmark")))
+    return drop_contaminated(docs, match_benchmark(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

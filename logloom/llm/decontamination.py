@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,6 +68,20 @@ class OverlapRule:
         ]
 
 
+class Overlaps(NamedTuple):
+    """All overlaps, without a row for each pair of a document and an item that share a template.
+
+    ``direct`` has a row for each document, item and alignment. Documents that meet the windows
+    common to many items in the same way have one ``profile``, which ``profiles`` gives with the
+    word, ``origin``, at which it starts in each. ``shared`` has a row for each profile, item and
+    alignment, counting words from the origin. Both are None if no seed is crowded.
+    """
+
+    direct: DataFrame
+    profiles: DataFrame | None = None
+    shared: DataFrame | None = None
+
+
 def _offsets(mask: str) -> list[int]:
     return [offset for offset, flag in enumerate(mask) if flag == "1"]
 
@@ -150,98 +165,170 @@ def _alignments_by_seed(
     earliest, latest = _starts_around_hit(rule)
     latest = F.least(latest, F.size("item_words") + shift - F.col("window"))
     aligned = hits.withColumn("start", _each_of(F.greatest(earliest, shift), latest))
-    return _verified(aligned.withColumn("item_start", F.col("start") - shift), F.col("start"), rule)
+    return _verified(aligned.withColumn("item_start", F.col("start") - shift), rule)
 
 
 def _passages(texts: DataFrame, seeds: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Each window around a hit on ``seeds`` once, with its ``start``, ``words`` and their hash."""
+    """Each window around a hit on ``seeds`` once, with its ``start`` and its text, ``passage``."""
     seeded = _with_seeds(texts, "words", "place", rule)
     on = [name for name in seeds.columns if name in seeded.columns]
     return (
         seeded.join(F.broadcast(seeds), on)
         .withColumn("start", _each_of(*_starts_around_hit(rule)))
-        .withColumn("words", F.slice("words", F.col("start") + 1, "window"))
-        .drop("seed", "place")
+        .withColumn("passage", F.array_join(F.slice("words", F.col("start") + 1, "window"), " "))
+        .drop("seed", "place", "words")
         .distinct()
-        .withColumn("passage", F.xxhash64("words"))
     )
 
 
 def _with_variants(passages: DataFrame, rule: OverlapRule) -> DataFrame:
-    """A row for each way to ignore as many ``words`` as may differ, with a hash of the others."""
+    """A row for each way to blank out as many words of a ``passage`` as may differ."""
     ways = F.lit([rule.hole_patterns(length) for length in range(rule.window + 1)])
     kept = (
-        F.when(F.bit_get("holes", F.lit(n)) == 0, F.get("words", n)) for n in range(rule.window)
+        F.when(F.bit_get("holes", F.lit(n)) == 0, F.get("words", n)).otherwise("?")
+        for n in range(rule.window)
     )
-    holed = passages.withColumn("holes", F.explode(F.get(ways, "window")))
-    return holed.withColumn("variant", F.xxhash64("holes", *kept))
+    split = passages.withColumn("words", F.split("passage", " "))
+    holed = split.withColumn("holes", F.explode(F.get(ways, "window")))
+    return holed.withColumn("variant", F.concat_ws(" ", *kept))
 
 
-def _alignments_by_variant(
-    texts: DataFrame, pieces: DataFrame, crowded: DataFrame, rule: OverlapRule
-) -> DataFrame:
-    """Each window around a hit on a crowded seed, against just the closest benchmark window.
+def _looked_up(rows: DataFrame, entries: DataFrame, key: str) -> DataFrame:
+    return LookupTable(entries, [key]).attach(rows, "inner")
 
-    Windows are close exactly if they have a variant in common, so the many documents and the
-    many items that share a seed never meet in pairs.
-    """
-    items = _passages(pieces.withColumnRenamed("item_words", "words"), crowded, rule)
-    match = F.struct(
-        F.bit_count("holes").alias("holes"),
-        "item_id",
-        (F.col("piece_start") + F.col("start")).alias("piece_start"),
-        F.col("words").alias("item_words"),
-        "tolerance",
+
+def _merged(ranges: DataFrame, *owner: str) -> DataFrame:
+    """One range of words for each ``owner``, item and alignment."""
+    return ranges.groupBy(*owner, "item_id", "alignment").agg(
+        F.min("first_word").alias("first_word"),
+        F.max("end_word").alias("end_word"),
+        F.min("substitutions").alias("substitutions"),
     )
-    known = _with_variants(items, rule).groupBy("variant").agg(F.min(match).alias("match"))
-    passages = materialize(_passages(texts, crowded, rule))
-    asked = _with_variants(passages.select("passage", "words", "window").distinct(), rule)
-    closest = (
-        LookupTable(materialize(known), ["variant"])
-        .attach(asked.select("passage", "variant"), "inner")
-        .groupBy("passage")
-        .agg(F.min("match").alias("match"))
-        .select("passage", "match.*")
+
+
+def _merged_windows(windows: DataFrame, item_start: Column, *owner: str) -> DataFrame:
+    start = F.col("start")
+    ends = {"first_word": start, "end_word": start + F.col("window")}
+    return _merged(windows.withColumns({"alignment": start - item_start, **ends}), *owner)
+
+
+def _item_windows(links: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """Each benchmark window in any ``class`` that a ``key`` is linked to, once."""
+    return materialize(
+        _looked_up(links.select(key, "class"), members, "class")
+        .groupBy(key, "item_id", "item_start")
+        .agg(F.min("substitutions").alias("substitutions"))
     )
-    aligned = LookupTable(materialize(closest), ["passage"]).attach(passages, "inner")
-    return _verified(aligned.withColumn("item_start", F.lit(0)), F.lit(0), rule)
 
 
-def _verified(aligned: DataFrame, first: Column, rule: OverlapRule) -> DataFrame:
-    """Compare ``words`` from ``first`` on with the item's, and merge the windows that pass."""
-    window, start, item_start = F.col("window"), F.col("start"), F.col("item_start")
-    differences = (
-        (window > n) & (F.get("words", first + n) != F.get("item_words", item_start + n))
-        for n in range(rule.window)
+def _digest(values: Column) -> Column:
+    return F.unhex(F.sha2(F.to_json(F.sort_array(values)), 256))
+
+
+def _overlaps_by_profile(
+    passages: DataFrame, links: DataFrame, members: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """``profiles`` and ``shared`` of ``Overlaps``. Passages in equal classes are of one kind."""
+    grouped = links.groupBy("passage").agg(F.collect_list("class").alias("classes"))
+    kinds = materialize(grouped.withColumn("kind", _digest(F.col("classes"))))
+    steps = F.transform(
+        "steps", lambda step: step.withField("start", step["start"] - F.col("origin"))
     )
-    alignment = start - item_start - F.col("piece_start")
-    return (
-        aligned.withColumn("substitutions", sum(differs.cast("int") for differs in differences))
-        .where(F.col("substitutions") <= F.col("tolerance"))
-        .groupBy(*KEY, "doc_id", "item_id", alignment.alias("alignment"))
+    profiles = materialize(
+        _looked_up(passages, kinds.select("passage", "kind"), "passage")
+        .groupBy(*KEY, "doc_id")
         .agg(
-            F.min(start).alias("first_word"),
-            F.max(start + window).alias("end_word"),
-            F.min("substitutions").alias("substitutions"),
+            F.min("start").alias("origin"),
+            F.collect_list(F.struct("start", "window", "kind")).alias("steps"),
         )
+        .withColumn("steps", steps)
+        .withColumn("profile", _digest(F.col("steps")))
     )
+    classes = kinds.dropDuplicates(["kind"]).select("kind", F.explode("classes").alias("class"))
+    windows = profiles.dropDuplicates(["profile"]).select("profile", F.inline("steps"))
+    aligned = _looked_up(windows, _item_windows(classes, members, "kind"), "kind")
+    shared = _merged_windows(aligned, F.col("item_start"), "profile")
+    return profiles.drop("steps"), materialize(shared)
 
 
-def _overlaps_with_block(
-    docs: DataFrame, pieces: DataFrame, rule: OverlapRule, crowded_above: int
-) -> DataFrame:
-    texts = docs.select(*document_key(), document_id(), _words().alias("words"))
-    index = _with_seeds(pieces, "item_words", "item_place", rule).dropna(subset="seed")
-    crowded = materialize(
-        index.groupBy("seed")
-        .agg(F.count("*").alias("places"), F.collect_set("window").alias("windows"))
-        .where(F.col("places") > crowded_above)
-        .select("seed", F.explode("windows").alias("window"))
+def _overlaps_by_variant(
+    passages: DataFrame, items: DataFrame, rule: OverlapRule, crowded_above: int
+) -> Overlaps:
+    """Each window around a hit on a crowded seed, against all close benchmark windows.
+
+    Windows are close exactly if they have a variant in common, so the benchmark's windows with
+    one variant form a class. Small classes are paired with documents, large ones with profiles.
+    """
+    variants = _with_variants(items, rule).select(
+        "variant",
+        "item_id",
+        (F.col("piece_start") + F.col("start")).alias("item_start"),
+        F.bit_count("holes").alias("substitutions"),
     )
-    if crowded.isEmpty():
-        return _alignments_by_seed(texts, pieces, index, rule)
-    by_seed = _alignments_by_seed(texts, pieces, index.join(crowded, "seed", "left_anti"), rule)
-    return by_seed.unionByName(_alignments_by_variant(texts, pieces, crowded, rule))
+    sized = variants.groupBy("variant").agg((F.count("*") > crowded_above).alias("is_large"))
+    classes = materialize(sized.withColumn("class", F.monotonically_increasing_id()))
+    known = LookupTable(classes, ["variant"])
+    members = materialize(known.attach(variants, "inner").drop("variant", "is_large"))
+    asked = _with_variants(passages.select("passage", "window").distinct(), rule)
+    links = materialize(known.attach(asked.select("passage", "variant"), "inner").drop("variant"))
+    few = _item_windows(links.where("NOT is_large"), members, "passage")
+    aligned = _looked_up(passages, few, "passage")
+    direct = materialize(_merged_windows(aligned, F.col("item_start"), *KEY, "doc_id"))
+    return Overlaps(direct, *_overlaps_by_profile(passages, links.where("is_large"), members))
+
+
+def _verified(aligned: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Compare ``words`` from ``start`` on with the item's, and merge the windows that pass."""
+    window, start, item_start = F.col("window"), F.col("start"), F.col("item_start")
+    differences = (
+        (window > n) & (F.get("words", start + n) != F.get("item_words", item_start + n))
+        for n in range(rule.window)
+    )
+    counted = aligned.withColumn("substitutions", sum(each.cast("int") for each in differences))
+    close = counted.where(F.col("substitutions") <= F.col("tolerance"))
+    return _merged_windows(close, item_start + F.col("piece_start"), *KEY, "doc_id")
+
+
+def _union(tables: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, tables)
+
+
+def match_benchmark(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: OverlapRule = OverlapRule(),
+    *,
+    broadcast_words: int = _BROADCAST_WORDS,
+    crowded_above: int = _CROWDED_ABOVE,
+) -> Overlaps:
+    """What ``find_overlaps`` lists, in the compact form that suffices to report and to filter."""
+    texts = docs.select(*document_key(), document_id(), _words().alias("words"))
+    found, passages, items = [], [], []
+    for pieces in _broadcast_blocks(_benchmark_pieces(benchmark, rule), broadcast_words):
+        index = _with_seeds(pieces, "item_words", "item_place", rule).dropna(subset="seed")
+        crowded = materialize(
+            index.groupBy("seed")
+            .agg(F.count("*").alias("places"), F.collect_set("window").alias("windows"))
+            .where(F.col("places") > crowded_above)
+            .select("seed", F.explode("windows").alias("window"))
+        )
+        if not crowded.isEmpty():
+            index = index.join(crowded, "seed", "left_anti")
+            passages.append(materialize(_passages(texts, crowded, rule)))
+            item_texts = pieces.withColumnRenamed("item_words", "words")
+            items.append(materialize(_passages(item_texts, crowded, rule)))
+        found.append(materialize(_alignments_by_seed(texts, pieces, index, rule)))
+    if not passages:
+        return Overlaps(_merged(_union(found), *KEY, "doc_id"))
+    overlaps = _overlaps_by_variant(_union(passages), _union(items), rule, crowded_above)
+    return overlaps._replace(direct=_merged(_union([*found, overlaps.direct]), *KEY, "doc_id"))
+
+
+def _with_shared(direct: DataFrame, shared: DataFrame) -> DataFrame:
+    """Merge direct overlaps with shared ones that have been given a document and its origin."""
+    places = ("alignment", "first_word", "end_word")
+    moved = shared.withColumns({name: F.col(name) + F.col("origin") for name in places})
+    return _merged(direct.unionByName(moved.select(*direct.columns)), *KEY, "doc_id")
 
 
 def find_overlaps(
@@ -264,29 +351,57 @@ def find_overlaps(
 
     The corpus is scanned but never shuffled. A benchmark of more than ``broadcast_words`` words
     is matched in blocks of that size, each with scans of its own. A seed that a block has at more
-    than ``crowded_above`` places, as in a preamble of many items, finds the same windows, but
-    credits each only to its closest item, and among those to the least id.
+    than ``crowded_above`` places, as in a preamble of many items, is matched through classes of
+    windows. Neither limit changes the result. Such a preamble makes a row for every item and
+    every document that has it; ``match_benchmark`` avoids listing those.
     """
-    blocks = _broadcast_blocks(_benchmark_pieces(benchmark, rule), broadcast_words)
-    found = [materialize(_overlaps_with_block(docs, each, rule, crowded_above)) for each in blocks]
-    return (
-        reduce(DataFrame.unionByName, found)
-        .groupBy(*KEY, "doc_id", "item_id", "alignment")
-        .agg(
-            F.min("first_word").alias("first_word"),
-            F.max("end_word").alias("end_word"),
-            F.min("substitutions").alias("substitutions"),
-        )
-        .drop("alignment")
+    direct, profiles, shared = match_benchmark(
+        docs, benchmark, rule, broadcast_words=broadcast_words, crowded_above=crowded_above
     )
+    if profiles is None:
+        return direct.drop("alignment")
+    return _with_shared(direct, _looked_up(profiles, shared, "profile")).drop("alignment")
 
 
-def contamination_report(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
-    """``doc_id, contaminated, n_items, longest_overlap`` (in words) for each row of ``docs``."""
-    per_document = overlaps.groupBy(*KEY).agg(
+def _figures(ranges: DataFrame, *owner: str) -> DataFrame:
+    return ranges.groupBy(*owner).agg(
         F.count_distinct(F.struct("item_id")).alias("n_items"),
         F.max(F.col("end_word") - F.col("first_word")).cast("bigint").alias("longest_overlap"),
     )
+
+
+def _figures_by_document(overlaps: Overlaps) -> DataFrame:
+    """A document's items are those of its profile and its direct ones, less those in both."""
+    direct, profiles, shared = overlaps
+    if profiles is None:
+        return _figures(direct, *KEY)
+    profiled = materialize(
+        direct.select(*KEY, "item_id", "alignment")
+        .join(profiles, KEY)
+        .withColumn("alignment", F.col("alignment") - F.col("origin"))
+    )
+    ranges = LookupTable(shared, ["profile", "item_id", "alignment"], null_safe=True)
+    extended = _with_shared(direct, ranges.attach(profiled, "inner"))
+    items = shared.select("profile", "item_id").distinct()
+    direct_items = profiled.select(*KEY, *items.columns).distinct()
+    in_both = LookupTable(items, items.columns, null_safe=True).attach(direct_items, "inner")
+    by_profile = _looked_up(profiles, materialize(_figures(shared, "profile")), "profile")
+    parts = [
+        _figures(extended, *KEY),
+        in_both.select(*KEY, F.lit(-1).alias("n_items"), F.lit(0).alias("longest_overlap")),
+        by_profile.select(*KEY, "n_items", "longest_overlap"),
+    ]
+    totals = F.sum("n_items").alias("n_items"), F.max("longest_overlap").alias("longest_overlap")
+    return _union(parts).groupBy(*KEY).agg(*totals)
+
+
+def _compact(overlaps: DataFrame | Overlaps) -> Overlaps:
+    return overlaps if isinstance(overlaps, Overlaps) else Overlaps(overlaps)
+
+
+def contamination_report(docs: DataFrame, overlaps: DataFrame | Overlaps) -> DataFrame:
+    """``doc_id, contaminated, n_items, longest_overlap`` (in words) for each row of ``docs``."""
+    per_document = _figures_by_document(_compact(overlaps))
     return (
         docs.select(*document_key(), document_id())
         .join(per_document, KEY, "left")
@@ -295,6 +410,8 @@ def contamination_report(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
     )
 
 
-def drop_contaminated(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
+def drop_contaminated(docs: DataFrame, overlaps: DataFrame | Overlaps) -> DataFrame:
     """The rows of ``docs`` that have none of the overlaps, with all their columns."""
-    return unboxed(boxed(docs).join(overlaps.select(*KEY).distinct(), KEY, "left_anti"))
+    direct, profiles, _ = _compact(overlaps)
+    flagged = _union([each.select(*KEY) for each in (direct, profiles) if each is not None])
+    return unboxed(boxed(docs).join(flagged.distinct(), KEY, "left_anti"))

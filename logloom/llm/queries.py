@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.llm.decontamination import contamination_report, find_overlaps
+from logloom.llm.decontamination import contamination_report, match_benchmark
 from logloom.llm.html_text import extract_main_text
 from logloom.llm.language_model import NgramModel
 from logloom.llm.neighbors import nearest_neighbors
@@ -52,7 +52,8 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document shares 13 words in a row, but for two, with a benchmark item."""
-    overlaps = find_overlaps(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    benchmark = read_table(spark, data_dir, "benchmark")
+    overlaps = match_benchmark(_documents(spark, data_dir), benchmark)
     return contamination_report(read_table(spark, data_dir, "documents"), overlaps)
 
 

@@ -12,6 +12,7 @@ from logloom.llm.decontamination import (
     contamination_report,
     drop_contaminated,
     find_overlaps,
+    match_benchmark,
 )
 from logloom.sources.tables import small_table
 from tests.llm.corpora import ODD_ROWS, corpus, prose, stored_documents, with_clashes
@@ -95,10 +96,29 @@ def test_a_preamble_of_many_items_is_found_without_pairing_them_all(spark, eithe
     assert max(row.end_word for row in found) == 3000
 
 
-def test_a_passage_that_many_items_share_is_credited_to_the_least_id(spark):
+def test_a_passage_that_many_items_share_is_credited_to_each(spark):
     items = [(n, f"{prose(60, 20)} a{n} b{n} c{n}") for n in range(5, 300)]
     found = find_overlaps(corpus(spark, [(1, prose(60, 20))]), benchmark(spark, items))
-    assert rows_of(found.select("doc_id", "item_id", "first_word", "end_word")) == [(1, 5, 0, 20)]
+    assert_same_rows(
+        found.select("doc_id", "item_id", "first_word", "end_word"),
+        [(1, n, 0, 20) for n in range(5, 300)],
+    )
+
+
+def test_the_report_does_not_depend_on_which_seeds_count_as_crowded(spark):
+    preamble = prose(60, 20)
+    items = [(n, f"{preamble} a{n} b{n} c{n}") for n in [*range(69), None]]
+    rows = [(n, f"{prose(n, n)} {preamble} x{n} y{n} z{n}") for n in range(10, 40)]
+    rows += [(1, preamble), (2, f"{prose(2, 4)} {items[50][1]}"), (None, items[-1][1])]
+    rows += [(3, f"{replaced(items[7][1], {3, 15})} {preamble} a9 {ITEMS[2][1]}"), (4, None)]
+    docs, known = corpus(spark, rows), benchmark(spark, [*items, (70, ITEMS[2][1])])
+    expected = rows_of(contamination_report(docs, find_overlaps(docs, known, crowded_above=10**9)))
+    assert {(1, True, 70, 20), (2, True, 70, 23), (3, True, 71, 23)} < set(expected)
+    for crowded_above in (0, 64):
+        found = match_benchmark(docs, known, crowded_above=crowded_above)
+        assert_same_rows(contamination_report(docs, found), expected)
+        assert rows_of(drop_contaminated(docs, found).select("doc_id")) == [(4,)]
+        assert found.direct.count() + found.shared.count() < 10 * len(items)
 
 
 def test_an_item_without_an_id_still_contaminates(spark):
