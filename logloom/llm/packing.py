@@ -161,16 +161,7 @@ def _ids_of(segments: DataFrame, keys: list[int], id_limit: int) -> list[np.ndar
     return [ids[key] for key in keys]
 
 
-def key_terms(ids: np.ndarray, weights: CorpusWeights, count: int) -> np.ndarray:
-    """The terms of a whole document that say most about it: frequent in it, rare elsewhere."""
-    terms, repeats = np.unique(ids, return_counts=True)
-    telling = weights.rarity[terms] * repeats / (repeats + 1.2)
-    return terms[np.argsort(-telling, kind="stable")[:count]]
-
-
-def _layout(
-    segments: DataFrame, id_limit: int, window: int, shard_tokens: int, query_terms: int
-) -> DataFrame:
+def _layout(segments: DataFrame, id_limit: int, window: int, shard_tokens: int) -> DataFrame:
     """Where each stretch of each segment goes, as a stored table of ``_LAYOUT_SCHEMA``."""
     spark = segments.sparkSession
     order = [F.asc_nulls_last("doc_id"), "start", "hash", "doc_tokens"]
@@ -186,7 +177,7 @@ def _layout(
         def neighbors(seeds: list[int], is_unused: np.ndarray) -> np.ndarray:
             cores = spark.sparkContext.defaultParallelism
             texts = _ids_of(segments.coalesce(cores), keys[seeds].tolist(), id_limit)
-            queries = [key_terms(ids, weights, query_terms) for ids in texts]
+            queries = list(map(np.unique, texts))
             count = -(-_NEIGHBORS_PER_PASS // len(seeds))
             return search(shards.coalesce(cores), weights, queries, is_unused, count)
 
@@ -204,7 +195,6 @@ def pack_documents(
     *,
     window: int = 2048,
     shard_tokens: int = 1 << 21,
-    query_terms: int = 32,
     with_ids: bool = True,
 ) -> DataFrame:
     """A row for each piece of a document in a sequence of at most ``window`` tokens.
@@ -212,7 +202,7 @@ def pack_documents(
     ``doc_id`` and ``doc_tokens`` describe the document, ``start`` and ``length`` the piece within
     it, and ``sequence_id`` and ``offset`` its place; then come ``ids_crc32`` and on request the
     ``ids``. Every token lies in exactly one piece, and sequence ids have gaps between chains.
-    All terms are indexed; a seed asks for the ``query_terms`` that describe it best.
+    All terms are indexed, and each distinct term of a seed counts in its query.
 
     Every seed is scored against all unused documents, so the work grows with the square of the
     corpus, and the submitting process holds a few numbers for each document. ``shard_tokens``
@@ -221,12 +211,12 @@ def pack_documents(
     Every row is packed, also a repeated one or one without an id. A null or empty text is just
     the end id. Among neighbours with equal scores the least id wins, and other columns are ignored.
     """
-    if min(window, shard_tokens, query_terms) < 1:
-        raise ValueError("window, shard_tokens and query_terms must be positive")
+    if min(window, shard_tokens) < 1:
+        raise ValueError("window and shard_tokens must be positive")
     id_limit = encoder.id_limit()
     encoded = _segments(docs, encoder, id_limit, window * _SEGMENT_WINDOWS)
     segments = store_table(encoded, scratch_path(docs.sparkSession, "segments"), _SEGMENT_TABLE)
-    layout = _layout(segments, id_limit, window, shard_tokens, query_terms)
+    layout = _layout(segments, id_limit, window, shard_tokens)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from logloom.llm import packing, queries
+from logloom.llm import queries
 from logloom.llm.packing import assemble_sequences, pack_documents
 from logloom.llm.retrieval import CorpusWeights, InvertedIndex
 from tests.llm.corpora import ODD_ROWS, corpus, prose, stored_documents, tokenizer_file
@@ -106,7 +106,27 @@ def test_the_index_gives_bm25_scores():
 
     expected = [bm25(1, document) + bm25(3, document) for document in documents]
     assert index.scores(np.array([1, 3])) == pytest.approx(expected)
-    assert packing.key_terms(documents[2], CorpusWeights.of(holders, 3, 10), 2).tolist() == [3, 2]
+
+
+def test_long_queries_of_common_and_rare_terms_get_bm25_scores():
+    documents = list(np.random.default_rng(0).zipf(1.1, (300, 400)) % 3000)
+    counts = np.array([np.bincount(ids, minlength=3000) for ids in documents])
+    weights = CorpusWeights.of((counts > 0).sum(axis=0), 300, counts.sum())
+    expected = (counts > 0) @ (weights.rarity * counts * 2.2 / (counts + 1.2)).T
+    found = InvertedIndex(documents, weights).score_matrix(list(map(np.unique, documents)))
+    np.testing.assert_allclose(found, expected)
+
+
+def test_all_terms_of_a_seed_decide_its_neighbor(spark):
+    vocabulary = Tokenizer.from_file(tokenizer_file("word_bpe_49k")).get_vocab()
+    plain = sorted({token.removesuffix("</w>") for token in vocabulary if token.isascii()})
+    tried = ids_by_document((word, word) for word in plain[::50] if word.isalpha())
+    words = list({ids[0]: word for word, ids in tried if len(ids) == 2}.values())
+    # The seed has 32 terms twice, which the second text shares, and 60 once, which the third does.
+    texts = [words[:32] * 2 + words[32:92], words[:32] + words[92:120], words[32:92]]
+    docs = corpus(spark, enumerate(map(" ".join, texts)))
+    packed = pack_documents(docs, queries.packing_encoder()).orderBy("offset")
+    assert rows_of(packed.select("doc_id", "length")) == [(0, 125), (2, 61), (1, 61)]
 
 
 def test_an_empty_corpus_has_no_pieces(spark):
