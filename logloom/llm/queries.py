@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from logloom.llm.decontamination import contamination_report, match_benchmark
 from logloom.llm.html_text import extract_main_text
+from logloom.llm.jaccard_join import JaccardRule, similarity_groups
 from logloom.llm.language_model import NgramModel
 from logloom.llm.neighbors import nearest_neighbors
 from logloom.llm.packing import pack_documents
@@ -131,3 +132,9 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint of 3-word shingles, and its group at up to 3 differing bits."""
     groups = near_duplicate_groups(_documents(spark, data_dir), shingle_words=3, max_distance=3)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of 5-word shingles, and its group at a similarity of 0.8 or more."""
+    documents = read_table(spark, data_dir, "documents")
+    return similarity_groups(documents, JaccardRule(shingle_words=5, similarity=0.8))
