@@ -2,7 +2,7 @@
 
 With n-grams ordered rare first, two similar sets share one among their first few. Texts are joined
 on those prefixes, and a pair must pass the length, positional and suffix filters before its
-overlap is counted. See Xiao et al., "Efficient similarity joins for near duplicate detection", 2008.
+overlap is counted. See Xiao et al., "Efficient similarity joins for near duplicate detection".
 
 Words are parted by ASCII white space, and A to Z are lower-cased. A text with too few words is one
 n-gram; one without words, or null, has none and is linked with nothing. N-grams are 56-bit hashes,
@@ -31,6 +31,7 @@ from logloom.operators.joins import LookupTable
 from logloom.scratch import Workspace, fit_tasks, materialize, workspace
 
 _SUFFIX_PARTS = 8
+_GROUP_COLUMNS = ["doc_id", "n_shingles", "component_id"]
 _TEXT_TABLE = {"parquet.block.size": str(8 << 20)}
 
 
@@ -115,7 +116,8 @@ class _PrefixIndex:
     def __init__(self, docs: DataFrame, rule: JaccardRule, work: Workspace):
         self._rule, self._work = rule, work
         distinct = docs.groupBy(whole_text()).agg(F.min(document_id()).alias("first_id"))
-        numbered = distinct.select("*", _text_id(), F.monotonically_increasing_id().alias("text_no"))
+        text_no = F.monotonically_increasing_id().alias("text_no")
+        numbered = distinct.select("*", _text_id(), text_no)
         texts = work.table(numbered, _TEXT_TABLE)
         self.texts = texts.drop("text")
         self._text_count = texts.count()
@@ -129,7 +131,7 @@ class _PrefixIndex:
         self._shared = LookupTable(linkable.select("text_no", "shared"), ["text_no"])
         prefix = F.slice("shared", 1, prefix_length.cast("int"))
         placed = linkable.select(
-            "text_no", "size", F.size("shared").alias("rest"), F.posexplode(prefix).alias("at", "gram")
+            "*", F.size("shared").alias("rest"), F.posexplode(prefix).alias("at", "gram")
         )
         entry = F.struct("text_no", "size", (F.col("rest") - F.col("at")).alias("rest"))
         self.postings = placed.select("gram", entry.alias("entry"))
@@ -249,5 +251,5 @@ def similarity_groups(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> Dat
         members = work.table(docs.select(document_id(), _text_id()))
         rows = LookupTable(index.stored(led), ["text_id"]).attach(members)
         component = F.when(F.col("size") > 0, F.col("leader")).otherwise(F.col("doc_id"))
-        result = rows.select("doc_id", F.col("size").alias("n_shingles"), component.alias("component_id"))
+        result = rows.select("doc_id", "size", component).toDF(*_GROUP_COLUMNS)
         return materialize(fit_tasks(result, members.count()))

@@ -92,7 +92,8 @@ def _analyse(texts: pa.Array, rule: RunRule) -> pa.StructArray:
     own_starts = starts - bounds[:-1].repeat(np.diff(run_bounds))
     runs = pa.StructArray.from_arrays([own_starts, lengths, periods], _RUN_FIELDS)
 
-    opened, closed = (np.bincount(starts + at, minlength=len(words) + 1) for at in (periods, lengths))
+    edges = starts + periods, starts + lengths
+    opened, closed = (np.bincount(edge, minlength=len(words) + 1) for edge in edges)
     is_kept = np.cumsum(opened - closed)[:-1] == 0
     kept = pa.LargeListArray.from_arrays(bounds_of(is_kept)[bounds], words.filter(is_kept))
     collapsed = pc.binary_join(kept, pa.scalar(b" ", words.type)).cast(pa.binary())

@@ -25,7 +25,8 @@ links AS MATERIALIZED (
 reached AS (
     SELECT doc_id, doc_id AS other_id FROM documents
     UNION
-    SELECT reached.doc_id, links.other_id FROM reached JOIN links ON links.doc_id = reached.other_id)
+    SELECT reached.doc_id, links.other_id
+    FROM reached JOIN links ON links.doc_id = reached.other_id)
 SELECT doc_id, coalesce(size, 0) AS n_shingles, min(other_id) AS component_id
 FROM reached LEFT JOIN sizes USING (doc_id) GROUP BY ALL
 """

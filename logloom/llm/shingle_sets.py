@@ -70,7 +70,8 @@ def _count_in_blocks(
     for batch in batches:
         for block, rows in rows_by_value(batch["block"].to_numpy()):
             for texts in text_batches([batch.take(rows)], 2 * _BLOCK_BYTES):
-                grams, counts = np.unique(shingle_hashes(texts["text"], width)[0], return_counts=True)
+                held, _ = shingle_hashes(texts["text"], width)
+                grams, counts = np.unique(held, return_counts=True)
                 targets = hash_bucket(grams.view(np.uint64) << np.uint64(64 - _GRAM_BITS), buckets)
                 cuts = np.flatnonzero(np.diff(targets, prepend=-1, append=buckets))
                 lists = (pa.ListArray.from_arrays(cuts, each) for each in (grams, counts))
@@ -96,7 +97,8 @@ def _sets_of_block(width: int, texts: pa.Table, answers: pa.Table) -> Iterator[C
     for batch in text_batches(texts.combine_chunks().to_batches(), 2 * _BLOCK_BYTES):
         grams, bounds = shingle_hashes(batch["text"], width)
         places = pc.index_in(grams, known).fill_null(-1).to_numpy()
-        shared = pa.ListArray.from_arrays(bounds_of(places >= 0)[bounds], ranks[places[places >= 0]])
+        is_shared = places >= 0
+        shared = pa.ListArray.from_arrays(bounds_of(is_shared)[bounds], ranks[places[is_shared]])
         yield batch["text_no"], np.diff(bounds), shared
 
 

@@ -73,7 +73,8 @@ class SortedList:
         found = [np.empty((2, 0), np.int64)]
         while len(scanners):
             tops = self._starts[scanners] + depths
-            rows = self._next_rows(stacks[:, tops], tops, self._letters[self._starts[words] + depths])
+            read = self._letters[self._starts[words] + depths]
+            rows = self._next_rows(stacks[:, tops], tops, read)
             depths += 1
             unread = self._lengths[scanners] - depths
             rows[unread < _BAND] = _TOO_FAR

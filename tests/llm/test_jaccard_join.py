@@ -46,7 +46,7 @@ def _families(seed: int) -> list[tuple[int, str]]:
         words = list(pick.choice(texts))
         for _ in range(pick.randint(0, 3)):
             at = pick.randrange(len(words))
-            words[at : at + pick.randint(0, 2)] = pick.choices(["x", "X", "y"], k=pick.randint(0, 2))
+            words[at : at + pick.randint(0, 2)] = pick.choices("xXy", k=pick.randint(0, 2))
         texts.append(words)
     return list(zip(pick.sample(range(1000), len(texts)), map(" ".join, texts)))
 
@@ -114,4 +114,5 @@ def test_an_empty_corpus_and_senseless_rules(spark):
 
 
 def test_the_stored_documents_are_grouped_as_sql_groups_them(spark, data_dir):
-    assert_matches_sql(queries.jaccard_groups(spark, data_dir), queries_sql.JACCARD_GROUPS, data_dir)
+    groups = queries.jaccard_groups(spark, data_dir)
+    assert_matches_sql(groups, queries_sql.JACCARD_GROUPS, data_dir)

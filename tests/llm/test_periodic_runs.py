@@ -95,6 +95,6 @@ def test_collapsing_changes_only_texts_with_runs_and_shuffles_nothing(spark):
 
 
 def test_an_empty_corpus_and_a_senseless_rule(spark):
-    assert find_runs(corpus(spark, [])).collect() == collapse_runs(corpus(spark, [])).collect() == []
+    assert find_runs(corpus(spark, [])).isEmpty() and collapse_runs(corpus(spark, [])).isEmpty()
     with pytest.raises(ValueError):
         RunRule(min_repeats=1)

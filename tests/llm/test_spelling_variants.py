@@ -87,7 +87,7 @@ def test_a_range_with_most_words_is_halved_and_no_pair_lost_or_doubled(spark):
 
 
 def test_words_are_runs_of_latin_letters_with_only_ascii_lowered(spark):
-    rows = [(1, "ÉCOLIERS, Écoliers-écoliers short 12345678"), (1, "WONDERFUL"), (None, "wonderful")]
+    rows = [(1, "ÉCOLIERS, Écoliers-écoliers few 12345678"), (1, "WONDERFUL"), (None, "wonderful")]
     vocabulary = count_vocabulary(letter_words(corpus(spark, [*rows, (2, None), (3, "")])))
     assert_same_rows(vocabulary, [("Écoliers", 2), ("wonderful", 2)])
 
