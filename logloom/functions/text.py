@@ -37,6 +37,11 @@ def escape_quotes(text: Column) -> Column:
     return F.replace(text, F.lit("'"), F.lit("''"))
 
 
+def quote_name(name: str) -> str:
+    """A column's name as SQL text, in which dots and spaces have no meaning."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def matches_whole(text: Column, pattern: str) -> Column:
     """Whether all of ``text`` matches; ``$`` would let a final line break through."""
     return text.rlike(rf"\A(?:{pattern})\z")

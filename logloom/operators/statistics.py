@@ -1,36 +1,60 @@
 """Column statistics of a table or of its partitions: exact, mergeable, or as quantiles.
 
-Integers and timestamps count as numbers, the latter in epoch microseconds. All other columns are
-compared and measured as text. Each result has one row per group and ``column_name``.
+Each result has one row per group and ``column_name``. Exact statistics give the extremes of texts,
+and of integers and timestamps as numbers. Mergeable ones keep the extremes of every ordered type.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, TimestampType
+from pyspark.sql import types as T
 
+from logloom.functions.sort_keys import from_sort_key, has_sort_key, sort_key
+from logloom.functions.text import quote_name
 from logloom.operators.sketches import SKETCH_BITS
 from logloom.sources.tables import small_table
 
 # A KLL sketch of this size has a rank error below 0.1%, and keeps 64-bit values exact.
 _QUANTILE_SKETCH_SIZE = 4096
+# The pairs of extremes in the order shown: the types of each, and one that holds all their values.
+_EXTREMES = {
+    "number": (T.IntegralType, T.LongType()),
+    "double": ((T.FloatType, T.DoubleType), T.DoubleType()),
+    "decimal": (T.DecimalType, None),
+    "date": (T.DateType, T.DateType()),
+    "time": (T.TimestampNTZType, T.TimestampNTZType()),
+    "instant": (T.TimestampType, T.TimestampType()),
+    "duration": (T.DayTimeIntervalType, T.DayTimeIntervalType()),
+    "months": (T.YearMonthIntervalType, None),
+    "flag": (T.BooleanType, T.BooleanType()),
+    "text": (T.StringType, T.StringType()),
+    "bytes": (T.BinaryType, T.BinaryType()),
+}
+
+
+def require_columns(columns: Sequence[str], known: Collection[str]) -> None:
+    if unknown := [name for name in columns if name not in known]:
+        raise ValueError(f"Unknown columns: {', '.join(unknown)}")
 
 
 def _numbers_and_texts(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[Column, Column]]:
     """Each column as a pair of a number and a text, of which one is always null."""
-    if unknown := [name for name in columns if name not in df.columns]:
-        raise ValueError(f"Unknown columns: {', '.join(unknown)}")
+    require_columns(columns, df.columns)
     no_number, no_text = F.lit(None).cast("bigint"), F.lit(None).cast("string")
     pairs = {}
     for name in columns:
         data_type = df.schema[name].dataType
-        if isinstance(data_type, IntegralType):
+        if isinstance(data_type, T.IntegralType):
             pairs[name] = F.col(name).cast("bigint"), no_text
-        elif isinstance(data_type, TimestampType):
+        elif isinstance(data_type, T.TimestampType):
             pairs[name] = F.unix_micros(name), no_text
+        elif isinstance(data_type, (T.FloatType, T.DoubleType)):
+            # Adding zero makes one value of the two zeros.
+            pairs[name] = no_number, (F.col(name) + 0.0).cast("string")
         else:
             pairs[name] = no_number, F.col(name).cast("string")
     return pairs
@@ -45,7 +69,8 @@ def _for_every_column(stats: DataFrame, columns: Sequence[str], *counts: str) ->
 def column_stats(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Exact counts, extremes and text lengths, from one scan.
 
-    Equal values are counted first, in a shuffle by value that no large group can skew.
+    Timestamps are in epoch microseconds. Columns that are neither these, integers nor texts get
+    counts only. Equal values are counted first, in a shuffle by value that no large group can skew.
     """
     pairs = _numbers_and_texts(df, columns)
     cells = [part for place, pair in enumerate(pairs.values()) for part in (F.lit(place), *pair)]
@@ -54,7 +79,9 @@ def column_stats(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
         .groupBy(*by, "_column", "_number", "_text")
         .agg(F.count("*").alias("_copies"))
     )
-    copies, length = F.col("_copies"), F.length("_text").cast("bigint")
+    is_text = F.lit([isinstance(df.schema[name].dataType, T.StringType) for name in pairs])
+    text = F.when(F.get(is_text, "_column"), F.col("_text"))
+    copies, length = F.col("_copies"), F.length(text).cast("bigint")
     present = F.isnotnull("_number") | F.isnotnull("_text")
     present_count = F.sum(F.when(present, copies).otherwise(0))
     stats = values.groupBy(*by, "_column").agg(
@@ -64,8 +91,8 @@ def column_stats(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
         F.count_if(present).alias("distinct_count"),
         F.min("_number").alias("min_number"),
         F.max("_number").alias("max_number"),
-        F.min("_text").alias("min_text"),
-        F.max("_text").alias("max_text"),
+        F.min(text).alias("min_text"),
+        F.max(text).alias("max_text"),
         F.try_divide(F.sum(length * copies), present_count).alias("avg_length"),
         F.max(length).alias("max_length"),
     )
@@ -101,39 +128,92 @@ def number_totals(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> D
     return _per_column(df, columns, by, measures)
 
 
-def mergeable_stats(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Statistics of a bounded size per partition, which ``merge_stats`` can combine."""
+def _figures(field: T.StructField) -> Column:
+    """One column's aggregates, with the extremes still in its own type."""
+    value, nothing = F.col(quote_name(field.name)), F.lit(None).cast("binary")
+    if isinstance(field.dataType, T.StringType):
+        value = F.collate(value, "UTF8_BINARY")
+    ordered = value if has_sort_key(field.dataType) else nothing
+    measured = value if isinstance(field.dataType, (T.StringType, T.BinaryType)) else nothing
+    # Hashing lets the sketch count any type, and the empty text, which it would otherwise skip.
+    hashed = F.xxhash64(value if has_sort_key(field.dataType) else F.to_json(F.struct(value)))
+    return F.struct(
+        F.count_if(value.isNull()).alias("null_count"),
+        F.sum(F.length(measured)).alias("total_length"),
+        F.max(F.length(measured)).cast("bigint").alias("max_length"),
+        F.hll_sketch_agg(F.when(value.isNotNull(), hashed), SKETCH_BITS).alias("sketch"),
+        F.min(ordered).alias("min"),
+        F.max(ordered).alias("max"),
+    )
 
-    def measures(number: Column, text: Column) -> dict[str, Column]:
-        # Hashing lets the sketch count the empty text, which it would otherwise skip.
-        value = F.when(number.isNotNull() | text.isNotNull(), F.xxhash64(number, text))
-        return {
-            "min_number": F.min(number),
-            "max_number": F.max(number),
-            "total_length": F.sum(F.length(text)),
-            "max_length": F.max(F.length(text)).cast("bigint"),
-            "sketch": F.hll_sketch_agg(value, SKETCH_BITS),
-        }
 
-    return _per_column(df, columns, by, measures)
+def _stored_row(field: T.StructField, figures: Column) -> Column:
+    key_type = field.dataType if has_sort_key(field.dataType) else T.BinaryType()
+    return F.struct(
+        F.lit(field.name).alias("column_name"),
+        F.lit(field.dataType.simpleString()).alias("data_type"),
+        F.col("_rows").alias("row_count"),
+        *(figures[name].alias(name) for name in ("null_count", "total_length", "max_length")),
+        figures["sketch"].alias("sketch"),
+        *(sort_key(figures[end], key_type).alias(f"{end}_key") for end in ("min", "max")),
+    )
+
+
+def mergeable_stats(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Statistics of a bounded size per partition, which ``merge_stats`` can combine.
+
+    Each column is aggregated in its own type, and only its two extremes are turned into sort keys.
+    So the rows have one schema for all types. Arrays, maps and structs have no extremes.
+    """
+    require_columns(columns, df.columns)
+    fields = {f"_figures_{place}": df.schema[name] for place, name in enumerate(columns)}
+    side_by_side = df.groupBy(*by).agg(
+        F.count("*").alias("_rows"), *(_figures(fields[name]).alias(name) for name in fields)
+    )
+    rows = F.array(*(_stored_row(field, F.col(name)) for name, field in fields.items()))
+    return side_by_side.select(*by, rows.alias("_rows")).select(*by, F.inline("_rows"))
 
 
-def merge_stats(stats: DataFrame, columns: Sequence[str]) -> DataFrame:
+def merge_stats(stats: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Combine rows of ``mergeable_stats`` per column; all but the distinct count stay exact."""
     present_count = F.sum("row_count") - F.sum("null_count")
-    merged = stats.groupBy("column_name").agg(
-        F.count("*").alias("partition_count"),
-        F.sum("row_count").alias("row_count"),
-        F.sum("null_count").alias("null_count"),
-        F.min("min_number").alias("min_number"),
-        F.max("max_number").alias("max_number"),
-        F.try_divide(F.sum("total_length"), present_count).alias("avg_length"),
-        F.max("max_length").alias("max_length"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
+    merged = (
+        stats.where(F.col("column_name").isin(list(columns)))
+        .groupBy(*by, "column_name")
+        .agg(
+            F.count("*").alias("partition_count"),
+            F.sum("row_count").alias("row_count"),
+            F.sum("null_count").alias("null_count"),
+            F.min("min_key").alias("min_key"),
+            F.max("max_key").alias("max_key"),
+            F.try_divide(F.sum("total_length"), present_count).alias("avg_length"),
+            F.max("max_length").alias("max_length"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
+        )
     )
+    if by:
+        return merged
     return _for_every_column(merged, columns, "partition_count", "distinct_estimate")
 
 
+def with_typed_extremes(stats: DataFrame, types: Mapping[str, T.DataType]) -> DataFrame:
+    """Replace the sort keys by a pair such as ``min_date, max_date`` for each kind of ``types``.
+
+    A row's extremes stand unchanged in the pair of its column, and its other pairs are null. No one
+    type holds all decimals, so if theirs differ, each has a pair such as ``min_decimal_18_2``.
+    """
+    pairs = {}
+    for kind, (members, common) in _EXTREMES.items():
+        own = {name: common or each for name, each in types.items() if isinstance(each, members)}
+        for data_type in (distinct := dict.fromkeys(own.values())):
+            spelled = "_".join(re.findall(r"\w+", data_type.simpleString()))
+            is_own = F.col("column_name").isin([name for name in own if own[name] == data_type])
+            for end in ("min", "max"):
+                extreme = F.when(is_own, from_sort_key(F.col(f"{end}_key"), data_type))
+                pairs[f"{end}_{kind if len(distinct) == 1 else spelled}"] = extreme
+    return stats.withColumns(pairs).drop("min_key", "max_key")
+
+
 def column_quantiles(
     df: DataFrame, columns: Sequence[str], percents: Sequence[int], by: Sequence[str] = ()
 ) -> DataFrame:

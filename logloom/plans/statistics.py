@@ -8,14 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.operators.statistics import (
-    column_quantiles,
-    column_stats,
-    merge_stats,
-    mergeable_stats,
-)
+from logloom.operators.statistics import column_quantiles, column_stats
 from logloom.plans.warehouse import PARTITION_KEYS, read_requests
 from logloom.scratch import scratch_path
+from logloom.sources.statistics_store import StatisticsStore
 from logloom.sources.tables import read_table
 from logloom.sources.versions import UpsertTable
 
@@ -56,9 +52,22 @@ def partition_stats_merge(
     days: tuple[date, date] = (date(2024, 1, 3), date(2024, 1, 12)),
 ) -> DataFrame:
     """Store statistics per day, then combine those of some days without reading the data again."""
-    daily = mergeable_stats(read_requests(spark, data_dir, spread=True), PROFILED_COLUMNS, ["day"])
-    chosen = _store(daily, ["day"], output).where(F.col("day").between(*days))
-    return merge_stats(chosen, PROFILED_COLUMNS)
+    store = StatisticsStore(spark, output or scratch_path(spark, "statistics"))
+    store.refresh(read_requests(spark, data_dir, spread=True), ["day"], PROFILED_COLUMNS)
+    return store.merged(PROFILED_COLUMNS, F.col("day").between(*days)).select(
+        *("column_name", "partition_count", "row_count", "null_count", "min_number", "max_number"),
+        *("avg_length", "max_length", "distinct_estimate"),
+    )
+
+
+def merged_line_extremes(
+    spark: SparkSession, data_dir: str, output: str | None = None, flags: Sequence[str] = ("A", "R")
+) -> DataFrame:
+    """Profile the order lines by flag and status, and merge some flags' exact, typed figures."""
+    store = StatisticsStore(spark, output or scratch_path(spark, "statistics"))
+    lines = read_table(spark, data_dir, "lineitem", spread=True)
+    store.refresh(lines, ["l_returnflag", "l_linestatus"], lines.columns)
+    return store.merged(where=F.col("l_returnflag").isin(*flags)).drop("distinct_estimate")
 
 
 def approx_column_quantiles(

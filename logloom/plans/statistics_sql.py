@@ -32,3 +32,28 @@ PARTITION_STATS = _exact_stats(
     "day",
     "protocol",
 )
+
+# The columns of ``lineitem`` by the pair in which their extremes stand.
+_LINE_COLUMNS = {
+    "number": ("l_orderkey", "l_partkey", "l_suppkey", "l_linenumber"),
+    "double": ("l_quantity", "l_extendedprice", "l_discount", "l_tax"),
+    "time": ("l_shipdate",),
+    "text": ("l_returnflag", "l_linestatus"),
+}
+
+
+def _line_extremes(kind: str, column: str) -> str:
+    length = f"length({column})" if kind == "text" else "NULL::BIGINT"
+    return f"""
+    SELECT '{column}' AS column_name,
+           count(DISTINCT (l_returnflag, l_linestatus)) AS partition_count,
+           count(*) AS row_count, count(*) - count({column}) AS null_count,
+           avg({length}) AS avg_length, max({length}) AS max_length,
+           min({column}) AS min_{kind}, max({column}) AS max_{kind}
+    FROM lineitem WHERE l_returnflag IN ('A', 'R')
+    """
+
+
+LINE_EXTREMES = " UNION ALL BY NAME ".join(
+    _line_extremes(kind, column) for kind, columns in _LINE_COLUMNS.items() for column in columns
+)

@@ -51,7 +51,7 @@ def test_a_value_of_several_partitions_is_merged_into_one(sample):
     stats = mergeable_stats(sample, ["text", "nothing"], ["part"])
     assert_same_rows(
         merge_stats(stats, ["text", "nothing"]),
-        [("text", 2, 4, 1, None, None, 2 / 3, 2, 2), ("nothing", 2, 4, 4, *[None] * 4, 0)],
+        [("text", 2, 4, 1, b"", "😀a".encode(), 2 / 3, 2, 2), ("nothing", 2, 4, 4, *[None] * 4, 0)],
     )
     assert_same_rows(
         merge_stats(stats.where("part = 3"), ["text"]), [("text", 0, 0, 0, *[None] * 4, 0)]
