@@ -9,12 +9,14 @@ from logloom.functions.clock import key_date_text
 from logloom.jobs.log_load import LoadedLog
 from logloom.jobs.sorted_output import write_merged, write_partitioned
 from logloom.operators.log_quality import audit_shard_clocks
-from logloom.operators.ordering import number_in_order
+from logloom.operators.ordering import number_in_order, number_rows
 from logloom.operators.shards import restamp
 from logloom.operators.word_counts import line_copies
 from logloom.scratch import scratch_path
+from logloom.sources.record_files import read_records, write_records
 from logloom.sources.tables import read_table
 from logloom.sources.text_files import (
+    FileNames,
     key_value_line,
     read_lines,
     read_numbered_lines,
@@ -109,6 +111,15 @@ def log_archive_job(
     return read_numbered_lines(spark, output, per_file=True)
 
 
+def framed_log_write(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge the records into one text log with stored bounds, and read each back as one row."""
+    output = output or scratch_path(spark, "framed")
+    lines = _records(spark, data_dir).select(key_value_line("log_key", "log_value").alias("line"))
+    numbered = number_rows(lines.dropna(), ["line"], "record_no").orderBy("record_no")
+    write_records(numbered, F.col("record_no"), F.col("line"), output, FileNames("merged.log"))
+    return read_records(spark, output)
+
+
 def shard_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost records, retries and clock faults in each shard."""
     return audit_shard_clocks(_records(spark, data_dir, spread=True))

@@ -81,3 +81,9 @@ SELECT shard_id, seq, outcome, CASE WHEN outcome = 'ok' THEN key_time END AS ts,
        good.server AS server_name
 FROM checked
 """
+
+FRAMED_RECORDS = """
+SELECT row_number() OVER (ORDER BY record) - 1 AS record_no, record
+FROM (SELECT concat_ws(chr(9), log_key, log_value) AS record FROM shard_records
+      WHERE log_key IS NOT NULL OR log_value IS NOT NULL)
+"""

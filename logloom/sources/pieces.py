@@ -19,7 +19,7 @@ from logloom.sources.filesystem import SUCCESS_MARKER, Folder, in_parallel, lite
 from logloom.sources.tables import small_table
 from logloom.sources.task_files import concatenate_files
 
-MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 _FEW_FILES = 1024
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -30,10 +30,12 @@ def assembled_folder(
     spark: SparkSession, path: str, *, replace: bool = False
 ) -> Iterator[tuple[Folder, str]]:
     """Yield a new output folder and a hidden place in it for pieces; then mark it as finished."""
-    nothing = small_table(spark, [], "piece string, line string").write.partitionBy("piece")
-    nothing.option(MARK_SUCCESS, False).option("partitionOverwriteMode", "static")
-    nothing.mode("overwrite" if replace else "errorifexists").text(path)
     folder = Folder(spark, path)
+    if folder.exists():
+        # Writing no rows lets Spark refuse or replace the folder, as it does for any other output.
+        nothing = small_table(spark, [], "piece string, line string").write.partitionBy("piece")
+        nothing.option(_MARK_SUCCESS, False).option("partitionOverwriteMode", "static")
+        nothing.mode("overwrite" if replace else "errorifexists").text(path)
     with folder.temporary_child("_pieces") as hidden:
         yield folder, f"{hidden.path}/lines"
     folder.write_text(SUCCESS_MARKER)

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +18,8 @@ from logloom.functions.text import matches_whole, percent_decode
 from logloom.operators.ordering import number_in_order, sort_evenly
 from logloom.scratch import pin_partitions
 from logloom.sources.codecs import find_codec
-from logloom.sources.filesystem import SUCCESS_MARKER, Folder, in_parallel, literal_path
-from logloom.sources.pieces import MARK_SUCCESS, assembled_folder, join_pieces, list_pieces
+from logloom.sources.filesystem import Folder, in_parallel, literal_path
+from logloom.sources.pieces import assembled_folder, join_pieces, list_pieces
 from logloom.sources.tables import small_table
 
 _VISIBLE_NAME = r"[^_./][^/]*"
@@ -38,20 +40,27 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return spark.read.text(paths).select(_file_name(), F.col("value").alias("line"))
 
 
-def read_numbered_lines(
-    spark: SparkSession, path: str, *, per_file: bool, separator: str | None = None
+def number_lines(
+    scan: DataFrame, by: Mapping[str, Column], before: Mapping[str, Column]
 ) -> DataFrame:
-    """``read_lines`` with ``line_no``, from 0 in each file or through all files in name order.
+    """The columns ``by``, a ``line_no`` within each such group, and ``line``, for a text scan.
 
-    One scan counts the lines of each split and another numbers them, so none is copied or moved.
+    Files go in the order of ``before`` and then of their names. One scan counts the lines of each
+    split and another numbers them, so none is copied or moved.
     """
-    scan = spark.read.text(path, lineSep=separator)
-    lines = scan.select(_file_name(), "_metadata.file_block_start", F.col("value").cast("binary"))
-    by, stretches = (["file_name"], []) if per_file else ([], ["file_name"])
-    numbered = number_in_order(
-        pin_partitions(lines), "line_no", by=by, stretches=[*stretches, "file_block_start"]
-    )
-    return numbered.select("file_name", "line_no", F.col("value").cast("string").alias("line"))
+    places = {**by, **before, "_file": _file_name(), "_split": F.col("_metadata.file_block_start")}
+    named = (place.alias(name) for name, place in places.items())
+    lines = pin_partitions(scan.select(*named, F.col("value").cast("binary")))
+    numbered = number_in_order(lines, "line_no", by=list(by), stretches=list(places)[len(by) :])
+    return numbered.select(*by, "line_no", F.col("value").cast("string").alias("line"))
+
+
+def read_numbered_lines(
+    spark: SparkSession, path: str, *, per_file: bool, separator: str | None = None
+) -> DataFrame:
+    """``line_no, line``, from 0 in each ``file_name`` or through all files in name order."""
+    by = {"file_name": _file_name()} if per_file else {}
+    return number_lines(spark.read.text(path, lineSep=separator), by, {})
 
 
 def read_routed_lines(spark: SparkSession, path: str, *routes: str) -> DataFrame:
@@ -139,6 +148,34 @@ def write_named_files(
         join_pieces(files.withColumns(whole_files), folder)
 
 
+@dataclass(frozen=True)
+class FileNames:
+    """Parts called ``<base_name>-00000``, ``-00001`` and so on, or one file ``base_name``."""
+
+    base_name: str
+    single_file: bool = False
+    compression: bool | str = False
+
+    def __post_init__(self) -> None:
+        if not re.fullmatch(_VISIBLE_NAME, self.base_name):
+            raise ValueError(repr(self.base_name) + _UNFIT_NAME)
+
+    def publish(self, spark: SparkSession, written: Folder, output: Folder) -> None:
+        """Move the parts that Spark has ``written`` to ``output``, keeping their order."""
+        extension = find_codec(spark, self.compression).extension
+        parts = [f"{written.path}/{part}" for part in _parts_in_order(written)]
+        if self.single_file:
+            # The first task writes a part even without rows, which lz4 would read as the end.
+            if parts[1:] and read_lines(spark, literal_path(parts[0])).isEmpty():
+                del parts[0]
+            whole = [(self.base_name + extension, parts)]
+            join_pieces(small_table(spark, whole, "name string, pieces array<string>"), output)
+        else:
+            digits = max(5, len(str(len(parts))))
+            names = (f"{self.base_name}-{part_no:0{digits}d}{extension}" for part_no in count())
+            in_parallel(output.link_files, zip([[part] for part in parts] or [[]], names))
+
+
 def write_ordered_lines(
     df: DataFrame,
     line: Column,
@@ -149,29 +186,9 @@ def write_ordered_lines(
     compression: bool | str = False,
     replace: bool = False,
 ) -> None:
-    """Write rows as they lie, to ``<base_name>-00000``, ``-00001`` and so on.
-
-    With ``single_file`` these parts become one file called ``base_name``. Either way, no row is
-    shuffled or sorted.
-    """
-    if not re.fullmatch(_VISIBLE_NAME, base_name):
-        raise ValueError(repr(base_name) + _UNFIT_NAME)
-    spark = df.sparkSession
-    extension = find_codec(spark, compression).extension
-    if single_file:
-        with assembled_folder(spark, path, replace=replace) as (folder, pieces):
-            _writer(df, line, [], compression, False).text(pieces)
-            parts = [f"{pieces}/{part}" for part in _parts_in_order(Folder(spark, pieces))]
-            # The first task writes a part even without rows, which lz4 would read as the end.
-            if parts[1:] and read_lines(spark, literal_path(parts[0])).isEmpty():
-                del parts[0]
-            whole = [(base_name + extension, parts)]
-            join_pieces(small_table(spark, whole, "name string, pieces array<string>"), folder)
-        return
-    _writer(df, line, [], compression, replace).option(MARK_SUCCESS, False).text(path)
-    folder = Folder(spark, path)
-    parts = _parts_in_order(folder)
-    digits = max(5, len(str(len(parts))))
-    names = (f"{base_name}-{part_no:0{digits}d}{extension}" for part_no in range(len(parts)))
-    in_parallel(folder.rename, zip(parts, names))
-    folder.write_text(SUCCESS_MARKER)
+    """Write rows as they lie, under ``FileNames``. No row is shuffled or sorted."""
+    spark, names = df.sparkSession, FileNames(base_name, single_file, compression)
+    writer = _writer(df, line, [], compression, False)
+    with assembled_folder(spark, path, replace=replace) as (folder, pieces):
+        writer.text(pieces)
+        names.publish(spark, Folder(spark, pieces), folder)
