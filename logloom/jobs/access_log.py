@@ -11,20 +11,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.functions.clock import DEFAULT_START, key_time
+from logloom.functions.clock import DEFAULT_START
 from logloom.functions.draws import DEFAULT_SEED
 from logloom.operators.log_generation import LogGenerator
 from logloom.operators.shards import Remainder, shard_rows
 from logloom.operators.sketches import fingerprint
+from logloom.operators.word_pool import Words
 from logloom.sources.filesystem import SUCCESS_MARKER, Folder
-from logloom.sources.settings import DEFAULT_FILE_NAME, RunSettings
-from logloom.sources.text_files import (
-    key_value_line,
-    read_numbered_lines,
-    read_routed_lines,
-    write_lines,
-    write_ordered_lines,
+from logloom.sources.record_files import (
+    has_instalment,
+    read_instalments,
+    read_records,
+    write_instalment,
+    write_records,
 )
+from logloom.sources.settings import DEFAULT_FILE_NAME, RunSettings
+from logloom.sources.text_files import FileNames, key_value_line
 
 _RUN_RECORD = "_run.json"
 
@@ -52,7 +54,7 @@ class LogRun:
         exact = self.remainder == Remainder.LAST
         return self.settings.maps_num if exact else self.settings.parallelism
 
-    def _generator(self, spark: SparkSession, words: DataFrame | None) -> LogGenerator:
+    def _generator(self, spark: SparkSession, words: Words | None) -> LogGenerator:
         return LogGenerator(spark, self.settings.log_format, words, env=self.env, seed=self.seed)
 
     def _ticks(self, spark: SparkSession, part: slice = slice(None)) -> DataFrame:
@@ -62,7 +64,7 @@ class LogRun:
     def write(
         self,
         spark: SparkSession,
-        words: DataFrame | None = None,
+        words: Words | None = None,
         *,
         replace: bool = False,
         single_file: bool = False,
@@ -73,13 +75,13 @@ class LogRun:
         the sort within the tasks, unless a large dictionary's words were fetched by a shuffle.
         """
         records = self._generator(spark, words).generate(self._ticks(spark), ["row_no"])
-        write_ordered_lines(
+        base_name = self.settings.file_name or DEFAULT_FILE_NAME
+        write_records(
             records.sortWithinPartitions("row_no"),
+            F.col("row_no"),
             key_value_line("log_key", "log_value"),
             self.settings.output_path,
-            self.settings.file_name or DEFAULT_FILE_NAME,
-            single_file=single_file,
-            compression=self.settings.is_compress,
+            FileNames(base_name, single_file, self.settings.is_compress),
             replace=replace,
         )
         return records.select(F.col("row_no").alias("line_no"), "log_key", "log_value")
@@ -87,7 +89,7 @@ class LogRun:
     def write_resumably(
         self,
         spark: SparkSession,
-        words: DataFrame | None = None,
+        words: Words | None = None,
         *,
         part_lines: int,
         max_parts: int | None = None,
@@ -105,50 +107,40 @@ class LogRun:
 
         line_count = self.remainder.row_count(self.settings.total_lines, self.shards)
         unfinished = [
-            (f"part={part_no}", slice(first, first + part_lines))
+            (part_no, slice(first, first + part_lines))
             for part_no, first in enumerate(range(0, line_count, part_lines))
-            if not folder.exists(f"part={part_no}/{SUCCESS_MARKER}")
+            if not has_instalment(folder, part_no)
         ]
         due = unfinished[:max_parts]
-        for name, part in due:
-            ticks = self._ticks(spark, part).sortWithinPartitions("shard", "seq")
-            write_lines(
-                generator.generate(ticks, ["row_no"]),
+        for part_no, part in due:
+            write_instalment(
+                generator.generate(self._ticks(spark, part), ["row_no"]),
+                "shard",
+                F.col("seq"),
                 key_value_line("log_key", "log_value"),
-                f"{folder.path}/{name}",
+                folder.path,
+                part_no,
                 compression=self.settings.is_compress,
-                replace=True,
-                routes={"shard": F.col("shard")},
             )
         if due == unfinished and not folder.exists(SUCCESS_MARKER):
             folder.write_text(SUCCESS_MARKER)
         return len(due)
 
     def read_parts(self, spark: SparkSession) -> DataFrame:
-        """``shard, seq, log_key, log_value`` for each line that ``write_resumably`` has written."""
-        lines = read_routed_lines(spark, self.settings.output_path, "part", "shard")
-        seq = F.unix_seconds(key_time(F.col("log_key"))) - F.unix_seconds(F.lit(self.start))
-        return _with_key_and_value(lines).select(
-            F.col("shard").cast("int"), seq.alias("seq"), "log_key", "log_value"
+        """``shard, seq, log_key, log_value`` for each record in the finished parts of the log."""
+        return read_instalments(spark, self.settings.output_path, "shard").select(
+            F.col("shard").cast("int"), F.col("record_no").alias("seq"), *_key_and_value()
         )
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """``line_no, log_key, log_value`` for each record that ``LogRun.write`` has written.
-
-    A record ends where the next key opens a line, so line breaks within its words survive.
-    """
-    records = read_numbered_lines(spark, path, per_file=False, separator="\n[")
-    line = F.col("line")
-    opened = F.when(line.startswith("["), line).otherwise(F.concat(F.lit("["), line))
-    whole = F.when(line.endswith("\n"), F.rtrim(opened, F.lit("\n"))).otherwise(opened)
-    parted = _with_key_and_value(records.withColumn("line", whole))
-    return parted.select("line_no", "log_key", "log_value")
+    """``line_no, log_key, log_value`` for each record of ``LogRun.write``, whatever it holds."""
+    return read_records(spark, path).select(F.col("record_no").alias("line_no"), *_key_and_value())
 
 
-def _with_key_and_value(lines: DataFrame) -> DataFrame:
-    key = F.substring_index("line", "\t", 1)
-    return lines.withColumns({"log_key": key, "log_value": F.substr("line", F.length(key) + 2)})
+def _key_and_value() -> tuple[Column, Column]:
+    key = F.substring_index("record", "\t", 1)
+    return key.alias("log_key"), F.substr("record", F.length(key) + 2).alias("log_value")
 
 
 def _claim(folder: Folder, description: Mapping[str, object]) -> None:

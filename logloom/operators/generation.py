@@ -16,8 +16,9 @@ from logloom.operators.dictionary_slices import range_words
 from logloom.operators.joins import LookupTable
 from logloom.operators.ordering import number_rows
 from logloom.operators.shards import numbered_rows
-from logloom.operators.word_pool import MAX_WORD_LENGTH, WordPool
+from logloom.operators.word_pool import MAX_WORD_LENGTH, WordPool, Words
 from logloom.sources.tables import evaluate
+from logloom.sources.word_index import WordIndex
 
 _SHUFFLE_PASSES = 6
 
@@ -35,20 +36,23 @@ def dictionary_names(domains: Iterable[Domain]) -> list[str]:
     return sorted({name for domain in domains for names in domain.word_sources for name in names})
 
 
-def _open_pool(words: DataFrame, domains: Collection[Domain]) -> WordPool:
+def open_words(words: Words, domains: Collection[Domain]) -> WordPool:
+    """The pool for some domains. A dictionary or range without words gives nulls."""
     names = dictionary_names(domains)
     ranges = [each for domain in domains for each in domain.word_ranges]
     if not ranges:
         return WordPool(words, names)
+    if isinstance(words, WordIndex):
+        words = words.store.read().words
     whole = words.where(F.length("word") <= MAX_WORD_LENGTH).select("dict_name", "word")
     longest = max(MAX_WORD_LENGTH, *(each.max_length for each in ranges))
     return WordPool(whole.union(range_words(words, ranges)), names, longest)
 
 
-def open_required_words(words: DataFrame | None, domains: Collection[Domain]) -> WordPool | None:
+def open_required_words(words: Words | None, domains: Collection[Domain]) -> WordPool | None:
     """The pool that the domains need, if any. A dictionary or range without words is an error."""
     names = dictionary_names(domains)
-    pool = _open_pool(words, domains) if names and words is not None else None
+    pool = open_words(words, domains) if names and words is not None else None
     missing = [name for name in names if pool is None or not pool.size(name)]
     if missing:
         raise ValueError(f"Unknown or empty dictionaries: {', '.join(missing)}")

@@ -15,7 +15,7 @@ from logloom.functions.draws import DEFAULT_SEED, row_seed, substream
 from logloom.functions.log_fields import FIELD_DOMAINS, FORMS
 from logloom.operators.generation import dictionary_names, draw_columns, open_required_words
 from logloom.operators.log_printing import line_layout, print_line, with_printed_line
-from logloom.operators.word_pool import WordPool
+from logloom.operators.word_pool import WordPool, Words
 
 _FORMS_WITH_WORDS = {
     name: FIELD_DOMAINS[form.field]
@@ -30,15 +30,15 @@ class LogGenerator:
 
     Building it rejects a malformed template and any unknown or empty dictionary that the
     template needs, so a job fails before it writes anything. ``words`` has the columns
-    ``dict_name, word``. ``%{name}e`` prints from ``env`` and never from the real environment.
-    ``domains`` replaces the default domain of any field.
+    ``dict_name, word``, or is a ``WordIndex``. ``%{name}e`` prints from ``env`` and never from the
+    real environment. ``domains`` replaces the default domain of any field.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         log_format: str | None,
-        words: DataFrame | None = None,
+        words: Words | None = None,
         *,
         env: Mapping[str, str] | None = None,
         domains: Mapping[str, Domain] | None = None,

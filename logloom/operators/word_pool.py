@@ -12,13 +12,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.draws import one_of, substream, uniform_index
-from logloom.operators.joins import row_bytes, row_salt
+from logloom.operators.joins import row_salt
 from logloom.operators.ordering import number_rows
 from logloom.scratch import checkpoint
 from logloom.session import broadcast_limit
+from logloom.sources.word_index import WordIndex, measure_dictionaries, usable_words
 
 MAX_WORD_LENGTH = 200
 
+# Rows of ``dict_name, word``, which have to be sorted, or an index that has their positions.
+Words = DataFrame | WordIndex
+
 
 class Pick(NamedTuple):
     """A word to look up: its position in the pool and the dictionaries that may hold it."""
@@ -34,6 +38,11 @@ def _end_to_end(word_counts: Mapping[str, int]) -> dict[str, range]:
     return {name: range(end - word_counts[name], end) for name, end in zip(names, ends)}
 
 
+def _chosen_by(key: Column, numbers: Mapping[str, int]) -> Column:
+    listed = F.map_from_arrays(F.lit(list(numbers)), F.lit(list(numbers.values())))
+    return listed.cast("map<string,bigint>")[key]
+
+
 def _smallest_within(sizes: Mapping[str, int], room: int) -> set[str]:
     """As many of the smallest dictionaries as fit into ``room`` bytes together."""
     names = sorted(sizes, key=sizes.get)
@@ -48,30 +57,27 @@ class WordPool:
     every executor, and all picks from larger ones share a single shuffle join.
     """
 
-    def __init__(self, words: DataFrame, names: Iterable[str], max_length: int = MAX_WORD_LENGTH):
-        wanted = F.col("dict_name").isin(list(names)) & (F.length("word") <= max_length)
-        words = words.where(wanted).select("dict_name", "word")
-        entry_bytes = row_bytes(words.select(F.lit(0).alias("position"), "word"))
-        measured = (
-            words.groupBy("dict_name")
-            .agg(F.count("*").alias("word_count"), F.sum(entry_bytes).alias("size"))
-            .collect()
-        )
-        self._spans = _end_to_end({row.dict_name: row.word_count for row in measured})
+    def __init__(self, words: Words, names: Iterable[str], max_length: int = MAX_WORD_LENGTH):
+        if isinstance(words, WordIndex):
+            words, sizes = words.open(names, max_length)
+        else:
+            words = usable_words(words, names, max_length)
+            sizes = measure_dictionaries(words)
+        self._spans = _end_to_end({name: each.word_count for name, each in sizes.items()})
         room = broadcast_limit(words.sparkSession)
-        self.broadcast_names = _smallest_within({row.dict_name: row.size for row in measured}, room)
+        self.broadcast_names = _smallest_within({name: sizes[name].size for name in sizes}, room)
         self.words = self._with_positions(words)
 
     def _with_positions(self, words: DataFrame) -> DataFrame:
+        starts = {name: span.start for name, span in self._spans.items()}
+        start = _chosen_by(F.col("dict_name"), starts)
+        if "ordinal" in words.columns:
+            return words.select("dict_name", "word", (start + F.col("ordinal")).alias("position"))
         if not self._spans or self._spans.keys() - self.broadcast_names:
             return number_rows(words, ["dict_name", "word"], "position")
         # Every dictionary has been measured as small, so each may be sorted by a single task.
-        starts = F.map_from_arrays(
-            F.lit(list(self._spans)), F.lit([span.start for span in self._spans.values()])
-        )
         place = F.row_number().over(Window.partitionBy("dict_name").orderBy("word")) - 1
-        position = starts[F.col("dict_name")].cast("bigint") + place
-        return checkpoint(words.withColumn("position", position))
+        return checkpoint(words.withColumn("position", start + place))
 
     def size(self, name: str) -> int:
         """How many words a dictionary has, repeats included; 0 if it is unknown."""
@@ -94,6 +100,13 @@ class WordPool:
             positions = [one_of(substream(seed, "dictionary"), F.array(*positions))]
         return Pick(positions[0], frozenset(names & self._spans.keys()))
 
+    def draw_by(self, key: Column, names: Mapping[str, str], seed: Column) -> Pick:
+        """A random word of the dictionary that ``names`` gives for each row's ``key``."""
+        spans = {each: self._spans[name] for each, name in names.items() if name in self._spans}
+        start = _chosen_by(key, {each: span.start for each, span in spans.items()})
+        size = _chosen_by(key, {each: len(span) for each, span in spans.items()})
+        return Pick(start + uniform_index(seed, size), frozenset(map(names.get, spans)))
+
     def _is_far(self, position: Column) -> Column:
         """Whether a position lies in a dictionary that is too large to be broadcast."""
         far = (span for name, span in self._spans.items() if name not in self.broadcast_names)

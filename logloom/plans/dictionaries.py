@@ -13,6 +13,7 @@ from logloom.jobs.dictionary_sync import sync_dictionaries
 from logloom.operators import dictionaries
 from logloom.operators.dictionary_slices import DictionarySlices
 from logloom.operators.dictionary_updates import latest_entries, upsert_catalog
+from logloom.operators.joins import LookupTable
 from logloom.operators.ordering import with_neighbors
 from logloom.operators.word_pool import MAX_WORD_LENGTH
 from logloom.scratch import checkpoint, scratch_path
@@ -25,6 +26,7 @@ from logloom.sources.dictionary_store import (
 )
 from logloom.sources.tables import read_table
 from logloom.sources.versions import Versions
+from logloom.sources.word_index import WordIndex
 from logloom.sources.word_lists import words_of_raw_lines
 
 _log = logging.getLogger(__name__)
@@ -83,6 +85,24 @@ def dictionary_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_slices(spark, data_dir).look_up(requests).drop("domain_id")
 
 
+def dictionary_position_lookup(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The word at each requested place of a whole dictionary, from positions kept in a store.
+
+    The store is loaded only if it is new, so a second call on it sorts no word.
+    """
+    store = DictionaryStore(spark, output or scratch_path(spark, "dictionaries"))
+    if store.read().catalog.isEmpty():
+        store.load(read_dictionaries(spark, data_dir))
+    domains = read_table(spark, data_dir, "value_domains").where(F.col("kind") == "dictionary")
+    named = LookupTable(domains.select("domain_id", "dict_name"), ["domain_id"])
+    requests = named.attach(read_table(spark, data_dir, "domain_requests"), "inner").select(
+        "request_id", "dict_name", F.col("value_index").alias("ordinal")
+    )
+    return WordIndex(spark, store).look_up(requests, MAX_WORD_LENGTH)
+
+
 def dictionary_draw_job(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """A random word for each request to a dictionary domain."""
     return open_slices(spark, data_dir).draw(read_table(spark, data_dir, "domain_requests"), seed)

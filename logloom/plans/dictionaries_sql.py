@@ -67,3 +67,10 @@ FROM dictionary_catalog
 LEFT JOIN (FROM dictionary_words WHERE NOT regexp_matches(word, '[\r\n]')) USING (dict_id)
 GROUP BY ALL
 """
+
+WORDS_AT_POSITIONS = f"""
+SELECT request_id, dict_name, ordinal, word
+FROM (SELECT request_id, dict_name, value_index AS ordinal
+      FROM domain_requests JOIN value_domains USING (domain_id) WHERE kind = 'dictionary')
+LEFT JOIN ({WORD_ORDINALS}) USING (dict_name, ordinal)
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,7 @@ class DictionaryStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
+        self.path = path
         self._versions = Versions(spark, path)
 
     def read(self) -> Dictionaries:
@@ -63,6 +65,18 @@ class DictionaryStore:
             words = small_table(self._spark, [], "dict_name string, word string")
         return Dictionaries(catalog.select(*CATALOG_COLUMNS), words.select("dict_name", "word"))
 
+    def word_versions(self, names: Iterable[str]) -> dict[str, int]:
+        """The version that holds the words of each named dictionary, if any were ever loaded."""
+        named = self._catalog().where(F.col("dict_name").isin(list(names)))
+        return dict(named.select("dict_name", "words_version").dropna().collect())
+
+    def words_in(self, versions: dict[str, int]) -> DataFrame:
+        """``dict_name, word`` as of ``word_versions``, also if the store has changed since."""
+        wanted = F.map_from_arrays(F.lit(list(versions)), F.lit(list(versions.values())))
+        stored = self._versions.read("words", set(versions.values()))
+        is_current = wanted[F.col("dict_name")] == F.col("words_version")
+        return stored.where(is_current).drop("words_version")
+
     def load(self, dictionaries: Dictionaries) -> None:
         """Make the given dictionaries the store's whole content."""
         self.update(dictionaries.catalog, dictionaries.catalog, dictionaries.words)

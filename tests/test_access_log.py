@@ -115,8 +115,18 @@ def test_the_full_log_is_written_in_time_order(spark, words, tmp_path, either_sc
 
 def test_records_with_line_breaks_in_their_words_read_back_whole(spark, words, tmp_path):
     run = run_into(tmp_path / "out", '"%r %>s"', 50)
-    records = run.write(spark, words.replace("No.", "one\ntwo\r\nthree\r"))
-    assert_same_rows(read_log(spark, str(tmp_path / "out")), rows_of(records))
+    # Made up for the test: words that look like the start of another record.
+    false_start = f"\n[1]\n{expected.key_at(0)}\t"
+    broken = words.replace({"No.": "one\ntwo\r\nthree\r", "It's so.": false_start})
+    records = rows_of(run.write(spark, broken))
+    assert len(records) == 50
+    assert_same_rows(read_log(spark, str(tmp_path / "out")), records)
+
+    resumed = run_into(tmp_path / "parts", '"%r %>s"', 50)
+    resumed.write_resumably(spark, broken, part_lines=27)
+    found = resumed.read_parts(spark)
+    assert_same_rows(found.select("log_key", "log_value"), [record[1:] for record in records])
+    assert all(key == expected.key_at(seq) for _, seq, key, _ in rows_of(found))
 
 
 @pytest.mark.parametrize("limit", ["-1", "1KB"])
