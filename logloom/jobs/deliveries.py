@@ -10,7 +10,7 @@ from logloom.scratch import checkpoint
 from logloom.sources.warehouse import CatalogTable
 
 
-def _totals_with(table: CatalogTable, facts: DataFrame) -> DataFrame:
+def totals_with(table: CatalogTable, facts: DataFrame) -> DataFrame:
     """Each stored partition's totals, with the facts that there are about it."""
     keys = table.partition_keys
     about = facts.withColumn("_partition", F.struct(*keys)).drop(*keys)
@@ -24,7 +24,7 @@ def add_missing_partitions(table: CatalogTable, delivery: DataFrame) -> DataFram
     Each partition is reported as ``added``, ``skipped`` or ``kept``, with its ``skipped_rows``.
     """
     existed = F.col("existed")
-    return _totals_with(table, table.add_partitions(delivery, skip_existing=True)).select(
+    return totals_with(table, table.add_partitions(delivery, skip_existing=True)).select(
         *table.partition_keys,
         F.when(existed, "skipped").when(~existed, "added").otherwise("kept").alias("change_kind"),
         "row_count",
@@ -40,7 +40,7 @@ def apply_correction(table: CatalogTable, delivery: DataFrame) -> DataFrame:
     keys = table.partition_keys
     table.replace_partitions(delivery.distinct())
     covered = delivery.replace("", None, keys).select(*keys, F.lit(True).alias("replaced"))
-    report = _totals_with(table, covered.distinct()).fillna(False, ["replaced"])
+    report = totals_with(table, covered.distinct()).fillna(False, ["replaced"])
     return report.select(*keys, "replaced", "row_count", "bytes_sent")
 
 
@@ -50,5 +50,5 @@ def merge_late_records(table: CatalogTable, delivery: DataFrame) -> DataFrame:
     before = checkpoint(table.read().groupBy(*keys).agg(F.count("*").alias("rows_before")))
     table.merge_new(delivery, "record_id")
     inserted = (F.col("row_count") - F.col("rows_before")).alias("inserted")
-    report = _totals_with(table, before).fillna(0, ["rows_before"])
+    report = totals_with(table, before).fillna(0, ["rows_before"])
     return report.select(*keys, "rows_before", inserted, "row_count", "bytes_sent")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from datetime import date
 from functools import reduce
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions.clock import utc_day
 from logloom.functions.text import register_lower_case
+from logloom.jobs.table_changes import rename_key_values
 from logloom.operators.traffic import request_totals
 from logloom.scratch import scratch_database
 from logloom.sources.tables import read_table
@@ -24,6 +26,7 @@ PARTITION_SPECS = {
     "leading": (date(2024, 1, 3),),
     "wildcard": (ANY, "ftp"),
 }
+NEW_PROTOCOLS = {"ftp": "sftp", "HTTP": "http", None: "unknown"}
 
 
 def read_requests(spark: SparkSession, data_dir: str, *, spread: bool = False) -> DataFrame:
@@ -94,6 +97,16 @@ def partition_drop(
     return request_totals(table.read(), *PARTITION_KEYS)
 
 
+def partition_rename(
+    spark: SparkSession,
+    data_dir: str,
+    name: str | None = None,
+    protocols: Mapping[str | None, str] = NEW_PROTOCOLS,
+) -> DataFrame:
+    """Store the requests, then give partitions new protocols wherever the day has none such yet."""
+    return rename_key_values(_store_requests(spark, data_dir, name), "protocol", protocols)
+
+
 def lower_case_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users and request lines in lower case, from SQL that calls the routine by name."""
     register_lower_case(spark)

@@ -41,3 +41,19 @@ LOWER_CASE_TEXTS = """
 SELECT record_id, lower(remote_user) AS user_lower, lower(request_line) AS request_lower
 FROM access_records
 """
+
+RENAMED_PARTITIONS = f"""
+WITH stored AS (
+    SELECT day, protocol, count(*) AS row_count, sum(bytes_sent)::BIGINT AS bytes_sent,
+           CASE WHEN protocol = 'ftp' THEN 'sftp' WHEN protocol = 'HTTP' THEN 'http'
+                WHEN protocol IS NULL THEN 'unknown' END AS wanted
+    FROM ({REQUESTS}) GROUP BY day, protocol),
+decided AS (
+    SELECT own.*, CASE WHEN own.wanted IS NULL THEN 'kept' WHEN rival.protocol IS NULL
+                       THEN 'renamed' ELSE 'refused' END AS change_kind
+    FROM stored own LEFT JOIN stored rival
+    ON rival.day IS NOT DISTINCT FROM own.day AND rival.protocol = own.wanted)
+SELECT day, if(change_kind = 'renamed', wanted, decided.protocol) AS protocol,
+       decided.protocol AS old_protocol, change_kind, row_count, bytes_sent
+FROM decided
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +16,7 @@ _DEFAULTS = {
     # Noting a call site for each column operation would take seconds for a wide log line.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_MEASURED_BROADCASTS = "spark.sql.adaptive.autoBroadcastJoinThreshold"
 _SIZE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
 
 
@@ -52,3 +53,22 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
             spark.conf.unset(key)
         else:
             spark.conf.set(key, previous)
+
+
+@contextmanager
+def cost_based_joins(spark: SparkSession) -> Iterator[None]:
+    """Within a ``with`` block, order the joins of analysed tables by their estimated cost.
+
+    Estimates can be far off, so they never decide a broadcast. That is left to adaptive execution,
+    which has measured a side before it copies it.
+    """
+    settings = {
+        "spark.sql.cbo.enabled": "true",
+        "spark.sql.cbo.joinReorder.enabled": "true",
+        _MEASURED_BROADCASTS: spark.conf.get(_MEASURED_BROADCASTS, str(broadcast_limit(spark))),
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with ExitStack() as changed:
+        for key, value in settings.items():
+            changed.enter_context(session_setting(spark, key, value))
+        yield

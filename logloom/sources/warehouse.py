@@ -1,8 +1,9 @@
-"""Partitioned catalog tables: creating, scanning and maintaining them partition by partition."""
+"""Partitioned and bucketed catalog tables: creating, scanning, altering and analysing them."""
 
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
@@ -10,16 +11,25 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from logloom.functions.text import percent_decode
+from logloom.functions.text import percent_decode, quote_name
 from logloom.scratch import checkpoint
 from logloom.session import session_setting
+from logloom.sources.tables import small_table
 
 ANY = ...
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 _PARTITIONS_PER_STATEMENT = 200
+# What Spark calls each figure of an analysed column, and its name and type in our report.
+_PLANNER_FIGURES = {
+    "num_nulls": ("null_count", "bigint"),
+    "distinct_count": ("distinct_estimate", "bigint"),
+    "min": ("min_value", "string"),
+    "max": ("max_value", "string"),
+}
 
 
 @dataclass(frozen=True)
@@ -31,8 +41,11 @@ class Buckets:
     sorted_by: Sequence[str] = ()
 
 
-def _balanced(rows: DataFrame, partition_keys: Sequence[str]) -> DataFrame:
-    """Gather each partition's rows to avoid small files, while Spark splits oversized ones."""
+def _balanced(rows: DataFrame, partition_keys: Sequence[str], buckets: Buckets | None) -> DataFrame:
+    """Gather each partition or bucket to avoid small files, while Spark splits oversized ones."""
+    if buckets:
+        numbered = rows.withColumn("_bucket", F.pmod(F.hash(*buckets.by), buckets.count))
+        return numbered.hint("rebalance", *partition_keys, "_bucket").drop("_bucket")
     return rows.hint("rebalance", *partition_keys) if partition_keys else rows
 
 
@@ -54,7 +67,8 @@ class CatalogTable:
         replace: bool = False,
     ) -> CatalogTable:
         """Store rows as a managed table. An existing one is an error unless ``replace`` is set."""
-        writer = _balanced(rows, partition_by).write.format("parquet").partitionBy(*partition_by)
+        balanced = _balanced(rows, partition_by, buckets)
+        writer = balanced.write.format("parquet").partitionBy(*partition_by)
         if buckets:
             writer = writer.bucketBy(buckets.count, *buckets.by)
         if buckets and buckets.sorted_by:
@@ -73,6 +87,14 @@ class CatalogTable:
     def partition_keys(self) -> list[str]:
         return self._description.get("partition_columns", [])
 
+    @property
+    def buckets(self) -> Buckets | None:
+        described = self._description
+        if "num_buckets" not in described:
+            return None
+        by, sorted_by = (described.get(name, []) for name in ("bucket_columns", "sort_columns"))
+        return Buckets(described["num_buckets"], by, sorted_by)
+
     def definition(self) -> str:
         """The ``CREATE TABLE`` statement, with columns, partition keys, buckets and sort order."""
         return self._command("SHOW CREATE TABLE IDENTIFIER(:table)").first()[0]
@@ -115,24 +137,109 @@ class CatalogTable:
         )
         return self.scan(reduce(and_, wanted, F.lit(True)))
 
+    def scan_by_bucket_key(self, *values: object) -> DataFrame:
+        """The rows whose one bucket column has any of the values; no other bucket is read."""
+        if not self.buckets or len(self.buckets.by) != 1:
+            raise ValueError(f"{self.name} is not bucketed by a single column")
+        key = self.read().schema[self.buckets.by[0]]
+        # Values of a wider type would have the column cast, and no bucket could be skipped.
+        return self.scan(F.col(key.name).isin([F.lit(each).cast(key.dataType) for each in values]))
+
+    def _bucket_layout(self) -> tuple | None:
+        buckets, types = self.buckets, dict(self.read().dtypes)
+        return buckets and (buckets.count, [types[name] for name in buckets.by])
+
+    def join_by_buckets(self, other: CatalogTable, how: str = "inner") -> DataFrame:
+        """Join on the two tables' bucket columns, bucket by bucket and without any exchange.
+
+        The result stays in those buckets, so grouping it by the same columns needs none either.
+        Tables that differ in the number of buckets or the types of these columns are refused.
+        """
+        if not self.buckets or self._bucket_layout() != other._bucket_layout():
+            raise ValueError(f"The buckets of {self.name} and {other.name} do not line up")
+        left, right = self.read(), other.read().hint("merge")
+        if self.buckets.by == other.buckets.by:
+            return left.join(right, self.buckets.by, how)
+        pairs = zip(self.buckets.by, other.buckets.by)
+        return left.join(right, [left[own] == right[theirs] for own, theirs in pairs], how)
+
+    def analyze(self, columns: Sequence[str] = ()) -> None:
+        """Give Spark's planner the row count and the figures of some columns, by default of all.
+
+        Spark forgets them when rows are added or dropped. See ``session.cost_based_joins``.
+        """
+        listed = f"COLUMNS {', '.join(map(quote_name, columns))}" if columns else "ALL COLUMNS"
+        self._command(f"ANALYZE TABLE IDENTIFIER(:table) COMPUTE STATISTICS FOR {listed}")
+
+    def planner_statistics(self) -> DataFrame:
+        """What the planner knows of each ``column_name``; null where it has not been analysed."""
+        rows = []
+        for name in self.read().columns:
+            described = self._command(f"DESCRIBE EXTENDED IDENTIFIER(:table) {quote_name(name)}")
+            rows.append((name, *map(dict(described.collect()).get, _PLANNER_FIGURES)))
+        types = dict(_PLANNER_FIGURES.values())
+        schema = ", ".join(f"{name} string" for name in ["column_name", *types])
+        figures = {name: F.nullif(name, F.lit("NULL")).cast(types[name]) for name in types}
+        return small_table(self._spark, rows, schema).withColumns(figures)
+
+    def alter(self, *, name: str | None = None, add_columns: str | None = None) -> CatalogTable:
+        """Add columns, given as in ``"port int, note string"``, and take a new name.
+
+        No row is rewritten; earlier ones read as null in the new columns. An unknown table, a name
+        that is taken or in another database, or a column that exists is refused before any change.
+        """
+        database = self._description["schema_name"]
+        if name and name.rpartition(".")[0].strip("`").lower() not in ("", database):
+            raise ValueError(f"{self.name} cannot leave its database to become {name}")
+        target = f"{database}.{name.rpartition('.')[2]}" if name else self.name
+        if name and self._spark.catalog.tableExists(target):
+            raise ValueError(f"There already is a table {target}")
+        if add_columns:
+            columns = StructType.fromDDL(add_columns).toDDL()
+            self._command(f"ALTER TABLE IDENTIFIER(:table) ADD COLUMNS ({columns})")
+        return self._renamed(target) if name else self
+
+    def _renamed(self, name: str) -> CatalogTable:
+        labels, renamed = self._stored_labels(), CatalogTable(self._spark, name)
+        self._command("ALTER TABLE IDENTIFIER(:table) RENAME TO IDENTIFIER(:name)", name=name)
+        if labels:
+            # Spark's own catalog moves the folder, yet still looks for partitions in the old one.
+            renamed._command("REPAIR TABLE IDENTIFIER(:table) DROP PARTITIONS")
+            renamed._alter("ADD IF NOT EXISTS", " ", sorted(labels - renamed._stored_labels()))
+        return renamed
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows that have all the table's columns, in new files beside the stored ones."""
+        self._insert(rows)
+
     def _insert(self, rows: DataFrame, *, overwrite: bool = False) -> None:
         in_table_order = rows.select(*self.read().columns)
-        _balanced(in_table_order, self.partition_keys).write.insertInto(self.name, overwrite)
+        balanced = _balanced(in_table_order, self.partition_keys, self.buckets)
+        balanced.write.insertInto(self.name, overwrite)
 
-    def _label(self) -> Column:
+    def _label(self, keys: Sequence[Column] = ()) -> Column:
         """A row's partition, as a JSON list of key texts. Spark stores an empty text as null."""
-        texts = (F.nullif(F.col(key).cast("string"), F.lit("")) for key in self.partition_keys)
+        values = keys or map(F.col, self.partition_keys)
+        texts = (F.nullif(value.cast("string"), F.lit("")) for value in values)
         return F.to_json(F.array(*texts).cast("array<string>"))
 
+    def _stored_labels(self) -> set[str]:
+        if not self.partition_keys:
+            return set()
+        return {label for (label,) in self.partitions().select(self._label()).collect()}
+
+    def _clause(self, label: str, values: dict[str, str | None]) -> str:
+        """The SQL that names a partition. Its key texts are added to the parameters ``values``."""
+        markers = {key: f"v{len(values) + n}" for n, key in enumerate(self.partition_keys)}
+        values.update(zip(markers.values(), json.loads(label)))
+        spec = ", ".join(f"{quote_name(key)} = :{marker}" for key, marker in markers.items())
+        return f"PARTITION ({spec})"
+
     def _alter(self, action: str, separator: str, labels: Sequence[str]) -> None:
-        """Add or drop the catalog entries of some partitions."""
+        """Add, drop or rename the catalog entries of some partitions."""
         for start in range(0, len(labels), _PARTITIONS_PER_STATEMENT):
-            clauses, values = [], {}
-            for label in labels[start : start + _PARTITIONS_PER_STATEMENT]:
-                markers = {key: f"v{len(values) + n}" for n, key in enumerate(self.partition_keys)}
-                values.update(zip(markers.values(), json.loads(label)))
-                spec = ", ".join(f"`{key}` = :{marker}" for key, marker in markers.items())
-                clauses.append(f"PARTITION ({spec})")
+            some, values = labels[start : start + _PARTITIONS_PER_STATEMENT], {}
+            clauses = [self._clause(label, values) for label in some]
             statement = f"ALTER TABLE IDENTIFIER(:table) {action} {separator.join(clauses)}"
             self._command(statement, **values)
 
@@ -173,6 +280,34 @@ class CatalogTable:
         self._alter("DROP IF EXISTS", ", ", [row[0] for row in doomed])
         return len(doomed)
 
+    def rename_partitions(self, changes: DataFrame) -> DataFrame:
+        """Give partitions other keys without rewriting a row, and say if each was ``renamed``.
+
+        ``changes`` names partitions by their keys, and has ``new_<key>`` for each key that changes.
+        A change is refused if its target exists, or is the target of a partition that sorts before
+        it. Naming a partition twice, or one that does not exist, is an error that changes nothing.
+        """
+        types = {key: self.read().schema[key].dataType for key in self.partition_keys}
+
+        def labelled(rows: DataFrame, name: str, prefix: str) -> DataFrame:
+            given = {key: prefix + key if prefix + key in rows.columns else key for key in types}
+            typed = [F.col(given[key]).cast(data_type) for key, data_type in types.items()]
+            return rows.withColumn(name, self._label(typed))
+
+        planned = checkpoint(labelled(labelled(changes, "_from", ""), "_to", "new_"))
+        moves = sorted(planned.select("_from", "_to").collect())
+        taken = self._stored_labels()
+        if wrong := Counter(source for source, _ in moves) - Counter(taken):
+            raise ValueError(f"{self.name} lacks these partitions, or they come twice: {[*wrong]}")
+        refused = []
+        for source, target in moves:
+            if target in taken:
+                refused.append(source)
+                continue
+            taken.add(target)
+            self._alter("", " RENAME TO ", [source, target])
+        return planned.withColumn("renamed", ~F.col("_from").isin(refused)).drop("_from", "_to")
+
     def merge_new(self, delivery: DataFrame, key: str) -> None:
         """Append, once each, the delivered records whose ``key`` the table lacks.
 

@@ -11,6 +11,8 @@ from logloom.plans import (
     expansions_sql,
     generation,
     generation_sql,
+    layouts,
+    layouts_sql,
     log_analysis,
     log_analysis_sql,
     printing,
@@ -35,6 +37,7 @@ SQL_OF = {
     dictionaries.dictionary_slice: dictionaries_sql.SLICE_WORDS,
     dictionaries.dictionary_slice_preview: dictionaries_sql.SLICE_PREVIEWS,
     dictionaries.dictionary_lookup: dictionaries_sql.LOOKED_UP_WORDS,
+    dictionaries.dictionary_position_lookup: dictionaries_sql.WORDS_AT_POSITIONS,
     dictionaries.dictionary_sql_literals: dictionaries_sql.SQL_LITERALS,
     dictionaries.dictionary_export: dictionaries_sql.EXPORTED_ENTRIES,
     expansions.order_part_combinations: expansions_sql.PART_TRIPLES,
@@ -42,6 +45,9 @@ SQL_OF = {
     expansions.keypad_dictionary_match: expansions_sql.CODE_MATCHES,
     expansions.learned_keypad_words: expansions_sql.CODE_SUGGESTIONS,
     generation.range_domain_lookup: generation_sql.RANGE_VALUES,
+    layouts.bucketed_order_totals: layouts_sql.ORDER_TOTALS,
+    layouts.bucketed_client_requests: layouts_sql.BUSIEST_CLIENTS_REQUESTS,
+    layouts.planned_segment_volume: layouts_sql.SEGMENT_VOLUME,
     log_analysis.log_domain_audit: log_analysis_sql.DOMAIN_AUDIT,
     log_analysis.field_uniformity: log_analysis_sql.UNIFORMITY,
     log_analysis.field_independence: log_analysis_sql.INDEPENDENCE,
@@ -56,17 +62,20 @@ SQL_OF = {
     shard_logs.kv_routed_write: shard_logs_sql.ROUTED_LINES,
     shard_logs.kv_compressed_write: shard_logs_sql.COMPRESSED_LINES,
     shard_logs.log_archive_job: shard_logs_sql.ARCHIVED_LINES,
+    shard_logs.framed_log_write: shard_logs_sql.FRAMED_RECORDS,
     shard_logs.shard_clock_audit: shard_logs_sql.CLOCK_AUDIT,
     shard_logs.event_clock_restamp: shard_logs_sql.RESTAMPED_RECORDS,
     shard_logs.log_load_job: shard_logs_sql.PARSED_RECORDS,
     statistics.table_column_stats: statistics_sql.TABLE_STATS,
     statistics.partition_column_stats: statistics_sql.PARTITION_STATS,
+    statistics.merged_line_extremes: statistics_sql.LINE_EXTREMES,
     warehouse.warehouse_create_job: warehouse_sql.PARTITION_TOTALS,
     warehouse.warehouse_read_job: warehouse_sql.FIRST_ORDER_COLUMN,
     warehouse.lower_case_sql_job: warehouse_sql.LOWER_CASE_TEXTS,
     warehouse.partition_scan_by_spec: warehouse_sql.ROWS_BY_SPEC,
     warehouse.partition_scan_by_filter: warehouse_sql.FILTERED_TOTALS,
     warehouse.partition_drop: warehouse_sql.REMAINING_PARTITIONS,
+    warehouse.partition_rename: warehouse_sql.RENAMED_PARTITIONS,
 }
 
 

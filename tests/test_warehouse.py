@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from logloom.jobs.deliveries import add_missing_partitions, apply_correction, merge_late_records
+from logloom.jobs.table_changes import rename_key_values
 from logloom.scratch import scratch_database
 from logloom.sources.tables import small_table
 from logloom.sources.warehouse import ANY, Buckets, CatalogTable
@@ -178,3 +179,63 @@ def test_deliveries_are_reported_for_every_partition(spark):
         merge_late_records(table, requests((1, 10, MONDAY), (3, 1, None))),
         [(MONDAY, 1, 0, 1, 10), (None, 1, 1, 2, 1), (TUESDAY, 1, 0, 1, 50)],
     )
+
+
+def changes(spark, *records):
+    columns = "day date, protocol string, new_day date, new_protocol string"
+    return small_table(spark, records, columns)
+
+
+def test_renaming_partitions_moves_their_files_unless_the_target_is_taken(spark, table, folder):
+    before = sorted(visible_files(folder).values())
+    wanted = {
+        (MONDAY, "HTTP", MONDAY, "http"): False,
+        (MONDAY, "", None, ODD_TEXT): True,
+        (None, "http", None, ODD_TEXT): False,
+        (TUESDAY, ODD_TEXT, date(2024, 2, 1), None): True,
+    }
+    outcomes = table.rename_partitions(changes(spark, *wanted))
+    assert_same_rows(outcomes, [(*change, renamed) for change, renamed in wanted.items()])
+    now = [*STORED[:2], (3, None, ODD_TEXT), STORED[3], (5, date(2024, 2, 1), None)]
+    assert_same_rows(table.read(), now)
+    assert_same_rows(table.partitions(), [record[1:] for record in now])
+    assert_same_rows(table.scan_by_values(TUESDAY), [])
+    assert sorted(visible_files(folder).values()) == before
+
+
+@pytest.mark.parametrize("wrong", [(TUESDAY, "ftp", TUESDAY, "sftp"), (MONDAY, "HTTP", None, "h3")])
+def test_naming_a_partition_wrongly_renames_none(spark, table, wrong):
+    with pytest.raises(ValueError, match="lacks these partitions"):
+        table.rename_partitions(changes(spark, (MONDAY, "HTTP", MONDAY, "h2"), wrong))
+    assert_same_rows(table.read(), STORED)
+
+
+def test_renamed_key_values_are_reported_for_every_partition(spark):
+    stored = small_table(spark, [(1, 1), (2, 2), (3, 3), (4, None)], "bytes_sent bigint, hour int")
+    table = CatalogTable.create(stored, f"{scratch_database(spark)}.t", ["hour"])
+    assert_same_rows(
+        rename_key_values(table, "hour", {1: 2, None: 0, 9: 10}).drop("row_count"),
+        [(1, 1, "refused", 1), (2, 2, "kept", 2), (3, 3, "kept", 3), (0, None, "renamed", 4)],
+    )
+
+
+def test_an_altered_table_keeps_its_files_and_takes_wider_rows(spark, table, folder):
+    before = visible_files(folder)
+    wider = table.alter(name="wider", add_columns="note string, `size` decimal(5,1)")
+    assert visible_files(folder.with_name("wider")) == before
+    assert not spark.catalog.tableExists(table.name) and "note STRING" in wider.definition()
+    wider.append(rows(spark, [(6, MONDAY, "http")]).selectExpr("*", "'' AS note", "1 AS size"))
+    assert_same_rows(
+        wider.read().select("id", "day", "protocol", "note", "size"),
+        [*((*record, None, None) for record in STORED), (6, MONDAY, "http", "", 1)],
+    )
+
+
+def test_an_alteration_that_cannot_work_changes_nothing(spark, table):
+    definition = table.definition()
+    for name, columns in (("t", "note string"), ("default.u", "note string"), ("u", "id int")):
+        with pytest.raises((ValueError, AnalysisException)):
+            table.alter(name=name, add_columns=columns)
+    assert table.definition() == definition
+    with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_NOT_FOUND"):
+        CatalogTable(spark, "no_such_table").alter(name="other")
