@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from logloom.functions.numbers import parse_integer
 from logloom.functions.text import matches_whole
-from logloom.sources.xml import XML_OPTIONS, elements_named, root_name, with_document
+from logloom.sources.xml import XML_OPTIONS, root_name, with_document
+from logloom.sources.xml_files import read_elements
 
 MANIFEST_FILE = "manifest.xml"
 MANIFEST_START = '<?xml version="1.0" encoding="UTF-8"?>\n<DataDictionaries>'
@@ -63,14 +64,10 @@ def parse_entries(entries: DataFrame) -> DataFrame:
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """Read a manifest file; later entries get higher ids. An ill-formed file is an error."""
-    whole = with_document(spark.read.text(path, wholetext=True), "value", _FIELDS)
-    elements = F.when(F.isnotnull("document"), elements_named(F.col("value"), _ENTRY))
-    checked = elements.otherwise(F.raise_error(f"The manifest {path} is malformed"))
-    entries = whole.select(F.explode(checked).alias("entry_xml"))
+    """Read a manifest of any size; later entries get higher ids. An ill-formed one is an error."""
     escaped = F.col("document")[_ESCAPING] == "url"
     return _typed(
-        entries.withColumn("entry_id", F.monotonically_increasing_id()),
+        read_elements(spark, path, _ENTRY).toDF("entry_id", "entry_xml"),
         lambda text: F.when(escaped, F.try_url_decode(text)).otherwise(text),
     )
 

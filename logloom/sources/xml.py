@@ -28,6 +28,7 @@ _QUOTED = "\"[^\"]*+\"|'[^']*+'"
 _ATTRIBUTES = f"(?:[^\"'/>]++|{_QUOTED})*+"
 _DOCUMENT_END = rf"(?:{_PADDING})*+\z"
 _END_MARK = "logloom-last-child"
+_STUB = "<stub/>"
 
 
 def _without_byte_order_mark(text: Column | str) -> Column:
@@ -39,12 +40,34 @@ def root_name(text: Column) -> Column:
     return F.regexp_extract(_without_byte_order_mark(text), _ROOT_START, 1)
 
 
-def elements_named(text: Column, name: str) -> Column:
-    """The texts of a well-formed document's elements of one name, which must not be nested."""
+def _element(name: str) -> str:
     end_tag = rf"</{name}\s*+>"
     content = rf"(?:[^<]++|{_UNPARSED}|(?!{end_tag})<)*+"
-    element = rf"<{name}(?=[\s/>]){_ATTRIBUTES}(?:/>|>{content}{end_tag})"
-    return F.array_remove(F.regexp_extract_all(text, F.lit(f"{_UNPARSED}|({element})"), 1), "")
+    return rf"<{name}(?=[\s/>]){_ATTRIBUTES}(?:/>|>{content}{end_tag})"
+
+
+def elements_named(text: Column, name: str) -> Column:
+    """The texts of a well-formed document's elements of one name, which must not be nested."""
+    found = F.regexp_extract_all(text, F.lit(f"{_UNPARSED}|({_element(name)})"), 1)
+    return F.array_remove(found, "")
+
+
+def outline(text: Column, name: str) -> Column:
+    """Markup with at most two empty elements in place of each run of the elements of one name.
+
+    If those elements are well-formed, the outline is well-formed wherever the markup itself is.
+    """
+
+    def shortened(token: Column) -> Column:
+        return (
+            F.when(token.rlike(rf"\A<{name}"), _STUB)
+            .when(token.startswith("<!--"), "<!---->")
+            .otherwise(token)
+        )
+
+    tokens = F.regexp_extract_all(text, F.lit(f"{_UNPARSED}|{_element(name)}|[^<]++|<"), 0)
+    stubbed = F.array_join(F.transform(tokens, shortened), "")
+    return F.regexp_replace(stubbed, rf"{_STUB}(?:(?:\s|<!---->)*+{_STUB})++", _STUB * 2)
 
 
 def _without_lookalikes(text: Column, names: list[str]) -> Column:
