@@ -171,6 +171,19 @@ class WordRange(Domain):
         return next(words)
 
 
+@dataclass(frozen=True)
+class NumberRange(WordRange):
+    """A ``WordRange`` of just those words that are integers, which are drawn as their numbers.
+
+    They are bounded and ordered as the texts that they are stored as, so 500 lies between 1 and 6.
+    """
+
+    SIGNS = "+-"
+
+    def draw(self, seed: Column, words: Iterator[Column]) -> Column:
+        return next(words).cast("bigint")
+
+
 class Joined(Domain):
     """Independent draws and literal texts, written one after the other."""
 

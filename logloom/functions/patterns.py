@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from logloom.functions.draws import substream, uniform_index
 from logloom.functions.text import matches_whole
 
+MOST_CHARACTERS = 2**31 - 1
+TOO_LONG = "The pattern has values too long for a string: "
+
 _ESCAPED = r"\\[^\p{L}\p{N}]"
 _MEMBER = rf"(?:{_ESCAPED}|[^\\\[\]])"
 _ATOM = rf"\[(?!\^){_MEMBER}++\]|{_ESCAPED}|[^\\\[\]{{}}()|*+?.^$]"
@@ -41,14 +44,18 @@ def _alphabet(atom: Column) -> Column:
 
 
 def _describe(repeated_atom: Column) -> Column:
+    """Counts beyond 64 bits stand as the largest that fits. Descending ones have no ``longest``."""
     atom, least, most = (
-        F.regexp_extract(repeated_atom, _REPEATED_ATOM, part) for part in (1, 2, 3)
+        F.nullif(F.regexp_extract(repeated_atom, _REPEATED_ATOM, part), F.lit(""))
+        for part in (1, 2, 3)
     )
-    shortest = F.when(least == "", 1).otherwise(least.try_cast("bigint"))
+    numerals = F.coalesce(least, F.lit("1")), F.coalesce(most, least, F.lit("1"))
+    shortest, longest = (F.coalesce(each.try_cast("bigint"), F.lit(2**63 - 1)) for each in numerals)
+    low, high = (F.lpad(each, F.length(repeated_atom), "0") for each in numerals)
     return F.struct(
         _alphabet(atom).alias("alphabet"),
         shortest.alias("shortest"),
-        F.when(most == "", shortest).otherwise(most.try_cast("bigint")).alias("longest"),
+        F.when(low <= high, longest).alias("longest"),
     )
 
 
@@ -61,6 +68,12 @@ def pattern_atoms(pattern: Column) -> Column:
     return F.when(matches_whole(pattern, f"(?:{_REPEATED_ATOM})*+") & ascending, atoms)
 
 
+def fits_a_string(atoms: Column) -> Column:
+    """Whether even the longest match could be held."""
+    total = F.aggregate(atoms, F.lit(0.0), lambda so_far, atom: so_far + atom.longest)
+    return total <= MOST_CHARACTERS
+
+
 def string_matching(seed: Column, atoms: Column) -> Column:
     """Draw each atom's repeat count uniformly, then each of its characters."""
 

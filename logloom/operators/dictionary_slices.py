@@ -9,9 +9,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logloom.functions.domains import WordRange
+from logloom.functions.domains import NumberRange, WordRange
 from logloom.functions.draws import DEFAULT_SEED, row_seed, uniform_index
-from logloom.functions.numbers import ceiling_quotient, quotient
+from logloom.functions.numbers import ceiling_quotient, parse_integer, quotient
 from logloom.operators.dictionaries import collation_key
 from logloom.operators.joins import LookupTable
 from logloom.operators.ordering import number_rows
@@ -51,13 +51,17 @@ def _sliced(matches: DataFrame) -> DataFrame:
 
 def range_words(words: DataFrame, ranges: Iterable[WordRange]) -> DataFrame:
     """``dict_name, word`` for ranges declared in code, each as a dictionary named after itself."""
+    ranges = set(ranges)
     domains = small_table(
         words.sparkSession,
-        [(str(each), *astuple(each)) for each in set(ranges)],
+        [(str(each), *astuple(each)) for each in ranges],
         "domain_id string, dict_name string, lower_bound string, upper_bound string,"
         " stride int, max_length int, case_sensitive boolean",
     )
-    entries = _sliced(_matching_words(domains, words))
+    of_numbers = [str(each) for each in ranges if isinstance(each, NumberRange)]
+    is_number = parse_integer(F.col("word"), NumberRange.SIGNS).isNotNull()
+    matches = _matching_words(domains, words)
+    entries = _sliced(matches.where(~F.col("domain_id").isin(of_numbers) | is_number))
     return entries.select(F.col("domain_id").alias("dict_name"), "word")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions.draws import DEFAULT_SEED, one_of, row_seed, wide_uniform_index
 from logloom.functions.numbers import address_text, parse_address, parse_integer, quotient
-from logloom.functions.patterns import pattern_atoms, string_matching
+from logloom.functions.patterns import TOO_LONG, fits_a_string, pattern_atoms, string_matching
 from logloom.operators.joins import LookupTable
 
 
@@ -45,6 +45,11 @@ def _range_draw(seed: Column, definition: Column) -> Column:
     return _range_value(definition, wide_uniform_index(seed, definition["size"]))
 
 
+def _pattern_draw(seed: Column, definition: Column) -> Column:
+    drawn = F.when(fits_a_string(definition["atoms"]), string_matching(seed, definition["atoms"]))
+    return drawn.otherwise(F.raise_error(F.concat(F.lit(TOO_LONG), definition["regex"])))
+
+
 def _answer_with_draws(
     defined: DataFrame, draw: Callable[[Column, Column], Column], seed: int
 ) -> DataFrame:
@@ -68,8 +73,10 @@ def draw_addresses(requests: DataFrame, domains: DataFrame, seed: int = DEFAULT_
 
 def draw_strings(requests: DataFrame, domains: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """A random match of its bounded ``regex`` for each request to a ``pattern`` domain."""
-    defined = _with_definition(requests, domains, ["pattern"], pattern_atoms(F.col("regex")))
-    return _answer_with_draws(defined, string_matching, seed)
+    atoms = pattern_atoms(F.col("regex"))
+    definition = F.when(atoms.isNotNull(), F.struct("regex", atoms.alias("atoms")))
+    defined = _with_definition(requests, domains, ["pattern"], definition)
+    return _answer_with_draws(defined, _pattern_draw, seed)
 
 
 def draw_choices(requests: DataFrame, domains: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -19,9 +19,12 @@ from logloom.operators.generation import (
     open_required_words,
     resample,
 )
+from logloom.operators.integer_dictionaries import Bounds, IntegerDictionaries
+from logloom.operators.pattern_domains import look_up_patterns
 from logloom.operators.shards import shard_rows
 from logloom.operators.traffic import distinct_records
 from logloom.operators.word_pool import WordPool
+from logloom.scratch import scratch_path
 from logloom.sources.dictionary_store import read_dictionaries
 from logloom.sources.tables import read_table
 
@@ -42,6 +45,7 @@ ORDER_COLUMNS = {
     "ware": WordRange("Wares", "Dr", "m", stride=2, max_length=12, case_sensitive=False),
     "postcode": WordRange("Postcodes", "0100000", "2999999", stride=2, max_length=7),
 }
+INTEGER_COLUMNS = {"drawn": Bounds(), "drawn_in_range": Bounds("1", "6", stride=2)}
 
 
 def generate_access_fields(
@@ -88,6 +92,44 @@ def range_domain_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return value_domains.look_up_ranges(*_requests_and_domains(spark, data_dir))
 
 
+def pattern_domain_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    narrow: tuple[str, str] = ("Dr", "node_m"),
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Size, indexed value and a draw of each requested pattern, in its own and in narrow bounds."""
+    requests, domains = _requests_and_domains(spark, data_dir)
+    range_name = F.explode(F.lit(["own", "narrow"]))
+    requests, domains = (
+        table.withColumn("range_name", range_name).withColumn(
+            "domain_id", F.struct("domain_id", "range_name")
+        )
+        for table in (requests, domains)
+    )
+    bounds = {
+        name: F.when(F.col("range_name") == "own", F.col(name)).otherwise(bound)
+        for name, bound in zip(("lower_bound", "upper_bound"), narrow)
+    }
+    return look_up_patterns(requests, domains.withColumns(bounds), seed).select(
+        "request_id", "domain_id.range_name", "outcome", "value_count", "value_text", "drawn"
+    )
+
+
+def generate_dictionary_integers(
+    spark: SparkSession,
+    data_dir: str,
+    rejects: str | None = None,
+    columns: Mapping[str, Bounds] = INTEGER_COLUMNS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Numbers from every integer dictionary for each order key. Other words go to ``rejects``."""
+    integers = IntegerDictionaries(read_dictionaries(spark, data_dir))
+    integers.set_aside().write.parquet(rejects or scratch_path(spark, "no-integers"))
+    orders = read_table(spark, data_dir, "orders").select("o_orderkey")
+    return integers.draw_from_each(orders, ["o_orderkey"], columns, seed)
+
+
 def generate_person_rows(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """An invented person for each customer key; a column without a dictionary stays null."""
     pool = WordPool(read_dictionaries(spark, data_dir).words, PERSON_DICTIONARIES.values())
