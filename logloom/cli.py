@@ -17,14 +17,18 @@ from logloom.functions.text import space_tokens
 from logloom.jobs.access_log import LogRun
 from logloom.jobs.dictionary_export import export_dictionaries
 from logloom.jobs.dictionary_sync import current_words, sync_from_folder
+from logloom.jobs.table_changes import rename_key_values
 from logloom.jobs.word_count import count_folder
 from logloom.operators.shards import Remainder
+from logloom.operators.word_pool import Words
 from logloom.session import build_session
 from logloom.sources.dictionary_store import DictionaryStore
 from logloom.sources.filesystem import Folder
 from logloom.sources.manifests import read_manifest
 from logloom.sources.settings import read_settings
+from logloom.sources.statistics_store import StatisticsStore
 from logloom.sources.warehouse import CatalogTable
+from logloom.sources.word_index import WordIndex
 
 _log = logging.getLogger("logloom")
 
@@ -34,10 +38,12 @@ def _log_run(spark: SparkSession, args: Namespace, remainder: Remainder) -> LogR
     return LogRun(settings, remainder, args.start, args.seed, dict(args.env))
 
 
-def _stored_words(spark: SparkSession, args: Namespace) -> DataFrame | None:
+def _stored_words(spark: SparkSession, args: Namespace) -> Words | None:
     if not args.store:
         return None
-    return current_words(spark, DictionaryStore(spark, args.store), args.word_lists, args.manifest)
+    store = DictionaryStore(spark, args.store)
+    words = current_words(spark, store, args.word_lists, args.manifest)
+    return words if args.no_index else WordIndex(spark, store)
 
 
 def _generate(spark: SparkSession, args: Namespace) -> None:
@@ -96,6 +102,37 @@ def _read_table(spark: SparkSession, args: Namespace) -> None:
     CatalogTable(spark, args.table).column_at(0, "bigint", "first_value").write.csv(args.output)
 
 
+def _alter_table(spark: SparkSession, args: Namespace) -> None:
+    """Rename a catalog table or add columns to it, without rewriting its rows."""
+    CatalogTable(spark, args.table).alter(name=args.rename_to, add_columns=args.add_columns)
+
+
+def _rename_partitions(spark: SparkSession, args: Namespace) -> None:
+    """Give partitions new values of one key, and save a report on all partitions as Parquet."""
+    new_values = {old or None: new for old, new in args.changes}
+    report = rename_key_values(CatalogTable(spark, args.table), args.key, new_values)
+    report.write.parquet(args.report)
+
+
+def _analyze_table(spark: SparkSession, args: Namespace) -> None:
+    """Give Spark's planner the statistics of a catalog table, and print them."""
+    table = CatalogTable(spark, args.table)
+    table.analyze(args.columns)
+    table.planner_statistics().show(len(table.read().columns), truncate=False)
+
+
+def _profile_table(spark: SparkSession, args: Namespace) -> None:
+    """Store the statistics of a catalog table's partitions, in place of earlier ones."""
+    table, store = CatalogTable(spark, args.table), StatisticsStore(spark, args.statistics)
+    store.refresh(table.read(), table.partition_keys, args.columns, args.where)
+
+
+def _merge_statistics(spark: SparkSession, args: Namespace) -> None:
+    """Merge the stored statistics of some partitions, and save them as Parquet."""
+    store = StatisticsStore(spark, args.statistics)
+    store.merged(args.columns, args.where).write.parquet(args.output)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made queries over a folder of tables, and save its result as Parquet."""
     args.plan(spark, args.data_dir).write.parquet(args.output)
@@ -128,6 +165,7 @@ def _add_run_options(command: ArgumentParser) -> ArgumentParser:
     command.add_argument("--store", help="the dictionary store to draw words from")
     command.add_argument("--word-lists", help="a folder of NAME.txt files to load into it first")
     command.add_argument("--manifest", help="load only the lists that it declares and that changed")
+    command.add_argument("--no-index", action="store_true", help="keep no positions in the store")
     command.add_argument("--seed", type=int, default=DEFAULT_SEED)
     command.add_argument("--start", type=_instant, default=DEFAULT_START, help="ISO time or 'now'")
     command.add_argument(
@@ -165,6 +203,20 @@ def _parser() -> ArgumentParser:
 
     add("show-table", _show_table, "table")
     add("read-table", _read_table, "table", "output")
+    alter = add("alter-table", _alter_table, "table")
+    alter.add_argument("--rename-to", metavar="NAME")
+    alter.add_argument("--add-columns", help="such as 'port int, note string'")
+    rename = add("rename-partitions", _rename_partitions, "table", "key", "report")
+    rename.add_argument("changes", type=_assignment, nargs="+", metavar="OLD=NEW")
+
+    analyze = add("analyze-table", _analyze_table, "table")
+    profile = add("profile-table", _profile_table, "table", "statistics")
+    merge = add("merge-statistics", _merge_statistics, "statistics", "output")
+    for command in (analyze, profile, merge):
+        command.add_argument("--columns", nargs="+", default=[], help="by default, all")
+    for command in (profile, merge):
+        command.add_argument("--where", default="true", help="a condition on the partition keys")
+
     query = add("query", _query)
     query.add_argument("plan", type=_plan, help="such as log_analysis.client_sessions")
     query.add_argument("data_dir")

@@ -104,6 +104,21 @@ def test_showing_and_reading_a_table(spark, tmp_path, capsys):
     assert text_of(tmp_path / "out") == "7\n"
 
 
+def test_altering_and_profiling_a_table(spark, tmp_path, capsys):
+    database, statistics = scratch_database(spark), tmp_path / "statistics"
+    rows = spark.range(8, 12).selectExpr("id / 2 AS price", "id AS bytes_sent", "id AS hour")
+    CatalogTable.create(rows, f"{database}.t", ["hour"])
+    assert run("alter-table", f"{database}.t", "--rename-to", "u", "--add-columns", "n int") == 0
+    assert run("rename-partitions", f"{database}.u", "hour", tmp_path / "report", "8=20") == 0
+    assert run("analyze-table", f"{database}.u", "--columns", "price") == 0
+    assert "5.5" in capsys.readouterr().out
+    assert run("profile-table", f"{database}.u", statistics, "--columns", "cost") == 1
+    assert run("profile-table", f"{database}.u", statistics, "--columns", "price") == 0
+    assert run("merge-statistics", statistics, tmp_path / "out", "--where", "hour > 10") == 0
+    [merged] = spark.read.parquet(str(tmp_path / "out")).collect()
+    assert (merged.row_count, merged.min_double, merged.max_double) == (2, 4.0, 5.5)
+
+
 def test_running_a_ready_made_query(spark, data_dir, tmp_path):
     assert run("query", "dictionaries.dictionary_sizes", data_dir, tmp_path / "out") == 0
     assert spark.read.parquet(str(tmp_path / "out")).columns == ["dict_name", "word_count"]
