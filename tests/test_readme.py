@@ -16,7 +16,7 @@ def test_examples(spark, tmp_path):
     settings = shutil.copytree(REPOSITORY / "examples", tmp_path / "examples") / "settings.xml"
     settings.write_text(relocated(settings.read_text()))
     readme = relocated((REPOSITORY / "README.md").read_text())
-    commands, *scripts = re.findall(r"```(?:sh|python)\n(.*?)```", readme, re.DOTALL)[:3]
+    commands, *scripts = re.findall(r"```(?:sh|python)\n(.*?)```", readme, re.DOTALL)[:4]
 
     for command in commands.splitlines():
         assert main(command.removeprefix("python -m logloom ").split()) == 0
@@ -28,3 +28,4 @@ def test_examples(spark, tmp_path):
     assert names["log"].first().log_key == "[2024-01-01 00:00:00]"
     assert re.fullmatch("[A-Z]{2}-[0-9]{4}", names["people"].first().plate)
     assert names["counts"].read().collect() == [("a", 2)]
+    assert (names["refunds"].count(), str(names["spring"].first().max_decimal)) == (20, "124.88")
