@@ -12,6 +12,7 @@ so the odds that a pair of texts of 1,000 words each is miscounted are below one
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -19,7 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.numbers import ceiling_quotient
@@ -29,6 +30,7 @@ from logloom.llm.tasks import Columns, map_batches
 from logloom.operators.components import connected_components
 from logloom.operators.joins import LookupTable
 from logloom.scratch import Workspace, fit_tasks, materialize, workspace
+from logloom.session import session_setting
 
 _SUFFIX_PARTS = 8
 _GROUP_COLUMNS = ["doc_id", "n_shingles", "component_id"]
@@ -110,6 +112,17 @@ def _text_id() -> Column:
     return F.unhex(F.sha2(whole_text(), 256)).alias("text_id")
 
 
+@contextmanager
+def _lean_workspace(spark: SparkSession) -> Iterator[Workspace]:
+    """Rows hold whole texts and sets, so Spark's usual batches of them would fill an executor."""
+    with (
+        session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4m"),
+        session_setting(spark, "spark.sql.parquet.columnarReaderBatchSize", "512"),
+        workspace(spark) as work,
+    ):
+        yield work
+
+
 class _PrefixIndex:
     """The distinct texts of a corpus, their sets, and a posting for each n-gram of a prefix."""
 
@@ -218,7 +231,7 @@ def similarity_join(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> Simil
     Odd rows: see ``logloom.llm.documents``. Where thousands of texts are all alike their links
     number millions, so prefer ``similarity_groups`` if only the groups matter.
     """
-    with workspace(docs.sparkSession) as work:
+    with _lean_workspace(docs.sparkSession) as work:
         index = _PrefixIndex(docs, rule, work)
         apart = index.postings.withColumn("group", F.col("entry.text_no"))
         links = work.table(index.links(work.table(index.candidates(index.meetings_across(apart)))))
@@ -239,7 +252,7 @@ def similarity_groups(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> Dat
     then runs only between texts that are still apart. ``component_id`` is null only where no
     document of a group has an id. Other odd rows: see ``logloom.llm.documents``.
     """
-    with workspace(docs.sparkSession) as work:
+    with _lean_workspace(docs.sparkSession) as work:
         index = _PrefixIndex(docs, rule, work)
         texts = index.stored(
             index.texts.join(index.sets.select("text_no", "size"), "text_no")

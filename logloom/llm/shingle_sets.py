@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +36,9 @@ from logloom.session import task_count
 # An n-gram is a hash of this many bits. In its rank, the bits above say how frequent it is.
 _GRAM_BITS = 56
 _GRADES_PER_DOUBLING = 3
-_BLOCK_BYTES = 4 << 20
-_BUCKET_BYTES = 4 << 20
+_BYTES_AT_ONCE = 1 << 18
+# Bytes of text whose n-grams a block counts, and that make up one bucket's share of them.
+_BLOCK_BYTES = _BUCKET_BYTES = 3 << 20
 _LARGE_ROWS = {"parquet.enable.dictionary": "false", "parquet.block.size": str(8 << 20)}
 
 
@@ -64,18 +66,21 @@ def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
     return grams[is_new].view(np.int64), bounds_of(is_new)[gram_bounds]
 
 
+def _grams_by_block(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in text_batches(batches, _BYTES_AT_ONCE):
+        for block, rows in rows_by_value(batch["block"].to_numpy()):
+            yield block, shingle_hashes(batch["text"].take(rows), width)[0]
+
+
 def _count_in_blocks(
     width: int, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    for batch in batches:
-        for block, rows in rows_by_value(batch["block"].to_numpy()):
-            for texts in text_batches([batch.take(rows)], 2 * _BLOCK_BYTES):
-                held, _ = shingle_hashes(texts["text"], width)
-                grams, counts = np.unique(held, return_counts=True)
-                targets = hash_bucket(grams.view(np.uint64) << np.uint64(64 - _GRAM_BITS), buckets)
-                cuts = np.flatnonzero(np.diff(targets, prepend=-1, append=buckets))
-                lists = (pa.ListArray.from_arrays(cuts, each) for each in (grams, counts))
-                yield targets[cuts[:-1]], np.full(len(cuts) - 1, block), *lists
+    for block, parts in groupby(_grams_by_block(width, batches), itemgetter(0)):
+        grams, counts = np.unique(np.concatenate([held for _, held in parts]), return_counts=True)
+        targets = hash_bucket(grams.view(np.uint64) << np.uint64(64 - _GRAM_BITS), buckets)
+        cuts = np.flatnonzero(np.diff(targets, prepend=-1, append=buckets))
+        lists = (pa.ListArray.from_arrays(cuts, each) for each in (grams, counts.astype(np.int32)))
+        yield targets[cuts[:-1]], np.full(len(cuts) - 1, block), *lists
 
 
 def _rank_shared(bucket: pa.Table) -> Iterator[Columns]:
@@ -92,14 +97,15 @@ def _rank_shared(bucket: pa.Table) -> Iterator[Columns]:
 
 
 def _sets_of_block(width: int, texts: pa.Table, answers: pa.Table) -> Iterator[Columns]:
+    batches = text_batches(texts.to_batches(), _BYTES_AT_ONCE)
+    grams, bounds = zip(*(shingle_hashes(batch["text"], width) for batch in batches))
+    sizes = np.concatenate(list(map(np.diff, bounds)))
     ranks = pc.list_flatten(answers["ranks"]).to_numpy()
     known = pa.array(ranks & ((1 << _GRAM_BITS) - 1))
-    for batch in text_batches(texts.combine_chunks().to_batches(), 2 * _BLOCK_BYTES):
-        grams, bounds = shingle_hashes(batch["text"], width)
-        places = pc.index_in(grams, known).fill_null(-1).to_numpy()
-        is_shared = places >= 0
-        shared = pa.ListArray.from_arrays(bounds_of(is_shared)[bounds], ranks[places[is_shared]])
-        yield batch["text_no"], np.diff(bounds), shared
+    places = pc.index_in(np.concatenate(grams), known).fill_null(-1).to_numpy()
+    cuts = bounds_of(places >= 0)[bounds_of(sizes)]
+    shared = pa.ListArray.from_arrays(cuts, ranks[places[places >= 0]])
+    yield texts["text_no"].to_numpy(), sizes, shared
 
 
 def ranked_sets(texts: DataFrame, width: int, work: Workspace) -> DataFrame:
