@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from logloom.functions.numbers import ceiling_quotient
 from logloom.llm.documents import document_id, whole_text
 from logloom.llm.shingle_sets import ranked_sets
-from logloom.llm.tasks import Columns, map_batches
+from logloom.llm.simhash import spanning_links
+from logloom.llm.tasks import Columns, map_batches, map_groups
 from logloom.operators.components import connected_components
 from logloom.operators.joins import LookupTable
 from logloom.scratch import Workspace, fit_tasks, materialize, workspace
@@ -42,7 +43,8 @@ class JaccardRule:
     """Texts are linked if their n-grams of ``shingle_words`` have at least this ``similarity``.
 
     The holders of one n-gram are paired in tiles of ``tile_texts`` on each side, so that many
-    tasks share a common one. That has no effect on the result.
+    tasks share a common one. No task holds more links at once than a tile has pairs. Neither
+    has any effect on the result.
     """
 
     shingle_words: int = 5
@@ -108,6 +110,10 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield batch["text_no"].take(linked), batch["other_no"].take(linked), overlaps[linked]
 
 
+def _contract(links: pa.Table) -> Iterator[Columns]:
+    yield spanning_links(links["text_no"].to_numpy(), links["other_no"].to_numpy())
+
+
 def _text_id() -> Column:
     return F.unhex(F.sha2(whole_text(), 256)).alias("text_id")
 
@@ -210,11 +216,19 @@ class _PrefixIndex:
         met = left.join(right.hint("merge"), ["gram", "rows", "columns"])
         return met.where(F.isnull("other_group") | (F.col("group") < F.col("other_group")))
 
+    def _groups_of(self, links: DataFrame) -> DataFrame:
+        """``text_no, group``. Shards of links are contracted to stars, which are then connected."""
+        links = self.stored(links.toDF("text_no", "other_no"))
+        shards = links.count() // self._rule.tile_texts**2 + 1
+        sharded = links.withColumn("shard", F.pmod(F.xxhash64("text_no"), shards))
+        stars = map_groups(sharded, "shard", _contract, "text_no bigint, group bigint")
+        whole = connected_components(stars) if shards > 1 else stars
+        return self.stored(whole.toDF(*stars.columns))
+
     def components(self) -> DataFrame:
-        """``text_no, group`` for the linked texts, without verifying what is connected already."""
+        """``text_no, group``, named after a member. Hubs first, then what they leave apart."""
         tried = self.stored(self.candidates(self.hub_meetings()))
-        stars = connected_components(self.links(tried).drop("overlap")).toDF("text_no", "group")
-        stars = self.stored(stars)
+        stars = self._groups_of(self.links(tried).drop("overlap"))
         numbered = self.postings.withColumn("text_no", F.col("entry.text_no"))
         grouped = LookupTable(stars, ["text_no"]).attach(numbered)
         postings = grouped.select("gram", "entry", F.coalesce("group", "text_no").alias("group"))
@@ -222,7 +236,7 @@ class _PrefixIndex:
             tried, ["text_no", "other_no"], "left_anti"
         )
         bridges = self.links(self.stored(untried)).drop("overlap")
-        return connected_components(stars.union(bridges)).toDF("text_no", "group")
+        return self._groups_of(stars.union(bridges))
 
 
 def similarity_join(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> SimilarTexts:

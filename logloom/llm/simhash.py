@@ -97,7 +97,7 @@ def _colliding_pairs(
     return owners[hubs >= 0], owners[is_hub][hubs[hubs >= 0]]
 
 
-def _spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Without repeats, one link from each node to the least node that these pairs connect it to."""
     nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
     ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
@@ -126,7 +126,7 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 3) -> DataFra
     def link(shard: pa.Table) -> Iterator[Columns]:
         left, right = _colliding_pairs(shard, max_distance, shard_bits)
         verified = (left != right) & (np.bitwise_count(left ^ right) <= max_distance)
-        yield _spanning_links(left[verified].view(np.int64), right[verified].view(np.int64))
+        yield spanning_links(left[verified].view(np.int64), right[verified].view(np.int64))
 
     moves = F.explode(F.lit(sorted(_flips_by_move(radius, shard_bits))))
     shard = _shard_of(F.col("fingerprint"), shard_bits).bitwiseXOR(F.col("move"))

@@ -18,6 +18,7 @@ from tests.faults import assert_survives_losses
         queries.stored_tokens,
         queries.backoff_scores,
         queries.simhash_groups,
+        queries.jaccard_groups,
     ],
 )
 def test_results_survive_lost_shuffles(spark, data_dir, query):
