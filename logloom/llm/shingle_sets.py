@@ -85,12 +85,12 @@ def _count_in_blocks(
 
 def _rank_shared(bucket: pa.Table) -> Iterator[Columns]:
     """Answer each block with the ranks of its n-grams that at least two texts hold."""
-    grams, counts = (pc.list_flatten(bucket[name]).combine_chunks() for name in ("grams", "counts"))
-    numbers = grams.dictionary_encode().indices.to_numpy()
+    grams, counts = (pc.list_flatten(bucket[name]).to_numpy() for name in ("grams", "counts"))
+    _, numbers = np.unique(grams, return_inverse=True)
     holders = np.bincount(numbers, counts)[numbers]
     is_shared = holders > 1
     grades = (np.log2(holders[is_shared]) * _GRADES_PER_DOUBLING).astype(np.int64)
-    ranks = grades << _GRAM_BITS | grams.to_numpy()[is_shared]
+    ranks = grades << _GRAM_BITS | grams[is_shared]
     cuts = bounds_of(is_shared)[bounds_of(pc.list_value_length(bucket["grams"]).to_numpy())]
     answered = np.flatnonzero(np.diff(cuts))
     yield bucket["block"].to_numpy()[answered], pa.ListArray.from_arrays(cuts, ranks).take(answered)
