@@ -16,15 +16,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.llm.html_tree import BLOCKS, CONTAINERS, Node, parse_page
+from logloom.llm.html_tree import BLOCKS, CONTAINERS, HEADINGS, Label, Node, parse_page
 from logloom.llm.tasks import map_values
 
 # How many times its density sum counts for an ``article``, and for a container of the lead, the
 # first real text after the headline. This lets a short article win against a long thread of
 # comments that nothing labels as such.
 _ARTICLE_WEIGHT, _LEAD_WEIGHT = 2.0, 4.0
+# What is left of a density for each element around it whose class or id speaks against it.
+_LABEL_WEIGHT = 1 / 8
 _LEAST_LEAD_CHARACTERS = 40
-_LINK_HOLDERS = (CONTAINERS - {"td", "th"}) | {"ul", "ol", "table"}
+_BOXES = CONTAINERS - {"td", "th"}
+_LINK_HOLDERS = _BOXES | {"ul", "ol", "table"}
 
 
 @dataclass(slots=True)
@@ -48,11 +51,12 @@ class Counts:
         return self.characters / tags * math.log(plainness, base)
 
 
-def _count(nodes: list[Node], *, furniture_as_links: bool) -> dict[Node, Counts]:
+def _count(nodes: list[Node]) -> dict[Node, Counts]:
+    """The characters of furniture count as those of links."""
     counts = {node: Counts(len(" ".join(node.text.split()))) for node in nodes}
     for node in reversed(nodes[1:]):
         own, above = counts[node], counts[node.parent]
-        if node.tag == "a" or (node.is_furniture and furniture_as_links):
+        if node.tag == "a" or node.is_furniture:
             own.link_characters = own.characters
         own.has_headline |= node.tag in ("h1", "main")
         above.characters += own.characters
@@ -63,16 +67,6 @@ def _count(nodes: list[Node], *, furniture_as_links: bool) -> dict[Node, Counts]
     return counts
 
 
-def _mark_furniture(nodes: list[Node]) -> None:
-    """Pass the mark down, but take it from wrappers such as ``<div class="has-sidebar">``."""
-    counts = _count(nodes, furniture_as_links=False)
-    for node in nodes[1:]:
-        holds_most = 2 * counts[node].characters > counts[nodes[0]].characters
-        if node.tag in ("article", "div", "form", "main") and counts[node].has_headline:
-            node.is_furniture &= not holds_most
-        node.is_furniture |= node.parent.is_furniture
-
-
 def _path_to_body(node: Node | None) -> list[Node]:
     path = []
     while node:
@@ -98,32 +92,38 @@ def _around_the_lead(nodes: list[Node]) -> list[Node]:
 class _Page:
     """A page's densities, and the path from the core of its article up to the body."""
 
-    def __init__(self, html: str):
-        nodes = parse_page(html)
-        _mark_furniture(nodes)
-        self._counts = _count(nodes, furniture_as_links=True)
+    def __init__(self, nodes: list[Node]):
+        self._counts = _count(nodes)
         body = self._counts[nodes[0]]
         self._density = {
             node: 0.0 if node.is_furniture else counts.density(body)
             for node, counts in self._counts.items()
         }
+        self._trust = {nodes[0]: 1.0}
+        for node in nodes[1:]:
+            self._trust[node] = self._trust[node.parent] * (_LABEL_WEIGHT if node.label else 1.0)
         containers = [node for node in nodes if node.tag in CONTAINERS and not node.is_furniture]
         self._lead_path = _around_the_lead(nodes)
         self._weights = dict.fromkeys(self._lead_path, _LEAD_WEIGHT)
-        self._path = _path_to_body(max(reversed(containers), key=self._density_sum))
-        self._threshold = min(map(self._density.get, self._path))
+        self.path = _path_to_body(max(reversed(containers), key=self._density_sum))
+        self._threshold = min(map(self._density.get, self.path))
 
     def _density_sum(self, node: Node) -> float:
         weight = self._weights.get(node, 1.0) * (_ARTICLE_WEIGHT if node.tag == "article" else 1.0)
-        return weight * sum(map(self._density.get, node.children))
+        return weight * sum(self._trust[child] * self._density[child] for child in node.children)
+
+    def is_dense(self, node: Node) -> bool:
+        return self._density[node] >= self._threshold > 0
 
     def _kin(self, node: Node) -> set[Node]:
         """The siblings that may continue a node's text.
 
-        Those are loose paragraphs, containers just like it, and under a common headline any
-        container of paragraphs.
+        Those are loose paragraphs, containers just like it, under a common headline any container
+        of paragraphs, and in an ``article`` all of them.
         """
         parent = node.parent
+        if parent.tag == "article":
+            return set(parent.children) - {node}
         is_story = parent.tag != "main" and parent in self._lead_path[-1:]
 
         def is_akin(sibling: Node) -> bool:
@@ -139,18 +139,19 @@ class _Page:
     def _is_title(self, node: Node) -> bool:
         """Whether a node is the headline, or the box around it that stands beside the lead's."""
         is_beside_lead = node.parent in self._lead_path[-1:] and node not in self._weights
-        return node.tag == "h1" or (is_beside_lead and self._counts[node].has_headline)
+        titles = HEADINGS | {"header", "hgroup"} if node.parent.tag == "article" else {"h1"}
+        return node.tag in titles or (is_beside_lead and self._counts[node].has_headline)
 
     def _content(self) -> list[Node]:
-        """The core's subtree, widened to its article, or else by siblings that continue it."""
-        if article := next((node for node in self._path if node.tag == "article"), None):
-            return [article]
-        chosen = self._path[:1]
-        for node, parent in zip(self._path, self._path[1:]):
-            if node.tag == "main":
+        """The core's subtree, widened by the siblings that continue it and reach the threshold."""
+        chosen, is_whole = self.path[:1], False
+        for node, parent in zip(self.path, self.path[1:]):
+            # Around an element that says it is the whole story, only its headline is still sought.
+            is_whole |= node.tag in ("article", "main")
+            if is_whole and self._counts[node].has_headline:
                 break
             akin = self._kin(node)
-            if not any(self._density[each] >= self._threshold > 0 for each in akin):
+            if is_whole or not any(map(self.is_dense, akin)):
                 akin.clear()
             akin.update(each for each in parent.children if self._is_title(each))
             chosen = [
@@ -183,9 +184,40 @@ class _Page:
             stack.extend(reversed(node.children))
 
 
+def _is_chapter(node: Node) -> bool:
+    """Whether a box has paragraphs of its own, and is a section or has a heading."""
+    tags = {child.tag for child in node.children}
+    return node.tag != "form" and "p" in tags and (node.tag == "section" or bool(tags & HEADINGS))
+
+
+def _settle_labels(nodes: list[Node]) -> None:
+    """Mark the furniture, and let the densities overrule names that only sound like it.
+
+    Those are the names around the densest subtree, and hints on running text or dense chapters.
+    """
+    around_a_story = set()
+    for node in reversed(nodes):
+        if node.tag in ("article", "h1", "main") or node in around_a_story:
+            around_a_story.update((node, node.parent))
+    for node in nodes[1:]:
+        firm = Label.ROLE if node in around_a_story else Label.NAME
+        node.is_furniture = node.parent.is_furniture or node.label >= firm
+    if not any(node.label and not node.is_furniture for node in nodes):
+        return
+    trial = _Page(nodes)
+    around_the_core = set(trial.path)
+    for node in nodes[1:]:
+        is_text = node.tag not in _BOXES or (_is_chapter(node) and trial.is_dense(node))
+        if node in around_the_core or (node.label == Label.HINT and is_text):
+            node.label = Label.NONE
+        node.is_furniture |= node.parent.is_furniture or bool(node.label)
+
+
 def main_text_of(html: str) -> str:
     """The blocks of a page's article, each on a line with its white space collapsed."""
-    return "\n".join(filter(None, (" ".join(block.split()) for block in _Page(html).blocks())))
+    nodes = parse_page(html)
+    _settle_labels(nodes)
+    return "\n".join(filter(None, (" ".join(block.split()) for block in _Page(nodes).blocks())))
 
 
 def main_text(html: Column) -> Column:

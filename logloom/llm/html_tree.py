@@ -1,4 +1,4 @@
-"""A tolerant tree of a page's elements, with those marked that say they are not its content."""
+"""A tolerant tree of a page's elements, with what each says about being its content."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from enum import IntEnum
+from functools import lru_cache
 from html.parser import HTMLParser
 
 
@@ -49,13 +51,41 @@ _FURNITURE_ROLES = _names(
 )
 _FURNITURE_WORDS = _names(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent"
-    " cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination"
-    " popup promo related replies share sidebar social sponsor sponsored subscribe widget"
+    " cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice"
+    " pagination popup promo related replies share sidebar social sponsor sponsored subscribe"
+    " widget"
+)
+# Words that only say where or what shape a box is, and leave the meaning of its name unchanged.
+_BOX_WORDS = _names(
+    "area articles bar block bottom box buttons container form item left links list main page panel"
+    " posts reader right section site slot thread top user wrap wrapper"
 )
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+class Label(IntEnum):
+    """How firmly an element says that it is no content."""
+
+    NONE = 0
+    # A name such as ``has-sidebar`` or ``related-work``, in which another word may matter more.
+    HINT = 1
+    # A name such as ``user-comments``.
+    NAME = 2
+    # Its tag, its role, or that it is not shown at all.
+    ROLE = 3
+
+
+@lru_cache(maxsize=4096)
+def _label_of(name: str, within_article: bool) -> Label:
+    """What one class name or id says. Within an article, a header holds the article's own title."""
+    words = {word.lower() for word in _LABEL_WORD.findall(name)} - _BOX_WORDS
+    others = words - _FURNITURE_WORDS - (set() if within_article else {"header"})
+    if others == words:
+        return Label.NONE
+    return Label.HINT if others else Label.NAME
+
+
 @dataclass(eq=False, slots=True)
 class Node:
     """An element, or with the tag ``#text`` a run of characters."""
@@ -64,6 +94,7 @@ class Node:
     parent: Node | None
     text: str = ""
     style_class: str = ""
+    label: Label = Label.NONE
     is_furniture: bool = False
     children: list[Node] = field(default_factory=list)
 
@@ -85,7 +116,7 @@ class _TreeBuilder(HTMLParser):
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
         given = {name: value or "" for name, value in attrs}
-        node = Node(tag, self._current, "", given.get("class", ""), self._is_furniture(tag, given))
+        node = Node(tag, self._current, "", given.get("class", ""), self._label(tag, given))
         self._add(node)
         if tag not in _VOID:
             self._current = node
@@ -124,23 +155,20 @@ class _TreeBuilder(HTMLParser):
             self._current, self._depth = self._current.parent, self._depth - 1
         return True
 
-    def _is_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
-        if tag in _UNSEEN or tag in _FURNITURE_TAGS or "hidden" in attributes:
-            return True
-        if _HIDING_STYLE.search(attributes.get("style", "")):
-            return True
-        if attributes.get("role") in _FURNITURE_ROLES or tag == "form":
-            return True
+    def _label(self, tag: str, attributes: dict[str, str]) -> Label:
+        within_article = bool(self._open["article"])
+        is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
+        if is_hidden or tag in _UNSEEN or attributes.get("role") in _FURNITURE_ROLES:
+            return Label.ROLE
+        if tag in _FURNITURE_TAGS or (tag == "header" and not within_article):
+            return Label.ROLE
         if self._open["pre"] or self._open["code"]:
-            return False
+            return Label.NONE
         # A heading's id tends to spell its text, and says nothing about its role.
-        labels = ("class",) if tag in HEADINGS else ("class", "id")
-        label = " ".join(attributes.get(name, "") for name in labels)
-        words = {word.lower() for word in _LABEL_WORD.findall(label)}
-        # Within an article, a header holds the article's own title.
-        if (tag == "header" or "header" in words) and not self._open["article"]:
-            return True
-        return not words.isdisjoint(_FURNITURE_WORDS)
+        kinds = ("class",) if tag in HEADINGS else ("class", "id")
+        names = " ".join(attributes.get(kind, "") for kind in kinds).split()
+        least = Label.HINT if tag == "form" else Label.NONE
+        return max([least, *(_label_of(name, within_article) for name in names)])
 
 
 def parse_page(html: str) -> list[Node]:

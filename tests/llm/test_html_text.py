@@ -2,6 +2,7 @@
 
 import html
 import math
+import random
 import re
 import time
 
@@ -54,6 +55,28 @@ LAYOUTS = {
     ),
     "unclosed tags": f"<title>Tab</title><div><h1>Title</h2><p><b>{ONE}<br><p>Short.</i><p>{TWO}",
     "line breaks": f"<div>{LINKS}</div><div>Title<br>{ONE}<br><br>Short.<br/>{TWO}</div>",
+    "section with a sidebar": f"<section class='with-sidebar'><article>{STORY}</article></section>",
+    "wrapper named like a sidebar": f"<div class='sidebar-left'><div>{STORY}</div>{LINKS}</div>",
+    "category as a class": (
+        f"{LINKS}<article class='post category-social'>{STORY.replace('h1', 'h2')}</article>"
+    ),
+    "page in a form": f"<form>{LINKS}<div>{STORY.replace('h1', 'h2')}</div></form>",
+    "headline above the wrapper": (
+        f"<h1>Title</h1><div class='content has-sidebar'><article><p>{ONE}<p>Short.<p>{TWO}"
+        f"</article><div class='sidebar'><p>{THREE}</div></div>"
+    ),
+    "names that only sound like furniture": (
+        f"<article><h1>Title</h1><p>{ONE}<p>Sh<span class='share-price'>ort</span>."
+        f"<section id='related-work'><p>{TWO}</section></article>"
+    ),
+    "comments within": f"<article>{STORY}<div id='disqus_thread'>{REMARKS}</div></article>",
+    "comments as articles": (
+        f"<div>{STORY}</div><div class='comments'>{REMARKS.replace('div', 'article')}</div>"
+    ),
+    "an offer within": f"<article>{STORY}<div class='summer-promo'>{THREE}</div></article>",
+    "boxes in an article": (
+        f"<article><h2>Title</h2><div><p>{ONE}<p>Short.</div><div>{LINKS}</div><div>{TWO}</div>"
+    ),
 }
 
 
@@ -67,6 +90,74 @@ def test_inline_markup_references_and_white_space():
     assert main_text_of(page) == "Fish & chips! See <p>\na\nb"
 
 
+def random_box(pick: random.Random, depth: int) -> tuple:
+    """A tag and its children or its text."""
+    if depth and pick.random() < 0.6:
+        return "div", [random_box(pick, depth - 1) for _ in range(pick.randint(1, 4))]
+    text = prose(pick.random(), pick.choice([1, 3, 40]))
+    return "p", [("a", text)] if pick.random() < 0.4 else text
+
+
+def markup_of(node: tuple) -> str:
+    tag, inner = node
+    return f"<{tag}>{inner if isinstance(inner, str) else ''.join(map(markup_of, inner))}</{tag}>"
+
+
+def counts_of(node: tuple) -> Counts:
+    tag, inner = node
+    if isinstance(inner, str):
+        return Counts(len(inner), len(inner) * (tag == "a"))
+    below = list(map(counts_of, inner))
+    return Counts(
+        sum(each.characters for each in below),
+        sum(each.link_characters for each in below),
+        sum(each.tags + 1 for each in below),
+        sum(each.link_tags + (child[0] == "a") for each, child in zip(below, inner)),
+    )
+
+
+def text_by_recursion(body: tuple) -> str:
+    def density(node: tuple) -> float:
+        return counts_of(node).density(counts_of(body))
+
+    def paths(node: tuple) -> list[list]:
+        boxes = (child for child in node[1] if child[0] == "div")
+        return [[node], *([node, *path] for box in boxes for path in paths(box))]
+
+    path = max(reversed(paths(body)), key=lambda each: sum(map(density, each[-1][1])))
+    threshold = min(map(density, path))
+
+    def lines(node: tuple) -> list[str]:
+        counts, (tag, inner) = counts_of(node), node
+        if isinstance(inner, str):
+            return [inner]
+        is_links = tag != "p" and 2 * counts.link_characters > counts.characters
+        if is_links and not (0 < density(node) >= threshold):
+            return []
+        return [line for child in inner for line in lines(child)]
+
+    def widened(node: tuple, *below: tuple) -> list[str]:
+        if not below:
+            return lines(node)
+        goes_on = any(each[0] == "p" and density(each) >= threshold > 0 for each in node[1])
+        kept = (each for each in node[1] if each is below[0] or (goes_on and each[0] == "p"))
+        return sum((widened(*below) if each is below[0] else lines(each) for each in kept), [])
+
+    return "\n".join(widened(*path))
+
+
+def test_unlabelled_pages_follow_a_plain_recursive_statement_of_the_method():
+    pick = random.Random(3)
+    for _ in range(300):
+        body = "body", [random_box(pick, 3) for _ in range(3)]
+        assert main_text_of(markup_of(body)) == text_by_recursion(body)
+
+
+def test_of_two_equally_dense_boxes_the_last_wins():
+    first, second = (f"<div>{f'<p>{text}' * 4}</div>" for text in (ONE, ONE[::-1]))
+    assert main_text_of(first + second) == "\n".join([ONE[::-1]] * 4)
+
+
 def test_density_follows_its_formula():
     base = math.log(200 / 150 * 50 + 400 / 1000 * 200 + math.e)
     density = Counts(200, 50, 8, 2).density(Counts(1000, 400, 50, 20))
