@@ -20,7 +20,13 @@ from logloom.llm.documents import KEY, boxed, document_id, document_key, unboxed
 from logloom.operators.joins import LookupTable
 from logloom.scratch import materialize
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+# Scripts without spaces between words: Thai and Lao, Myanmar, Khmer, kana, and Chinese characters.
+_UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{323AF}"
+)
+_LETTER = r"\p{L}\p{M}\p{N}"
+_WORD = rf"[a-z[{_LETTER}&&[^{_UNSPACED}]]]+|[{_LETTER}]"
 _PIECE_WORDS = 256
 _BROADCAST_WORDS = 1_000_000
 _CROWDED_ABOVE = 64
@@ -31,11 +37,13 @@ class OverlapRule:
     """An overlap is ``window`` words in a row, of which at most ``substitutions`` differ.
 
     The masks must be lossless: however the substitutions fall, some mask fits between them.
+    Raise ``min_words`` to ignore items so short that clean documents would hold them by chance.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1101111", "110010111")
+    min_words: int = 1
 
     def __post_init__(self) -> None:
         if not all("1" in mask and set(mask) <= {"0", "1"} for mask in self.masks):
@@ -55,9 +63,13 @@ class OverlapRule:
         )
 
     def tolerance(self, length: int) -> int:
-        """The substitutions allowed in ``length`` words, up to a window; -1 if no mask fits."""
+        """The substitutions allowed in ``length`` words, up to a window."""
         in_proportion = range(self.substitutions * length // self.window + 1)
-        return max((n for n in in_proportion if self._is_lossless(length, n)), default=-1)
+        return max((n for n in in_proportion if self._is_lossless(length, n)), default=0)
+
+    def for_length(self, length: int) -> OverlapRule:
+        """The rule for items of ``length`` words: a mask of all ones if none of these fits."""
+        return self if self._is_lossless(length, 0) else OverlapRule(length, 0, ("1" * length,))
 
     def hole_patterns(self, length: int) -> list[int]:
         """Every set of places, as bits, at which ``length`` words are allowed to differ."""
@@ -114,6 +126,7 @@ def _benchmark_pieces(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     items = (
         benchmark.groupBy(_words().alias("words"))
         .agg(F.min(F.col("item_id").cast("bigint")).alias("item_id"))
+        .where(F.size("words") >= max(rule.min_words, 1))
         .withColumn("window", F.least(F.size("words"), F.lit(rule.window)))
     )
     tolerances = F.lit([rule.tolerance(length) for length in range(rule.window + 1)])
@@ -145,6 +158,18 @@ def _broadcast_blocks(pieces: DataFrame, most_words: int) -> Iterator[DataFrame]
         blocks = blocks * largest // most_words + 1
 
 
+def _blocks_by_rule(
+    benchmark: DataFrame, rule: OverlapRule, most_words: int
+) -> Iterator[tuple[DataFrame, OverlapRule]]:
+    """Blocks of pieces, each with the rule whose masks find them."""
+    pieces, windows = _benchmark_pieces(benchmark, rule), {rule: []}
+    for (window,) in pieces.select("window").distinct().collect():
+        windows.setdefault(rule.for_length(window), []).append(window)
+    for own_rule, lengths in windows.items():
+        blocks = _broadcast_blocks(pieces.where(F.col("window").isin(lengths)), most_words)
+        yield from ((block, own_rule) for block in blocks)
+
+
 def _starts_around_hit(rule: OverlapRule) -> tuple[Column, Column]:
     """Where in ``words`` the first and the last ``window`` start that can hold a hit's seed."""
     place, window = F.col("place"), F.col("window")
@@ -304,8 +329,8 @@ def match_benchmark(
     """What ``find_overlaps`` lists, in the compact form that suffices to report and to filter."""
     texts = docs.select(*document_key(), document_id(), _words().alias("words"))
     found, passages, items = [], [], []
-    for pieces in _broadcast_blocks(_benchmark_pieces(benchmark, rule), broadcast_words):
-        index = _with_seeds(pieces, "item_words", "item_place", rule).dropna(subset="seed")
+    for pieces, own_rule in _blocks_by_rule(benchmark, rule, broadcast_words):
+        index = _with_seeds(pieces, "item_words", "item_place", own_rule).dropna(subset="seed")
         crowded = materialize(
             index.groupBy("seed")
             .agg(F.count("*").alias("places"), F.collect_set("window").alias("windows"))
@@ -314,10 +339,10 @@ def match_benchmark(
         )
         if not crowded.isEmpty():
             index = index.join(crowded, "seed", "left_anti")
-            passages.append(materialize(_passages(texts, crowded, rule)))
+            passages.append(materialize(_passages(texts, crowded, own_rule)))
             item_texts = pieces.withColumnRenamed("item_words", "words")
-            items.append(materialize(_passages(item_texts, crowded, rule)))
-        found.append(materialize(_alignments_by_seed(texts, pieces, index, rule)))
+            items.append(materialize(_passages(item_texts, crowded, own_rule)))
+        found.append(materialize(_alignments_by_seed(texts, pieces, index, own_rule)))
     if not passages:
         return Overlaps(_merged(_union(found), *KEY, "doc_id"))
     overlaps = _overlaps_by_variant(_union(passages), _union(items), rule, crowded_above)
@@ -343,11 +368,13 @@ def find_overlaps(
 
     Besides the document's key, the columns are ``doc_id``, ``item_id``, the range ``first_word``
     to ``end_word`` of the document's words, and the fewest ``substitutions`` of a window in it.
-    Words are runs of letters and digits, compared in lower case.
+    Words are runs of letters and digits, compared in lower case. In scripts without spaces, such as
+    Chinese, each character is a word.
 
     An item shorter than the window must occur whole, within ``rule.tolerance``. One shorter than
-    every mask, null and empty ones included, is no evidence and matches nothing. Items with the
-    same words count once, under their least id. Odd documents: see ``logloom.llm.documents``.
+    every mask must occur exactly, and each such length costs a further scan. An item without words,
+    or null, matches nothing. Items with the same words count once, under their least id. Odd
+    documents: see ``logloom.llm.documents``.
 
     The corpus is scanned but never shuffled. A benchmark of more than ``broadcast_words`` words
     is matched in blocks of that size, each with scans of its own. A seed that a block has at more

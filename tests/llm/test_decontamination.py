@@ -15,9 +15,16 @@ from logloom.llm.decontamination import (
     match_benchmark,
 )
 from logloom.sources.tables import small_table
-from tests.llm.corpora import ODD_ROWS, corpus, prose, stored_documents, with_clashes
+from tests.llm import corpora
+from tests.llm.corpora import ODD_ROWS, corpus, stored_documents, with_clashes
 from tests.support import assert_same_rows, rows_of, table_rows
 
+
+def prose(seed: int, words: int) -> str:
+    """Without the Chinese syllable, which would be a word of its own."""
+    return corpora.prose(seed, words).replace("語", "ж")
+
+
 RULE = OverlapRule()
 ITEMS = [(1, prose(1, 13)), (2, prose(2, 700)), (3, prose(3, 8)), (4, prose(4, 3)), (5, None)]
 
@@ -71,7 +78,7 @@ def test_odd_rows_and_partial_items_match_brute_force(spark, limits):
     items = benchmark(spark, [*ITEMS, (6, ITEMS[0][1])])
     found = find_overlaps(docs, items, **limits)
     counts = [sum(overlaps_by_brute_force(text, item) for _, item in ITEMS) for _, text in rows]
-    assert sum(counts) == 5
+    assert sum(counts) == 6
 
     report = contamination_report(docs, found)
     expected = [(doc_id, count > 0, count) for (doc_id, _), count in zip(rows, counts)]
@@ -121,6 +128,19 @@ def test_the_report_does_not_depend_on_which_seeds_count_as_crowded(spark):
         assert found.direct.count() + found.shared.count() < 10 * len(items)
 
 
+def test_short_items_and_scripts_without_spaces_are_matched(spark):
+    # Made up for the test: a short question, and one in Chinese.
+    question = "在下列四位科学家当中，哪一位最早提出了自然选择的理论？"
+    items = benchmark(spark, [(1, "who wrote the origin of species"), (2, question)])
+    texts = ["So: Who wrote 'The Origin of Species'?", "who wrote the origin of spices"]
+    texts += [f"请回答{question}谢谢", question.replace("四", "五"), "自然选择的理论"]
+    docs = corpus(spark, enumerate(texts))
+    found = find_overlaps(docs, items).select("doc_id", "item_id")
+    assert_same_rows(found, [(0, 1), (2, 2), (3, 2)])
+    choosy = find_overlaps(docs, items, OverlapRule(min_words=7))
+    assert_same_rows(choosy.select("doc_id"), [(2,), (3,)])
+
+
 def test_an_item_without_an_id_still_contaminates(spark):
     docs = corpus(spark, [(1, ITEMS[0][1])])
     found = find_overlaps(docs, benchmark(spark, [(None, ITEMS[0][1])]))
