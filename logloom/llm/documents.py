@@ -5,7 +5,8 @@ A corpus has the columns ``doc_id`` and ``text``. All operators treat odd rows a
 - A null text is an empty text, and a text of any length is processed whole.
 - Rows that share an id, or have none, are different documents if their texts differ. They are
   ordered by a hash of the text, and rows without an id come after all others.
-- Rows with the same id and text are one document listed twice, and each gets the same result.
+- Rows with the same id and text each get the same result. Operators that compare documents take
+  them for one, whereas those that count, pack or store text take every row.
 - Other columns, whatever their names, are ignored by reports and passed on by filters.
 - An empty corpus gives an empty result with the usual columns.
 """

@@ -45,7 +45,7 @@ def test_stored_documents_are_tiled_with_little_padding(spark, data_dir):
     assert max(lengths.values()) == 2048 and lengths.total() > 0.99 * 2048 * len(lengths)
 
 
-def test_odd_rows_and_a_crowd_of_copies_are_spread_over_shards(spark):
+def test_odd_rows_and_a_crowd_of_copies_are_spread_over_chains(spark):
     rows = ODD_ROWS + [(7, prose(7, 50))] * 600
     docs, encoder = corpus(spark, rows), queries.packing_encoder()
     packed = pack_documents(docs, encoder, window=100, shard_tokens=20_000)
@@ -61,7 +61,7 @@ def test_odd_rows_and_a_crowd_of_copies_are_spread_over_shards(spark):
 
 
 @pytest.mark.parametrize("doc_id", ["id", "NULL"])
-def test_a_crowd_of_empty_texts_never_fills_one_shard(spark, doc_id):
+def test_a_crowd_of_empty_texts_is_spread_over_chains(spark, doc_id):
     docs = spark.range(60_000).selectExpr(f"{doc_id} AS doc_id", "'' AS text")
     pieces = pack_documents(docs, queries.packing_encoder(), with_ids=False).collect()
     assert sequence_lengths(pieces).total() == len(pieces) == 60_000
@@ -129,5 +129,29 @@ def test_all_terms_of_a_seed_decide_its_neighbor(spark):
     assert rows_of(packed.select("doc_id", "length")) == [(0, 125), (2, 61), (1, 61)]
 
 
+def test_one_chain_equals_a_plain_greedy_packer_with_ties_to_the_least_id(spark):
+    rows = [(n, prose(n % 9, 3 + n % 9)) for n in range(18)]
+    documents = dict(ids_by_document(rows))
+    total = sum(map(len, documents.values()))
+    holders = Counter(term for ids in documents.values() for term in set(ids))
+
+    def bm25(seed: int, other: int) -> float:
+        counts = Counter(documents[other])
+        damping = 1.2 * (0.25 + 0.75 * len(documents[other]) * len(rows) / total)
+        rarity = {term: math.log((len(rows) + 1) / (holders[term] + 0.5)) for term in holders}
+        return sum(rarity[t] * counts[t] / (counts[t] + damping) for t in set(documents[seed]))
+
+    window, order, seed, placed = total // 5 + 1, [0], 0, len(documents[0])
+    while unused := [n for n in documents if n not in order]:
+        filled = placed % window
+        order.append(max(unused, key=lambda n: bm25(seed, n)) if filled else unused[0])
+        placed += len(documents[order[-1]])
+        if not filled or filled + len(documents[order[-1]]) > window:
+            seed = order[-1]
+    packed = pack_documents(corpus(spark, rows), queries.packing_encoder(), window=window)
+    first_pieces = packed.where("start = 0").orderBy("sequence_id", "offset")
+    assert [piece.doc_id for piece in first_pieces.collect()] == order
+
+
 def test_an_empty_corpus_has_no_pieces(spark):
     assert pack_documents(corpus(spark, []), queries.packing_encoder()).isEmpty()

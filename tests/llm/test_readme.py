@@ -24,5 +24,6 @@ def test_from_archives_to_token_files(spark, tmp_path):
     [script] = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
     exec(script.replace('"out/', f'"{tmp_path}/'), names)
     assert_same_rows(names["docs"], [(0, texts[0]), (3, texts[3])])
+    assert_same_rows(names["families"].select("component_id"), zip([0, 0, 2, 3]))
     assert names["scores"].count() == 2
     assert names["tenth_token"] == names["sequences"].orderBy("sequence_id").first().input_ids[9]
