@@ -70,14 +70,12 @@ class StatisticsStore:
         return {name: DataType.fromDDL(known[name]) for name in columns or known}
 
     def _combined(self, columns: Sequence[str], where: Column | str, *, apart: bool) -> DataFrame:
-        types, stored = self.column_types(columns), self._stored(where)
-        current = F.map_from_arrays(
-            F.lit(list(types)), F.lit([each.simpleString() for each in types.values()])
-        )[F.col("column_name")]
-        outdated = F.concat(F.lit("Some statistics are of an earlier type of "), "column_name")
-        is_wanted = F.when(current != F.col("data_type"), F.raise_error(outdated))
-        chosen = stored.where(is_wanted.otherwise(current.isNotNull()))
-        by = stored.schema["partition"].dataType.names if apart else []
+        types = self.column_types(columns)
+        chosen = self._stored(where).where(F.col("column_name").isin(list(types)))
+        for name, stored_type in chosen.select("column_name", "data_type").distinct().collect():
+            if stored_type != types[name].simpleString():
+                raise ValueError(f"Some statistics are of an earlier type of {name}: {stored_type}")
+        by = chosen.schema["partition"].dataType.names if apart else []
         return with_typed_extremes(merge_stats(chosen, list(types), by), types).drop(_WHOLE_TABLE)
 
     def by_partition(self, columns: Sequence[str] = (), where: Column | str = "true") -> DataFrame:

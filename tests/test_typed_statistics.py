@@ -102,6 +102,7 @@ def test_a_refresh_replaces_just_its_columns_and_partitions(spark, store):
         [("a", 1, 1), ("a", 2, 8), ("a", None, 9)]
         + [("b", 1, 1), ("b", 2, 2), ("b", 3, 3), ("b", None, 4)],
     )
+    assert rows_of(store.merged(["b"]).select("column_name", "max_number")) == [("b", 4)]
 
 
 def test_an_empty_table_still_has_its_columns_and_no_others(spark, store):
@@ -120,5 +121,5 @@ def test_statistics_of_a_column_s_earlier_type_are_never_merged(spark, store):
     store.refresh(spark.sql("SELECT 1 AS part, 10 AS size"), ["part"])
     store.refresh(spark.sql("SELECT 2 AS part, 'ten' AS size"), ["part"], where="part = 2")
     assert store.merged(where="part = 2").first().min_text == "ten"
-    with pytest.raises(Exception, match="earlier type of size"):
-        store.merged().collect()
+    with pytest.raises(ValueError, match="earlier type of size"):
+        store.merged()
