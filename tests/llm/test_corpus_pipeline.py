@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from logloom.sources.tables import small_table
 from tests.llm.corpora import ODD_ROWS, corpus, prose
-from tests.support import rows_of, visible_files
+from tests.support import assert_same_rows, rows_of, visible_files
 
 CLEAN = {n: prose(n, 100 + 10 * n) for n in range(50)}
 ITEM = prose(900, 30)
@@ -15,6 +15,9 @@ JUNK = {100 + n: "BUY!! NOW$$ " * (20 + n) for n in range(20)}
 COPIES = {200: CLEAN[1], 201: CLEAN[49].replace(" ", "\t", 3)}
 QUOTING = {300: f"{prose(300, 90)}/{PASSAGE}"}
 LEAKING = {400: f"{prose(400, 90)} {ITEM}"}
+# What each filter leaves of the odd rows that hold prose. The one listed twice is its own copy.
+KEPT_ODD_ROWS = dict.fromkeys(["quality", "repeated_passages", "decontamination"], ODD_ROWS[3:9])
+KEPT_ODD_ROWS["near_duplicates"] = set(ODD_ROWS[3:9])
 
 
 @pytest.fixture(scope="module")
@@ -59,3 +62,6 @@ def test_stages_take_odd_and_empty_input(spark, tables, name, rows):
     assert name == "packing" or result.dtypes == docs.dtypes
     doc_ids = {doc_id for (doc_id,) in rows_of(result.select("doc_id"))}
     assert doc_ids >= {9004, 9005, 9006, None} if rows else not doc_ids
+    if rows and name in KEPT_ODD_ROWS:
+        worded = result.where("trim(BOTH ' \t\n' FROM text) <> '' AND doc_id IS DISTINCT FROM -5")
+        assert_same_rows(worded.select("doc_id", "text"), KEPT_ODD_ROWS[name])

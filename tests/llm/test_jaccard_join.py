@@ -106,8 +106,12 @@ def test_a_large_family_takes_few_verifications_and_none_twice(spark, monkeypatc
     assert len(set(verified)) == len(verified) < 3000
 
 
-def test_an_empty_corpus_and_senseless_rules(spark):
-    assert similarity_groups(corpus(spark, [])).collect() == []
+@pytest.mark.parametrize("rows", [[], ODD_ROWS[:3], [(1, "nothing shared")]])
+def test_corpora_in_which_nothing_can_meet(spark, rows):
+    assert_same_rows(similarity_groups(corpus(spark, rows)), _plain_groups(rows))
+
+
+def test_senseless_rules_are_refused():
     for wrong in ({"similarity": 0}, {"similarity": 1.1}, {"shingle_words": 0}):
         with pytest.raises(ValueError):
             JaccardRule(**wrong)

@@ -58,6 +58,24 @@ def test_summed_normal_equations_give_the_direct_ridge_fit(model):
     assert model.weights == pytest.approx(direct, abs=1e-7)
 
 
+def test_scores_equal_those_from_refitting_without_each_example(spark, model):
+    features = model.features(np.array([measure(text.encode()) for _, text in GOOD + JUNK]))
+    labels = np.array([label for _, label in LABELS])
+
+    def fitted(kept: np.ndarray) -> np.ndarray:
+        kernel = features[kept] @ features[kept].T + 0.03 * np.eye(kept.sum())
+        return features[kept].T @ np.linalg.solve(kernel, labels[kept])
+
+    left_out = [row @ fitted(kept) for row, kept in zip(features, ~np.eye(len(labels), dtype=bool))]
+    curve = isotonic_curve([(score, label, 1) for score, label in sorted(zip(left_out, labels))])
+    assert model.curve_scores == pytest.approx(curve[0])
+
+    mixed = [(n, f"{prose(n, 60 - 3 * n)} {'BUY!! NOW$$ ' * n}") for n in range(20)]
+    ridge = model.features(np.array([measure(text.encode()) for _, text in mixed]))
+    expected = np.interp(ridge @ fitted(labels >= 0), *curve)
+    assert scores(spark, model, mixed) == pytest.approx(expected, abs=1e-6)
+
+
 def test_features_approximate_a_gaussian_kernel(model):
     points = np.array([measure(text.encode()) for _, text in GOOD + JUNK])
     scaled = points / (np.maximum(points.std(axis=0), 0.05) * 5.0)
