@@ -1,30 +1,54 @@
-"""Exact BM25 search over an index in shards: each query is scored against every shard."""
+"""BM25 search over an index in shards: each query is scored against every shard."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from logloom.llm.arrays import pack, unpack
-from logloom.llm.tasks import Columns, bounds_of, even_runs, map_batches, map_groups
-
-SHARD_SCHEMA = "numbers binary, lengths binary, terms binary, holders binary, counts binary"
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from logloom.functions.numbers import quotient
+from logloom.llm.arrays import BLOCK_TABLE, pack, scramble, unpack
+from logloom.llm.tasks import (
+    Columns,
+    as_matrix,
+    bounds_of,
+    even_runs,
+    map_batches,
+    map_groups,
+    map_rows,
+)
+from logloom.scratch import Workspace
+
+_SHARD_FIELDS = ["numbers", "lengths", "terms", "holders", "counts"]
+_SHARD_SCHEMA = "shard int, " + ", ".join(f"{name} binary" for name in _SHARD_FIELDS)
+_QUERY_FIELDS = ["query", "origin", "block", "group"]
+_RANKING_SCHEMA = (
+    "query bigint, origin bigint, block int, group int, keys array<bigint>, sizes array<int>"
+)
 
 # The usual BM25 constants: how fast repeats of a term saturate, and how much length counts.
 _K1, _B = 1.2, 0.75
-# Weights are multiples of this, so that their sums are the same in any order and ties stay ties.
-_WEIGHT_UNIT = 2.0**-32
 # A term that more than this share of all query-document pairs have goes into a matrix product.
 _DENSE_SHARE = 1 / 256
-_TERMS_AT_ONCE = 512
-_POSTINGS_AT_ONCE = 1 << 17
-_QUERIES_PER_ROW = 64
-_RANKING_SCHEMA = "first int, queries int, scores binary, numbers binary"
+# However short, a document takes the room of this many tokens in a shard, which bounds its rows.
+_LEAST_LOAD = 128
+_TERMS_AT_ONCE = 2048
+_POSTINGS_AT_ONCE = 1 << 16
+_SCORES_AT_ONCE = 1 << 22
+_QUERIES_AT_ONCE = 1024
+_QUERIES_PER_TASK = 4096
+_RESULTS_PER_TASK = 1 << 19
+_SHARDS_PER_TASK = 16
+_RANKINGS_PER_MERGE = 8
+# A result is one integer: a score of 24 bits above these bits, which settle ties.
+_TIE_BITS = 39
+_TIE_MASK = (1 << _TIE_BITS) - 1
 
 
 @dataclass(frozen=True)
@@ -33,11 +57,26 @@ class CorpusWeights:
 
     rarity: np.ndarray
     mean_length: float
+    score_type: type
 
     @classmethod
-    def of(cls, documents_with_term: np.ndarray, documents: int, tokens: int) -> CorpusWeights:
-        odds = (documents - documents_with_term + 0.5) / (documents_with_term + 0.5)
-        return cls(np.log1p(odds), tokens / max(documents, 1))
+    def of(
+        cls, holders: np.ndarray, documents: int, tokens: int, score_type: type = np.float64
+    ) -> CorpusWeights:
+        odds = (documents - holders + 0.5) / (holders + 0.5)
+        return cls(np.log1p(odds), tokens / max(documents, 1), score_type)
+
+    @property
+    def unit(self) -> float:
+        """Weights are multiples of this, so sums are exact in any order and ties stay ties."""
+        highest_score = self.rarity.max() * (_K1 + 1) * self.mean_length / (_K1 * _B)
+        return 2.0 ** (math.frexp(highest_score)[1] - np.finfo(self.score_type).nmant)
+
+
+def id_arrays(packed: pa.Array | pa.ChunkedArray, id_limit: int) -> list[np.ndarray]:
+    """The token ids in each binary value, which holds them in the narrowest type that fits."""
+    id_type = np.min_scalar_type(id_limit)
+    return [np.frombuffer(ids.as_buffer(), id_type) for ids in packed]
 
 
 def postings(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -51,12 +90,6 @@ def postings(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.nd
     return keys >> bits, keys & ((1 << bits) - 1), counts
 
 
-def shard_row(numbers: np.ndarray, documents: list[np.ndarray]) -> Columns:
-    """The row of ``SHARD_SCHEMA`` for documents that have these numbers in the corpus."""
-    parts = numbers, np.array(list(map(len, documents))), *postings(documents)
-    return [[pack(part.astype(np.uint32))] for part in parts]
-
-
 class InvertedIndex:
     """The BM25 weight of every term in every document of one shard."""
 
@@ -88,7 +121,8 @@ class InvertedIndex:
         self._bounds = bounds_of(self._held)
         damping = _K1 * (1 - _B + _B * lengths / weights.mean_length)
         saturation = counts * (_K1 + 1) / (counts + damping[holders])
-        self._weights = np.rint(weights.rarity[terms] * saturation / _WEIGHT_UNIT) * _WEIGHT_UNIT
+        self._weights = np.rint(weights.rarity[terms] * saturation / weights.unit) * weights.unit
+        self._score_type = weights.score_type
 
     def _sums(self, terms: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """A matrix with a column per document, and each term's weights added to its row."""
@@ -96,20 +130,21 @@ class InvertedIndex:
         starts = bounds_of(sizes)
         places = np.arange(starts[-1]) + (self._bounds[terms] - starts[:-1]).repeat(sizes)
         cells = (rows * self._size).repeat(sizes) + self._holders[places]
-        return np.bincount(cells, self._weights[places], height * self._size).reshape(height, -1)
+        sums = np.bincount(cells, self._weights[places], height * self._size)
+        return sums.astype(self._score_type, copy=False).reshape(height, -1)
 
     def score_matrix(self, queries: list[np.ndarray]) -> np.ndarray:
         """Each document's BM25 score, in a row for each query of distinct terms."""
         terms = np.concatenate(queries).astype(np.int64)
         askers = np.arange(len(queries)).repeat(list(map(len, queries)))
-        scores = np.zeros((len(queries), self._size))
+        scores = np.zeros((len(queries), self._size), self._score_type)
         pairs = np.bincount(terms, minlength=len(self._held)) * self._held
         is_common = pairs > scores.size * _DENSE_SHARE
         common, columns = np.flatnonzero(is_common), (np.cumsum(is_common) * is_common - 1)[terms]
         for first in range(0, len(common), _TERMS_AT_ONCE):
             some = common[first : first + _TERMS_AT_ONCE]
             chosen = np.flatnonzero((columns >= first) & (columns < first + len(some)))
-            asked = np.zeros((len(queries), len(some)))
+            asked = np.zeros((len(queries), len(some)), self._score_type)
             asked[askers[chosen], columns[chosen] - first] = 1
             scores += asked @ self._sums(some, np.arange(len(some)))
         rare = np.flatnonzero(columns < 0)
@@ -124,70 +159,188 @@ class InvertedIndex:
         return self.score_matrix([terms])[0]
 
 
-class _Ranking(NamedTuple):
-    """Scores and numbers of documents, in a row for each query."""
+def _hashes(numbers: np.ndarray) -> np.ndarray:
+    return (scramble(numbers.astype(np.uint64)) >> np.uint64(32)).astype(np.uint32)
 
-    scores: np.ndarray
-    numbers: np.ndarray
 
-    @classmethod
-    def of_row(cls, row: dict) -> _Ranking:
-        scores, numbers = np.frombuffer(row["scores"]), np.frombuffer(row["numbers"], np.uint32)
-        return cls(scores.reshape(row["queries"], -1), numbers.reshape(row["queries"], -1))
-
-    def as_row(self, first: int) -> Columns:
-        return [first], [len(self.scores)], [self.scores.tobytes()], [self.numbers.tobytes()]
-
-
-def _best_of(rankings: list[_Ranking], count: int) -> _Ranking:
-    """Each query's ``count`` best documents, in any order; among equals, the least numbers."""
-    scores, numbers = map(np.hstack, zip(*rankings))
-    if scores.shape[1] <= count:
-        return _Ranking(scores, numbers)
-    least = np.partition(scores, -count)[:, [-count]]
-    kept = scores >= least
-    surplus = kept.sum(axis=1) - count
-    for row in np.flatnonzero(surplus):
-        tied = np.flatnonzero(scores[row] == least[row])
-        kept[row, tied[np.argsort(numbers[row, tied])[-surplus[row] :]]] = False
-    cells = np.flatnonzero(kept).reshape(-1, count)
-    return _Ranking(scores.take(cells), numbers.take(cells))
-
-
-def search(
-    shards: DataFrame,
-    weights: CorpusWeights,
-    queries: list[np.ndarray],
-    is_wanted: np.ndarray,
-    count: int,
-) -> np.ndarray:
-    """For each query, the numbers of the ``count`` best wanted documents of all shards, in order.
-
-    Among documents with equal scores the least number comes first.
-    """
-    wanted_bits = np.packbits(is_wanted)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        wanted = np.unpackbits(wanted_bits).view(bool)
-        best = {first: [] for first in range(0, len(queries), _QUERIES_PER_ROW)}
-        for row in (row for batch in batches for row in zip(*batch.columns)):
-            packed_numbers, *parts = (field.as_py() for field in row)
-            numbers = unpack(packed_numbers, np.uint32)
-            if not (kept := wanted[numbers]).any():
-                continue
-            scores = InvertedIndex.of_row(parts, kept, weights).score_matrix(queries)
-            for first, so_far in best.items():
-                some = scores[first : first + _QUERIES_PER_ROW]
-                found = _Ranking(some, np.tile(numbers[kept], (len(some), 1)))
-                best[first] = [_best_of([*so_far, found], count)]
-        return (ranking.as_row(first) for first, found in best.items() for ranking in found)
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    bounds = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(bounds, matrix.ravel())
+
+
+def _sizes_of(numbers: np.ndarray, known: pa.Table) -> pa.ChunkedArray:
+    """The ``size`` in the first row of ``known`` with each ``number``, or null."""
+    return known["size"].take(pc.index_in(numbers, known["number"])).cast(pa.int32())
+
+
+class _Rankings:
+    """The best documents that each of some queries has met so far, as keys; -1 stands for none."""
+
+    def __init__(self, queries: pa.Table, weights: CorpusWeights, count: int):
+        self._terms = list(map(np.unique, id_arrays(queries["ids"], len(weights.rarity))))
+        self._origins = queries["origin"].to_numpy()
+        self._slices = _hashes(queries["query"].to_numpy())
+        self._masks = ((1 << queries["halvings"].to_numpy()) - 1).astype(np.uint32)
+        self._unit, self._count = weights.unit, count
+        self._keys = np.full((len(queries), count), -1)
+
+    def meet(self, index: InvertedIndex, numbers: np.ndarray) -> None:
+        step = min(_SCORES_AT_ONCE // len(numbers) + 1, _QUERIES_AT_ONCE)
+        for run in even_runs(np.ones(len(self._terms), int), step):
+            scores = index.score_matrix(self._terms[run])
+            sliced = np.flatnonzero(self._masks[run])
+            differing = self._slices[run][sliced, None] ^ _hashes(numbers)
+            scores[sliced] *= differing & self._masks[run][sliced, None] == 0
+            self._keep_best(run, scores, numbers)
+
+    def _keep_best(self, run: slice, scores: np.ndarray, numbers: np.ndarray) -> None:
+        """Only scores that reach a query's worst kept one are turned into keys."""
+        count = self._count
+        least = ((self._keys[run].min(axis=1) >> _TIE_BITS) * self._unit).astype(scores.dtype)
+        if least.min() < 0 and len(numbers) > count:
+            least = np.partition(scores, -count)[:, -count]
+        cells = np.flatnonzero(scores >= least[:, None])
+        rows, columns = np.divmod(cells, len(numbers))
+        points = (scores.take(cells) / self._unit).astype(np.int64)
+        nearness = (self._origins[run][rows] - numbers[columns] - 1) & _TIE_MASK
+        found = np.bincount(rows, minlength=len(scores))
+        keys = np.full((len(scores), found.max()), -1)
+        keys[rows, np.arange(len(rows)) - bounds_of(found)[rows]] = points << _TIE_BITS | nearness
+        self._keys[run] = np.partition(np.hstack([self._keys[run], keys]), -count)[:, -count:]
+
+    def best_first(self, sizes: pa.Table) -> tuple[pa.ListArray, pa.ListArray]:
+        """Each query's keys and the sizes of their documents, which are 0 where there is none."""
+        keys = -np.sort(-self._keys)
+        numbers = (self._origins[:, None] - keys - 1) & _TIE_MASK
+        found = _sizes_of(numbers.ravel(), sizes).fill_null(0).to_numpy().reshape(keys.shape)
+        return _as_lists(keys), _as_lists(found * (keys >= 0))
+
+
+def _search_shards(rows: pa.Table, weights: CorpusWeights, count: int) -> Iterator[Columns]:
+    """Rankings from a mix of rows that are queries, shards, or the rests of used documents."""
+    asked = rows.select([*_QUERY_FIELDS, "ids", "halvings"]).drop_null()
+    shards = rows.select(_SHARD_FIELDS).drop_null()
+    if not (len(asked) and len(shards)):
+        return
+    rests = rows.select(["number", "size"]).drop_null().sort_by("size")
+    rankings, met = _Rankings(asked, weights, count), []
+    for shard in zip(*shards.columns):
+        packed_numbers, *parts = (field.as_py() for field in shard)
+        numbers, lengths = unpack(packed_numbers, np.int64), unpack(parts[0], np.int32)
+        sizes = pc.coalesce(_sizes_of(numbers, rests), lengths).to_numpy()
+        met.append(pa.table({"number": numbers, "size": sizes}))
+        if (kept := sizes > 0).any():
+            rankings.meet(InvertedIndex.of_row(parts, kept, weights), numbers[kept])
+    described = (asked[name].to_numpy() for name in _QUERY_FIELDS)
+    yield *described, *rankings.best_first(pa.concat_tables(met))
+
+
+def _bucket(name: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(name), F.lit(buckets)).cast("int")
+
+
+def _each_of(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+
+def _term_holders(shards: DataFrame, id_limit: int) -> np.ndarray:
+    """How many documents of all shards have each term."""
+
+    def count(terms: bytes) -> Iterator[Columns]:
+        holders = np.bincount(unpack(terms, np.uint32))
+        yield np.flatnonzero(holders), holders[holders > 0]
+
+    shares = map_rows(shards.select("terms"), count, "id bigint, holders bigint")
+    seen, sums = map(np.asarray, shares.groupBy("id").sum("holders").toArrow().columns)
+    holders = np.zeros(id_limit, np.int64)
+    holders[seen] = sums
+    return holders
+
+
+def _merged(rankings: DataFrame, groups: int, blocks: int, count: int) -> DataFrame:
+    """One ranking for each query out of those of all groups of shards, a few at a time."""
 
     def merge(rows: pa.Table) -> Iterator[Columns]:
-        scores, numbers = _best_of(list(map(_Ranking.of_row, rows.to_pylist())), count)
-        in_order = np.take_along_axis(numbers, np.lexsort((numbers, -scores)), axis=1)
-        yield [rows["first"][0].as_py()], [in_order.tobytes()]
-
-    found = map_batches(shards, score, _RANKING_SCHEMA)
-    merged = map_groups(found, "first", merge, "first int, numbers binary").toArrow()
-    packed = b"".join(merged.sort_by("first")["numbers"].to_pylist())
-    return np.frombuffer(packed, np.uint32).reshape(len(queries), -1)
+        rows = rows.sort_by("query")
+        firsts = np.unique(rows["query"], return_index=True)[1]
+        keys, sizes = (as_matrix(rows[name]).reshape(len(firsts), -1) for name in ("keys", "sizes"))
+        best = np.argsort(keys)[:, : -count - 1 : -1]
+        described = (rows[name].to_numpy()[firsts] for name in _QUERY_FIELDS)
+        yield *described, *(_as_lists(np.take_along_axis(part, best, 1)) for part in (keys, sizes))
+
+    while groups > 1:
+        groups = math.ceil(groups / _RANKINGS_PER_MERGE)
+        group = quotient(F.col("group"), _RANKINGS_PER_MERGE).cast("int")
+        coarser = rankings.withColumns({"group": group, "task": group * blocks + F.col("block")})
+        dealt = coarser.repartitionById(groups * blocks, "task")
+        rankings = map_groups(dealt, "task", merge, _RANKING_SCHEMA)
+    return rankings
+
+
+@dataclass(frozen=True)
+class ShardedIndex:
+    """The postings of a corpus as a stored table, with a row for each shard."""
+
+    shards: DataFrame
+    shard_count: int
+    weights: CorpusWeights
+
+    @classmethod
+    def build(
+        cls, documents: DataFrame, id_limit: int, shard_tokens: int, work: Workspace
+    ) -> ShardedIndex:
+        """Index all terms of one or more rows of a unique ``number``, a ``size`` and ``ids``."""
+
+        def index_shard(rows: pa.Table) -> Iterator[Columns]:
+            parts = rows["size"].to_numpy(), *postings(id_arrays(rows["ids"], id_limit))
+            packed = ([pack(part.astype(np.uint32))] for part in parts)
+            yield [rows["shard"][0].as_py()], [pack(rows["number"].to_numpy())], *packed
+
+        totals = F.count("*"), F.sum("size"), F.sum(F.greatest("size", F.lit(_LEAST_LOAD)))
+        count, tokens, load = documents.agg(*totals).first()
+        shard_count = min(math.ceil(load / shard_tokens), count)
+        dealt = documents.select("number", "size", "ids")
+        dealt = dealt.withColumn("shard", _bucket("number", shard_count))
+        dealt = dealt.repartitionById(shard_count, "shard")
+        shards = work.table(map_groups(dealt, "shard", index_shard, _SHARD_SCHEMA), BLOCK_TABLE)
+        weights = CorpusWeights.of(_term_holders(shards, id_limit), count, tokens, np.float32)
+        return cls(shards, shard_count, weights)
+
+    def _dealt(self, queries: DataFrame, rests: DataFrame, groups: int, blocks: int) -> DataFrame:
+        """A partition for each block of queries and group of shards, with that group's rests."""
+        rests = rests.select("number", "size", _bucket("number", self.shard_count).alias("shard"))
+        searched = self.shards.unionByName(rests, allowMissingColumns=True).select(
+            "*", (F.col("shard") % groups).alias("group"), _each_of(blocks).alias("block")
+        )
+        asking = queries.select("query", "ids", "origin", "halvings").select(
+            "*", _each_of(groups).alias("group"), _bucket("query", blocks).alias("block")
+        )
+        rows = searched.unionByName(asking, allowMissingColumns=True)
+        return rows.repartitionById(groups * blocks, F.col("group") * blocks + F.col("block"))
+
+    def search(
+        self, queries: DataFrame, query_count: int, rests: DataFrame, count: int
+    ) -> DataFrame:
+        """``query, block, numbers, sizes``: each query's ``count`` best unused documents, in order.
+
+        A query has a unique ``query``, token ``ids`` whose distinct terms all count, an ``origin``
+        and ``halvings``. Among equal scores, numbers come in rising order from ``origin`` on, and
+        those below it last. With ``halvings`` above 0, the corpus is halved that often by a hash
+        of the query, and the documents outside the remaining slice score 0.
+
+        The least ``size`` that ``rests`` has for a ``number`` is how much of that document is still
+        unused. Short rankings are padded with sizes of 0. Those of one block fit into a task.
+        """
+        weights = self.weights
+
+        def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            if received := list(batches):
+                yield from _search_shards(pa.Table.from_batches(received), weights, count)
+
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        groups = max(math.ceil(self.shard_count / _SHARDS_PER_TASK), min(self.shard_count, cores))
+        blocks = math.ceil(query_count / min(_QUERIES_PER_TASK, _RESULTS_PER_TASK // count + 1))
+        found = map_batches(self._dealt(queries, rests, groups, blocks), rank, _RANKING_SCHEMA)
+        numbers = F.transform("keys", lambda key: (F.col("origin") - key - 1).bitwiseAND(_TIE_MASK))
+        merged = _merged(found, groups, blocks, count)
+        return merged.select("query", "block", numbers.alias("numbers"), "sizes")

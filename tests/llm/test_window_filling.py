@@ -1,0 +1,87 @@
+"""The sharded search equals brute force, and rival windows pass over no unused neighbour."""
+
+import numpy as np
+import pytest
+
+from logloom.llm import retrieval
+from logloom.llm.retrieval import InvertedIndex, ShardedIndex
+from logloom.llm.window_filling import Chains
+from logloom.scratch import workspace
+from logloom.sources.tables import small_table
+
+ID_LIMIT = 1000
+
+
+@pytest.fixture
+def work(spark):
+    with workspace(spark) as opened:
+        yield opened
+
+
+def packed(ids):
+    return np.array(ids, np.uint16).tobytes()
+
+
+def random_documents(count):
+    random = np.random.default_rng(0)
+    return [random.zipf(1.3, size) % ID_LIMIT for size in random.integers(1, 40, count)]
+
+
+def indexed(spark, work, documents, shard_tokens):
+    rows = [(number, len(ids), packed(ids)) for number, ids in enumerate(documents)]
+    table = work.table(small_table(spark, rows, "number bigint, size int, ids binary"))
+    return table, ShardedIndex.build(table, ID_LIMIT, shard_tokens, work)
+
+
+def filled(spark, work, documents, window, patience):
+    table, index = indexed(spark, work, documents, shard_tokens=1 << 21)
+    chains = Chains(len(documents), sum(map(len, documents)), window, patience)
+    placed = chains.fill(table, index, work).orderBy("position").collect()
+    ends = np.cumsum([row.length for row in placed])
+    assert [row.position for row in placed] == [0, *ends[:-1]] and ends[-1] == chains.tokens
+    return placed, index.weights
+
+
+def test_rankings_merged_over_several_levels_equal_brute_force(spark, work, monkeypatch):
+    monkeypatch.setattr(retrieval, "_RANKINGS_PER_MERGE", 3)
+    monkeypatch.setattr(retrieval, "_QUERIES_PER_TASK", 10)
+    documents = random_documents(100) * 3
+    _, index = indexed(spark, work, documents, shard_tokens=2000)
+    asked = [(n, packed(documents[n]), 15 * n, 0) for n in range(20)]
+    queries = small_table(spark, asked, "query bigint, ids binary, origin bigint, halvings bigint")
+    changes = [(n, 1) for n in range(0, 300, 2)] + [(n, 0) for n in range(0, 300, 7)]
+    rests = small_table(spark, changes, "number bigint, size bigint")
+    sizes = {n: len(ids) for n, ids in enumerate(documents)} | dict(changes)
+    whole = InvertedIndex(documents, index.weights)
+
+    found = index.search(queries, len(asked), rests, 8).collect()
+    assert sorted(row.query for row in found) == list(range(20))
+    for row in found:
+        scores = whole.scores(np.unique(documents[row.query]))
+        unused = filter(sizes.get, sizes)
+        best = sorted(unused, key=lambda n: (-scores[n], (n - 15 * row.query) % 300))[:8]
+        assert row.numbers == best and row.sizes == [sizes[n] for n in best]
+
+
+def test_windows_of_rival_blocks_pass_over_no_unused_neighbor(spark, work, monkeypatch):
+    monkeypatch.setattr(retrieval, "_QUERIES_PER_TASK", 3)
+    documents, window = random_documents(200), 90
+    placed, weights = filled(spark, work, documents, window, patience=None)
+    whole = InvertedIndex(documents, weights)
+    turns = [{row.turn for row in placed if row.number == n} for n in range(len(documents))]
+
+    scores = None
+    for row in placed:
+        offset = row.position % window
+        if offset:
+            better = np.flatnonzero(scores > scores[row.number])
+            assert all(row.turn in turns[n] or max(turns[n]) < row.turn for n in better)
+        if not offset or offset + row.length > window:
+            scores = whole.scores(np.unique(documents[row.number]))
+
+
+def test_a_crowd_with_one_ranking_is_served_in_few_turns(spark, work):
+    # Every seed prefers the documents with the most ones, so all of them want the same few.
+    documents = [np.repeat([1, 2], [1 + n % 61, 1 + n % 67]) for n in range(12_000)]
+    placed, _ = filled(spark, work, documents, window=200, patience=0)
+    assert max(row.turn for row in placed) < 40
