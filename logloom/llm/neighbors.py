@@ -10,9 +10,11 @@ Huang et al., "Query-aware locality-sensitive hashing for approximate nearest ne
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 from statistics import NormalDist
 
 import numpy as np
@@ -20,15 +22,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logloom.llm.tasks import Columns, as_matrix, map_cogroups
+from logloom.llm.tasks import Columns, as_matrix, map_batches
 from logloom.scratch import materialize, workspace
 from logloom.sources.tables import small_table
 
 _QUERIES_PER_BLOCK = 1024
+_QUERIES_PER_TASK = 1 << 20
 _WAVE_GROWTH = 8
 # Unit vectors are at most this far apart.
 _DIAMETER = 2.0
-_CELL = ["shard", "block", "dimensions"]
+# In this order, the vectors of a shard come right before the queries that search them.
+_ARRIVAL = ["task", "dimensions", "is_query"]
 _FOUND_SCHEMA = "id bigint, hash bigint, vec_id bigint, score double"
 
 
@@ -99,46 +103,87 @@ class _Best:
         return math.sqrt(max(2 - 2 * max(least, self._score_to_beat), 0))
 
 
-_Search = Callable[[_Vectors, _Vectors, list[_Best]], None]
-
-
-def _count_collisions(
-    rule: CollisionRule, shard: _Vectors, queries: _Vectors, best: list[_Best]
-) -> None:
-    random = np.random.default_rng(rule.seed)
-    directions = random.standard_normal((rule.projections, shard.values.shape[1]))
-    values, centres = shard.project(directions), queries.project(directions)
-    size, threshold = len(shard.ids), rule.threshold
-    members = np.argsort(values, axis=1).astype(np.min_scalar_type(size)).ravel()
-    values.sort(axis=1)
-
-    def places(bounds: np.ndarray) -> np.ndarray:
-        """For each query and array, where in ``members`` the values from its bound on begin."""
-        within = np.stack(list(map(np.searchsorted, values, bounds)), axis=1)
-        return within + size * np.arange(rule.projections)
-
-    collisions = np.zeros((len(best), size), np.uint16)
-    searching, radii = np.arange(len(best)), np.full(len(best), rule.first_radius)
-    lows = highs = places(centres)
-    while len(searching):
-        reach = np.where(radii < _DIAMETER, rule.half_width * radii, np.inf)
-        new_lows, new_highs = (places(centres[:, searching] + side * reach) for side in (-1, 1))
-        starts, stops = np.hstack([new_lows, highs]), np.hstack([lows, new_highs])
-        for query, *strips in zip(searching, starts.tolist(), stops.tolist()):
-            entered = np.concatenate([members[start:stop] for start, stop in zip(*strips)])
-            counts = collisions[query] + np.bincount(entered, minlength=size)
-            has_crossed = (collisions[query] < threshold) & (counts >= threshold)
-            best[query].verify(np.flatnonzero(has_crossed))
-            collisions[query] = counts
-        needed = np.array([best[query].radius() for query in searching])
-        going_on = (needed > radii) & (radii < _DIAMETER)
-        radii = np.minimum(needed, radii * rule.growth)[going_on]
-        searching, lows, highs = searching[going_on], new_lows[going_on], new_highs[going_on]
-
-
-def _verify_all(shard: _Vectors, _queries: _Vectors, best: list[_Best]) -> None:
-    for query in best:
-        query.verify(np.arange(len(shard.ids)))
+class _SortedProjections:
+    """The index of one shard: for each projection, its vectors in the order of their values."""
+
+    def __init__(self, rule: CollisionRule, shard: _Vectors):
+        self.shard, self._rule, self._size = shard, rule, len(shard.ids)
+        random = np.random.default_rng(rule.seed)
+        self._directions = random.standard_normal((rule.projections, shard.values.shape[1]))
+        self._values = shard.project(self._directions)
+        self._members = np.argsort(self._values).astype(np.min_scalar_type(self._size)).ravel()
+        self._values.sort()
+
+    def _places(self, bounds: np.ndarray) -> np.ndarray:
+        """For each query and array, where among the members the values from its bound on begin."""
+        within = np.stack(list(map(np.searchsorted, self._values, bounds)), axis=1)
+        return within + self._size * np.arange(self._rule.projections)
+
+    def search(self, queries: _Vectors, best: list[_Best]) -> None:
+        rule, members, threshold = self._rule, self._members, self._rule.threshold
+        centres = queries.project(self._directions)
+        collisions = np.zeros((len(best), self._size), np.uint16)
+        searching, radii = np.arange(len(best)), np.full(len(best), rule.first_radius)
+        lows = highs = self._places(centres)
+        while len(searching):
+            reach = np.where(radii < _DIAMETER, rule.half_width * radii, np.inf)
+            new_lows = self._places(centres[:, searching] - reach)
+            new_highs = self._places(centres[:, searching] + reach)
+            starts, stops = np.hstack([new_lows, highs]), np.hstack([lows, new_highs])
+            for query, *strips in zip(searching, starts.tolist(), stops.tolist()):
+                entered = np.concatenate([members[start:stop] for start, stop in zip(*strips)])
+                counts = collisions[query] + np.bincount(entered, minlength=self._size)
+                has_crossed = (collisions[query] < threshold) & (counts >= threshold)
+                best[query].verify(np.flatnonzero(has_crossed))
+                collisions[query] = counts
+            needed = np.array([best[query].radius() for query in searching])
+            going_on = (needed > radii) & (radii < _DIAMETER)
+            radii = np.minimum(needed, radii * rule.growth)[going_on]
+            searching, lows, highs = searching[going_on], new_lows[going_on], new_highs[going_on]
+
+
+@dataclass(frozen=True)
+class _BruteForce:
+    shard: _Vectors
+
+    def search(self, _queries: _Vectors, best: list[_Best]) -> None:
+        for query in best:
+            query.verify(np.arange(len(self.shard.ids)))
+
+
+_Indexer = Callable[[_Vectors], _SortedProjections | _BruteForce]
+
+
+def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
+    """Runs of at most a block of rows that agree in ``_ARRIVAL``, each with those values."""
+    for batch in batches:
+        keys = np.stack([batch[name].cast(pa.int32()).to_numpy() for name in _ARRIVAL], axis=1)
+        is_start = np.diff(keys, axis=0, prepend=-1).any(axis=1)
+        is_start[::_QUERIES_PER_BLOCK] = True
+        for start, stop in pairwise([*np.flatnonzero(is_start), len(batch)]):
+            yield keys[start].tolist(), batch[start:stop]
+
+
+def _stream_queries(
+    indexer: _Indexer, count: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
+    """Index a shard as it arrives, and let the queries after it search it block by block."""
+    index = indexed = None
+    for (*cell, is_query), stretches in groupby(_stretches(batches), itemgetter(0)):
+        tables = (pa.table(rows) for _, rows in stretches)
+        if not is_query:
+            index, indexed = indexer(_Vectors(pa.concat_tables(tables))), cell
+        elif cell == indexed:
+            for block in map(_Vectors, tables):
+                best = [_Best(index.shard, block, query, count) for query in range(len(block.ids))]
+                index.search(block, best)
+                found = [len(query.rows) for query in best]
+                yield (
+                    block.ids.repeat(found),
+                    block.rows["hash"].to_numpy().repeat(found),
+                    index.shard.ids[np.concatenate([query.rows for query in best])],
+                    np.concatenate([query.scores for query in best]),
+                )
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -169,10 +214,28 @@ def _ranked(found: DataFrame, count: int) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= count)
 
 
+def _dealt(sharded: DataFrame, queries: DataFrame, query_count: int, wave: range) -> DataFrame:
+    """A partition for each shard of a wave, with its vectors and then the queries.
+
+    The queries are divided among several copies of a shard only where cores would otherwise idle,
+    or where they are so many that a copy is slight beside them.
+    """
+    cores = sharded.sparkSession.sparkContext.defaultParallelism
+    lanes = max(math.ceil(cores / len(wave)), math.ceil(query_count / _QUERIES_PER_TASK))
+    searched = sharded.where(F.col("shard").between(wave[0], wave[-1])).select(
+        "*", _every(range(lanes)).alias("lane"), F.lit(False).alias("is_query")
+    )
+    lane = F.pmod("hash", lanes).alias("lane")
+    asking = queries.select("*", _every(wave).alias("shard"), lane, F.lit(True).alias("is_query"))
+    task = ((F.col("shard") - wave[0]) * lanes + F.col("lane")).cast("int")
+    rows = searched.unionByName(asking, allowMissingColumns=True).withColumn("task", task)
+    return rows.repartitionById(len(wave) * lanes, "task").sortWithinPartitions(_ARRIVAL)
+
+
 def _search(
-    vectors: DataFrame, queries: DataFrame, count: int, shard_rows: int, search: _Search
+    vectors: DataFrame, queries: DataFrame, count: int, shard_rows: int, indexer: _Indexer
 ) -> DataFrame:
-    """Let every block of queries search every shard of vectors, and merge the shards' best.
+    """Stream the queries past every shard of vectors, and merge the shards' best.
 
     Shards are searched in waves. What earlier waves have found bounds the radius in later ones,
     so the windows narrow as the table grows.
@@ -180,38 +243,20 @@ def _search(
     if count < 1:
         raise ValueError(f"The number of neighbours must be positive, not {count}")
 
-    def search_cell(shard_table: pa.Table, query_table: pa.Table) -> Iterator[Columns]:
-        if len(shard_table) and len(query_table):
-            shard, block = _Vectors(shard_table), _Vectors(query_table)
-            best = [_Best(shard, block, query, count) for query in range(len(block.ids))]
-            search(shard, block, best)
-            found = [len(query.rows) for query in best]
-            yield (
-                block.ids.repeat(found),
-                block.rows["hash"].to_numpy().repeat(found),
-                shard.ids[np.concatenate([query.rows for query in best])],
-                np.concatenate([query.scores for query in best]),
-            )
-
     spark = vectors.sparkSession
     with workspace(spark) as work:
         vectors, queries = work.table(_usable(vectors)), work.table(_usable(queries))
         shards = vectors.count() // shard_rows + 1
-        full_blocks = queries.count() // _QUERIES_PER_BLOCK
+        query_count = queries.count()
         sharded = vectors.withColumn("shard", F.pmod("hash", shards))
         best = _ranked(small_table(spark, [], _FOUND_SCHEMA), count)
         for wave in _waves(shards):
-            blocks = max(full_blocks, spark.sparkContext.defaultParallelism // len(wave)) + 1
             last = best.where(F.col("rank") == count).select("id", "hash", "score")
             asking = queries.join(last, ["id", "hash"], "left").select(
-                *queries.columns,
-                F.coalesce("score", F.lit(-math.inf)).alias("score_to_beat"),
-                F.pmod("hash", blocks).alias("block"),
-                _every(wave).alias("shard"),
+                *queries.columns, F.coalesce("score", F.lit(-math.inf)).alias("score_to_beat")
             )
-            searched = sharded.where(F.col("shard").between(wave[0], wave[-1]))
-            searched = searched.withColumn("block", _every(range(blocks)))
-            found = map_cogroups(searched, asking, _CELL, search_cell, _FOUND_SCHEMA)
+            dealt = _dealt(sharded, asking, query_count, wave)
+            found = map_batches(dealt, partial(_stream_queries, indexer, count), _FOUND_SCHEMA)
             best = work.table(_ranked(found.unionByName(best.drop("rank")), count))
         return materialize(best.select(F.col("id").alias("query_id"), "rank", "vec_id", "score"))
 
@@ -234,7 +279,7 @@ def nearest_neighbors(
     non-finite number. A row listed twice counts once. Only vectors of one length are compared,
     and a query with fewer than ``count`` candidates gets them all.
     """
-    return _search(vectors, queries, count, shard_rows, partial(_count_collisions, rule))
+    return _search(vectors, queries, count, shard_rows, partial(_SortedProjections, rule))
 
 
 def measure_recall(
@@ -243,5 +288,5 @@ def measure_recall(
     """The share of the true neighbours, by brute force, that are ``found``; None without any."""
     pair = ["query_id", "vec_id"]
     hits = found.select(*pair).distinct().withColumn("hit", F.lit(1))
-    truth = _search(vectors, queries, count, 4096, _verify_all).join(hits, pair, "left")
+    truth = _search(vectors, queries, count, 4096, _BruteForce).join(hits, pair, "left")
     return truth.agg(F.avg(F.coalesce("hit", F.lit(0)))).first()[0]

@@ -5,8 +5,11 @@ import math
 import numpy as np
 import pytest
 
+from logloom.llm import neighbors as search
 from logloom.llm import queries
 from logloom.llm.neighbors import CollisionRule, measure_recall, nearest_neighbors
+from logloom.llm.tasks import map_batches
+from logloom.session import session_setting
 from logloom.sources.tables import small_table
 from tests.llm.corpora import with_clashes
 from tests.support import assert_same_rows, rows_of, table_rows
@@ -50,6 +53,23 @@ def test_shards_merge_and_the_measured_recall_is_the_true_one(spark):
     assert recall < 0.9 and measure_recall(hasty, table, asked) == pytest.approx(recall)
 
 
+def test_more_blocks_of_queries_shuffle_no_more_vectors(spark, monkeypatch):
+    rows = list(enumerate(np.random.default_rng(2).normal(size=(12_000, 4)).tolist()))
+    table, shuffled = vectors(spark, rows[:40]), []
+
+    def counting(dealt, *arguments):
+        shuffled.append(dealt.where("NOT is_query").count())
+        return map_batches(dealt, *arguments)
+
+    monkeypatch.setattr(search, "map_batches", counting)
+    # Tiny batches also cut the shard itself into several.
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
+        few = nearest_neighbors(table, vectors(spark, rows[:100]))
+    many = nearest_neighbors(table, vectors(spark, rows))
+    assert shuffled[0] == shuffled[1] and many.count() == 5 * len(rows)
+    assert_same_rows(many.where("query_id < 100"), rows_of(few))
+
+
 def test_ties_go_to_the_smaller_id(spark):
     rows = [(n, [0.3, 0.7, -0.1]) for n in range(400)]
     found = nearest_neighbors(vectors(spark, rows), vectors(spark, rows[2:3]), shard_rows=90)
