@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.operators.ordering import output_number, sort_evenly
@@ -27,6 +27,11 @@ def write_merged(
     return merged
 
 
+def part_name(output_no: Column, outputs: int) -> Column:
+    """The name of one of so many files, with digits enough for all names to sort by number."""
+    return F.concat(F.lit("part-"), F.lpad(output_no, max(5, len(str(outputs))), "0"))
+
+
 def write_partitioned(
     records: DataFrame, key: str, value: str, path: str, outputs: int, *, replace: bool = False
 ) -> DataFrame:
@@ -37,6 +42,6 @@ def write_partitioned(
     """
     assigned = records.withColumn("output_no", output_number(F.col(key), outputs))
     ordered = checkpoint(sort_evenly(assigned, ["output_no", key, value]))
-    file_name = F.concat(F.lit("part-"), F.lpad("output_no", max(5, len(str(outputs))), "0"))
+    file_name = part_name(F.col("output_no"), outputs)
     write_named_files(ordered, key_value_line(key, value), path, file_name, None, replace=replace)
     return ordered

@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 
 from logloom.functions.numbers import widened
 from logloom.functions.text import whitespace_tokens
-from logloom.jobs.sorted_output import write_partitioned
+from logloom.jobs.sorted_output import part_name
+from logloom.operators.ordering import output_number
 from logloom.operators.word_counts import Tokenizer, count_words
 from logloom.scratch import checkpoint
 from logloom.sources.filesystem import Folder, literal_path
 from logloom.sources.tables import small_table
-from logloom.sources.text_files import key_value_line, read_lines, write_ordered_lines
+from logloom.sources.text_files import (
+    key_value_line,
+    read_lines,
+    write_named_files,
+    write_ordered_lines,
+)
 from logloom.sources.versions import Versions
 
 _FILES_SCHEMA = "uri string, size bigint, modified timestamp, checksum decimal(29,0)"
@@ -35,11 +41,12 @@ def count_folder(
     if Folder(spark, output).holds(source):
         raise ValueError(f"The output folder {output} holds the input")
     counts = count_words(read_lines(spark, source), "line", tokenizer)
+    line = key_value_line("word", "cnt")
     if files is None:
-        line = key_value_line("word", "cnt")
         write_ordered_lines(counts.orderBy("word"), line, output, "part", replace=replace)
     else:
-        write_partitioned(counts, "word", "cnt", output, files, replace=replace)
+        name = part_name(output_number(F.col("word"), files), files)
+        write_named_files(counts, line, output, name, ["word"], replace=replace)
 
 
 def read_counts(spark: SparkSession, path: str) -> DataFrame:

@@ -89,7 +89,8 @@ def word_pair_counts(df: DataFrame, text: str, min_count: int) -> DataFrame:
     """``word_a, word_b, line_count`` for the pairs of words that share at least ``min_count`` rows.
 
     Before a long text is paired up, its copies are merged and it loses the words that are too
-    rare to be part of any such pair. Neither step changes a count.
+    rare to be part of any such pair. Where the other words fit the broadcast limit, short texts
+    lose their pairs with rare words too, before any shuffle. No step changes a count.
     """
     pair = ["word_a", "word_b"]
     word_set = F.sort_array(F.array_distinct(whitespace_tokens(F.col(text))))
@@ -108,7 +109,12 @@ def word_pair_counts(df: DataFrame, text: str, min_count: int) -> DataFrame:
     long_words = checkpoint(long_sets.withColumn("set_id", F.monotonically_increasing_id())).select(
         "set_id", "copies", F.explode("words").alias("word")
     )
-    members = LookupTable(checkpoint(frequent), ["word"]).attach(long_words, "left_semi")
+    wanted = LookupTable(checkpoint(frequent.select("word")), ["word"])
+    if wanted.fits_broadcast:
+        for side in pair:
+            is_wanted = F.col(side) == F.col("word")
+            short_pairs = short_pairs.join(F.broadcast(wanted.entries), is_wanted, "left_semi")
+    members = wanted.attach(long_words, "left_semi")
     long_pairs = _subsets_by_block(members, ["set_id", "copies"], "word", pair)
 
     return (
