@@ -50,7 +50,7 @@ def _sliced(matches: DataFrame) -> DataFrame:
 
 
 def range_words(words: DataFrame, ranges: Iterable[WordRange]) -> DataFrame:
-    """``dict_name, word`` for ranges declared in code, each as a dictionary named after itself."""
+    """``dict_name, word, ordinal`` for ranges declared in code, each named after itself."""
     ranges = set(ranges)
     domains = small_table(
         words.sparkSession,
@@ -62,7 +62,7 @@ def range_words(words: DataFrame, ranges: Iterable[WordRange]) -> DataFrame:
     is_number = parse_integer(F.col("word"), NumberRange.SIGNS).isNotNull()
     matches = _matching_words(domains, words)
     entries = _sliced(matches.where(~F.col("domain_id").isin(of_numbers) | is_number))
-    return entries.select(F.col("domain_id").alias("dict_name"), "word")
+    return entries.select("domain_id", "word", "value_index").toDF("dict_name", "word", "ordinal")
 
 
 class DictionarySlices:

@@ -12,13 +12,12 @@ from logloom.functions.draws import DEFAULT_SEED, row_seed, substream, uniform_i
 from logloom.functions.evaluation import kept_compilable
 from logloom.functions.numbers import quotient
 from logloom.functions.patterns import pattern_atoms
-from logloom.operators.dictionary_slices import range_words
 from logloom.operators.joins import LookupTable
 from logloom.operators.ordering import number_rows
 from logloom.operators.shards import numbered_rows
 from logloom.operators.word_pool import MAX_WORD_LENGTH, WordPool, Words
 from logloom.sources.tables import evaluate
-from logloom.sources.word_index import WordIndex
+from logloom.sources.word_index import place_words
 
 _SHUFFLE_PASSES = 6
 
@@ -42,11 +41,8 @@ def open_words(words: Words, domains: Collection[Domain]) -> WordPool:
     ranges = [each for domain in domains for each in domain.word_ranges]
     if not ranges:
         return WordPool(words, names)
-    if isinstance(words, WordIndex):
-        words = words.store.read().words
-    whole = words.where(F.length("word") <= MAX_WORD_LENGTH).select("dict_name", "word")
-    longest = max(MAX_WORD_LENGTH, *(each.max_length for each in ranges))
-    return WordPool(whole.union(range_words(words, ranges)), names, longest)
+    whole = set(names).difference(map(str, ranges))
+    return WordPool(place_words(words, whole, MAX_WORD_LENGTH, ranges), names)
 
 
 def open_required_words(words: Words | None, domains: Collection[Domain]) -> WordPool | None:

@@ -16,7 +16,7 @@ from logloom.operators.joins import row_salt
 from logloom.operators.ordering import number_rows
 from logloom.scratch import checkpoint
 from logloom.session import broadcast_limit
-from logloom.sources.word_index import WordIndex, measure_dictionaries, usable_words
+from logloom.sources.word_index import PlacedWords, WordIndex, measure_dictionaries, usable_words
 
 MAX_WORD_LENGTH = 200
 
@@ -57,8 +57,12 @@ class WordPool:
     every executor, and all picks from larger ones share a single shuffle join.
     """
 
-    def __init__(self, words: Words, names: Iterable[str], max_length: int = MAX_WORD_LENGTH):
-        if isinstance(words, WordIndex):
+    def __init__(
+        self, words: Words | PlacedWords, names: Iterable[str], max_length: int = MAX_WORD_LENGTH
+    ):
+        if isinstance(words, PlacedWords):
+            words, sizes = words
+        elif isinstance(words, WordIndex):
             words, sizes = words.open(names, max_length)
         else:
             words = usable_words(words, names, max_length)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.functions.domains import WordRange
 from logloom.functions.draws import DEFAULT_SEED
 from logloom.jobs.dictionary_export import export_dictionaries
 from logloom.jobs.dictionary_sync import sync_dictionaries
@@ -24,7 +26,7 @@ from logloom.sources.dictionary_store import (
     DictionaryStore,
     read_dictionaries,
 )
-from logloom.sources.tables import read_table
+from logloom.sources.tables import read_table, small_table
 from logloom.sources.versions import Versions
 from logloom.sources.word_index import WordIndex
 from logloom.sources.word_lists import words_of_raw_lines
@@ -32,6 +34,10 @@ from logloom.sources.word_lists import words_of_raw_lines
 _log = logging.getLogger(__name__)
 
 SHORT_WORD_LENGTH = 20
+NAME_RANGES = {
+    "last_name": WordRange("Lastnames", "D", "T", stride=3),
+    "first_name": WordRange("Firstnames", "c", max_length=20, case_sensitive=False),
+}
 
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +91,26 @@ def dictionary_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_slices(spark, data_dir).look_up(requests).drop("domain_id")
 
 
+def _word_index(spark: SparkSession, data_dir: str, output: str | None) -> WordIndex:
+    store = DictionaryStore(spark, output or scratch_path(spark, "dictionaries"))
+    if store.read().catalog.isEmpty():
+        store.load(read_dictionaries(spark, data_dir))
+    return WordIndex(spark, store)
+
+
+def dictionary_range_positions(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    ranges: Mapping[str, WordRange] = NAME_RANGES,
+) -> DataFrame:
+    """Keep the positions of some ranges in a store, so that no draw sorts them, and list them."""
+    placed = _word_index(spark, data_dir, output).open([], MAX_WORD_LENGTH, ranges.values()).words
+    labels = ((label, str(each)) for label, each in ranges.items())
+    labelled = small_table(spark, labels, "range_name string, dict_name string")
+    return placed.join(labelled, "dict_name").select("range_name", "ordinal", "word")
+
+
 def dictionary_position_lookup(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -92,15 +118,12 @@ def dictionary_position_lookup(
 
     The store is loaded only if it is new, so a second call on it sorts no word.
     """
-    store = DictionaryStore(spark, output or scratch_path(spark, "dictionaries"))
-    if store.read().catalog.isEmpty():
-        store.load(read_dictionaries(spark, data_dir))
     domains = read_table(spark, data_dir, "value_domains").where(F.col("kind") == "dictionary")
     named = LookupTable(domains.select("domain_id", "dict_name"), ["domain_id"])
     requests = named.attach(read_table(spark, data_dir, "domain_requests"), "inner").select(
         "request_id", "dict_name", F.col("value_index").alias("ordinal")
     )
-    return WordIndex(spark, store).look_up(requests, MAX_WORD_LENGTH)
+    return _word_index(spark, data_dir, output).look_up(requests, MAX_WORD_LENGTH)
 
 
 def dictionary_draw_job(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

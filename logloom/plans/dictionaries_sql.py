@@ -68,6 +68,16 @@ LEFT JOIN (FROM dictionary_words WHERE NOT regexp_matches(word, '[\r\n]')) USING
 GROUP BY ALL
 """
 
+NAME_RANGE_POSITIONS = f"""
+SELECT 'last_name' AS range_name, place // 3 AS ordinal, word
+FROM (SELECT word, row_number() OVER (ORDER BY word) - 1 AS place FROM {_WORDS}
+      WHERE dict_name = 'Lastnames' AND length(word) <= 200 AND word BETWEEN 'D' AND 'T')
+WHERE place % 3 = 0
+UNION ALL
+SELECT 'first_name', row_number() OVER (ORDER BY lower(word), word) - 1, word FROM {_WORDS}
+WHERE dict_name = 'Firstnames' AND length(word) <= 20 AND lower(word) >= 'c'
+"""
+
 WORDS_AT_POSITIONS = f"""
 SELECT request_id, dict_name, ordinal, word
 FROM (SELECT request_id, dict_name, value_index AS ordinal

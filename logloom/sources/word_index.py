@@ -1,4 +1,4 @@
-"""The place of every word in its dictionary's order, kept in the dictionary store.
+"""The place of every word in its dictionary or range, kept in the dictionary store.
 
 Drawing a word needs its position, and finding positions takes a sort of the whole dictionary.
 The index keeps that work for all later runs, until the dictionary's words are reloaded.
@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import reduce
 from hashlib import sha256
 from typing import NamedTuple
@@ -17,6 +17,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.functions.domains import WordRange
+from logloom.operators.dictionary_slices import range_words
 from logloom.operators.joins import LookupTable, row_bytes
 from logloom.operators.ordering import number_rows
 from logloom.scratch import store_table
@@ -53,11 +55,35 @@ def measure_dictionaries(words: DataFrame) -> dict[str, DictionarySize]:
     return {name: DictionarySize(*figures) for name, *figures in measured}
 
 
+def _numbered(
+    words: DataFrame, names: Collection[str], max_length: int, ranges: Collection[WordRange]
+) -> DataFrame:
+    """The words of whole dictionaries in code point order, and of ranges in their own order."""
+    parts = [range_words(words, ranges)] if ranges else []
+    if names or not ranges:
+        whole = usable_words(words, names, max_length)
+        parts.append(number_rows(whole, ["word"], "ordinal", by=["dict_name"]))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def place_words(
+    words: DataFrame | WordIndex,
+    names: Collection[str],
+    max_length: int,
+    ranges: Collection[WordRange],
+) -> PlacedWords:
+    """The positions in some dictionaries and ranges, from an index or else by sorting the words."""
+    if isinstance(words, WordIndex):
+        return words.open(names, max_length, ranges)
+    numbered = _numbered(words, names, max_length, ranges)
+    return PlacedWords(numbered, measure_dictionaries(numbered))
+
+
 class WordIndex:
-    """A store's dictionaries in code point order. Pass it wherever words are drawn from.
+    """A store's dictionaries and their ranges, in order. Pass it wherever words are drawn from.
 
-    A dictionary is sorted when it is first asked for. Its table has a name of its own, and counts
-    once a small note points to it, so a stopped build does no harm and readers need no lock.
+    Each is sorted when it is first asked for. Its table has a name of its own, and counts once a
+    small note points to it, so a stopped build does no harm and readers need no lock.
     """
 
     def __init__(self, spark: SparkSession, store: DictionaryStore):
@@ -65,15 +91,25 @@ class WordIndex:
         self.store = store
         self._folder = Folder(spark, f"{store.path}/positions")
 
-    def open(self, names: Iterable[str], max_length: int) -> PlacedWords:
-        """The words of at most ``max_length`` characters; an unknown name has none."""
-        versions = self.store.word_versions(names)
+    def open(
+        self, names: Iterable[str], max_length: int, ranges: Collection[WordRange] = ()
+    ) -> PlacedWords:
+        """The words of at most ``max_length`` characters; an unknown name has none.
+
+        Each of ``ranges`` keeps its own length limit, and comes as the dictionary ``str(range)``.
+        """
+        whole = {name: (name, max_length) for name in names}
+        sources = whole | {str(each): (each.dictionary, each.max_length) for each in ranges}
+        versions = self.store.word_versions(source for source, _ in sources.values())
         notes = {
-            name: f"{sha256(name.encode()).hexdigest()}-{version}-{max_length}.json"
-            for name, version in versions.items()
+            name: f"{sha256(name.encode()).hexdigest()}-{versions[source]}-{length}.json"
+            for name, (source, length) in sources.items()
+            if source in versions
         }
         if missing := {name: note for name, note in notes.items() if not self._folder.exists(note)}:
-            self._build(usable_words(self.store.words_in(versions), missing, max_length), missing)
+            new_ranges = [each for each in ranges if str(each) in missing]
+            words = self.store.words_in(versions)
+            self._build(_numbered(words, whole.keys() & missing, max_length, new_ranges), missing)
         sizes, names_by_table = {}, defaultdict(list)
         for name, note in notes.items():
             entry = json.loads(self._folder.read_text(note))
@@ -88,9 +124,8 @@ class WordIndex:
         nothing = small_table(self._spark, [], _SCHEMA)
         return PlacedWords(reduce(DataFrame.union, tables, nothing), sizes)
 
-    def _build(self, words: DataFrame, notes: dict[str, str]) -> None:
+    def _build(self, numbered: DataFrame, notes: dict[str, str]) -> None:
         table = f"words-{uuid.uuid4().hex}"
-        numbered = number_rows(words, ["word"], "ordinal", by=["dict_name"])
         sizes = measure_dictionaries(store_table(numbered, f"{self._folder.path}/{table}"))
         for name, note in notes.items():
             entry = {"table": table, **sizes.get(name, DictionarySize(0, 0))._asdict()}

@@ -38,6 +38,7 @@ SQL_OF = {
     dictionaries.dictionary_slice_preview: dictionaries_sql.SLICE_PREVIEWS,
     dictionaries.dictionary_lookup: dictionaries_sql.LOOKED_UP_WORDS,
     dictionaries.dictionary_position_lookup: dictionaries_sql.WORDS_AT_POSITIONS,
+    dictionaries.dictionary_range_positions: dictionaries_sql.NAME_RANGE_POSITIONS,
     dictionaries.dictionary_sql_literals: dictionaries_sql.SQL_LITERALS,
     dictionaries.dictionary_export: dictionaries_sql.EXPORTED_ENTRIES,
     expansions.order_part_combinations: expansions_sql.PART_TRIPLES,

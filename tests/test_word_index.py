@@ -2,8 +2,10 @@
 
 import pytest
 
+from logloom.functions.domains import NumberRange, Word, WordRange
 from logloom.jobs.dictionary_sync import put_dictionaries
-from logloom.operators import word_pool
+from logloom.operators import dictionary_slices, word_pool
+from logloom.operators.generation import draw_columns, open_words
 from logloom.operators.log_generation import LogGenerator
 from logloom.operators.shards import shard_rows
 from logloom.sources import word_index
@@ -46,6 +48,35 @@ def test_a_second_run_sorts_no_word_and_gives_the_same_lines(
     assert visible_files(tmp_path) == stored
 
 
+def test_ranges_are_sorted_once_and_give_the_same_draws(spark, store, monkeypatch):
+    domains = {
+        "whole": Word("Firstnames"),
+        "part": WordRange("Lastnames", "name2", "NAME7", stride=3, case_sensitive=False),
+        "no_number": NumberRange("Lastnames"),
+        "unknown": WordRange("Unknown"),
+    }
+
+    def drawn(words):
+        return draw_columns(spark.range(100), ["id"], domains, open_words(words, domains.values()))
+
+    unindexed = rows_of(drawn(store.read().words))
+    open_words(WordIndex(spark, store), domains.values())
+    for module in word_index, word_pool, dictionary_slices:
+        monkeypatch.delattr(module, "number_rows")
+    assert_same_rows(drawn(WordIndex(spark, store)), unindexed)
+
+
+def test_a_range_keeps_its_own_order_and_follows_a_reload(spark, store):
+    index, wanted = WordIndex(spark, store), WordRange("Firstnames", "a", case_sensitive=False)
+
+    def positions():
+        return index.open([], 200, [wanted]).words.drop("dict_name")
+
+    assert_same_rows(positions(), [("a", 0), ("b", 1), ("b", 2)])
+    put(spark, store, Firstnames=["Z", "y", "1"])
+    assert_same_rows(positions(), [("y", 0), ("Z", 1)])
+
+
 def test_only_reloaded_dictionaries_and_new_lengths_are_sorted_again(spark, store, tmp_path):
     index, names = WordIndex(spark, store), ["Lastnames", "Firstnames", "Empty", "Unknown"]
     sizes = index.open(names, 200).sizes
