@@ -61,7 +61,8 @@ class Exchange:
     def deliver(self, parcels: DataFrame) -> DataFrame:
         """Pass sent parcels on until each is addressed to the ``bucket`` of all its records."""
         for size in self._range_sizes[1:]:
-            parcels = map_groups(parcels, "bucket", partial(self._forward, size), PARCEL_SCHEMA)
+            forward = partial(self._forward, size)
+            parcels = map_groups(parcels, "bucket", forward, PARCEL_SCHEMA, self.buckets)
         return parcels.drop("targets")
 
     def open(self, parcels: pa.Table) -> np.ndarray:
@@ -75,7 +76,7 @@ class Exchange:
         def each_bucket(arrived: pa.Table) -> Iterable[Columns]:
             return work(arrived["bucket"][0].as_py(), self.open(arrived))
 
-        return map_groups(self.deliver(parcels), "bucket", each_bucket, schema)
+        return map_groups(self.deliver(parcels), "bucket", each_bucket, schema, self.buckets)
 
 
 class Blocks(NamedTuple):

@@ -128,7 +128,8 @@ def _joined_counts(blocks: Blocks, order: int, partitions: int, table: DataFrame
             yield trip.reply(asked["bucket"][0].as_py(), questions, counts)
 
     questions = trip.questions.deliver(_exploded(blocks, order, ask))
-    return trip.bring_back(map_cogroups(questions, table, ["bucket"], join, PARCEL_SCHEMA))
+    buckets = trip.questions.buckets
+    return trip.bring_back(map_cogroups(questions, table, ["bucket"], join, PARCEL_SCHEMA, buckets))
 
 
 def _repeats_within_documents(grams: np.ndarray, owners: np.ndarray) -> np.ndarray:
@@ -216,7 +217,7 @@ class NgramModel:
 
         by_order = [self._counts_of(blocks, order, work) for order in range(self.order, 0, -1)]
         found = reduce(DataFrame.union, by_order)
-        scored = map_cogroups(blocks.rows, found, ["block"], sum_up, _SCORE_SCHEMA)
+        scored = map_cogroups(blocks.rows, found, ["block"], sum_up, _SCORE_SCHEMA, blocks.limit)
         perplexity = F.exp(-F.try_divide("log_score", "n_words"))
         return materialize(scored.withColumn("perplexity", perplexity))
 

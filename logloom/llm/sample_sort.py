@@ -20,6 +20,7 @@ from logloom.scratch import Workspace
 RecordMaker = Callable[..., np.ndarray]
 Counter = Callable[[np.ndarray], np.ndarray]
 
+_RANK_SCHEMA = "block bigint, ranks binary"
 _SAMPLES_PER_BUCKET = 32
 _USUAL_MOST_SAMPLES = 1_000_000
 
@@ -98,5 +99,5 @@ class SampleSort:
 
         questions = map_rows(blocks.rows, ask, PARCEL_SCHEMA)
         replies = trip.bring_back(trip.questions.receive(questions, answer, PARCEL_SCHEMA))
-        ranked = map_cogroups(blocks.rows, replies, ["block"], gather, "block bigint, ranks binary")
+        ranked = map_cogroups(blocks.rows, replies, ["block"], gather, _RANK_SCHEMA, blocks.limit)
         return blocks._replace(rows=self.work.table(ranked, BLOCK_TABLE))

@@ -11,15 +11,18 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from logloom.session import task_count
 from logloom.shipping import ship_library
 
 Columns = Sequence[Any]
 
+_GROUPS_PER_TASK = 16
+
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
     ship_library(spark)
@@ -70,16 +73,30 @@ def map_rows(df: DataFrame, work: Callable[..., Iterable[Columns]], schema: str)
     return map_batches(df, each_row, schema)
 
 
+def _grouped(df: DataFrame, keys: Sequence[str], groups: int) -> GroupedData:
+    """Group by the keys, in more tasks than the session's if so many ``groups`` call for them."""
+    tasks = groups // _GROUPS_PER_TASK
+    dealt = df.repartition(tasks, *keys) if tasks > task_count(df.sparkSession) else df
+    return dealt.groupBy(*keys)
+
+
 def map_groups(
-    df: DataFrame, key: str, work: Callable[[pa.Table], Iterable[Columns]], schema: str
+    df: DataFrame,
+    key: str,
+    work: Callable[[pa.Table], Iterable[Columns]],
+    schema: str,
+    groups: int = 0,
 ) -> DataFrame:
-    """Call ``work`` with the rows of each key. The caller keeps the groups small."""
+    """Call ``work`` with the rows of each key. The caller keeps the groups small.
+
+    Given about how many ``groups`` there are, tasks stay small too, however the session is set.
+    """
     fields = _prepare(df.sparkSession, schema)
 
     def each_group(group: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_batches(work(group), fields), fields)
 
-    return df.groupBy(key).applyInArrow(each_group, schema)
+    return _grouped(df, [key], groups).applyInArrow(each_group, schema)
 
 
 def map_cogroups(
@@ -88,6 +105,7 @@ def map_cogroups(
     keys: Sequence[str],
     work: Callable[[pa.Table, pa.Table], Iterable[Columns]],
     schema: str,
+    groups: int = 0,
 ) -> DataFrame:
     """Call ``work`` with the rows that each side has for a key; either may have none."""
     fields = _prepare(left.sparkSession, schema)
@@ -95,7 +113,8 @@ def map_cogroups(
     def each_pair(first: pa.Table, second: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_batches(work(first, second), fields), fields)
 
-    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(each_pair, schema)
+    paired = _grouped(left, keys, groups).cogroup(_grouped(right, keys, groups))
+    return paired.applyInArrow(each_pair, schema)
 
 
 def even_runs(sizes: np.ndarray, budget: int) -> Iterator[slice]:
