@@ -1,192 +1,79 @@
 """Packing related documents into training sequences, by BM25 retrieval.
 
-A seed document opens a window, and its best unused neighbours in the whole corpus fill it. The
-one that overflows is cut and seeds the next window of the same chain. Many chains grow side by
-side, so that one pass over all shards of the index serves all their seeds. See Staniszewski et
-al., "Structured packing in LLM training improves long context utilization", 2023.
+A seed document opens a window, and unused neighbours from all shards of the index fill it, best
+first. The one that overflows is cut and seeds the next window of the same chain. Many chains grow
+side by side, so that one pass over the index serves all their seeds. See Staniszewski et al.,
+"Structured packing in LLM training improves long context utilization", 2023.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from itertools import islice
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.llm.arrays import BLOCK_TABLE
 from logloom.llm.documents import document_id, whole_text
-from logloom.llm.retrieval import SHARD_SCHEMA, CorpusWeights, postings, search, shard_row
-from logloom.llm.tasks import Columns, even_runs, map_batches
+from logloom.llm.retrieval import COUNT_TYPE, postings, term_type
+from logloom.llm.tasks import Columns, map_batches
 from logloom.llm.token_files import ids_crc32
 from logloom.llm.tokens import DocumentEncoder
-from logloom.scratch import scratch_path, store_table, workspace
+from logloom.llm.window_filling import fill_windows
+from logloom.scratch import scratch_path, store_table
 
 _SEGMENT_WINDOWS = 32
-# However short, a segment takes the room of this many tokens in a shard, which bounds its rows.
-_LEAST_LOAD = 128
-_TOKENS_AT_ONCE = 1 << 17
-_PIECES_AT_ONCE = 1 << 17
-_MOST_CHAINS = 1024
-_LEAST_CHAIN_WINDOWS = 8
-# Shared among the seeds of a pass. A seed that runs out of neighbours asks again in the next.
-_NEIGHBORS_PER_PASS = 1 << 20
-_SEGMENT_TABLE = {"compression": "zstd", "parquet.block.size": str(8 << 20)}
-_SEGMENT_SCHEMA = "doc_id bigint, doc_tokens bigint, start bigint, size int, ids binary"
-_LAYOUT_SCHEMA = "key bigint, skipped bigint, length bigint, sequence_id bigint, offset bigint"
+_SEGMENT_TABLE = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.block.size": str(8 << 20),
+    "parquet.enable.dictionary": "false",
+}
+_SEGMENT_SCHEMA = (
+    "doc_id bigint, doc_tokens bigint, start bigint, size bigint, n_terms bigint,"
+    " ids binary, terms binary, counts binary"
+)
 _PIECE_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint,"
     " sequence_id bigint, offset bigint"
 )
 
 
-class _Piece(NamedTuple):
-    segment: int
-    skipped: int
-    length: int
-    sequence_id: int
-    offset: int
-
-
-@dataclass
-class _Chain:
-    """The window that a chain is at; while none of it is ``filled``, it is not yet open."""
-
-    sequence_id: int
-    filled: int = 0
-    seed: int = 0
-
-
-def _fill_windows(
-    sizes: np.ndarray, window: int, neighbors: Callable[[list[int], np.ndarray], np.ndarray]
-) -> Iterator[_Piece]:
-    """Place all segments, each at its turn the best unused one for its window's seed.
-
-    ``neighbors`` gives the top of each seed's ranking of the segments marked as unused. No more
-    windows are opened than the tokens need; what overflows after that is unused again.
-    """
-    left = sizes.copy()
-    unopened = -(-int(sizes.sum()) // window)
-    count = min(unopened // _LEAST_CHAIN_WINDOWS + 1, _MOST_CHAINS)
-    chains = [_Chain(number << 32) for number in range(count)]
-
-    def place(chain: _Chain, segment: int) -> Iterator[_Piece]:
-        nonlocal unopened
-        while (rest := int(left[segment])) and (chain.filled or unopened):
-            if not chain.filled:
-                chain.seed, unopened = segment, unopened - 1
-            skipped, length = int(sizes[segment]) - rest, min(rest, window - chain.filled)
-            yield _Piece(segment, skipped, length, chain.sequence_id, chain.filled)
-            left[segment] -= length
-            closed, chain.filled = divmod(chain.filled + length, window)
-            chain.sequence_id += closed
-
-    while len(unused := np.flatnonzero(left)):
-        starting = [chain for chain in chains if not chain.filled][: min(unopened, len(unused))]
-        for number, chain in enumerate(starting):
-            chain.seed = int(unused[number * len(unused) // len(starting)])
-        asking = [chain for chain in chains if chain.filled] + starting
-        for chain, ranked in zip(asking, neighbors([chain.seed for chain in asking], left > 0)):
-            if not chain.filled:
-                yield from place(chain, chain.seed)
-            sequence_id = chain.sequence_id
-            for segment in ranked[left[ranked] > 0]:
-                if not chain.filled or chain.sequence_id != sequence_id:
-                    break
-                yield from place(chain, int(segment))
+def _raw_arrays(items: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A binary column with the items between each two bounds."""
+    offsets = (bounds * items.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(items)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def _segments(
-    docs: DataFrame, encoder: DocumentEncoder, id_limit: int, most_tokens: int
+    docs: DataFrame, encoder: DocumentEncoder, id_type: np.dtype, most_tokens: int
 ) -> DataFrame:
-    """The ids of each document, very long ones in several rows, each with a unique ``key``."""
-    id_type = np.min_scalar_type(id_limit)
+    """The ids and term counts of each document under a ``key``, very long ones' under several."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch, ids, bounds in encoder.encode(batches):
-            sizes = np.diff(bounds)
+            ids, sizes = ids.astype(id_type), np.diff(bounds)
             rows = np.arange(len(sizes)).repeat(-(-sizes // most_tokens))
             starts = (np.arange(len(rows)) - np.searchsorted(rows, rows)) * most_tokens
-            parts = np.split(ids.astype(id_type), (bounds[rows] + starts)[1:])
-            packed = [part.tobytes() for part in parts]
-            yield batch["doc_id"].take(rows), sizes[rows], starts, list(map(len, parts)), packed
+            cuts = np.append(bounds[rows] + starts, len(ids))
+            holders, terms, counts = postings(np.split(ids, cuts[1:-1]))
+            term_cuts = np.searchsorted(holders, np.arange(len(cuts), dtype=holders.dtype))
+            yield (
+                batch["doc_id"].take(rows),
+                sizes[rows],
+                starts,
+                np.diff(cuts),
+                np.diff(term_cuts),
+                _raw_arrays(ids, cuts),
+                _raw_arrays(terms, term_cuts),
+                _raw_arrays(counts.astype(COUNT_TYPE), term_cuts),
+            )
 
     encoded = map_batches(docs.select(document_id(), whole_text()), encode, _SEGMENT_SCHEMA)
-    return encoded.withColumn("key", F.monotonically_increasing_id())
-
-
-def _id_arrays(packed: pa.Array | pa.ChunkedArray, id_limit: int) -> list[np.ndarray]:
-    id_type = np.min_scalar_type(id_limit)
-    return [np.frombuffer(ids.as_buffer(), id_type) for ids in packed]
-
-
-def _corpus_weights(segments: DataFrame, sizes: np.ndarray, id_limit: int) -> CorpusWeights:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        holders = np.zeros(id_limit, np.int64)
-        for batch in batches:
-            documents = _id_arrays(batch["ids"], id_limit)
-            for run in even_runs(batch["size"].to_numpy(), _TOKENS_AT_ONCE):
-                holders += np.bincount(postings(documents[run])[0], minlength=id_limit)
-        seen = np.flatnonzero(holders)
-        yield seen, holders[seen]
-
-    shares = map_batches(segments.select("size", "ids"), count, "id bigint, holders bigint")
-    seen, sums = map(np.asarray, shares.groupBy("id").sum("holders").toArrow().columns)
-    holders = np.zeros(id_limit, np.int64)
-    holders[seen] = sums
-    return CorpusWeights.of(holders, len(sizes), int(sizes.sum()))
-
-
-def _shards(segments: DataFrame, keys: np.ndarray, id_limit: int, shard_tokens: int) -> DataFrame:
-    """The index, in which the number of a segment is the place of its key in ``keys``."""
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        by_key = np.argsort(keys)
-        for batch in batches:
-            numbers = by_key[np.searchsorted(keys, batch["key"].to_numpy(), sorter=by_key)]
-            documents = _id_arrays(batch["ids"], id_limit)
-            for run in even_runs(np.maximum(batch["size"].to_numpy(), _LEAST_LOAD), shard_tokens):
-                yield shard_row(numbers[run], documents[run])
-
-    return map_batches(segments.select("key", "size", "ids"), build, SHARD_SCHEMA)
-
-
-def _ids_of(segments: DataFrame, keys: list[int], id_limit: int) -> list[np.ndarray]:
-    found = segments.where(f"key IN ({', '.join(map(str, keys))})").select("key", "ids").toArrow()
-    ids = dict(zip(found["key"].to_pylist(), _id_arrays(found["ids"], id_limit)))
-    return [ids[key] for key in keys]
-
-
-def _layout(segments: DataFrame, id_limit: int, window: int, shard_tokens: int) -> DataFrame:
-    """Where each stretch of each segment goes, as a stored table of ``_LAYOUT_SCHEMA``."""
-    spark = segments.sparkSession
-    order = [F.asc_nulls_last("doc_id"), "start", "hash", "doc_tokens"]
-    listed = segments.withColumn("hash", F.xxhash64("ids")).orderBy(*order).select("key", "size")
-    keys, sizes = map(np.asarray, listed.toArrow().columns)
-    if not len(keys):
-        return spark.createDataFrame([], _LAYOUT_SCHEMA)
-    weights = _corpus_weights(segments, sizes, id_limit)
-    path = scratch_path(spark, "layout")
-    with workspace(spark) as work:
-        shards = work.table(_shards(segments, keys, id_limit, shard_tokens), BLOCK_TABLE)
-
-        def neighbors(seeds: list[int], is_unused: np.ndarray) -> np.ndarray:
-            cores = spark.sparkContext.defaultParallelism
-            texts = _ids_of(segments.coalesce(cores), keys[seeds].tolist(), id_limit)
-            queries = list(map(np.unique, texts))
-            count = -(-_NEIGHBORS_PER_PASS // len(seeds))
-            return search(shards.coalesce(cores), weights, queries, is_unused, count)
-
-        pieces = _fill_windows(sizes, window, neighbors)
-        while some := list(islice(pieces, _PIECES_AT_ONCE)):
-            numbers, *places = np.array(some, np.int64).T
-            table = pa.table([keys[numbers], *places], ["key", *_Piece._fields[1:]])
-            spark.createDataFrame(table).write.mode("append").parquet(path)
-    return spark.read.schema(_LAYOUT_SCHEMA).parquet(path)
+    marks = {"checksum": F.xxhash64("ids"), "key": F.monotonically_increasing_id()}
+    return encoded.withColumns(marks)
 
 
 def pack_documents(
@@ -194,7 +81,8 @@ def pack_documents(
     encoder: DocumentEncoder,
     *,
     window: int = 2048,
-    shard_tokens: int = 1 << 21,
+    chain_windows: int = 8,
+    shard_tokens: int = 1 << 23,
     with_ids: bool = True,
 ) -> DataFrame:
     """A row for each piece of a document in a sequence of at most ``window`` tokens.
@@ -204,23 +92,27 @@ def pack_documents(
     ``ids``. Every token lies in exactly one piece, and sequence ids have gaps between chains.
     All terms are indexed, and each distinct term of a seed counts in its query.
 
-    Every seed is scored against all unused documents, so the work grows with the square of the
-    corpus, and the submitting process holds a few numbers for each document. ``shard_tokens``
-    bounds how much of the index a task holds at once and has no effect on the result.
+    There is a chain for every ``chain_windows`` windows, and packing takes about as many turns.
+    A single chain always takes the best unused document of the corpus; several compete for them,
+    and a seed that loses one takes a lesser. Every seed is scored against all unused documents, so
+    that work grows with the square of the corpus. A task holds about ``shard_tokens`` of the index.
 
     Every row is packed, also a repeated one or one without an id. A null or empty text is just
     the end id. Among neighbours with equal scores the least id wins, and other columns are ignored.
+    The result does not depend on the order or the partitions of the rows.
     """
-    if min(window, shard_tokens) < 1:
-        raise ValueError("window and shard_tokens must be positive")
+    if min(window, chain_windows, shard_tokens) < 1:
+        raise ValueError("window, chain_windows and shard_tokens must be positive")
     id_limit = encoder.id_limit()
-    encoded = _segments(docs, encoder, id_limit, window * _SEGMENT_WINDOWS)
+    id_type = term_type(id_limit)
+    most_tokens = min(window * _SEGMENT_WINDOWS, np.iinfo(COUNT_TYPE).max)
+    encoded = _segments(docs, encoder, id_type, most_tokens)
     segments = store_table(encoded, scratch_path(docs.sparkSession, "segments"), _SEGMENT_TABLE)
-    layout = _layout(segments, id_limit, window, shard_tokens)
+    layout = fill_windows(segments, id_limit, window, chain_windows, shard_tokens)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            ids = _id_arrays(batch["ids"], id_limit)
+            ids = [np.frombuffer(packed.as_buffer(), id_type) for packed in batch["ids"]]
             yield (
                 *batch.select(["doc_id", "start", "length"]).columns,
                 list(map(ids_crc32, ids)),
@@ -228,9 +120,10 @@ def pack_documents(
                 *([[each.astype(np.int32) for each in ids]] if with_ids else []),
             )
 
-    width, skipped = np.min_scalar_type(id_limit).itemsize, F.col("skipped")
+    width, skipped = id_type.itemsize, F.col("skipped")
     stretch = F.col("ids").substr(skipped * width + 1, F.col("length") * width)
-    pieces = segments.join(layout, "key").withColumns(
+    tokens = segments.select("key", "doc_id", "doc_tokens", "start", "ids")
+    pieces = tokens.join(layout, "key").withColumns(
         {"start": F.col("start") + skipped, "ids": stretch}
     )
     schema = f"{_PIECE_SCHEMA}, ids array<int>" if with_ids else _PIECE_SCHEMA

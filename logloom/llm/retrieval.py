@@ -1,193 +1,243 @@
-"""Exact BM25 search over an index in shards: each query is scored against every shard."""
+"""BM25 search over an inverted index in shards: each seed is scored against every shard.
+
+A task inverts one shard and streams the stored queries past it, so neither side is copied
+through a shuffle once for each part of the other.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from typing import NamedTuple
+from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import parquet
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from logloom.llm.arrays import pack, unpack
-from logloom.llm.tasks import Columns, bounds_of, even_runs, map_batches, map_groups
+from logloom.llm.tasks import Columns, bounds_of, even_runs, joined_bytes, map_batches, map_groups
+from logloom.scratch import Workspace
+from logloom.sources.task_files import open_file
 
-SHARD_SCHEMA = "numbers binary, lengths binary, terms binary, holders binary, counts binary"
+# The type in which a document's count of each of its terms is stored.
+COUNT_TYPE = np.dtype(np.uint16)
 
 # The usual BM25 constants: how fast repeats of a term saturate, and how much length counts.
 _K1, _B = 1.2, 0.75
-# Weights are multiples of this, so that their sums are the same in any order and ties stay ties.
-_WEIGHT_UNIT = 2.0**-32
 # A term that more than this share of all query-document pairs have goes into a matrix product.
-_DENSE_SHARE = 1 / 256
-_TERMS_AT_ONCE = 512
+_DENSE_SHARE = 1 / 512
+_TERMS_AT_ONCE = 1024
 _POSTINGS_AT_ONCE = 1 << 17
-_QUERIES_PER_ROW = 64
-_RANKING_SCHEMA = "first int, queries int, scores binary, numbers binary"
+_SCORES_AT_ONCE = 1 << 23
+_QUERIES_PER_FILE = 1 << 16
+_MOST_QUERIES_AT_ONCE = 1 << 12
+_QUERY_TABLE = {"parquet.block.size": str(16 << 20), "parquet.enable.dictionary": "false"}
+_OFFER_SCHEMA = "chain bigint, end bigint, number bigint, key bigint, size bigint, score float"
+
+
+def term_type(id_limit: int) -> np.dtype:
+    """The narrowest type for the token ids of a vocabulary, which serve as terms."""
+    return np.min_scalar_type(id_limit)
+
+
+def _arrays(packed: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The items of a column of raw arrays in a row, and the number of the array that each is of."""
+    data, bounds = joined_bytes(packed)
+    owners = np.arange(len(packed), dtype=np.int32).repeat(np.diff(bounds) // dtype.itemsize)
+    return data.view(dtype), owners
 
 
 @dataclass(frozen=True)
 class CorpusWeights:
-    """What BM25 needs to know of the whole corpus. Its size is that of the vocabulary."""
+    """What BM25 needs to know of the whole corpus. Its size is that of the vocabulary.
+
+    Weights are multiples of ``unit``, so their sums are the same in any order and ties stay ties.
+    """
 
     rarity: np.ndarray
     mean_length: float
+    unit: float = 2.0**-32
+    score_type: type = np.float64
 
     @classmethod
     def of(cls, documents_with_term: np.ndarray, documents: int, tokens: int) -> CorpusWeights:
         odds = (documents - documents_with_term + 0.5) / (documents_with_term + 0.5)
         return cls(np.log1p(odds), tokens / max(documents, 1))
 
+    @classmethod
+    def measure(cls, docs: DataFrame, id_limit: int, documents: int, tokens: int) -> CorpusWeights:
+        """Count the holders of each term over all rows, which list their distinct ``terms``."""
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            holders = np.zeros(id_limit, np.int64)
+            for batch in batches:
+                terms = joined_bytes(batch["terms"])[0].view(term_type(id_limit))
+                holders += np.bincount(terms, minlength=id_limit)
+            seen = np.flatnonzero(holders)
+            yield seen, holders[seen]
+
+        shares = map_batches(docs.select("terms"), count, "term bigint, holders bigint")
+        seen, sums = map(np.asarray, shares.groupBy("term").sum("holders").toArrow().columns)
+        holders = np.zeros(id_limit, np.int64)
+        holders[seen] = sums
+        return cls.of(holders, documents, tokens)
+
+    def in_single_precision(self, most_terms: int) -> CorpusWeights:
+        """The finest weights of which ``most_terms`` always add up exactly in 32 bits."""
+        greatest_score = np.sort(self.rarity)[-most_terms:].sum() * (_K1 + 1)
+        unit = 2.0 ** np.ceil(np.log2(greatest_score)) * float(np.finfo(np.float32).epsneg)
+        return replace(self, unit=float(unit), score_type=np.float32)
+
 
 def postings(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Term, document and count of each term in each document that has it, sorted by term."""
-    terms, bits = np.concatenate(documents), len(documents).bit_length()
+    """Document, term and count of each term in each document that has it, in that order."""
+    terms = np.concatenate(documents)
+    bits = int(terms.max()).bit_length()
     # Keys as narrow as they can be sort about twice as fast.
-    keys = terms.astype(np.min_scalar_type((int(terms.max()) + 1) << bits)) << bits
-    keys |= np.arange(len(documents), dtype=keys.dtype).repeat(list(map(len, documents)))
-    keys, counts = np.unique(keys, return_counts=True)
-    keys = keys.astype(np.int64)
-    return keys >> bits, keys & ((1 << bits) - 1), counts
-
-
-def shard_row(numbers: np.ndarray, documents: list[np.ndarray]) -> Columns:
-    """The row of ``SHARD_SCHEMA`` for documents that have these numbers in the corpus."""
-    parts = numbers, np.array(list(map(len, documents))), *postings(documents)
-    return [[pack(part.astype(np.uint32))] for part in parts]
+    key_type = np.promote_types(np.min_scalar_type(len(documents) << bits), np.uint32)
+    keys = (np.arange(len(documents), dtype=key_type) << bits).repeat(list(map(len, documents)))
+    keys, counts = np.unique(keys | terms.astype(key_type), return_counts=True)
+    return (keys >> bits).astype(np.int32), (keys & ((1 << bits) - 1)).astype(terms.dtype), counts
 
 
 class InvertedIndex:
     """The BM25 weight of every term in every document of one shard."""
 
     def __init__(self, documents: list[np.ndarray], weights: CorpusWeights):
-        self._weigh(np.array(list(map(len, documents))), *postings(documents), weights)
+        self._invert(np.array(list(map(len, documents))), *postings(documents), weights)
 
     @classmethod
-    def of_row(
-        cls, parts: list[bytes], kept: np.ndarray, weights: CorpusWeights
-    ) -> InvertedIndex:
-        """The ``kept`` documents of a shard row, given its fields after ``numbers``."""
-        lengths, terms, holders, counts = (unpack(part, np.uint32) for part in parts)
-        rows = np.flatnonzero(kept[holders])
-        holders = (np.cumsum(kept) - 1)[holders[rows]]
+    def of_rows(cls, rows: pa.RecordBatch, weights: CorpusWeights) -> InvertedIndex:
+        """The index of documents given by their ``size``, distinct ``terms`` and ``counts``."""
+        terms, holders = _arrays(rows["terms"], term_type(len(weights.rarity)))
+        counts = joined_bytes(rows["counts"])[0].view(COUNT_TYPE)
         index = cls.__new__(cls)
-        index._weigh(lengths[kept], terms[rows], holders, counts[rows], weights)
+        index._invert(rows["size"].to_numpy(), holders, terms, counts, weights)
         return index
 
-    def _weigh(
+    def _invert(
         self,
         lengths: np.ndarray,
-        terms: np.ndarray,
         holders: np.ndarray,
+        terms: np.ndarray,
         counts: np.ndarray,
         weights: CorpusWeights,
     ) -> None:
-        self._size, self._holders = len(lengths), holders
+        damping = _K1 * (1 - _B + _B * lengths / weights.mean_length)
+        units = counts / (counts + damping[holders])
+        units *= (weights.rarity * (_K1 + 1) / weights.unit)[terms]
+        by_term = np.argsort(terms, kind="stable")
+        self._weights = (np.rint(units).astype(weights.score_type) * weights.unit)[by_term]
+        self._size, self._holders = len(lengths), holders[by_term]
         self._held = np.bincount(terms, minlength=len(weights.rarity))
         self._bounds = bounds_of(self._held)
-        damping = _K1 * (1 - _B + _B * lengths / weights.mean_length)
-        saturation = counts * (_K1 + 1) / (counts + damping[holders])
-        self._weights = np.rint(weights.rarity[terms] * saturation / _WEIGHT_UNIT) * _WEIGHT_UNIT
 
-    def _sums(self, terms: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """A matrix with a column per document, and each term's weights added to its row."""
-        sizes, height = self._held[terms], int(rows[-1]) + 1
-        starts = bounds_of(sizes)
-        places = np.arange(starts[-1]) + (self._bounds[terms] - starts[:-1]).repeat(sizes)
-        cells = (rows * self._size).repeat(sizes) + self._holders[places]
-        return np.bincount(cells, self._weights[places], height * self._size).reshape(height, -1)
-
-    def score_matrix(self, queries: list[np.ndarray]) -> np.ndarray:
-        """Each document's BM25 score, in a row for each query of distinct terms."""
-        terms = np.concatenate(queries).astype(np.int64)
-        askers = np.arange(len(queries)).repeat(list(map(len, queries)))
-        scores = np.zeros((len(queries), self._size))
+    def _add_postings(self, matrix: np.ndarray, rows: np.ndarray, terms: np.ndarray) -> None:
+        """Add the weights of each term to its row of a matrix with a column per document."""
+        for run in even_runs(self._held[terms], _POSTINGS_AT_ONCE):
+            sizes = self._held[terms[run]]
+            starts = bounds_of(sizes)
+            places = np.arange(starts[-1]) + (self._bounds[terms[run]] - starts[:-1]).repeat(sizes)
+            cells = (rows[run] * np.int64(self._size)).repeat(sizes) + self._holders[places]
+            np.add.at(matrix.ravel(), cells, self._weights[places])
+
+    def score_terms(self, terms: np.ndarray, askers: np.ndarray, queries: int) -> np.ndarray:
+        """Each document's BM25 score in a row for each query, given whose each term is."""
+        scores = np.zeros((queries, self._size), self._weights.dtype)
         pairs = np.bincount(terms, minlength=len(self._held)) * self._held
         is_common = pairs > scores.size * _DENSE_SHARE
         common, columns = np.flatnonzero(is_common), (np.cumsum(is_common) * is_common - 1)[terms]
         for first in range(0, len(common), _TERMS_AT_ONCE):
             some = common[first : first + _TERMS_AT_ONCE]
             chosen = np.flatnonzero((columns >= first) & (columns < first + len(some)))
-            asked = np.zeros((len(queries), len(some)))
+            asked = np.zeros((queries, len(some)), scores.dtype)
             asked[askers[chosen], columns[chosen] - first] = 1
-            scores += asked @ self._sums(some, np.arange(len(some)))
+            held = np.zeros((len(some), self._size), scores.dtype)
+            self._add_postings(held, np.arange(len(some)), some)
+            scores += asked @ held
         rare = np.flatnonzero(columns < 0)
-        terms, askers = terms[rare], askers[rare]
-        for run in even_runs(self._held[terms], _POSTINGS_AT_ONCE):
-            rows = askers[run]
-            scores[rows[0] : rows[-1] + 1] += self._sums(terms[run], rows - rows[0])
+        self._add_postings(scores, askers[rare], terms[rare])
         return scores
 
+    def score_matrix(self, queries: list[np.ndarray]) -> np.ndarray:
+        """Each document's BM25 score, in a row for each query of distinct terms."""
+        askers = np.arange(len(queries)).repeat(list(map(len, queries)))
+        return self.score_terms(np.concatenate(queries), askers, len(queries))
+
     def scores(self, terms: np.ndarray) -> np.ndarray:
         """Each document's BM25 score for a query."""
         return self.score_matrix([terms])[0]
 
 
-class _Ranking(NamedTuple):
-    """Scores and numbers of documents, in a row for each query."""
+class _Dealer:
+    """Offers the documents of a shard to seeds, none twice before all were offered once.
 
-    scores: np.ndarray
-    numbers: np.ndarray
+    Long documents head nearly every ranking, and copies share theirs. If each seed were shown
+    just its top, a few documents would be claimed by all and most windows would stay empty.
+    """
 
-    @classmethod
-    def of_row(cls, row: dict) -> _Ranking:
-        scores, numbers = np.frombuffer(row["scores"]), np.frombuffer(row["numbers"], np.uint32)
-        return cls(scores.reshape(row["queries"], -1), numbers.reshape(row["queries"], -1))
-
-    def as_row(self, first: int) -> Columns:
-        return [first], [len(self.scores)], [self.scores.tobytes()], [self.numbers.tobytes()]
-
-
-def _best_of(rankings: list[_Ranking], count: int) -> _Ranking:
-    """Each query's ``count`` best documents, in any order; among equals, the least numbers."""
-    scores, numbers = map(np.hstack, zip(*rankings))
-    if scores.shape[1] <= count:
-        return _Ranking(scores, numbers)
-    least = np.partition(scores, -count)[:, [-count]]
-    kept = scores >= least
-    surplus = kept.sum(axis=1) - count
-    for row in np.flatnonzero(surplus):
-        tied = np.flatnonzero(scores[row] == least[row])
-        kept[row, tied[np.argsort(numbers[row, tied])[-surplus[row] :]]] = False
-    cells = np.flatnonzero(kept).reshape(-1, count)
-    return _Ranking(scores.take(cells), numbers.take(cells))
-
-
-def search(
-    shards: DataFrame,
+    def __init__(self, sizes: np.ndarray):
+        self._sizes, self._total = sizes.tolist(), int(sizes.sum())
+        self._handicap = np.zeros(len(sizes), np.float32)
+
+    def offer(self, scores: np.ndarray, room: int) -> set[int]:
+        """A seed's very best document, and enough of the best unoffered ones to fill its room."""
+        offered, room = set(), min(room, self._total)
+        free = scores + self._handicap
+        while room > 0:
+            best = int(free.argmax())
+            if free[best] < 0:
+                self._handicap[:], free = 0, scores.copy()
+                continue
+            self._handicap[best] = free[best] = -np.inf
+            room -= 0 if best in offered else self._sizes[best]
+            offered.add(best)
+        return offered | {int(scores.argmax())}
+
+
+def _stored_queries(files: list[str], at_once: int) -> Iterator[pa.RecordBatch]:
+    for path in files:
+        with open_file(path) as source:
+            yield from parquet.ParquetFile(source).iter_batches(at_once, use_threads=False)
+
+
+def offer_neighbors(
+    docs: DataFrame,
+    shards: int,
+    queries: DataFrame,
+    most_queries: int,
     weights: CorpusWeights,
-    queries: list[np.ndarray],
-    is_wanted: np.ndarray,
-    count: int,
-) -> np.ndarray:
-    """For each query, the numbers of the ``count`` best wanted documents of all shards, in order.
+    work: Workspace,
+) -> DataFrame:
+    """A row of ``_OFFER_SCHEMA`` for each document that a shard offers to a seed.
 
-    Among documents with equal scores the least number comes first.
+    ``docs`` has ``number, key, size, terms, counts``. A query has its ``chain`` and that one's
+    ``end``, the seed's ``terms`` and the ``room`` in its window. Among equal scores, a shard offers
+    the least number first. The result can be computed until ``work`` is closed.
     """
-    wanted_bits = np.packbits(is_wanted)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        wanted = np.unpackbits(wanted_bits).view(bool)
-        best = {first: [] for first in range(0, len(queries), _QUERIES_PER_ROW)}
-        for row in (row for batch in batches for row in zip(*batch.columns)):
-            packed_numbers, *parts = (field.as_py() for field in row)
-            numbers = unpack(packed_numbers, np.uint32)
-            if not (kept := wanted[numbers]).any():
-                continue
-            scores = InvertedIndex.of_row(parts, kept, weights).score_matrix(queries)
-            for first, so_far in best.items():
-                some = scores[first : first + _QUERIES_PER_ROW]
-                found = _Ranking(some, np.tile(numbers[kept], (len(some), 1)))
-                best[first] = [_best_of([*so_far, found], count)]
-        return (ranking.as_row(first) for first, found in best.items() for ranking in found)
-
-    def merge(rows: pa.Table) -> Iterator[Columns]:
-        scores, numbers = _best_of(list(map(_Ranking.of_row, rows.to_pylist())), count)
-        in_order = np.take_along_axis(numbers, np.lexsort((numbers, -scores)), axis=1)
-        yield [rows["first"][0].as_py()], [in_order.tobytes()]
-
-    found = map_batches(shards, score, _RANKING_SCHEMA)
-    merged = map_groups(found, "first", merge, "first int, numbers binary").toArrow()
-    packed = b"".join(merged.sort_by("first")["numbers"].to_pylist())
-    return np.frombuffer(packed, np.uint32).reshape(len(queries), -1)
+    dealt = queries.repartition(most_queries // _QUERIES_PER_FILE + 1, "chain")
+    stored = work.table(dealt.sortWithinPartitions("chain"), _QUERY_TABLE)
+    paths = sorted(map(unquote, stored.inputFiles()))
+
+    def search(shard: pa.Table) -> Iterator[Columns]:
+        (rows,) = shard.sort_by("number").combine_chunks().to_batches()
+        index, dealer = InvertedIndex.of_rows(rows, weights), _Dealer(rows["size"].to_numpy())
+        rows = rows.select(["number", "key", "size"])
+        # Each shard serves the seeds in an order of its own, so that none is always last.
+        orders = np.random.default_rng(rows["number"][0].as_py())
+        at_once = min(_SCORES_AT_ONCE // len(rows) + 1, _MOST_QUERIES_AT_ONCE)
+        for batch in _stored_queries(paths, at_once):
+            terms, askers = _arrays(batch["terms"], term_type(len(weights.rarity)))
+            scores, rooms = index.score_terms(terms, askers, len(batch)), batch["room"].to_pylist()
+            offers = [
+                (seed, document)
+                for seed in orders.permutation(len(batch)).tolist()
+                for document in dealer.offer(scores[seed], rooms[seed])
+            ]
+            seeds, found = np.array(offers).T
+            chains = batch.select(["chain", "end"]).take(seeds)
+            yield *chains.columns, *rows.take(found).columns, scores[seeds, found]
+
+    sharded = docs.withColumn("shard", F.pmod(F.xxhash64("number"), shards))
+    return map_groups(sharded.repartition(shards, "shard"), "shard", search, _OFFER_SCHEMA)

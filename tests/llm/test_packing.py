@@ -4,13 +4,14 @@ import math
 import random
 import struct
 from collections import Counter, defaultdict
+from unittest.mock import patch
 from zlib import crc32
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from logloom.llm import queries
+from logloom.llm import queries, window_filling
 from logloom.llm.packing import assemble_sequences, pack_documents
 from logloom.llm.retrieval import CorpusWeights, InvertedIndex
 from tests.llm.corpora import ODD_ROWS, corpus, prose, stored_documents, tokenizer_file
@@ -129,7 +130,8 @@ def test_all_terms_of_a_seed_decide_its_neighbor(spark):
     assert rows_of(packed.select("doc_id", "length")) == [(0, 125), (2, 61), (1, 61)]
 
 
-def test_one_chain_equals_a_plain_greedy_packer_with_ties_to_the_least_id(spark):
+@pytest.mark.parametrize("shard_tokens", [1 << 23, 2000])
+def test_one_chain_equals_a_plain_greedy_packer_with_ties_to_the_least_id(spark, shard_tokens):
     rows = [(n, prose(n % 9, 3 + n % 9)) for n in range(18)]
     documents = dict(ids_by_document(rows))
     total = sum(map(len, documents.values()))
@@ -148,10 +150,34 @@ def test_one_chain_equals_a_plain_greedy_packer_with_ties_to_the_least_id(spark)
         placed += len(documents[order[-1]])
         if not filled or filled + len(documents[order[-1]]) > window:
             seed = order[-1]
-    packed = pack_documents(corpus(spark, rows), queries.packing_encoder(), window=window)
+    docs, encoder = corpus(spark, rows), queries.packing_encoder()
+    packed = pack_documents(docs, encoder, window=window, shard_tokens=shard_tokens)
     first_pieces = packed.where("start = 0").orderBy("sequence_id", "offset")
     assert [piece.doc_id for piece in first_pieces.collect()] == order
 
 
+@pytest.mark.parametrize("copies", [300, 6000])
+def test_more_copies_with_one_ranking_take_no_more_turns(spark, copies):
+    docs = corpus(spark, [(n, prose(0, 8)) for n in range(copies)])
+    search = window_filling.offer_neighbors
+    with patch.object(window_filling, "offer_neighbors", wraps=search) as turns:
+        packed = pack_documents(
+            docs, queries.packing_encoder(), window=128, chain_windows=2, shard_tokens=copies * 150
+        )
+    assert turns.call_count <= 5
+    assert packed.where("start = 0").count() == copies
+
+
+def test_single_precision_scores_are_close_and_the_same_in_any_shard():
+    documents = list(np.random.default_rng(1).zipf(1.1, (200, 400)) % 3000)
+    asked = list(map(np.unique, documents))
+    exact = CorpusWeights.of(np.bincount(np.concatenate(asked), minlength=3000), 200, 200 * 400)
+    single = exact.in_single_precision(max(map(len, asked)))
+    scores = InvertedIndex(documents, single).score_matrix(asked)
+    np.testing.assert_allclose(scores, InvertedIndex(documents, exact).score_matrix(asked), 1e-3)
+    few = InvertedIndex(documents[:7], single).score_matrix(asked[:3])
+    np.testing.assert_array_equal(few, scores[:3, :7])
+
+
 def test_an_empty_corpus_has_no_pieces(spark):
     assert pack_documents(corpus(spark, []), queries.packing_encoder()).isEmpty()
