@@ -197,9 +197,17 @@ class _Dealer:
 
 
 def _stored_queries(files: list[str], at_once: int) -> Iterator[pa.RecordBatch]:
+    """Up to ``at_once`` queries at a time, across files, as each batch reads the whole shard."""
+    waiting: list[pa.RecordBatch] = []
     for path in files:
         with open_file(path) as source:
-            yield from parquet.ParquetFile(source).iter_batches(at_once, use_threads=False)
+            for batch in parquet.ParquetFile(source).iter_batches(at_once, use_threads=False):
+                if sum(map(len, waiting)) + len(batch) > at_once:
+                    yield pa.concat_batches(waiting)
+                    waiting = []
+                waiting.append(batch)
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
 def offer_neighbors(
