@@ -18,9 +18,9 @@ from logloom.operators.shards import with_shard_clock
 from logloom.operators.word_pool import WordPool
 from logloom.scratch import checkpoint
 from logloom.session import task_count
-from logloom.sources.pieces import assembled_folder, join_pieces_in_bulk, list_pieces
+from logloom.sources.pieces import assembled_folder, join_pieces_in_bulk, write_files_in_place
 from logloom.sources.settings import DEFAULT_FILE_NAME, with_settings
-from logloom.sources.text_files import key_value_line, write_lines
+from logloom.sources.text_files import key_value_line
 
 # Neither HDFS nor a local disk can store a longer name.
 _FILE_SYSTEM_NAME_BYTES = 255
@@ -47,15 +47,21 @@ def _problem(pool: WordPool) -> Column:
     )
 
 
+def _shares(tasks: int) -> tuple[Column, Column]:
+    """How many lines of a run one task writes at most, and how many tasks that takes."""
+    total = F.col("total_lines")
+    share_lines = F.greatest(ceiling_quotient(total, tasks), F.lit(_LEAST_SHARE_LINES))
+    return share_lines, ceiling_quotient(total, share_lines)
+
+
 def _placed_ticks(orders: DataFrame, tasks: int) -> DataFrame:
     """The rows of all runs, each born in the task ``task_no`` that will write it.
 
     Short logs are dealt out evenly, because it is their files that cost the time. A long log is
-    shared among consecutive tasks, so the order of its pieces is the order of its lines.
+    shared among consecutive tasks, each of which has one numbered ``share`` of its lines.
     """
     total = F.col("total_lines")
-    share_lines = F.greatest(ceiling_quotient(total, tasks), F.lit(_LEAST_SHARE_LINES))
-    share_count = ceiling_quotient(total, share_lines)
+    share_lines, share_count = _shares(tasks)
     first_task = F.pmod(F.xxhash64("run_id"), tasks - share_count + 1)
     shares = (
         orders.withColumn("share", F.explode(F.sequence(F.lit(0), share_count - 1)))
@@ -65,7 +71,7 @@ def _placed_ticks(orders: DataFrame, tasks: int) -> DataFrame:
     start = F.col("share") * share_lines
     rows = count_in_place(shares, start, F.least(start + share_lines, total), "row_no")
     ticks = with_shard_clock(rows, total, F.col("maps_num"), F.col("started_at"))
-    return ticks.select("task_no", "run_id", "row_no", "ts", "slots")
+    return ticks.drop("maps_num", "started_at", "shard", "seq")
 
 
 def run_records(
@@ -74,8 +80,24 @@ def run_records(
     """The records of runs with lines, given by their settings and ``slots``, ready for writing."""
     tasks = task_count(orders.sparkSession)
     ticks, keys = _placed_ticks(orders, tasks), ["run_id", "row_no"]
-    records = generate_by_layout(ticks, keys, tasks, pool, env=env, seed=seed)
-    return records.sortWithinPartitions(*keys)
+    return generate_by_layout(ticks, keys, tasks, pool, env=env, seed=seed)
+
+
+def _write_logs(orders: DataFrame, records: DataFrame, output: str) -> None:
+    """A log that one task has all of is written under its name; any other, in pieces first."""
+    _, share_count = _shares(task_count(orders.sparkSession))
+    with assembled_folder(orders.sparkSession, output) as (folder, pieces):
+
+        def piece(below: str, share: Column) -> Column:
+            return F.concat_ws("/", F.lit(below), "run_id", share)
+
+        own_piece = piece(pieces.removeprefix(f"{folder.path}/"), F.col("share"))
+        name = F.when(share_count > 1, own_piece).otherwise(F.col("name"))
+        line = key_value_line("log_key", "log_value")
+        write_files_in_place(records, line, name, F.col("is_compress"), folder)
+        all_pieces = F.transform(F.sequence(F.lit(0), share_count - 1), lambda n: piece(pieces, n))
+        shared = orders.where(share_count > 1).select("name", all_pieces.alias("pieces"))
+        join_pieces_in_bulk(shared, folder)
 
 
 def carry_out_runs(
@@ -93,7 +115,6 @@ def carry_out_runs(
     Runs with bad settings are reported with their ``problem`` and hold up no others, and a
     ``remark`` points out a log whose template prints nothing.
     """
-    spark = runs.sparkSession
     pool = WordPool(words, dictionary_names(FIELD_DOMAINS.values()))
     orders = checkpoint(
         with_settings(runs)
@@ -102,19 +123,9 @@ def carry_out_runs(
     )
     accepted = F.isnull("problem")
     written = accepted & (F.col("total_lines") > 0)
-    with assembled_folder(spark, output) as (folder, pieces):
-        for compressed in (False, True):
-            chosen = orders.where(written & (F.col("is_compress") == compressed))
-            write_lines(
-                run_records(chosen, pool, env, seed),
-                key_value_line("log_key", "log_value"),
-                f"{pieces}/{compressed}",
-                compression=compressed,
-                routes={"run_id": F.col("run_id")},
-            )
-        run_id = F.regexp_extract("path", "/run_id=([^/]+)/[^/]*$", 1).cast("bigint")
-        logs = list_pieces(spark, pieces, run_id.alias("run_id")).join(orders, "run_id")
-        join_pieces_in_bulk(logs.select("name", "pieces"), folder)
+    settings = ["total_lines", "maps_num", "started_at", "slots", "name", "is_compress"]
+    due = orders.where(written).select("run_id", *settings).dropDuplicates(["run_id"])
+    _write_logs(due, run_records(due, pool, env, seed), output)
 
     prints_nothing = written & (F.size("slots") == 0)
     return orders.select(

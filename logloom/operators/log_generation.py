@@ -107,7 +107,8 @@ def generate_by_layout(
     """Replace the ``slots`` column of rows with a time ``ts`` by a drawn log record.
 
     One plan serves any number of templates. The rows have distinct ``keys``, and lie in the
-    partition ``task_no`` of ``tasks``. Each line is built there, so no line is ever shuffled.
+    partition ``task_no`` of ``tasks``. Each line is built there, so no line is ever shuffled, and
+    a stretch of rows with consecutive keys stays together and in order.
     """
     settings = F.create_map(*(F.lit(text) for entry in (env or {}).items() for text in entry))
 

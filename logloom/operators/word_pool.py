@@ -17,8 +17,11 @@ from logloom.operators.ordering import number_rows
 from logloom.scratch import checkpoint
 from logloom.session import broadcast_limit
 from logloom.sources.word_index import PlacedWords, WordIndex, measure_dictionaries, usable_words
+from logloom.sources.word_pages import WordPages
 
 MAX_WORD_LENGTH = 200
+# Reading at random is fast only while a machine's file cache holds all pages.
+_MOST_PAGED_BYTES = 1 << 30
 
 # Rows of ``dict_name, word``, which have to be sorted, or an index that has their positions.
 Words = DataFrame | WordIndex
@@ -71,6 +74,11 @@ class WordPool:
         room = broadcast_limit(words.sparkSession)
         self.broadcast_names = _smallest_within({name: sizes[name].size for name in sizes}, room)
         self.words = self._with_positions(words)
+        self._fits_pages = room >= 0 and sum(s.size for s in sizes.values()) <= _MOST_PAGED_BYTES
+
+    @cached_property
+    def _pages(self) -> WordPages:
+        return WordPages(self.words)
 
     def _with_positions(self, words: DataFrame) -> DataFrame:
         starts = {name: span.start for name, span in self._spans.items()}
@@ -181,11 +189,14 @@ class WordPool:
     def attach_many(
         self, rows: DataFrame, keys: Sequence[str], tasks: int, positions: Column, name: str
     ) -> DataFrame:
-        """Add a map from each index of the array ``positions`` that is not null to its word.
+        """Add a column that has a word at each index where the array ``positions`` is not null.
 
         ``keys`` identify a row, and the first of them is the number of its partition among
-        ``tasks``. Nothing is shuffled unless a dictionary is large, and rows end where they began.
+        ``tasks``. Rows stay as they lie if the words can be read from pages. Otherwise they end in
+        the partition where they began, in the order of their keys.
         """
+        if self._fits_pages:
+            return rows.withColumn(name, self._pages.words_at(positions))
         numbered = F.transform(positions, lambda at, n: F.struct(n.alias("_pick"), at.alias("at")))
         listed = rows.withColumn("_picks", F.filter(numbered, lambda pick: pick["at"].isNotNull()))
         # What else a row holds goes along only once, with an extra pick that finds no word.
@@ -201,4 +212,5 @@ class WordPool:
             .groupBy(*keys)
             .agg(F.any_value("_rest", True).alias("_rest"), F.collect_list(entry).alias(name))
             .select(*keys, "_rest.*", F.map_from_entries(name).alias(name))
+            .sortWithinPartitions(*keys)
         )

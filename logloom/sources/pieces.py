@@ -8,8 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ from logloom.session import session_setting, task_count
 from logloom.shipping import ship_library
 from logloom.sources.filesystem import SUCCESS_MARKER, Folder, in_parallel, literal_path
 from logloom.sources.tables import small_table
-from logloom.sources.task_files import concatenate_files
+from logloom.sources.task_files import concatenate_files, write_chunks
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -41,6 +44,37 @@ def assembled_folder(
     folder.write_text(SUCCESS_MARKER)
 
 
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bool, pa.Buffer]]:
+    """Name, compression and joined text of each stretch of a batch that goes to one file."""
+    for batch in filter(len, batches):
+        names = pc.run_end_encode(batch["name"])
+        bounds = pa.array([0, *names.run_ends.to_pylist()], pa.int32())
+        texts = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["text"].cast("binary")), b"")
+        gzip = batch["gzip"].take(bounds[:-1]).to_pylist()
+        yield from zip(names.values.to_pylist(), gzip, (text.as_buffer() for text in texts))
+
+
+def write_files_in_place(
+    df: DataFrame, line: Column, name: Column, gzip: Column, folder: Folder
+) -> None:
+    """Write each line to the file with its relative ``name``, whose rows lie together in one task.
+
+    Each task publishes its own files, so the driver neither commits nor lists them one by one.
+    """
+    path = folder.path
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = 0
+        for (file, compressed), stretches in groupby(_stretches(batches), itemgetter(0, 1)):
+            write_chunks(map(itemgetter(2), stretches), f"{path}/{file}", gzip=compressed)
+            files += 1
+        yield pa.record_batch({"files": [files]})
+
+    ship_library(df.sparkSession)
+    texts = df.select(name, gzip, F.concat(line, F.lit("\n"))).toDF("name", "gzip", "text")
+    texts.mapInArrow(write, "files bigint").write.format("noop").mode("append").save()
+
+
 def list_pieces(spark: SparkSession, path: str, group: Column) -> DataFrame:
     """The ``pieces`` below a folder for each ``group``, a function of their ``path``, in order."""
     task, file = (

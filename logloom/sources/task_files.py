@@ -5,9 +5,12 @@ They go through Arrow's file systems: a mounted disk, HDFS, S3, Google Cloud Sto
 
 from __future__ import annotations
 
+import mmap
 import shutil
+import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+import zlib
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from urllib.parse import quote
 
@@ -15,6 +18,7 @@ import pyarrow as pa
 from pyarrow import fs, parquet
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_GZIP_FORMAT = zlib.MAX_WBITS | 16
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
@@ -29,6 +33,18 @@ def open_file(path: str) -> pa.NativeFile:
     return file_system.open_input_file(inner_path)
 
 
+def map_file(path: str) -> pa.Buffer:
+    """A file mapped into memory; one that is not on a mounted disk, by way of a nameless copy."""
+    file_system, inner_path = _locate(path)
+    if isinstance(file_system, fs.LocalFileSystem):
+        with pa.memory_map(inner_path) as mapped:
+            return mapped.read_buffer()
+    with file_system.open_input_file(inner_path) as source, tempfile.TemporaryFile() as copy:
+        shutil.copyfileobj(source, copy, 8 << 20)
+        copy.flush()
+        return pa.py_buffer(mmap.mmap(copy.fileno(), 0, access=mmap.ACCESS_READ))
+
+
 def read_parquet(path: str) -> pa.Table:
     """A whole table that Spark has written."""
     file_system, inner_path = _locate(path)
@@ -50,6 +66,17 @@ def publish_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
     file_system.move(draft, f"{inner_path}/{name}")
 
 
+def write_chunks(chunks: Iterable[pa.Buffer], path: str, *, gzip: bool) -> None:
+    """Publish one file with all the chunks, compressed on request."""
+    folder, _, name = path.rpartition("/")
+    compressor = zlib.compressobj(wbits=_GZIP_FORMAT) if gzip else None
+    with publish_file(folder, name) as stream:
+        for chunk in chunks:
+            stream.write(compressor.compress(chunk) if compressor else chunk)
+        if compressor:
+            stream.write(compressor.flush())
+
+
 def concatenate_files(pieces: Sequence[str], path: str) -> None:
     """Stream files into one. A single piece is moved instead, unless an earlier attempt did."""
     folder, _, name = path.rpartition("/")

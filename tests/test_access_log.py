@@ -317,10 +317,40 @@ def test_runs_get_the_same_lines_however_their_dictionaries_reach_them(spark, wo
     order = (1, expected.START, settings_xml(totalLines=50, logFormat='"%u %-h %r %D %f %l"'))
     runs = small_table(spark, [order], "run_id bigint, started_at timestamp, config_xml string")
     logs = []
-    for limit in ("10MB", "1KB"):
+    for limit in ("10MB", "1KB", "-1"):
         with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", limit):
             carry_out_runs(runs, words.union(names), str(tmp_path / limit))
         logs.append(logs_in(tmp_path / limit)["1/access.log"])
-    assert logs[0] == logs[1]
+    assert logs[0] == logs[1] == logs[2]
     line = rf".*\tLast\d* First - {SENTENCE} \d+ms [Ww]ord\.\w+ Last\d* First"
     assert all(re.fullmatch(line, text) for text in logs[0])
+
+
+def test_lines_of_many_runs_get_words_of_large_dictionaries_in_place(spark, words):
+    orders = small_table(
+        spark,
+        [(1, 10**9, 4, expected.START)],
+        "run_id bigint, total_lines bigint, maps_num bigint, started_at timestamp",
+    ).withColumn("slots", template_slots(F.lit(FULL_FORMAT)))
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1"):
+        plan = physical_plan(run_records(orders, WordPool(words, ["Sentence"]), None, 1))
+    assert len(re.findall(r"\bExchange ", plan)) == 1
+    assert not re.search("Sort|Aggregate", plan)
+
+
+def test_short_and_shared_logs_are_written_once_and_nothing_beside_them(spark, words, tmp_path):
+    sizes = {run_id: 1 + run_id % 5 for run_id in range(40)} | {40: 25_000, 41: 25_000}
+    compressed = {run_id: run_id % 2 == 1 for run_id in sizes}
+    rows = [
+        (n, expected.START, settings_xml(totalLines=size, maps_num=1, isCompress=compressed[n]))
+        for n, size in sizes.items()
+    ]
+    runs = small_table(spark, rows * 2, "run_id bigint, started_at timestamp, config_xml string")
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "1000"):
+        carry_out_runs(runs, words, str(tmp_path / "out"))
+    logs = {
+        f"{n}/access.log{'.gz' * compressed[n]}": [f"{expected.key_at(k)}\t" for k in range(size)]
+        for n, size in sizes.items()
+    }
+    assert logs_in(tmp_path / "out") == logs
+    assert len(list(tmp_path.glob("out/*/*"))) == len(logs)
