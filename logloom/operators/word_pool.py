@@ -57,7 +57,8 @@ class WordPool:
     """The words of a few named dictionaries, laid out in one order and found by position.
 
     Words are measured first. Dictionaries that together fit the broadcast limit are copied to
-    every executor, and all picks from larger ones share a single shuffle join.
+    every executor, and larger ones are read from ``WordPages``. Only where the words are too many
+    for that, or the session forbids copies, do their picks share a single shuffle join.
     """
 
     def __init__(
@@ -76,6 +77,11 @@ class WordPool:
         self.words = self._with_positions(words)
         self._fits_pages = room >= 0 and sum(s.size for s in sizes.values()) <= _MOST_PAGED_BYTES
 
+    @property
+    def keeps_order(self) -> bool:
+        """Whether ``attach`` leaves all rows in the order in which they lie."""
+        return self._fits_pages or self._spans.keys() <= self.broadcast_names
+
     @cached_property
     def _pages(self) -> WordPages:
         return WordPages(self.words)
@@ -153,18 +159,21 @@ class WordPool:
     def attach(self, rows: DataFrame, picks: Mapping[str, Pick]) -> DataFrame:
         """Add one column of words per pick.
 
-        Every row ends up in the partition that it came in. It travels along with its picks from
-        large dictionaries, so it is best kept narrow.
+        Every row ends up in the partition that it came in. Unless the pool ``keeps_order``, it
+        travels along with its picks from large dictionaries, so it is best kept narrow.
         """
-        shuffled = {
+        far = {
             column: pick.position
             for column, pick in picks.items()
             if not pick.dictionaries <= self.broadcast_names
         }
-        if shuffled:
-            rows = self._attach_by_shuffle(rows, shuffled)
+        if far and self._fits_pages:
+            rows = rows.withColumns({name: self._pages.word_at(at) for name, at in far.items()})
+            picks = {column: pick for column, pick in picks.items() if column not in far}
+        elif far:
+            rows = self._attach_by_shuffle(rows, far)
         for column, pick in picks.items():
-            if column not in shuffled or pick.dictionaries & self.broadcast_names:
+            if column not in far or pick.dictionaries & self.broadcast_names:
                 rows = self._with_near_word(rows, pick.position, column)
         return rows
 

@@ -22,6 +22,7 @@ from tests.support import (
     assert_frequencies,
     assert_same_rows,
     assert_uniform,
+    physical_plan,
     results,
     rows_of,
     table_rows,
@@ -92,6 +93,17 @@ def test_words_are_the_same_however_the_dictionaries_reach_the_rows(spark):
     assert unknown == (None,) * 6003
 
 
+def test_words_too_many_to_broadcast_are_drawn_without_moving_a_row(spark):
+    words = spark.range(300).selectExpr("'many' AS dict_name", "concat('w', id) AS word")
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1KB"):
+        pool = WordPool(words, ["many"])
+        drawn = draw_columns(spark.range(3000), ["id"], {"word": Word("many")}, pool)
+        assert "Exchange" not in physical_plan(drawn)
+        ids, found = zip(*rows_of(drawn))
+    assert ids == tuple(range(3000))
+    assert_uniform(found, (f"w{n}" for n in range(300)))
+
+
 def test_another_seed_draws_other_values(spark):
     first, second = (
         rows_of(draw_columns(spark.range(50), ["id"], {"n": IntegerRange(0, 10**9)}, seed=seed))
