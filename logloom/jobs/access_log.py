@@ -71,13 +71,15 @@ class LogRun:
     ) -> DataFrame:
         """Write the log in time order, and return its ``line_no, log_key, log_value``.
 
-        Each task is given a stretch of time, so there is nothing to merge. Catalyst even drops
-        the sort within the tasks, unless a large dictionary's words were fetched by a shuffle.
+        Each task is given a stretch of time, so there is nothing to merge. Lines stream into
+        their files, and are sorted within a task only if their words were fetched by a shuffle.
         """
-        records = self._generator(spark, words).generate(self._ticks(spark), ["row_no"])
+        generator = self._generator(spark, words)
+        records = generator.generate(self._ticks(spark), ["row_no"])
+        in_order = generator.pool is None or generator.pool.keeps_order
         base_name = self.settings.file_name or DEFAULT_FILE_NAME
         write_records(
-            records.sortWithinPartitions("row_no"),
+            records if in_order else records.sortWithinPartitions("row_no"),
             F.col("row_no"),
             key_value_line("log_key", "log_value"),
             self.settings.output_path,

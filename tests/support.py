@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections import Counter
-from collections.abc import Callable, Hashable, Iterable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import cache
 from pathlib import Path
@@ -108,6 +110,22 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """Yield a list that afterwards holds Spark's figures for each stage of the ``with`` block."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stage_ids = {stage_id for job in jobs for stage_id in job.stageIds}
+    stages += map(context._jsc.sc().statusStore().lastStageAttempt, stage_ids)
+
+
 def visible_files(folder: Path) -> dict[str, bytes]:
     """The content of every data file below a folder, by relative path and in path order."""
     paths = (path.relative_to(folder) for path in sorted(folder.rglob("*")) if path.is_file())

@@ -28,6 +28,7 @@ from tests.support import (
     physical_plan,
     rows_of,
     settings_xml,
+    stages_run,
     table_rows,
     visible_files,
 )
@@ -354,3 +355,13 @@ def test_short_and_shared_logs_are_written_once_and_nothing_beside_them(spark, w
     }
     assert logs_in(tmp_path / "out") == logs
     assert len(list(tmp_path.glob("out/*/*"))) == len(logs)
+
+
+def test_a_log_from_large_dictionaries_shuffles_their_words_but_no_line(spark, words, tmp_path):
+    with (
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1"),
+        stages_run(spark) as stages,
+    ):
+        records = run_into(tmp_path / "out", '"%u %r %f"', 5000).write(spark, words)
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 500
+    assert_same_rows(read_log(spark, str(tmp_path / "out")), rows_of(records))
