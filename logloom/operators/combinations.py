@@ -16,6 +16,7 @@ from logloom.functions.evaluation import computed_once
 from logloom.functions.numbers import ceiling_quotient
 from logloom.functions.text import whitespace_tokens
 from logloom.operators.joins import LookupTable
+from logloom.operators.stripes import count_pairs, stripes_of
 from logloom.scratch import checkpoint
 from logloom.session import task_count
 
@@ -89,17 +90,16 @@ def word_pair_counts(df: DataFrame, text: str, min_count: int) -> DataFrame:
     """``word_a, word_b, line_count`` for the pairs of words that share at least ``min_count`` rows.
 
     Before a long text is paired up, its copies are merged and it loses the words that are too
-    rare to be part of any such pair. Where the other words fit the broadcast limit, short texts
-    lose their pairs with rare words too, before any shuffle. No step changes a count.
+    rare to be part of any such pair. Its stripes are then made a block at a time, all over the
+    cluster. No step changes a count.
     """
-    pair = ["word_a", "word_b"]
     word_set = F.sort_array(F.array_distinct(whitespace_tokens(F.col(text))))
     word_sets = df.select(text, computed_once(word_set).alias("words"))
     # A text of few bytes has few words, which spares the search for long ones most tokenizing.
     is_long = (F.octet_length(text) > 2 * BLOCK_ITEMS) & (F.size("words") > BLOCK_ITEMS)
-    short_pairs = _subsets_in_row(word_sets.where(~is_long), F.col("words"), pair)
+    short_sets = word_sets.where(~is_long).select("words", F.lit(1).cast("bigint").alias("copies"))
 
-    frequent = (
+    frequent = checkpoint(
         word_sets.select(F.explode("words").alias("word"))
         .groupBy("word")
         .count()
@@ -109,18 +109,15 @@ def word_pair_counts(df: DataFrame, text: str, min_count: int) -> DataFrame:
     long_words = checkpoint(long_sets.withColumn("set_id", F.monotonically_increasing_id())).select(
         "set_id", "copies", F.explode("words").alias("word")
     )
-    wanted = LookupTable(checkpoint(frequent.select("word")), ["word"])
-    if wanted.fits_broadcast:
-        for side in pair:
-            is_wanted = F.col(side) == F.col("word")
-            short_pairs = short_pairs.join(F.broadcast(wanted.entries), is_wanted, "left_semi")
-    members = wanted.attach(long_words, "left_semi")
-    long_pairs = _subsets_by_block(members, ["set_id", "copies"], "word", pair)
-
-    return (
-        short_pairs.select(*pair, F.lit(1).alias("copies"))
-        .unionByName(long_pairs.select(*pair, "copies"))
-        .groupBy(*pair)
-        .agg(F.sum("copies").alias("line_count"))
-        .where(F.col("line_count") >= min_count)
+    block_start = F.explode(F.sequence(F.lit(1), F.size("words"), F.lit(BLOCK_ITEMS)))
+    long_tails = (
+        LookupTable(frequent.select("word"), ["word"])
+        .attach(long_words, "left_semi")
+        .groupBy("set_id", "copies")
+        .agg(F.sort_array(F.collect_list("word")).alias("words"))
+        .withColumn("start", block_start)
+        .select(F.slice("words", F.col("start"), F.size("words")).alias("words"), "copies")
+        .repartition(task_count(df.sparkSession), "words")
     )
+    stripes = stripes_of(short_sets, BLOCK_ITEMS).union(stripes_of(long_tails, BLOCK_ITEMS))
+    return count_pairs(stripes, frequent, min_count).toDF("word_a", "word_b", "line_count")

@@ -10,7 +10,7 @@ import pytest
 from logloom.operators.combinations import BLOCK_ITEMS, combinations, word_pair_counts
 from logloom.operators.keypad import expand_codes, match_words
 from logloom.sources.tables import small_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, stages_run
 
 
 @pytest.mark.parametrize("size", [1, 2, 3])
@@ -49,6 +49,29 @@ def test_word_pairs_are_exact_over_short_long_and_copied_lines(spark, either_sca
     )
 
 
+def test_word_pairs_are_shuffled_as_a_row_for_each_word_and_not_for_each_pair(spark):
+    pick = random.Random(1)
+    lines = [sorted(f"w{n}" for n in pick.sample(range(2000), 40)) for _ in range(500)]
+    counts = Counter(pair for words in lines for pair in all_subsets(words, 2))
+    table = small_table(spark, zip(map(" ".join, lines)), "line string")
+    with stages_run(spark) as stages:
+        found = word_pair_counts(table, "line", 3)
+        assert_same_rows(found, [(*pair, count) for pair, count in counts.items() if count >= 3])
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 3 * 500 * 40
+
+
+def test_pairs_of_a_word_in_every_line_are_added_up_across_tasks_and_batches(spark):
+    padding = "x" * 200
+    words = f"concat('a b', id % 7, ' c', id % 50000, '{padding}') AS line"
+    counts = Counter()
+    for n in range(150_001):
+        counts.update(all_subsets(["a", f"b{n % 7}", f"c{n % 50000}{padding}"], 2))
+    assert_same_rows(
+        word_pair_counts(spark.range(150_001).selectExpr(words), "line", 4),
+        [(*pair, count) for pair, count in counts.items() if count >= 4],
+    )
+
+
 def test_codes_expand_or_say_why_not(spark):
     codes = small_table(
         spark, enumerate(["23", "", "21", None, "٢", "7" * 10, "9" * 600]), "id int, code string"
