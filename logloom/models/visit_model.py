@@ -5,14 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.clock import DAY, DEFAULT_START
 from logloom.functions.draws import DEFAULT_SEED, row_seed, substream, uniform_fraction
 from logloom.operators.chains import thread_chains
 from logloom.operators.expansion import repeat_rows
-from logloom.operators.ordering import number_rows, with_neighbors
+from logloom.operators.ordering import number_rows, with_neighbors, with_sum_before
 from logloom.operators.traffic import SESSION_GAP_SECONDS, distinct_records
 from logloom.operators.weighted_choices import WeightedChoices
 from logloom.scratch import materialize
@@ -39,15 +39,24 @@ class VisitModel:
             records.dropna(subset=["ts", "url"]), "cookie", "remote_ip", "ts", "url"
         ).select(
             F.coalesce(cookie, "remote_ip").alias("visitor"),
-            F.struct(F.unix_millis("ts").alias("ms"), "record_id", "url").alias("request"),
+            F.unix_millis("ts").alias("ms"),
+            "record_id",
+            "url",
         )
-        numbered = number_rows(requests.dropna(), ["request"], "place", by=["visitor"])
-        linked = with_neighbors(numbered, "request", "place", by=["visitor"])
+        # Visitors need only lie together, and their hashes compare much faster than their names.
+        known = requests.dropna(subset=["visitor"]).withColumn("hash", F.xxhash64("visitor"))
+        numbered = number_rows(known, ["hash", *requests.columns], "place")
+        placed = numbered.select("place", F.struct("visitor", "ms", "url").alias("request"))
+        linked = with_neighbors(placed, "request", "place", by=[])
+
+        def own_time(request: str) -> Column:
+            is_own = F.col(request)["visitor"] == F.col("request.visitor")
+            return F.when(is_own, F.col(request)["ms"])
 
         now, url = F.col("request.ms"), F.col("request.url")
-        pause = now - F.col("prev_request.ms")
+        pause = now - own_time("prev_request")
         is_entry = F.coalesce(pause > gap_seconds * 1000, F.lit(True))
-        is_exit = F.coalesce(F.col("next_request.ms") - now > gap_seconds * 1000, F.lit(True))
+        is_exit = F.coalesce(own_time("next_request") - now > gap_seconds * 1000, F.lit(True))
         wait = F.when(is_entry, F.pmod(now, DAY * 1000)).otherwise(pause)
         steps = materialize(
             linked.select(
@@ -85,8 +94,10 @@ class VisitModel:
         once by where they arrive and once by where they leave pairs them up. Moves that happen to
         form a loop, as reloads do, are spliced into a visit, so every move is used.
         """
-        copies = repeat_rows(self.moves, F.col("weight") * scale, "copy").drop("weight")
-        arrivals = number_rows(copies, ["url", "previous_url", "copy"], "step")
+        scaled = self.moves.withColumn("weight", F.col("weight") * scale)
+        laid_out = with_sum_before(scaled, ["url", "previous_url"], "weight", "first_step")
+        copies = repeat_rows(laid_out, F.col("weight"), "copy")
+        arrivals = copies.selectExpr("previous_url", "url", "first_step + copy AS step")
         shuffled = arrivals.withColumn("lot", row_seed(seed, "step"))
         moves = number_rows(shuffled, ["previous_url", "lot", "step"], "origin")
         timed = WeightedChoices(self.waits, ["is_entry"]).draw(

@@ -20,29 +20,36 @@ def _trace(links: DataFrame) -> DataFrame:
     """Add each link's ``chain``, ``place`` and ``total``, or else the ``loop`` that it is part of.
 
     Every pass doubles how far a link has looked back, so the longest chain costs only its
-    logarithm, and a link that has reached its start is never written again. A loop is named
-    after its least step, which all its links know once a pass teaches none of them a lesser one.
+    logarithm. A link that has reached its start takes part only as long as another looks back to
+    it, so a long chain does not drag the finished ones through its passes. A loop is named after
+    its least step, which all its links know once a pass teaches none of them a lesser one.
     """
     at_start = F.isnull("origin")
     own_view = ("step AS chain", "1L AS place", "amount AS total", "step AS loop")
     links = materialize(links)
     latest = links.selectExpr("step", "origin", *own_view, "true AS learned")
-    finished = latest.where(at_start)
+    finished, in_sight = latest.where(at_start), latest
     while not latest.where(at_start | F.col("learned")).isEmpty():
         pending = latest.where(~at_start)
-        earlier = finished.union(pending).select("step", F.struct("*")).toDF("origin", "before")
-        latest = materialize(
+        earlier = in_sight.toDF("origin", *(f"before_{name}" for name in in_sight.columns[1:]))
+        joined = materialize(
             pending.join(earlier, "origin").selectExpr(
                 "step",
-                "before.origin",
-                "before.chain",
-                "place + before.place AS place",
-                "total + before.total AS total",
-                "least(loop, before.loop) AS loop",
-                "before.loop < loop AS learned",
+                "before_origin AS origin",
+                "before_chain AS chain",
+                "place + before_place AS place",
+                "total + before_total AS total",
+                "least(loop, before_loop) AS loop",
+                "before_loop < loop AS learned",
+                "nvl2(before_origin, NULL, struct(origin, before_place, before_total)) AS met",
             )
         )
+        latest = joined.drop("met")
         finished = finished.union(latest.where(at_start))
+        met = joined.where(at_start).selectExpr(
+            "met.origin", "origin", "chain", "met.before_place", "met.before_total", "loop", "false"
+        )
+        in_sight = latest.union(met)
     views = finished.union(latest).withColumns(
         {"chain": F.when(at_start, F.col("chain")), "loop": F.when(~at_start, F.col("loop"))}
     )

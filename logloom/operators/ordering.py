@@ -74,6 +74,18 @@ def number_in_order(
     return shifted.withColumn(name, F.col(name) + F.col("_place")).drop("_range", "_place")
 
 
+def with_sum_before(df: DataFrame, order: Sequence[str], amount: str, name: str) -> DataFrame:
+    """Add the sum of ``amount`` over all earlier rows."""
+    placed = checkpoint(sort_evenly(df, order)).withColumns(
+        {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    )
+    sums = placed.groupBy("_range").agg(F.sum(amount).alias(amount))
+    earlier_ranges = F.sum(amount).over(Window.orderBy("_range")) - F.col(amount)
+    shifts = LookupTable(checkpoint(sums.select("_range", earlier_ranges.alias(name))), ["_range"])
+    in_range = F.sum(amount).over(Window.partitionBy("_range").orderBy("_place")) - F.col(amount)
+    return shifts.attach(placed).withColumn(name, F.col(name) + in_range).drop("_range", "_place")
+
+
 def with_neighbors(df: DataFrame, column: str, place: str, *, by: Sequence[str]) -> DataFrame:
     """Add ``prev_<column>`` and ``next_<column>`` to rows that ``number_rows`` has numbered.
 

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import groupby, pairwise
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from logloom.operators.chains import thread_chains
 from logloom.operators.expansion import repeat_rows
 from logloom.operators.joins import LookupTable
-from logloom.operators.ordering import number_rows, sort_evenly, with_neighbors
+from logloom.operators.ordering import number_rows, sort_evenly, with_neighbors, with_sum_before
 from logloom.operators.sketches import fingerprint, heavy_hitters
 from logloom.operators.weighted_choices import WeightedChoices
 from logloom.session import session_setting
@@ -87,6 +88,30 @@ def test_loops_are_spliced_into_a_chain_even_through_other_loops(spark):
     assert all((a.step, a.to) == (b.origin, b.junction) for a, b in pairwise(chain))
 
 
+def test_a_long_chain_does_not_drag_finished_chains_through_its_passes(spark, no_broadcast):
+    origin = "IF(id BETWEEN 1 AND 20, id - 1, NULL) AS origin"
+    links = spark.range(2000).selectExpr("id AS step", origin, "0 AS junction", "id AS amount")
+    join, offered = type(links).join, []
+
+    def counted(left, right, on, *how):
+        offered.extend([right.count()] if on == "origin" else [])
+        return join(left, right, on, *how)
+
+    with patch.object(type(links), "join", counted):
+        threaded = thread_chains(links)
+    assert max(offered[1:]) <= 21
+    assert_same_rows(
+        threaded.select("step", "chain", "place", "total"),
+        [(n, 0, n + 1, n * (n + 1) // 2) if n <= 20 else (n, n, 1, n) for n in range(2000)],
+    )
+
+
+def test_sums_of_earlier_rows_run_across_partitions(spark, either_scale):
+    rows = spark.range(500).selectExpr("499 - id AS key", "499 - id AS amount")
+    summed = with_sum_before(rows, ["key"], "amount", "before")
+    assert_same_rows(summed, [(n, n, n * (n - 1) // 2) for n in range(500)])
+
+
 def test_repeat_rows_spreads_one_large_count(spark):
     counts = small_table(spark, [(1, 200_001), (2, 1), (3, 0), (4, -1), (5, None)], "id int, n int")
     repeated = repeat_rows(counts, F.col("n"), "copy").drop("n")
