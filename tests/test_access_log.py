@@ -365,3 +365,15 @@ def test_a_log_from_large_dictionaries_shuffles_their_words_but_no_line(spark, w
         records = run_into(tmp_path / "out", '"%u %r %f"', 5000).write(spark, words)
     assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 500
     assert_same_rows(read_log(spark, str(tmp_path / "out")), rows_of(records))
+
+
+def test_a_task_that_replaces_a_log_holds_none_of_its_lines(spark, words, tmp_path):
+    (tmp_path / "earlier.log").write_text("old")
+    with (
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1"),
+        stages_run(spark) as stages,
+    ):
+        run_into(tmp_path, '"%l %u %r"', 5000).write(spark, words, replace=True)
+    writers = [stage for stage in stages if stage.outputRecords() == 5000]
+    assert [stage.peakExecutionMemory() for stage in writers] == [0]
+    assert "earlier.log" not in visible_files(tmp_path)
