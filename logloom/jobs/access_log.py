@@ -57,9 +57,12 @@ class LogRun:
     def _generator(self, spark: SparkSession, words: Words | None) -> LogGenerator:
         return LogGenerator(spark, self.settings.log_format, words, env=self.env, seed=self.seed)
 
-    def _ticks(self, spark: SparkSession, part: slice = slice(None)) -> DataFrame:
-        total = self.settings.total_lines
-        return shard_rows(spark, total, self.shards, self.remainder, self.start, part=part)
+    def _records(
+        self, spark: SparkSession, generator: LogGenerator, part: slice = slice(None)
+    ) -> DataFrame:
+        run = (self.settings.total_lines, self.shards, self.remainder, self.start)
+        ticks = shard_rows(spark, *run, part=part, rows_per_task=generator.rows_per_task)
+        return generator.generate(ticks, ["row_no"])
 
     def write(
         self,
@@ -73,9 +76,10 @@ class LogRun:
 
         Each task is given a stretch of time, so there is nothing to merge. Lines stream into
         their files, and are sorted within a task only if their words were fetched by a shuffle.
+        Its stretch is then shorter, so that a longer log takes more tasks and not more memory.
         """
         generator = self._generator(spark, words)
-        records = generator.generate(self._ticks(spark), ["row_no"])
+        records = self._records(spark, generator)
         in_order = generator.pool is None or generator.pool.keeps_order
         base_name = self.settings.file_name or DEFAULT_FILE_NAME
         write_records(
@@ -116,7 +120,7 @@ class LogRun:
         due = unfinished[:max_parts]
         for part_no, part in due:
             write_instalment(
-                generator.generate(self._ticks(spark, part), ["row_no"]),
+                self._records(spark, generator, part),
                 "shard",
                 F.col("seq"),
                 key_value_line("log_key", "log_value"),

@@ -20,6 +20,8 @@ from logloom.sources.tables import evaluate
 from logloom.sources.word_index import place_words
 
 _SHUFFLE_PASSES = 6
+# Where words are fetched by a shuffle, a task sorts a row for each word that it draws.
+_JOINED_WORDS_PER_TASK = 1 << 20
 
 
 def pattern_domain(spark: SparkSession, pattern: str) -> Domain:
@@ -55,6 +57,14 @@ def open_required_words(words: Words | None, domains: Collection[Domain]) -> Wor
     return pool
 
 
+def most_rows_per_task(domains: Iterable[Domain], pool: WordPool | None) -> int | None:
+    """How many rows a partition should bring to ``draw_columns``; None if they stream past."""
+    words_per_row = sum(len(domain.word_sources) for domain in domains)
+    if not words_per_row or pool.keeps_order:
+        return None
+    return -(-_JOINED_WORDS_PER_TASK // words_per_row)
+
+
 def draw_columns(
     rows: DataFrame,
     keys: Sequence[str],

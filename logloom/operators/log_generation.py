@@ -13,7 +13,12 @@ from logloom.functions.clock import log_key
 from logloom.functions.domains import Constant, Domain
 from logloom.functions.draws import DEFAULT_SEED, row_seed, substream
 from logloom.functions.log_fields import FIELD_DOMAINS, FORMS
-from logloom.operators.generation import dictionary_names, draw_columns, open_required_words
+from logloom.operators.generation import (
+    dictionary_names,
+    draw_columns,
+    most_rows_per_task,
+    open_required_words,
+)
 from logloom.operators.log_printing import line_layout, print_line, with_printed_line
 from logloom.operators.word_pool import WordPool, Words
 
@@ -53,6 +58,7 @@ class LogGenerator:
             if slot.form and FORMS[slot.form].field != "ts":
                 self._slot_domains[f"_slot_{slot_no}"] = field_domains[FORMS[slot.form].field]
         self.pool = open_required_words(words, self._slot_domains.values())
+        self.rows_per_task = most_rows_per_task(self._slot_domains.values(), self.pool)
 
     def generate(self, ticks: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add ``log_key`` and ``log_value`` to rows that have a time ``ts``.

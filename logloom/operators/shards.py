@@ -31,9 +31,12 @@ class Remainder(StrEnum):
         return total if self is Remainder.LAST else total - total % shards
 
 
-def numbered_rows(spark: SparkSession, rows: range, name: str) -> DataFrame:
+def numbered_rows(
+    spark: SparkSession, rows: range, name: str, rows_per_task: int | None = None
+) -> DataFrame:
     """Consecutive numbers in ascending order, in tasks of a bounded size."""
-    tasks = max(spark.sparkContext.defaultParallelism, -(-len(rows) // _MOST_ROWS_PER_TASK))
+    most_rows = rows_per_task or _MOST_ROWS_PER_TASK
+    tasks = max(spark.sparkContext.defaultParallelism, -(-len(rows) // most_rows))
     return spark.range(rows.start, rows.stop, numPartitions=tasks).toDF(name)
 
 
@@ -58,6 +61,7 @@ def shard_rows(
     start: datetime = DEFAULT_START,
     *,
     part: slice = slice(None),
+    rows_per_task: int | None = None,
 ) -> DataFrame:
     """``row_no, shard, seq, ts`` for one run, or for a ``part`` of its rows, in time order.
 
@@ -66,7 +70,7 @@ def shard_rows(
     if total < 0 or shards < 1:
         raise ValueError(f"Cannot divide {total} rows among {shards} shards")
     wanted = range(Remainder(remainder).row_count(total, shards))[part]
-    rows = numbered_rows(spark, wanted, "row_no")
+    rows = numbered_rows(spark, wanted, "row_no", rows_per_task)
     return with_shard_clock(rows, F.lit(total), F.lit(shards), F.lit(start))
 
 

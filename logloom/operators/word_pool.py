@@ -15,7 +15,7 @@ from logloom.functions.draws import one_of, substream, uniform_index
 from logloom.operators.joins import row_salt
 from logloom.operators.ordering import number_rows
 from logloom.scratch import checkpoint
-from logloom.session import broadcast_limit
+from logloom.session import broadcast_limit, task_count
 from logloom.sources.word_index import PlacedWords, WordIndex, measure_dictionaries, usable_words
 from logloom.sources.word_pages import WordPages
 
@@ -144,17 +144,21 @@ class WordPool:
         copied = self._near_words.toDF("_near", column)
         return rows.join(copied, position == F.col("_near"), "left").drop("_near")
 
-    def _with_far_word(self, picks: DataFrame) -> DataFrame:
+    def _with_far_word(self, picks: DataFrame, tasks: int) -> DataFrame:
         """Add the ``_word`` of each ``_position`` in a large dictionary, by a shuffle join.
 
         Picks fall evenly on such a dictionary, so no key is hot. The other rows get a negative
-        key of their own, which finds nothing.
+        key of their own, which finds nothing. Picks that come from more ``tasks`` than the
+        session's are joined in as many, so that no task has to sort more as they grow.
         """
         position = F.col("_position")
         nowhere = -1 - F.shiftrightunsigned(row_salt(picks), 1)
         key = F.when(self._is_far(position), position).otherwise(nowhere)
         words = self.words.select("position", "word").toDF("_far", "_word").hint("merge")
-        return picks.withColumn("_far", key).join(words, "_far", "left").drop("_far")
+        keyed = picks.withColumn("_far", key)
+        if tasks > task_count(picks.sparkSession):
+            keyed, words = keyed.repartition(tasks, "_far"), words.repartition(tasks, "_far")
+        return keyed.join(words, "_far", "left").drop("_far")
 
     def attach(self, rows: DataFrame, picks: Mapping[str, Pick]) -> DataFrame:
         """Add one column of words per pick.
@@ -186,9 +190,10 @@ class WordPool:
             F.max(F.when(F.col("_pick") == pick_no, F.col("_word"))).alias(column)
             for pick_no, column in enumerate(positions)
         )
+        tasks = max(rows.rdd.getNumPartitions(), 1)
         return (
-            self._with_far_word(wanted)
-            .repartitionById(max(rows.rdd.getNumPartitions(), 1), "_home")
+            self._with_far_word(wanted, tasks)
+            .repartitionById(tasks, "_home")
             .groupBy("_home", *rows.columns)
             .agg(F.count_if(F.col("_pick") == 0).alias("_copies"), *side_by_side)
             .withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies")))
@@ -214,7 +219,7 @@ class WordPool:
             "*", F.inline(F.array_append("_picks", F.lit(None))).alias("_pick", "_position")
         ).select(*keys, "_pick", "_position", rest)
         if self._spans.keys() - self.broadcast_names:
-            picks = self._with_far_word(picks).repartitionById(tasks, keys[0])
+            picks = self._with_far_word(picks, tasks).repartitionById(tasks, keys[0])
         entry = F.when(F.isnotnull("_pick"), F.struct("_pick", "_word"))
         return (
             self._with_near_word(picks, F.col("_position"), "_word")

@@ -16,6 +16,7 @@ from logloom.operators import value_domains
 from logloom.operators.generation import (
     draw_columns,
     draw_unique_pairs,
+    most_rows_per_task,
     open_required_words,
     resample,
 )
@@ -53,7 +54,9 @@ def generate_access_fields(
 ) -> DataFrame:
     """As many synthetic requests as were recorded, with one typed column per log directive."""
     pool = open_required_words(read_dictionaries(spark, data_dir).words, FIELD_DOMAINS.values())
-    ticks = shard_rows(spark, read_table(spark, data_dir, "access_records").count(), SHARDS)
+    total = read_table(spark, data_dir, "access_records").count()
+    most_rows = most_rows_per_task(FIELD_DOMAINS.values(), pool)
+    ticks = shard_rows(spark, total, SHARDS, rows_per_task=most_rows)
     ticks = ticks.withColumn("shard", F.col("shard").cast("int"))
     return draw_columns(ticks, ["row_no"], FIELD_DOMAINS, pool, seed).drop("row_no")
 

@@ -377,3 +377,21 @@ def test_a_task_that_replaces_a_log_holds_none_of_its_lines(spark, words, tmp_pa
     writers = [stage for stage in stages if stage.outputRecords() == 5000]
     assert [stage.peakExecutionMemory() for stage in writers] == [0]
     assert "earlier.log" not in visible_files(tmp_path)
+
+
+@pytest.mark.parametrize("lines", [2000, 6000])
+def test_a_longer_log_of_joined_words_takes_more_tasks_and_no_larger_ones(
+    spark, words, tmp_path, monkeypatch, lines
+):
+    monkeypatch.setattr("logloom.operators.generation._JOINED_WORDS_PER_TASK", 500)
+    more = words.union(spark.range(5000).selectExpr("'Sentence'", "string(id)"))
+    streamed = run_into(tmp_path / "streamed", '"%r %i %o"', lines).write(spark, more)
+    with (
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        stages_run(spark) as stages,
+    ):
+        run_into(tmp_path / "joined", '"%r %i %o"', lines).write(spark, more, replace=True)
+    sorters = [stage for stage in stages if stage.shuffleReadRecords() >= 3 * lines]
+    assert len(sorters) == 2
+    assert min(stage.numTasks() for stage in sorters) >= 3 * lines // 500
+    assert_same_rows(read_log(spark, str(tmp_path / "joined")), rows_of(streamed))
