@@ -3,6 +3,7 @@
 import math
 import random
 import struct
+import tracemalloc
 from collections import Counter, defaultdict
 from unittest.mock import patch
 from zlib import crc32
@@ -196,5 +197,55 @@ def test_single_precision_scores_are_close_and_the_same_in_any_shard():
     np.testing.assert_array_equal(few, scores[:3, :7])
 
 
+def multilingual_documents():
+    """Made-up ids in three languages, with mixed documents, copies and bare end ids among them."""
+    draw = np.random.default_rng(2)
+    texts = [draw.zipf(1.1, 200) % 1000 + 1 + 1000 * (n % 3) for n in range(1500)]
+    texts[::25] = [np.append(texts[n], texts[n + 1]) for n in range(0, 1500, 25)]
+    return [np.append(ids, 0) for ids in [*texts, *texts[:20]]] + [np.array([0])] * 5
+
+
+def multilingual_weights(documents):
+    asked = list(map(np.unique, documents))
+    holders = np.bincount(np.concatenate(asked), minlength=3002)
+    weights = CorpusWeights.of(holders, len(documents), sum(map(len, documents)))
+    return weights.in_single_precision(max(map(len, asked)))
+
+
+def test_scores_within_and_across_languages_are_those_of_each_document_alone():
+    documents = multilingual_documents()
+    weights = multilingual_weights(documents)
+    # The last query has only a term that no document has.
+    asked = [*map(np.unique, documents[::7]), np.array([3001])]
+    alone = [InvertedIndex([ids], weights).score_matrix(asked) for ids in documents[::4]]
+    scores = InvertedIndex(documents, weights).score_matrix(asked)
+    np.testing.assert_array_equal(scores[:, ::4], np.hstack(alone))
+
+
+def test_a_query_is_not_multiplied_with_the_frequent_terms_of_other_languages():
+    documents = multilingual_documents()
+    asked = list(map(np.unique, documents))
+    index = InvertedIndex(documents, multilingual_weights(documents))
+    with patch.object(np, "matmul", wraps=np.matmul) as products:
+        index.score_matrix(asked)
+    work = sum(len(call.args[0]) * call.args[1].size for call in products.call_args_list)
+    frequent = (np.bincount(np.concatenate(asked)) > len(documents) / 32).sum()
+    assert 0 < work < 0.8 * frequent * len(documents) ** 2
+
+
+def test_a_batch_of_queries_takes_little_memory_besides_its_scores():
+    documents = multilingual_documents()
+    asked = list(map(np.unique, documents))
+    index = InvertedIndex(documents * 4, multilingual_weights(documents))
+    terms, askers = np.concatenate(asked), np.arange(len(asked)).repeat(list(map(len, asked)))
+    tracemalloc.start()
+    try:
+        index.score_terms(terms, askers, len(asked))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * 4 * len(asked) * len(documents * 4)
+
+
 def test_an_empty_corpus_has_no_pieces(spark):
     assert pack_documents(corpus(spark, []), queries.packing_encoder()).isEmpty()

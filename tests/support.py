@@ -120,10 +120,13 @@ def stages_run(spark: SparkSession) -> Iterator[list]:
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker = context.statusTracker()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stage_ids = {stage_id for job in jobs for stage_id in job.stageIds}
-    stages += map(context._jsc.sc().statusStore().lastStageAttempt, stage_ids)
+    tracker, store, stage_ids = context.statusTracker(), context._jsc.sc().statusStore(), set()
+    for job in map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)):
+        # A long session forgets skipped stages first. They did no work; no other may be missing.
+        known = list(filter(tracker.getStageInfo, job.stageIds))
+        assert len(job.stageIds) - len(known) <= store.job(job.jobId).numSkippedStages()
+        stage_ids.update(known)
+    stages += map(store.lastStageAttempt, stage_ids)
 
 
 def visible_files(folder: Path) -> dict[str, bytes]:
