@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from logloom.llm import queries, window_filling
 from logloom.llm.packing import assemble_sequences, pack_documents
-from logloom.llm.retrieval import CorpusWeights, InvertedIndex
+from logloom.llm.retrieval import CorpusWeights, InvertedIndex, _Dealer
 from tests.llm.corpora import ODD_ROWS, corpus, prose, stored_documents, tokenizer_file
 from tests.support import assert_same_rows, rows_of
 
@@ -247,5 +247,59 @@ def test_a_batch_of_queries_takes_little_memory_besides_its_scores():
     assert peak < 1.5 * 4 * len(asked) * len(documents * 4)
 
 
+def partly_bilingual_documents():
+    """Made-up ids, 150 to a document, in two languages of 250 terms. Every ninth mixes them."""
+    draw = np.random.default_rng(3)
+    texts = [draw.integers(1, 251, 150) + 250 * (n % 2) for n in range(1500)]
+    texts[::9] = draw.integers(1, 501, (167, 150))
+    return [np.append(ids, 0) for ids in texts]
+
+
+def test_many_mixed_documents_do_not_make_languages_share_a_product():
+    documents = partly_bilingual_documents()
+    index = InvertedIndex(documents, multilingual_weights(documents))
+    with patch.object(np, "matmul", wraps=np.matmul) as products:
+        index.score_matrix(list(map(np.unique, documents)))
+    work = sum(len(call.args[0]) * call.args[1].size for call in products.call_args_list)
+    assert 0 < work < 0.5 * 500 * len(documents) ** 2
+
+
+def test_a_second_batch_of_queries_takes_no_new_memory_for_its_scores():
+    documents = partly_bilingual_documents()
+    asked = list(map(np.unique, documents[:500]))
+    index = InvertedIndex(documents * 4, multilingual_weights(documents))
+    terms, askers = np.concatenate(asked), np.arange(len(asked)).repeat(list(map(len, asked)))
+    expected = index.score_matrix(asked)
+    index.score_matrix(asked[::-1])
+    tracemalloc.start()
+    try:
+        scores = index.score_terms(terms, askers, len(asked))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 0.5 * expected.nbytes
+    np.testing.assert_array_equal(list(map(scores.of, range(len(asked)))), expected)
+
+
+def test_documents_are_dealt_best_first_with_ties_across_languages_to_the_first():
+    documents = partly_bilingual_documents()
+    index = InvertedIndex(documents, multilingual_weights(documents))
+    # Every document has the same score for the bare end id, and many for one more term.
+    asked = [ids for n in range(400) for ids in ([0], [0, n + 1], np.unique(documents[n]))]
+    seeds = np.random.default_rng(4).permutation(len(asked))
+    matrix, unoffered, expected = index.score_matrix(asked), set(), set()
+    for seed in seeds.tolist():
+        ranking = np.argsort(-matrix[seed], kind="stable").tolist()
+        unoffered = unoffered or set(ranking)
+        chosen = [document for document in ranking if document in unoffered][:2]
+        unoffered -= set(chosen)
+        expected |= {(seed, document) for document in (ranking[0], *chosen)}
+    askers = np.arange(len(asked)).repeat(list(map(len, asked)))
+    scores = index.score_terms(np.concatenate(asked), askers, len(asked))
+    dealer = _Dealer(np.full(len(documents), 151), index.layout)
+    offers = dealer.deal(scores, np.full(len(asked), 200), seeds)
+    assert len(index.layout.spans) == 3 and sorted(zip(*offers)) == sorted(expected)
+
+
 def test_an_empty_corpus_has_no_pieces(spark):
     assert pack_documents(corpus(spark, []), queries.packing_encoder()).isEmpty()
