@@ -3,11 +3,14 @@
 A window that occurs twice contains a mark that occurs twice (see ``logloom.llm.anchors``). The
 hashes of all marks are counted, and only the stretches around repeated ones go on. A collision
 of hashes lets more text through and changes no result.
+
+Every later sort sends each distinct record of a block once. So the stretches are dealt to blocks
+by their least mark, which the copies of a passage tend to share, rather than by their document.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +31,14 @@ from logloom.llm.spans import (
 )
 from logloom.llm.tasks import Columns, bounds_of, joined_bytes, map_batches, text_batches
 from logloom.scratch import Workspace, fit_tasks
+from logloom.session import task_count
 
 # The hash of a mark and the span of its windows; the hash 0 means "known to be repeated".
 _SIGHTING = np.dtype([("mark", "u8"), ("span", SPAN)])
 _SIGHTINGS_PER_BUCKET = 1 << 19
 _BUCKETS_PER_CORE = 2
 _BATCH_BYTES = 8 << 20
+_STRETCH_SCHEMA = f"{SPAN_SCHEMA}, text binary, least_mark bigint"
 _BLOCK_SCHEMA = "data binary, stretches binary, size bigint"
 
 
@@ -91,10 +96,44 @@ def _stretches(
                     yield (doc_no, text_hash, start, len(piece)), piece
 
 
+def _runs(stretches: Iterable[tuple], least_bytes: int) -> Iterator[list[tuple]]:
+    """Neighbouring stretches, in lists that end as soon as they hold so many bytes."""
+    run, size = [], 0
+    for span, piece in stretches:
+        run.append((span, piece))
+        size += len(piece)
+        if size >= least_bytes:
+            yield run
+            run, size = [], 0
+    if run:
+        yield run
+
+
+def _end_to_end(stretches: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all stretches in a row, and their spans."""
+    data = np.frombuffer(b"".join(piece for _, piece in stretches), np.uint8)
+    return data, np.array([span for span, _ in stretches], SPAN)
+
+
+def _as_rows(stretches: list[tuple], window: int) -> Columns:
+    """Rows of ``_STRETCH_SCHEMA``. Each stretch holds a whole window, and thus a mark."""
+    data, spans = _end_to_end(stretches)
+    texts = AnchoredTexts(data, bounds_of(spans["length"]), window)
+    firsts = np.searchsorted(texts.windows.text, np.arange(len(spans)))
+    least_marks = np.minimum.reduceat(texts.mark_hashes().view(np.int64), firsts)
+    return *span_columns(spans), [piece for _, piece in stretches], least_marks
+
+
+def _from_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, bytes]]:
+    for batch in batches:
+        for row in zip(*(batch[name] for name in (*SPAN.names, "text"))):
+            *span, piece = (value.as_py() for value in row)
+            yield tuple(span), piece
+
+
 def _as_blocks(stretches: list[tuple], window: int, most_anchors: int) -> Iterator[Columns]:
     """One block, or several where text such as a run of one letter is dense with anchors."""
-    spans = np.array([span for span, _ in stretches], SPAN)
-    data = np.frombuffer(b"".join(piece for _, piece in stretches), np.uint8)
+    data, spans = _end_to_end(stretches)
     anchors = len(AnchoredTexts(data, bounds_of(spans["length"]), window).anchors)
     if anchors <= most_anchors or len(stretches) == 1:
         yield [pack(data)], [pack(spans)], [anchors]
@@ -114,20 +153,22 @@ def candidate_blocks(
     block_bytes = block_anchors * longest_gap(window) // 3
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        stretches, size = [], 0
-        for span, piece in _stretches(batches, window, block_anchors):
-            stretches.append((span, piece))
-            size += len(piece)
-            if size >= block_bytes:
-                yield from _as_blocks(sorted(stretches), window, block_anchors)
-                stretches, size = [], 0
-        if stretches:
-            yield from _as_blocks(sorted(stretches), window, block_anchors)
+        for run in _runs(_stretches(batches, window, block_anchors), block_bytes):
+            yield _as_rows(run, window)
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for run in _runs(_from_rows(batches), block_bytes):
+            yield from _as_blocks(sorted(run), window, block_anchors)
 
     spans = work.table(_suspect_spans(texts, total_bytes, window))
     suspects = texts.dropDuplicates(KEY).join(spans, KEY)
-    suspects = fit_tasks(suspects, total_bytes, TEXT_BYTES_PER_TASK)
-    return Blocks.store(map_batches(suspects, cut, _BLOCK_SCHEMA), work)
+    stretches = map_batches(suspects, cut, _STRETCH_SCHEMA)
+    # Unlike a repartition, this lets Spark split the partition of a passage with very many copies.
+    partitions = max(total_bytes // TEXT_BYTES_PER_TASK + 1, task_count(texts.sparkSession))
+    dealt = stretches.hint("rebalance", partitions, "least_mark")
+    dealt = fit_tasks(dealt, total_bytes, TEXT_BYTES_PER_TASK)
+    alike = dealt.sortWithinPartitions("least_mark", *KEY, "start")
+    return Blocks.store(map_batches(alike, fill, _BLOCK_SCHEMA), work)
 
 
 def open_block(data: bytes, stretches: bytes, window: int) -> tuple[AnchoredTexts, np.ndarray]:

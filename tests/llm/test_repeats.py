@@ -13,12 +13,15 @@ from hypothesis import strategies as st
 from logloom.llm import exchange, queries
 from logloom.llm.anchors import AnchoredTexts, longest_gap
 from logloom.llm.arrays import pack, unpack
+from logloom.llm.documents import document_key, whole_text
 from logloom.llm.exchange import Blocks
+from logloom.llm.repeat_candidates import candidate_blocks
 from logloom.llm.repeats import find_repeats, remove_repeats, repeat_report
 from logloom.llm.sample_sort import SampleSort
 from logloom.llm.suffix_array import suffix_ranks
 from logloom.llm.tasks import bounds_of
 from logloom.scratch import workspace
+from logloom.session import session_setting
 from logloom.sources.tables import small_table
 from tests.llm.corpora import ODD_ROWS, corpus, prose, stored_documents
 from tests.support import assert_same_rows, rows_of
@@ -102,6 +105,31 @@ def test_repeats_are_exact_across_many_blocks_and_sections(
     assert_exact(docs, find_repeats(docs, window, task_records=12_000 // window), rows, window)
 
 
+def test_copies_of_a_passage_meet_in_few_blocks(spark):
+    passages = [prose(n, 100) for n in range(20)]
+    rows = [(n, passages[n % 20]) for n in range(600)]
+    texts = corpus(spark, rows).select(*document_key(), whole_text().cast("binary").alias("text"))
+    total_bytes = sum(len(text.encode()) for _, text in rows)
+    with workspace(spark) as work:
+        blocks = candidate_blocks(texts, total_bytes, 100, 2000, work).rows.select("data")
+        contents = [unpack(data, np.uint8).tobytes() for (data,) in rows_of(blocks)]
+    assert len(contents) > 10
+    for passage in passages:
+        copies = [content.count(passage.encode()) for content in contents]
+        assert sum(copies) == 30
+        assert np.count_nonzero(copies) <= 3
+
+
+def test_a_very_common_passage_among_odd_rows_is_cut_exactly(spark, no_broadcast):
+    notice = prose(7, 40)
+    rows = [(n, f"{prose(100 + n, 5)} {notice} {prose(500 + n, 5)}") for n in range(300)]
+    rows += [*ODD_ROWS, rows[0], rows[9], (None, f"? {notice}"), (9001, notice)]
+    docs = corpus(spark, rows)
+    with session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k"):
+        repeats = find_repeats(docs, task_records=1000)
+    assert_exact(docs, repeats, rows, 100)
+
+
 def test_odd_rows_boundaries_and_cut_characters(spark):
     passage = "".join(random.Random(0).choices("abcdefgh", k=100))
     rows = [
