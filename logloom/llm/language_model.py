backoff_scores: shuffle a corpus's n-grams once when it scores itself

Symptom: Scoring each document against the rest shuffled 7.4 times its input, 3,766 MB written and read for 0.51 GB of documents.
Evidence: The n-grams were shuffled to be counted (1,493 MB) and again to look those counts up (1,465 MB), and the count tables were shuffled to meet them (161 MB).
Fix: While counting, store with each partition of a count table which block sent which row, and join by that index where the table lies. Models stored by train keep their format and their join.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 640 -> 570 s, shuffle 4.12 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 3.53 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5882 -> 3947 s, shuffle 75.20 -> 42.71 GB, spill 0.00 -> 0.00 GB, read 47.67 -> 36.19 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 134 -> 101 MB; with hot keys, at 0.6 GB of input CPU 361 -> 256 s, shuffle 1.15 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 0.99 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -7,7 +7,8 @@ never seen, it scores ``backoff`` times what it would with one word less. See Br
 An n-gram is known by a 64-bit hash, and each order has a count table partitioned by that hash.
 Blocks of documents are exploded into n-grams, which are joined to the table partition by
 partition, and the counts found return to their block to be summed per document. A block sends
-each of its distinct n-grams once, so frequent words make no partition large.
+each of its distinct n-grams once, so frequent words make no partition large. A corpus that is
+scored by its own counts has sent them already, and is joined by an index made while counting.
 """
 
 from __future__ import annotations
@@ -27,18 +28,20 @@ from pyspark.sql import functions as F
 
 from logloom.llm.arrays import BLOCK_TABLE, hash_bucket, pack, scramble, unpack, unpack_all
 from logloom.llm.documents import document_id, whole_text
-from logloom.llm.exchange import PARCEL_SCHEMA, Blocks, Exchange, RoundTrip, answers_in
+from logloom.llm.exchange import PARCEL_SCHEMA, Blocks, RoundTrip, answers_in
 from logloom.llm.tasks import Columns, bounds_of, map_batches, map_cogroups, map_rows, text_batches
 from logloom.scratch import Workspace, materialize, store_table, workspace
 from logloom.session import task_count
 from logloom.sources.filesystem import Folder
 
 _COUNT = np.dtype([("gram", "u8"), ("count", "i8")])
+# The block that has sent an n-gram, its number there, and its row in the partition or else -1.
+_SENDER = np.dtype([("block", "i4"), ("number", "i4"), ("row", "i4")])
 _AFTER_ALL_GRAMS = np.array((2**64 - 1, 0), _COUNT)
 _BLOCK_BYTES = 6 << 20
 _WORDS_PER_PARTITION = 1 << 20
 _MODEL_FILE = "_model.json"
-_TABLE_SCHEMA = "bucket bigint, counts binary"
+_TABLE_SCHEMA = "bucket bigint, counts binary, senders binary"
 _SCORE_SCHEMA = "doc_id bigint, n_words bigint, n_backoffs bigint, log_score double"
 
 
@@ -97,25 +100,41 @@ def _exploded(
 
 
 def _count_table(blocks: Blocks, order: int, partitions: int, least_count: int) -> DataFrame:
-    """A row for each partition, with its n-grams in rising order and their total counts."""
-    exchange = Exchange(_COUNT, partitions)
+    """A row for each partition, with its n-grams in rising order and their total counts.
+
+    Its ``senders`` are a join index from the n-grams of ``blocks`` to those counts.
+    """
+    trip = RoundTrip(_COUNT, partitions, blocks)
 
     def send(block: int, grams: np.ndarray, counts: np.ndarray) -> Columns:
         shares = np.asarray(np.rec.fromarrays([grams, counts], _COUNT))
-        return exchange.send(block, shares, hash_bucket(grams, partitions))
+        return trip.ask(block, shares, hash_bucket(grams, partitions))
 
-    def add_up(partition: int, shares: np.ndarray) -> Iterator[Columns]:
+    def add_up(partition: int, sent: np.ndarray) -> Iterator[Columns]:
+        shares = sent["subject"]
         grams, numbers = np.unique(shares["gram"], return_inverse=True)
         totals = np.rec.fromarrays([grams, np.bincount(numbers, shares["count"])], _COUNT)
-        yield [partition], [pack(totals[totals["count"] >= least_count])]
+        is_kept = totals["count"] >= least_count
+        rows = np.where(is_kept, np.cumsum(is_kept, dtype=np.int32) - 1, -1)
+        senders = np.rec.fromarrays([sent["block"], sent["number"], rows[numbers]], _SENDER)
+        yield [partition], [pack(totals[is_kept])], [pack(senders)]
+
+    return trip.questions.receive(_exploded(blocks, order, send), add_up, _TABLE_SCHEMA)
 
-    return exchange.receive(_exploded(blocks, order, send), add_up, _TABLE_SCHEMA)
 
+def _joined_counts(
+    blocks: Blocks, order: int, partitions: int, table: DataFrame, *, indexed: bool
+) -> DataFrame:
+    """A left join of each block's n-grams with their count table; a miss counts 0.
 
-def _joined_counts(blocks: Blocks, order: int, partitions: int, table: DataFrame) -> DataFrame:
-    """A left join of each block's n-grams with their count table; a miss counts 0."""
+    If the table is ``indexed`` for these very blocks, their n-grams need not be shuffled to it.
+    """
     trip = RoundTrip(np.uint64, partitions, blocks)
 
+    def join_by_index(partition: int, counts: bytes, index: bytes) -> Iterator[Columns]:
+        known, senders = np.append(unpack(counts, _COUNT), _AFTER_ALL_GRAMS), unpack(index, _SENDER)
+        yield trip.reply(partition, senders, known["count"][senders["row"]])
+
     def ask(block: int, grams: np.ndarray, _counts: np.ndarray) -> Columns:
         return trip.ask(block, grams, hash_bucket(grams, partitions))
 
@@ -127,6 +146,8 @@ def _joined_counts(blocks: Blocks, order: int, partitions: int, table: DataFrame
             counts = np.where(nearest["gram"] == questions["subject"], nearest["count"], 0)
             yield trip.reply(asked["bucket"][0].as_py(), questions, counts)
 
+    if indexed:
+        return trip.bring_back(map_rows(table, join_by_index, PARCEL_SCHEMA))
     questions = trip.questions.deliver(_exploded(blocks, order, ask))
     buckets = trip.questions.buckets
     return trip.bring_back(map_cogroups(questions, table, ["bucket"], join, PARCEL_SCHEMA, buckets))
@@ -154,21 +175,24 @@ class NgramModel:
     def train(cls, docs: DataFrame, path: str, order: int = 3) -> NgramModel:
         """Count all n-grams of every row, and store them in a new folder."""
         with workspace(docs.sparkSession) as work:
-            return cls._count(_word_blocks(docs, work), path, order, least_count=1)
+            return cls._count(_word_blocks(docs, work), path, order, least_count=1, indexed=False)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> NgramModel:
         return cls(path, *json.loads(Folder(spark, path).read_text(_MODEL_FILE)))
 
     @classmethod
-    def _count(cls, blocks: Blocks, path: str, order: int, least_count: int) -> NgramModel:
+    def _count(
+        cls, blocks: Blocks, path: str, order: int, least_count: int, *, indexed: bool
+    ) -> NgramModel:
         if order < 1:
             raise ValueError(f"The order must be positive, not {order}")
         spark, n_words = blocks.rows.sparkSession, blocks.size
         partitions = max(n_words // _WORDS_PER_PARTITION + 1, task_count(spark))
         # The largest shuffle comes first, while the other tables do not yet take up room.
         for n in range(order, 0, -1):
-            table = _count_table(blocks, n, partitions, least_count)
+            counted = _count_table(blocks, n, partitions, least_count)
+            table = counted if indexed else counted.drop("senders")
             store_table(table, f"{path}/order-{n}", BLOCK_TABLE)
         Folder(spark, path).write_text(_MODEL_FILE, json.dumps([order, partitions, n_words]))
         return cls(path, order, partitions, n_words)
@@ -192,15 +216,15 @@ class NgramModel:
             yield np.full(len(rows), partition), rows["gram"].astype(np.int64), rows["count"].copy()
 
         schema = "partition bigint, gram bigint, count bigint"
-        return map_rows(self._table(spark, order), spell_out, schema)
+        return map_rows(self._table(spark, order).drop("senders"), spell_out, schema)
 
     def _table(self, spark: SparkSession, order: int) -> DataFrame:
         return spark.read.schema(_TABLE_SCHEMA).parquet(f"{self.path}/order-{order}")
 
-    def _counts_of(self, blocks: Blocks, order: int, work: Workspace) -> DataFrame:
+    def _counts_of(self, blocks: Blocks, order: int, work: Workspace, indexed: bool) -> DataFrame:
         table = self._table(blocks.rows.sparkSession, order)
-        found = work.table(_joined_counts(blocks, order, self.partitions, table), BLOCK_TABLE)
-        return found.withColumn("order", F.lit(order))
+        joined = _joined_counts(blocks, order, self.partitions, table, indexed=indexed)
+        return work.table(joined, BLOCK_TABLE).withColumn("order", F.lit(order))
 
     def _score(
         self, blocks: Blocks, work: Workspace, backoff: float, *, leave_out: bool
@@ -215,7 +239,8 @@ class NgramModel:
                 np.bincount(words.owners, np.log(scores), len(words.lengths)),
             )
 
-        by_order = [self._counts_of(blocks, order, work) for order in range(self.order, 0, -1)]
+        orders = range(self.order, 0, -1)
+        by_order = [self._counts_of(blocks, order, work, indexed=leave_out) for order in orders]
         found = reduce(DataFrame.union, by_order)
         scored = map_cogroups(blocks.rows, found, ["block"], sum_up, _SCORE_SCHEMA, blocks.limit)
         perplexity = F.exp(-F.try_divide("log_score", "n_words"))
@@ -251,5 +276,5 @@ class NgramModel:
         """
         with workspace(docs.sparkSession) as work:
             blocks = _word_blocks(docs, work)
-            model = cls._count(blocks, work.new_path(), order, least_count=2)
+            model = cls._count(blocks, work.new_path(), order, least_count=2, indexed=True)
             return model._score(blocks, work, backoff, leave_out=True)

@@ -9,7 +9,7 @@ import pytest
 from logloom.llm import exchange, queries
 from logloom.llm.language_model import NgramModel
 from tests.llm.corpora import ODD_ROWS, corpus, prose, stored_documents
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, stages_run
 
 
 def words_of(text):
@@ -64,6 +64,23 @@ def test_odd_corpora(spark, rows):
     assert_scores(NgramModel.score_against_rest(corpus(spark, rows), order=2), expected)
 
 
+def test_scoring_against_the_rest_shuffles_the_ngrams_once(spark, tmp_path):
+    docs = corpus(spark, [(n, prose(n, 2000)) for n in range(30)])
+    with stages_run(spark) as counting:
+        NgramModel.train(docs, str(tmp_path / "model"))
+    with stages_run(spark) as scoring:
+        NgramModel.score_against_rest(docs)
+    counted, scored = (sum(s.shuffleWriteBytes() for s in run) for run in (counting, scoring))
+    assert scored < 1.7 * counted
+
+
+def test_odd_rows_get_their_own_counts_back_over_several_hops(spark, monkeypatch):
+    monkeypatch.setattr(exchange, "MOST_PARCELS_PER_SENDER", 2)
+    rows = [*ODD_ROWS, (1, "the " * 500), (1, "the the end"), (None, prose(9005, 30))]
+    expected = plain_scores(rows, ngram_counts([text for _, text in rows], 3), 3, leave_out=True)
+    assert_scores(NgramModel.score_against_rest(corpus(spark, rows)), expected)
+
+
 def test_a_stored_model_scores_new_documents(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(exchange, "MOST_PARCELS_PER_SENDER", 2)
     known = [prose(n, 300) for n in range(10)] + ["The cat sat. The cat ran!"]
