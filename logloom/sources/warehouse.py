@@ -23,6 +23,7 @@ ANY = ...
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 _PARTITIONS_PER_STATEMENT = 200
+_MOST_COPIES_TO_SHUFFLE = 10_000
 # What Spark calls each figure of an analysed column, and its name and type in our report.
 _PLANNER_FIGURES = {
     "num_nulls": ("null_count", "bigint"),
@@ -49,6 +50,19 @@ def _balanced(rows: DataFrame, partition_keys: Sequence[str], buckets: Buckets |
     return rows.hint("rebalance", *partition_keys) if partition_keys else rows
 
 
+def _fits_ranges(rows: DataFrame, partition_keys: Sequence[str], key: str) -> bool:
+    """Whether the rows of each key share a partition and are few enough to go to one task."""
+    partition = F.struct(*partition_keys)
+    is_odd = (F.min(partition) != F.max(partition)) | (F.count("*") > _MOST_COPIES_TO_SHUFFLE)
+    return rows.groupBy(key).agg(is_odd.alias("_is_odd")).where("_is_odd").isEmpty()
+
+
+def _first_rows(rows: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+    # Where this window needs a shuffle, Spark drops copies before it, faster than dropDuplicates.
+    copy_no = F.row_number().over(Window.partitionBy(*by).orderBy(order))
+    return rows.withColumn("_copy_no", copy_no).where(F.col("_copy_no") == 1)
+
+
 class CatalogTable:
     """A table of the session's catalog, known by its name alone."""
 
@@ -212,10 +226,11 @@ class CatalogTable:
         """Add rows that have all the table's columns, in new files beside the stored ones."""
         self._insert(rows)
 
-    def _insert(self, rows: DataFrame, *, overwrite: bool = False) -> None:
-        in_table_order = rows.select(*self.read().columns)
-        balanced = _balanced(in_table_order, self.partition_keys, self.buckets)
-        balanced.write.insertInto(self.name, overwrite)
+    def _insert(self, rows: DataFrame, *, overwrite: bool = False, balance: bool = True) -> None:
+        rows = rows.select(*self.read().columns)
+        if balance:
+            rows = _balanced(rows, self.partition_keys, self.buckets)
+        rows.write.insertInto(self.name, overwrite)
 
     def _label(self, keys: Sequence[Column] = ()) -> Column:
         """A row's partition, as a JSON list of key texts. Spark stores an empty text as null."""
@@ -326,8 +341,16 @@ class CatalogTable:
             # Registering comes first, so that files of a write that stopped halfway are seen too.
             self._alter("ADD IF NOT EXISTS", " ", sorted(set(labels)))
         within_reach = self._label().isin(*labels) & F.col(key).between(min(lowest), max(highest))
-        stored = self.scan(within_reach).select(key)
-        # Spark drops copies before this window's shuffle too, faster than dropDuplicates does.
-        copy_no = F.row_number().over(Window.partitionBy(key).orderBy(key))
-        once_each = delivery.withColumn("_copy_no", copy_no).where(F.col("_copy_no") == 1)
-        self._insert(once_each.join(stored, key, "left_anti"))
+        stored = self.scan(within_reach)
+        keys = self.partition_keys
+        place = list(dict.fromkeys([*keys, key]))
+        known = stored.select(*place, F.lit(False).alias("_delivered"))
+        delivered = delivery.select(*stored.columns, F.lit(True).alias("_delivered"))
+        both = delivered.unionByName(known, allowMissingColumns=True)
+        if keys and not self.buckets and _fits_ranges(both, keys, key):
+            # One shuffle brings copies and stored keys together, and gathers each partition too.
+            firsts = _first_rows(both.repartitionByRange(*place), place, "_delivered")
+            self._insert(firsts.where("_delivered"), balance=False)
+        else:
+            once_each = _first_rows(delivery, [key], key)
+            self._insert(once_each.join(stored.select(key), key, "left_anti"))

@@ -13,7 +13,7 @@ from logloom.jobs.table_changes import rename_key_values
 from logloom.scratch import scratch_database
 from logloom.sources.tables import small_table
 from logloom.sources.warehouse import ANY, Buckets, CatalogTable
-from tests.support import assert_same_rows, visible_files
+from tests.support import assert_same_rows, stages_run, visible_files
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 ODD_TEXT = "a/b c+%41='${x}\\é"
@@ -155,6 +155,41 @@ def test_a_delivery_that_stopped_halfway_can_be_repeated(spark, table, folder, d
     assert_same_rows(table.read(), STORED + delivery)
 
 
+def test_merging_shuffles_the_delivered_records_once(spark):
+    def records(end):
+        # Spark would know that a range is already partitioned by its own ids.
+        numbered = spark.range(end).select(F.xxhash64("id").alias("id"))
+        return numbered.selectExpr("id", "sha2(string(id), 512) AS text", "pmod(id, 3) AS day")
+
+    table = CatalogTable.create(records(100), f"{scratch_database(spark)}.t", ["day"])
+    with stages_run(spark) as stages:
+        table.merge_new(records(20_000), "id")
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 1.6 * 128 * 20_000
+    assert table.read().count() == table.read().select("id").distinct().count() == 20_000
+
+
+@pytest.mark.parametrize(
+    ("delivery", "new_ids"),
+    [
+        ([(None, MONDAY, "http"), (None, MONDAY, "http"), (6, MONDAY, "http")], [None, 6]),
+        ([(None, MONDAY, "http"), (None, None, "http"), (6, MONDAY, "http")], [None, 6]),
+        ([(6, MONDAY, "http"), (6, TUESDAY, "ftp")], [6]),
+        ([(1, TUESDAY, "ftp"), (6, MONDAY, "http")], [6]),
+    ],
+)
+def test_null_keys_and_keys_in_two_partitions_are_stored_once(spark, table, delivery, new_ids):
+    table.merge_new(rows(spark, delivery), "id")
+    assert_same_rows(table.read().select("id"), zip([1, 2, 3, 4, 5, *new_ids]))
+
+
+def test_a_flood_of_copies_is_dropped_before_the_shuffle(spark, table):
+    delivery = spark.range(50_000).drop("id").crossJoin(rows(spark, [(6, MONDAY, "http")]))
+    with stages_run(spark) as stages:
+        table.merge_new(delivery, "id")
+    assert max(stage.shuffleWriteRecords() for stage in stages) < 1000
+    assert_same_rows(table.read(), [*STORED, (6, MONDAY, "http")])
+
+
 def test_merging_reads_only_the_delivered_partitions(spark, table, folder):
     damage(folder / "day=2024-01-02")
     table.merge_new(rows(spark, [(1, MONDAY, "http"), (9, MONDAY, "http")]), "id")
