backoff_scores: free the count tables before the last shuffle

Symptom: With the join index stored beside the counts, scoring 0.51 GB of documents took 1.81 GB of disk at its peak.
Evidence: The count tables and their index (498 MB) were still on disk during the last shuffle (647 MB), which does not read them.
Fix: Keep the tables in a workspace of their own, closed as soon as every block's counts are stored.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 640 -> 570 s, shuffle 4.12 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 3.53 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5882 -> 3947 s, shuffle 75.20 -> 42.71 GB, spill 0.00 -> 0.00 GB, read 47.67 -> 36.19 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 134 -> 101 MB; with hot keys, at 0.6 GB of input CPU 361 -> 256 s, shuffle 1.15 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 0.99 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -206,7 +206,9 @@ class NgramModel:
         or repeated, and other columns are ignored.
         """
         with workspace(docs.sparkSession) as work:
-            return self._score(_word_blocks(docs, work), work, backoff, leave_out=False)
+            blocks = _word_blocks(docs, work)
+            found = self._all_counts(blocks, work, indexed=False)
+            return self._score(blocks, found, backoff, leave_out=False)
 
     def counts(self, spark: SparkSession, order: int) -> DataFrame:
         """One count table as plain rows: the ``partition``, ``gram`` hash and ``count``."""
@@ -226,8 +228,13 @@ class NgramModel:
         joined = _joined_counts(blocks, order, self.partitions, table, indexed=indexed)
         return work.table(joined, BLOCK_TABLE).withColumn("order", F.lit(order))
 
+    def _all_counts(self, blocks: Blocks, work: Workspace, *, indexed: bool) -> DataFrame:
+        """The counts of each block's n-grams, stored in ``work`` apart from the model's tables."""
+        orders = range(self.order, 0, -1)
+        return reduce(DataFrame.union, [self._counts_of(blocks, n, work, indexed) for n in orders])
+
     def _score(
-        self, blocks: Blocks, work: Workspace, backoff: float, *, leave_out: bool
+        self, blocks: Blocks, found: DataFrame, backoff: float, *, leave_out: bool
     ) -> DataFrame:
         def sum_up(block: pa.Table, found: pa.Table) -> Iterator[Columns]:
             words = _Words(*(block[name][0].as_py() for name in ("vocabulary", "words", "lengths")))
@@ -239,9 +246,6 @@ class NgramModel:
                 np.bincount(words.owners, np.log(scores), len(words.lengths)),
             )
 
-        orders = range(self.order, 0, -1)
-        by_order = [self._counts_of(blocks, order, work, indexed=leave_out) for order in orders]
-        found = reduce(DataFrame.union, by_order)
         scored = map_cogroups(blocks.rows, found, ["block"], sum_up, _SCORE_SCHEMA, blocks.limit)
         perplexity = F.exp(-F.try_divide("log_score", "n_words"))
         return materialize(scored.withColumn("perplexity", perplexity))
@@ -276,5 +280,8 @@ class NgramModel:
         """
         with workspace(docs.sparkSession) as work:
             blocks = _word_blocks(docs, work)
-            model = cls._count(blocks, work.new_path(), order, least_count=2, indexed=True)
-            return model._score(blocks, work, backoff, leave_out=True)
+            # The count tables go before the last shuffle, so the two never take up room together.
+            with workspace(docs.sparkSession) as tables:
+                model = cls._count(blocks, tables.new_path(), order, least_count=2, indexed=True)
+                found = model._all_counts(blocks, work, indexed=True)
+            return model._score(blocks, found, backoff, leave_out=True)

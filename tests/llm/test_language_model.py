@@ -8,6 +8,7 @@ import pytest
 
 from logloom.llm import exchange, queries
 from logloom.llm.language_model import NgramModel
+from logloom.sources.filesystem import Folder
 from tests.llm.corpora import ODD_ROWS, corpus, prose, stored_documents
 from tests.support import assert_same_rows, rows_of, stages_run
 
@@ -74,6 +75,14 @@ def test_scoring_against_the_rest_shuffles_the_ngrams_once(spark, tmp_path):
     assert scored < 1.7 * counted
 
 
+def test_count_tables_are_gone_before_the_scores_are_summed(spark, monkeypatch):
+    def has_tables(model, *_args, **_kwargs):
+        return Folder(spark, model.path).exists("order-1")
+
+    monkeypatch.setattr(NgramModel, "_score", has_tables)
+    assert NgramModel.score_against_rest(corpus(spark, [(1, "a b"), (2, "a")]), order=1) is False
+
+
 def test_odd_rows_get_their_own_counts_back_over_several_hops(spark, monkeypatch):
     monkeypatch.setattr(exchange, "MOST_PARCELS_PER_SENDER", 2)
     rows = [*ODD_ROWS, (1, "the " * 500), (1, "the the end"), (None, prose(9005, 30))]
